@@ -1,0 +1,136 @@
+"""Validity and repair of one geometry value."""
+
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable
+from itertools import pairwise
+
+from lotline.kernels.batches import as_points
+from lotline.kernels.planar import Edge, Polygon, Ring, node, polygons_left_of, undirected
+
+_OUTSIDE = -1
+
+
+def find_defect(geom: dict) -> str | None:
+    """One way in which a polygonal geometry breaks the simple features rules; None if it is valid."""
+    polygons = _pieces(geom)
+    if any(len(set(ring)) < 3 for polygon in polygons for ring in polygon):
+        return "a ring encloses no area"
+    edges = _noded_rings(polygons)
+    ring_edges = defaultdict(set)
+    for edge, rings in edges.items():
+        if len(rings) > 1:
+            return "a ring retraces itself" if len(set(rings)) == 1 else "two rings share a stretch"
+        ring_edges[rings[0]].add(edge)
+    if any(len({end for edge in own for end in edge}) < len(own) for own in ring_edges.values()):
+        return "a ring crosses or touches itself"
+    if len(ring_edges) == 1:
+        return None
+    # Simple rings are valid together exactly if tracing the region that they enclose gives them back.
+    traced = [[{undirected(*edge) for edge in pairwise(ring)} for ring in polygon] for polygon in _even_odd(edges)]
+    traced = {_outline(rings) for rings in traced}
+    for piece_no, polygon in enumerate(polygons):
+        if _outline([ring_edges[piece_no, ring_no] for ring_no in range(len(polygon))]) not in traced:
+            return "a hole is misplaced or cuts the interior apart" if len(polygon) > 1 else "pieces overlap"
+    return None
+
+
+def even_odd_region(geom: dict) -> dict:
+    """The valid geometry that covers the even-odd interior of each polygon piece."""
+    return _with_pieces(geom, "Polygon", _even_odd(_noded_rings(_pieces(geom))))
+
+
+def rebuilt_if_invalid(geom: dict) -> dict | None:
+    """An invalid polygonal geometry rebuilt from the faces at even nesting depth; None for a valid one."""
+    if find_defect(geom) is None:
+        return None
+    faces = _all_faces(_noded_rings(_pieces(geom)))
+    shell_edges = {edge for face in faces for edge in pairwise(face[0])}
+    depths = _label_faces(faces, -1, lambda depth, a, b: depth - ((a, b) in shell_edges) + ((b, a) in shell_edges))
+    return _with_pieces(geom, "Polygon", _unite(face for face, depth in depths if depth % 2 == 0))
+
+
+def split_at_crossings(geom: dict) -> dict:
+    """A linear geometry cut at its own crossings, with retraced stretches kept once."""
+    lines = [rings[0] for rings in _pieces(geom)]
+    neighbours = defaultdict(set)
+    for a, b in node(enumerate(lines)):
+        neighbours[a].add(b)
+        neighbours[b].add(a)
+    junctions = sorted(point for point, others in neighbours.items() if len(others) != 2)
+    stops = dict.fromkeys([line[0] for line in lines] + junctions + [line[-1] for line in lines])
+    pieces = []
+    for stop in stops:
+        while neighbours[stop]:
+            piece = [stop]
+            while len(piece) == 1 or piece[-1] not in stops:
+                following = min(neighbours[piece[-1]])
+                neighbours[piece[-1]].remove(following)
+                neighbours[following].remove(piece[-1])
+                piece.append(following)
+            pieces.append([piece])
+    return _with_pieces(geom, "LineString", pieces)
+
+
+def repaired(geom: dict) -> dict:
+    """Any geometry after repair. Kinds other than polygons and lines come back unchanged."""
+    if geom["kind"] in ("Polygon", "MultiPolygon"):
+        return rebuilt_if_invalid(geom) or geom
+    if geom["kind"] in ("LineString", "MultiLineString"):
+        return split_at_crossings(geom)
+    return geom
+
+
+def _pieces(geom: dict) -> list[list[Ring]]:
+    return [[as_points(ring) for ring in piece["rings"]] for piece in geom["pieces"]]
+
+
+def _with_pieces(geom: dict, piece_kind: str, pieces: list[list[Ring]]) -> dict:
+    several = len(pieces) > 1 or geom["kind"] != piece_kind
+    return {
+        "kind": f"Multi{piece_kind}" if several else piece_kind,
+        "srid": geom["srid"],
+        "pieces": [
+            {"kind": piece_kind, "rings": [[{"x": x, "y": y} for x, y in ring] for ring in rings]} for rings in pieces
+        ],
+    }
+
+
+def _noded_rings(polygons: list[Polygon]) -> dict[Edge, list[tuple[int, int]]]:
+    return node(((i, j), ring) for i, polygon in enumerate(polygons) for j, ring in enumerate(polygon))
+
+
+def _outline(rings: list[set[Edge]]) -> tuple[frozenset, frozenset]:
+    return frozenset(rings[0]), frozenset(map(frozenset, rings[1:]))
+
+
+def _all_faces(edges: Iterable[Edge]) -> list[Polygon]:
+    return polygons_left_of(half for a, b in edges for half in ((a, b), (b, a)))
+
+
+def _even_odd(edges: dict[Edge, list[tuple[int, int]]]) -> list[Polygon]:
+    def toggle(inside: frozenset, a, b) -> frozenset:
+        passes = Counter(piece_no for piece_no, _ in edges[undirected(a, b)])
+        return inside ^ {piece_no for piece_no, count in passes.items() if count % 2}
+
+    return _unite(face for face, inside in _label_faces(_all_faces(edges), frozenset(), toggle) if inside)
+
+
+def _label_faces(faces: list[Polygon], outside_label, across: Callable) -> list[tuple[Polygon, object]]:
+    """Label faces from the outside in; ``across(label, a, b)`` is the label right of an edge, given that on its left."""
+    face_of = {edge: i for i, face in enumerate(faces) for ring in face for edge in pairwise(ring)}
+    exits = defaultdict(list)
+    for (b, a), face in face_of.items():
+        exits[face_of.get((a, b), _OUTSIDE)].append((a, b, face))
+    labels, waiting = {_OUTSIDE: outside_label}, [_OUTSIDE]
+    while waiting:
+        here = waiting.pop()
+        for a, b, there in exits[here]:
+            if there not in labels:
+                labels[there] = across(labels[here], a, b)
+                waiting.append(there)
+    return [(face, labels[i]) for i, face in enumerate(faces)]
+
+
+def _unite(faces: Iterable[Polygon]) -> list[Polygon]:
+    edges = {edge for face in faces for ring in face for edge in pairwise(ring)}
+    return polygons_left_of((a, b) for a, b in edges if (b, a) not in edges)

@@ -1,0 +1,54 @@
+"""Vectorised tests that spare most geometries in an Arrow batch an exact inspection."""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from lotline.functions.geometry import LINE_KINDS, POLYGON_KINDS
+
+# A cross product counts only if it exceeds its terms' rounding error by a wide margin.
+_SAFETY = 1e-12
+
+
+def may_need_repair(geoms: pa.StructArray) -> np.ndarray:
+    """True for lines, and for polygons that may be invalid."""
+    return _is_kind(geoms, LINE_KINDS) | may_be_invalid(geoms)
+
+
+def may_be_invalid(geoms: pa.StructArray) -> np.ndarray:
+    """True for polygonal geometries, except those made of one or two star-shaped shells that lie apart."""
+    pieces = pc.struct_field(geoms, "pieces")
+    rings_of_pieces = pc.struct_field(pieces.flatten(), "rings")
+    rings = rings_of_pieces.flatten()
+    if not len(rings):
+        return np.zeros(len(geoms), bool)
+    piece_counts, ring_counts, sizes = (lists.value_lengths().fill_null(0).to_numpy() for lists in (pieces, rings_of_pieces, rings))
+    row_of_ring = np.repeat(np.repeat(np.arange(len(geoms)), piece_counts), ring_counts)
+    x, y = (axis.to_numpy() for axis in rings.flatten().flatten())
+    starts = np.cumsum(sizes) - sizes
+
+    doubtful = np.repeat(ring_counts > 1, ring_counts) | ~_star_shaped(x, y, starts, sizes)
+    near_previous = row_of_ring[1:] == row_of_ring[:-1]
+    for axis in (x, y):
+        low, high = np.minimum.reduceat(axis, starts), np.maximum.reduceat(axis, starts)
+        near_previous &= (low[1:] <= high[:-1]) & (low[:-1] <= high[1:])
+    doubtful[1:] |= near_previous
+    return _is_kind(geoms, POLYGON_KINDS) & ((piece_counts > 2) | (np.bincount(row_of_ring, doubtful, len(geoms)) > 0))
+
+
+def _is_kind(geoms: pa.StructArray, kinds: list[str]) -> np.ndarray:
+    return pc.is_in(pc.struct_field(geoms, "kind"), pa.array(kinds)).to_numpy(zero_copy_only=False)
+
+
+def _star_shaped(x: np.ndarray, y: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether each ring circles the mean of its vertices exactly once, without ever turning back."""
+    lasts = starts + sizes - 1
+
+    def per_ring(values: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(values, starts) - values[lasts]
+
+    x, y = (axis - np.repeat(per_ring(axis) / np.maximum(sizes - 1, 1), sizes) for axis in (x, y))
+    left, right = x * np.roll(y, -1), y * np.roll(x, -1)
+    turns = np.sign(left - right) * (np.abs(left - right) > _SAFETY * np.abs(left))
+    passes = ((y > 0) != (np.roll(y, -1) > 0)).astype(int)
+    return (np.abs(per_ring(turns)) == sizes - 1) & (per_ring(passes) == 2)

@@ -1,0 +1,182 @@
+"""Keeping stored results current under edits, without repeating the work for unedited ground.
+
+Each store keeps its base table and appends the edits that won, deletes included. So a late or repeated
+edit changes nothing, and a batch costs a write of its own size plus the results that it affects.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotline.functions import geometry as G
+from lotline.functions.columns import computed_once, first_that_applies
+from lotline.functions.projection import STATE_PLANE
+from lotline.functions.tags import ADDRESS_FIELDS
+from lotline.operators.cleaning import DEFAULT_TOLERANCE, clean_faces, number_faces
+from lotline.operators.components import connected_components, relabel
+from lotline.operators.conflation import (
+    ADDRESS_DATASETS,
+    Conflation,
+    check_inputs,
+    kept_addresses,
+    split_datasets,
+    with_shape_facts,
+)
+from lotline.operators.edits import apply_edits, edited_rows, latest_edits, newer_edits
+from lotline.operators.grid import box_join
+from lotline.operators.skew import lookup
+from lotline.operators.spatial_join import distinct_shapes, points_in_shapes, shape_key
+from lotline.plans.conflate import read_members
+from lotline.runtime import checkpoint, run_together
+from lotline.sinks.store import Store
+
+
+def start_edited_table(rows: DataFrame, output: str, force: bool = False) -> Store:
+    """Store a table keyed by ``gid``, for batches of edits to be merged into."""
+    return Store.create(rows.sparkSession, output, force).commit({"base": rows}, notes={"last_batch": -1})
+
+
+def merge_batch(store: Store, number: int, edits: DataFrame) -> Store:
+    """Commit a batch of edits whole. Batches are numbered upwards, so a restarted feed skips those it has committed."""
+    if number <= store.notes["last_batch"]:
+        return store
+    return store.commit(append={"edits": latest_edits(edits)}, notes={"last_batch": number})
+
+
+def compact_edits(store: Store) -> Store:
+    """Rewrite the appended batches as one that holds only the winners, which makes reads cheaper."""
+    return store.commit({"edits": latest_edits(store.read("edits"))}) if "edits" in store else store
+
+
+def current_rows(store: Store) -> DataFrame:
+    """The stored table with all committed edits applied, and each row's ``last_edit_id``."""
+    rows = store.read("base").withColumn("last_edit_id", F.lit(None).cast("long"))
+    if "edits" not in store:
+        return rows
+    return apply_edits(rows, latest_edits(store.read("edits")).withColumnRenamed("edit_id", "last_edit_id"))
+
+
+def start_conflation(
+    footprints: DataFrame, addresses: DataFrame, mapped: DataFrame, output: str, srid: int = STATE_PLANE, force: bool = False
+) -> Store:
+    """Store the five datasets together with what ``refresh_conflation`` needs to update them."""
+    store = Store.create(footprints.sparkSession, output, force)
+    check_inputs(footprints, addresses, mapped, srid)
+    conflation = Conflation.of(footprints, kept_addresses(addresses), mapped, srid)
+    inputs = {"base": addresses, "shapes": conflation.shapes, "existing": conflation.existing}
+    return store.commit(inputs | split_datasets(checkpoint(conflation.members(footprints))), notes={"srid": srid})
+
+
+def refresh_conflation(store: Store, edits: DataFrame) -> DataFrame:
+    """Merge address edits into a stored conflation, and return the members that were added, removed or changed.
+
+    Only the new buildings that an edited address leaves or enters are conflated again, with the
+    addresses in them. The split into new and conflicting footprints is reused.
+    """
+    winners = _unapplied(store, edits)
+    shapes, earlier = store.read("shapes"), current_rows(store).drop("last_edit_id")
+    arriving = kept_addresses(edited_rows(winners).select(earlier.columns))
+    leaving = kept_addresses(earlier.join(winners, "gid", "left_semi"))
+    staying = kept_addresses(earlier.join(winners, "gid", "left_anti"))
+
+    def meeting(addresses: DataFrame, candidates: DataFrame) -> DataFrame:
+        points = addresses.select("gid", computed_once(**G.coordinates(F.col("geom"))))
+        return points_in_shapes(points, candidates.select("shape", "geom"))
+
+    visited = meeting(arriving.unionByName(leaving), shapes.where("NOT conflicting")).select("shape").distinct()
+    affected = checkpoint(shapes.join(visited, "shape", "left_semi"))
+    addresses = checkpoint(arriving.unionByName(staying.join(meeting(staying, affected), "gid", "left_semi")))
+
+    new_buildings = store.read("new_buildings")
+    footprints = checkpoint(with_shape_facts(new_buildings, affected.select("shape"), "left_semi").select("gid", "geom"))
+    elsewhere = new_buildings.join(footprints, "gid", "left_anti").selectExpr("address_gid AS gid").dropna().distinct()
+    conflation = Conflation(shapes, addresses, store.read("existing"), store.notes["srid"])
+    # Unaffected buildings are seen with only some of their addresses, so their stored choice stands.
+    conflation.occupancy = conflation.occupancy.join(affected, "shape", "left_semi")
+    after = conflation.members(footprints).join(elsewhere.withColumn("dataset", F.lit("shared_addresses")), _MEMBER_KEY, "left_anti")
+
+    members, gids = read_members(store), addresses.select("gid").union(winners.select("gid"))
+    before = members.where(F.col("dataset").isin(ADDRESS_DATASETS)).join(gids, "gid", "left_semi")
+    before = before.unionByName(new_buildings.join(footprints, "gid", "left_semi"))
+    before, after = run_together(store.spark, [lambda: checkpoint(before), lambda: checkpoint(after)])
+    if not winners.isEmpty():
+        merged = split_datasets(members.join(before, _MEMBER_KEY, "left_anti").unionByName(after).select(members.columns))
+        store.commit({name: merged[name] for name in (*ADDRESS_DATASETS, "new_buildings")}, append={"edits": winners})
+    return _differences(before, after)
+
+
+def start_cleaning(
+    footprints: DataFrame, output: str, tolerance: float = DEFAULT_TOLERANCE, srid: int = STATE_PLANE, force: bool = False
+) -> Store:
+    """Store the clean ``buildings`` and the raw ``footprints``, each of those with its independent ``block``."""
+    store = Store.create(footprints.sparkSession, output, force)
+    buildings, blocks = run_together(
+        store.spark, [lambda: number_faces(clean_faces(footprints, tolerance, srid)), lambda: _in_blocks(footprints, tolerance)]
+    )
+    notes = {"tolerance": tolerance, "srid": srid, "last_building_id": buildings.count()}
+    return store.commit({"footprints": blocks, "buildings": buildings}, notes=notes)
+
+
+def refresh_cleaning(store: Store, edits: DataFrame) -> Store:
+    """Merge footprint edits into stored clean buildings, committing both tables together.
+
+    Only the blocks that an edit touches are cleaned again. A face that comes out as it was keeps its
+    ``building_id``, and the ids of vanished faces are never used again.
+    """
+    winners = _unapplied(store, edits)
+    if winners.isEmpty():
+        return store
+    tolerance, last_id = store.notes["tolerance"], store.notes["last_building_id"]
+    footprints, buildings = store.read("footprints"), store.read("buildings")
+
+    reached = box_join(_boxes(footprints, tolerance, "block"), _boxes(edited_rows(winners), tolerance)).select("block")
+    blocks = checkpoint(footprints.join(winners, "gid", "left_semi").select("block").union(reached).distinct())
+    before = checkpoint(footprints.join(blocks, "block", "left_semi").select("gid", "geom"))
+    after = checkpoint(apply_edits(before, winners))
+
+    def stale_buildings() -> DataFrame:
+        met = box_join(_boxes(buildings, 0.0, "building_id"), _boxes(before, 0.0)).select("building_id")
+        return checkpoint(buildings.join(met, "building_id", "left_semi").withColumn("shape", shape_key(F.col("geom"))))
+
+    def fresh_faces() -> DataFrame:
+        return checkpoint(clean_faces(after, tolerance, store.notes["srid"]).withColumn("shape", shape_key(F.col("geom"))))
+
+    faces, stale, regrouped = run_together(store.spark, [fresh_faces, stale_buildings, lambda: _in_blocks(after, tolerance)])
+    added = number_faces(faces.join(stale, "shape", "left_anti"), last_id + 1)
+    tables = {
+        "footprints": footprints.join(blocks, "block", "left_anti").unionByName(regrouped),
+        "buildings": buildings.join(stale.join(faces, "shape", "left_anti"), "building_id", "left_anti").unionByName(added),
+    }
+    return store.commit(tables, append={"edits": winners}, notes={"last_building_id": last_id + added.count()})
+
+
+_MEMBER_KEY = ["gid", "dataset"]
+
+
+def _unapplied(store: Store, edits: DataFrame) -> DataFrame:
+    return checkpoint(newer_edits(edits, store.read("edits") if "edits" in store else None))
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    place = F.when(F.col("dataset").isin(ADDRESS_DATASETS), G.position(F.col("geom"))).alias("place")
+    old, new = (rows.select(*_MEMBER_KEY, F.struct(*ADDRESS_FIELDS, place).alias(name)) for rows, name in ((before, "old"), (after, "new")))
+    change = first_that_applies((F.col("old").isNull(), "added"), (F.col("new").isNull(), "removed"), otherwise="changed")
+    differing = old.join(new, _MEMBER_KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
+    return differing.select("dataset", "gid", change.alias("change"), *[F.coalesce("new", "old")[name].alias(name) for name in ADDRESS_FIELDS])
+
+
+def _boxes(features: DataFrame, margin: float, *carried: str) -> DataFrame:
+    """The distinct boxes of the features that have a shape, grown by ``margin``."""
+    box = G.bounding_box(G.vertices(F.col("geom")))
+    grown = [(value - margin if side.endswith("min") else value + margin).alias(side) for side, value in box.items()]
+    return checkpoint(features.where(G.has_shape(F.col("geom"))).select(*carried, *grown).distinct())
+
+
+def _in_blocks(footprints: DataFrame, tolerance: float) -> DataFrame:
+    """Add a ``block`` shared by footprints whose boxes come within the tolerance, directly or through others.
+
+    Cleaning one block cannot affect another. Boxes, unlike outlines, also tie a kiosk to the courtyard around it.
+    """
+    boxes = _boxes(distinct_shapes(footprints), tolerance, "shape", "first_gid")
+    links = box_join(boxes, boxes).selectExpr("a.first_gid AS src", "b.first_gid AS dst").where("src < dst")
+    blocks = relabel(boxes.selectExpr("shape", "first_gid AS block"), "block", connected_components(links))
+    return with_shape_facts(footprints, blocks).select("gid", "geom", F.coalesce("block", "gid").alias("block"))
