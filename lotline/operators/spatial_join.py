@@ -94,7 +94,7 @@ def overlap_areas(left: DataFrame, right: DataFrame, where: Column | None = None
         f"{gap(high)} AS _above",
     )
     width = "IF(_below * _above >= 0, abs(_below + _above), (_below * _below + _above * _above) / abs(_below - _above)) / 2"
-    area = F.expr(f"greatest(0d, sum(_height * {width})) AS overlap_area")
+    area = F.expr(f"greatest(0d, sum(_height * {width}) / 2) AS overlap_area")
     return strips.groupBy(*strips.columns[: len(carried)]).agg(area)
 
 

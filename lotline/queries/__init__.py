@@ -3,12 +3,3 @@
 Reports that store something do so in a new folder of the cluster's shared scratch space. To choose
 the output folder, call the job in ``lotline.plans`` or the operator that the report is built on.
 """
-
-from importlib import resources
-
-
-def plain_sql(name: str) -> str:
-    """A report restated as straightforward DuckDB SQL over the same tables, to check it against."""
-    folder = resources.files(__name__) / "sql"
-    statement = (folder / f"{name}.sql").read_text(encoding="utf-8")
-    return statement

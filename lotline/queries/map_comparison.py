@@ -68,7 +68,7 @@ def best_map_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def mapped_buildings_without_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mapped buildings that meet no footprint and may be gone, with the kept addresses still in them."""
     footprints, addresses, mapped = conflation_inputs(spark, data_dir)
-    buildings = mapped_buildings(mapped, "osm_id", "building")
+    buildings = mapped_buildings(mapped, "osm_id", "building").where(G.has_shape(F.col("geom")))
     met = meeting_pairs(buildings.select("osm_id", "geom"), on_map(footprint_shapes(footprints)))
     orphans = checkpoint(lookup(buildings, met, ["osm_id"], "left_anti"))
     hits = points_in_shapes(points_on_map(kept_addresses(addresses)), orphans.select("osm_id", "geom"))
