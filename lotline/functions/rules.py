@@ -1,7 +1,7 @@
 """The rules that turn source attributes into map tags."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -84,12 +84,21 @@ NAME_FIXES = {
 
 @dataclass(frozen=True)
 class TagRules:
-    """One set of naming rules. ``constants`` are tags such as ``addr:city`` that go with every street."""
+    """One set of naming rules.
+
+    ``constants`` are tags such as ``addr:city`` that go with every street. Direction and type codes
+    without a rule are left out of names, unless ``keep_unknown_codes`` is set.
+    """
 
     street_types: Mapping[str, str] = field(default_factory=STREET_TYPES.copy)
     directions: Mapping[str, str] = field(default_factory=DIRECTIONS.copy)
     name_fixes: Mapping[str, str] = field(default_factory=NAME_FIXES.copy)
     constants: Mapping[str, str] = field(default_factory=dict)
+    keep_unknown_codes: bool = False
+
+    def with_constants(self, tags: Mapping[str, str]) -> "TagRules":
+        """These rules with further constant tags."""
+        return replace(self, constants={**self.constants, **tags})
 
 
 @dataclass(frozen=True)

@@ -79,12 +79,8 @@ class Segment(NamedTuple):
     def distance_to(self, x: str, y: str) -> str:
         """The planar distance from the point to the nearest point of the segment."""
         px, py, dx, dy = f"({x} - {self.x1})", f"({y} - {self.y1})", self.dx, self.dy
-        along = f"({px} * {dx} + {py} * {dy})"
-        return f"""CASE
-            WHEN {along} <= 0 THEN hypot({px}, {py})
-            WHEN {along} >= {dx} * {dx} + {dy} * {dy} THEN hypot({x} - {self.x2}, {y} - {self.y2})
-            ELSE abs{self.cross(x, y)} / hypot({dx}, {dy})
-        END"""
+        along = f"least(greatest(try_divide({px} * {dx} + {py} * {dy}, pow({dx}, 2) + pow({dy}, 2)), 0d), 1d)"
+        return f"sqrt(pow({px} - {along} * {dx}, 2) + pow({py} - {along} * {dy}, 2))"
 
     def _sides_of(self, other: "Segment") -> str:
         return " * ".join(f"signum{self.cross(x, y)}" for x, y in other.ends)

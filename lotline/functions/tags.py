@@ -45,10 +45,9 @@ def proper_name(name: Column, rules: TagRules) -> Column:
 
 
 def street_name(direction: Column, name: Column, street_type: Column, rules: TagRules) -> Column:
-    """Direction word, proper name and type word. Unknown codes are left out."""
-    return join_words(
-        expand_code(direction, rules.directions), proper_name(name, rules), expand_code(street_type, rules.street_types)
-    )
+    """Direction word, proper name and type word."""
+    first, last = _word(direction, rules.directions, rules), _word(street_type, rules.street_types, rules)
+    return join_words(first, proper_name(name, rules), last)
 
 
 def address_street(rules: TagRules, field: Fields = trimmed) -> Column:
@@ -81,7 +80,7 @@ def address_tags(rules: TagRules, field: Fields = trimmed, keep_blank_number: bo
 def centerline_name(rules: TagRules, field: Fields = trimmed) -> Column:
     """The full name of a street segment, trailing direction included; '' if it has none."""
     name = street_name(field("dirpre"), field("feanme"), field("featype"), rules)
-    return join_words(name, expand_code(field("dirsuf"), rules.directions))
+    return join_words(name, _word(field("dirsuf"), rules.directions, rules))
 
 
 def road_tags(field: Fields = trimmed, rules: Mapping[str, RoadRule] = ROAD_RULES) -> dict[str, Column]:
@@ -101,3 +100,8 @@ def centerline_tags(rules: TagRules, field: Fields = trimmed) -> dict[str, Colum
     """The tags that every street segment gets, even if they are empty."""
     constants = {key: F.lit(value) for key, value in rules.constants.items()}
     return constants | {"note:blocknumber": field("block_num"), "name": centerline_name(rules, field)}
+
+
+def _word(code: Column, words: Mapping[str, str], rules: TagRules) -> Column:
+    word = expand_code(code, words)
+    return F.coalesce(word, code) if rules.keep_unknown_codes else word

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 _ROWS_PER_BATCH = 4096
@@ -24,7 +24,7 @@ def flat_map_rows(
     Output streams back in bounded batches; ``weight`` gives the size in bytes of rows that can be large.
     """
     spark_schema = DataType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(spark_schema)
+    row_type = to_arrow_type(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
@@ -34,10 +34,10 @@ def flat_map_rows(
                     pending.append(result)
                     size += weight(result)
                     if len(pending) >= _ROWS_PER_BATCH or size >= _BYTES_PER_BATCH:
-                        yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+                        yield pa.RecordBatch.from_struct_array(pa.array(pending, row_type))
                         pending, size = [], 0
         if pending:
-            yield pa.RecordBatch.from_pylist(pending, arrow_schema)
+            yield pa.RecordBatch.from_struct_array(pa.array(pending, row_type))
 
     return df.mapInArrow(run, spark_schema)
 

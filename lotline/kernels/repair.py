@@ -34,8 +34,10 @@ def find_defect(geom: dict) -> str | None:
     return None
 
 
-def even_odd_region(geom: dict) -> dict:
-    """The valid geometry that covers the even-odd interior of each polygon piece."""
+def even_odd_if_invalid(geom: dict) -> dict | None:
+    """An invalid polygonal geometry as the union of its pieces' even-odd interiors; None for a valid one."""
+    if find_defect(geom) is None:
+        return None
     return _with_pieces(geom, "Polygon", _even_odd(_noded_rings(_pieces(geom))))
 
 

@@ -6,6 +6,10 @@ import pyarrow.compute as pc
 
 from lotline.functions.geometry import LINE_KINDS, POLYGON_KINDS
 
+# Every two segments of a geometry are compared. These limits keep that to about a million pairs at a time.
+_MAX_SEGMENTS = 48
+_ROWS_AT_ONCE = 1000
+
 # A cross product counts only if it exceeds its terms' rounding error by a wide margin.
 _SAFETY = 1e-12
 
@@ -16,39 +20,64 @@ def may_need_repair(geoms: pa.StructArray) -> np.ndarray:
 
 
 def may_be_invalid(geoms: pa.StructArray) -> np.ndarray:
-    """True for polygonal geometries, except those made of one or two star-shaped shells that lie apart."""
-    pieces = pc.struct_field(geoms, "pieces")
-    rings_of_pieces = pc.struct_field(pieces.flatten(), "rings")
-    rings = rings_of_pieces.flatten()
-    if not len(rings):
-        return np.zeros(len(geoms), bool)
-    piece_counts, ring_counts, sizes = (lists.value_lengths().fill_null(0).to_numpy() for lists in (pieces, rings_of_pieces, rings))
-    row_of_ring = np.repeat(np.repeat(np.arange(len(geoms)), piece_counts), ring_counts)
-    x, y = (axis.to_numpy() for axis in rings.flatten().flatten())
-    starts = np.cumsum(sizes) - sizes
-
-    doubtful = np.repeat(ring_counts > 1, ring_counts) | ~_star_shaped(x, y, starts, sizes)
-    near_previous = row_of_ring[1:] == row_of_ring[:-1]
-    for axis in (x, y):
-        low, high = np.minimum.reduceat(axis, starts), np.maximum.reduceat(axis, starts)
-        near_previous &= (low[1:] <= high[:-1]) & (low[:-1] <= high[1:])
-    doubtful[1:] |= near_previous
-    return _is_kind(geoms, POLYGON_KINDS) & ((piece_counts > 2) | (np.bincount(row_of_ring, doubtful, len(geoms)) > 0))
+    """True for polygonal geometries, except small ones whose rings clearly stay apart and nest properly."""
+    doubtful = _is_kind(geoms, POLYGON_KINDS)
+    pieces = pc.struct_field(geoms.filter(doubtful), "pieces")
+    verdicts = [_doubtful(pieces[start : start + _ROWS_AT_ONCE]) for start in range(0, len(pieces), _ROWS_AT_ONCE)]
+    doubtful[doubtful.copy()] = np.concatenate([np.zeros(0, bool), *verdicts])
+    return doubtful
 
 
 def _is_kind(geoms: pa.StructArray, kinds: list[str]) -> np.ndarray:
     return pc.is_in(pc.struct_field(geoms, "kind"), pa.array(kinds)).to_numpy(zero_copy_only=False)
 
 
-def _star_shaped(x: np.ndarray, y: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Whether each ring circles the mean of its vertices exactly once, without ever turning back."""
-    lasts = starts + sizes - 1
+def _doubtful(pieces: pa.ListArray) -> np.ndarray:
+    rings_by_piece = pc.struct_field(pieces.flatten(), "rings")
+    rings = rings_by_piece.flatten()
+    piece_of_ring = _parents(rings_by_piece)
+    row_of_ring, shell_of_ring = _parents(pieces)[piece_of_ring], np.searchsorted(piece_of_ring, piece_of_ring)
+    points, ring = np.array([axis.to_numpy() for axis in rings.flatten().flatten()]), _parents(rings)
+
+    steps = np.flatnonzero((ring[1:] == ring[:-1]) & (points[:, 1:] != points[:, :-1]).any(axis=0))
+    steps = steps[np.bincount(row_of_ring[ring[steps]])[row_of_ring[ring[steps]]] <= _MAX_SEGMENTS]
+    start, end, ring = points[:, steps], points[:, steps + 1], ring[steps]
+    ring_sizes = np.bincount(ring, minlength=len(rings))
+    i, j = _pairs_within(row_of_ring[ring])
+
+    a, b, c, d = start[:, i], end[:, i], start[:, j], end[:, j]
+    side_c, side_d, side_a, side_b = _side(a, b, c), _side(a, b, d), _side(c, d, a), _side(c, d, b)
+    boxes_apart = ((np.maximum(a, b) < np.minimum(c, d)) | (np.maximum(c, d) < np.minimum(a, b))).any(axis=0)
+    adjacent = (ring[i] == ring[j]) & ((j - i == 1) | (j - i == ring_sizes[ring[i]] - 1))
+    moves_on = (side_c != side_d) | (((b - a) * (d - c)).sum(axis=0) > 0)
+    clear = np.where(adjacent, moves_on, boxes_apart | (side_c * side_d > 0) | (side_a * side_b > 0))
+
+    # Rings that stay apart nest properly if each hole starts inside its shell, and no ring inside any other.
+    first = np.searchsorted(ring, ring) == np.arange(len(ring))
+    holes = np.flatnonzero(shell_of_ring != np.arange(len(rings)))
+    tallies = [holes * len(rings) + shell_of_ring[holes]]
+    for own, other, p, q, r, side in ((j, i, c, a, b, side_c), (i, j, a, c, d, side_a)):
+        level = first[own] & (ring[own] != ring[other]) & ((q[1] > p[1]) != (r[1] > p[1]))
+        clear &= ~level | (side != 0)
+        tallies.append((ring[own] * len(rings) + ring[other])[level & ((side > 0) == (r[1] > p[1]))])
+    ring_pairs, counts = np.unique(np.concatenate(tallies), return_counts=True)
+
+    suspects = np.concatenate([np.flatnonzero(ring_sizes < 3), ring[i[~clear]], ring_pairs[counts % 2 == 1] // len(rings)])
+    return np.bincount(row_of_ring[suspects], minlength=len(pieces)) > 0
+
+
+def _parents(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+
+
+def _pairs_within(group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All index pairs ``i < j`` with the same value in a sorted array."""
+    later = np.searchsorted(group, group, side="right") - np.arange(len(group)) - 1
+    i = np.repeat(np.arange(len(group)), later)
+    return i, i + 1 + np.arange(len(i)) - np.repeat(np.cumsum(later) - later, later)
 
-    def per_ring(values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, starts) - values[lasts]
 
-    x, y = (axis - np.repeat(per_ring(axis) / np.maximum(sizes - 1, 1), sizes) for axis in (x, y))
-    left, right = x * np.roll(y, -1), y * np.roll(x, -1)
-    turns = np.sign(left - right) * (np.abs(left - right) > _SAFETY * np.abs(left))
-    passes = ((y > 0) != (np.roll(y, -1) > 0)).astype(int)
-    return (np.abs(per_ring(turns)) == sizes - 1) & (per_ring(passes) == 2)
+def _side(a: np.ndarray, b: np.ndarray, p: np.ndarray) -> np.ndarray:
+    """1 or -1 where ``p`` is clearly left or right of the line from ``a`` to ``b``, otherwise 0."""
+    left, right = (b[0] - a[0]) * (p[1] - a[1]), (b[1] - a[1]) * (p[0] - a[0])
+    return np.sign(left - right) * (np.abs(left - right) > _SAFETY * np.abs(left))

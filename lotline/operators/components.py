@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.kernels.contraction import bounded_tables, local_components, local_reach
 from lotline.operators.skew import lookup
-from lotline.runtime import checkpoint
+from lotline.runtime import checkpoint, checkpoint_counting
 
 LINKS_PER_TASK = 1_000_000
 
@@ -22,9 +22,9 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     by a constant factor each time (Boegeholz, Brand and Todor, ICDE 2020).
     """
     passes = []
-    links = checkpoint(_undirected(links))
+    links, size = checkpoint_counting(_undirected(links))
     for seed in count():
-        tasks = max(math.ceil(links.count() / links_per_task), 1)
+        tasks = max(math.ceil(size / links_per_task), 1)
         ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
         labels = ranked.repartitionByRange(tasks, "src", "dst").mapInArrow(
             lambda batches: map(local_components, bounded_tables(batches, links_per_task)), "node long, component long"
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
             break
         best = F.min_by("component", F.xxhash64(F.lit(seed), "component")).alias("component")
         passes.append(checkpoint(labels.groupBy("node").agg(best)))
-        links = checkpoint(_undirected(relabel(relabel(links, "src", passes[-1]), "dst", passes[-1])))
+        links, size = checkpoint_counting(_undirected(relabel(relabel(links, "src", passes[-1]), "dst", passes[-1])))
     return reduce(lambda coarse, fine: relabel(fine, "component", coarse), reversed(passes))
 
 
@@ -50,8 +50,8 @@ def spread_labels(seeds: DataFrame, links: DataFrame, links_per_task: int = LINK
     A breadth-first search in which each task follows its own share of the links as far as they go.
     Cycles are harmless, as only pairs that are new are followed up.
     """
-    links = checkpoint(links.select("src", "dst").distinct())
-    tasks = math.ceil(links.count() / links_per_task)
+    links, size = checkpoint_counting(links.select("src", "dst").distinct())
+    tasks = math.ceil(size / links_per_task)
     if not tasks:
         return seeds
     shares = links.withColumn("share", F.pmod(F.xxhash64("src", "dst"), tasks))
@@ -60,9 +60,9 @@ def spread_labels(seeds: DataFrame, links: DataFrame, links_per_task: int = LINK
     while True:
         entering = frontier.join(entrances, "node").groupBy("entrance")
         reached = entering.cogroup(shares.groupBy("share")).applyInArrow(local_reach, seeds.schema)
-        frontier = checkpoint(reached.distinct().join(known, ["node", "label"], "left_anti"))
+        frontier, found = checkpoint_counting(reached.distinct().join(known, ["node", "label"], "left_anti"))
         known = known.union(frontier)
-        if tasks == 1 or frontier.isEmpty():
+        if tasks == 1 or not found:
             return known
 
 

@@ -17,7 +17,7 @@ from lotline.functions.projection import STATE_PLANE, WEB_MERCATOR, reproject, r
 from lotline.functions.rules import EXCLUDED_SOURCES
 from lotline.functions.tags import ADDRESS_FIELDS, KEPT, address_verdict
 from lotline.operators.skew import lookup
-from lotline.operators.spatial_join import distinct_shapes, drop_repeats, meeting_pairs, points_in_shapes, require_srids, shape_key
+from lotline.operators.spatial_join import checkpoint_shapes, distinct_shapes, drop_repeats, meeting_pairs, points_in_shapes, require_srids, shape_key
 from lotline.runtime import checkpoint, run_together
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, require_columns
 
@@ -54,12 +54,13 @@ def distinct_addresses(addresses: DataFrame) -> DataFrame:
 def mapped_buildings(mapped: DataFrame, *columns: str) -> DataFrame:
     """The distinct mapped polygons with any building value, flagged ``numbered`` if they have a house number."""
     numbered = F.coalesce(F.col("housenumber") != "", F.lit(False)).alias("numbered")
-    return checkpoint(drop_repeats(mapped.where(F.col("building") != "").select(*columns, numbered, "geom")))
+    return checkpoint_shapes(drop_repeats(mapped.where(F.col("building") != "").select(*columns, numbered, "geom")))
 
 
 def footprint_shapes(footprints: DataFrame, srid: int = STATE_PLANE) -> DataFrame:
     """The distinct footprint shapes, each also projected to the map's system as ``map_geom``."""
-    return checkpoint(distinct_shapes(footprints).withColumn("map_geom", reproject("geom", srid, WEB_MERCATOR)))
+    projected = distinct_shapes(footprints).withColumn("map_geom", reproject("geom", srid, WEB_MERCATOR))
+    return checkpoint_shapes(projected, "map_geom")
 
 
 def on_map(shapes: DataFrame, *columns: str) -> DataFrame:

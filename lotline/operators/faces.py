@@ -12,7 +12,7 @@ from lotline.kernels.batches import as_points, value_function
 from lotline.kernels.planar import simple_loops
 from lotline.operators.noding import edges_as_lines, planar_edges
 from lotline.operators.paths import join_fragments, tile_of
-from lotline.operators.spatial_join import points_in_shapes
+from lotline.operators.spatial_join import checkpoint_shapes, points_in_shapes
 from lotline.runtime import checkpoint
 
 
@@ -22,12 +22,12 @@ def polygonize(lines: DataFrame, srid: int | None, by: Sequence[str] = (), left_
     Shells run counter-clockwise and holes clockwise. Whatever stands inside a face is a hole of it.
     With ``left_only``, only the faces on the left of the lines are built.
     """
-    boundaries = checkpoint(_boundaries(join_fragments(_half_lines(lines, by, left_only)), by))
-    shells, islands = boundaries.where(F.col("shell").isNotNull()), boundaries.where(F.col("shell").isNull())
+    boundaries = checkpoint_shapes(_boundaries(join_fragments(_half_lines(lines, by, left_only)), by))
+    shells, islands = boundaries.where("geom IS NOT NULL"), boundaries.where("geom IS NULL")
 
-    # A boundary without a shell is the outside of connected linework: a hole of the smallest shell around it.
-    width = F.expr("array_max(shell.x) - array_min(shell.x) AS width")
-    outlines = shells.select(*by, "face", width, G.single_piece("Polygon", F.array("shell"), srid).alias("geom"))
+    # A boundary without a shell is the outside of connected linework: a hole of the narrowest shell around it.
+    box = G.bounding_box(G.vertices(F.col("geom")))
+    outlines = shells.select(*by, "face", (box["xmax"] - box["xmin"]).alias("width"), "geom")
     corners = islands.select(*by, F.col("face").alias("island"), F.inline(F.slice(F.get("holes", 0), 1, 1)))
     enclosed = points_in_shapes(corners, outlines, by).where(~F.col("on_outline"))
     parents = enclosed.groupBy("island").agg(F.min_by("face", "width").alias("face"))
@@ -35,7 +35,7 @@ def polygonize(lines: DataFrame, srid: int | None, by: Sequence[str] = (), left_
     adopted = adopted.groupBy("face").agg(F.flatten(F.collect_list("holes")).alias("adopted"))
 
     holes = F.sort_array(F.coalesce(F.concat("holes", "adopted"), "holes"))
-    polygon = G.single_piece("Polygon", F.concat(F.array("shell"), holes), srid)
+    polygon = G.single_piece("Polygon", F.concat(G.rings(F.col("geom")), holes), srid)
     return shells.join(adopted, "face", "left").select(*by, "face", polygon.alias("geom"))
 
 
@@ -75,7 +75,7 @@ def dissolve(features: DataFrame, srid: int | None, by: Sequence[str] = ()) -> t
     """
     faces = outline_faces(features, srid, by)
     owners = checkpoint(face_owners(faces, features, by))
-    united = checkpoint(unite_faces(faces.join(owners.select("face").distinct(), "face", "left_semi"), srid, by))
+    united = checkpoint_shapes(unite_faces(faces.join(owners.select("face").distinct(), "face", "left_semi"), srid, by))
     return united, points_in_shapes(owners.drop("face"), united, by).drop("x", "y", "on_outline").distinct()
 
 
@@ -101,7 +101,7 @@ def _half_lines(lines: DataFrame, by: Sequence[str], left_only: bool) -> DataFra
 
 
 def _boundaries(walks: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Split closed walks into simple rings: at most one ``shell``, and any number of ``holes``."""
+    """Split closed walks into simple rings: at most one shell, as ``geom``, and any number of ``holes``."""
     revisits = "size(array_distinct(transform(points, p -> xxhash64(p)))) < size(points) - 1"
     walks = walks.select("*", computed_once(tangled=F.expr(f"IF({revisits}, points, NULL)")))
     split = value_function(lambda walk: simple_loops(as_points(walk)), G.RINGS_TYPE)
@@ -113,4 +113,5 @@ def _boundaries(walks: DataFrame, by: Sequence[str]) -> DataFrame:
     shell, holes = F.expr(f"get(filter(loops, ring -> {turn} > 0), 0)"), F.expr(f"filter(loops, ring -> {turn} < 0)")
     first_edge = F.slice(F.coalesce("shell", F.get("holes", 0)), 1, 2)
     rings = walks.select(*by, computed_once(shell=shell, holes=holes)).where(first_edge.isNotNull())
-    return rings.withColumn("face", fingerprint(first_edge, *by))
+    outline = F.when(F.col("shell").isNotNull(), G.single_piece("Polygon", F.array("shell"), None))
+    return rings.select(*by, fingerprint(first_edge, *by).alias("face"), outline.alias("geom"), "holes")

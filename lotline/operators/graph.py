@@ -23,9 +23,9 @@ from lotline.operators.elements import (
     no_members,
     of_kind,
 )
-from lotline.operators.numbering import with_serial_id
-from lotline.operators.skew import lookup
-from lotline.runtime import checkpoint
+from lotline.operators.numbering import number_rows
+from lotline.operators.skew import broadcast_if_small
+from lotline.runtime import checkpoint, checkpoint_with
 
 _CELL = ["cell_x", "cell_y"]
 _PLACE = ["feature", "piece_no", "ring_no", "step"]
@@ -64,13 +64,15 @@ class GraphOptions:
 
 @dataclass(frozen=True)
 class Graph:
-    """The ``elements``, where ways and relations name their source ``feature``, and each scope's ``last_id``.
+    """The ``elements``, in which ways and relations name their source ``feature``, and the ids that were used up.
 
-    Nodes that were merged away have used up their ids, so ``last_ids`` cannot be read off the elements.
+    ``last_ids`` has each scope's ``last_id``, and ``issued`` counts the ids of all scopes. Both include
+    the nodes that were merged away.
     """
 
     elements: DataFrame
     last_ids: DataFrame
+    issued: int
 
 
 def build_graph(
@@ -85,21 +87,25 @@ def build_graph(
     ``order`` names the columns that order the features of a scope. Scopes never share nodes; they
     continue one sequence of ids unless ``restart_ids`` is set.
     """
-    rings = checkpoint(_rings(features, order))
-    created = _heads(rings, options).unionByName(_first_vertices(rings, options), allowMissingColumns=True)
-    created = with_serial_id(created, ["scope", *_PLACE], "seq_no")
+    rings, has = checkpoint_with(
+        _rings(features, order), ways=F.bool_or(~F.col("is_point")), relations=F.bool_or("in_relation")
+    )
+    # Spark drops the branches that a constant filter empties, which spares a layer of points most of the work.
+    has_ways, has_relations = F.lit(bool(has["ways"])), F.lit(bool(has["relations"]))
+    vertices = _first_vertices(rings.where(has_ways), options)
+    created = _heads(rings, options).unionByName(vertices, allowMissingColumns=True)
+    created, issued = number_rows(created, ["scope", *_PLACE], "seq_no")
     if restart_ids:
-        earlier = created.groupBy("scope").agg((F.min("seq_no") - 1).alias("earlier"))
-        created = checkpoint(lookup(created, earlier, ["scope"]).withColumn("seq_no", F.col("seq_no") - F.col("earlier")))
+        created = _numbered_per_scope(created)
     created = created.withColumn("id", options.start_id + options.step * F.col("seq_no"))
 
     nodes = checkpoint(_merged_nodes(of_kind(created, NODE)))
-    parents = checkpoint(_ways(of_kind(created, WAY), nodes, options).unionByName(_relations(created, nodes)))
-    scale = 10.0**options.digits
-    nodes = nodes.withColumns({"kind": F.lit(NODE), "lon": F.col("x") / scale, "lat": F.col("y") / scale, "members": no_members()})
-    elements = nodes.unionByName(parents, allowMissingColumns=True).withColumn("tags", F.coalesce("tags", no_tags()))
-    last_ids = created.groupBy("scope").agg(F.max_by("id", "seq_no").alias("last_id"))
-    return Graph(elements.select("scope", *ELEMENT_SCHEMA, "feature"), last_ids)
+    parents = _ways(created.where(has_ways), nodes, options).unionByName(_relations(created.where(has_relations), nodes))
+    position = [f"{axis} / 1e{options.digits}d AS {name}" for axis, name in (("x", "lon"), ("y", "lat"))]
+    nodes = nodes.selectExpr("*", f"'{NODE}' AS kind", *position).withColumn("members", no_members())
+    elements = nodes.unionByName(checkpoint(parents), allowMissingColumns=True)
+    elements = elements.withColumn("tags", F.coalesce("tags", no_tags())).select("scope", *ELEMENT_SCHEMA, "feature")
+    return Graph(elements, created.groupBy("scope").agg(F.max_by("id", "seq_no").alias("last_id")), issued)
 
 
 def snap_cell(vertex: str, options: GraphOptions) -> dict[str, Column]:
@@ -148,6 +154,11 @@ def _first_vertices(rings: DataFrame, options: GraphOptions) -> DataFrame:
     return firsts.select("scope", "first.*", F.lit(NODE).alias("kind"), F.struct(*_CELL).alias("cell"))
 
 
+def _numbered_per_scope(created: DataFrame) -> DataFrame:
+    earlier = broadcast_if_small(created.groupBy("scope").agg((F.min("seq_no") - 1).alias("earlier")))
+    return checkpoint(created.join(earlier, "scope").withColumn("seq_no", F.col("seq_no") - F.col("earlier")))
+
+
 def _merged_nodes(nodes: DataFrame) -> DataFrame:
     """One node per position, with the few snap ``cells`` that lead to it. Only point features have tags to offer."""
     return nodes.groupBy("x", "y", "scope").agg(
@@ -157,11 +168,12 @@ def _merged_nodes(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _ways(ways: DataFrame, nodes: DataFrame, options: GraphOptions) -> DataFrame:
+def _ways(created: DataFrame, nodes: DataFrame, options: GraphOptions) -> DataFrame:
+    ways = of_kind(created, WAY)
     vertices = ways.selectExpr("scope", "id AS parent_id", "posexplode(points) AS (seq_no, vertex)")
     cells = nodes.selectExpr("scope", "inline(cells)", f"'{NODE}' AS kind", "id", "'' AS role")
     refs = vertices.withColumns(snap_cell("vertex", options)).join(cells, [*_CELL, "scope"])
-    members = refs.groupBy(F.col("parent_id").alias("way_id"), "scope").agg(collect_members()).withColumnRenamed("way_id", "id")
+    members = refs.groupBy("parent_id", "scope").agg(collect_members()).withColumnRenamed("parent_id", "id")
     return drop_repeated_refs(ways.select("scope", "kind", "id", "tags", "feature").join(members, ["id", "scope"]))
 
 

@@ -10,12 +10,13 @@ adaptive execution split a crowded cell.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.runtime import checkpoint_with
+
 # All three are powers of two: the finest cell relative to a small box, the largest box relative to
 # its cell, and each grid's cell relative to that of the grid below.
 _CELL_OVER_BOX = 2
@@ -25,87 +26,99 @@ _GRID_STEP = 3
 # The finest grid suits this share of the smallest boxes, so that crowds of tiny shapes are spread out too.
 _SMALL_SHARE = 0.3
 
-# The power of two that a box's longer side reaches; null for a point.
-_SIZE = "ceil(log2(greatest(xmax - xmin, ymax - ymin)))"
+# Sizes are told apart within this range of powers of two, which gives each a bit of a long.
+_SIZES = range(-31, 32)
 
 _MEET_IN_THIS_CELL = """
-    a._column = b._column AND a._row = b._row AND a._cell = b._cell
+    a._key = b._key
     AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax
     AND greatest(a._own_cell, b._own_cell) = a._cell
     AND floor(greatest(a.xmin, b.xmin) / a._cell) = a._column
     AND floor(greatest(a.ymin, b.ymin) / a._cell) = a._row
 """
 
-SizeCounts = dict[int, int]
-"""Numbers of boxes by the power of two that their longer side reaches."""
-
-
-def box_join(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Each pair of rows that agree in ``on`` and whose boxes meet, once, under the aliases ``a`` and ``b``."""
-    left_sizes = _size_counts(left)
-    return _join(left, left_sizes, right, left_sizes if right is left else _size_counts(right), on)
-
 
-def point_box_join(points: DataFrame, boxes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Like ``box_join`` for rows with ``x`` and ``y`` on the left, which need no sizing pass."""
-    as_boxes = points.selectExpr("*", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")
-    return _join(as_boxes, {}, boxes, _size_counts(boxes), on)
+class Sizes(NamedTuple):
+    """How large some boxes are: the size of a ``small`` one, and a bit for each size ``present``.
 
+    The size of a box is the power of two that its longer side reaches; points have none. These
+    figures choose the grids, and so affect the speed of a join but never its result.
+    """
 
-def z_order(x: Column, y: Column, cell: float) -> Column:
-    """A sort key that keeps nearby cells together, by interleaving the bits of their indexes."""
+    small: int | None = None
+    present: int | None = None
 
-    def spread(coordinate: Column) -> Column:
-        bits = F.pmod(F.floor(coordinate / cell) + (1 << 30), 1 << 31)
-        return F.conv(F.bin(bits), 4, 10).cast("long")
+    @staticmethod
+    def aggregate(width: str = "xmax - xmin", height: str = "ymax - ymin") -> Column:
+        """The aggregate that measures the two figures."""
+        size = f"int(ceil(log2(least(greatest({width}, {height}), {2.0 ** _SIZES[-1]}d))))"
+        bit = f"shiftleft(1L, greatest({size} - {_SIZES[0]}, 0))"
+        return F.expr(f"struct(percentile_approx({size}, {_SMALL_SHARE}, 100), bit_or({bit}))")
 
-    return spread(x) + 2 * spread(y)
 
+class Boxes(NamedTuple):
+    """Rows with ``xmin``, ``ymin``, ``xmax`` and ``ymax``, and their sizes."""
 
-@dataclass(frozen=True)
-class _Grids:
-    """A stack of grids, named by the power of two of their cell size."""
+    rows: DataFrame
+    sizes: Sizes
 
-    finest: int
+    @classmethod
+    def measure(cls, rows: DataFrame) -> "Boxes":
+        """Size the boxes in a pass of their own."""
+        return cls(rows, Sizes(*rows.agg(Sizes.aggregate()).first()[0]))
 
-    def for_size(self, size: int) -> int:
-        steps = -((self.finest + _BOX_OVER_CELL - size) // _GRID_STEP)
-        return self.finest + _GRID_STEP * max(steps, 0)
+    @classmethod
+    def checkpoint(cls, rows: DataFrame) -> "Boxes":
+        """Size the boxes while checkpointing them."""
+        rows, measured = checkpoint_with(rows, sizes=Sizes.aggregate())
+        return cls(rows, Sizes(*measured["sizes"] or ()))
 
-    def used_by(self, sizes: SizeCounts) -> list[int]:
-        return sorted({self.finest, *map(self.for_size, sizes)})
+    @classmethod
+    def of_points(cls, points: DataFrame) -> "Boxes":
+        """Rows with ``x`` and ``y``, which need no sizing."""
+        return cls(points.selectExpr("*", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax"), Sizes())
 
 
-def _join(left: DataFrame, left_sizes: SizeCounts, right: DataFrame, right_sizes: SizeCounts, on: Sequence[str]) -> DataFrame:
-    small = max((_small_size(sizes) for sizes in (left_sizes, right_sizes) if sizes), default=0)
-    grids = _Grids(small + _CELL_OVER_BOX)
-    left_grids, right_grids = grids.used_by(left_sizes), grids.used_by(right_sizes)
+def box_join(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> DataFrame:
+    """Each pair of rows that agree in ``on`` and whose boxes meet, once, under the aliases ``a`` and ``b``."""
+    small_sizes = [side.sizes.small for side in (left, right) if side.sizes.small is not None]
+    finest = max(small_sizes, default=0) + _CELL_OVER_BOX
+    left_grids, right_grids = _grids(left.sizes, finest), _grids(right.sizes, finest)
+    left_cells = _in_cells(left.rows, left_grids, right_grids).alias("a")
+    right_cells = _in_cells(right.rows, right_grids, left_grids).alias("b")
     condition = " AND ".join([_MEET_IN_THIS_CELL, *[f"a.`{name}` = b.`{name}`" for name in on]])
-    left_cells = _in_cells(left, left_grids, right_grids).alias("a")
-    right_cells = _in_cells(right, right_grids, left_grids).alias("b")
     return left_cells.join(right_cells.hint("merge"), F.expr(condition))
 
 
-def _size_counts(boxes: DataFrame) -> SizeCounts:
-    """The result is small whatever the input, as a double has only so many exponents."""
-    counts = boxes.groupBy(F.expr(_SIZE)).count().collect()
-    return dict(sorted((size, count) for size, count in counts if size is not None))
+def z_order(x: Column, y: Column, cell: float) -> Column:
+    """A sort key that keeps nearby cells together, by interleaving the bits of their indexes."""
+
+    def spread(coordinate: Column) -> Column:
+        # Reading binary digits as base-4 digits puts a zero between every two bits.
+        bits = F.pmod(F.floor(coordinate / cell) + (1 << 30), 1 << 31)
+        return F.conv(F.bin(bits), 4, 10).cast("long")
+
+    return spread(x) + 2 * spread(y)
 
 
-def _small_size(sizes: SizeCounts) -> int:
-    wanted = _SMALL_SHARE * sum(sizes.values())
-    return next(size for size, so_far in zip(sizes, accumulate(sizes.values())) if so_far >= wanted)
+def _grids(sizes: Sizes, finest: int) -> list[int]:
+    """The grids that boxes of these sizes belong to, named by the power of two of their cell size."""
+    present = [size for bit, size in enumerate(_SIZES) if (sizes.present or 0) >> bit & 1]
+    steps = {max(-((finest + _BOX_OVER_CELL - size) // _GRID_STEP), 0) for size in present}
+    return [finest + _GRID_STEP * step for step in sorted({0, *steps})]
 
 
 def _in_cells(boxes: DataFrame, own_grids: list[int], other_grids: list[int]) -> DataFrame:
     """Each box once per cell that it meets, on its own grid and on the coarser grids of the other side."""
     own = f"{2.0 ** own_grids[-1]}d"
     for grid in reversed(own_grids[:-1]):
-        own = f"IF({_SIZE} > {grid + _BOX_OVER_CELL}, {own}, {2.0**grid}d)"
-    cells = ", ".join(f"greatest(_own_cell, {2.0**grid}d)" for grid in other_grids)
+        own = f"IF(greatest(xmax - xmin, ymax - ymin) > {2.0 ** (grid + _BOX_OVER_CELL)}d, {own}, {2.0**grid}d)"
+    other_cells = ", ".join(f"{2.0**grid}d" for grid in other_grids)
+    all_cells = ", ".join(f"{2.0**grid}d" for grid in sorted({*own_grids, *other_grids}))
     return (
-        boxes.selectExpr("*", f"{own} AS _own_cell")
-        .selectExpr("*", f"explode(array_prepend(array_remove(array({cells}), _own_cell), _own_cell)) AS _cell")
+        boxes.selectExpr("*", f"{own} AS _own_cell", f"explode(array({all_cells})) AS _cell")
+        .where(f"_cell = _own_cell OR _cell > _own_cell AND _cell IN ({other_cells})")
         .selectExpr("*", "explode(sequence(floor(xmin / _cell), floor(xmax / _cell))) AS _column")
         .selectExpr("*", "explode(sequence(floor(ymin / _cell), floor(ymax / _cell))) AS _row")
+        .selectExpr("*", "xxhash64(_cell, _column, _row) AS _key")
     )

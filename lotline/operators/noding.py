@@ -13,9 +13,9 @@ from lotline.functions import geometry as G
 from lotline.functions.segments import Segment
 from lotline.kernels.batches import value_function
 from lotline.kernels.planar import crossing_point
-from lotline.operators.grid import box_join
+from lotline.operators.grid import Boxes, box_join
 from lotline.operators.skew import lookup
-from lotline.runtime import checkpoint
+from lotline.runtime import checkpoint_counting
 
 _MAX_PASSES = 8
 
@@ -34,10 +34,9 @@ def outline_segments(features: DataFrame, *carried: str) -> DataFrame:
 
 def line_segments(lines: DataFrame) -> DataFrame:
     """Each row once per segment of positive length in its ``points``."""
-    starts = lines.selectExpr("*", "posexplode_outer(points) AS (_index, _start)").where("_start != get(points, _index + 1)")
-    ends = "least(_start, points[_index + 1]) AS _low, greatest(_start, points[_index + 1]) AS _high"
-    steps = starts.selectExpr("* EXCEPT (points, _index, _start)", f"inline(array(struct({ends})))")
-    return steps.selectExpr("* EXCEPT (_low, _high)", "_low.x AS x1", "_low.y AS y1", "_high.x AS x2", "_high.y AS y2")
+    starts = lines.selectExpr("*", "posexplode_outer(points) AS (_index, _p)")
+    steps = starts.selectExpr("* EXCEPT (points, _index)", "get(points, _index + 1) AS _q").where("_p.x != _q.x OR _p.y != _q.y")
+    return steps.selectExpr("* EXCEPT (_p, _q)", *_least_end_first("_p", "_q"))
 
 
 def edges_as_lines(edges: DataFrame) -> DataFrame:
@@ -58,23 +57,22 @@ def node_segments(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys = [*G.SEGMENT, *by]
     for _ in range(_MAX_PASSES):
-        distinct = checkpoint(segments.select(keys).distinct())
-        cuts = checkpoint(_cuts(distinct, by))
-        segments = _split(distinct if len(segments.columns) == len(keys) else segments, cuts.drop("fragile"), keys)
-        if not cuts.where("fragile").count():
+        distinct = Boxes.checkpoint(segments.select(keys).distinct().withColumns(G.segment_box()))
+        cuts, fragile = checkpoint_counting(_cuts(distinct, by), "fragile")
+        segments = _split(distinct.rows.select(keys) if len(segments.columns) == len(keys) else segments, cuts, keys)
+        if not fragile:
             return segments
     raise RuntimeError(f"the outlines still cross after {_MAX_PASSES} passes of noding")
 
 
-def _cuts(segments: DataFrame, by: Sequence[str]) -> DataFrame:
-    """For each segment that is cut, its ``points`` from end to end and whether rounding made them ``fragile``."""
-    boxed = segments.withColumns(G.segment_box())
+def _cuts(segments: Boxes, by: Sequence[str]) -> DataFrame:
+    """For each segment that is cut, its ``edges`` and whether rounding made them ``fragile``."""
     own, other = Segment.named("a."), Segment.named("b.")
     margin = f"greatest(abs(a.x1), abs(a.y1), abs(a.x2), abs(a.y2)) * {_ROUNDING}"
     grazes = [own.grazed_by(x, y, margin) for x, y in other.ends]
     touches = [f"IF({own.holds(x, y)}, struct({x} AS x, {y} AS y), NULL)" for x, y in other.ends]
     near_misses = [f"{graze} AND {own.cross(x, y)} != 0" for graze, (x, y) in zip(grazes, other.ends)]
-    contacts = box_join(boxed, boxed, by).where(" OR ".join([*grazes, own.crosses(other)]))
+    contacts = box_join(segments, segments, by).where(" OR ".join([*grazes, own.crosses(other)]))
     contacts = contacts.selectExpr(
         *[f"a.`{name}`" for name in (*G.SEGMENT, *by)],
         f"array({', '.join(touches)}) AS touches",
@@ -94,9 +92,17 @@ def _cuts(segments: DataFrame, by: Sequence[str]) -> DataFrame:
     ordered = cuts.selectExpr("*", f"transform(sort_array(transform(concat({_ENDS}, cuts), {mirror})), {mirror}) AS points")
     spacing = "transform(slice(points, 2, size(points)), (p, i) -> abs(p.x - points[i].x) + abs(p.y - points[i].y))"
     crowded = f"array_min({spacing}) < greatest(abs(x1), abs(y1), abs(x2), abs(y2)) * {_CROWDED}"
-    return ordered.select(*G.SEGMENT, *by, "points", F.expr(f"bent AND (near_miss OR {crowded}) AS fragile"))
+    edge = f"struct({', '.join(_least_end_first('points[i]', 'p'))})"
+    edges = F.expr(f"transform(slice(points, 2, size(points)), (p, i) -> {edge}) AS edges")
+    return ordered.select(*G.SEGMENT, *by, edges, F.expr(f"bent AND (near_miss OR {crowded}) AS fragile"))
 
 
 def _split(segments: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lines = lookup(segments, cuts, keys).withColumn("points", F.expr(f"coalesce(points, {_ENDS})"))
-    return line_segments(lines.drop(*G.SEGMENT))
+    parts = lookup(segments, cuts.selectExpr(*keys, "explode(edges) AS _edge"), keys)
+    return parts.withColumns({name: F.coalesce(f"_edge.{name}", name) for name in G.SEGMENT}).select(segments.columns)
+
+
+def _least_end_first(p: str, q: str) -> list[str]:
+    """The four coordinates of the segment between two vertices."""
+    in_order = f"{p}.x < {q}.x OR {p}.x = {q}.x AND {p}.y < {q}.y"
+    return [f"IF({in_order}, {a}.{axis}, {b}.{axis}) AS {axis}{end}" for end, a, b in ((1, p, q), (2, q, p)) for axis in "xy"]

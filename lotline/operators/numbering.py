@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +13,23 @@ from lotline.runtime import checkpoint
 _ROW_BITS = 33
 
 
-def with_serial_id(rows: DataFrame, order: Sequence[Column | str], name: str = "serial_id", first: int = 1) -> DataFrame:
+class Numbered(NamedTuple):
+    """Rows with serial ids, and how many there are."""
+
+    rows: DataFrame
+    total: int
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "serial_id", first: int = 1) -> Numbered:
     """Number the rows from ``first`` without gaps. ``order`` must tell all rows apart.
 
     Rows are sorted by range and numbered within their partition, and that result is checkpointed so
     that a retry cannot renumber them. Only one count per partition leaves the cluster.
     """
     placed = checkpoint(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    placed = placed.withColumn("_partition", F.shiftright("_place", _ROW_BITS))
-    sizes = dict(sorted(placed.groupBy("_partition").count().collect()))
-    starts = list(accumulate(sizes.values(), initial=first))[:-1]
-    offsets = pa.table({"_partition": pa.array(sizes, pa.int64()), "_start": pa.array(starts, pa.int64())})
-    numbered = placed.join(F.broadcast(rows.sparkSession.createDataFrame(offsets)), "_partition")
-    serial = F.col("_start") + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
-    return numbered.select(*rows.columns, serial.alias(name))
+    partition = F.shiftright("_place", _ROW_BITS)
+    sizes = dict(placed.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
+    start = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")[partition]
+    serial = start + F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    return Numbered(placed.withColumn(name, serial).drop("_place"), sum(sizes.values()))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from lotline.functions.geometry import start_at_least_vertex
 from lotline.kernels.contraction import bounded_tables, local_paths
-from lotline.runtime import checkpoint
+from lotline.runtime import checkpoint_counting
 
 FRAGMENTS_PER_TASK = 250_000
 
 # The side of the tiles that keep nearby fragments in one task. It affects speed, never results.
 TILE_SIZE = 1024.0
 
+_UNFINISHED = "head IS NOT NULL OR tail IS NOT NULL"
+
 
 def tile_of(x: Column, y: Column) -> Column:
     """A partitioning key shared by nearby positions."""
@@ -34,23 +36,22 @@ def join_fragments(fragments: DataFrame, fragments_per_task: int = FRAGMENTS_PER
     """
     fragments = fragments.withColumn("is_ring", F.lit(False))
     schema = fragments.schema.toNullable()
-    unfinished = F.col("head").isNotNull() | F.col("tail").isNotNull()
 
-    def join_locally(rows: DataFrame) -> DataFrame:
-        return checkpoint(rows.mapInArrow(lambda batches: map(local_paths, bounded_tables(batches, fragments_per_task)), schema))
+    def join_locally(rows: DataFrame) -> tuple[DataFrame, int]:
+        joined = rows.mapInArrow(lambda batches: map(local_paths, bounded_tables(batches, fragments_per_task)), schema)
+        return checkpoint_counting(joined, _UNFINISHED)
 
     finished = []
     for seed in count():
-        joined = join_locally(fragments)
-        finished.append(joined.where(~unfinished))
-        fragments = joined.where(unfinished)
-        left = fragments.count()
+        joined, left = join_locally(fragments)
+        finished.append(joined.where(f"NOT ({_UNFINISHED})"))
+        fragments = joined.where(_UNFINISHED)
         if left <= fragments_per_task:
             break
         meeting_place = F.least(*[F.when(F.col(end).isNotNull(), F.xxhash64(F.lit(seed), end)) for end in ("head", "tail")])
         fragments = fragments.repartition(meeting_place).sortWithinPartitions(meeting_place)
     if left:
-        finished.append(join_locally(fragments.repartition(1)))
+        finished.append(join_locally(fragments.repartition(1))[0])
 
     points = F.col("points")
     closed = start_at_least_vertex(F.concat(points, F.slice(points, 1, 1)))

@@ -1,6 +1,6 @@
 """Validity checks and repair for tables of geometry.
 
-Rows are independent, so none of this shuffles. A vectorised linear-time test proves most footprints
+Rows are independent, so none of this shuffles. A vectorised test proves most footprints
 valid; only the rest are looked at one by one.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.kernels.batches import value_function
-from lotline.kernels.repair import even_odd_region, find_defect, rebuilt_if_invalid, repaired, split_at_crossings
+from lotline.kernels.repair import even_odd_if_invalid, find_defect, rebuilt_if_invalid, repaired, split_at_crossings
 from lotline.kernels.screen import may_be_invalid, may_need_repair
 
 SQL_FUNCTION = "repair_geometry"
@@ -34,7 +34,7 @@ def repair_polygons(features: DataFrame) -> DataFrame:
 
 def make_valid(features: DataFrame) -> DataFrame:
     """Replace each polygonal geometry by a valid one that covers exactly its even-odd interior."""
-    region = value_function(even_odd_region, G.GEOMETRY_TYPE, may_be_invalid)("geom")
+    region = value_function(even_odd_if_invalid, G.GEOMETRY_TYPE, may_be_invalid)("geom")
     return features.withColumn("geom", F.coalesce(region, "geom"))
 
 

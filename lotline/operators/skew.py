@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.runtime import checkpoint
+from lotline.runtime import checkpoint_counting
 
 # One bit of a long stands for each salt.
 _SALTS = 64
@@ -25,8 +25,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a table of narrow rows, and mark it for broadcast only if it has few. Otherwise joins shuffle it."""
-    table = checkpoint(table)
-    return F.broadcast(table) if table.count() <= max_rows else table.hint("merge")
+    table, rows = checkpoint_counting(table)
+    return F.broadcast(table) if rows <= max_rows else table.hint("merge")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], **totals: Column) -> DataFrame:
@@ -49,3 +49,8 @@ def pick_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     others = [name for name in rows.columns if name not in keys]
     picked = rows.groupBy(*keys).agg(pick(F.struct(*others), F.struct(*order)).alias("_row"))
     return picked.select(*keys, "_row.*").select(rows.columns)
+
+
+def agreeing_picks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows that are both the first and the last of their group. Nulls compare equal."""
+    return pick_per_group(rows, keys, order).intersect(pick_per_group(rows, keys, order, last=True))

@@ -4,13 +4,14 @@ Two shapes *meet* if they share a point, so touching counts. A polygon stands fo
 even-odd interior, which gives invalid polygons a meaning too. Null and empty shapes meet nothing.
 
 Shapes are joined as *slabs*: a piece with few vertices is one slab, and a detailed one is cut into
-horizontal bands that hold only the segments reaching into them. A band is enough to answer every
+horizontal bands that hold only the stretches reaching into them. A band is enough to answer every
 question about its own heights, so a county outline costs each address a few dozen segments.
 
 The segments of candidate slabs are exploded and tested as flat rows, so the loops over them are
 generated code. Both sides carry their other columns along, so those must have different names.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -21,9 +22,11 @@ from lotline.functions import geometry as G
 from lotline.functions.columns import fingerprint
 from lotline.functions.projection import EPSG_SYSTEMS, CoordinateSystemError
 from lotline.functions.segments import Segment
-from lotline.operators.grid import box_join, point_box_join
+from lotline.operators.grid import Boxes, Sizes, box_join
+from lotline.runtime import checkpoint_with
 
-_VERTICES_PER_BAND = 16
+_MAX_UNCUT_VERTICES = 128
+_SIZES_HINT = "box_sizes"
 
 _A, _B = Segment.named("a_"), Segment.named("b_")
 
@@ -50,8 +53,8 @@ def meeting_pairs(left: DataFrame, right: DataFrame, where: Column | None = None
     """
 
     def ray_from_start(side: str, own: Segment, other_side: str, other: Segment) -> str:
-        starts_in_band = f"{side}_index = 0 AND {own.y1} >= {other_side}.ymin AND {own.y1} <= {other_side}.ymax"
-        crossed = f"{other_side}.is_area AND {starts_in_band} AND {other.crosses_ray(own.x1, own.y1)}"
+        in_both_bands = f"{own.y1} >= greatest(a.ymin, b.ymin) AND {own.y1} <= least(a.ymax, b.ymax)"
+        crossed = f"{side}_index = 0 AND {other_side}.is_area AND {in_both_bands} AND {other.crosses_ray(*own.ends[0])}"
         return f"IF({crossed}, xxhash64(_pair, '{side}', {side}_run_no), 0)"
 
     candidates = _candidates(box_join(_piece_slabs(left), _piece_slabs(right)), where)
@@ -65,7 +68,7 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, on: Sequence[str] = (
 
     Only rows that agree in ``on`` are compared. ``on_outline`` tells whether the point is exactly on a ring.
     """
-    steps = _with_segments(_candidates(point_box_join(points, _piece_slabs(shapes), on)), "b")
+    steps = _with_segments(_candidates(box_join(Boxes.of_points(points), _piece_slabs(shapes), on)), "b")
     ray = f"IF(b.is_area AND {_B.crosses_ray('a.x', 'a.y')}, xxhash64(_pair), 0)"
     return _touching_or_inside(steps, _carried(points, shapes, on), _B.holds("a.x", "a.y"), ray)
 
@@ -98,6 +101,15 @@ def overlap_areas(left: DataFrame, right: DataFrame, where: Column | None = None
     return strips.groupBy(*strips.columns[: len(carried)]).agg(area)
 
 
+def checkpoint_shapes(features: DataFrame, *other_geometries: str) -> DataFrame:
+    """Checkpoint features, and note the sizes of their shapes on ``geom`` so that joins need no pass to find them."""
+    names, extent = ["geom", *other_geometries], "array_max({0}.{1}) - array_min({0}.{1})"
+    points = {f"_{name}": G.vertices(F.col(name)) for name in names}
+    sizes = {name: Sizes.aggregate(*[extent.format(f"_{name}", axis) for axis in "xy"]) for name in names}
+    saved, measured = checkpoint_with(features.withColumns(points), drop=list(points), **sizes)
+    return reduce(lambda rows, name: rows.withMetadata(name, {_SIZES_HINT: json.dumps(measured[name] or ())}), names, saved)
+
+
 def shape_key(geom: Column) -> Column:
     """A key that exact copies of a geometry share."""
     return fingerprint(geom["pieces"], F.size(G.rings(geom)))
@@ -168,12 +180,13 @@ def _touching_or_inside(steps: DataFrame, carried: list[str], touching: str, ray
     return pairs.where("on_outline OR _odd != 0").drop("_odd")
 
 
-def _piece_slabs(shapes: DataFrame) -> DataFrame:
+def _piece_slabs(shapes: DataFrame) -> Boxes:
     pieces = shapes.selectExpr("*", "explode(geom.pieces) AS _piece")
-    return _slabs(pieces.selectExpr("* EXCEPT (geom, _piece)", "_piece.kind = 'Polygon' AS is_area", "_piece.rings AS runs"))
+    outlines = pieces.selectExpr("* EXCEPT (geom, _piece)", "_piece.kind = 'Polygon' AS is_area", "_piece.rings AS runs")
+    return _slabs(outlines, shapes)
 
 
-def _ring_slabs(shapes: DataFrame) -> DataFrame:
+def _ring_slabs(shapes: DataFrame) -> Boxes:
     """Slabs of single rings. ``sense`` is 1 if the polygon's interior is on the ring's left, otherwise -1."""
     pieces = shapes.selectExpr("* EXCEPT (geom)", "explode(geom.pieces.rings) AS _rings")
     rings = pieces.selectExpr("* EXCEPT (_rings)", "posexplode_outer(_rings) AS (_ring_no, _ring)")
@@ -184,29 +197,31 @@ def _ring_slabs(shapes: DataFrame) -> DataFrame:
     rings = rings.selectExpr("*", f"inline(array(struct({before} AS _before, {after} AS _after)))")
     turn = Segment("_before.x", "_before.y", "_least.x", "_least.y").cross("_after.x", "_after.y")
     carried = [f"`{name}`" for name in shapes.columns if name != "geom"]
-    return _slabs(rings.selectExpr(*carried, f"signum{turn} * IF(_ring_no = 0, 1, -1) AS sense", "array(_ring) AS runs"))
+    outlines = rings.selectExpr(*carried, f"signum{turn} * IF(_ring_no = 0, 1, -1) AS sense", "array(_ring) AS runs")
+    return _slabs(outlines, shapes)
 
 
-def _slabs(outlines: DataFrame) -> DataFrame:
-    """Add the box around each row's vertex ``runs``, and cut the detailed rows into bands.
-
-    Cutting twice by the square root of the wanted number keeps the cost of cutting well below quadratic.
-    """
+def _slabs(outlines: DataFrame, shapes: DataFrame) -> Boxes:
+    """Box each row's vertex ``runs``, cutting the detailed rows into bands. ``shapes`` may already know their sizes."""
     outlines = outlines.selectExpr("*", "inline(array(struct(flatten(runs) AS _all)))")
     sides = ", ".join(f"array_{side[1:]}(_all.{side[0]}) AS {side}" for side in G.BOX)
-    cuts = f"greatest(int(sqrt(size(_all) / {_VERTICES_PER_BAND})), 1) AS _cuts"
-    boxed = outlines.selectExpr("* EXCEPT (_all)", f"inline(array(struct({sides}, {cuts})))")
-    return _cut_into_bands(_cut_into_bands(boxed)).drop("_cuts")
-
-
-def _cut_into_bands(slabs: DataFrame) -> DataFrame:
-    def height(index: str) -> str:
-        return f"IF({index} = _cuts, ymax, least(ymin + (ymax - ymin) * ({index}) / _cuts, ymax))"
-
-    step = Segment("", "run[i].y", "", "get(run, i + 1).y")
-    reaching = f"filter(sequence(0, size(run) - 2), i -> {step.reaches('band.ymin', 'band.ymax')})"
-    segments = f"flatten(transform(runs, run -> transform({reaching}, i -> slice(run, i + 1, 2))))"
-    heights = f"transform(sequence(0, _cuts - 1), i -> struct({height('i')} AS ymin, {height('i + 1')} AS ymax))"
-    bands = f"transform({heights}, band -> struct(band.ymin AS ymin, band.ymax AS ymax, {segments} AS runs))"
-    cut = slabs.selectExpr("* EXCEPT (ymin, ymax, runs)", f"IF(_cuts = 1, array(struct(ymin, ymax, runs)), {bands}) AS _bands")
-    return cut.selectExpr("* EXCEPT (_bands)", "inline_outer(_bands)")
+    boxed = outlines.selectExpr("* EXCEPT (_all)", f"inline(array(struct({sides}, size(_all) AS _vertices)))")
+    bands = f"IF(_vertices <= {_MAX_UNCUT_VERTICES}, array(struct(ymin, ymax, runs)), {_bands()})"
+    slabs = boxed.selectExpr("* EXCEPT (ymin, ymax, runs, _vertices)", f"inline({bands})")
+    hint = shapes.schema["geom"].metadata.get(_SIZES_HINT)
+    return Boxes(slabs, Sizes(*json.loads(hint))) if hint else Boxes.measure(slabs)
+
+
+def _bands() -> str:
+    """Chop the rings into short runs, and give each band the runs that reach it.
+
+    Runs grow with the square root of the vertex count, so comparing all runs with all bands stays linear.
+    """
+    length = "greatest(int(sqrt(_vertices) / 8), 8)"
+    chop = f"ring -> transform(sequence(1, size(ring) - 1, {length}), i -> slice(ring, i, {length} + 1))"
+    measure = "run -> struct(array_min(run.y) AS low, array_max(run.y) AS high, run AS run)"
+    count = f"int(_vertices / 4 / {length})"
+    bottom, top = (f"IF({i} = {count}, ymax, least(ymin + (ymax - ymin) * {i} / {count}, ymax))" for i in ("i", "(i + 1)"))
+    heights = f"transform(sequence(0, {count} - 1), i -> struct({bottom} AS low, {top} AS high))"
+    band = "struct(h.low AS ymin, h.high AS ymax, filter(short, s -> s.low <= h.high AND h.low <= s.high).run AS runs)"
+    return f"transform(array(transform(flatten(transform(runs, {chop})), {measure})), short -> transform({heights}, h -> {band}))[0]"

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.functions.segments import Segment
-from lotline.operators.grid import point_box_join
-from lotline.runtime import checkpoint
+from lotline.operators.grid import Boxes, box_join
 
 # Distances that differ by no more than this count as equal.
 DISTANCE_TIE = 1e-6
@@ -25,10 +24,10 @@ def nearest_line(points: DataFrame, lines: DataFrame, radius: float, on: Sequenc
     """
     rings = lines.select("line_gid", *on, F.explode(G.rings(F.col("geom"))).alias("ring"))
     steps = rings.select("line_gid", *on, F.inline(G.segments(F.col("ring"))))
-    steps = checkpoint(steps.groupBy(*on, *G.SEGMENT).agg(F.min("line_gid").alias("line_gid")))
+    steps = steps.groupBy(*on, *G.SEGMENT).agg(F.min("line_gid").alias("line_gid")).withColumns(G.segment_box(radius))
 
     distance = F.expr(Segment().distance_to("x", "y"))
-    candidates = point_box_join(points.select("gid", "x", "y", *on), steps.withColumns(G.segment_box(radius)), on)
+    candidates = box_join(Boxes.of_points(points.select("gid", "x", "y", *on)), Boxes.checkpoint(steps), on)
     near = candidates.where(distance <= radius).groupBy("gid", "line_gid").agg(F.min(distance).alias("distance"))
     tied = near.withColumn("least", F.min("distance").over(Window.partitionBy("gid")))
     tied = tied.where(F.col("distance") <= F.col("least") + DISTANCE_TIE)

@@ -4,6 +4,7 @@ Features are rows of ``feature_id``, ``layer``, ``attrs`` and ``geom``. Every jo
 documents to the output folder as ``osm``, and refuses a folder that is in use unless forced.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -20,8 +21,8 @@ from lotline.operators.elements import shift_ids
 from lotline.operators.features import Overrides, feature_verdict, to_degrees
 from lotline.operators.graph import Graph, GraphOptions, build_graph
 from lotline.plans.translations import Translation, layer_names
-from lotline.runtime import checkpoint
-from lotline.sinks.osm_xml import ELEMENTS_PER_DOCUMENT, XmlOptions, spread_evenly, spread_in_id_order, write_documents
+from lotline.runtime import checkpoint, checkpoint_counting
+from lotline.sinks.osm_xml import ELEMENTS_PER_DOCUMENT, XmlOptions, assign_documents, in_creation_order, write_documents
 from lotline.sinks.store import Store
 from lotline.sources.database import DatabaseSource, read_database
 from lotline.sources.files import OK, Scan, list_files
@@ -102,7 +103,7 @@ def convert_each_layer(features: DataFrame, output: str, conversion: Conversion
     stores = {name: Store.create(spark, f"{output}/layer={quote(name, safe='')}", force) for name in layer_names(features)}
     from_zero = replace(conversion, graph=replace(conversion.graph, start_id=0))
     graph, _ = layers_to_graph(features.withColumn("scope", F.col("layer")), from_zero)
-    placed = spread_in_id_order(graph.elements, 0, conversion.elements_per_document)
+    placed = in_creation_order(graph, 0, conversion.elements_per_document)
     placed = Store.scratch(spark, "layers").save("elements", placed.sortWithinPartitions("scope"))
     issued = dict(graph.last_ids.collect())
     for name, store in stores.items():
@@ -149,7 +150,9 @@ def export_graph(
 ) -> Store:
     """Write an existing graph unchanged, as self-contained documents of about even size."""
     store = Store.create(graph.sparkSession, output, force)
-    placed = spread_evenly(checkpoint(graph), elements_per_document, min_documents)
+    graph, size = checkpoint_counting(graph)
+    documents = max(math.ceil(size / elements_per_document), min_documents)
+    placed = assign_documents(graph, F.pmod(F.xxhash64("kind", "id"), documents))
     return store.commit({DOCUMENTS: write_documents(store, DOCUMENTS, placed, xml)})
 
 
@@ -197,7 +200,8 @@ def _export_table(rows: DataFrame, tags: dict[str, Column], output: str, convers
 
 def _export(store: Store, graph: Graph, conversion: Conversion, **reports: DataFrame) -> Store:
     """The last id is saved in the same commit as the documents, so it exists only for a complete export."""
-    start, last = conversion.graph.start_id, graph.last_ids.first()
-    placed = spread_in_id_order(graph.elements, start, conversion.elements_per_document)
+    start = conversion.graph.start_id
+    placed = in_creation_order(graph, start, conversion.elements_per_document)
     documents = write_documents(store, DOCUMENTS, placed, conversion.xml)
-    return store.commit({DOCUMENTS: documents, **reports}, notes={"start_id": start, "last_id": last.last_id if last else start})
+    notes = {"start_id": start, "last_id": start + conversion.graph.step * graph.issued}
+    return store.commit({DOCUMENTS: documents, **reports}, notes=notes)

@@ -22,8 +22,7 @@ from lotline.operators.conflation import (
     with_shape_facts,
 )
 from lotline.operators.edits import apply_edits, edited_rows, latest_edits, newer_edits
-from lotline.operators.grid import box_join
-from lotline.operators.skew import lookup
+from lotline.operators.grid import Boxes, box_join
 from lotline.operators.spatial_join import distinct_shapes, points_in_shapes, shape_key
 from lotline.plans.conflate import read_members
 from lotline.runtime import checkpoint, run_together
@@ -164,11 +163,11 @@ def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     return differing.select("dataset", "gid", change.alias("change"), *[F.coalesce("new", "old")[name].alias(name) for name in ADDRESS_FIELDS])
 
 
-def _boxes(features: DataFrame, margin: float, *carried: str) -> DataFrame:
+def _boxes(features: DataFrame, margin: float, *carried: str) -> Boxes:
     """The distinct boxes of the features that have a shape, grown by ``margin``."""
     box = G.bounding_box(G.vertices(F.col("geom")))
     grown = [(value - margin if side.endswith("min") else value + margin).alias(side) for side, value in box.items()]
-    return checkpoint(features.where(G.has_shape(F.col("geom"))).select(*carried, *grown).distinct())
+    return Boxes.checkpoint(features.where(G.has_shape(F.col("geom"))).select(*carried, *grown).distinct())
 
 
 def _in_blocks(footprints: DataFrame, tolerance: float) -> DataFrame:
@@ -178,5 +177,5 @@ def _in_blocks(footprints: DataFrame, tolerance: float) -> DataFrame:
     """
     boxes = _boxes(distinct_shapes(footprints), tolerance, "shape", "first_gid")
     links = box_join(boxes, boxes).selectExpr("a.first_gid AS src", "b.first_gid AS dst").where("src < dst")
-    blocks = relabel(boxes.selectExpr("shape", "first_gid AS block"), "block", connected_components(links))
+    blocks = relabel(boxes.rows.selectExpr("shape", "first_gid AS block"), "block", connected_components(links))
     return with_shape_facts(footprints, blocks).select("gid", "geom", F.coalesce("block", "gid").alias("block"))

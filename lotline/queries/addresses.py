@@ -10,7 +10,7 @@ from lotline.functions.rules import EXCLUDED_SOURCES
 from lotline.functions.tags import ADDRESS_FIELDS, KEPT, address_tags, address_verdict
 from lotline.functions.text import trimmed
 from lotline.operators.conflation import distinct_addresses, kept_addresses
-from lotline.operators.numbering import with_serial_id
+from lotline.operators.numbering import number_rows
 from lotline.operators.tiles import quadtree_tiles
 from lotline.sinks.store import Store
 from lotline.sources.tables import read_rules, read_table
@@ -43,7 +43,7 @@ def tag_addresses(spark: SparkSession, data_dir: str, rule_set: str = "import")
 def distinct_addresses_numbered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept addresses with repeats collapsed, numbered densely in order of gid."""
     distinct = distinct_addresses(kept_addresses(read_table(spark, data_dir, "raw_addresses")))
-    return with_serial_id(distinct, ["gid"]).select("gid", "serial_id", "copies", *ADDRESS_FIELDS, "x", "y")
+    return number_rows(distinct, ["gid"]).rows.select("gid", "serial_id", "copies", *ADDRESS_FIELDS, "x", "y")
 
 
 def balanced_review_tiles(spark: SparkSession, data_dir: str, capacity: int = 500) -> DataFrame:

@@ -18,7 +18,7 @@ from lotline.operators.skew import lookup, with_group_totals
 from lotline.operators.spatial_join import points_in_shapes
 from lotline.plans.conflate import read_members, store_conflation
 from lotline.runtime import checkpoint, scratch_folder
-from lotline.sources.tables import read_rules, read_table
+from lotline.sources.tables import conflation_inputs, read_rules, read_table
 
 
 def conflate_five_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,11 +106,6 @@ def review_sample(spark: SparkSession, data_dir: str, size: int = 50, seed: int
     return drawn.join(populations, "dataset").select("dataset", "draw_no", "gid", "population")
 
 
-def conflation_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The footprints, raw addresses and mapped polygons of a data folder."""
-    return tuple(read_table(spark, data_dir, name) for name in ("buildings", "raw_addresses", "mapped_polygons"))
-
-
 def _conflate(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Conflation]:
     footprints, addresses, mapped = conflation_inputs(spark, data_dir)
     return footprints, Conflation.of(footprints, kept_addresses(addresses), mapped)

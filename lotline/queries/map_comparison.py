@@ -17,9 +17,9 @@ from lotline.operators.conflation import (
 from lotline.operators.overlay import unite_groups
 from lotline.operators.repair import make_valid
 from lotline.operators.skew import lookup, with_group_totals
-from lotline.operators.spatial_join import drop_repeats, meeting_pairs, overlap_areas, points_in_shapes
-from lotline.queries.conflation import conflation_inputs
+from lotline.operators.spatial_join import checkpoint_shapes, drop_repeats, meeting_pairs, overlap_areas, points_in_shapes
 from lotline.runtime import checkpoint, run_together
+from lotline.sources.tables import conflation_inputs
 
 # Match scores that differ by no more than this count as equal.
 _SCORE_TIE = 1e-9
@@ -79,7 +79,7 @@ def mapped_buildings_without_footprint(spark: SparkSession, data_dir: str) -> Da
 def coverage_by_map_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each land use, town or county outline: its addresses, its footprints and the share that is new."""
     footprints, addresses, mapped = conflation_inputs(spark, data_dir)
-    areas = checkpoint(drop_repeats(mapped.where(F.coalesce("building", F.lit("")) == "").select("osm_id", "geom")))
+    areas = checkpoint_shapes(drop_repeats(mapped.where(F.coalesce("building", F.lit("")) == "").select("osm_id", "geom")))
 
     def count_addresses() -> DataFrame:
         hits = points_in_shapes(points_on_map(kept_addresses(addresses)), areas)
@@ -105,8 +105,8 @@ def _overlaps(footprints: DataFrame, mapped: DataFrame) -> DataFrame:
         footprints.sparkSession,
         [
             lambda: meeting_pairs(on_map(shapes, "shape", "copies"), buildings),
-            lambda: checkpoint(make_valid(on_map(shapes, "shape"))),
-            lambda: checkpoint(unite_groups(buildings, "osm_id", WEB_MERCATOR)),
+            lambda: checkpoint_shapes(make_valid(on_map(shapes, "shape"))),
+            lambda: checkpoint_shapes(unite_groups(buildings, "osm_id", WEB_MERCATOR)),
         ],
     )
     pairs = pairs.join(overlap_areas(regions, united), ["shape", "osm_id"], "left")

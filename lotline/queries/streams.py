@@ -3,10 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.queries.conflation import conflation_inputs
 from lotline.runtime import scratch_folder
 from lotline.sinks.store import Store
-from lotline.sources.tables import read_rules, read_table
+from lotline.sources.tables import conflation_inputs, read_rules, read_table
 from lotline.streaming import addresses, deliveries
 from lotline.streaming.replay import replay_as_stream
 from lotline.streaming.sinks import run_available

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.plans import refresh
-from lotline.queries.conflation import conflation_inputs
 from lotline.queries.outlines import face_measures
 from lotline.runtime import scratch_folder
-from lotline.sources.tables import ADDRESS_ATTRIBUTES, read_table
+from lotline.sources.tables import ADDRESS_ATTRIBUTES, conflation_inputs, read_table
 from lotline.streaming.replay import split_into_batches
 
 

@@ -4,10 +4,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
@@ -56,6 +57,23 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def checkpoint_with(df: DataFrame, drop: Iterable[str] = (), **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``checkpoint``, and some aggregates of the rows from the same pass. They may be None if there are no rows.
+
+    The columns in ``drop`` serve only the aggregates. Use the values for decisions and not for results,
+    as a retried task may be counted twice.
+    """
+    observation = Observation()
+    saved = checkpoint(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]).drop(*drop))
+    return saved, dict.fromkeys(aggregates) | observation.get
+
+
+def checkpoint_counting(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """``checkpoint_with`` the number of rows that meet a condition."""
+    saved, measured = checkpoint_with(df, rows=F.count_if(F.expr(condition)))
+    return saved, measured["rows"] or 0
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost the size of its shuffle does not show, such as reading files."""
     return spark.sparkContext.defaultParallelism

@@ -12,6 +12,7 @@ from lotline.functions.geometry import plain_decimal
 from lotline.kernels.batches import flat_map_rows
 from lotline.operators.components import spread_labels
 from lotline.operators.elements import ELEMENT_KEY, ELEMENT_SCHEMA, KINDS, NODE, RELATION, WAY, of_kind, references
+from lotline.operators.graph import Graph
 from lotline.runtime import checkpoint, task_count
 from lotline.sinks.files import write_files
 from lotline.sinks.store import Store
@@ -22,7 +23,9 @@ from lotline.sources.formats.osm_xml import decode_osm_xml, split_osm_xml
 GENERATOR = "lotline"
 
 # About the most that a desktop map editor handles comfortably.
-ELEMENTS_PER_DOCUMENT = 50_000
+ELEMENTS_PER_DOCUMENT = 30_000
+
+_DOCUMENT_NAME = "part-%05d.osm"
 
 # Parsers turn raw tabs and line breaks in attributes into spaces, so those are escaped too.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\\t": "&#9;", "\\n": "&#10;", "\\r": "&#13;"}
@@ -45,8 +48,7 @@ def assign_documents(graph: DataFrame, home: Column) -> DataFrame:
     element refers to, directly or through others, is copied to each document that holds it.
     """
     graph = graph.withColumn("_home", home.cast("long"))
-    several, has_parents = graph.agg(F.min("_home") < F.max("_home"), F.bool_or(F.col("kind") != NODE)).first()
-    if not (several and has_parents):
+    if graph.where(F.col("kind") != NODE).isEmpty():
         return graph.withColumnRenamed("_home", "document")
 
     def place(kind: str, *parents: DataFrame) -> DataFrame:
@@ -62,17 +64,11 @@ def assign_documents(graph: DataFrame, home: Column) -> DataFrame:
     return place(NODE, ways, relations).unionByName(ways).unionByName(relations).drop("_home")
 
 
-def spread_evenly(graph: DataFrame, elements_per_document: int = ELEMENTS_PER_DOCUMENT, at_least: int = 1) -> DataFrame:
-    """``assign_documents`` for a graph with arbitrary ids, using as many documents as its size needs."""
-    documents = max(-(-graph.count() // elements_per_document), at_least)
-    return assign_documents(graph, F.pmod(F.xxhash64("kind", "id"), documents))
-
-
-def spread_in_id_order(graph: DataFrame, start_id: int = 0, elements_per_document: int | None = ELEMENTS_PER_DOCUMENT) -> DataFrame:
+def in_creation_order(graph: Graph, start_id: int | Column, elements_per_document: int | None) -> DataFrame:
     """``assign_documents`` for a new graph, keeping together what was created together. None means one document."""
-    if elements_per_document is None:
-        return graph.withColumn("document", F.lit(0))
-    return assign_documents(graph, F.floor((F.abs(F.col("id") - start_id) - 1) / elements_per_document))
+    if elements_per_document is None or graph.issued <= elements_per_document:
+        return graph.elements.withColumn("document", F.lit(0))
+    return assign_documents(graph.elements, F.floor((F.abs(F.col("id") - start_id) - 1) / elements_per_document))
 
 
 def write_documents(
@@ -81,14 +77,14 @@ def write_documents(
     """The table of written documents for the caller to commit as ``name``; committing it writes them.
 
     ``placed`` elements go to the file that their ``document`` number or ``file_path`` names. The
-    ``file_paths`` are written even if no element goes there, and by default that is one file for an
-    empty graph. The folder depends only on the commit to come, so a repeated attempt replaces the
+    ``file_paths`` are written even if no element goes there, and by default that is document 0.
+    The folder depends only on the commit to come, so a repeated attempt replaces the
     files of an unfinished one.
     """
     if "file_path" not in placed.columns:
-        placed = placed.withColumn("file_path", F.format_string("part-%05d.osm", "document"))
+        placed = placed.withColumn("file_path", F.format_string(_DOCUMENT_NAME, "document"))
     if file_paths is None:
-        file_paths = placed.agg(F.coalesce(F.min("file_path"), F.lit("part-00000.osm")).alias("file_path"))
+        file_paths = store.spark.sql("SELECT ? AS file_path", [_DOCUMENT_NAME % 0])
     order = {"rank": F.array_position(F.lit(KINDS), F.col("kind")), "age": F.abs("id"), "id": F.col("id")}
     parts = placed.withColumns(order | {"data": _element_xml(options)}).select("file_path", *order, "data")
     parts = parts.unionByName(file_paths.selectExpr("file_path", "'' AS data"), allowMissingColumns=True)
@@ -111,7 +107,9 @@ def read_documents(documents: DataFrame) -> DataFrame:
 
     def elements(document: dict):
         for chunk in split_osm_xml(Blob(document["uri"], 0, document["size"], None), {}, CHUNK_BYTES):
-            yield from (element | {"scope": document["scope"]} for element in decode_osm_xml(chunk).records)
+            for element in decode_osm_xml(chunk).records:
+                element["scope"] = document["scope"]
+                yield element
 
     schema = ", ".join(f"{name} {kind}" for name, kind in ELEMENT_SCHEMA.items())
     spread = documents.repartition(task_count(documents.sparkSession))

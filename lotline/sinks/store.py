@@ -57,6 +57,10 @@ class Store:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    @property
+    def names(self) -> list[str]:
+        return sorted(self._tables)
+
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table now."""
         if name not in self:

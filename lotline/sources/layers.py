@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotline.functions.geometry import GEOMETRY_TYPE
 from lotline.functions.text import PAIRS_TYPE
 from lotline.kernels.batches import flat_map_rows
-from lotline.operators.numbering import with_serial_id
+from lotline.operators.numbering import number_rows
 from lotline.sources.files import (
     CHUNK_BYTES,
     CONTENT_ERRORS,
@@ -76,7 +76,7 @@ def require_fields(scan: Scan, name: str, fields: list[str]) -> None:
 
 def with_gid(records: DataFrame) -> DataFrame:
     """Add a row key ``gid`` that follows the order of files and of the records in them."""
-    return with_serial_id(records, ["file_path", "member", "record_no"], "gid")
+    return number_rows(records, ["file_path", "member", "record_no"], "gid").rows
 
 
 def typed_addresses(records: DataFrame) -> DataFrame:

@@ -62,6 +62,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return table
 
 
+def conflation_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The folder's footprints, raw addresses and mapped polygons."""
+    return tuple(read_table(spark, folder, name) for name in ("buildings", "raw_addresses", "mapped_polygons"))
+
+
 def read_rules(spark: SparkSession, folder: str, rule_set: str) -> TagRules:
     """One rule set of the folder's ``tag_rules`` table."""
     return rules_from_table(spark.read.schema(SCHEMAS["tag_rules"]).parquet(f"{folder}/tag_rules.parquet"), rule_set)

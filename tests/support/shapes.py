@@ -1,5 +1,7 @@
 """Small geometry values and tables for tests."""
 
+import random
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -81,3 +83,16 @@ def address(gid: int, x=None, y=None, **fields) -> dict:
     """A made-up address row that passes the import filter unless ``fields`` spoil it."""
     defaults = {"addrpt_src": "parcel", "full_addr": "1 ELM ST", "addr_numbe": gid, "st_name": "ELM", "st_type": "ST"}
     return {"gid": gid, "geom": None if x is None else point(x, y)} | defaults | fields
+
+
+def scribbles(seed: int, count: int, spread: int) -> list[dict]:
+    """Random polygons on a coarse grid, which cross, touch and retrace themselves and each other."""
+    rng = random.Random(seed)
+
+    def shape(x: int, y: int) -> dict:
+        def ring() -> list:
+            return closed(*[(x + 2 * rng.randint(0, 6), y + 2 * rng.randint(0, 6)) for _ in range(rng.randint(3, 5))])
+
+        return multipolygon(*[[ring() for _ in range(rng.choice([1, 1, 2]))] for _ in range(rng.choice([1, 1, 2]))])
+
+    return [shape(*(2 * rng.randint(-spread // 2, spread // 2) for _ in "xy")) for _ in range(count)]
