@@ -27,8 +27,8 @@ def join_fragments(fragments: DataFrame, fragments_per_task: int = FRAGMENTS_PER
     """Concatenate the ``points`` of fragments whose ends carry the same binary key.
 
     Each key must occur at exactly two ends, as ``head`` or ``tail``; a null key ends a path. Where
-    tails only meet heads, direction is kept. Fragments that link up in a circle become a closed ring
-    that starts at its least vertex. Any other column takes the value of one of the fragments.
+    tails only meet heads, direction is kept. Fragments that link up in a circle become a closed path
+    that ``is_ring`` and starts at its least vertex. Any other column takes the value of one of the fragments.
 
     The first pass works within the existing partitions, so callers partition by ``tile_of`` and nearly
     everything is finished at once. Each later pass sends every unfinished fragment to one of its ends,
@@ -56,4 +56,4 @@ def join_fragments(fragments: DataFrame, fragments_per_task: int = FRAGMENTS_PER
     points = F.col("points")
     closed = start_at_least_vertex(F.concat(points, F.slice(points, 1, 1)))
     paths = reduce(DataFrame.union, finished).withColumn("points", F.when(F.col("is_ring"), closed).otherwise(points))
-    return paths.drop("head", "tail", "is_ring")
+    return paths.drop("head", "tail")

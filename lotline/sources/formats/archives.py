@@ -1,6 +1,7 @@
 """Zip, tar and gzip deliveries."""
 
 import gzip
+import math
 import tarfile
 import zipfile
 from collections.abc import Iterator
@@ -16,7 +17,7 @@ def archive_members(file_path: str, archive: Blob) -> Iterator[tuple[str, bytes]
             with zipfile.ZipFile(stream) as members:
                 yield from ((name, members.read(name)) for name in dict.fromkeys(members.namelist()))
         elif file_path.endswith(".tar"):
-            yield from _tar_members(stream)
+            yield from _tar_members(stream, archive.size)
         elif not archive.size:
             raise ValueError("the file is empty")
         elif file_path.endswith((".tgz", ".tar.gz")):
@@ -25,10 +26,14 @@ def archive_members(file_path: str, archive: Blob) -> Iterator[tuple[str, bytes]
             yield file_path.rpartition("/")[2].removesuffix(".gz"), gzip.GzipFile(fileobj=stream, mode="rb").read()
 
 
-def _tar_members(stream: BinaryIO) -> Iterator[tuple[str, bytes]]:
+def _tar_members(stream: BinaryIO, size: float = math.inf) -> Iterator[tuple[str, bytes]]:
     with tarfile.open(fileobj=stream, mode="r:") as members:
-        for name, entry in {entry.name: entry for entry in members if entry.isfile()}.items():
-            yield name, members.extractfile(entry).read()
+        entries = {}
+        for entry in members:
+            if members.offset > size:
+                raise ValueError("the archive is shorter than its headers say")
+            entries[entry.name] = entry
+        yield from ((name, members.extractfile(entry).read()) for name, entry in entries.items() if entry.isfile())
         # The tar module takes a cut between two entries for the end, so look for the end marker.
         stream.seek(members.offset)
         if not stream.read().startswith(bytes(tarfile.BLOCKSIZE)):

@@ -1,8 +1,7 @@
 """What the format readers exchange with the Spark jobs that run them."""
 
-from typing import NamedTuple
-
-import pyarrow as pa
+import io
+from typing import BinaryIO, NamedTuple
 
 from lotline.paths import task_file_system
 
@@ -45,10 +44,10 @@ class Blob(NamedTuple):
         """Up to ``size`` bytes from ``start``."""
         return self.slice(start, min(size, self.size - start)).read()
 
-    def open(self) -> pa.NativeFile:
+    def open(self) -> BinaryIO:
         """The whole underlying file, for random access."""
         if self.data is not None:
-            return pa.BufferReader(self.data)
+            return io.BytesIO(self.data)
         system, path = task_file_system(self.uri)
         return system.open_input_file(path)
 

@@ -10,7 +10,7 @@ from lotline.operators.skew import pick_per_group
 from lotline.sinks.store import Store
 
 # A table of revisions is rewritten with only its current rows once it has this many batches.
-_REVISIONS_BEFORE_COMPACTION = 64
+REVISIONS_BEFORE_COMPACTION = 64
 
 
 def run_available(*writers: DataStreamWriter) -> None:
@@ -36,7 +36,7 @@ def keep_current(stream: DataFrame, output: str, name: str, keys: Sequence[str])
 
     def changes(batch: DataFrame, number: int, store: Store) -> dict:
         revised = batch.withColumn("_revision", F.lit(number).cast("long"))
-        if name in store and len(store.folders(name)) >= _REVISIONS_BEFORE_COMPACTION:
+        if name in store and len(store.folders(name)) >= REVISIONS_BEFORE_COMPACTION:
             return {"replace": {name: pick_per_group(store.read(name).unionByName(revised), keys, ["_revision"], last=True)}}
         return {"append": {name: revised}}
 

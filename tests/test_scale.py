@@ -37,6 +37,7 @@ def eager_to_split(spark):
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "2")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
     return session
 
 
@@ -62,7 +63,7 @@ def test_paths_that_span_many_tasks(spark):
             step = rng.choice([1, -1])
             fragments.append((*ends[::step], [(x, y), (x + 0.5, y)][::step]))
     table = frame(spark, f"head binary, tail binary, points {RING_TYPE}", rng.sample(fragments, len(fragments)))
-    paths = [[p["x"] for p in points] for (points,) in rows_of(join_fragments(table, fragments_per_task=12))]
+    paths = [[p["x"] for p in points] for points, _ in rows_of(join_fragments(table, fragments_per_task=12))]
     in_order = [x / 2 for x in range(80)]
     assert sorted(min(path, path[::-1]) for path in paths) == [in_order, [*in_order, 0]]
 

@@ -46,7 +46,7 @@ def lines_of(table) -> list:
 
 
 def as_lines(spark, *lines):
-    return frame(spark, f"points {G.RING_TYPE}", [(points,) for points in lines])
+    return frame(spark, f"points {G.RING_TYPE}, is_ring boolean", [(points, points[0] == points[-1]) for points in lines])
 
 
 @pytest.fixture(scope="module")
