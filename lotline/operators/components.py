@@ -1,6 +1,5 @@
 """Connectivity in graphs that are too large for one task."""
 
-import math
 from functools import reduce
 from itertools import count
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotline.kernels.contraction import bounded_tables, local_components, local_reach
 from lotline.operators.skew import lookup
-from lotline.runtime import checkpoint, checkpoint_counting
+from lotline.runtime import checkpoint, checkpoint_counting, tasks_for
 
 LINKS_PER_TASK = 1_000_000
 
@@ -24,7 +23,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     passes = []
     links, size = checkpoint_counting(_undirected(links))
     for seed in count():
-        tasks = max(math.ceil(size / links_per_task), 1)
+        tasks = tasks_for(links.sparkSession, size, links_per_task)
         ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
         labels = ranked.repartitionByRange(tasks, "src", "dst").mapInArrow(
             lambda batches: map(local_components, bounded_tables(batches, links_per_task)), "node long, component long"
@@ -51,9 +50,9 @@ def spread_labels(seeds: DataFrame, links: DataFrame, links_per_task: int = LINK
     Cycles are harmless, as only pairs that are new are followed up.
     """
     links, size = checkpoint_counting(links.select("src", "dst").distinct())
-    tasks = math.ceil(size / links_per_task)
-    if not tasks:
+    if not size:
         return seeds
+    tasks = tasks_for(links.sparkSession, size, links_per_task)
     shares = links.withColumn("share", F.pmod(F.xxhash64("src", "dst"), tasks))
     entrances = shares.select(F.col("src").alias("node"), F.col("share").alias("entrance")).distinct()
     known = frontier = seeds = checkpoint(seeds.select("node", "label"))

@@ -6,6 +6,7 @@ gid. A new building that holds exactly one distinct address *takes* it.
 """
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -92,14 +93,20 @@ def prepare_buildings(footprints: DataFrame, mapped: DataFrame, srid: int = STAT
     return checkpoint(classify_shapes(shapes, existing).drop("map_geom")), existing
 
 
+@dataclass(frozen=True)
 class Conflation:
     """The results of conflating kept addresses with the two tables of ``prepare_buildings``.
 
     Each result is worked out when first asked for, and the spatial joins behind several of them run once.
+    If ``addresses`` are only a part of all, ``takers`` names the shapes whose addresses are all among
+    them; no other shape then takes one.
     """
 
-    def __init__(self, shapes: DataFrame, addresses: DataFrame, existing: DataFrame, srid: int = STATE_PLANE):
-        self.shapes, self.addresses, self.existing, self.srid = shapes, addresses, existing, srid
+    shapes: DataFrame
+    addresses: DataFrame
+    existing: DataFrame
+    srid: int = STATE_PLANE
+    takers: DataFrame | None = None
 
     @classmethod
     def of(cls, footprints: DataFrame, addresses: DataFrame, mapped: DataFrame, srid: int = STATE_PLANE) -> "Conflation":
@@ -124,7 +131,8 @@ class Conflation:
     def occupancy(self) -> DataFrame:
         """Per new shape with addresses: how many it holds, and the one it takes as ``address``, if any."""
         address = F.min(F.struct("address_gid", *ADDRESS_FIELDS))
-        return self.tenancies.groupBy("shape", "first_gid").agg(
+        tenancies = self.tenancies if self.takers is None else self.tenancies.join(self.takers, "shape", "left_semi")
+        return tenancies.groupBy("shape", "first_gid").agg(
             F.sum("points").alias("points"),
             F.count("*").alias("addresses"),
             F.min("address_gid").alias("first_address_gid"),
@@ -147,9 +155,9 @@ class Conflation:
 
     def fates(self) -> DataFrame:
         """The addresses with their ``fate``, and as ``building_gid`` the first building that took them."""
-        takers = self.occupancy.where(F.col("addresses") == 1)
+        singles = self.occupancy.where(F.col("addresses") == 1)
         findings = [
-            _finding(takers, "first_address_gid", F.lit("attached"), F.col("first_gid")),
+            _finding(singles, "first_address_gid", F.lit("attached"), F.col("first_gid")),
             _finding(self.tenancies, "address_gid", F.lit("shared_addresses")),
             _finding(self.hits, "gid", F.when(F.col("conflicting"), "for_existing").otherwise("repeat")),
         ]

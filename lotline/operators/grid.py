@@ -1,7 +1,7 @@
 """The grid join: finds pairs of boxes that meet with an equi-join on grid cells.
 
 Cell sizes come from the data. Most boxes use the finest grid; larger ones go to coarser grids, so no
-box is copied to more than about eighty cells. A pair is looked for on the grid of its larger box, and
+box is copied to more than about three hundred cells. A pair is looked for on the grid of its larger box, and
 reported only in the cell that holds the south-west corner of the two boxes' overlap, which removes
 duplicates without a further shuffle (Dittrich and Seeger, ICDE 2000).
 
@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from lotline.runtime import checkpoint_with
 
 # All three are powers of two: the finest cell relative to a small box, the largest box relative to
-# its cell, and each grid's cell relative to that of the grid below.
+# its cell, and the least ratio between the cells of two coarser grids.
 _CELL_OVER_BOX = 2
-_BOX_OVER_CELL = 3
+_BOX_OVER_CELL = 4
 _GRID_STEP = 3
 
 # The finest grid suits this share of the smallest boxes, so that crowds of tiny shapes are spread out too.
@@ -103,9 +103,12 @@ def z_order(x: Column, y: Column, cell: float) -> Column:
 
 def _grids(sizes: Sizes, finest: int) -> list[int]:
     """The grids that boxes of these sizes belong to, named by the power of two of their cell size."""
-    present = [size for bit, size in enumerate(_SIZES) if (sizes.present or 0) >> bit & 1]
-    steps = {max(-((finest + _BOX_OVER_CELL - size) // _GRID_STEP), 0) for size in present}
-    return [finest + _GRID_STEP * step for step in sorted({0, *steps})]
+    grids = [finest]
+    for bit, size in reversed(list(enumerate(_SIZES))):
+        fitting = size - _BOX_OVER_CELL
+        if (sizes.present or 0) >> bit & 1 and fitting > finest and all(grid >= fitting + _GRID_STEP for grid in grids[1:]):
+            grids.append(fitting)
+    return sorted(grids)
 
 
 def _in_cells(boxes: DataFrame, own_grids: list[int], other_grids: list[int]) -> DataFrame:

@@ -58,7 +58,7 @@ def meeting_pairs(left: DataFrame, right: DataFrame, where: Column | None = None
         return f"IF({crossed}, xxhash64(_pair, '{side}', {side}_run_no), 0)"
 
     candidates = _candidates(box_join(_piece_slabs(left), _piece_slabs(right)), where)
-    steps = _with_segments(_with_segments(candidates, "a").where(_A.reaches("b.ymin", "b.ymax")), "b")
+    steps = _segment_pairs(candidates)
     rays = f"{ray_from_start('a', _A, 'b', _B)} ^ {ray_from_start('b', _B, 'a', _A)}"
     return _touching_or_inside(steps, _carried(left, right), _A.meets(_B), rays).drop("on_outline")
 
@@ -83,7 +83,7 @@ def overlap_areas(left: DataFrame, right: DataFrame, where: Column | None = None
     candidates = box_join(_ring_slabs(left), _ring_slabs(right))
     if where is not None:
         candidates = candidates.where(where)
-    steps = _with_segments(_with_segments(candidates, "a").where(_A.reaches("b.ymin", "b.ymax")), "b")
+    steps = _segment_pairs(candidates)
     low = f"greatest(a.ymin, b.ymin, {_A.box[1]}, {_B.box[1]})"
     high = f"least(a.ymax, b.ymax, {_A.box[3]}, {_B.box[3]})"
 
@@ -172,6 +172,11 @@ def _with_segments(slab_pairs: DataFrame, side: str) -> DataFrame:
     return vertices.selectExpr("*", f"inline(array(struct({fields})))")
 
 
+def _segment_pairs(slab_pairs: DataFrame) -> DataFrame:
+    """Each left segment with each right one that reaches the left slab's heights. Larger shapes belong on the right."""
+    return _with_segments(_with_segments(slab_pairs, "b").where(_B.reaches("a.ymin", "a.ymax")), "a")
+
+
 def _touching_or_inside(steps: DataFrame, carried: list[str], touching: str, ray: str) -> DataFrame:
     """Reduce segment rows to pairs. Each crossing gives its ray's hash, so only odd counts survive the exclusive or."""
     signals = steps.selectExpr(*carried, f"inline(array(struct({touching} AS _touching, {ray} AS _ray)))")

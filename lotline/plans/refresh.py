@@ -27,18 +27,29 @@ from lotline.operators.spatial_join import distinct_shapes, points_in_shapes, sh
 from lotline.plans.conflate import read_members
 from lotline.runtime import checkpoint, run_together
 from lotline.sinks.store import Store
+from lotline.streaming.replay import split_into_batches
+
+_MEMBER_KEY = ["gid", "dataset"]
 
 
 def start_edited_table(rows: DataFrame, output: str, force: bool = False) -> Store:
     """Store a table keyed by ``gid``, for batches of edits to be merged into."""
-    return Store.create(rows.sparkSession, output, force).commit({"base": rows}, notes={"last_batch": -1})
+    return Store.create(rows.sparkSession, output, force).commit({"base": rows})
 
 
-def merge_batch(store: Store, number: int, edits: DataFrame) -> Store:
-    """Commit a batch of edits whole. Batches are numbered upwards, so a restarted feed skips those it has committed."""
-    if number <= store.notes["last_batch"]:
-        return store
-    return store.commit(append={"edits": latest_edits(edits)}, notes={"last_batch": number})
+def merge_batch(store: Store, edits: DataFrame, **notes) -> Store:
+    """Commit a batch of edits whole. Batches may come in any order, and more than once."""
+    return store.commit(append={"edits": latest_edits(edits)}, notes=notes)
+
+
+def merge_feed(store: Store, edits: DataFrame, batches: int) -> Store:
+    """Merge a feed in batches by ``received_at``. After a stop, it goes on from the last committed batch."""
+    received = F.unix_micros("received_at")
+    if "received_until" in store.notes:
+        edits = edits.where(received > store.notes["received_until"])
+    for end, batch in split_into_batches(edits, received, batches).items():
+        merge_batch(store, batch, received_until=end)
+    return store
 
 
 def compact_edits(store: Store) -> Store:
@@ -88,9 +99,8 @@ def refresh_conflation(store: Store, edits: DataFrame) -> DataFrame:
     new_buildings = store.read("new_buildings")
     footprints = checkpoint(with_shape_facts(new_buildings, affected.select("shape"), "left_semi").select("gid", "geom"))
     elsewhere = new_buildings.join(footprints, "gid", "left_anti").selectExpr("address_gid AS gid").dropna().distinct()
-    conflation = Conflation(shapes, addresses, store.read("existing"), store.notes["srid"])
     # Unaffected buildings are seen with only some of their addresses, so their stored choice stands.
-    conflation.occupancy = conflation.occupancy.join(affected, "shape", "left_semi")
+    conflation = Conflation(shapes, addresses, store.read("existing"), store.notes["srid"], takers=affected)
     after = conflation.members(footprints).join(elsewhere.withColumn("dataset", F.lit("shared_addresses")), _MEMBER_KEY, "left_anti")
 
     members, gids = read_members(store), addresses.select("gid").union(winners.select("gid"))
@@ -148,9 +158,6 @@ def refresh_cleaning(store: Store, edits: DataFrame) -> Store:
     return store.commit(tables, append={"edits": winners}, notes={"last_building_id": last_id + added.count()})
 
 
-_MEMBER_KEY = ["gid", "dataset"]
-
-
 def _unapplied(store: Store, edits: DataFrame) -> DataFrame:
     return checkpoint(newer_edits(edits, store.read("edits") if "edits" in store else None))
 

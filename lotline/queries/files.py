@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
-from lotline.functions.projection import STATE_PLANE
+from lotline.functions.projection import STATE_PLANE, WGS84
 from lotline.functions.text import pairs_to_tags, tags_as_text, trimmed
 from lotline.operators.elements import by_kind, members_as_text
 from lotline.plans.convert import union_layers
@@ -64,7 +64,7 @@ def read_archived_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the layers inside all readable zip, tar and gzip deliveries."""
     scan = scan_layers(files_from_table(of_formats(read_deliveries(spark, data_dir), ARCHIVE_FORMATS)))
     Store.scratch(spark, "archives").commit({"unreadable": scan.problems})
-    return scan.records().select("file_path", "member", _feature_no(), "srid", *_feature_summary())
+    return scan.records().select("file_path", "member", _feature_no(), "srid", *_feature_summary()).fillna({"srid": WGS84})
 
 
 def discover_layer_fields(spark: SparkSession, data_dir: str) -> DataFrame:

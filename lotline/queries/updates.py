@@ -8,15 +8,12 @@ from lotline.plans import refresh
 from lotline.queries.outlines import face_measures
 from lotline.runtime import scratch_folder
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, conflation_inputs, read_table
-from lotline.streaming.replay import split_into_batches
 
 
 def upsert_address_edits(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The stored address table after the edits have been merged into it, in batches by time of arrival."""
     store = refresh.start_edited_table(read_table(spark, data_dir, "raw_addresses"), scratch_folder(spark, "addresses"))
-    edits = read_table(spark, data_dir, "address_edits")
-    for number, batch in enumerate(split_into_batches(edits, F.unix_micros("received_at"), batches)):
-        refresh.merge_batch(store, number, batch)
+    refresh.merge_feed(store, read_table(spark, data_dir, "address_edits"), batches)
     rows = refresh.current_rows(store).withColumns(G.coordinates(F.col("geom")))
     return rows.select("gid", "last_edit_id", *ADDRESS_ATTRIBUTES, "x", "y")
 

@@ -1,5 +1,6 @@
 """Session helpers: shared scratch space, lineage cuts and task parallelism."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -38,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="lotline-")
     if context.getCheckpointDir() is None:
@@ -54,7 +55,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it outlives lost executors."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    return of_unknown_size(df).checkpoint()
+
+
+def of_unknown_size(df: DataFrame) -> DataFrame:
+    """The same rows, but never taken to be small before adaptive execution has measured them.
+
+    Spark estimates a result from the size of its input. It would broadcast a million elements because
+    they came from a list of ten files. A union with an empty RDD, which has no estimate, prevents that.
+    """
+    spark = df.sparkSession
+    return df.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), df.schema))
 
 
 def checkpoint_with(df: DataFrame, drop: Iterable[str] = (), **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -76,7 +87,13 @@ def checkpoint_counting(df: DataFrame, condition: str = "true") -> tuple[DataFra
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use for work whose cost the size of its shuffle does not show, such as reading files."""
-    return spark.sparkContext.defaultParallelism
+    cores = spark.sparkContext.defaultParallelism
+    return cores if _is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks that none gets over ``rows_per_task``, and up to one per core while each gets a tenth of that."""
+    return max(math.ceil(rows / rows_per_task), min(10 * rows // rows_per_task, spark.sparkContext.defaultParallelism), 1)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
@@ -84,3 +101,7 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

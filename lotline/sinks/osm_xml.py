@@ -13,7 +13,7 @@ from lotline.kernels.batches import flat_map_rows
 from lotline.operators.components import spread_labels
 from lotline.operators.elements import ELEMENT_KEY, ELEMENT_SCHEMA, KINDS, NODE, RELATION, WAY, of_kind, references
 from lotline.operators.graph import Graph
-from lotline.runtime import checkpoint, task_count
+from lotline.runtime import checkpoint, of_unknown_size, task_count
 from lotline.sinks.files import write_files
 from lotline.sinks.store import Store
 from lotline.sources.files import CHUNK_BYTES
@@ -113,7 +113,7 @@ def read_documents(documents: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"{name} {kind}" for name, kind in ELEMENT_SCHEMA.items())
     spread = documents.repartition(task_count(documents.sparkSession))
-    return flat_map_rows(spread, elements, f"scope string, {schema}, version string, timestamp string")
+    return of_unknown_size(flat_map_rows(spread, elements, f"scope string, {schema}, version string, timestamp string"))
 
 
 def read_graph(documents: DataFrame) -> DataFrame:

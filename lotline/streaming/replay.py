@@ -1,25 +1,27 @@
 """Replaying a stored table in batches or as a stream, for backfills."""
 
-import math
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ROWS_PER_FILE = 500_000
+from lotline.runtime import tasks_for
 
+_ROWS_PER_FILE = 50_000
 
-def split_into_batches(table: DataFrame, order: Column, batches: int) -> list[DataFrame]:
-    """The table as consecutive ranges of a numeric ``order`` that is never null, of about equal size."""
-    shares = [number / batches for number in range(1, batches)]
-    bounds = table.agg(F.percentile_approx(order, shares)).first()[0] if shares else None
-    up_to = [F.lit(False), *[order <= bound for bound in bounds or ()], F.lit(True)]
-    return [table.where(~earlier & current) for earlier, current in pairwise(up_to)]
+
+def split_into_batches(table: DataFrame, order: Column, batches: int) -> dict[int, DataFrame]:
+    """The table in consecutive ranges of an integer ``order``, of about equal size, by the end of each range."""
+    shares = [number / batches for number in range(1, batches + 1)]
+    estimates, last = table.agg(F.percentile_approx(order, shares), F.max(order)).first()
+    ends = [] if last is None else sorted({*[end for end in estimates if end < last], last})
+    up_to = [F.lit(False), *[order <= end for end in ends]]
+    return {end: table.where(~earlier & current) for end, (earlier, current) in zip(ends, pairwise(up_to))}
 
 
 def replay_as_stream(table: DataFrame, folder: str, order: Column, batches: int = 3) -> DataFrame:
     """Deliver the table to a new folder batch by batch, and read it as a stream of that many micro-batches."""
-    files = max(math.ceil(table.count() / batches / _ROWS_PER_FILE), 1)
-    for number, batch in enumerate(split_into_batches(table, order, batches)):
+    files = tasks_for(table.sparkSession, table.count() // batches, _ROWS_PER_FILE)
+    for number, batch in enumerate(split_into_batches(table, order, batches).values() or [table]):
         batch.repartition(files).write.parquet(folder, mode="append" if number else "errorifexists")
     return table.sparkSession.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(folder)

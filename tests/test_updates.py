@@ -37,8 +37,11 @@ LATE_EDITS = [edit(1, 1, address(1), 100), edit(4, 6, address(2, st_name="ASH"),
 
 def test_late_edits_neither_overwrite_newer_ones_nor_revive_deleted_rows(spark, tmp_path):
     refresh.start_edited_table(frame(spark, "raw_addresses", map(address, (1, 2, 3))), str(tmp_path))
-    for number, rows in [(0, FIRST_EDITS), (0, [edit(9, 99, 3)]), (1, LATE_EDITS)]:
-        store = refresh.merge_batch(Store(spark, str(tmp_path)), number, frame(spark, "address_edits", rows))
+    feed = frame(spark, "address_edits", FIRST_EDITS + LATE_EDITS)
+    for received in (feed.where("edit_id BETWEEN 3 AND 5"), feed, feed):
+        store = refresh.merge_feed(Store(spark, str(tmp_path)), received, batches=2)
+    assert len(store.folders("edits")) == 4
+    refresh.merge_batch(store, frame(spark, "address_edits", LATE_EDITS))
     expected = [(2, 5, "OAK"), (3, None, "ELM"), (7, 6, "ELM")]
     assert_same_rows(refresh.current_rows(store).select("gid", "last_edit_id", "st_name"), expected)
     assert len(refresh.compact_edits(store).folders("edits")) == 1
