@@ -24,7 +24,10 @@ from lotline.sources.database import DatabaseSource
 from lotline.sources.files import list_files
 from lotline.sources.tables import conflation_inputs
 
-_TRANSLATIONS = {"addresses": (address_translation, "standalone"), "centerlines": (centerline_translation, "centerline")}
+_TRANSLATIONS = {
+    "addresses": (address_translation, "standalone"),
+    "centerlines": (centerline_translation, "centerline"),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:

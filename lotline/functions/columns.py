@@ -14,6 +14,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def let(name: str, value: str, body: str) -> str:
+    """``bind`` for SQL text: ``body`` with ``name`` standing for ``value``."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def computed_once(**columns: Column) -> Column:
     """Select several named columns so that later filters reuse them instead of recomputing them."""
     return F.inline_outer(F.array(record(**columns)))

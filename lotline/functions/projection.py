@@ -13,6 +13,8 @@ from typing import Protocol
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotline.functions.columns import let
+
 WGS84 = 4326
 WEB_MERCATOR = 3857
 STATE_PLANE = 2248
@@ -92,7 +94,7 @@ class Ellipsoid:
         if not self.flattening:
             return f"degrees({conformal})"
         terms = [f"{c}d * sin({2 * k}d * chi)" for k, c in enumerate(self.series(_CONFORMAL_TO_GEODETIC), start=1)]
-        return _let("chi", conformal, f"degrees(chi + ({' + '.join(terms)}))")
+        return let("chi", conformal, f"degrees(chi + ({' + '.join(terms)}))")
 
     def series(self, table: Sequence[Sequence[float]]) -> list[float]:
         """The coefficients of one of the series above for this ellipsoid."""
@@ -202,13 +204,13 @@ class LambertConic(Projection):
         n, equator, origin = self._cone()
         angle = f"{n}d * {longitude}"
         on_map = self._on_map(f"rho * sin({angle})", f"{origin}d - rho * cos({angle})")
-        return _let("rho", f"{equator}d * exp({-n}d * {isometric})", on_map)
+        return let("rho", f"{equator}d * exp({-n}d * {isometric})", on_map)
 
     def _unproject(self, east: str, north: str) -> str:
         n, equator, origin = self._cone()
         conformal = f"atan(sinh(ln(apex.x * apex.x + apex.y * apex.y) / {-2 * n}d))"
         from_apex = _vertex(f"{east} / {equator}d", f"({origin}d - {north}) / {equator}d")
-        return _let("apex", from_apex, self._on_globe(f"atan2(apex.x, apex.y) / {n}d", conformal))
+        return let("apex", from_apex, self._on_globe(f"atan2(apex.x, apex.y) / {n}d", conformal))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -224,23 +226,26 @@ class TransverseMercator(Projection):
     def _origin(self) -> float:
         """The rectifying latitude of the origin."""
         chi = math.atan(math.sinh(self.ellipsoid.isometric_at(self.lat_0)))
-        return chi + sum(c * math.sin(2 * k * chi) for k, c in enumerate(self.ellipsoid.series(_CONFORMAL_TO_RECTIFYING), 1))
+        terms = enumerate(self.ellipsoid.series(_CONFORMAL_TO_RECTIFYING), start=1)
+        return chi + sum(c * math.sin(2 * k * chi) for k, c in terms)
 
     def _shift(self, eta: str, xi: str, table: Sequence[Sequence[float]]) -> str:
-        terms = [(f"{c}d", f"({2 * k}d * z.x)", f"({2 * k}d * z.y)") for k, c in enumerate(self.ellipsoid.series(table), 1)]
+        terms = [
+            (f"{c}d", f"({2 * k}d * z.x)", f"({2 * k}d * z.y)") for k, c in enumerate(self.ellipsoid.series(table), 1)
+        ]
         across = " + ".join(f"{c} * sinh{x} * cos{y}" for c, x, y in terms)
         along = " + ".join(f"{c} * cosh{x} * sin{y}" for c, x, y in terms)
-        return _let("z", _vertex(eta, xi), _vertex(f"z.x + ({across})", f"z.y + ({along})"))
+        return let("z", _vertex(eta, xi), _vertex(f"z.x + ({across})", f"z.y + ({along})"))
 
     def _project(self, longitude: str, isometric: str) -> str:
         eta, xi = f"atanh(sin({longitude}) / cosh({isometric}))", f"atan2(sinh({isometric}), cos({longitude}))"
         on_map = self._on_map(f"{self._scale}d * w.x", f"{self._scale}d * (w.y - {self._origin}d)")
-        return _let("w", self._shift(eta, xi, _CONFORMAL_TO_RECTIFYING), on_map)
+        return let("w", self._shift(eta, xi, _CONFORMAL_TO_RECTIFYING), on_map)
 
     def _unproject(self, east: str, north: str) -> str:
         eta, xi = f"{east} / {self._scale}d", f"{north} / {self._scale}d + {self._origin}d"
         on_globe = self._on_globe("atan2(sinh(w.x), cos(w.y))", "asin(sin(w.y) / cosh(w.x))")
-        return _let("w", self._shift(eta, xi, _RECTIFYING_TO_CONFORMAL), on_globe)
+        return let("w", self._shift(eta, xi, _RECTIFYING_TO_CONFORMAL), on_globe)
 
 
 # Coordinate systems by EPSG code. The UTM zones are built by rule in ``system_for_epsg``.
@@ -329,7 +334,7 @@ def conversion(source: CoordinateSystem, target: CoordinateSystem) -> VertexFunc
         return lambda p: p
     if isinstance(target, Degrees):
         return source.to_degrees
-    return lambda p: _let("place", source.to_degrees(p), target.from_degrees("place"))
+    return lambda p: let("place", source.to_degrees(p), target.from_degrees("place"))
 
 
 def reproject_vertex(column: str, source: int, target: int) -> Column:
@@ -369,8 +374,3 @@ def _map_vertices(geom: str, move: VertexFunction, srid: int) -> str:
 
 def _vertex(x: str, y: str) -> str:
     return f"struct({x} AS x, {y} AS y)"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` standing for ``value``, which is then computed only once."""
-    return f"transform(array({value}), {name} -> {body})[0]"

@@ -134,7 +134,12 @@ ROAD_RULES = {
 }
 UNKNOWN_ROAD = RoadRule("road")
 
-_RULE_KINDS = {"street_type": "street_types", "direction": "directions", "name_fix": "name_fixes", "constant": "constants"}
+_RULE_KINDS = {
+    "street_type": "street_types",
+    "direction": "directions",
+    "name_fix": "name_fixes",
+    "constant": "constants",
+}
 
 
 def rules_from_table(rules: DataFrame, rule_set: str) -> TagRules:

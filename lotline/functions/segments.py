@@ -65,7 +65,7 @@ class Segment(NamedTuple):
         return f"(NOT {self.ends_at(x, y)} AND {self.box_meets(x, y, x, y)} AND {close})"
 
     def crosses_ray(self, x: str, y: str) -> str:
-        """Whether the segment crosses the ray going east from the point. Its lower end counts, its upper one does not."""
+        """Whether the segment crosses the ray going east from the point. Of its ends, only the lower counts."""
         return f"(({self.y1} > {y}) != ({self.y2} > {y}) AND ({self.cross(x, y)} > 0) = ({self.y2} > {y}))"
 
     def meets(self, other: "Segment") -> str:

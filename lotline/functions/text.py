@@ -42,7 +42,9 @@ def join_words(*parts: Column) -> Column:
 def capitalize_words(text: Column) -> Column:
     """Collapse white space, and give each word an upper-case first character and a lower-case rest."""
     words = F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
-    cased = F.transform(words, lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2)))))
+    cased = F.transform(
+        words, lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
+    )
     return F.array_join(cased, " ")
 
 
@@ -59,7 +61,9 @@ def replace_substrings(text: Column, replacements: Mapping[str, str]) -> Column:
 
     def replace(source: Column) -> Column:
         between, matches = F.split(source, pattern), F.regexp_extract_all(source, pattern, 0)
-        parts = F.zip_with(between, matches, lambda kept, match: F.concat_ws("", kept, F.try_element_at(targets, match)))
+        parts = F.zip_with(
+            between, matches, lambda kept, match: F.concat_ws("", kept, F.try_element_at(targets, match))
+        )
         return F.when(F.rlike(source, pattern), F.array_join(parts, "")).otherwise(source)
 
     return bind(text, replace)
@@ -86,7 +90,8 @@ def rename_tags(tags: Column, rename: Callable[[Column], Column]) -> Column:
 
     def keep_last(keys: Column) -> Column:
         entries = F.arrays_zip(keys, F.map_values(tags))
-        return F.map_from_entries(F.filter(entries, lambda _, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), keys[i])))
+        last = F.filter(entries, lambda _, i: ~F.array_contains(F.slice(keys, i + 2, F.size(keys)), keys[i]))
+        return F.map_from_entries(last)
 
     return bind(F.transform(F.map_keys(tags), lambda key: rename(key)), keep_last)
 

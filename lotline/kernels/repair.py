@@ -118,7 +118,7 @@ def _even_odd(edges: dict[Edge, list[tuple[int, int]]]) -> list[Polygon]:
 
 
 def _label_faces(faces: list[Polygon], outside_label, across: Callable) -> list[tuple[Polygon, object]]:
-    """Label faces from the outside in; ``across(label, a, b)`` is the label right of an edge, given that on its left."""
+    """Label faces from the outside in. ``across(label, a, b)`` carries a label from an edge's left to its right."""
     face_of = {edge: i for i, face in enumerate(faces) for ring in face for edge in pairwise(ring)}
     exits = defaultdict(list)
     for (b, a), face in face_of.items():

@@ -62,7 +62,8 @@ def _doubtful(pieces: pa.ListArray) -> np.ndarray:
         tallies.append((ring[own] * len(rings) + ring[other])[level & ((side > 0) == (r[1] > p[1]))])
     ring_pairs, counts = np.unique(np.concatenate(tallies), return_counts=True)
 
-    suspects = np.concatenate([np.flatnonzero(ring_sizes < 3), ring[i[~clear]], ring_pairs[counts % 2 == 1] // len(rings)])
+    misplaced = ring_pairs[counts % 2 == 1] // len(rings)
+    suspects = np.concatenate([np.flatnonzero(ring_sizes < 3), ring[i[~clear]], misplaced])
     return np.bincount(row_of_ring[suspects], minlength=len(pieces)) > 0
 
 

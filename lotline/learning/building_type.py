@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.functions.projection import EPSG_SYSTEMS, UNITS, WEB_MERCATOR
-from lotline.operators.spatial_join import drop_repeats
 
 BUILDING_TYPES = ["house", "terrace", "garage", "apartments", "commercial"]
 
@@ -17,7 +16,7 @@ _FEATURES = ["area", "perimeter", "holes", "compactness", "short_side", "long_si
 def mapped_examples(mapped: DataFrame) -> DataFrame:
     """One example per ``id`` of the mapped buildings that have one of the types, measured in metres on the ground."""
     geom = F.col("geom")
-    typed = drop_repeats(mapped.where(F.col("building").isin(BUILDING_TYPES) & G.has_shape(geom)).select("osm_id", "building", "geom"))
+    typed = mapped.where(F.col("building").isin(BUILDING_TYPES) & G.has_shape(geom))
     # Mercator stretches lengths by the hyperbolic cosine of the northing over the earth's radius.
     metres = 1 / F.cosh(G.position(geom)["y"] / EPSG_SYSTEMS[WEB_MERCATOR].ellipsoid.radius)
     examples = typed.groupBy(F.col("osm_id").alias("id"))
@@ -37,7 +36,9 @@ def predict_building_types(training: DataFrame, targets: DataFrame, seed: int =
     types = F.lit(BUILDING_TYPES)
     classes = {"ml_attr": {"type": "nominal", "vals": BUILDING_TYPES}}
     target = (F.array_position(types, F.col("label")) - 1.0).alias("class", metadata=classes)
-    forest = RandomForestClassifier(labelCol="class", numTrees=20, maxDepth=8, maxBins=64, minInstancesPerNode=2, seed=seed)
+    forest = RandomForestClassifier(
+        labelCol="class", numTrees=20, maxDepth=8, maxBins=64, minInstancesPerNode=2, seed=seed
+    )
     model = forest.fit(_with_features(training).select("features", target))
     predicted = F.get(types, F.col("prediction").cast("int")).alias("predicted")
     return model.transform(_with_features(targets)).select(*targets.columns, predicted)

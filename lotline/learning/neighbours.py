@@ -86,17 +86,19 @@ def predict_by_vote(
     model = counts.groupBy("place").agg(leader.alias("vote"), (F.max("count") / (F.sum("count") + 1)).alias("share"))
 
     votes = lookup(targets.select("gid", _memberships(neighbourhoods)), model, ["place"], "inner")
-    scores = votes.groupBy("gid", "vote").agg(F.sum((F.col("weight") * F.col("share")).cast("decimal(18,9)")).alias("score"))
+    # Decimals add up alike in any order, so ties do not depend on partitioning.
+    scores = votes.groupBy("gid", "vote").agg(F.expr("sum(CAST(weight * share AS decimal(18, 9))) AS score"))
     winners = scores.groupBy("gid").agg(F.min(F.struct(-F.col("score"), "vote"))["vote"].alias("predicted"))
     return targets.join(winners, "gid", "left").withColumn("predicted", F.coalesce("predicted", F.lit(fallback)))
 
 
 def _memberships(neighbourhoods: Sequence[Neighbourhood]) -> Column:
-    """Generates each ``place`` that a row belongs to. Cells come in two grids, half a cell apart, to soften their borders."""
+    """Generates each ``place`` that a row belongs to. Two grids, half a cell apart, soften the cells' borders."""
     places = []
     for weight, cell, same in neighbourhoods:
         for shift in (0.0, 0.5) if cell else (0.0,):
             parts = [*same, *([f"floor({axis} / {cell} + {shift}d)" for axis in "xy"] if cell else [])]
             known = " AND ".join(f"{part} IS NOT NULL" for part in parts)
-            places.append(f"struct(IF({known}, xxhash64({len(places)}, {', '.join(parts)}), NULL) AS place, {weight}d AS weight)")
+            place = f"xxhash64({len(places)}, {', '.join(parts)})"
+            places.append(f"struct(IF({known}, {place}, NULL) AS place, {weight}d AS weight)")
     return F.expr(f"inline(array({', '.join(places)}))")

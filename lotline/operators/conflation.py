@@ -18,7 +18,15 @@ from lotline.functions.projection import STATE_PLANE, WEB_MERCATOR, reproject, r
 from lotline.functions.rules import EXCLUDED_SOURCES
 from lotline.functions.tags import ADDRESS_FIELDS, KEPT, address_verdict
 from lotline.operators.skew import lookup
-from lotline.operators.spatial_join import checkpoint_shapes, distinct_shapes, drop_repeats, meeting_pairs, points_in_shapes, require_srids, shape_key
+from lotline.operators.spatial_join import (
+    checkpoint_shapes,
+    distinct_shapes,
+    drop_repeats,
+    meeting_pairs,
+    points_in_shapes,
+    require_srids,
+    shape_key,
+)
 from lotline.runtime import checkpoint, run_together
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, require_columns
 
@@ -71,7 +79,7 @@ def on_map(shapes: DataFrame, *columns: str) -> DataFrame:
 
 def points_on_map(addresses: DataFrame, columns: Sequence[str] = ("gid",), srid: int = STATE_PLANE) -> DataFrame:
     """Some columns of each address that has a point, with ``x`` and ``y`` in the map's system."""
-    located = addresses.select(*columns, computed_once(_point=G.position(F.col("geom")))).where(F.col("_point").isNotNull())
+    located = addresses.select(*columns, computed_once(_point=G.position(F.col("geom")))).where("_point IS NOT NULL")
     return located.select(*columns, F.inline(F.array(reproject_vertex("_point", srid, WEB_MERCATOR))))
 
 
@@ -109,7 +117,9 @@ class Conflation:
     takers: DataFrame | None = None
 
     @classmethod
-    def of(cls, footprints: DataFrame, addresses: DataFrame, mapped: DataFrame, srid: int = STATE_PLANE) -> "Conflation":
+    def of(
+        cls, footprints: DataFrame, addresses: DataFrame, mapped: DataFrame, srid: int = STATE_PLANE
+    ) -> "Conflation":
         """Classify the footprints, then conflate the given kept addresses with them."""
         shapes, existing = prepare_buildings(footprints, mapped, srid)
         return cls(shapes, addresses, existing, srid)
@@ -144,7 +154,11 @@ class Conflation:
         """The footprint rows with ``conflicting``, their address counts and the address that each takes."""
         conflicting = self.shapes.where("conflicting").select("shape", "conflicting")
         facts = self.occupancy.drop("first_gid").unionByName(conflicting, allowMissingColumns=True)
-        rows = with_shape_facts(footprints.select("gid", "geom"), facts).select("*", "address.*").drop("shape", "address")
+        rows = (
+            with_shape_facts(footprints.select("gid", "geom"), facts)
+            .select("*", "address.*")
+            .drop("shape", "address")
+        )
         return rows.fillna({"conflicting": False, "points": 0, "addresses": 0})
 
     def places(self) -> DataFrame:
@@ -168,7 +182,9 @@ class Conflation:
         addresses = self.fates().where(F.col("fate").isin(ADDRESS_DATASETS))
         addresses = addresses.select(F.col("fate").alias("dataset"), "gid", *ADDRESS_FIELDS, "geom")
         dataset = F.when(F.col("conflicting"), "conflicting_buildings").otherwise("new_buildings")
-        buildings = self.buildings(footprints).select(dataset.alias("dataset"), "gid", *ADDRESS_FIELDS, "address_gid", "geom")
+        buildings = self.buildings(footprints).select(
+            dataset.alias("dataset"), "gid", *ADDRESS_FIELDS, "address_gid", "geom"
+        )
         return buildings.unionByName(addresses, allowMissingColumns=True)
 
     def _first_finding(self, name: str, ranking: list[str], findings: list[DataFrame]) -> DataFrame:
@@ -176,10 +192,11 @@ class Conflation:
         map_hits = points_in_shapes(points, self.existing)
         in_mapped = _finding(map_hits, "gid", F.when(F.col("numbered"), "already_addressed").otherwise("for_existing"))
         labels = F.lit(ranking)
+        rank = F.min(F.array_position(labels, F.col("label")))
         best = (
             reduce(DataFrame.union, findings, in_mapped)
             .groupBy("gid")
-            .agg(F.min(F.array_position(labels, F.col("label"))).alias("_rank"), F.min("building_gid").alias("building_gid"))
+            .agg(rank.alias("_rank"), F.min("building_gid").alias("building_gid"))
         )
         label = F.element_at(labels, F.coalesce("_rank", F.lit(len(ranking))).cast("int"))
         return self.addresses.join(best, "gid", "left").withColumn(name, label).drop("_rank")

@@ -15,7 +15,14 @@ from lotline.functions.text import TAGS_TYPE
 NODE, WAY, RELATION = KINDS = ["node", "way", "relation"]
 
 MEMBERS_TYPE = "array<struct<kind:string,ref:bigint,role:string>>"
-ELEMENT_SCHEMA = {"kind": "string", "id": "bigint", "lon": "double", "lat": "double", "members": MEMBERS_TYPE, "tags": TAGS_TYPE}
+ELEMENT_SCHEMA = {
+    "kind": "string",
+    "id": "bigint",
+    "lon": "double",
+    "lat": "double",
+    "members": MEMBERS_TYPE,
+    "tags": TAGS_TYPE,
+}
 ELEMENT_KEY = ["id", "kind", "scope"]
 
 
@@ -35,8 +42,10 @@ def kind_counts() -> list[Column]:
 
 
 def references(graph: DataFrame, *carried: str) -> DataFrame:
-    """One row per member: ``scope``, ``parent_kind``, ``parent_id``, ``seq_no``, its own ``kind`` and ``id``, and ``role``."""
-    members = graph.selectExpr("scope", "kind AS parent_kind", "id AS parent_id", *carried, "posexplode(members) AS (seq_no, _m)")
+    """One row per member: its own key and ``role``, with ``parent_kind``, ``parent_id`` and ``seq_no``."""
+    members = graph.selectExpr(
+        "scope", "kind AS parent_kind", "id AS parent_id", *carried, "posexplode(members) AS (seq_no, _m)"
+    )
     return members.selectExpr("* EXCEPT (_m)", "_m.kind AS kind", "_m.ref AS id", "_m.role AS role")
 
 

@@ -11,7 +11,7 @@ from lotline.functions.segments import Segment
 from lotline.kernels.batches import as_points, value_function
 from lotline.kernels.planar import simple_loops
 from lotline.operators.noding import edges_as_lines, planar_edges
-from lotline.operators.paths import join_fragments, tile_of
+from lotline.operators.paths import PLACE, join_fragments, near_together
 from lotline.operators.spatial_join import checkpoint_shapes, points_in_shapes
 from lotline.runtime import checkpoint
 
@@ -84,18 +84,19 @@ def _half_lines(lines: DataFrame, by: Sequence[str], left_only: bool) -> DataFra
     points = F.col("points")
     ahead, back = F.col("ahead"), F.col("back")
     keys = computed_once(
-        ahead=fingerprint(points[0], points[1], *by), back=fingerprint(F.element_at(points, -1), F.element_at(points, -2), *by)
+        ahead=fingerprint(points[0], points[1], *by), back=fingerprint(
+            F.element_at(points, -1), F.element_at(points, -2), *by
+        )
     )
     directions = F.array(
         record(points=points, tail=ahead, twin=back, wanted=F.lit(True)),
         record(points=F.reverse(points), tail=back, twin=ahead, wanted=F.lit(not left_only)),
     )
-    x, y = points[0]["x"], points[0]["y"]
     halves = lines.select(*by, "points", keys).select(*by, F.inline(directions))
-    halves = halves.withColumn("tile", tile_of(x, y)).repartition("tile")
+    halves = near_together(halves.selectExpr("*", "points[0].x AS x", "points[0].y AS y"))
 
-    fan = Window.partitionBy("tile", "x", "y", *by).orderBy("angle")
-    halves = halves.withColumns({"x": x, "y": y, "angle": F.atan2(points[1]["y"] - y, points[1]["x"] - x)})
+    fan = Window.partitionBy(*PLACE, *by).orderBy("angle")
+    halves = halves.selectExpr("*", "atan2(points[1].y - y, points[1].x - x) AS angle")
     halves = halves.withColumn("head", F.coalesce(F.lead("twin").over(fan), F.first("twin").over(fan)))
     return halves.where("wanted").select(*by, "head", "tail", F.slice(points, 1, F.size(points) - 1).alias("points"))
 
@@ -106,10 +107,13 @@ def _boundaries(walks: DataFrame, by: Sequence[str]) -> DataFrame:
     walks = walks.select("*", computed_once(tangled=F.expr(f"IF({revisits}, points, NULL)")))
     split = value_function(lambda walk: simple_loops(as_points(walk)), G.RINGS_TYPE)
     walks = walks.withColumn("split", split("tangled"))
-    walks = walks.select(*by, computed_once(loops=F.coalesce(F.transform("split", G.start_at_least_vertex), F.array("points"))))
+    walks = walks.select(
+        *by, computed_once(loops=F.coalesce(F.transform("split", G.start_at_least_vertex), F.array("points")))
+    )
 
     # A simple ring turns the way it winds at its least vertex, which is where these rings start.
-    turn = Segment("ring[0].x", "ring[0].y", "ring[1].x", "ring[1].y").cross("element_at(ring, -2).x", "element_at(ring, -2).y")
+    first_step = Segment("ring[0].x", "ring[0].y", "ring[1].x", "ring[1].y")
+    turn = first_step.cross("element_at(ring, -2).x", "element_at(ring, -2).y")
     shell, holes = F.expr(f"get(filter(loops, ring -> {turn} > 0), 0)"), F.expr(f"filter(loops, ring -> {turn} < 0)")
     first_edge = F.slice(F.coalesce("shell", F.get("holes", 0)), 1, 2)
     rings = walks.select(*by, computed_once(shell=shell, holes=holes)).where(first_edge.isNotNull())

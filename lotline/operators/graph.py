@@ -100,7 +100,8 @@ def build_graph(
     created = created.withColumn("id", options.start_id + options.step * F.col("seq_no"))
 
     nodes = checkpoint(_merged_nodes(of_kind(created, NODE)))
-    parents = _ways(created.where(has_ways), nodes, options).unionByName(_relations(created.where(has_relations), nodes))
+    ways = _ways(created.where(has_ways), nodes, options)
+    parents = ways.unionByName(_relations(created.where(has_relations), nodes))
     position = [f"{axis} / 1e{options.digits}d AS {name}" for axis, name in (("x", "lon"), ("y", "lat"))]
     nodes = nodes.selectExpr("*", f"'{NODE}' AS kind", *position).withColumn("members", no_members())
     elements = nodes.unionByName(checkpoint(parents), allowMissingColumns=True)

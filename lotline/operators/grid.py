@@ -106,7 +106,8 @@ def _grids(sizes: Sizes, finest: int) -> list[int]:
     grids = [finest]
     for bit, size in reversed(list(enumerate(_SIZES))):
         fitting = size - _BOX_OVER_CELL
-        if (sizes.present or 0) >> bit & 1 and fitting > finest and all(grid >= fitting + _GRID_STEP for grid in grids[1:]):
+        served = fitting <= finest or any(grid < fitting + _GRID_STEP for grid in grids[1:])
+        if (sizes.present or 0) >> bit & 1 and not served:
             grids.append(fitting)
     return sorted(grids)
 

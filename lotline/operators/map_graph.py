@@ -36,7 +36,8 @@ def distinct_references(members: DataFrame) -> DataFrame:
 def as_graph(elements: DataFrame, refs: DataFrame) -> DataFrame:
     """Distinct elements and references as one graph table. References from absent parents are ignored."""
     members = _per_parent(refs, collect_members())
-    graph = elements.join(members, _KEY, "left").withColumns({"scope": F.lit(""), "members": F.coalesce("members", no_members())})
+    columns = {"scope": F.lit(""), "members": F.coalesce("members", no_members())}
+    graph = elements.join(members, _KEY, "left").withColumns(columns)
     return graph.select("scope", *ELEMENT_SCHEMA, *[name for name in elements.columns if name not in ELEMENT_SCHEMA])
 
 
@@ -74,11 +75,23 @@ def check_references(elements: DataFrame, refs: DataFrame) -> DataFrame:
     broken = parents.where(F.col("missing") > 0)
     in_relations = refs.where(F.col("parent_kind") == RELATION)
     with_broken_way = in_relations.join(of_kind(broken, WAY), _KEY, "left_semi").select("parent_id")
-    seeds = with_broken_way.union(of_kind(broken, RELATION).select("id")).distinct().selectExpr("parent_id AS node", "false AS label")
+    seeds = (
+        with_broken_way.union(of_kind(broken, RELATION).select("id"))
+        .distinct()
+        .selectExpr("parent_id AS node", "false AS label")
+    )
     upwards = of_kind(in_relations, RELATION).selectExpr("id AS src", "parent_id AS dst")
     tainted = spread_labels(seeds, upwards).selectExpr("node AS id", f"'{RELATION}' AS kind", "label")
-    return parents.join(tainted, _KEY, "left").withColumn("complete", F.coalesce("label", F.col("missing") == 0)).drop("label")
+    return (
+        parents.join(tainted, _KEY, "left")
+        .withColumn("complete", F.coalesce("label", F.col("missing") == 0))
+        .drop("label")
+    )
 
 
 def _per_parent(refs: DataFrame, *aggregates) -> DataFrame:
-    return refs.groupBy("parent_id", "parent_kind").agg(*aggregates).withColumnsRenamed({"parent_id": "id", "parent_kind": "kind"})
+    return (
+        refs.groupBy("parent_id", "parent_kind")
+        .agg(*aggregates)
+        .withColumnsRenamed({"parent_id": "id", "parent_kind": "kind"})
+    )

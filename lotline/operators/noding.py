@@ -35,7 +35,8 @@ def outline_segments(features: DataFrame, *carried: str) -> DataFrame:
 def line_segments(lines: DataFrame) -> DataFrame:
     """Each row once per segment of positive length in its ``points``."""
     starts = lines.selectExpr("*", "posexplode_outer(points) AS (_index, _p)")
-    steps = starts.selectExpr("* EXCEPT (points, _index)", "get(points, _index + 1) AS _q").where("_p.x != _q.x OR _p.y != _q.y")
+    steps = starts.selectExpr("* EXCEPT (points, _index)", "get(points, _index + 1) AS _q")
+    steps = steps.where("_p.x != _q.x OR _p.y != _q.y")
     return steps.selectExpr("* EXCEPT (_p, _q)", *_least_end_first("_p", "_q"))
 
 
@@ -89,7 +90,9 @@ def _cuts(segments: Boxes, by: Sequence[str]) -> DataFrame:
 
     # Segments run eastwards, so their points sort by x, and by y once falling segments are mirrored.
     mirror = "p -> struct(p.x AS x, IF(y2 < y1, -p.y, p.y) AS y)"
-    ordered = cuts.selectExpr("*", f"transform(sort_array(transform(concat({_ENDS}, cuts), {mirror})), {mirror}) AS points")
+    ordered = cuts.selectExpr(
+        "*", f"transform(sort_array(transform(concat({_ENDS}, cuts), {mirror})), {mirror}) AS points"
+    )
     spacing = "transform(slice(points, 2, size(points)), (p, i) -> abs(p.x - points[i].x) + abs(p.y - points[i].y))"
     crowded = f"array_min({spacing}) < greatest(abs(x1), abs(y1), abs(x2), abs(y2)) * {_CROWDED}"
     edge = f"struct({', '.join(_least_end_first('points[i]', 'p'))})"
@@ -105,4 +108,8 @@ def _split(segments: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFra
 def _least_end_first(p: str, q: str) -> list[str]:
     """The four coordinates of the segment between two vertices."""
     in_order = f"{p}.x < {q}.x OR {p}.x = {q}.x AND {p}.y < {q}.y"
-    return [f"IF({in_order}, {a}.{axis}, {b}.{axis}) AS {axis}{end}" for end, a, b in ((1, p, q), (2, q, p)) for axis in "xy"]
+    return [
+        f"IF({in_order}, {a}.{axis}, {b}.{axis}) AS {axis}{end}"
+        for end, a, b in ((1, p, q), (2, q, p))
+        for axis in "xy"
+    ]

@@ -3,7 +3,7 @@
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.geometry import start_at_least_vertex
@@ -13,14 +13,20 @@ from lotline.runtime import checkpoint_counting
 FRAGMENTS_PER_TASK = 250_000
 
 # The side of the tiles that keep nearby fragments in one task. It affects speed, never results.
-TILE_SIZE = 1024.0
+_TILE_SIZE = 1024.0
+
+PLACE = ["tile", "x", "y"]
 
 _UNFINISHED = "head IS NOT NULL OR tail IS NOT NULL"
 
 
-def tile_of(x: Column, y: Column) -> Column:
-    """A partitioning key shared by nearby positions."""
-    return F.xxhash64(F.floor(x / TILE_SIZE), F.floor(y / TILE_SIZE))
+def near_together(rows: DataFrame) -> DataFrame:
+    """Partition rows so that those at one ``x, y`` share a task, as do most that are close. Adds the ``PLACE`` columns.
+
+    Partitioning by range splits a crowded tile over as many tasks as it needs.
+    """
+    tile = f"xxhash64(floor(x / {_TILE_SIZE}d), floor(y / {_TILE_SIZE}d)) AS tile"
+    return rows.selectExpr("*", tile).repartitionByRange(*PLACE)
 
 
 def join_fragments(fragments: DataFrame, fragments_per_task: int = FRAGMENTS_PER_TASK) -> DataFrame:
@@ -30,7 +36,7 @@ def join_fragments(fragments: DataFrame, fragments_per_task: int = FRAGMENTS_PER
     tails only meet heads, direction is kept. Fragments that link up in a circle become a closed path
     that ``is_ring`` and starts at its least vertex. Any other column takes the value of one of the fragments.
 
-    The first pass works within the existing partitions, so callers partition by ``tile_of`` and nearly
+    The first pass works within the existing partitions, so after ``near_together`` nearly
     everything is finished at once. Each later pass sends every unfinished fragment to one of its ends,
     picked by a changing hash, which joins a constant share of them wherever they lie.
     """
@@ -48,7 +54,9 @@ def join_fragments(fragments: DataFrame, fragments_per_task: int = FRAGMENTS_PER
         fragments = joined.where(_UNFINISHED)
         if left <= fragments_per_task:
             break
-        meeting_place = F.least(*[F.when(F.col(end).isNotNull(), F.xxhash64(F.lit(seed), end)) for end in ("head", "tail")])
+        meeting_place = F.least(
+            *[F.when(F.col(end).isNotNull(), F.xxhash64(F.lit(seed), end)) for end in ("head", "tail")]
+        )
         fragments = fragments.repartition(meeting_place).sortWithinPartitions(meeting_place)
     if left:
         finished.append(join_locally(fragments.repartition(1))[0])

@@ -43,7 +43,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str
     return salted.join(copies, [*keys, "_salt"]).drop("_salt")
 
 
-def pick_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], last: bool = False) -> DataFrame:
+def pick_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], last: bool = False
+) -> DataFrame:
     """The first or last row of each group. Every task reduces its own rows before the shuffle."""
     pick = F.max_by if last else F.min_by
     others = [name for name in rows.columns if name not in keys]

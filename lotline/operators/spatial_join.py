@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
-from lotline.functions.columns import fingerprint
+from lotline.functions.columns import fingerprint, let
 from lotline.functions.projection import EPSG_SYSTEMS, CoordinateSystemError
 from lotline.functions.segments import Segment
 from lotline.operators.grid import Boxes, Sizes, box_join
@@ -96,8 +96,9 @@ def overlap_areas(left: DataFrame, right: DataFrame, where: Column | None = None
         f"{gap(low)} AS _below",
         f"{gap(high)} AS _above",
     )
-    width = "IF(_below * _above >= 0, abs(_below + _above), (_below * _below + _above * _above) / abs(_below - _above)) / 2"
-    area = F.expr(f"greatest(0d, sum(_height * {width}) / 2) AS overlap_area")
+    # Twice the mean width of a strip, which is two triangles if the edges cross. Each area counts half.
+    width = "IF(_below * _above >= 0, abs(_below + _above), (pow(_below, 2) + pow(_above, 2)) / abs(_below - _above))"
+    area = F.expr(f"greatest(0d, sum(_height * {width}) / 4) AS overlap_area")
     return strips.groupBy(*strips.columns[: len(carried)]).agg(area)
 
 
@@ -107,7 +108,9 @@ def checkpoint_shapes(features: DataFrame, *other_geometries: str) -> DataFrame:
     points = {f"_{name}": G.vertices(F.col(name)) for name in names}
     sizes = {name: Sizes.aggregate(*[extent.format(f"_{name}", axis) for axis in "xy"]) for name in names}
     saved, measured = checkpoint_with(features.withColumns(points), drop=list(points), **sizes)
-    return reduce(lambda rows, name: rows.withMetadata(name, {_SIZES_HINT: json.dumps(measured[name] or ())}), names, saved)
+    for name in names:
+        saved = saved.withMetadata(name, {_SIZES_HINT: json.dumps(measured[name] or ())})
+    return saved
 
 
 def shape_key(geom: Column) -> Column:
@@ -145,10 +148,14 @@ def require_srids(inputs: Mapping[str, tuple[DataFrame, int]]) -> None:
     for name, (table, srid) in inputs.items():
         aliases = [code for code, system in EPSG_SYSTEMS.items() if system == EPSG_SYSTEMS.get(srid)]
         wrong = table.where(~F.col("geom.srid").isin(srid, *aliases))
-        offenders.append(wrong.select(F.lit(name).alias("name"), F.col("geom.srid").alias("found"), F.lit(srid).alias("srid")))
+        offenders.append(
+            wrong.select(F.lit(name).alias("name"), F.col("geom.srid").alias("found"), F.lit(srid).alias("srid"))
+        )
     examples = reduce(DataFrame.union, offenders).groupBy("name", "srid").agg(F.min("found")).collect()
     if examples:
-        raise CoordinateSystemError("; ".join(f"{name} must be in {srid}, not {found}" for name, srid, found in examples))
+        raise CoordinateSystemError(
+            "; ".join(f"{name} must be in {srid}, not {found}" for name, srid, found in examples)
+        )
 
 
 def _carried(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> list[str]:
@@ -187,7 +194,9 @@ def _touching_or_inside(steps: DataFrame, carried: list[str], touching: str, ray
 
 def _piece_slabs(shapes: DataFrame) -> Boxes:
     pieces = shapes.selectExpr("*", "explode(geom.pieces) AS _piece")
-    outlines = pieces.selectExpr("* EXCEPT (geom, _piece)", "_piece.kind = 'Polygon' AS is_area", "_piece.rings AS runs")
+    outlines = pieces.selectExpr(
+        "* EXCEPT (geom, _piece)", "_piece.kind = 'Polygon' AS is_area", "_piece.rings AS runs"
+    )
     return _slabs(outlines, shapes)
 
 
@@ -197,7 +206,9 @@ def _ring_slabs(shapes: DataFrame) -> Boxes:
     rings = pieces.selectExpr("* EXCEPT (_rings)", "posexplode_outer(_rings) AS (_ring_no, _ring)")
     # A simple ring turns the way it winds at its least vertex, which may be stored several times in a row.
     rings = rings.selectExpr("*", "inline(array(struct(array_min(_ring) AS _least)))")
-    rings = rings.selectExpr("*", "array_remove(_ring, _least) AS _rest", "int(array_position(_ring, _least)) AS _place")
+    rings = rings.selectExpr(
+        "*", "array_remove(_ring, _least) AS _rest", "int(array_position(_ring, _least)) AS _place"
+    )
     before, after = (f"get(_rest, pmod(_place - {back}, greatest(size(_rest), 1)))" for back in (2, 1))
     rings = rings.selectExpr("*", f"inline(array(struct({before} AS _before, {after} AS _after)))")
     turn = Segment("_before.x", "_before.y", "_least.x", "_least.y").cross("_after.x", "_after.y")
@@ -226,7 +237,10 @@ def _bands() -> str:
     chop = f"ring -> transform(sequence(1, size(ring) - 1, {length}), i -> slice(ring, i, {length} + 1))"
     measure = "run -> struct(array_min(run.y) AS low, array_max(run.y) AS high, run AS run)"
     count = f"int(_vertices / 4 / {length})"
-    bottom, top = (f"IF({i} = {count}, ymax, least(ymin + (ymax - ymin) * {i} / {count}, ymax))" for i in ("i", "(i + 1)"))
+    bottom, top = (
+        f"IF({i} = {count}, ymax, least(ymin + (ymax - ymin) * {i} / {count}, ymax))" for i in ("i", "(i + 1)")
+    )
     heights = f"transform(sequence(0, {count} - 1), i -> struct({bottom} AS low, {top} AS high))"
     band = "struct(h.low AS ymin, h.high AS ymax, filter(short, s -> s.low <= h.high AND h.low <= s.high).run AS runs)"
-    return f"transform(array(transform(flatten(transform(runs, {chop})), {measure})), short -> transform({heights}, h -> {band}))[0]"
+    short_runs = f"transform(flatten(transform(runs, {chop})), {measure})"
+    return let("short", short_runs, f"transform({heights}, h -> {band})")

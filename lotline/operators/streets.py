@@ -31,7 +31,9 @@ def nearest_line(points: DataFrame, lines: DataFrame, radius: float, on: Sequenc
     near = candidates.where(distance <= radius).groupBy("gid", "line_gid").agg(F.min(distance).alias("distance"))
     tied = near.withColumn("least", F.min("distance").over(Window.partitionBy("gid")))
     tied = tied.where(F.col("distance") <= F.col("least") + DISTANCE_TIE)
-    return tied.groupBy("gid").agg(F.min("line_gid").alias("line_gid"), F.min_by("distance", "line_gid").alias("distance"))
+    return tied.groupBy("gid").agg(
+        F.min("line_gid").alias("line_gid"), F.min_by("distance", "line_gid").alias("distance")
+    )
 
 
 def similar_names(names: DataFrame, candidates: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -42,14 +44,19 @@ def similar_names(names: DataFrame, candidates: DataFrame, max_edits: int = 2) -
     that the edits leave whole, and merely shift (Li et al., "Pass-Join", VLDB 2011).
     """
     name, candidate = F.col("name"), F.col("candidate")
-    name_keys = F.when(F.length(name) <= _LONG_NAME, _deletion_keys(name, max_edits)).otherwise(_part_keys(name, max_edits, 0))
-    no_keys = F.array().cast("array<bigint>")
+    is_short = F.length(name) <= _LONG_NAME
+    name_keys = F.when(is_short, _deletion_keys(name, max_edits)).otherwise(_part_keys(name, max_edits, 0))
+    length, no_keys = F.length(candidate), F.array().cast("array<bigint>")
     candidate_keys = F.concat(
-        F.when(F.length(candidate) <= _LONG_NAME + max_edits, _deletion_keys(candidate, max_edits)).otherwise(no_keys),
-        F.when(F.length(candidate) > _LONG_NAME - max_edits, _part_keys(candidate, max_edits, max_edits)).otherwise(no_keys),
+        F.when(length <= _LONG_NAME + max_edits, _deletion_keys(candidate, max_edits)).otherwise(no_keys),
+        F.when(length > _LONG_NAME - max_edits, _part_keys(candidate, max_edits, max_edits)).otherwise(no_keys),
     )
     left = names.select("name").distinct().select("name", F.explode(F.array_distinct(name_keys)).alias("key"))
-    right = candidates.select("candidate").distinct().select("candidate", F.explode(F.array_distinct(candidate_keys)).alias("key"))
+    right = (
+        candidates.select("candidate")
+        .distinct()
+        .select("candidate", F.explode(F.array_distinct(candidate_keys)).alias("key"))
+    )
     pairs = left.join(right.hint("merge"), "key").select("name", "candidate").distinct()
     return pairs.withColumn("edits", F.levenshtein(name, candidate, max_edits)).where(F.col("edits") >= 0)
 
@@ -80,7 +87,9 @@ def _part_keys(text: Column, max_edits: int, play: int) -> Column:
         width = F.floor(length / parts).cast("int")
 
         def shifted(shift: Column) -> Column:
-            return F.array(*[F.xxhash64(length, F.lit(i), F.substr(text, i * width + shift + 1, width)) for i in range(parts)])
+            return F.array(
+                *[F.xxhash64(length, F.lit(i), F.substr(text, i * width + shift + 1, width)) for i in range(parts)]
+            )
 
         return F.flatten(F.transform(offsets, shifted))
 

@@ -30,6 +30,8 @@ def _merge_upwards(tiles: DataFrame, sides: list[int], capacity: int) -> DataFra
         return [(F.col(name) - F.pmod(F.col(name), side)).alias(name) for name in ("xmin", "ymin")]
 
     tiles = tiles.withColumn("top", F.xxhash64(*corner(sides[-1]))).repartition("top")
-    fitting = [F.when(F.sum("points").over(Window.partitionBy("top", *corner(side))) <= capacity, side) for side in sides]
+    fitting = [
+        F.when(F.sum("points").over(Window.partitionBy("top", *corner(side))) <= capacity, side) for side in sides
+    ]
     tiles = tiles.withColumn("side", F.greatest("side", *fitting))
     return tiles.groupBy(*corner(F.col("side")), "side").agg(F.sum("points").alias("points"))

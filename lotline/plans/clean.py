@@ -12,7 +12,11 @@ from lotline.sources.layers import SHAPEFILE_FORMATS, of_formats, scan_layers
 
 
 def store_clean_buildings(
-    footprints: DataFrame, output: str, tolerance: float = DEFAULT_TOLERANCE, srid: int = STATE_PLANE, force: bool = False
+    footprints: DataFrame,
+    output: str,
+    tolerance: float = DEFAULT_TOLERANCE,
+    srid: int = STATE_PLANE,
+    force: bool = False,
 ) -> Store:
     """Clean a table of footprints, and commit the numbered result to ``output`` as ``buildings``."""
     store = Store.create(footprints.sparkSession, output, force)
@@ -34,4 +38,6 @@ def clean_shapefiles(
     store = Store.create(spark, output, force)
     scan = scan_layers(of_formats(list_files(spark, source), SHAPEFILE_FORMATS))
     footprints = scan.records().where(F.col("geom.kind").isin(POLYGON_KINDS)).select("geom")
-    return store.commit({"buildings": number_faces(clean_faces(footprints, tolerance, srid)), "unreadable": scan.problems})
+    return store.commit(
+        {"buildings": number_faces(clean_faces(footprints, tolerance, srid)), "unreadable": scan.problems}
+    )

@@ -22,7 +22,13 @@ from lotline.operators.features import Overrides, feature_verdict, to_degrees
 from lotline.operators.graph import Graph, GraphOptions, build_graph
 from lotline.plans.translations import Translation, layer_names
 from lotline.runtime import checkpoint, checkpoint_counting
-from lotline.sinks.osm_xml import ELEMENTS_PER_DOCUMENT, XmlOptions, assign_documents, in_creation_order, write_documents
+from lotline.sinks.osm_xml import (
+    ELEMENTS_PER_DOCUMENT,
+    XmlOptions,
+    assign_documents,
+    in_creation_order,
+    write_documents,
+)
 from lotline.sinks.store import Store
 from lotline.sources.database import DatabaseSource, read_database
 from lotline.sources.files import OK, Scan, list_files
@@ -53,7 +59,9 @@ class Conversion:
         return replace(self, graph=replace(self.graph, start_id=earlier.notes["last_id"]))
 
 
-def convert_layers(features: DataFrame, output: str, conversion: Conversion = Conversion(), force: bool = False) -> Store:
+def convert_layers(
+    features: DataFrame, output: str, conversion: Conversion = Conversion(), force: bool = False
+) -> Store:
     """Convert all layers into one graph. Features without usable geometry are committed as ``skipped``."""
     store = Store.create(features.sparkSession, output, force)
     graph, skipped = layers_to_graph(features, conversion)
@@ -61,7 +69,12 @@ def convert_layers(features: DataFrame, output: str, conversion: Conversion = Co
 
 
 def convert_source(
-    spark: SparkSession, source: str, output: str, conversion: Conversion = Conversion(), encoding: str = "utf-8", force: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    conversion: Conversion = Conversion(),
+    encoding: str = "utf-8",
+    force: bool = False,
 ) -> Store:
     """Convert a file, an archive or a folder of layers into one graph. An unreadable layer fails the job."""
     store = Store.create(spark, output, force)
@@ -73,7 +86,12 @@ def convert_source(
 
 
 def convert_each_file(
-    spark: SparkSession, source: str, output: str, conversion: Conversion = Conversion(), encoding: str = "utf-8", force: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str,
+    conversion: Conversion = Conversion(),
+    encoding: str = "utf-8",
+    force: bool = False,
 ) -> Store:
     """Convert every layer file or archive under a folder into a document of its own, named after it.
 
@@ -93,14 +111,18 @@ def convert_each_file(
     return store.commit({DOCUMENTS: documents, "sources": sources, "skipped": skipped})
 
 
-def convert_each_layer(features: DataFrame, output: str, conversion: Conversion = Conversion(), force: bool = False) -> dict[str, Store]:
+def convert_each_layer(
+    features: DataFrame, output: str, conversion: Conversion = Conversion(), force: bool = False
+) -> dict[str, Store]:
     """Export each layer to a sub-folder of its own, with ids that continue from the layer before.
 
     The graphs are built together with ids counted from 0. Each export then only shifts its ids by the
     value that the export before it saved.
     """
     spark = features.sparkSession
-    stores = {name: Store.create(spark, f"{output}/layer={quote(name, safe='')}", force) for name in layer_names(features)}
+    stores = {
+        name: Store.create(spark, f"{output}/layer={quote(name, safe='')}", force) for name in layer_names(features)
+    }
     from_zero = replace(conversion, graph=replace(conversion.graph, start_id=0))
     graph, _ = layers_to_graph(features.withColumn("scope", F.col("layer")), from_zero)
     placed = in_creation_order(graph, 0, conversion.elements_per_document)
@@ -136,8 +158,12 @@ def export_centerlines(
 ) -> Store:
     """Export a typed table of street segments as named ways, classified if it has a ``subtype`` column."""
     classified = "subtype" in map(str.lower, centerlines.columns)
-    require_columns(centerlines, ["gid", *CENTERLINE_FIELDS, *(["sha_class"] if classified else []), "geom"], "centerlines")
-    return _export_table(centerlines, centerline_tags(rules) | (road_tags() if classified else {}), output, conversion, force)
+    require_columns(
+        centerlines, ["gid", *CENTERLINE_FIELDS, *(["sha_class"] if classified else []), "geom"], "centerlines"
+    )
+    return _export_table(
+        centerlines, centerline_tags(rules) | (road_tags() if classified else {}), output, conversion, force
+    )
 
 
 def export_graph(
@@ -169,7 +195,8 @@ def layers_to_graph(
         features = union_layers([features.limit(0), *[layer for layer in layers if layer is not None]])
     judged = translation.on_features(features).withColumn("verdict", feature_verdict())
     usable = to_degrees(judged.where(F.col("verdict") == KEPT), conversion.systems)
-    tagged = usable.select("*", computed_once(tags=pairs_to_tags(F.col("attrs")))).withColumn("tags", translation.on_tags(F.col("tags")))
+    tagged = usable.select("*", computed_once(tags=pairs_to_tags(F.col("attrs"))))
+    tagged = tagged.withColumn("tags", translation.on_tags(F.col("tags")))
 
     scoped = "scope" in features.columns
     built = translation.after_features(tagged if scoped else tagged.withColumn("scope", F.lit("")))

@@ -1,7 +1,7 @@
 """Keeping stored results current under edits, without repeating the work for unedited ground.
 
 Each store keeps its base table and appends the edits that won, deletes included. So a late or repeated
-edit changes nothing, and a batch costs a write of its own size plus the results that it affects.
+edit changes nothing. Geometry is worked on only around the edits; the rest of a result table is copied.
 """
 
 from pyspark.sql import DataFrame
@@ -66,7 +66,12 @@ def current_rows(store: Store) -> DataFrame:
 
 
 def start_conflation(
-    footprints: DataFrame, addresses: DataFrame, mapped: DataFrame, output: str, srid: int = STATE_PLANE, force: bool = False
+    footprints: DataFrame,
+    addresses: DataFrame,
+    mapped: DataFrame,
+    output: str,
+    srid: int = STATE_PLANE,
+    force: bool = False,
 ) -> Store:
     """Store the five datasets together with what ``refresh_conflation`` needs to update them."""
     store = Store.create(footprints.sparkSession, output, force)
@@ -97,29 +102,41 @@ def refresh_conflation(store: Store, edits: DataFrame) -> DataFrame:
     addresses = checkpoint(arriving.unionByName(staying.join(meeting(staying, affected), "gid", "left_semi")))
 
     new_buildings = store.read("new_buildings")
-    footprints = checkpoint(with_shape_facts(new_buildings, affected.select("shape"), "left_semi").select("gid", "geom"))
+    footprints = checkpoint(
+        with_shape_facts(new_buildings, affected.select("shape"), "left_semi").select("gid", "geom")
+    )
     elsewhere = new_buildings.join(footprints, "gid", "left_anti").selectExpr("address_gid AS gid").dropna().distinct()
     # Unaffected buildings are seen with only some of their addresses, so their stored choice stands.
     conflation = Conflation(shapes, addresses, store.read("existing"), store.notes["srid"], takers=affected)
-    after = conflation.members(footprints).join(elsewhere.withColumn("dataset", F.lit("shared_addresses")), _MEMBER_KEY, "left_anti")
+    not_shared = elsewhere.withColumn("dataset", F.lit("shared_addresses"))
+    after = conflation.members(footprints).join(not_shared, _MEMBER_KEY, "left_anti")
 
     members, gids = read_members(store), addresses.select("gid").union(winners.select("gid"))
     before = members.where(F.col("dataset").isin(ADDRESS_DATASETS)).join(gids, "gid", "left_semi")
     before = before.unionByName(new_buildings.join(footprints, "gid", "left_semi"))
     before, after = run_together(store.spark, [lambda: checkpoint(before), lambda: checkpoint(after)])
     if not winners.isEmpty():
-        merged = split_datasets(members.join(before, _MEMBER_KEY, "left_anti").unionByName(after).select(members.columns))
+        merged = split_datasets(
+            members.join(before, _MEMBER_KEY, "left_anti").unionByName(after).select(members.columns)
+        )
         store.commit({name: merged[name] for name in (*ADDRESS_DATASETS, "new_buildings")}, append={"edits": winners})
     return _differences(before, after)
 
 
 def start_cleaning(
-    footprints: DataFrame, output: str, tolerance: float = DEFAULT_TOLERANCE, srid: int = STATE_PLANE, force: bool = False
+    footprints: DataFrame,
+    output: str,
+    tolerance: float = DEFAULT_TOLERANCE,
+    srid: int = STATE_PLANE,
+    force: bool = False,
 ) -> Store:
     """Store the clean ``buildings`` and the raw ``footprints``, each of those with its independent ``block``."""
     store = Store.create(footprints.sparkSession, output, force)
     buildings, blocks = run_together(
-        store.spark, [lambda: number_faces(clean_faces(footprints, tolerance, srid)), lambda: _in_blocks(footprints, tolerance)]
+        store.spark, [
+            lambda: number_faces(clean_faces(footprints, tolerance, srid)),
+            lambda: _in_blocks(footprints, tolerance),
+        ]
     )
     notes = {"tolerance": tolerance, "srid": srid, "last_building_id": buildings.count()}
     return store.commit({"footprints": blocks, "buildings": buildings}, notes=notes)
@@ -147,13 +164,18 @@ def refresh_cleaning(store: Store, edits: DataFrame) -> Store:
         return checkpoint(buildings.join(met, "building_id", "left_semi").withColumn("shape", shape_key(F.col("geom"))))
 
     def fresh_faces() -> DataFrame:
-        return checkpoint(clean_faces(after, tolerance, store.notes["srid"]).withColumn("shape", shape_key(F.col("geom"))))
+        return checkpoint(
+            clean_faces(after, tolerance, store.notes["srid"]).withColumn("shape", shape_key(F.col("geom")))
+        )
 
-    faces, stale, regrouped = run_together(store.spark, [fresh_faces, stale_buildings, lambda: _in_blocks(after, tolerance)])
+    faces, stale, regrouped = run_together(
+        store.spark, [fresh_faces, stale_buildings, lambda: _in_blocks(after, tolerance)]
+    )
     added = number_faces(faces.join(stale, "shape", "left_anti"), last_id + 1)
+    vanished = stale.join(faces, "shape", "left_anti")
     tables = {
         "footprints": footprints.join(blocks, "block", "left_anti").unionByName(regrouped),
-        "buildings": buildings.join(stale.join(faces, "shape", "left_anti"), "building_id", "left_anti").unionByName(added),
+        "buildings": buildings.join(vanished, "building_id", "left_anti").unionByName(added),
     }
     return store.commit(tables, append={"edits": winners}, notes={"last_building_id": last_id + added.count()})
 
@@ -164,10 +186,14 @@ def _unapplied(store: Store, edits: DataFrame) -> DataFrame:
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     place = F.when(F.col("dataset").isin(ADDRESS_DATASETS), G.position(F.col("geom"))).alias("place")
-    old, new = (rows.select(*_MEMBER_KEY, F.struct(*ADDRESS_FIELDS, place).alias(name)) for rows, name in ((before, "old"), (after, "new")))
-    change = first_that_applies((F.col("old").isNull(), "added"), (F.col("new").isNull(), "removed"), otherwise="changed")
+    old = before.select(*_MEMBER_KEY, F.struct(*ADDRESS_FIELDS, place).alias("old"))
+    new = after.select(*_MEMBER_KEY, F.struct(*ADDRESS_FIELDS, place).alias("new"))
+    change = first_that_applies(
+        (F.col("old").isNull(), "added"), (F.col("new").isNull(), "removed"), otherwise="changed"
+    )
     differing = old.join(new, _MEMBER_KEY, "full").where(~F.col("old").eqNullSafe(F.col("new")))
-    return differing.select("dataset", "gid", change.alias("change"), *[F.coalesce("new", "old")[name].alias(name) for name in ADDRESS_FIELDS])
+    differing = differing.withColumns({"change": change, "latest": F.coalesce("new", "old")})
+    return differing.select("dataset", "gid", "change", "latest.*").drop("place")
 
 
 def _boxes(features: DataFrame, margin: float, *carried: str) -> Boxes:

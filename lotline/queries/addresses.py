@@ -25,7 +25,9 @@ _NAMES_TRACKED = 10_000
 _FREQUENT_SHARE = 0.0075
 
 
-def address_filter_report(spark: SparkSession, data_dir: str, excluded_sources: Iterable[str] = EXCLUDED_SOURCES) -> DataFrame:
+def address_filter_report(
+    spark: SparkSession, data_dir: str, excluded_sources: Iterable[str] = EXCLUDED_SOURCES
+) -> DataFrame:
     """Store the addresses that are fit for import apart from the others, and give each row's verdict."""
     judged = read_table(spark, data_dir, "raw_addresses").withColumn("verdict", address_verdict(excluded_sources))
     kept = F.col("verdict") == KEPT
@@ -57,7 +59,9 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = kept_addresses(read_table(spark, data_dir, "raw_addresses")).withColumn("zip_code", trimmed("zip_code"))
     # The hash skips nulls, so whether each field is null goes in as well.
     identity = F.xxhash64(*ADDRESS_FIELDS, *[F.col(name).isNull() for name in ADDRESS_FIELDS])
-    sketches = rows.groupBy("zip_code").agg(F.count("*").alias("points"), F.hll_sketch_agg(identity, _SKETCH_BITS).alias("sketch"))
+    sketches = rows.groupBy("zip_code").agg(
+        F.count("*").alias("points"), F.hll_sketch_agg(identity, _SKETCH_BITS).alias("sketch")
+    )
     by_postcode = sketches.select(F.lit("postcode"), "zip_code", "points", F.hll_sketch_estimate("sketch"))
     overall = sketches.agg(
         F.lit("all"), F.lit(""), F.coalesce(F.sum("points"), F.lit(0)), F.hll_sketch_estimate(F.hll_union_agg("sketch"))
@@ -66,8 +70,12 @@ def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_streets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The street names that hold about 1 percent of the addresses or more, found in one pass without a shuffle by name."""
-    names = read_table(spark, data_dir, "raw_addresses").select(trimmed("st_name").alias("name")).where(F.col("name") != "")
+    """The street names that hold about 1 percent of the addresses or more, found without a shuffle by name."""
+    names = (
+        read_table(spark, data_dir, "raw_addresses")
+        .select(trimmed("st_name").alias("name"))
+        .where(F.col("name") != "")
+    )
     leaders = F.call_function("approx_top_k", F.col("name"), F.lit(round(2 / _FREQUENT_SHARE)), F.lit(_NAMES_TRACKED))
     counted = names.agg(leaders.alias("leaders"), F.count("*").alias("total"))
     counted = counted.select(F.inline("leaders").alias("st_name", "estimate"), "total")

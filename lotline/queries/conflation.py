@@ -13,9 +13,10 @@ from lotline.operators.conflation import (
     kept_addresses,
     mapped_buildings,
     points_on_map,
+    with_shape_facts,
 )
-from lotline.operators.skew import lookup, with_group_totals
-from lotline.operators.spatial_join import points_in_shapes
+from lotline.operators.skew import agreeing_picks, lookup, with_group_totals
+from lotline.operators.spatial_join import checkpoint_shapes, distinct_shapes, points_in_shapes
 from lotline.plans.conflate import read_members, store_conflation
 from lotline.runtime import checkpoint, scratch_folder
 from lotline.sources.tables import conflation_inputs, read_rules, read_table
@@ -39,7 +40,9 @@ def building_address_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many address points and distinct addresses each new building holds."""
     footprints, conflation = _conflate(spark, data_dir)
     new = conflation.buildings(footprints).where(~F.col("conflicting")).withColumn("single", F.col("addresses") == 1)
-    return new.select(F.col("gid").alias("building_gid"), "points", "addresses", "first_address_gid", "last_address_gid", "single")
+    return new.select(
+        F.col("gid").alias("building_gid"), "points", "addresses", "first_address_gid", "last_address_gid", "single"
+    )
 
 
 def address_fate_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +57,22 @@ def address_building_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw address with every footprint that it lies in or on."""
     footprints, addresses, _ = conflation_inputs(spark, data_dir)
     points = addresses.select(F.col("gid").alias("address_gid"), computed_once(**G.coordinates(F.col("geom"))))
-    hits = points_in_shapes(points, footprints.withColumnRenamed("gid", "building_gid"))
-    return hits.select("address_gid", "building_gid", "on_outline")
+    hits = points_in_shapes(points, checkpoint_shapes(distinct_shapes(footprints).select("shape", "geom")))
+    return with_shape_facts(footprints, hits, "inner").selectExpr("address_gid", "gid AS building_gid", "on_outline")
+
+
+def single_address_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new buildings whose first and last distinct address agree, with that address's raw fields.
+
+    These are the attachments that the import will make, found by another route and before translation.
+    """
+    footprints, conflation = _conflate(spark, data_dir)
+    singles = agreeing_picks(
+        conflation.tenancies.select("shape", "address_gid", *ADDRESS_FIELDS), ["shape"], ["address_gid"]
+    )
+    return with_shape_facts(footprints, singles, "inner").selectExpr(
+        "gid AS building_gid", "address_gid", *ADDRESS_FIELDS
+    )
 
 
 def party_wall_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,23 +91,32 @@ def party_wall_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
 def already_addressed_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses dropped because a mapped building already has a number, and whether the two numbers agree."""
     _, conflation = _conflate(spark, data_dir)
-    numbered = mapped_buildings(read_table(spark, data_dir, "mapped_polygons"), "osm_id", "housenumber").where("numbered")
+    mapped = read_table(spark, data_dir, "mapped_polygons")
+    numbered = mapped_buildings(mapped, "osm_id", "housenumber").where("numbered")
     outside = conflation.addresses.join(conflation.hits.where(~F.col("conflicting")), "gid", "left_anti")
     points = points_on_map(outside.withColumn("city_number", house_number()), ["gid", "city_number"])
     pairs = points_in_shapes(points, numbered).groupBy(F.col("gid").alias("address_gid"), "osm_id", "city_number")
     pairs = pairs.agg(F.min("housenumber").alias("mapped_number"))
     entries = F.transform(F.split(ascii_lower(F.col("mapped_number")), ";"), lambda entry: trimmed(entry))
-    return pairs.withColumn("agrees", F.coalesce(F.array_contains(entries, ascii_lower(F.col("city_number"))), F.lit(False)))
+    return pairs.withColumn(
+        "agrees", F.coalesce(F.array_contains(entries, ascii_lower(F.col("city_number"))), F.lit(False))
+    )
 
 
 def stacked_address_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses whose tags are lost on export, because one with a higher gid stands at the same position."""
     _, conflation = _conflate(spark, data_dir)
     parts = address_parts(read_rules(spark, data_dir, "import"))
-    members = conflation.fates().where(F.col("fate").isin(ADDRESS_DATASETS)).withColumns(parts | G.coordinates(F.col("geom")))
-    members = checkpoint(members.select("gid", F.col("fate").alias("dataset"), "x", "y", F.struct(*parts).alias("tags")))
+    members = (
+        conflation.fates()
+        .where(F.col("fate").isin(ADDRESS_DATASETS))
+        .withColumns(parts | G.coordinates(F.col("geom")))
+    )
+    members = checkpoint(
+        members.select("gid", F.col("fate").alias("dataset"), "x", "y", F.struct(*parts).alias("tags"))
+    )
     totals = {"winner_gid": F.max("gid"), "stack_size": F.count("*"), "winner_tags": F.max_by("tags", "gid")}
-    losers = with_group_totals(members, ["x", "y", "dataset"], ["gid"], **totals).where(F.col("gid") != F.col("winner_gid"))
+    losers = with_group_totals(members, ["x", "y", "dataset"], ["gid"], **totals).where("gid != winner_gid")
     same_tags = (F.col("tags") == F.col("winner_tags")).alias("same_tags")
     return losers.select("gid", "dataset", "winner_gid", "stack_size", "tags.*", same_tags)
 

@@ -76,15 +76,23 @@ def snap_line_vertices(spark: SparkSession, data_dir: str, options: GraphOptions
 def graph_way_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the converted graph's nodes and ways, and list the nodes of each way in order."""
     tables = by_kind(convert.layers_to_graph(_features(spark, data_dir))[0].elements)
-    refs = references(tables["ways"], "feature.feature_id").selectExpr("parent_id AS way_id", "seq_no", "id AS node_id", "feature_id")
-    return Store.scratch(spark, "graph").commit({"nodes": tables["nodes"], "ways": tables["ways"], "way_nodes": refs}).read("way_nodes")
+    refs = references(tables["ways"], "feature.feature_id").selectExpr(
+        "parent_id AS way_id", "seq_no", "id AS node_id", "feature_id"
+    )
+    stored = {"nodes": tables["nodes"], "ways": tables["ways"], "way_nodes": refs}
+    return Store.scratch(spark, "graph").commit(stored).read("way_nodes")
 
 
 def graph_relation_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the converted graph's relations, and list the members of each in order."""
     relations = of_kind(convert.layers_to_graph(_features(spark, data_dir))[0].elements, RELATION)
     members = references(relations, "feature.feature_id").selectExpr(
-        "parent_id AS relation_id", "seq_no", "kind AS member_kind", "id AS member_id", "role AS member_role", "feature_id"
+        "parent_id AS relation_id",
+        "seq_no",
+        "kind AS member_kind",
+        "id AS member_id",
+        "role AS member_role",
+        "feature_id",
     )
     return Store.scratch(spark, "graph").commit({"relations": relations, "members": members}).read("members")
 
@@ -98,12 +106,15 @@ def convert_layers_to_osm(spark: SparkSession, data_dir: str, conversion: Conver
 
 def export_with_translation_hooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``convert_layers_to_osm``, under a translation that keeps named features outside the ponds layer."""
-    return convert_layers_to_osm(spark, data_dir, Conversion(translation=named_features_translation(skipped_layers=["ponds"])))
+    translation = named_features_translation(skipped_layers=["ponds"])
+    return convert_layers_to_osm(spark, data_dir, Conversion(translation=translation))
 
 
 def export_with_continued_ids(spark: SparkSession, data_dir: str, options: GraphOptions = GraphOptions()) -> DataFrame:
     """Export each layer on its own within one sequence of ids, and give each one's id range and size."""
-    stores = convert.convert_each_layer(_features(spark, data_dir), scratch_folder(spark, "layers"), Conversion(graph=options))
+    stores = convert.convert_each_layer(
+        _features(spark, data_dir), scratch_folder(spark, "layers"), Conversion(graph=options)
+    )
     saved = [(name, store.notes["start_id"], store.notes["last_id"]) for name, store in stores.items()]
     layers = spark.createDataFrame(saved, "scope string, start_id bigint, last_id bigint")
     documents = [committed_documents(store, DOCUMENTS, F.lit(name)) for name, store in stores.items()]
@@ -114,8 +125,14 @@ def export_with_continued_ids(spark: SparkSession, data_dir: str, options: Graph
 
 def convert_files_to_osm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one OSM XML document per delivered layer file or archive, and give the size of each."""
-    store = convert.convert_each_file(spark, as_folder(read_deliveries(spark, data_dir)), scratch_folder(spark, "files"))
-    counts = read_documents(committed_documents(store, DOCUMENTS, F.col("file_path"))).groupBy("scope").agg(*kind_counts())
+    store = convert.convert_each_file(
+        spark, as_folder(read_deliveries(spark, data_dir)), scratch_folder(spark, "files")
+    )
+    counts = (
+        read_documents(committed_documents(store, DOCUMENTS, F.col("file_path")))
+        .groupBy("scope")
+        .agg(*kind_counts())
+    )
     sources = store.read("sources").selectExpr("*", "file_path || '.osm' AS scope", "status = 'ok' AS converted")
     sizes = [f"IF(converted, coalesce({name}, 0), NULL) AS {name}" for name in counts.columns[1:]]
     return sources.join(counts, "scope", "left").selectExpr("file_path", "converted", *sizes, "last_id")
@@ -134,7 +151,11 @@ def export_centerline_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     store = convert.export_centerlines(centerlines, rules, scratch_folder(spark, "centerlines"), _FROM_STATE_PLANE)
     ways = of_kind(read_export(store), WAY).withColumn("tags", tags_as_text(F.col("tags")))
     return ways.selectExpr(
-        "element_id", "members[0].ref AS first_node", "element_at(members, -1).ref AS last_node", "size(members) AS refs", "tags"
+        "element_id",
+        "members[0].ref AS first_node",
+        "element_at(members, -1).ref AS last_node",
+        "size(members) AS refs",
+        "tags",
     )
 
 

@@ -39,18 +39,30 @@ def load_address_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records of all readable address shapefiles as one typed table, and list them."""
     scan = scan_layers(list_files(spark, as_folder(named_shapefiles(read_deliveries(spark, data_dir), ADDRESS_LAYER))))
     tables = {"addresses": load_addresses(scan, scan.records(), STATE_PLANE), "unreadable": scan.problems}
-    stored = Store.scratch(spark, "addresses").commit(tables).read("addresses").withColumns(G.coordinates(F.col("geom")))
+    stored = (
+        Store.scratch(spark, "addresses")
+        .commit(tables)
+        .read("addresses")
+        .withColumns(G.coordinates(F.col("geom")))
+    )
     return stored.select("file_path", F.col("record_no").cast("int"), *ADDRESS_ATTRIBUTES, "x", "y")
 
 
 def load_shapefile_geometry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the features of all readable shapefiles, and describe the geometry of each."""
     scan = scan_layers(list_files(spark, as_folder(of_formats(read_deliveries(spark, data_dir), SHAPEFILE_FORMATS))))
-    stored = Store.scratch(spark, "shapefiles").commit({"features": scan.records(), "unreadable": scan.problems}).read("features")
+    stored = (
+        Store.scratch(spark, "shapefiles")
+        .commit({"features": scan.records(), "unreadable": scan.problems})
+        .read("features")
+    )
     geom = F.col("geom")
     counts = {"pieces": G.piece_count(geom), "holes": G.hole_count(geom), "vertices": G.vertex_count(geom)}
-    described = stored.withColumns({"piece_kind": F.get("geom.pieces.kind", 0)} | counts | G.bounding_box(G.vertices(geom)))
-    return described.select("file_path", F.col("record_no").cast("int"), "srid", "piece_kind", *counts, *G.BOX).fillna(0, list(counts))
+    described = stored.withColumns(
+        {"piece_kind": F.get("geom.pieces.kind", 0)} | counts | G.bounding_box(G.vertices(geom))
+    )
+    described = described.fillna(0, list(counts))
+    return described.select("file_path", F.col("record_no").cast("int"), "srid", "piece_kind", *counts, *G.BOX)
 
 
 def read_text_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,19 +76,27 @@ def read_archived_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of the layers inside all readable zip, tar and gzip deliveries."""
     scan = scan_layers(files_from_table(of_formats(read_deliveries(spark, data_dir), ARCHIVE_FORMATS)))
     Store.scratch(spark, "archives").commit({"unreadable": scan.problems})
-    return scan.records().select("file_path", "member", _feature_no(), "srid", *_feature_summary()).fillna({"srid": WGS84})
+    return (
+        scan.records()
+        .select("file_path", "member", _feature_no(), "srid", *_feature_summary())
+        .fillna({"srid": WGS84})
+    )
 
 
 def discover_layer_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields each kind of layer has and how well they are filled, for writing a translation."""
     scan = scan_layers(files_from_table(read_deliveries(spark, data_dir)))
-    declared = scan.chunks.select(layer_name().alias("layer"), F.explode("fields").alias("field"), "file_path", "member", "features")
+    declared = scan.chunks.select(
+        layer_name().alias("layer"), F.explode("fields").alias("field"), "file_path", "member", "features"
+    )
     declared = declared.groupBy("layer", "field").agg(
         F.count_distinct("file_path", "member").alias("files"), F.sum("features").alias("features")
     )
     length = F.length(trimmed("value"))
     values = scan.records().select(layer_name().alias("layer"), F.inline("attrs").alias("field", "value"))
-    filled = values.groupBy("layer", "field").agg(F.count_if(length > 0).alias("filled"), F.max(length).alias("longest"))
+    filled = values.groupBy("layer", "field").agg(
+        F.count_if(length > 0).alias("filled"), F.max(length).alias("longest")
+    )
     return declared.join(filled, ["layer", "field"], "left").fillna(0)
 
 
@@ -107,4 +127,5 @@ def _feature_no() -> Column:
 def _feature_summary() -> list[Column]:
     geom = F.col("geom")
     summary = {"vertices": F.coalesce(G.vertex_count(geom), F.lit(0))} | G.coordinates(geom)
-    return [value.alias(name) for name, value in summary.items()] + [tags_as_text(pairs_to_tags(F.col("attrs"))).alias("attrs")]
+    summary["attrs"] = tags_as_text(pairs_to_tags(F.col("attrs")))
+    return [value.alias(name) for name, value in summary.items()]

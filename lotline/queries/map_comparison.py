@@ -17,7 +17,13 @@ from lotline.operators.conflation import (
 from lotline.operators.overlay import unite_groups
 from lotline.operators.repair import make_valid
 from lotline.operators.skew import lookup, with_group_totals
-from lotline.operators.spatial_join import checkpoint_shapes, drop_repeats, meeting_pairs, overlap_areas, points_in_shapes
+from lotline.operators.spatial_join import (
+    checkpoint_shapes,
+    drop_repeats,
+    meeting_pairs,
+    overlap_areas,
+    points_in_shapes,
+)
 from lotline.runtime import checkpoint, run_together
 from lotline.sources.tables import conflation_inputs
 
@@ -35,7 +41,9 @@ def footprint_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.bool_or("numbered").alias("numbered"),
     )
     rows = with_shape_facts(footprints, facts).fillna({"mapped_count": 0, "numbered": False})
-    return rows.select("gid", "mapped_count", "first_osm_id", (F.col("mapped_count") > 0).alias("conflicting"), "numbered")
+    return rows.select(
+        "gid", "mapped_count", "first_osm_id", (F.col("mapped_count") > 0).alias("conflicting"), "numbered"
+    )
 
 
 def footprint_map_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +87,9 @@ def mapped_buildings_without_footprint(spark: SparkSession, data_dir: str) -> Da
 def coverage_by_map_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each land use, town or county outline: its addresses, its footprints and the share that is new."""
     footprints, addresses, mapped = conflation_inputs(spark, data_dir)
-    areas = checkpoint_shapes(drop_repeats(mapped.where(F.coalesce("building", F.lit("")) == "").select("osm_id", "geom")))
+    areas = checkpoint_shapes(
+        drop_repeats(mapped.where(F.coalesce("building", F.lit("")) == "").select("osm_id", "geom"))
+    )
 
     def count_addresses() -> DataFrame:
         hits = points_in_shapes(points_on_map(kept_addresses(addresses)), areas)
@@ -93,7 +103,13 @@ def coverage_by_map_area(spark: SparkSession, data_dir: str) -> DataFrame:
         return hits.groupBy("osm_id").agg(F.sum("copies").alias("footprints"), conflicting.alias("conflicting"))
 
     by_address, by_footprint = run_together(spark, [count_addresses, count_footprints])
-    counts = areas.select("osm_id").distinct().join(by_address, "osm_id", "left").join(by_footprint, "osm_id", "left").fillna(0)
+    counts = (
+        areas.select("osm_id")
+        .distinct()
+        .join(by_address, "osm_id", "left")
+        .join(by_footprint, "osm_id", "left")
+        .fillna(0)
+    )
     return counts.withColumn("new_share", F.try_divide(F.col("footprints") - F.col("conflicting"), F.col("footprints")))
 
 

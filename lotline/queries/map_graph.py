@@ -24,14 +24,25 @@ SHARD_STAMP = XmlOptions(version=1, timestamp=datetime(2024, 4, 1, tzinfo=UTC))
 def assemble_map_polygons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the map's areas and a report on those that cannot be built, and describe each area."""
     polygons, unassembled = assemble_polygons(as_graph(*_flat_graph(spark, data_dir)))
-    stored = Store.scratch(spark, "map-polygons").commit({"polygons": polygons, "unassembled": unassembled}).read("polygons")
-    described = stored.withColumns(face_measures() | {"element_id": F.col("id"), "shells": G.piece_count(F.col("geom"))})
+    stored = (
+        Store.scratch(spark, "map-polygons")
+        .commit({"polygons": polygons, "unassembled": unassembled})
+        .read("polygons")
+    )
+    described = stored.withColumns(
+        face_measures() | {"element_id": F.col("id"), "shells": G.piece_count(F.col("geom"))}
+    )
     return described.select("kind", "element_id", "building", "housenumber", "shells", "holes", "vertices", "area")
 
 
+def unassembled_map_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map's areas that cannot be built, and why. Conflation is blind to them, and may duplicate them."""
+    return assemble_polygons(as_graph(*_flat_graph(spark, data_dir)))[1].withColumnRenamed("id", "element_id")
+
+
 def check_map_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way and relation with its missing members, and whether it is complete at any depth."""
-    return check_references(*_flat_graph(spark, data_dir)).selectExpr("kind", "id AS element_id", "members", "missing", "complete")
+    return check_references(*_flat_graph(spark, data_dir)).selectExpr("kind", "id AS element_id", "* EXCEPT (kind, id)")
 
 
 def merge_duplicate_map_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +52,9 @@ def merge_duplicate_map_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.withColumns(_as_text()).select("kind", F.col("id").alias("element_id"), "merged", "members", "tags")
 
 
-def write_osm_shards(spark: SparkSession, data_dir: str, options: XmlOptions = SHARD_STAMP, min_documents: int = 8) -> DataFrame:
+def write_osm_shards(
+    spark: SparkSession, data_dir: str, options: XmlOptions = SHARD_STAMP, min_documents: int = 8
+) -> DataFrame:
     """Write the graph as several self-contained documents, and list each element with its number of copies."""
     graph = as_graph(*_flat_graph(spark, data_dir))
     store = export_graph(graph, scratch_folder(spark, "shards"), options, min_documents=min_documents)

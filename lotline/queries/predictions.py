@@ -18,7 +18,9 @@ _log = logging.getLogger(__name__)
 
 def learn_building_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """A building type for every footprint, learned from the shapes of buildings that are already mapped."""
-    training, held_out = split_examples(checkpoint(mapped_examples(read_table(spark, data_dir, "mapped_polygons"))), "id")
+    training, held_out = split_examples(
+        checkpoint(mapped_examples(read_table(spark, data_dir, "mapped_polygons"))), "id"
+    )
     footprints = footprint_examples(read_table(spark, data_dir, "buildings")).withColumn("source", F.lit("buildings"))
     targets = footprints.unionByName(held_out.drop("held_out").withColumn("source", F.lit("mapped_polygons")))
     predictions = predict_building_types(training, targets).select("source", "id", "label", "predicted")
@@ -37,7 +39,9 @@ def learn_missing_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _vote(examples, neighbours.POSTCODE_NEIGHBOURHOODS, "postcodes", default=None)
 
 
-def _vote(examples: DataFrame, neighbourhoods: Sequence[neighbours.Neighbourhood], purpose: str, default: str | None) -> DataFrame:
+def _vote(
+    examples: DataFrame, neighbourhoods: Sequence[neighbours.Neighbourhood], purpose: str, default: str | None
+) -> DataFrame:
     training, targets = split_examples(checkpoint(examples), "gid")
     baseline = commonest_label(training) or default
     predictions = neighbours.predict_by_vote(training, targets, neighbourhoods, baseline)

@@ -5,7 +5,8 @@ WITH elements AS (
 ), refs AS (
     SELECT m.*, concat_ws(':', member_kind, coalesce(new_id, member_id), coalesce(member_role, '')) AS entry
     FROM (SELECT DISTINCT * FROM map_members) m LEFT JOIN elements ON kind = member_kind AND element_id = member_id
-    QUALIFY parent_kind != 'way' OR entry IS DISTINCT FROM lag(entry) OVER (PARTITION BY parent_kind, parent_id ORDER BY seq_no)
+    QUALIFY parent_kind != 'way'
+        OR entry IS DISTINCT FROM lag(entry) OVER (PARTITION BY parent_kind, parent_id ORDER BY seq_no)
 ), lists AS (
     SELECT parent_kind AS kind, parent_id AS element_id, string_agg(entry, '|' ORDER BY seq_no) AS members
     FROM refs GROUP BY ALL

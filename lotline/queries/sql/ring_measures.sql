@@ -1,5 +1,6 @@
 WITH rings AS (
-    SELECT gid, piece_no, ring_no, count()::INT + 1 AS vertices, sum(sqrt((q.x - p.x) ** 2 + (q.y - p.y) ** 2)) AS length,
+    SELECT gid, piece_no, ring_no, count()::INT + 1 AS vertices,
+        sum(sqrt((q.x - p.x) ** 2 + (q.y - p.y) ** 2)) AS length,
         abs(sum((p.x - start.x) * (q.y - start.y) - (q.x - start.x) * (p.y - start.y))) / 2 AS ring_area
     FROM footprint_steps
     GROUP BY gid, piece_no, ring_no

@@ -4,7 +4,7 @@ WITH steps AS MATERIALIZED (
         ring[1] AS start, unnest(ring[:-2]) AS p, unnest(ring[2:]) AS q
     FROM (
         SELECT row_id, piece_no, unnest(piece.rings) AS ring
-        FROM (SELECT row_id, generate_subscripts(geom.pieces, 1) AS piece_no, unnest(geom.pieces) AS piece FROM mapped_rows)
+        FROM mapped_rows, unnest(geom.pieces) WITH ORDINALITY AS pieces(piece, piece_no)
     )
     UNION ALL
     SELECT {row_id: NULL, gid: gid, x: NULL, y: NULL}, piece_no, if(p = start, a.on_map, NULL), a.on_map, b.on_map
@@ -43,6 +43,8 @@ WITH steps AS MATERIALIZED (
 SELECT city.gid, city.x, city.y, r.* EXCLUDE (geom)
 FROM (
     SELECT city, mapped FROM tested WHERE touch
-    UNION SELECT city, mapped FROM tested WHERE city_ray GROUP BY city, mapped, a, b, mapped_piece HAVING count() % 2 = 1
-    UNION SELECT city, mapped FROM tested WHERE mapped_ray GROUP BY city, mapped, u, v, city_piece HAVING count() % 2 = 1
+    UNION
+    SELECT city, mapped FROM tested WHERE city_ray GROUP BY city, mapped, a, b, mapped_piece HAVING count() % 2 = 1
+    UNION
+    SELECT city, mapped FROM tested WHERE mapped_ray GROUP BY city, mapped, u, v, city_piece HAVING count() % 2 = 1
 ) JOIN mapped_rows r ON r.row_id = mapped.row_id

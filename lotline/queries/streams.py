@@ -41,7 +41,8 @@ def stream_locate_edits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered district folder, whether it is complete, and what was loaded from it."""
-    output, stream = scratch_folder(spark, "districts"), _replay(spark, data_dir, "source_files", F.unix_micros("delivered_at"))
+    output = scratch_folder(spark, "districts")
+    stream = _replay(spark, data_dir, "source_files", F.unix_micros("delivered_at"))
     run_available(deliveries.ingest_deliveries(stream, output))
     return deliveries.read_districts(spark, output)
 

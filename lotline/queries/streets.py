@@ -42,7 +42,9 @@ def street_name_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
         return rows.toDF("raw_dir", "raw_name", "raw_type", "is_address")
 
     raw = [F.col("raw_dir"), F.col("raw_name"), F.col("raw_type")]
-    rows = streets("raw_addresses", "st_dir", "st_name", "st_type").union(streets("centerlines", "dirpre", "feanme", "featype"))
+    rows = streets("raw_addresses", "st_dir", "st_name", "st_type").union(
+        streets("centerlines", "dirpre", "feanme", "featype")
+    )
     counts = [F.count_if("is_address").alias("addresses"), F.count_if(~F.col("is_address")).alias("segments")]
     names = {f"{rule_set}_name": street_name(*raw, read_rules(spark, data_dir, rule_set)) for rule_set in _RULE_SETS}
     translated = rows.where(F.col("raw_name") != "").groupBy(*raw).agg(*counts).withColumns(names)
@@ -52,12 +54,18 @@ def street_name_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_name_characters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streets whose name has an apostrophe, hyphen or period, which capitalisation may get wrong."""
     name = F.col("st_name")
-    rows = read_table(spark, data_dir, "raw_addresses").withColumns({field: trimmed(field) for field in ("st_name", "st_type")})
+    rows = read_table(spark, data_dir, "raw_addresses").withColumns(
+        {field: trimmed(field) for field in ("st_name", "st_type")}
+    )
     marks = F.array_compact(F.array(*[F.when(name.contains(character), mark) for mark, character in _MARKS.items()]))
     return (
         rows.withColumn("mark", F.explode(marks))
         .groupBy("st_name", "st_type", "mark")
-        .agg(F.count("*").alias("addresses"), F.min("addr_numbe").alias("min_number"), F.max("addr_numbe").alias("max_number"))
+        .agg(
+            F.count("*").alias("addresses"),
+            F.min("addr_numbe").alias("min_number"),
+            F.max("addr_numbe").alias("max_number"),
+        )
     )
 
 
@@ -66,8 +74,15 @@ def audit_name_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     name = F.col("st_name")
     prefix = first_that_applies((name.startswith("MC"), "MC"), (name.startswith("ST "), "ST"), otherwise=None)
     names = read_table(spark, data_dir, "raw_addresses").select(trimmed("st_name").alias("st_name"))
-    counted = names.where(prefix.isNotNull()).groupBy("st_name", prefix.alias("prefix")).agg(F.count("*").alias("addresses"))
-    spellings = {"cased_name": capitalize_words(name), "fixed_name": proper_name(name, read_rules(spark, data_dir, "import"))}
+    counted = (
+        names.where(prefix.isNotNull())
+        .groupBy("st_name", prefix.alias("prefix"))
+        .agg(F.count("*").alias("addresses"))
+    )
+    spellings = {
+        "cased_name": capitalize_words(name),
+        "fixed_name": proper_name(name, read_rules(spark, data_dir, "import")),
+    }
     return counted.withColumns(spellings).withColumn("covered", F.col("cased_name") != F.col("fixed_name"))
 
 
@@ -84,7 +99,7 @@ def audit_unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_table(spark, data_dir, table).select(F.lit(table).alias("source"), "gid", F.inline(F.array(*codes)))
 
     uses = unknown("raw_addresses", "import", "st_type", "st_dir")
-    uses = uses.union(unknown("centerlines", "centerline", "featype", "dirpre", "dirsuf")).where(F.col("code").isNotNull())
+    uses = uses.union(unknown("centerlines", "centerline", "featype", "dirpre", "dirsuf")).dropna()
     return uses.groupBy("source", "field", "code").agg(F.count("*").alias("uses"), F.min("gid").alias("first_gid"))
 
 
@@ -120,7 +135,9 @@ def suggest_street_spellings(spark: SparkSession, data_dir: str, max_edits: int
     candidates = centerlines.select(F.col("street").alias("candidate")).where(F.col("candidate") != "")
     best = F.min(F.struct("edits", "candidate"))
     matches = similar_names(streets, candidates, max_edits).groupBy("name")
-    matches = matches.agg(F.count("*").alias("candidates"), best["candidate"].alias("suggestion"), best["edits"].alias("edits"))
+    matches = matches.agg(
+        F.count("*").alias("candidates"), best["candidate"].alias("suggestion"), best["edits"].alias("edits")
+    )
     return streets.join(matches, "name", "left").fillna({"candidates": 0}).withColumnRenamed("name", "street")
 
 

@@ -19,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next stage an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Geometry costs far more CPU per shuffled byte than Spark assumes when it merges small partitions.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -93,7 +95,8 @@ def task_count(spark: SparkSession) -> int:
 
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
     """Enough tasks that none gets over ``rows_per_task``, and up to one per core while each gets a tenth of that."""
-    return max(math.ceil(rows / rows_per_task), min(10 * rows // rows_per_task, spark.sparkContext.defaultParallelism), 1)
+    worthwhile = min(10 * rows // rows_per_task, spark.sparkContext.defaultParallelism)
+    return max(math.ceil(rows / rows_per_task), worthwhile, 1)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

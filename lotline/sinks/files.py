@@ -1,7 +1,7 @@
 """Writing named files from tasks."""
 
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -12,7 +12,9 @@ from lotline.runtime import task_count
 from lotline.sinks.store import OutputExistsError
 
 
-def write_files(parts: DataFrame, folder: str, order: list[str], prologue: bytes = b"", epilogue: bytes = b"") -> DataFrame:
+def write_files(
+    parts: DataFrame, folder: str, order: list[str], prologue: bytes = b"", epilogue: bytes = b""
+) -> DataFrame:
     """Write the ``data`` of all rows with one ``file_path``, in ``order``, to that path below ``folder``.
 
     Files are written as the result is computed, which lists each ``file_path`` with its ``size``.
@@ -27,7 +29,7 @@ def write_files(parts: DataFrame, folder: str, order: list[str], prologue: bytes
             if name.startswith("/") or ".." in name.split("/"):
                 raise ValueError(f"the file name {name!r} leads out of the output folder")
             with atomic_output(f"{root}/{name}") as stream:
-                sizes[name] = stream.write(prologue) + sum(stream.write(data) for _, data in content) + stream.write(epilogue)
+                sizes[name] = sum(map(stream.write, chain([prologue], map(itemgetter(1), content), [epilogue])))
         yield pa.record_batch({"file_path": pa.array(sizes, pa.string()), "size": pa.array(sizes.values(), pa.int64())})
 
     grouped = parts.repartition(task_count(parts.sparkSession), "file_path").sortWithinPartitions("file_path", *order)
@@ -39,5 +41,6 @@ def restore_files(deliveries: DataFrame, folder: str) -> str:
     if SharedPath(deliveries.sparkSession, folder).names():
         raise OutputExistsError(f"{folder} is not empty")
     SharedPath(deliveries.sparkSession, folder).make_folder()
-    write_files(deliveries.selectExpr("file_path", "file_bytes AS data"), folder, []).write.format("noop").mode("append").save()
+    written = write_files(deliveries.selectExpr("file_path", "file_bytes AS data"), folder, order=[])
+    written.write.format("noop").mode("append").save()
     return folder

@@ -140,7 +140,8 @@ def _element_xml(options: XmlOptions) -> Column:
     position = [F.concat(F.lit(f' {axis}="'), plain_decimal(F.col(axis)), F.lit('"')) for axis in ("lat", "lon")]
 
     node_ref = """concat('<nd ref="', m.ref, '"/>')"""
-    member = f"""concat('<member type="', {_escaped("m.kind")}, '" ref="', m.ref, '" role="', {_escaped("m.role")}, '"/>')"""
+    kind, role = _escaped("m.kind"), _escaped("m.role")
+    member = f"""concat('<member type="', {kind}, '" ref="', m.ref, '" role="', {role}, '"/>')"""
     tag = f"""concat('<tag k="', {_escaped("t.key")}, '" v="', {_escaped("t.value")}, '"/>')"""
     return F.concat_ws(
         "",

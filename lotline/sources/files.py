@@ -8,6 +8,7 @@ them. Files in a folder are only referred to, so tasks read just the ranges they
 import csv
 import gzip
 import lzma
+import re
 import struct
 import tarfile
 import zipfile
@@ -21,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import first_that_applies
+from lotline.functions.columns import text_map
 from lotline.kernels.batches import flat_map_rows
 from lotline.operators.skew import broadcast_if_small
 from lotline.paths import SharedPath, task_file_system
@@ -113,15 +114,19 @@ class Scan:
         keys = ["file_path", "member", "chunk_no"]
         earlier = F.sum("slots").over(Window.partitionBy("file_path", "member").orderBy("chunk_no")) - F.col("slots")
         chunks = broadcast_if_small(self.chunks.select(*keys, "srid", earlier.alias("earlier")))
-        records = self._rows.where(F.col("slot").isNotNull()).select(*keys, "slot", *self._record_columns).join(chunks, keys)
+        records = (
+            self._rows.where(F.col("slot").isNotNull())
+            .select(*keys, "slot", *self._record_columns)
+            .join(chunks, keys)
+        )
         record_no = (F.col("earlier") + F.col("slot") + 1).alias("record_no")
         return records.select("file_path", "member", "srid", record_no, *self._record_columns)
 
 
 def file_format(name: Column) -> Column:
     """The format that the longest matching suffix stands for, or 'other'."""
-    longest_first = sorted(FORMATS, key=len, reverse=True)
-    return first_that_applies(*[(name.endswith(suffix), FORMATS[suffix]) for suffix in longest_first], otherwise="other")
+    suffix = F.regexp_extract(name, rf"({'|'.join(map(re.escape, FORMATS))})\z", 1)
+    return F.coalesce(F.try_element_at(text_map(FORMATS), suffix), F.lit("other"))
 
 
 def file_name(path: Column | str) -> Column:
@@ -141,7 +146,9 @@ def without_suffix(path: Column | str) -> Column:
 
 def files_from_table(deliveries: DataFrame) -> DataFrame:
     """The file table for rows of ``file_path`` and ``file_bytes``."""
-    return deliveries.selectExpr("file_path", f"CAST(struct(NULL, 0, length(file_bytes), file_bytes) AS {BLOB_TYPE}) AS content")
+    return deliveries.selectExpr(
+        "file_path", f"CAST(struct(NULL, 0, length(file_bytes), file_bytes) AS {BLOB_TYPE}) AS content"
+    )
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
@@ -156,7 +163,8 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
             yield row
             return
         system, base = task_file_system(root)
-        for entry in system.get_file_info(fs.FileSelector(f"{base}/{row['file_path']}".rstrip("/"), recursive=recursive)):
+        folder = f"{base}/{row['file_path']}".rstrip("/")
+        for entry in system.get_file_info(fs.FileSelector(folder, recursive=recursive)):
             name = entry.path.removeprefix(base).lstrip("/")
             if entry.is_file:
                 yield {"file_path": name, "content": Blob(f"{root}/{name}", 0, entry.size, None)._asdict()}
@@ -193,7 +201,9 @@ def scan_files(
             if content is None:
                 yield row
                 return
-            chunks = readers[row["format"]].split(Blob(**content), {name: Blob(**blob) for name, blob in sidecars}, chunk_bytes)
+            chunks = readers[row["format"]].split(
+                Blob(**content), {name: Blob(**blob) for name, blob in sidecars}, chunk_bytes
+            )
             yield from (row | {"chunk_no": number, "chunk": chunk} for number, chunk in enumerate(chunks))
         except CONTENT_ERRORS as error:
             yield row | failure(error, row["member"])
@@ -203,9 +213,16 @@ def scan_files(
         try:
             if chunk is not None:
                 parts = [Blob(**part) for part in chunk["parts"]]
-                records, fields = readers[row["format"]].decode(Chunk(parts, chunk["srid"], chunk["encoding"] or encoding))
+                records, fields = readers[row["format"]].decode(
+                    Chunk(parts, chunk["srid"], chunk["encoding"] or encoding)
+                )
                 yield from (row | record | {"slot": slot} for slot, record in enumerate(records) if record)
-                row |= {"srid": chunk["srid"], "fields": fields, "slots": len(records), "features": sum(map(bool, records))}
+                row |= {
+                    "srid": chunk["srid"],
+                    "fields": fields,
+                    "slots": len(records),
+                    "features": sum(map(bool, records)),
+                }
             yield row
         except CONTENT_ERRORS as error:
             yield row | failure(error, row["member"])

@@ -54,7 +54,10 @@ def decode_shapefile(chunk: Chunk) -> Decoded:
         if row.startswith(b"*"):
             records.append(None)
             continue
-        attrs = [(name, row[span].rstrip(b" \0").lstrip(b" ").decode(chunk.encoding, "replace")) for name, span in fields.items()]
+        attrs = [
+            (name, row[span].rstrip(b" \0").lstrip(b" ").decode(chunk.encoding, "replace"))
+            for name, span in fields.items()
+        ]
         records.append({"attrs": attrs, "geom": _geometry(shapes[start - origin : end - origin], chunk.srid)})
     return Decoded(records, tuple(fields))
 
@@ -107,7 +110,8 @@ def _geometry(record: bytes, srid: int | None) -> tuple | None:
     if shape_type == _POINT:
         return "Point", srid, [("Point", [_points(record, 4, 1)])]
     if shape_type == _MULTIPOINT:
-        return "MultiPoint", srid, [("Point", [[p]]) for p in _points(record, 40, *struct.unpack_from("<i", record, 36))]
+        (point_count,) = struct.unpack_from("<i", record, 36)
+        return "MultiPoint", srid, [("Point", [[p]]) for p in _points(record, 40, point_count)]
 
     part_count, point_count = struct.unpack_from("<2i", record, 36)
     points = _points(record, 44 + 4 * part_count, point_count)

@@ -46,7 +46,9 @@ def decode_csv(chunk: Chunk) -> Decoded:
         if len(row) != len(header):
             raise ValueError(f"a record has {len(row)} fields, but the header has {len(header)}")
         values = dict(zip(header, row))
-        position = [float(value) if _NUMBER.fullmatch(value) else math.nan for value in (values.pop("lon"), values.pop("lat"))]
+        position = [
+            float(value) if _NUMBER.fullmatch(value) else math.nan for value in (values.pop("lon"), values.pop("lat"))
+        ]
         point = {"type": "Point", "coordinates": position} if all(map(math.isfinite, position)) else None
         records.append({"attrs": list(values.items()), "geom": geometry_from_geojson(point)})
     return Decoded(records, tuple(name for name in dict.fromkeys(header) if name not in ("lon", "lat")))

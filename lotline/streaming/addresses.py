@@ -25,17 +25,23 @@ _MICROSECONDS = 1_000_000
 _ACTIVITY_KEY = ["edit_day", "edit_kind"]
 
 
-def tag_arriving_addresses(addresses: DataFrame, rules: TagRules, output: str, srid: int = STATE_PLANE) -> list[DataStreamWriter]:
-    """Append kept addresses with their tags and position to ``<output>/tagged``, the others to ``<output>/quarantine``."""
+def tag_arriving_addresses(
+    addresses: DataFrame, rules: TagRules, output: str, srid: int = STATE_PLANE
+) -> list[DataStreamWriter]:
+    """Append kept addresses, tagged and in degrees, to ``<output>/tagged``, and others to ``<output>/quarantine``."""
     judged = addresses.withColumn("verdict", address_verdict())
     parts = address_parts(rules)
     kept = judged.where(F.col("verdict") == KEPT).withColumns(parts | {"point": G.position(F.col("geom"))})
     tables = {
-        "tagged": kept.select("gid", *parts, F.inline(F.array(reproject_vertex("point", srid, WGS84))).alias("lon", "lat")),
+        "tagged": kept.select(
+            "gid", *parts, F.inline(F.array(reproject_vertex("point", srid, WGS84))).alias("lon", "lat")
+        ),
         "quarantine": judged.where(F.col("verdict") != KEPT),
     }
     return [
-        rows.writeStream.format("parquet").options(path=f"{output}/{name}", checkpointLocation=f"{output}/_progress/{name}")
+        rows.writeStream.format("parquet").options(
+            path=f"{output}/{name}", checkpointLocation=f"{output}/_progress/{name}"
+        )
         for name, rows in tables.items()
     ]
 
@@ -44,7 +50,9 @@ def follow_address_state(edits: DataFrame, output: str) -> DataStreamWriter:
     """Keep each address's latest edit and number of edits, for ``read_address_state``."""
     deleted = F.col("edit_kind") == DELETE
     values = {name: F.col(name) for name in ("addr_numbe", "st_name", "zip_code")} | G.coordinates(F.col("geom"))
-    edit = F.struct(*EDIT_ORDER, deleted.alias("deleted"), *[F.when(~deleted, value).alias(name) for name, value in values.items()])
+    edit = F.struct(
+        *EDIT_ORDER, deleted.alias("deleted"), *[F.when(~deleted, value).alias(name) for name, value in values.items()]
+    )
     distinct = edits.select("edit_id", "gid", edit.alias("edit")).dropDuplicates(["edit_id"])
     state = distinct.groupBy("gid").agg(F.count("*").alias("edits"), F.max("edit").alias("latest"))
     columns = ["latest.edit_id AS last_edit_id", *[f"latest.{name}" for name in ("edited_at", "deleted", *values)]]
@@ -62,7 +70,8 @@ def follow_edit_activity(edits: DataFrame, output: str) -> DataStreamWriter:
     day = F.date_from_unix_date(F.floor(F.unix_seconds("edited_at") / 86_400).cast("int"))
     deliveries = edits.select("edit_id", day.alias("edit_day"), "edit_kind", (received - edited).alias("delay"))
     first = F.col("is_first")
-    rows = deliveries.withColumn("is_first", F.lit(False)).union(deliveries.dropDuplicates(["edit_id"]).withColumn("is_first", F.lit(True)))
+    distinct = deliveries.dropDuplicates(["edit_id"]).withColumn("is_first", F.lit(True))
+    rows = deliveries.withColumn("is_first", F.lit(False)).union(distinct)
     figures = rows.groupBy(_ACTIVITY_KEY).agg(
         F.count_if(~first).alias("deliveries"),
         F.count_if(first).alias("edits"),
@@ -77,7 +86,9 @@ def read_edit_activity(spark: SparkSession, output: str) -> DataFrame:
     return read_current(spark, output, "activity", _ACTIVITY_KEY)
 
 
-def locate_edits(edits: DataFrame, footprints: DataFrame, mapped: DataFrame, output: str, srid: int = STATE_PLANE) -> DataStreamWriter:
+def locate_edits(
+    edits: DataFrame, footprints: DataFrame, mapped: DataFrame, output: str, srid: int = STATE_PLANE
+) -> DataStreamWriter:
     """Append each distinct, importable edit with the place that it falls in to the stored table ``located``.
 
     The footprints are split into new and conflicting ones once, before the stream starts.

@@ -57,7 +57,9 @@ def _progress(arrivals: DataFrame) -> DataFrame:
     earliest = arrivals.groupBy("folder", "input").agg(F.min("delivered_at").alias("came_at"))
     ready = F.count("input") == INPUT_COUNT
     ready_at = F.when(ready, F.max(F.when(F.col("input").isNotNull(), F.col("came_at"))))
-    return earliest.groupBy("folder").agg(F.count("input").cast("int").alias("inputs"), ready.alias("ready"), ready_at.alias("ready_at"))
+    return earliest.groupBy("folder").agg(
+        F.count("input").cast("int").alias("inputs"), ready.alias("ready"), ready_at.alias("ready_at")
+    )
 
 
 def _load_completed(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
@@ -66,7 +68,9 @@ def _load_completed(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
         loaded = store.read("loads").select(folder_name("file_path").alias("folder"))
         open_folders = batch.select("folder").distinct().join(loaded, "folder", "left_anti")
         waiting = store.read("arrivals").unionByName(batch).join(open_folders, "folder", "left_semi")
-    completed = waiting.where(F.col("file_bytes").isNotNull()).join(_progress(waiting).where("ready"), "folder", "left_semi")
+    completed = waiting.where(F.col("file_bytes").isNotNull()).join(
+        _progress(waiting).where("ready"), "folder", "left_semi"
+    )
     files = checkpoint(files_from_table(completed))
     if "loads" in store and files.isEmpty():
         return {"arrivals": batch}
@@ -75,5 +79,7 @@ def _load_completed(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
         scan = scan_kind(files)
         return scan.records(), scan.report
 
-    (features, layer_report), (elements, map_report) = run_together(store.spark, [partial(load, scan_layers), partial(load, scan_extracts)])
+    (features, layer_report), (elements, map_report) = run_together(
+        store.spark, [partial(load, scan_layers), partial(load, scan_extracts)]
+    )
     return {"arrivals": batch, "features": features, "map_elements": elements, "loads": layer_report.union(map_report)}

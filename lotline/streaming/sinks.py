@@ -14,7 +14,7 @@ REVISIONS_BEFORE_COMPACTION = 64
 
 
 def run_available(*writers: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. To keep running instead, start a writer with any other trigger."""
+    """Process everything that has arrived, then stop. To keep running, start a writer with another trigger."""
     queries = [writer.trigger(availableNow=True).start() for writer in writers]
     try:
         for query in queries:
@@ -37,7 +37,9 @@ def keep_current(stream: DataFrame, output: str, name: str, keys: Sequence[str])
     def changes(batch: DataFrame, number: int, store: Store) -> dict:
         revised = batch.withColumn("_revision", F.lit(number).cast("long"))
         if name in store and len(store.folders(name)) >= REVISIONS_BEFORE_COMPACTION:
-            return {"replace": {name: pick_per_group(store.read(name).unionByName(revised), keys, ["_revision"], last=True)}}
+            return {
+                "replace": {name: pick_per_group(store.read(name).unionByName(revised), keys, ["_revision"], last=True)}
+            }
         return {"append": {name: revised}}
 
     return _commit_batches(stream, output, changes).outputMode("update")
@@ -48,11 +50,13 @@ def read_current(spark: SparkSession, output: str, name: str, keys: Sequence[str
     return pick_per_group(Store(spark, output).read(name), keys, ["_revision"], last=True).drop("_revision")
 
 
-def _commit_batches(stream: DataFrame, output: str, changes: Callable[[DataFrame, int, Store], dict]) -> DataStreamWriter:
+def _commit_batches(
+    stream: DataFrame, output: str, changes: Callable[[DataFrame, int, Store], dict]
+) -> DataStreamWriter:
     """The batch number is part of each commit, so a batch that Spark repeats after a stop is recognised."""
+    store = Store(stream.sparkSession, output)
 
     def write(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, output)
         if number > store.notes.get("last_batch", -1):
             store.commit(**changes(batch, number, store), notes={"last_batch": number})
         else:

@@ -1,11 +1,12 @@
 """Converted and exported graphs agree with converting one feature after another."""
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from functools import partial
 from itertools import groupby
 
 import pytest
 
+from lotline.operators.assembly import AREA_KEYS
 from lotline.queries import conversion, map_graph
 from lotline.queries.sql import plain_sql
 from tests.support.compare import assert_same_rows, database, examines, table_rows
@@ -28,9 +29,16 @@ def raw_map(data_dir):
     """Longitude, latitude, members and tags of the raw map's elements, by kind and id."""
     members = defaultdict(dict)
     for row in sorted(table_rows(data_dir, "map_members"), key=lambda row: row["seq_no"]):
-        members[row["parent_kind"], row["parent_id"]][row["seq_no"]] = (row["member_kind"], row["member_id"], row["member_role"] or "")
+        members[row["parent_kind"], row["parent_id"]][row["seq_no"]] = (
+            row["member_kind"],
+            row["member_id"],
+            row["member_role"] or "",
+        )
     keyed = {(row["kind"], row["element_id"]): row for row in table_rows(data_dir, "map_elements")}
-    return {key: (e["lon"], e["lat"], list(members[key].values()), {t["k"]: t["v"] for t in e["tags"]}) for key, e in keyed.items()}
+    return {
+        key: (e["lon"], e["lat"], list(members[key].values()), {t["k"]: t["v"] for t in e["tags"]})
+        for key, e in keyed.items()
+    }
 
 
 def model_of(features, start_id=0):
@@ -38,12 +46,20 @@ def model_of(features, start_id=0):
 
 
 def vertices_of(geom):
-    return [(i, j, k, p) for i, rings in enumerate(pieces_of(geom)) for j, ring in enumerate(rings) for k, p in enumerate(ring)]
+    return [
+        (i, j, k, p)
+        for i, rings in enumerate(pieces_of(geom))
+        for j, ring in enumerate(rings)
+        for k, p in enumerate(ring)
+    ]
 
 
 def trimmed_rows(data_dir, table):
     rows = sorted(table_rows(data_dir, table), key=lambda row: row["gid"])
-    return [(row["gid"], row["geom"], {k: "" if v is None else str(v).strip() for k, v in row.items() if k != "geom"}) for row in rows]
+    return [
+        (row["gid"], row["geom"], {k: "" if v is None else str(v).strip() for k, v in row.items() if k != "geom"})
+        for row in rows
+    ]
 
 
 @examines(conversion.reproject_layers)
@@ -67,7 +83,9 @@ def test_snapping(report, features):
         for *place, p in vertices_of(in_degrees(row["geom"])):
             if row["geom"]["pieces"][place[0]]["kind"] != "Point":
                 cells[rounded(p, 7)].append(((row["feature_id"], *place), [v / 1e9 for v in rounded(p, 9)]))
-    expected = [(*key, own[0][0][0], i == 0, len(own), *own[0][1]) for own in cells.values() for i, (key, _) in enumerate(own)]
+    expected = [
+        (*key, own[0][0][0], i == 0, len(own), *own[0][1]) for own in cells.values() for i, (key, _) in enumerate(own)
+    ]
     assert_same_rows(report, expected, NINE_DECIMALS)
 
 
@@ -79,13 +97,17 @@ def test_conversion(report, features):
 @examines(conversion.graph_way_nodes)
 def test_way_nodes(report, features):
     ways = {number: e for number, e in model_of(features).elements.items() if e["kind"] == "way"}
-    assert_same_rows(report, [(n, i, member[1], e["feature"]) for n, e in ways.items() for i, member in enumerate(e["members"])])
+    assert_same_rows(
+        report, [(n, i, member[1], e["feature"]) for n, e in ways.items() for i, member in enumerate(e["members"])]
+    )
 
 
 @examines(conversion.graph_relation_members)
 def test_relation_members(report, features):
     relations = {number: e for number, e in model_of(features).elements.items() if e["kind"] == "relation"}
-    assert_same_rows(report, [(n, i, *member, e["feature"]) for n, e in relations.items() for i, member in enumerate(e["members"])])
+    assert_same_rows(
+        report, [(n, i, *member, e["feature"]) for n, e in relations.items() for i, member in enumerate(e["members"])]
+    )
 
 
 @examines(conversion.export_with_continued_ids)
@@ -101,7 +123,8 @@ def test_continued_ids(report, features):
 @examines(conversion.export_with_translation_hooks)
 def test_translation_hooks(report, features):
     def tags(row):
-        return {key.lower(): value for key, value in default_tags(row["attrs"]).items() if value} | {"source:layer": row["layer"]}
+        filled = {key.lower(): value for key, value in default_tags(row["attrs"]).items() if value}
+        return filled | {"source:layer": row["layer"]}
 
     named = [row for row in features if row["layer"] != "ponds" and default_tags(row["attrs"]).get("NAME")]
     model = GraphModel([(row["feature_id"], row["geom"], tags(row)) for row in named])
@@ -118,13 +141,17 @@ def test_address_export(report, data_dir):
     def tags(field):
         street = [street_name(rules, field["st_dir"], field["st_name"], field["st_type"])]
         street += [rules["constant"][f"addr:{name}"] for name in ("city", "state", "country")]
-        number = None if field["addr_numbe"] == "0" else " ".join(filter(None, [field["addr_numbe"], field["addr_frac"]]))
+        number = None if field["addr_numbe"] == "0" else " ".join(
+            filter(None, [field["addr_numbe"], field["addr_frac"]])
+        )
         return dict(enumerate([number, street[0], field["zip_code"] or None, *street[1:]])) | (
             {} if field["st_name"] else dict.fromkeys([1, 3, 4, 5])
         )
 
     model = GraphModel([(gid, geom, tags(fields)) for gid, geom, fields in trimmed_rows(data_dir, "raw_addresses")])
-    assert_same_rows(report, [(n, *e["position"], *e["tags"].values()) for n, e in model.elements.items()], NINE_DECIMALS)
+    assert_same_rows(
+        report, [(n, *e["position"], *e["tags"].values()) for n, e in model.elements.items()], NINE_DECIMALS
+    )
 
 
 @examines(conversion.export_centerline_layer)
@@ -136,7 +163,9 @@ def test_centerline_export(report, data_dir):
         name = street_name(rules, field["dirpre"], field["feanme"], field["featype"], field["dirsuf"])
         return rules["constant"] | {"name": name, "note:blocknumber": field["block_num"]}
 
-    model = GraphModel([(gid, geom, tags(fields) | classes[gid]) for gid, geom, fields in trimmed_rows(data_dir, "centerlines")])
+    model = GraphModel(
+        [(gid, geom, tags(fields) | classes[gid]) for gid, geom, fields in trimmed_rows(data_dir, "centerlines")]
+    )
     ways = [(n, e["members"], tags_text(e["tags"])) for n, e in model.elements.items() if e["kind"] == "way"]
     assert_same_rows(report, [(n, refs[0][1], refs[-1][1], len(refs), text) for n, refs, text in ways])
 
@@ -155,6 +184,17 @@ def test_assembly(report, raw_map):
     def expected(key, polygons):
         tags, rings = raw_map[key][3], [ring for own in polygons for ring in own]
         counts = len(polygons), len(rings) - len(polygons), sum(map(len, rings)) - len(rings)
-        return *key, tags.get("building"), tags.get("addr:housenumber"), *counts, sum(describe(own)[1] for own in polygons)
+        return *key, tags.get("building"), tags.get("addr:housenumber"), *counts, sum(
+            describe(own)[1] for own in polygons
+        )
 
     assert_same_rows(report, [expected(*item) for item in assemble(raw_map).items()], tolerance=1e-4)
+
+
+@examines(map_graph.unassembled_map_areas)
+def test_every_area_is_either_assembled_or_reported(report, raw_map):
+    def is_area(kind, tags):
+        return tags.get("type") == "multipolygon" if kind == "relation" else kind == "way" and tags.keys() & AREA_KEYS
+
+    areas = {key for key, element in raw_map.items() if is_area(key[0], element[3])}
+    assert_same_rows(report.drop_columns("reason"), areas - assemble(raw_map).keys())

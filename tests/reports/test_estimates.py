@@ -39,7 +39,9 @@ def test_quantiles_are_within_half_a_percentile(report, data_dir):
     statement = f"""
         SELECT sum(piece_area) FILTER (ring_no = 0), sum(length), sum(vertices)
         FROM ({plain_sql("ring_measures")}) GROUP BY gid"""
-    values = dict(zip(["area", "perimeter", "vertices"], map(sorted, zip(*database(data_dir).sql(statement).fetchall()))))
+    values = dict(
+        zip(["area", "perimeter", "vertices"], map(sorted, zip(*database(data_dir).sql(statement).fetchall())))
+    )
     assert report.num_rows == 21
     for measure, percentile, n, estimate in rows_of(report):
         low, high = max(math.floor(n * (percentile - 0.5) / 100), 1), min(math.ceil(n * (percentile + 0.5) / 100), n)

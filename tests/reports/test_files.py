@@ -33,7 +33,9 @@ def sources(delivered):
 def records(sources):
     """Path, member, record number, attributes and geometry of every readable feature."""
     readable = {path: layers for path, layers in sources.items() if isinstance(layers, dict)}
-    return [(path, member, *record) for path, layers in readable.items() for member in layers for record in layers[member]]
+    return [
+        (path, member, *record) for path, layers in readable.items() for member in layers for record in layers[member]
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -89,7 +91,9 @@ def test_validation(report, delivered, sources, extracts):
 @examines(files.load_address_shapefiles)
 def test_address_shapefiles(report, records):
     rows = [record for record in records if record[0].endswith("/address.shp")]
-    assert_same_rows(report, [(path, n, *typed(a).values(), *summary(a, g)[1:3]) for path, _, n, a, g in rows], tolerance=0)
+    assert_same_rows(
+        report, [(path, n, *typed(a).values(), *summary(a, g)[1:3]) for path, _, n, a, g in rows], tolerance=0
+    )
 
 
 @examines(files.load_shapefile_geometry)
@@ -99,7 +103,9 @@ def test_shapefile_geometry(report, records):
         counts = pieces, len(rings_of(geom)) - pieces, len(points)
         return (geom["pieces"][0]["kind"], *counts, *bounds(points)) if points else (None, *counts, *[None] * 4)
 
-    assert_same_rows(report, [(path, n, 2248, *described(g)) for path, _, n, _, g in records if path.endswith(".shp")], 0)
+    assert_same_rows(
+        report, [(path, n, 2248, *described(g)) for path, _, n, _, g in records if path.endswith(".shp")], 0
+    )
 
 
 @examines(files.read_text_layers)
@@ -120,9 +126,13 @@ def test_field_discovery(report, sources):
     for path, layers in sources.items():
         for member, rows in layers.items() if isinstance(layers, dict) else ():
             for field in {field for _, attributes, _ in rows for field in attributes}:
-                lengths[PurePosixPath(member or path).stem, field].append([len(as_text(a).get(field, "")) for _, a, _ in rows])
+                lengths[PurePosixPath(member or path).stem, field].append(
+                    [len(as_text(a).get(field, "")) for _, a, _ in rows]
+                )
     values = {key: [size for own in per_file for size in own] for key, per_file in lengths.items()}
-    assert_same_rows(report, [(*key, len(lengths[key]), len(v), len(v) - v.count(0), max(v)) for key, v in values.items()])
+    assert_same_rows(
+        report, [(*key, len(lengths[key]), len(v), len(v) - v.count(0), max(v)) for key, v in values.items()]
+    )
 
 
 @examines(files.load_map_extracts)
@@ -141,12 +151,16 @@ def test_converting_each_file(report, sources):
         model = GraphModel([(n, geom, as_text(attributes)) for rows in layers.values() for n, attributes, geom in rows])
         return True, *model.counts(), model.last_id
 
-    assert_same_rows(report, [(p, *(outcome(read) if isinstance(read, dict) else [False] + [None] * 4)) for p, read in sources.items()])
+    assert_same_rows(
+        report,
+        [(p, *(outcome(read) if isinstance(read, dict) else [False] + [None] * 4)) for p, read in sources.items()],
+    )
 
 
 @examines(streams.stream_ingest_deliveries)
 def test_ingesting_deliveries(report, sources, data_dir):
-    needed = {f"{layer}.{suffix}" for layer in ("building", "address") for suffix in ("shp", "shx", "dbf", "prj")} | {"map.osm"}
+    needed = {f"{layer}.{suffix}" for layer in ("building", "address") for suffix in ("shp", "shx", "dbf", "prj")}
+    needed.add("map.osm")
     came = defaultdict(dict)
     for row in sorted(table_rows(data_dir, "source_files"), key=lambda row: row["delivered_at"]):
         folder, _, name = row["file_path"].rpartition("/")
@@ -158,7 +172,9 @@ def test_ingesting_deliveries(report, sources, data_dir):
         layers = [sources[f"{folder}/{layer}.shp"] for layer in ("building", "address")]
         return 9, True, max(times), *[len(read[""]) if isinstance(read, dict) else None for read in layers]
 
-    assert_same_rows(report, [(folder, *outcome(folder, [own[n] for n in needed & own.keys()])) for folder, own in came.items()])
+    assert_same_rows(
+        report, [(folder, *outcome(folder, [own[n] for n in needed & own.keys()])) for folder, own in came.items()]
+    )
 
 
 @examines(imports.import_from_tables)
@@ -179,13 +195,22 @@ def test_import_from_files(report, jts, sources, records, extracts, data_dir):
     def complete(path):
         folder = path.rpartition("/")[0]
         layers = [sources.get(f"{folder}/{name}.shp") for name in ("building", "address")]
-        return all(isinstance(read, dict) for read in layers) and {f"{folder}/map.osm", f"{folder}/map.osm.pbf"} & extracts.keys()
+        has_map = f"{folder}/map.osm" in extracts or f"{folder}/map.osm.pbf" in extracts
+        return has_map and all(isinstance(read, dict) for read in layers)
 
     elements = {e[:2]: e[2:] for path in reversed(extracts) if complete(path) for e in reversed(extracts[path])}
     mapped = [
-        {"building": elements[key][3].get("building"), "housenumber": elements[key][3].get("addr:housenumber"), "geom": multipolygon(*own)}
+        {
+            "building": elements[key][3].get("building"),
+            "housenumber": elements[key][3].get("addr:housenumber"),
+            "geom": multipolygon(*own),
+        }
         for key, own in assemble(elements).items()
     ]
     footprints = [g for path, _, _, _, g in records if path.endswith("/building.shp") and complete(path)]
-    addresses = [typed(a) | {"geom": g} for path, _, _, a, g in records if path.endswith("/address.shp") and complete(path)]
-    assert_same_rows(report.select(IMPORT_COLUMNS), imported(jts, footprints, addresses, mapped, rule_set(data_dir, "import")))
+    addresses = [
+        typed(a) | {"geom": g} for path, _, _, a, g in records if path.endswith("/address.shp") and complete(path)
+    ]
+    assert_same_rows(
+        report.select(IMPORT_COLUMNS), imported(jts, footprints, addresses, mapped, rule_set(data_dir, "import"))
+    )

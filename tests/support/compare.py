@@ -19,7 +19,10 @@ def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*[column.to_pylist() for column in result.columns])
-    return [tuple(v.replace(tzinfo=None) - v.utcoffset() if isinstance(v, datetime) and v.tzinfo else v for v in row) for row in result]
+    return [
+        tuple(v.replace(tzinfo=None) - v.utcoffset() if isinstance(v, datetime) and v.tzinfo else v for v in row)
+        for row in result
+    ]
 
 
 def table_rows(data_dir: str, name: str) -> list[dict]:
@@ -43,7 +46,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
 
     def alike(one: tuple, other: tuple) -> bool:
         pairs = zip(one, other, strict=True)
-        return all(a == b or isinstance(a, float) and b is not None and math.isclose(a, b, rel_tol=1e-13, abs_tol=tolerance) for a, b in pairs)
+        return all(
+            a == b or isinstance(a, float) and b is not None and math.isclose(a, b, rel_tol=1e-13, abs_tol=tolerance)
+            for a, b in pairs
+        )
 
     actual, expected = (sorted(rows_of(rows), key=order) for rows in (actual, expected))
     differing = [(a, b) for a, b in zip(actual, expected) if not alike(a, b)]

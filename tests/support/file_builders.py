@@ -14,7 +14,9 @@ PRJ = b'PROJCS["Feet",GEOGCS["NAD83",AUTHORITY["EPSG","4269"]],AUTHORITY["EPSG",
 POINT, LINE, POLYGON, MULTIPOINT, POINT_Z = 1, 3, 5, 8, 11
 
 
-def shapefile(stem: str, shape_type: int, shapes: list, fields=("ID",), rows=None, deleted=(), encoding="utf-8") -> dict:
+def shapefile(
+    stem: str, shape_type: int, shapes: list, fields=("ID",), rows=None, deleted=(), encoding="utf-8"
+) -> dict:
     """The four files of a layer by name. A shape is a list of rings, or None."""
     records = [struct.pack("<i", 0) if rings is None else _shape(shape_type, rings) for rings in shapes]
     offsets = accumulate((8 + len(record) for record in records), initial=100)

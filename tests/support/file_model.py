@@ -66,15 +66,22 @@ def _members(path: str, data: bytes) -> dict[str, bytes]:
 def _layer(name: str, files: dict[str, bytes]) -> list[tuple]:
     if name.endswith(".shp"):
         shx, dbf, cpg = files[name[:-3] + "shx"], files[name[:-3] + "dbf"], files.get(name[:-3] + "cpg", b"utf-8")
-        records = zip(_table(dbf, cpg.decode()), _shapes(files[name]), struct.iter_unpack(">2i", shx[100:]), strict=True)
+        records = zip(
+            _table(dbf, cpg.decode()), _shapes(files[name]), struct.iter_unpack(">2i", shx[100:]), strict=True
+        )
         return [(number, row, shape) for number, (row, shape, _) in enumerate(records, start=1) if row is not None]
     if name.endswith(".geojson"):
         features = [(one["properties"], one["geometry"]) for one in json.loads(files[name])["features"]]
-        return [(i, values, shape and geometry(shape["type"], _pieces(shape), 4326)) for i, (values, shape) in enumerate(features, 1)]
+        return [
+            (i, values, shape and geometry(shape["type"], _pieces(shape), 4326))
+            for i, (values, shape) in enumerate(features, 1)
+        ]
     results = []
     for number, row in enumerate(csv.DictReader(io.StringIO(files[name].decode(), newline="")), start=1):
         position = row.pop("lon"), row.pop("lat")
-        results.append((number, row, point(*position, 4326) if all(re.fullmatch(r"-?[\d.]+", v) for v in position) else None))
+        results.append(
+            (number, row, point(*position, 4326) if all(re.fullmatch(r"-?[\d.]+", v) for v in position) else None)
+        )
     return results
 
 
@@ -94,7 +101,9 @@ def _table(dbf: bytes, encoding: str):
     layout = "c" + "".join(f"{width}s" for _, width in fields)
     for number in range(count):
         flag, *values = struct.unpack_from(layout, dbf, header_size + number * row_size)
-        row = {name.rstrip(b"\0").decode(): value.decode(encoding).strip(" ") for (name, _), value in zip(fields, values)}
+        row = {
+            name.rstrip(b"\0").decode(): value.decode(encoding).strip(" ") for (name, _), value in zip(fields, values)
+        }
         yield None if flag == b"*" else row
 
 

@@ -26,13 +26,20 @@ def street_name(rules, direction: str, name: str, street_type: str, trailing: st
     while rest:
         source = max((text for text in rules["name_fix"] if rest.startswith(text)), key=len, default=rest[0])
         fixed, rest = fixed + rules["name_fix"].get(source, source), rest[len(source) :]
-    words = [rules["direction"].get(direction), fixed, rules["street_type"].get(street_type), rules["direction"].get(trailing)]
+    words = [
+        rules["direction"].get(direction),
+        fixed,
+        rules["street_type"].get(street_type),
+        rules["direction"].get(trailing),
+    ]
     return " ".join(filter(None, words))
 
 
 def assemble(elements: dict) -> dict[tuple, list]:
     """The polygons of each area, for ``(lon, lat, members, tags)`` by kind and id."""
-    places = {key[1]: degrees_to_mercator(*e[:2]) for key, e in elements.items() if key[0] == "node" and None not in e[:2]}
+    places = {
+        key[1]: degrees_to_mercator(*e[:2]) for key, e in elements.items() if key[0] == "node" and None not in e[:2]
+    }
     lines = {key[1]: [ref for ref, _ in groupby(m[1] for m in e[2])] for key, e in elements.items() if key[0] == "way"}
     lines = {number: refs for number, refs in lines.items() if refs and all(ref in places for ref in refs)}
     areas = {}
@@ -51,7 +58,9 @@ def assemble(elements: dict) -> dict[tuple, list]:
                 ring = ring + (part if part[0] == ring[-1] else part[::-1])[1:]
             rings.append([places[ref] for ref in ring])
         if min(map(len, rings)) >= 4:
-            around = [[other for other in rings if other is not ring and covers(polygon(other), ring[0])] for ring in rings]
+            around = [
+                [other for other in rings if other is not ring and covers(polygon(other), ring[0])] for ring in rings
+            ]
             areas[kind, number] = [
                 [shell] + [ring for ring, outer in zip(rings, around) if shell in outer and len(outer) == len(own) + 1]
                 for shell, own in zip(rings, around)
@@ -74,7 +83,9 @@ def imported(jts, footprints: list, addresses: list[dict], mapped: list[dict], r
     conflicting = {i for i, j in near if meet(projected.geoms[i], existing.geoms[existing.keys[j]])}
 
     kept = [row for row in addresses if _is_kept(row) and rings_of(row["geom"])]
-    in_faces, in_mapped = _met(city, [row["geom"] for row in kept]), _met(existing, [on_map(row["geom"]) for row in kept])
+    in_faces, in_mapped = _met(city, [row["geom"] for row in kept]), _met(
+        existing, [on_map(row["geom"]) for row in kept]
+    )
     tenants = defaultdict(dict)
     for row, met in zip(kept, in_faces):
         for face in met - conflicting:
@@ -86,11 +97,14 @@ def imported(jts, footprints: list, addresses: list[dict], mapped: list[dict], r
     for row, met, buildings in zip(kept, in_faces, in_mapped):
         if met - conflicting:
             dataset = "shared_addresses" if id(row) in shared else None
+        elif any(mapped[i]["housenumber"] for i in buildings):
+            dataset = None
         else:
-            dataset = None if any(mapped[i]["housenumber"] for i in buildings) else "for_existing" if met or buildings else "empty_lot"
+            dataset = "for_existing" if met or buildings else "empty_lot"
         results[dataset, *rings_of(row["geom"])[0]] = (dataset, "node", None, *_tags(row, rules), *_corner(row["geom"]))
     for i, geom in city.geoms.items():
-        dataset, kind = "conflicting_buildings" if i in conflicting else "new_buildings", "relation" if faces[i][1:] else "way"
+        dataset = "conflicting_buildings" if i in conflicting else "new_buildings"
+        kind = "relation" if len(faces[i]) > 1 else "way"
         results[i] = (dataset, kind, "yes", *_tags(takes.get(i, {}), rules), *_corner(geom))
     return [row for row in results.values() if row[0] and any(row[2:6])]
 
@@ -110,7 +124,9 @@ def _met(layer: LayerModel, geoms: list[dict]) -> list[set]:
 
 
 def _tags(row: dict, rules) -> tuple:
-    number, fraction, direction, name, street_type, code = (str(row.get(field) or "").strip() for field in ADDRESS_FIELDS)
+    number, fraction, direction, name, street_type, code = (
+        str(row.get(field) or "").strip() for field in ADDRESS_FIELDS
+    )
     street = street_name(rules, direction, name, street_type) if name else None
     return f"{number} {fraction}".strip() if number else None, street, code or None
 

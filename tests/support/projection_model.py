@@ -1,4 +1,4 @@
-"""The state plane and Mercator systems by Snyder's iterative formulas, which share no code with the library's series."""
+"""The state plane and Mercator systems by Snyder's iterative formulas, where the library uses series."""
 
 from math import atan, atan2, cos, degrees, exp, hypot, log, pi, radians, sin, sqrt, tan
 

@@ -38,4 +38,6 @@ def test_import_leaves_out_districts_that_are_not_whole(spark, tmp_path):
     left_out = Store(spark, str(tmp_path / "out")).read("left_out_folders").select("folder", "input", "status")
     assert_same_rows(left_out, [("no map", "map", "missing"), ("cut", "map", "corrupt")])
     elements = [element for path in tmp_path.glob("out/osm/*/*/*.osm") for element in read_xml(path.read_bytes())]
-    assert [tags for *_, tags in elements if tags] == [{"building": "yes", "addr:housenumber": "1", "addr:street": "Elm Street"}]
+    assert [tags for *_, tags in elements if tags] == [
+        {"building": "yes", "addr:housenumber": "1", "addr:street": "Elm Street"}
+    ]

@@ -24,7 +24,13 @@ def test_fates_and_attachments(spark):
     assert_same_rows(fates, [(row["gid"], fate, taker) for row, fate, taker in ADDRESSES])
     assert_same_rows(
         conflation.buildings(footprints).select("gid", "conflicting", "points", "addresses", "address_gid"),
-        [(1, False, 2, 1, 1), (2, False, 3, 2, None), (3, False, 1, 1, 6), (4, True, 0, 0, None), (5, False, 0, 0, None)],
+        [
+            (1, False, 2, 1, 1),
+            (2, False, 3, 2, None),
+            (3, False, 1, 1, 6),
+            (4, True, 0, 0, None),
+            (5, False, 0, 0, None),
+        ],
     )
 
 

@@ -13,7 +13,9 @@ from tests.support.shapes import frame
 
 def flat_tables(spark, elements):
     """``(kind, id, position, members, tags)`` as the two flat tables, with every row delivered twice."""
-    element_rows = [(number, kind, *(position or (None, None)), list(tags.items())) for kind, number, position, _, tags in elements]
+    element_rows = [
+        (number, kind, *(position or (None, None)), list(tags.items())) for kind, number, position, _, tags in elements
+    ]
     member_rows = [(e[1], e[0], place, ref, kind, None) for e in elements for place, (kind, ref) in enumerate(e[3])]
     return (
         distinct_elements(frame(spark, "map_elements", element_rows * 2)),
@@ -44,9 +46,19 @@ def test_assembly(spark):
         way(9, 33, 63, 66, 33),
         way(10, 21, 0, 12, 21),
     ]
-    parts = {1: [9, 6, 8, 5, 7, 5, ("node", 500)], 2: [5, 6], 3: [8, 55], 4: [], 5: [5, 6, 7, 10], 6: [1, 5, 6, 7], 7: [4]}
+    parts = {
+        1: [9, 6, 8, 5, 7, 5, ("node", 500)],
+        2: [5, 6],
+        3: [8, 55],
+        4: [],
+        5: [5, 6, 7, 10],
+        6: [1, 5, 6, 7],
+        7: [4],
+    }
     relations = [relation(number, *members, type="multipolygon") for number, members in parts.items()]
-    polygons, unassembled = assemble_polygons(as_graph(*flat_tables(spark, [*nodes, *ways, *relations, relation(8, 8)])))
+    polygons, unassembled = assemble_polygons(
+        as_graph(*flat_tables(spark, [*nodes, *ways, *relations, relation(8, 8)]))
+    )
 
     geom = F.col("geom")
     described = polygons.select("kind", "id", G.piece_count(geom), G.hole_count(geom), G.vertex_count(geom))
@@ -63,7 +75,9 @@ def test_merging_nodes(spark):
         ("node", 4, None, [], {}),
         ("node", 5, None, [], {}),
     ]
-    graph, moved = merge_nodes(*flat_tables(spark, [*nodes, way(3, 3, 2, 9, 9, 1), relation(1, ("node", 2), ("node", 3), 3)]))
+    graph, moved = merge_nodes(
+        *flat_tables(spark, [*nodes, way(3, 3, 2, 9, 9, 1), relation(1, ("node", 2), ("node", 3), 3)])
+    )
     assert_same_rows(moved, [(2, 1), (3, 1)])
     assert_same_rows(
         graph.select("kind", "id", "merged", members_as_text(), tags_as_text(F.col("tags"))),
@@ -80,6 +94,8 @@ def test_merging_nodes(spark):
 def test_incompleteness_passes_up_through_any_depth_but_cycles_are_harmless(spark):
     chain = [relation(n, ("relation", n + 1)) for n in range(100, 400)] + [relation(400, 2)]
     cycle = [relation(1, ("relation", 2), 1), relation(2, ("relation", 1)), relation(3)]
-    result = check_references(*flat_tables(spark, [("node", 1, None, [], {}), way(1, 1, 1), way(2, 1, 2), *chain, *cycle]))
+    result = check_references(
+        *flat_tables(spark, [("node", 1, None, [], {}), way(1, 1, 1), way(2, 1, 2), *chain, *cycle])
+    )
     assert_same_rows(result.where("complete").select("kind", "id"), [("way", 1), *[("relation", n) for n in (1, 2, 3)]])
     assert_same_rows(result.where("missing > 0").select("kind", "id", "members", "missing"), [("way", 2, 2, 1)])

@@ -71,7 +71,10 @@ def test_random_shapes_agree_with_jts(jts, geom):
     assert (find_defect(geom) is None) == valid
     if not valid:
         assert may_be_invalid(pa.array([None, geom, point(0, 0)])).tolist() == [False, True, False]
-        for result, model in ((repaired(geom), jts.even_depth_region), (even_odd_if_invalid(geom), jts.even_odd_region)):
+        for result, model in (
+            (repaired(geom), jts.even_depth_region),
+            (even_odd_if_invalid(geom), jts.even_odd_region),
+        ):
             assert jts.is_valid(result)
             assert_same_rows(map(describe, pieces_of(result)), map(describe, model(geom)))
 

@@ -43,7 +43,11 @@ def eager_to_split(spark):
 
 def test_components_that_span_many_tasks(spark):
     nodes = random.Random(1).sample(range(-5000, 5000), 400)
-    links = [*pairwise(nodes[:250]), *[(nodes[250], leaf) for leaf in nodes[250:380]], *zip(nodes[380::2], nodes[381::2])]
+    links = [
+        *pairwise(nodes[:250]),
+        *[(nodes[250], leaf) for leaf in nodes[250:380]],
+        *zip(nodes[380::2], nodes[381::2]),
+    ]
     labels = dict(rows_of(connected_components(frame(spark, "src long, dst long", links * 2), links_per_task=60)))
     assert {node: {other for other in nodes if labels[other] == labels[node]} for node in nodes} == groups(nodes, links)
 
@@ -85,7 +89,9 @@ def test_a_hot_group_is_spread_over_tasks(eager_to_split):
 
 
 def test_hot_keys_and_crowded_cells_are_split_at_run_time(eager_to_split):
-    rows = eager_to_split.range(40_000).selectExpr("xxhash64(id) AS payload", "IF(id % 20 = 0, id, 1) * 1d AS x", "1d AS y")
+    rows = eager_to_split.range(40_000).selectExpr(
+        "xxhash64(id) AS payload", "IF(id % 20 = 0, id, 1) * 1d AS x", "1d AS y"
+    )
     assert "skew=true" in final_plan(lookup(rows, rows.groupBy("x").count(), ["x"]))
     assert "skew=true" in final_plan(points_in_shapes(rows, footprints(eager_to_split, polygon(box(0, 0, 2, 2)))))
 

@@ -14,7 +14,18 @@ from lotline.operators.streets import nearest_line
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.layer_model import LayerModel
 from tests.support.planar_model import box_pairs, covers, touches
-from tests.support.shapes import box, closed, footprints, frame, line, multipolygon, pieces_of, point, polygon, scribbles
+from tests.support.shapes import (
+    box,
+    closed,
+    footprints,
+    frame,
+    line,
+    multipolygon,
+    pieces_of,
+    point,
+    polygon,
+    scribbles,
+)
 
 
 def gear(x, y, radius, teeth):
@@ -34,7 +45,9 @@ def test_each_pair_of_boxes_comes_once_on_any_grid(spark, sizes):
     rng = random.Random(2)
     corners = [(rng.randint(-99, 99), rng.randint(-99, 99), rng.choice([0, 1, 1, 2, 8, 64, 300])) for _ in range(150)]
     boxes = [(x, y, x + side, y + rng.randint(0, side)) for x, y, side in corners]
-    rows = frame(spark, "n int, xmin double, ymin double, xmax double, ymax double", [(n, *b) for n, b in enumerate(boxes)])
+    rows = frame(
+        spark, "n int, xmin double, ymin double, xmax double, ymax double", [(n, *b) for n, b in enumerate(boxes)]
+    )
     sized = Boxes.measure(rows) if sizes is None else Boxes(rows, sizes)
     assert_same_rows(box_join(sized, Boxes.checkpoint(rows)).select("a.n", "b.n"), box_pairs(boxes, boxes))
 
@@ -74,15 +87,24 @@ def test_repeated_rows_and_pieces_do_not_cancel_out(spark):
 
 @pytest.mark.parametrize("row_limit", [0, 1000])
 def test_groups_unite_alike_in_one_row_and_across_the_cluster(spark, jts, row_limit):
-    squares = [(1, box(0, 0, 4, 4)), (1, box(0, 0, 4, 4)), (1, box(2, 2, 6, 6)), (2, box(1, 1, 3, 3)), (2, box(9, 0, 10, 1))]
+    squares = [
+        (1, box(0, 0, 4, 4)),
+        (1, box(0, 0, 4, 4)),
+        (1, box(2, 2, 6, 6)),
+        (2, box(1, 1, 3, 3)),
+        (2, box(9, 0, 10, 1)),
+    ]
     table = frame(spark, "buildings", [(gid, polygon(ring)) for gid, ring in squares] + [(3, None)])
     united = rows_of(unite_groups(table, "gid", 2248, row_limit))
-    assert [sum(jts.shape(pieces_of(geom)).getArea() for own, geom in united if own == gid) for gid in (1, 2)] == [28, 5]
+    areas = [sum(jts.shape(pieces_of(geom)).getArea() for own, geom in united if own == gid) for gid in (1, 2)]
+    assert areas == [28, 5]
 
 
 def test_nearest_line_is_inclusive_and_ties_go_to_the_lowest_gid(spark):
     lines = footprints(spark, line((0, 10.0000005), (9, 10.0000005)), line((0, 0), (0, 0), (9, 0)), None)
-    points = frame(spark, "gid long, x double, y double", [(1, 4.0, 5.0), (2, -3.0, -4.0), (3, 4.0, -6.0), (4, 4.0, -6.1)])
+    points = frame(
+        spark, "gid long, x double, y double", [(1, 4.0, 5.0), (2, -3.0, -4.0), (3, 4.0, -6.0), (4, 4.0, -6.1)]
+    )
     nearest = nearest_line(points, lines.withColumnRenamed("gid", "line_gid"), radius=6.0)
     assert_same_rows(nearest, [(1, 1, 5.0000005), (2, 2, 5.0), (3, 2, 6.0)], tolerance=1e-9)
 

@@ -46,7 +46,9 @@ def lines_of(table) -> list:
 
 
 def as_lines(spark, *lines):
-    return frame(spark, f"points {G.RING_TYPE}, is_ring boolean", [(points, points[0] == points[-1]) for points in lines])
+    return frame(
+        spark, f"points {G.RING_TYPE}, is_ring boolean", [(points, points[0] == points[-1]) for points in lines]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -91,7 +93,8 @@ def test_rounded_crossings_leave_no_new_crossings(spark):
 
 
 def test_simplification_keeps_clear_of_other_chains(spark):
-    free, over_island, island = [(0, 20), (5, 21), (10, 20)], [(0, 0), (5, 1.5), (10, 0)], closed((4, 0.2), (6, 0.2), (5, 1))
+    free, over_island = [(0, 20), (5, 21), (10, 20)], [(0, 0), (5, 1.5), (10, 0)]
+    island = closed((4, 0.2), (6, 0.2), (5, 1))
     lens = [(20, 0), (25, 0.5), (30, 0)], [(20, 0), (25, -1), (30, 0)]
     onto_an_end, stub = [(40, 0), (45, 1), (50, 0)], [(45, -9), (45, 0)]
     hook = [(60, 0), (65, 1.9), (70, 0), (70, -9), (65, -9), (65, 1)]
@@ -102,9 +105,16 @@ def test_simplification_keeps_clear_of_other_chains(spark):
 
 
 def test_a_face_stays_only_if_one_connected_cover_holds_more_than_half(spark):
-    covers = {"exactly half": [(0, 5)], "split": [(0, 3), (7, 10)], "joined": [(0, 3), (3, 6)], "twice": [(0, 4), (1, 4)]}
+    covers = {
+        "exactly half": [(0, 5)],
+        "split": [(0, 3), (7, 10)],
+        "joined": [(0, 3), (3, 6)],
+        "twice": [(0, 4), (1, 4)],
+    }
     rows = {name: 20 * n for n, name in enumerate(covers)}
-    faces = frame(spark, f"face string, geom {G.GEOMETRY_TYPE}", [(n, polygon(box(0, y, 10, y + 10))) for n, y in rows.items()])
+    faces = frame(
+        spark, f"face string, geom {G.GEOMETRY_TYPE}", [(n, polygon(box(0, y, 10, y + 10))) for n, y in rows.items()]
+    )
     cover = footprints(spark, *[polygon(box(a, y, b, y + 10)) for name, y in rows.items() for a, b in covers[name]])
     assert rows_of(drop_courtyards(faces, cover).select("face")) == [("joined",)]
 

@@ -59,7 +59,9 @@ def test_a_refreshed_conflation_equals_a_full_run_and_repeating_it_changes_nothi
         + [("shared_addresses", gid, "added") for gid in (4, 6, 20)],
     )
     rerun = store_conflation(outlines, refresh.current_rows(store), mapped, str(tmp_path / "rerun"))
-    assert rows_of(read_members(store).orderBy("dataset", "gid")) == rows_of(read_members(rerun).orderBy("dataset", "gid"))
+    assert rows_of(read_members(store).orderBy("dataset", "gid")) == rows_of(
+        read_members(rerun).orderBy("dataset", "gid")
+    )
     assert refresh.refresh_conflation(store, edits).count() == 0
     assert store.version == 2
 
@@ -93,7 +95,12 @@ def test_state_and_activity_survive_a_restart_and_a_repeated_batch(spark, tmp_pa
 
     assert_same_rows(
         addresses.read_address_state(spark, state).select("gid", "edits", "last_edit_id", "deleted", "st_name", "x"),
-        [(1, 2, 3, True, None, None), (2, 2, 5, False, "OAK", None), (7, 1, 6, False, "ELM", 1), (8, 1, 7, True, None, None)],
+        [
+            (1, 2, 3, True, None, None),
+            (2, 2, 5, False, "OAK", None),
+            (7, 1, 6, False, "ELM", 1),
+            (8, 1, 7, True, None, None),
+        ],
     )
     assert_same_rows(
         addresses.read_edit_activity(spark, activity),
@@ -121,9 +128,14 @@ def test_a_district_is_held_back_until_complete_and_then_loaded_once(spark, tmp_
         return sorted(rows_of(deliveries.read_districts(spark, output)))
 
     output = str(tmp_path / "districts")
-    layers = build.shapefile("a/building", build.POLYGON, [None] * 3, deleted=[2]) | build.address_shapefile("a/address", [])
+    layers = build.shapefile(
+        "a/building", build.POLYGON, [None] * 3, deleted=[2]
+    ) | build.address_shapefile("a/address", [])
     layers["a/address.dbf"] = b""
-    assert run(1, layers | {"b/c/notes.txt": b""}) == [("a", 8, False, None, None, None), ("b/c", 0, False, None, None, None)]
+    assert run(1, layers | {"b/c/notes.txt": b""}) == [
+        ("a", 8, False, None, None, None),
+        ("b/c", 0, False, None, None, None),
+    ]
     assert run(9, {"a/map.osm": build.osm_xml([])})[0] == ("a", 9, True, datetime(2024, 3, 1, 9), 2, None)
     assert run(5, {"a/map.osm.pbf": build.osm_pbf([])})[0] == ("a", 9, True, datetime(2024, 3, 1, 5), 2, None)
     assert Store(spark, output).read("features").count() == 2
