@@ -24,6 +24,11 @@ def computed_once(**columns: Column) -> Column:
     return F.inline_outer(F.array(record(**columns)))
 
 
+def once(*columns: str) -> str:
+    """``computed_once`` for SQL text of the form ``<expression> AS <name>``."""
+    return f"inline(array(struct({', '.join(columns)})))"
+
+
 def record(**fields: Column) -> Column:
     """A struct with the given field names."""
     return F.struct(*[value.alias(name) for name, value in fields.items()])

@@ -17,16 +17,9 @@ from lotline.functions.columns import computed_once
 from lotline.functions.projection import STATE_PLANE, WEB_MERCATOR, reproject, reproject_vertex
 from lotline.functions.rules import EXCLUDED_SOURCES
 from lotline.functions.tags import ADDRESS_FIELDS, KEPT, address_verdict
-from lotline.operators.skew import lookup
-from lotline.operators.spatial_join import (
-    checkpoint_shapes,
-    distinct_shapes,
-    drop_repeats,
-    meeting_pairs,
-    points_in_shapes,
-    require_srids,
-    shape_key,
-)
+from lotline.operators.shapes import distinct_shapes, drop_repeats, require_srids, with_shape_facts
+from lotline.operators.slabs import checkpoint_shapes
+from lotline.operators.spatial_join import meeting_pairs, points_in_shapes
 from lotline.runtime import checkpoint, run_together
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, require_columns
 
@@ -83,11 +76,6 @@ def points_on_map(addresses: DataFrame, columns: Sequence[str] = ("gid",), srid:
     return located.select(*columns, F.inline(F.array(reproject_vertex("_point", srid, WEB_MERCATOR))))
 
 
-def with_shape_facts(footprints: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:
-    """Hand facts that were worked out per ``shape`` to every copy of that shape."""
-    return lookup(footprints.withColumn("shape", shape_key(F.col("geom"))), facts, ["shape"], how)
-
-
 def classify_shapes(shapes: DataFrame, existing: DataFrame) -> DataFrame:
     """``footprint_shapes`` flagged ``conflicting`` where they meet one of the ``mapped_buildings``."""
     met = meeting_pairs(on_map(shapes, "shape"), existing.select("geom"))

@@ -12,7 +12,8 @@ from lotline.kernels.batches import as_points, value_function
 from lotline.kernels.planar import simple_loops
 from lotline.operators.noding import edges_as_lines, planar_edges
 from lotline.operators.paths import PLACE, join_fragments, near_together
-from lotline.operators.spatial_join import checkpoint_shapes, points_in_shapes
+from lotline.operators.slabs import checkpoint_shapes
+from lotline.operators.spatial_join import points_in_shapes
 from lotline.runtime import checkpoint
 
 

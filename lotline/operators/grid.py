@@ -32,9 +32,9 @@ _SIZES = range(-31, 32)
 _MEET_IN_THIS_CELL = """
     a._key = b._key
     AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax
-    AND greatest(a._own_cell, b._own_cell) = a._cell
-    AND floor(greatest(a.xmin, b.xmin) / a._cell) = a._column
-    AND floor(greatest(a.ymin, b.ymin) / a._cell) = a._row
+    AND (a._on_own_grid OR b._on_own_grid)
+    AND (a._first_column OR b._first_column)
+    AND (a._first_row OR b._first_row)
 """
 
 
@@ -124,5 +124,11 @@ def _in_cells(boxes: DataFrame, own_grids: list[int], other_grids: list[int]) ->
         .where(f"_cell = _own_cell OR _cell > _own_cell AND _cell IN ({other_cells})")
         .selectExpr("*", "explode(sequence(floor(xmin / _cell), floor(xmax / _cell))) AS _column")
         .selectExpr("*", "explode(sequence(floor(ymin / _cell), floor(ymax / _cell))) AS _row")
-        .selectExpr("*", "xxhash64(_cell, _column, _row) AS _key")
+        .selectExpr(
+            "*",
+            "xxhash64(_cell, _column, _row) AS _key",
+            "_cell = _own_cell AS _on_own_grid",
+            "_column = floor(xmin / _cell) AS _first_column",
+            "_row = floor(ymin / _cell) AS _first_row",
+        )
     )

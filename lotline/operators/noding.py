@@ -17,7 +17,7 @@ from lotline.operators.grid import Boxes, box_join
 from lotline.operators.skew import lookup
 from lotline.runtime import checkpoint_counting
 
-_MAX_PASSES = 8
+_MAX_PASSES = 20
 
 # Distances relative to the coordinates' magnitude: a few times the most that rounding moves a crossing
 # point, and the spacing below which crossings on one segment may have been put out of order by it.

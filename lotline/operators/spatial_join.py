@@ -3,30 +3,19 @@
 Two shapes *meet* if they share a point, so touching counts. A polygon stands for its outline and its
 even-odd interior, which gives invalid polygons a meaning too. Null and empty shapes meet nothing.
 
-Shapes are joined as *slabs*: a piece with few vertices is one slab, and a detailed one is cut into
-horizontal bands that hold only the stretches reaching into them. A band is enough to answer every
-question about its own heights, so a county outline costs each address a few dozen segments.
-
-The segments of candidate slabs are exploded and tested as flat rows, so the loops over them are
-generated code. Both sides carry their other columns along, so those must have different names.
+Shapes are joined as slabs, whose segments are exploded and tested as flat rows, so the loops over them
+are generated code. Both sides carry their other columns along, so those must have different names.
 """
 
-import json
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions import geometry as G
-from lotline.functions.columns import fingerprint, let
-from lotline.functions.projection import EPSG_SYSTEMS, CoordinateSystemError
+from lotline.functions.columns import once
 from lotline.functions.segments import Segment
-from lotline.operators.grid import Boxes, Sizes, box_join
-from lotline.runtime import checkpoint_with
-
-_MAX_UNCUT_VERTICES = 128
-_SIZES_HINT = "box_sizes"
+from lotline.operators.grid import Boxes, box_join
+from lotline.operators.slabs import piece_slabs, ring_slabs
 
 _A, _B = Segment.named("a_"), Segment.named("b_")
 
@@ -57,7 +46,7 @@ def meeting_pairs(left: DataFrame, right: DataFrame, where: Column | None = None
         crossed = f"{side}_index = 0 AND {other_side}.is_area AND {in_both_bands} AND {other.crosses_ray(*own.ends[0])}"
         return f"IF({crossed}, xxhash64(_pair, '{side}', {side}_run_no), 0)"
 
-    candidates = _candidates(box_join(_piece_slabs(left), _piece_slabs(right)), where)
+    candidates = _candidates(box_join(piece_slabs(left), piece_slabs(right)), where)
     steps = _segment_pairs(candidates)
     rays = f"{ray_from_start('a', _A, 'b', _B)} ^ {ray_from_start('b', _B, 'a', _A)}"
     return _touching_or_inside(steps, _carried(left, right), _A.meets(_B), rays).drop("on_outline")
@@ -68,7 +57,7 @@ def points_in_shapes(points: DataFrame, shapes: DataFrame, on: Sequence[str] = (
 
     Only rows that agree in ``on`` are compared. ``on_outline`` tells whether the point is exactly on a ring.
     """
-    steps = _with_segments(_candidates(box_join(Boxes.of_points(points), _piece_slabs(shapes), on)), "b")
+    steps = _with_segments(_candidates(box_join(Boxes.of_points(points), piece_slabs(shapes), on)), "b")
     ray = f"IF(b.is_area AND {_B.crosses_ray('a.x', 'a.y')}, xxhash64(_pair), 0)"
     return _touching_or_inside(steps, _carried(points, shapes, on), _B.holds("a.x", "a.y"), ray)
 
@@ -80,7 +69,7 @@ def overlap_areas(left: DataFrame, right: DataFrame, where: Column | None = None
     distances between their edges, so their common area is a signed sum of the areas between edges.
     """
     carried = _carried(left, right)
-    candidates = box_join(_ring_slabs(left), _ring_slabs(right))
+    candidates = box_join(ring_slabs(left), ring_slabs(right))
     if where is not None:
         candidates = candidates.where(where)
     steps = _segment_pairs(candidates)
@@ -102,69 +91,13 @@ def overlap_areas(left: DataFrame, right: DataFrame, where: Column | None = None
     return strips.groupBy(*strips.columns[: len(carried)]).agg(area)
 
 
-def checkpoint_shapes(features: DataFrame, *other_geometries: str) -> DataFrame:
-    """Checkpoint features, and note the sizes of their shapes on ``geom`` so that joins need no pass to find them."""
-    names, extent = ["geom", *other_geometries], "array_max({0}.{1}) - array_min({0}.{1})"
-    points = {f"_{name}": G.vertices(F.col(name)) for name in names}
-    sizes = {name: Sizes.aggregate(*[extent.format(f"_{name}", axis) for axis in "xy"]) for name in names}
-    saved, measured = checkpoint_with(features.withColumns(points), drop=list(points), **sizes)
-    for name in names:
-        saved = saved.withMetadata(name, {_SIZES_HINT: json.dumps(measured[name] or ())})
-    return saved
-
-
-def shape_key(geom: Column) -> Column:
-    """A key that exact copies of a geometry share."""
-    return fingerprint(geom["pieces"], F.size(G.rings(geom)))
-
-
-def drop_repeats(features: DataFrame) -> DataFrame:
-    """Keep one of each set of rows that are equal in ``geom`` and in every other column."""
-    others = [name for name in features.columns if name != "geom"]
-    return features.withColumn("_shape", shape_key(F.col("geom"))).dropDuplicates(["_shape", *others]).drop("_shape")
-
-
-def distinct_shapes(features: DataFrame, key: str = "gid") -> DataFrame:
-    """One row per distinct non-empty ``geom``: its ``shape`` key, ``first_gid``, ``last_gid`` and ``copies``.
-
-    Spatial work runs on these rows, so a pile of copies costs no more than one of them.
-    """
-    geom = F.col("geom")
-    return (
-        features.where(G.has_shape(geom))
-        .groupBy(shape_key(geom).alias("shape"))
-        .agg(
-            F.min(key).alias("first_gid"),
-            F.max(key).alias("last_gid"),
-            F.count("*").alias("copies"),
-            F.any_value(geom).alias("geom"),
-        )
-    )
-
-
-def require_srids(inputs: Mapping[str, tuple[DataFrame, int]]) -> None:
-    """Fail if a shape in one of the named tables declares another coordinate system than the given one."""
-    offenders = []
-    for name, (table, srid) in inputs.items():
-        aliases = [code for code, system in EPSG_SYSTEMS.items() if system == EPSG_SYSTEMS.get(srid)]
-        wrong = table.where(~F.col("geom.srid").isin(srid, *aliases))
-        offenders.append(
-            wrong.select(F.lit(name).alias("name"), F.col("geom.srid").alias("found"), F.lit(srid).alias("srid"))
-        )
-    examples = reduce(DataFrame.union, offenders).groupBy("name", "srid").agg(F.min("found")).collect()
-    if examples:
-        raise CoordinateSystemError(
-            "; ".join(f"{name} must be in {srid}, not {found}" for name, srid, found in examples)
-        )
-
-
 def _carried(left: DataFrame, right: DataFrame, on: Sequence[str] = ()) -> list[str]:
     from_left = [f"a.`{name}`" for name in left.columns if name != "geom"]
     return from_left + [f"b.`{name}`" for name in right.columns if name != "geom" and name not in on]
 
 
 def _candidates(slab_pairs: DataFrame, where: Column | None = None) -> DataFrame:
-    """Tell the pairs of slabs apart by ``_pair``, whose values never outlive the task that makes them."""
+    """Tell the pairs of slabs apart by ``_pair``, whose values matter only within the task that makes them."""
     if where is not None:
         slab_pairs = slab_pairs.where(where)
     return slab_pairs.withColumn("_pair", F.monotonically_increasing_id())
@@ -175,8 +108,8 @@ def _with_segments(slab_pairs: DataFrame, side: str) -> DataFrame:
     runs = slab_pairs.selectExpr("*", f"posexplode_outer({side}.runs) AS ({side}_run_no, {side}_run)")
     vertices = runs.selectExpr("*", f"posexplode_outer({side}_run) AS ({side}_index, {side}_start)")
     ends = {"1": f"{side}_start", "2": f"coalesce(get({side}_run, {side}_index + 1), {side}_start)"}
-    fields = ", ".join(f"{vertex}.{axis} AS {side}_{axis}{end}" for end, vertex in ends.items() for axis in "xy")
-    return vertices.selectExpr("*", f"inline(array(struct({fields})))")
+    fields = [f"{vertex}.{axis} AS {side}_{axis}{end}" for end, vertex in ends.items() for axis in "xy"]
+    return vertices.selectExpr("*", once(*fields))
 
 
 def _segment_pairs(slab_pairs: DataFrame) -> DataFrame:
@@ -186,61 +119,7 @@ def _segment_pairs(slab_pairs: DataFrame) -> DataFrame:
 
 def _touching_or_inside(steps: DataFrame, carried: list[str], touching: str, ray: str) -> DataFrame:
     """Reduce segment rows to pairs. Each crossing gives its ray's hash, so only odd counts survive the exclusive or."""
-    signals = steps.selectExpr(*carried, f"inline(array(struct({touching} AS _touching, {ray} AS _ray)))")
+    signals = steps.selectExpr(*carried, once(f"{touching} AS _touching", f"{ray} AS _ray"))
     pairs = signals.where("_touching OR _ray != 0").groupBy(*signals.columns[: len(carried)])
     pairs = pairs.agg(F.expr("bool_or(_touching) AS on_outline"), F.expr("bit_xor(_ray) AS _odd"))
     return pairs.where("on_outline OR _odd != 0").drop("_odd")
-
-
-def _piece_slabs(shapes: DataFrame) -> Boxes:
-    pieces = shapes.selectExpr("*", "explode(geom.pieces) AS _piece")
-    outlines = pieces.selectExpr(
-        "* EXCEPT (geom, _piece)", "_piece.kind = 'Polygon' AS is_area", "_piece.rings AS runs"
-    )
-    return _slabs(outlines, shapes)
-
-
-def _ring_slabs(shapes: DataFrame) -> Boxes:
-    """Slabs of single rings. ``sense`` is 1 if the polygon's interior is on the ring's left, otherwise -1."""
-    pieces = shapes.selectExpr("* EXCEPT (geom)", "explode(geom.pieces.rings) AS _rings")
-    rings = pieces.selectExpr("* EXCEPT (_rings)", "posexplode_outer(_rings) AS (_ring_no, _ring)")
-    # A simple ring turns the way it winds at its least vertex, which may be stored several times in a row.
-    rings = rings.selectExpr("*", "inline(array(struct(array_min(_ring) AS _least)))")
-    rings = rings.selectExpr(
-        "*", "array_remove(_ring, _least) AS _rest", "int(array_position(_ring, _least)) AS _place"
-    )
-    before, after = (f"get(_rest, pmod(_place - {back}, greatest(size(_rest), 1)))" for back in (2, 1))
-    rings = rings.selectExpr("*", f"inline(array(struct({before} AS _before, {after} AS _after)))")
-    turn = Segment("_before.x", "_before.y", "_least.x", "_least.y").cross("_after.x", "_after.y")
-    carried = [f"`{name}`" for name in shapes.columns if name != "geom"]
-    outlines = rings.selectExpr(*carried, f"signum{turn} * IF(_ring_no = 0, 1, -1) AS sense", "array(_ring) AS runs")
-    return _slabs(outlines, shapes)
-
-
-def _slabs(outlines: DataFrame, shapes: DataFrame) -> Boxes:
-    """Box each row's vertex ``runs``, cutting the detailed rows into bands. ``shapes`` may already know their sizes."""
-    outlines = outlines.selectExpr("*", "inline(array(struct(flatten(runs) AS _all)))")
-    sides = ", ".join(f"array_{side[1:]}(_all.{side[0]}) AS {side}" for side in G.BOX)
-    boxed = outlines.selectExpr("* EXCEPT (_all)", f"inline(array(struct({sides}, size(_all) AS _vertices)))")
-    bands = f"IF(_vertices <= {_MAX_UNCUT_VERTICES}, array(struct(ymin, ymax, runs)), {_bands()})"
-    slabs = boxed.selectExpr("* EXCEPT (ymin, ymax, runs, _vertices)", f"inline({bands})")
-    hint = shapes.schema["geom"].metadata.get(_SIZES_HINT)
-    return Boxes(slabs, Sizes(*json.loads(hint))) if hint else Boxes.measure(slabs)
-
-
-def _bands() -> str:
-    """Chop the rings into short runs, and give each band the runs that reach it.
-
-    Runs grow with the square root of the vertex count, so comparing all runs with all bands stays linear.
-    """
-    length = "greatest(int(sqrt(_vertices) / 8), 8)"
-    chop = f"ring -> transform(sequence(1, size(ring) - 1, {length}), i -> slice(ring, i, {length} + 1))"
-    measure = "run -> struct(array_min(run.y) AS low, array_max(run.y) AS high, run AS run)"
-    count = f"int(_vertices / 4 / {length})"
-    bottom, top = (
-        f"IF({i} = {count}, ymax, least(ymin + (ymax - ymin) * {i} / {count}, ymax))" for i in ("i", "(i + 1)")
-    )
-    heights = f"transform(sequence(0, {count} - 1), i -> struct({bottom} AS low, {top} AS high))"
-    band = "struct(h.low AS ymin, h.high AS ymax, filter(short, s -> s.low <= h.high AND h.low <= s.high).run AS runs)"
-    short_runs = f"transform(flatten(transform(runs, {chop})), {measure})"
-    return let("short", short_runs, f"transform({heights}, h -> {band})")

@@ -13,17 +13,11 @@ from lotline.functions.projection import STATE_PLANE
 from lotline.functions.tags import ADDRESS_FIELDS
 from lotline.operators.cleaning import DEFAULT_TOLERANCE, clean_faces, number_faces
 from lotline.operators.components import connected_components, relabel
-from lotline.operators.conflation import (
-    ADDRESS_DATASETS,
-    Conflation,
-    check_inputs,
-    kept_addresses,
-    split_datasets,
-    with_shape_facts,
-)
+from lotline.operators.conflation import ADDRESS_DATASETS, Conflation, check_inputs, kept_addresses, split_datasets
 from lotline.operators.edits import apply_edits, edited_rows, latest_edits, newer_edits
 from lotline.operators.grid import Boxes, box_join
-from lotline.operators.spatial_join import distinct_shapes, points_in_shapes, shape_key
+from lotline.operators.shapes import distinct_shapes, shape_key, with_shape_facts
+from lotline.operators.spatial_join import points_in_shapes
 from lotline.plans.conflate import read_members
 from lotline.runtime import checkpoint, run_together
 from lotline.sinks.store import Store

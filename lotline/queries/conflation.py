@@ -7,16 +7,11 @@ from lotline.functions import geometry as G
 from lotline.functions.columns import computed_once
 from lotline.functions.tags import ADDRESS_FIELDS, KEPT, address_parts, address_verdict, house_number
 from lotline.functions.text import ascii_lower, trimmed
-from lotline.operators.conflation import (
-    ADDRESS_DATASETS,
-    Conflation,
-    kept_addresses,
-    mapped_buildings,
-    points_on_map,
-    with_shape_facts,
-)
+from lotline.operators.conflation import ADDRESS_DATASETS, Conflation, kept_addresses, mapped_buildings, points_on_map
+from lotline.operators.shapes import distinct_shapes, with_shape_facts
 from lotline.operators.skew import agreeing_picks, lookup, with_group_totals
-from lotline.operators.spatial_join import checkpoint_shapes, distinct_shapes, points_in_shapes
+from lotline.operators.slabs import checkpoint_shapes
+from lotline.operators.spatial_join import points_in_shapes
 from lotline.plans.conflate import read_members, store_conflation
 from lotline.runtime import checkpoint, scratch_folder
 from lotline.sources.tables import conflation_inputs, read_rules, read_table

@@ -12,18 +12,13 @@ from lotline.operators.conflation import (
     mapped_buildings,
     on_map,
     points_on_map,
-    with_shape_facts,
 )
 from lotline.operators.overlay import unite_groups
 from lotline.operators.repair import make_valid
+from lotline.operators.shapes import drop_repeats, with_shape_facts
 from lotline.operators.skew import lookup, with_group_totals
-from lotline.operators.spatial_join import (
-    checkpoint_shapes,
-    drop_repeats,
-    meeting_pairs,
-    overlap_areas,
-    points_in_shapes,
-)
+from lotline.operators.slabs import checkpoint_shapes
+from lotline.operators.spatial_join import meeting_pairs, overlap_areas, points_in_shapes
 from lotline.runtime import checkpoint, run_together
 from lotline.sources.tables import conflation_inputs
 

@@ -67,9 +67,9 @@ class Store:
             raise KeyError(f"{self.root.uri} holds no committed table {name!r}")
         return [f"{self.root.uri}/{folder}" for folder in self._tables[name]["folders"]]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it stands now. Later commits do not change the returned DataFrame."""
-        folders = self.folders(name)
+    def read(self, name: str, *alike: str) -> DataFrame:
+        """A table as it stands now, with any others of the same schema. Later commits do not change the result."""
+        folders = [folder for table in (name, *alike) for folder in self.folders(table)]
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
 
     def commit(

@@ -52,13 +52,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, with its declared schema.
 
     Geometry work is bound by CPU, not by reading. So a lone file that is too small to give every
-    core a row group is dealt out to all cores; larger inputs are left as they are.
+    core a row group is dealt out evenly; larger inputs are left as they are.
     """
     path = SharedPath(spark, f"{folder}/{name}.parquet")
     table = spark.read.schema(SCHEMAS[name]).parquet(path.uri)
     cores = spark.sparkContext.defaultParallelism
     if path.is_file() and path.size() < cores * _ROW_GROUP_BYTES:
-        return table.repartition(cores, table.columns[0])
+        return table.hint("rebalance")
     return table
 
 

@@ -2,10 +2,10 @@
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.runtime import tasks_for
+from lotline.runtime import task_count, tasks_for
 
 _ROWS_PER_FILE = 50_000
 
@@ -24,4 +24,15 @@ def replay_as_stream(table: DataFrame, folder: str, order: Column, batches: int
     files = tasks_for(table.sparkSession, table.count() // batches, _ROWS_PER_FILE)
     for number, batch in enumerate(split_into_batches(table, order, batches).values() or [table]):
         batch.repartition(files).write.parquet(folder, mode="append" if number else "errorifexists")
-    return table.sparkSession.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(folder)
+    reader = _streaming_session(table.sparkSession).readStream
+    return reader.schema(table.schema).option("maxFilesPerTrigger", files).parquet(folder)
+
+
+def _streaming_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session with no more shuffle partitions than it can use, as each costs a state store."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", task_count(spark))
+    return session

@@ -9,7 +9,8 @@ from lotline.functions.projection import CoordinateSystemError
 from lotline.operators.grid import Boxes, Sizes, box_join
 from lotline.operators.overlay import unite_groups
 from lotline.operators.repair import make_valid
-from lotline.operators.spatial_join import overlap_areas, points_in_shapes, require_srids, spatial_join
+from lotline.operators.shapes import require_srids
+from lotline.operators.spatial_join import overlap_areas, points_in_shapes, spatial_join
 from lotline.operators.streets import nearest_line
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.layer_model import LayerModel

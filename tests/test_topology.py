@@ -92,6 +92,16 @@ def test_rounded_crossings_leave_no_new_crossings(spark):
     assert set(exact_edges([(0, edges)])) == edges
 
 
+def test_row_houses_with_inexact_party_walls_keep_their_area_and_leave_no_slivers(spark):
+    rng = random.Random(8)
+    upright = [polygon(box(15 * n, rng.uniform(0, 5), 15 * n + 15, rng.uniform(30, 60))) for n in range(40)]
+    turned = [
+        moved(geom, lambda x, y: (1.4e6 + 0.6 * x - 0.8 * y, 5.7e5 + 0.8 * x + 0.6 * y), 2248) for geom in upright
+    ]
+    faces = polygons_of(clean_faces(footprints(spark, *turned)))
+    assert_same_rows(map(describe, faces), [describe(pieces_of(geom)[0]) for geom in turned], tolerance=1e-6)
+
+
 def test_simplification_keeps_clear_of_other_chains(spark):
     free, over_island = [(0, 20), (5, 21), (10, 20)], [(0, 0), (5, 1.5), (10, 0)]
     island = closed((4, 0.2), (6, 0.2), (5, 1))
@@ -116,7 +126,7 @@ def test_a_face_stays_only_if_one_connected_cover_holds_more_than_half(spark):
         spark, f"face string, geom {G.GEOMETRY_TYPE}", [(n, polygon(box(0, y, 10, y + 10))) for n, y in rows.items()]
     )
     cover = footprints(spark, *[polygon(box(a, y, b, y + 10)) for name, y in rows.items() for a, b in covers[name]])
-    assert rows_of(drop_courtyards(faces, cover).select("face")) == [("joined",)]
+    assert rows_of(drop_courtyards(faces.selectExpr("*", "100d AS area"), cover).select("face")) == [("joined",)]
 
 
 def test_ids_and_shapes_do_not_depend_on_row_order_or_partitioning(spark):
