@@ -8,7 +8,7 @@ from pkgutil import resolve_name
 from pyspark.sql import SparkSession
 
 from lotline.functions.projection import STATE_PLANE
-from lotline.functions.rules import TagRules, rules_from_table
+from lotline.functions.rules import BUILT_IN_RULES, TagRules, rules_from_table
 from lotline.operators.cleaning import DEFAULT_TOLERANCE
 from lotline.operators.features import SourceSystem
 from lotline.operators.graph import GraphOptions
@@ -75,7 +75,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 
 def _rules(spark: SparkSession, args: argparse.Namespace, rule_set: str) -> TagRules:
-    rules = rules_from_table(spark.read.parquet(args.rules), rule_set) if args.rules else TagRules()
+    rules = rules_from_table(spark.read.parquet(args.rules), rule_set) if args.rules else BUILT_IN_RULES[rule_set]
     return rules.with_constants(dict(tag.split("=", 1) for tag in args.tag))
 
 

@@ -1,19 +1,23 @@
-"""Coordinate systems and reprojection as column expressions.
-
-The formulas are those of Snyder, "Map Projections: A Working Manual" (1987), with the series of
-Karney, "Transverse Mercator with an accuracy of a few nanometers" (2011). No datum shift is applied.
-Vertices and numbers pass between the formulas as SQL text.
-"""
+"""Reprojection as column expressions, between systems named by EPSG code, PROJ string or well-known text."""
 
 import math
-from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+import re
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import let
+from lotline.functions.coordinate_systems import (
+    ELLIPSOIDS,
+    CoordinateSystem,
+    Degrees,
+    Ellipsoid,
+    LambertConic,
+    Mercator,
+    TransverseMercator,
+)
 
 WGS84 = 4326
 WEB_MERCATOR = 3857
@@ -24,230 +28,25 @@ VertexFunction = Callable[[str], str]
 # Lengths of the PROJ linear units, in metres.
 UNITS = {"m": 1.0, "km": 1000.0, "ft": 0.3048, "us-ft": 1200 / 3937}
 
-# Series coefficients. Row k multiplies sin(2k * angle); its entries multiply n**k, n**(k+1) and so on.
-_CONFORMAL_TO_GEODETIC = (
-    (2, -2 / 3, -2, 116 / 45, 26 / 45, -2854 / 675),
-    (7 / 3, -8 / 5, -227 / 45, 2704 / 315, 2323 / 945),
-    (56 / 15, -136 / 35, -1262 / 105, 73814 / 2835),
-    (4279 / 630, -332 / 35, -399572 / 14175),
-    (4174 / 315, -144838 / 6237),
-    (601676 / 22275,),
-)
-_CONFORMAL_TO_RECTIFYING = (
-    (1 / 2, -2 / 3, 5 / 16, 41 / 180),
-    (13 / 48, -3 / 5, 557 / 1440),
-    (61 / 240, -103 / 140),
-    (49561 / 161280,),
-)
-_RECTIFYING_TO_CONFORMAL = (
-    (-1 / 2, 2 / 3, -37 / 96, 1 / 360),
-    (-1 / 48, -1 / 15, 437 / 1440),
-    (-17 / 480, 37 / 840),
-    (-4397 / 161280,),
-)
+# The names of projections and parameters in well-known text, and their PROJ names.
+_WKT_NAMES = {
+    "lambert_conformal_conic": "lcc",
+    "mercator": "merc",
+    "transverse_mercator": "tmerc",
+    "central_meridian": "lon_0",
+    "false_easting": "x_0",
+    "false_northing": "y_0",
+    "latitude_of_origin": "lat_0",
+    "scale_factor": "k_0",
+    "standard_parallel_1": "lat_1",
+    "standard_parallel_2": "lat_2",
+}
 
 
 class CoordinateSystemError(ValueError):
     """A coordinate system is malformed, unsupported or not the expected one."""
 
 
-class CoordinateSystem(Protocol):
-    """Converts vertices to and from longitude and latitude."""
-
-    def to_degrees(self, p: str) -> str: ...
-
-    def from_degrees(self, p: str) -> str: ...
-
-
-@dataclass(frozen=True)
-class Ellipsoid:
-    """A figure of the earth, by equatorial radius in metres and flattening."""
-
-    radius: float
-    flattening: float = 0.0
-
-    @property
-    def eccentricity(self) -> float:
-        return math.sqrt(self.flattening * (2 - self.flattening))
-
-    @property
-    def third_flattening(self) -> float:
-        return self.flattening / (2 - self.flattening)
-
-    def parallel_radius(self, latitude: float) -> float:
-        """The radius in metres of the parallel at a latitude in degrees."""
-        phi = math.radians(latitude)
-        return self.radius * math.cos(phi) / math.sqrt(1 - (self.eccentricity * math.sin(phi)) ** 2)
-
-    def isometric_at(self, latitude: float) -> float:
-        """The isometric latitude for a fixed latitude in degrees."""
-        e, sine = self.eccentricity, math.sin(math.radians(latitude))
-        return math.atanh(sine) - e * math.atanh(e * sine)
-
-    def isometric(self, latitude: str) -> str:
-        """The isometric latitude for a latitude in degrees."""
-        e, sine = self.eccentricity, f"sin(radians({latitude}))"
-        return f"(atanh({sine}) - {e}d * atanh({e}d * {sine}))" if e else f"atanh({sine})"
-
-    def latitude(self, conformal: str) -> str:
-        """The latitude in degrees for a conformal latitude in radians."""
-        if not self.flattening:
-            return f"degrees({conformal})"
-        terms = [f"{c}d * sin({2 * k}d * chi)" for k, c in enumerate(self.series(_CONFORMAL_TO_GEODETIC), start=1)]
-        return let("chi", conformal, f"degrees(chi + ({' + '.join(terms)}))")
-
-    def series(self, table: Sequence[Sequence[float]]) -> list[float]:
-        """The coefficients of one of the series above for this ellipsoid."""
-        n = self.third_flattening
-        return [sum(c * n**power for power, c in enumerate(row, start=k)) for k, row in enumerate(table, start=1)]
-
-
-# The PROJ names of ellipsoids, and of datums that imply one.
-ELLIPSOIDS = {
-    "GRS80": Ellipsoid(6378137.0, 1 / 298.257222101),
-    "NAD83": Ellipsoid(6378137.0, 1 / 298.257222101),
-    "WGS84": Ellipsoid(6378137.0, 1 / 298.257223563),
-    "clrk66": Ellipsoid(6378206.4, 1 / 294.978698214),
-}
-
-
-@dataclass(frozen=True)
-class Degrees:
-    """Longitude and latitude."""
-
-    def to_degrees(self, p: str) -> str:
-        return p
-
-    def from_degrees(self, p: str) -> str:
-        return p
-
-
-@dataclass(frozen=True, kw_only=True)
-class Projection:
-    """What all map projections share. Fields have their PROJ names; ``x_0`` and ``y_0`` are in metres."""
-
-    ellipsoid: Ellipsoid
-    lon_0: float = 0.0
-    lat_0: float = 0.0
-    x_0: float = 0.0
-    y_0: float = 0.0
-    k_0: float = 1.0
-    to_meter: float = 1.0
-
-    def __post_init__(self):
-        if min(self.ellipsoid.radius, self.k_0, self.to_meter) <= 0 or abs(self.lat_0) >= 90:
-            raise ValueError("radius, scale and unit must be positive, and the origin must not be a pole")
-
-    def to_degrees(self, p: str) -> str:
-        return self._unproject(f"({p}.x * {self.to_meter}d - {self.x_0}d)", f"({p}.y * {self.to_meter}d - {self.y_0}d)")
-
-    def from_degrees(self, p: str) -> str:
-        return self._project(f"radians({p}.x - {self.lon_0}d)", self.ellipsoid.isometric(f"{p}.y"))
-
-    def _on_map(self, east: str, north: str) -> str:
-        if (self.x_0, self.y_0, self.to_meter) == (0, 0, 1):
-            return _vertex(east, north)
-        return _vertex(f"({east} + {self.x_0}d) / {self.to_meter}d", f"({north} + {self.y_0}d) / {self.to_meter}d")
-
-    def _on_globe(self, longitude: str, conformal: str) -> str:
-        return _vertex(f"degrees({longitude}) + {self.lon_0}d", self.ellipsoid.latitude(conformal))
-
-    def _project(self, longitude: str, isometric: str) -> str:
-        raise NotImplementedError
-
-    def _unproject(self, east: str, north: str) -> str:
-        raise NotImplementedError
-
-
-@dataclass(frozen=True, kw_only=True)
-class Mercator(Projection):
-    """The Mercator projection, true to scale at latitude ``lat_ts``."""
-
-    lat_ts: float = 0.0
-
-    @property
-    def _scale(self) -> float:
-        return self.k_0 * self.ellipsoid.parallel_radius(self.lat_ts)
-
-    def _project(self, longitude: str, isometric: str) -> str:
-        return self._on_map(f"{self._scale}d * {longitude}", f"{self._scale}d * {isometric}")
-
-    def _unproject(self, east: str, north: str) -> str:
-        return self._on_globe(f"{east} / {self._scale}d", f"atan(sinh({north} / {self._scale}d))")
-
-
-@dataclass(frozen=True, kw_only=True)
-class LambertConic(Projection):
-    """The Lambert conformal conic projection with one or two standard parallels."""
-
-    lat_1: float
-    lat_2: float | None = None
-
-    def __post_init__(self):
-        super().__post_init__()
-        second = self.lat_1 if self.lat_2 is None else self.lat_2
-        if max(abs(self.lat_1), abs(second)) >= 90 or self.lat_1 + second == 0:
-            raise ValueError("the standard parallels define no cone")
-
-    def _cone(self) -> tuple[float, float, float]:
-        """The cone constant, and the distances on the map from the apex to the equator and to the origin."""
-        earth = self.ellipsoid
-        radius, isometric = earth.parallel_radius(self.lat_1), earth.isometric_at(self.lat_1)
-        if self.lat_2 in (None, self.lat_1):
-            n = math.sin(math.radians(self.lat_1))
-        else:
-            n = math.log(radius / earth.parallel_radius(self.lat_2)) / (earth.isometric_at(self.lat_2) - isometric)
-        equator = self.k_0 * radius / n * math.exp(n * isometric)
-        return n, equator, equator * math.exp(-n * earth.isometric_at(self.lat_0))
-
-    def _project(self, longitude: str, isometric: str) -> str:
-        n, equator, origin = self._cone()
-        angle = f"{n}d * {longitude}"
-        on_map = self._on_map(f"rho * sin({angle})", f"{origin}d - rho * cos({angle})")
-        return let("rho", f"{equator}d * exp({-n}d * {isometric})", on_map)
-
-    def _unproject(self, east: str, north: str) -> str:
-        n, equator, origin = self._cone()
-        conformal = f"atan(sinh(ln(apex.x * apex.x + apex.y * apex.y) / {-2 * n}d))"
-        from_apex = _vertex(f"{east} / {equator}d", f"({origin}d - {north}) / {equator}d")
-        return let("apex", from_apex, self._on_globe(f"atan2(apex.x, apex.y) / {n}d", conformal))
-
-
-@dataclass(frozen=True, kw_only=True)
-class TransverseMercator(Projection):
-    """The transverse Mercator projection, as used by UTM and many state plane zones."""
-
-    @property
-    def _scale(self) -> float:
-        n = self.ellipsoid.third_flattening
-        return self.k_0 * self.ellipsoid.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
-
-    @property
-    def _origin(self) -> float:
-        """The rectifying latitude of the origin."""
-        chi = math.atan(math.sinh(self.ellipsoid.isometric_at(self.lat_0)))
-        terms = enumerate(self.ellipsoid.series(_CONFORMAL_TO_RECTIFYING), start=1)
-        return chi + sum(c * math.sin(2 * k * chi) for k, c in terms)
-
-    def _shift(self, eta: str, xi: str, table: Sequence[Sequence[float]]) -> str:
-        terms = [
-            (f"{c}d", f"({2 * k}d * z.x)", f"({2 * k}d * z.y)") for k, c in enumerate(self.ellipsoid.series(table), 1)
-        ]
-        across = " + ".join(f"{c} * sinh{x} * cos{y}" for c, x, y in terms)
-        along = " + ".join(f"{c} * cosh{x} * sin{y}" for c, x, y in terms)
-        return let("z", _vertex(eta, xi), _vertex(f"z.x + ({across})", f"z.y + ({along})"))
-
-    def _project(self, longitude: str, isometric: str) -> str:
-        eta, xi = f"atanh(sin({longitude}) / cosh({isometric}))", f"atan2(sinh({isometric}), cos({longitude}))"
-        on_map = self._on_map(f"{self._scale}d * w.x", f"{self._scale}d * (w.y - {self._origin}d)")
-        return let("w", self._shift(eta, xi, _CONFORMAL_TO_RECTIFYING), on_map)
-
-    def _unproject(self, east: str, north: str) -> str:
-        eta, xi = f"{east} / {self._scale}d", f"{north} / {self._scale}d + {self._origin}d"
-        on_globe = self._on_globe("atan2(sinh(w.x), cos(w.y))", "asin(sin(w.y) / cosh(w.x))")
-        return let("w", self._shift(eta, xi, _RECTIFYING_TO_CONFORMAL), on_globe)
-
-
 # Coordinate systems by EPSG code. The UTM zones are built by rule in ``system_for_epsg``.
 EPSG_SYSTEMS: dict[int, CoordinateSystem] = {
     WGS84: Degrees(),
@@ -282,17 +81,46 @@ def system_for_epsg(code: int) -> CoordinateSystem:
 
 def system_for_proj(text: str) -> CoordinateSystem:
     """The coordinate system of a PROJ string for longlat, merc, lcc, tmerc or utm."""
-    try:
+    with _reading(text):
         if not all(word.startswith("+") for word in text.split()):
             raise ValueError("every parameter must start with '+'")
         return _system_from_options(dict(word[1:].partition("=")[::2] for word in text.split()))
+
+
+def system_for_wkt(text: str) -> CoordinateSystem:
+    """The coordinate system that a .prj file spells out. Its datum must coincide with WGS84 for mapping purposes."""
+
+    def entries(keyword: str) -> list[tuple[str, str, str]]:
+        return re.findall(rf'{keyword}\s*\["([^"]*)"(?:,([^,\]]*))?(?:,([^,\]]*))?', text.lower())
+
+    with _reading(text):
+        _, radius, inverse_flattening = entries("spheroid")[0]
+        if float(radius) != ELLIPSOIDS["WGS84"].radius:
+            raise ValueError("datum shifts are not supported")
+        if not entries("projcs"):
+            return Degrees()
+        name, unit = re.sub(r"_[12]sp$", "", entries("projection")[0][0]), float(entries("unit")[-1][1])
+        if name == "mercator_auxiliary_sphere":
+            return EPSG_SYSTEMS[WEB_MERCATOR]
+        options = {"proj": _WKT_NAMES[name], "a": radius, "rf": inverse_flattening, "to_meter": unit}
+        for parameter, value, _ in entries("parameter"):
+            options[_WKT_NAMES[parameter]] = float(value) * (unit if parameter.startswith("false_") else 1)
+        if name == "mercator":
+            options["lat_ts"] = options.pop("lat_1", 0)
+        return _system_from_options(options)
+
+
+@contextmanager
+def _reading(definition: str) -> Iterator[None]:
+    try:
+        yield
     except KeyError as error:
-        raise CoordinateSystemError(f"PROJ string {text!r}: {error} is missing or not supported") from error
-    except (TypeError, ValueError, ZeroDivisionError) as error:
-        raise CoordinateSystemError(f"PROJ string {text!r}: {error}") from error
+        raise CoordinateSystemError(f"{error} is missing or not supported in {definition!r}") from error
+    except (IndexError, TypeError, ValueError, ZeroDivisionError) as error:
+        raise CoordinateSystemError(f"cannot use the coordinate system {definition!r}: {error}") from error
 
 
-def _system_from_options(options: dict[str, str]) -> CoordinateSystem:
+def _system_from_options(options: dict) -> CoordinateSystem:
     for flag in ("no_defs", "wktext", "type"):
         options.pop(flag, None)
     if options.pop("nadgrids", "@null") != "@null" or any(map(float, options.pop("towgs84", "0").split(","))):
@@ -310,7 +138,7 @@ def _system_from_options(options: dict[str, str]) -> CoordinateSystem:
     return _PROJECTIONS[name](ellipsoid=ellipsoid, **parameters)
 
 
-def _take_ellipsoid(options: dict[str, str]) -> Ellipsoid:
+def _take_ellipsoid(options: dict) -> Ellipsoid:
     named = ELLIPSOIDS[options.pop("datum", "GRS80")]
     if "ellps" in options:
         named = ELLIPSOIDS[options.pop("ellps")]
@@ -348,14 +176,14 @@ def reproject(column: str, source: int | CoordinateSystem, target: int) -> Colum
     return F.expr(_map_vertices(column, conversion(system, system_for_epsg(target)), target))
 
 
-def declared_to_degrees(column: str, srids: Iterable[int] = ()) -> Column:
+def declared_to_degrees(column: str, systems: Mapping[int, CoordinateSystem] = EPSG_SYSTEMS) -> Column:
     """The geometry in a named column, taken to degrees from the system that it declares, if any.
 
-    Codes other than those in ``EPSG_SYSTEMS`` must be named in ``srids``. Any other code fails the job.
+    An srid that is not among ``systems`` fails the job.
     """
     codes_by_system: dict[CoordinateSystem, list[str]] = {}
-    for code in sorted({*EPSG_SYSTEMS, *srids}):
-        codes_by_system.setdefault(system_for_epsg(code), []).append(str(code))
+    for code, system in {WGS84: Degrees(), **systems}.items():
+        codes_by_system.setdefault(system, []).append(str(code))
     declared = f"coalesce({column}.srid, {WGS84})"
     cases = [
         f"WHEN {declared} IN ({', '.join(codes)}) THEN {_map_vertices(column, system.to_degrees, WGS84)}"
@@ -370,7 +198,3 @@ def _map_vertices(geom: str, move: VertexFunction, srid: int) -> str:
         rings = f"transform(piece.rings, ring -> transform(ring, p -> {move('p')}))"
         pieces = f"transform({pieces}, piece -> struct(piece.kind AS kind, {rings} AS rings))"
     return f"IF({geom} IS NULL, NULL, struct({geom}.kind AS kind, {srid} AS srid, {pieces} AS pieces))"
-
-
-def _vertex(x: str, y: str) -> str:
-    return f"struct({x} AS x, {y} AS y)"

@@ -101,6 +101,20 @@ class TagRules:
         return replace(self, constants={**self.constants, **tags})
 
 
+def _without(entries: Mapping[str, str], *keys: str) -> dict[str, str]:
+    return {key: value for key, value in entries.items() if key not in keys}
+
+
+# The rule sets of the import, the stand-alone address export and the centerline export.
+BUILT_IN_RULES = {
+    "import": TagRules(),
+    "standalone": TagRules(street_types=_without(STREET_TYPES, "PKWY")),
+    "centerline": TagRules(
+        street_types=_without(STREET_TYPES, "PKWY"), name_fixes=_without(NAME_FIXES, "Macbeth", "MacTavish", "Lasalle")
+    ),
+}
+
+
 @dataclass(frozen=True)
 class RoadRule:
     """The tags of one road subtype: ``highway`` by functional class, its fallback, and extra tags."""

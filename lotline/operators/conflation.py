@@ -95,7 +95,7 @@ class Conflation:
 
     Each result is worked out when first asked for, and the spatial joins behind several of them run once.
     If ``addresses`` are only a part of all, ``takers`` names the shapes whose addresses are all among
-    them; no other shape then takes one.
+    them; no other shape then takes one. A small ``address_count`` spares the buildings their shuffles.
     """
 
     shapes: DataFrame
@@ -103,6 +103,7 @@ class Conflation:
     existing: DataFrame
     srid: int = STATE_PLANE
     takers: DataFrame | None = None
+    address_count: int | None = None
 
     @classmethod
     def of(
@@ -116,7 +117,7 @@ class Conflation:
     def hits(self) -> DataFrame:
         """Each address row with each footprint shape that it meets."""
         points = self.addresses.select("gid", *ADDRESS_FIELDS, computed_once(**G.coordinates(F.col("geom"))))
-        return checkpoint(points_in_shapes(points, self.shapes).drop("on_outline"))
+        return checkpoint(points_in_shapes(points, self.shapes, count=self.address_count).drop("on_outline"))
 
     @cached_property
     def tenancies(self) -> DataFrame:
@@ -177,7 +178,7 @@ class Conflation:
 
     def _first_finding(self, name: str, ranking: list[str], findings: list[DataFrame]) -> DataFrame:
         points = points_on_map(self.addresses, srid=self.srid)
-        map_hits = points_in_shapes(points, self.existing)
+        map_hits = points_in_shapes(points, self.existing, count=self.address_count)
         in_mapped = _finding(map_hits, "gid", F.when(F.col("numbered"), "already_addressed").otherwise("for_existing"))
         labels = F.lit(ranking)
         rank = F.min(F.array_position(labels, F.col("label")))

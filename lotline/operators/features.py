@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.functions.columns import first_that_applies
+from lotline.functions.coordinate_systems import CoordinateSystem
 from lotline.functions.projection import (
+    EPSG_SYSTEMS,
     WGS84,
-    CoordinateSystem,
     CoordinateSystemError,
     declared_to_degrees,
     reproject,
     system_for_epsg,
     system_for_proj,
+    system_for_wkt,
 )
 from lotline.functions.tags import KEPT
 
@@ -56,19 +58,32 @@ def feature_verdict() -> Column:
 def to_degrees(features: DataFrame, overrides: Overrides = None) -> DataFrame:
     """Reproject ``geom`` to longitude and latitude, and say in ``chosen_by`` what named its system.
 
-    An override comes first, then the system that the geometry declares. Without either, coordinates
-    are taken to be degrees already. An unsupported system fails here, before anything is converted.
+    An override comes first, then the geometry's srid, then any well-known text in a ``prj`` column.
+    Without these, coordinates are taken to be degrees already.
+    An unsupported system fails here, before anything is converted.
     """
     if isinstance(overrides, SourceSystem):
         label, system = overrides.resolve()
         return features.withColumns({"geom": reproject("geom", system, WGS84), "chosen_by": F.lit(label)})
 
     resolved = {layer: override.resolve() for layer, override in (overrides or {}).items()}
-    declaring = features.where(~F.col("layer").isin(list(resolved))) if resolved else features
-    srids = declaring.select("geom.srid").dropna().distinct().limit(_MAX_DECLARED_SYSTEMS).collect()
-    geom = declared_to_degrees("geom", [row.srid for row in srids])
-    chosen_by = F.when(F.col("geom.srid").isNull(), "default").otherwise("layer")
+    geom, chosen_by = _as_declared(features.where(~F.col("layer").isin(*resolved)) if resolved else features)
     for layer, (label, system) in resolved.items():
         geom = F.when(F.col("layer") == layer, reproject("geom", system, WGS84)).otherwise(geom)
         chosen_by = F.when(F.col("layer") == layer, label).otherwise(chosen_by)
     return features.withColumns({"geom": geom, "chosen_by": chosen_by})
+
+
+def _as_declared(features: DataFrame) -> tuple[Column, Column]:
+    """The expressions for ``geom`` in degrees and ``chosen_by``, with a branch for each system that occurs."""
+    srid = F.col("geom.srid")
+    prj = F.col("prj") if "prj" in features.columns else F.lit(None).cast("string")
+    declared = features.select(srid, prj).distinct().limit(_MAX_DECLARED_SYSTEMS + 1).collect()
+    if len(declared) > _MAX_DECLARED_SYSTEMS:
+        raise CoordinateSystemError(f"the features declare more than {_MAX_DECLARED_SYSTEMS} coordinate systems")
+    spelt_out = {text for code, text in declared if text and code not in EPSG_SYSTEMS}
+    codes = {code for code, text in declared if code is not None and text not in spelt_out}
+    geom = declared_to_degrees("geom", {code: system_for_epsg(code) for code in sorted(codes)})
+    for text in sorted(spelt_out):
+        geom = F.when(prj == text, reproject("geom", system_for_wkt(text), WGS84)).otherwise(geom)
+    return geom, F.when(srid.isNull() & prj.isNull(), "default").otherwise("layer")

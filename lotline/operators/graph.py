@@ -24,6 +24,7 @@ from lotline.operators.elements import (
     of_kind,
 )
 from lotline.operators.numbering import number_rows
+from lotline.operators.shapes import explode_pieces
 from lotline.operators.skew import broadcast_if_small
 from lotline.runtime import checkpoint, checkpoint_with
 
@@ -132,12 +133,11 @@ def _rings(features: DataFrame, order: Sequence[str]) -> DataFrame:
         (is_collection | is_multipolygon).alias("in_relation"),
         geom,
     )
-    pieces = shaped.selectExpr("* EXCEPT (geom)", "posexplode(geom.pieces) AS (piece_no, piece)")
-    return pieces.selectExpr(
-        "* EXCEPT (piece)",
-        "piece.kind = 'Point' AS is_point",
-        "is_collection AND size(piece.rings) > 1 AS nested",
-        "posexplode(piece.rings) AS (ring_no, points)",
+    return explode_pieces(shaped).selectExpr(
+        "* EXCEPT (geom)",
+        "geom.kind = 'Point' AS is_point",
+        "is_collection AND size(geom.pieces[0].rings) > 1 AS nested",
+        "posexplode(geom.pieces[0].rings) AS (ring_no, points)",
     )
 
 

@@ -5,8 +5,8 @@ box is copied to more than about three hundred cells. A pair is looked for on th
 reported only in the cell that holds the south-west corner of the two boxes' overlap, which removes
 duplicates without a further shuffle (Dittrich and Seeger, ICDE 2000).
 
-The join is a sort-merge join between two fresh shuffles. It spills, broadcasts nothing, and lets
-adaptive execution split a crowded cell.
+The join is a sort-merge join between two fresh shuffles, so it spills and adaptive execution can split
+a crowded cell. Only points that were counted and found few are broadcast instead.
 """
 
 from collections.abc import Sequence
@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotline.operators.skew import MAX_BROADCAST_ROWS
 from lotline.runtime import checkpoint_with
 
 # All three are powers of two: the finest cell relative to a small box, the largest box relative to
@@ -57,10 +58,11 @@ class Sizes(NamedTuple):
 
 
 class Boxes(NamedTuple):
-    """Rows with ``xmin``, ``ymin``, ``xmax`` and ``ymax``, and their sizes."""
+    """Rows with ``xmin``, ``ymin``, ``xmax`` and ``ymax``, their sizes, and whether they are known to be ``few``."""
 
     rows: DataFrame
     sizes: Sizes
+    few: bool = False
 
     @classmethod
     def measure(cls, rows: DataFrame) -> "Boxes":
@@ -74,9 +76,10 @@ class Boxes(NamedTuple):
         return cls(rows, Sizes(*measured["sizes"] or ()))
 
     @classmethod
-    def of_points(cls, points: DataFrame) -> "Boxes":
-        """Rows with ``x`` and ``y``, which need no sizing."""
-        return cls(points.selectExpr("*", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax"), Sizes())
+    def of_points(cls, points: DataFrame, count: int | None = None) -> "Boxes":
+        """Rows with ``x`` and ``y``, which need no sizing. ``count`` is their number, if that has been measured."""
+        boxes = points.selectExpr("*", "x AS xmin", "y AS ymin", "x AS xmax", "y AS ymax")
+        return cls(boxes, Sizes(), few=count is not None and count <= MAX_BROADCAST_ROWS)
 
 
 def box_join(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> DataFrame:
@@ -87,6 +90,8 @@ def box_join(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> DataFrame:
     left_cells = _in_cells(left.rows, left_grids, right_grids).alias("a")
     right_cells = _in_cells(right.rows, right_grids, left_grids).alias("b")
     condition = " AND ".join([_MEET_IN_THIS_CELL, *[f"a.`{name}` = b.`{name}`" for name in on]])
+    if left.few:
+        return F.broadcast(left_cells).join(right_cells, F.expr(condition))
     return left_cells.join(right_cells.hint("merge"), F.expr(condition))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
+from lotline.functions.columns import once
 from lotline.functions.segments import Segment
 from lotline.kernels.batches import value_function
 from lotline.kernels.planar import crossing_point
@@ -37,7 +38,7 @@ def line_segments(lines: DataFrame) -> DataFrame:
     starts = lines.selectExpr("*", "posexplode_outer(points) AS (_index, _p)")
     steps = starts.selectExpr("* EXCEPT (points, _index)", "get(points, _index + 1) AS _q")
     steps = steps.where("_p.x != _q.x OR _p.y != _q.y")
-    return steps.selectExpr("* EXCEPT (_p, _q)", *_least_end_first("_p", "_q"))
+    return steps.selectExpr("* EXCEPT (_p, _q)", once(*_least_end_first("_p", "_q")))
 
 
 def edges_as_lines(edges: DataFrame) -> DataFrame:

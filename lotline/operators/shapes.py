@@ -14,16 +14,16 @@ from lotline.operators.skew import lookup
 
 def explode_pieces(features: DataFrame) -> DataFrame:
     """One row per piece, numbered ``piece_no`` from 0, with that piece alone as ``geom``."""
-    pieces = features.select("*", F.posexplode(F.col("geom")["pieces"]).alias("piece_no", "_piece"))
+    # An inner explode would make Spark infer a filter, and repeat inside it whatever computed ``geom``.
+    pieces = features.selectExpr("*", "posexplode_outer(geom.pieces) AS (piece_no, _piece)").where("piece_no >= 0")
     alone = record(kind=F.col("_piece.kind"), srid=F.col("geom.srid"), pieces=F.array("_piece"))
     return pieces.withColumn("geom", alone).drop("_piece")
 
 
 def explode_rings(features: DataFrame) -> DataFrame:
     """One row per ring, holes included: ``piece_no``, ``ring_no`` (0 for a shell) and ``points`` replace ``geom``."""
-    carried = [name for name in features.columns if name != "geom"]
-    pieces = features.select(*carried, F.posexplode(F.col("geom")["pieces"]["rings"]).alias("piece_no", "_rings"))
-    return pieces.select(*carried, "piece_no", F.posexplode("_rings").alias("ring_no", "points"))
+    pieces = explode_pieces(features)
+    return pieces.selectExpr("* EXCEPT (geom)", "posexplode(geom.pieces[0].rings) AS (ring_no, points)")
 
 
 def explode_vertices(features: DataFrame) -> DataFrame:

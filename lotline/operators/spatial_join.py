@@ -52,12 +52,15 @@ def meeting_pairs(left: DataFrame, right: DataFrame, where: Column | None = None
     return _touching_or_inside(steps, _carried(left, right), _A.meets(_B), rays).drop("on_outline")
 
 
-def points_in_shapes(points: DataFrame, shapes: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+def points_in_shapes(
+    points: DataFrame, shapes: DataFrame, on: Sequence[str] = (), count: int | None = None
+) -> DataFrame:
     """The distinct combinations of a row with ``x`` and ``y`` and the other columns of a shape that it meets.
 
     Only rows that agree in ``on`` are compared. ``on_outline`` tells whether the point is exactly on a ring.
+    If the ``count`` of points is given and small, the shapes are not shuffled.
     """
-    steps = _with_segments(_candidates(box_join(Boxes.of_points(points), piece_slabs(shapes), on)), "b")
+    steps = _with_segments(_candidates(box_join(Boxes.of_points(points, count), piece_slabs(shapes), on)), "b")
     ray = f"IF(b.is_area AND {_B.crosses_ray('a.x', 'a.y')}, xxhash64(_pair), 0)"
     return _touching_or_inside(steps, _carried(points, shapes, on), _B.holds("a.x", "a.y"), ray)
 

@@ -213,7 +213,7 @@ def union_layers(layers: Sequence[DataFrame]) -> DataFrame:
 
 
 def _as_features(scan: Scan) -> DataFrame:
-    return scan.records().withColumn("layer", layer_name()).withColumnRenamed("record_no", "feature_id")
+    return scan.records("prj").withColumn("layer", layer_name()).withColumnRenamed("record_no", "feature_id")
 
 
 def _export_table(rows: DataFrame, tags: dict[str, Column], output: str, conversion: Conversion, force: bool) -> Store:

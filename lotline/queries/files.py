@@ -8,7 +8,7 @@ from lotline.functions.projection import STATE_PLANE, WGS84
 from lotline.functions.text import pairs_to_tags, tags_as_text, trimmed
 from lotline.operators.elements import by_kind, members_as_text
 from lotline.plans.convert import union_layers
-from lotline.plans.load import ADDRESS_LAYER, load_addresses, validate_files
+from lotline.plans.load import ADDRESS_LAYER, check_address_fields, load_addresses, validate_files
 from lotline.runtime import checkpoint, scratch_folder
 from lotline.sinks.files import restore_files
 from lotline.sinks.store import Store
@@ -38,7 +38,8 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_address_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records of all readable address shapefiles as one typed table, and list them."""
     scan = scan_layers(list_files(spark, as_folder(named_shapefiles(read_deliveries(spark, data_dir), ADDRESS_LAYER))))
-    tables = {"addresses": load_addresses(scan, scan.records(), STATE_PLANE), "unreadable": scan.problems}
+    reports = {"unreadable": scan.problems, "missing_fields": check_address_fields(scan)}
+    tables = {"addresses": load_addresses(scan.records(), STATE_PLANE), **reports}
     stored = (
         Store.scratch(spark, "addresses")
         .commit(tables)

@@ -132,7 +132,7 @@ def suggest_street_spellings(spark: SparkSession, data_dir: str, max_edits: int
     centerlines = _named_centerlines(spark, data_dir, rules)
     spellings = _unmatched_spellings(kept_addresses(read_table(spark, data_dir, "raw_addresses")), centerlines, rules)
     streets = spellings.groupBy(F.col("street").alias("name")).agg(F.sum("addresses").alias("addresses"))
-    candidates = centerlines.select(F.col("street").alias("candidate")).where(F.col("candidate") != "")
+    candidates = centerlines.select(computed_once(candidate=F.col("street"))).where(F.col("candidate") != "")
     best = F.min(F.struct("edits", "candidate"))
     matches = similar_names(streets, candidates, max_edits).groupBy("name")
     matches = matches.agg(

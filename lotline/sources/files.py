@@ -15,6 +15,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 from xml.parsers.expat import ExpatError
 
@@ -71,7 +72,8 @@ CONTENT_ERRORS = (
     zlib.error,
 )
 
-_SOURCE = "file_path string, member string, format string, status string, reason string"
+_CHUNK_ID = "file_path string, member string, format string, status string, reason string, chunk_no int"
+_SUMMARY = f"{_CHUNK_ID}, srid int, prj string, fields array<string>, slots bigint, features bigint"
 
 
 class Reader(NamedTuple):
@@ -109,18 +111,17 @@ class Scan:
         """The chunks of the readable files, with their ``fields`` and number of ``features``."""
         return self._chunks.where(F.col("chunk_no").isNotNull()).join(self.problems, "file_path", "left_anti")
 
-    def records(self) -> DataFrame:
-        """The records with ``file_path``, ``member`` ('' outside archives), ``srid`` and ``record_no`` from 1."""
-        keys = ["file_path", "member", "chunk_no"]
+    def records(self, *layer_facts: str) -> DataFrame:
+        """The records with ``file_path``, ``member`` ('' outside archives), ``record_no`` from 1 and ``srid``.
+
+        ``layer_facts`` names further columns of the ``chunks`` to add, such as the text of a shapefile's ``prj``.
+        """
+        keys, facts = ["file_path", "member", "chunk_no"], ["srid", *layer_facts]
         earlier = F.sum("slots").over(Window.partitionBy("file_path", "member").orderBy("chunk_no")) - F.col("slots")
-        chunks = broadcast_if_small(self.chunks.select(*keys, "srid", earlier.alias("earlier")))
-        records = (
-            self._rows.where(F.col("slot").isNotNull())
-            .select(*keys, "slot", *self._record_columns)
-            .join(chunks, keys)
-        )
+        chunks = broadcast_if_small(self.chunks.select(*keys, *facts, earlier.alias("earlier")))
+        records = self._rows.where("slot IS NOT NULL").select(*keys, "slot", *self._record_columns).join(chunks, keys)
         record_no = (F.col("earlier") + F.col("slot") + 1).alias("record_no")
-        return records.select("file_path", "member", "srid", record_no, *self._record_columns)
+        return records.select("file_path", "member", record_no, *facts, *self._record_columns)
 
 
 def file_format(name: Column) -> Column:
@@ -194,48 +195,11 @@ def scan_files(
     ``sidecars``. A row without content only passes its ``status`` and ``reason`` on to the report.
     ``encoding`` applies where a layer names none.
     """
-
-    def split(row: dict) -> Iterator[dict]:
-        content, sidecars = row.pop("content"), row.pop("sidecars", None) or ()
-        try:
-            if content is None:
-                yield row
-                return
-            chunks = readers[row["format"]].split(
-                Blob(**content), {name: Blob(**blob) for name, blob in sidecars}, chunk_bytes
-            )
-            yield from (row | {"chunk_no": number, "chunk": chunk} for number, chunk in enumerate(chunks))
-        except CONTENT_ERRORS as error:
-            yield row | failure(error, row["member"])
-
-    def decode(row: dict) -> Iterator[dict]:
-        chunk = row.pop("chunk")
-        try:
-            if chunk is not None:
-                parts = [Blob(**part) for part in chunk["parts"]]
-                records, fields = readers[row["format"]].decode(
-                    Chunk(parts, chunk["srid"], chunk["encoding"] or encoding)
-                )
-                yield from (row | record | {"slot": slot} for slot, record in enumerate(records) if record)
-                row |= {
-                    "srid": chunk["srid"],
-                    "fields": fields,
-                    "slots": len(records),
-                    "features": sum(map(bool, records)),
-                }
-            yield row
-        except CONTENT_ERRORS as error:
-            yield row | failure(error, row["member"])
-
-    def inline_bytes(row: dict) -> int:
-        return sum(len(part.data or b"") for part in row["chunk"].parts) if "chunk" in row else 0
-
-    chunks = flat_map_rows(sources, split, f"{_SOURCE}, chunk_no int, chunk {CHUNK_TYPE}", inline_bytes)
+    chunks = flat_map_rows(sources, partial(_split, readers, chunk_bytes), f"{_CHUNK_ID}, chunk {CHUNK_TYPE}", _size)
     chunks = chunks.repartition(task_count(sources.sparkSession), "file_path", "member", "chunk_no")
-    summary = f"{_SOURCE}, chunk_no int, srid int, fields array<string>, slots bigint, features bigint"
     record = ", ".join(f"{name} {kind}" for name, kind in record_schema.items())
-    rows = checkpoint(flat_map_rows(chunks, decode, f"{summary}, slot int, {record}"))
-    return Scan(rows, checkpoint(rows.where(F.col("slot").isNull()).drop("slot", *record_schema)), list(record_schema))
+    rows = checkpoint(flat_map_rows(chunks, partial(_decode, readers, encoding), f"{_SUMMARY}, slot int, {record}"))
+    return Scan(rows, checkpoint(rows.where("slot IS NULL").drop("slot", *record_schema)), list(record_schema))
 
 
 def failure(error: Exception, member: str = "") -> dict:
@@ -243,3 +207,37 @@ def failure(error: Exception, member: str = "") -> dict:
     incomplete = isinstance(error, IncompleteLayerError) and not member
     reason = str(error) if type(error) in (ValueError, IncompleteLayerError) else f"{type(error).__name__}: {error}"
     return {"status": INCOMPLETE if incomplete else CORRUPT, "reason": f"{member}: {reason}" if member else reason}
+
+
+def _split(readers: Mapping[str, Reader], chunk_bytes: int, source: dict) -> Iterator[dict]:
+    content = source.pop("content")
+    sidecars = {suffix: Blob(**blob) for suffix, blob in source.pop("sidecars", ())}
+    if content is None:
+        yield source
+        return
+    try:
+        for number, chunk in enumerate(readers[source["format"]].split(Blob(**content), sidecars, chunk_bytes)):
+            yield source | {"chunk_no": number, "chunk": chunk}
+    except CONTENT_ERRORS as error:
+        yield source | failure(error, source["member"])
+
+
+def _size(row: dict) -> int:
+    return sum(len(part.data or b"") for part in row["chunk"].parts) if "chunk" in row else 0
+
+
+def _decode(readers: Mapping[str, Reader], encoding: str, row: dict) -> Iterator[dict]:
+    """The records of a chunk, each with its ``slot``, and then one row without a slot that sums the chunk up."""
+    chunk = row.pop("chunk")
+    if chunk is None:
+        yield row
+        return
+    chunk |= {"parts": [Blob(**part) for part in chunk["parts"]], "encoding": chunk["encoding"] or encoding}
+    try:
+        records, fields = readers[row["format"]].decode(Chunk(**chunk))
+    except CONTENT_ERRORS as error:
+        yield row | failure(error, row["member"])
+        return
+    yield from (row | record | {"slot": slot} for slot, record in enumerate(records) if record)
+    counts = {"slots": len(records), "features": sum(map(bool, records))}
+    yield row | counts | {"srid": chunk["srid"], "prj": chunk["prj"], "fields": fields}

@@ -6,7 +6,7 @@ from typing import BinaryIO, NamedTuple
 from lotline.paths import task_file_system
 
 BLOB_TYPE = "struct<uri:string,start:bigint,size:bigint,data:binary>"
-CHUNK_TYPE = f"struct<parts:array<{BLOB_TYPE}>,srid:int,encoding:string>"
+CHUNK_TYPE = f"struct<parts:array<{BLOB_TYPE}>,srid:int,encoding:string,prj:string>"
 
 
 class IncompleteLayerError(ValueError):
@@ -58,6 +58,7 @@ class Chunk(NamedTuple):
     parts: list[Blob]
     srid: int | None = None
     encoding: str | None = None
+    prj: str | None = None
 
     def joined(self) -> bytes:
         return b"".join(part.read() for part in self.parts)

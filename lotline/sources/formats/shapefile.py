@@ -29,7 +29,7 @@ def split_shapefile(shp: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int) -
     count, header_bytes, row_bytes = struct.unpack("<4xIHH", dbf.slice(0, 12).read())
     if shx.size != _HEADER_BYTES + count * _INDEX_ENTRY_BYTES:
         raise ValueError("the .shx and the .dbf disagree on the number of records")
-    srid = _srid(sidecars["prj"].read()) if "prj" in sidecars else None
+    prj = sidecars["prj"].read().decode(errors="replace").strip() if "prj" in sidecars else ""
     encoding = _encoding(sidecars["cpg"].read()) if "cpg" in sidecars else None
 
     step = max(count * chunk_bytes // (shp.size + dbf.size), 1)
@@ -39,7 +39,8 @@ def split_shapefile(shp: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int) -
         starts, ends = _record_ranges(index)
         start, end = min(starts, default=0), max(ends, default=0)
         rows = dbf.slice(header_bytes + first * row_bytes, records * row_bytes)
-        yield Chunk([index, shp.slice(start, end - start), dbf.slice(0, header_bytes), rows], srid, encoding)
+        parts = [index, shp.slice(start, end - start), dbf.slice(0, header_bytes), rows]
+        yield Chunk(parts, _srid(prj), encoding, prj or None)
 
 
 def decode_shapefile(chunk: Chunk) -> Decoded:
@@ -75,8 +76,8 @@ def _record_ranges(index: Blob) -> tuple[list[int], list[int]]:
     return (offsets + 8).tolist(), (offsets + 8 + sizes).tolist()
 
 
-def _srid(prj: bytes) -> int | None:
-    codes = re.findall(rb'AUTHORITY\s*\[\s*"[^"]*"\s*,\s*"?(\d{1,9})"?\s*\]', prj)
+def _srid(prj: str) -> int | None:
+    codes = re.findall(r'AUTHORITY\s*\[\s*"[^"]*"\s*,\s*"?(\d{1,9})"?\s*\]', prj)
     return int(codes[-1]) if codes else None
 
 

@@ -13,6 +13,7 @@ from lotline.sources.files import (
     CHUNK_BYTES,
     CONTENT_ERRORS,
     FORMATS,
+    INCOMPLETE,
     Reader,
     Scan,
     failure,
@@ -66,12 +67,12 @@ def layer_name() -> Column:
     return without_suffix(file_name(F.coalesce(F.nullif("member", F.lit("")), "file_path")))
 
 
-def require_fields(scan: Scan, name: str, fields: list[str]) -> None:
-    """Fail if a readable file called ``name`` lacks one of the fields, in any letter case."""
-    missing = F.array_except(F.lit(fields), F.transform("fields", lambda field: F.lower(field))).alias("missing")
-    layers = scan.chunks.where(file_name("file_path") == name).select("file_path", missing)
-    if faulty := layers.where(F.size("missing") > 0).first():
-        raise ValueError(f"{faulty.file_path} lacks the field(s) {', '.join(faulty.missing)}")
+def missing_fields(scan: Scan, name: str, fields: list[str]) -> DataFrame:
+    """A report on the readable files called ``name`` that lack some of the fields, in any letter case."""
+    missing = F.array_except(F.lit(fields), F.transform("fields", lambda field: F.lower(field)))
+    reason = F.concat(F.lit("the layer lacks the field(s) "), F.array_join(missing, ", "))
+    faulty = scan.chunks.where((file_name("file_path") == name) & (F.size(missing) > 0))
+    return faulty.select("file_path", F.lit(INCOMPLETE).alias("status"), reason.alias("reason")).distinct()
 
 
 def with_gid(records: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from lotline.functions.rules import TagRules
 from lotline.functions.tags import KEPT, address_parts, address_verdict
 from lotline.operators.conflation import Conflation, kept_addresses, prepare_buildings
 from lotline.operators.edits import DELETE, EDIT_ORDER, edited_rows
-from lotline.runtime import checkpoint
+from lotline.runtime import checkpoint_counting
 from lotline.sinks.store import Store
 from lotline.streaming.sinks import append_batches, keep_current, read_current
 
@@ -96,8 +96,8 @@ def locate_edits(
     shapes, existing = prepare_buildings(footprints, mapped, srid)
 
     def additions(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
-        by_edit = checkpoint(batch.withColumns({"address": F.col("gid"), "gid": F.col("edit_id")}))
-        places = Conflation(shapes, by_edit, existing, srid).places()
+        by_edit, count = checkpoint_counting(batch.withColumns({"address": F.col("gid"), "gid": F.col("edit_id")}))
+        places = Conflation(shapes, by_edit, existing, srid, address_count=count).places()
         return {"located": places.selectExpr("edit_id", "address AS gid", "place", "building_gid")}
 
     return append_batches(kept_addresses(edited_rows(edits)).dropDuplicates(["edit_id"]), output, additions)

@@ -3,9 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.functions.projection import CoordinateSystemError, system_for_epsg, system_for_proj
+from lotline.functions.projection import CoordinateSystemError, system_for_epsg, system_for_proj, system_for_wkt
 from lotline.operators.features import SourceSystem, to_degrees
+from lotline.sources.files import files_from_table
+from lotline.sources.layers import scan_layers
 from tests.support.compare import assert_same_rows
+from tests.support.file_builders import POINT, shapefile
 from tests.support.shapes import frame, point
 
 EXAMPLES = [
@@ -53,6 +56,24 @@ def test_unusable_proj_strings_are_refused(text):
         system_for_proj(text)
 
 
+def test_a_shapefile_without_a_code_is_reprojected_by_the_text_of_its_prj(spark):
+    degrees = 'GEOGCS["x",DATUM["x",SPHEROID["GRS_1980",6378137.0,298.257222101]],UNIT["Degree",0.0174532925]]'
+    feet = (
+        f'PROJCS["x",{degrees},PROJECTION["Lambert_Conformal_Conic"],PARAMETER["False_Easting",1312333.333],'
+        'PARAMETER["Central_Meridian",-77.0],PARAMETER["Standard_Parallel_1",38.3],'
+        'PARAMETER["Standard_Parallel_2",39.45],PARAMETER["Latitude_Of_Origin",37.66666666666666],'
+        'UNIT["Foot_US",0.3048006096012192]]'
+    )
+    files = shapefile("a", POINT, [[[(1422717.1, 591442.9)]]]) | shapefile("b", POINT, [[[(3, 4)]]])
+    files |= {"a.prj": feet.encode(), "b.prj": degrees.encode()}
+    scan = scan_layers(files_from_table(frame(spark, "file_path string, file_bytes binary", files.items())))
+    result = to_degrees(scan.records("prj")).selectExpr("chosen_by", "inline(geom.pieces[0].rings[0])")
+    assert_same_rows(result, [("layer", -76.61, 39.29), ("layer", 3, 4)], tolerance=1e-6)
+    for unusable in ("nonsense", feet.replace("6378137.0", "6378206.4"), feet.replace("Lambert", "Other")):
+        with pytest.raises(CoordinateSystemError):
+            system_for_wkt(unusable)
+
+
 def test_a_proj_string_outranks_a_code_which_outranks_the_layer(spark):
     geoms = {"a": point(1, 2, 999), "b": point(0, 0, 999), "c": point(500000, 0, 32618), "d": point(3, 4, None)}
     features = frame(spark, "layer_features", [(0, layer, [], geom) for layer, geom in geoms.items()])
