@@ -2,15 +2,18 @@
 
 They are those of Snyder, "Map Projections: A Working Manual" (1987), with the series of
 Karney, "Transverse Mercator with an accuracy of a few nanometers" (2011). No datum shift is applied.
-Vertices and numbers pass between the formulas as SQL text.
+
+A conversion is a list of steps. Each is the SQL for a vertex in terms of the vertex ``p`` before it,
+so intermediate values are computed once, both in lambdas over rings and in generated code over points.
 """
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
-from lotline.functions.columns import let
+Steps = list[str]
 
 # Series coefficients. Row k multiplies sin(2k * angle); its entries multiply n**k, n**(k+1) and so on.
 _CONFORMAL_TO_GEODETIC = (
@@ -38,9 +41,9 @@ _RECTIFYING_TO_CONFORMAL = (
 class CoordinateSystem(Protocol):
     """Converts vertices to and from longitude and latitude."""
 
-    def to_degrees(self, p: str) -> str: ...
+    def to_degrees(self) -> Steps: ...
 
-    def from_degrees(self, p: str) -> str: ...
+    def from_degrees(self) -> Steps: ...
 
 
 @dataclass(frozen=True)
@@ -71,19 +74,17 @@ class Ellipsoid:
     def isometric(self, latitude: str) -> str:
         """The isometric latitude for a latitude in degrees."""
         e, sine = self.eccentricity, f"sin(radians({latitude}))"
-        return f"(atanh({sine}) - {e}d * atanh({e}d * {sine}))" if e else f"atanh({sine})"
+        return f"atanh({sine}) - {e}d * atanh({e}d * {sine})" if e else f"atanh({sine})"
 
     def latitude(self, conformal: str) -> str:
         """The latitude in degrees for a conformal latitude in radians."""
-        if not self.flattening:
-            return f"degrees({conformal})"
-        terms = [f"{c}d * sin({2 * k}d * chi)" for k, c in enumerate(self.series(_CONFORMAL_TO_GEODETIC), start=1)]
-        return let("chi", conformal, f"degrees(chi + ({' + '.join(terms)}))")
+        terms = [f"{c}d * sin({k}d * {conformal})" for k, c in self.series(_CONFORMAL_TO_GEODETIC) if c]
+        return f"degrees({' + '.join([*reversed(terms), conformal])})"
 
-    def series(self, table: Sequence[Sequence[float]]) -> list[float]:
-        """The coefficients of one of the series above for this ellipsoid."""
-        n = self.third_flattening
-        return [sum(c * n**power for power, c in enumerate(row, start=k)) for k, row in enumerate(table, start=1)]
+    def series(self, table: Sequence[Sequence[float]]) -> list[tuple[int, float]]:
+        """The multiples of the angle, and their coefficients, in one of the series above."""
+        n, rows = self.third_flattening, enumerate(table, start=1)
+        return [(2 * k, sum(c * n**power for power, c in enumerate(row, start=k))) for k, row in rows]
 
 
 # The PROJ names of ellipsoids, and of datums that imply one.
@@ -99,15 +100,15 @@ ELLIPSOIDS = {
 class Degrees:
     """Longitude and latitude."""
 
-    def to_degrees(self, p: str) -> str:
-        return p
+    def to_degrees(self) -> Steps:
+        return []
 
-    def from_degrees(self, p: str) -> str:
-        return p
+    def from_degrees(self) -> Steps:
+        return []
 
 
 @dataclass(frozen=True, kw_only=True)
-class Projection:
+class Projection(ABC):
     """What all map projections share. Fields have their PROJ names; ``x_0`` and ``y_0`` are in metres."""
 
     ellipsoid: Ellipsoid
@@ -122,25 +123,25 @@ class Projection:
         if min(self.ellipsoid.radius, self.k_0, self.to_meter) <= 0 or abs(self.lat_0) >= 90:
             raise ValueError("radius, scale and unit must be positive, and the origin must not be a pole")
 
-    def to_degrees(self, p: str) -> str:
-        return self._unproject(f"({p}.x * {self.to_meter}d - {self.x_0}d)", f"({p}.y * {self.to_meter}d - {self.y_0}d)")
+    def to_degrees(self) -> Steps:
+        east, north = f"(p.x * {self.to_meter}d - {self.x_0}d)", f"(p.y * {self.to_meter}d - {self.y_0}d)"
+        return [*self._unproject(east, north), _vertex(f"degrees(p.x) + {self.lon_0}d", self.ellipsoid.latitude("p.y"))]
 
-    def from_degrees(self, p: str) -> str:
-        return self._project(f"radians({p}.x - {self.lon_0}d)", self.ellipsoid.isometric(f"{p}.y"))
+    def from_degrees(self) -> Steps:
+        return [_vertex(f"radians(p.x - {self.lon_0}d)", self.ellipsoid.isometric("p.y")), *self._project()]
 
     def _on_map(self, east: str, north: str) -> str:
         if (self.x_0, self.y_0, self.to_meter) == (0, 0, 1):
             return _vertex(east, north)
         return _vertex(f"({east} + {self.x_0}d) / {self.to_meter}d", f"({north} + {self.y_0}d) / {self.to_meter}d")
 
-    def _on_globe(self, longitude: str, conformal: str) -> str:
-        return _vertex(f"degrees({longitude}) + {self.lon_0}d", self.ellipsoid.latitude(conformal))
-
-    def _project(self, longitude: str, isometric: str) -> str:
-        raise NotImplementedError
+    @abstractmethod
+    def _project(self) -> Steps:
+        """From radians east of the central meridian and isometric latitude to the map."""
 
-    def _unproject(self, east: str, north: str) -> str:
-        raise NotImplementedError
+    @abstractmethod
+    def _unproject(self, east: str, north: str) -> Steps:
+        """From metres off the origin to radians east of the central meridian and conformal latitude."""
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -153,11 +154,11 @@ class Mercator(Projection):
     def _scale(self) -> float:
         return self.k_0 * self.ellipsoid.parallel_radius(self.lat_ts)
 
-    def _project(self, longitude: str, isometric: str) -> str:
-        return self._on_map(f"{self._scale}d * {longitude}", f"{self._scale}d * {isometric}")
+    def _project(self) -> Steps:
+        return [self._on_map(f"{self._scale}d * p.x", f"{self._scale}d * p.y")]
 
-    def _unproject(self, east: str, north: str) -> str:
-        return self._on_globe(f"{east} / {self._scale}d", f"atan(sinh({north} / {self._scale}d))")
+    def _unproject(self, east: str, north: str) -> Steps:
+        return [_vertex(f"{east} / {self._scale}d", f"atan(sinh({north} / {self._scale}d))")]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -184,17 +185,15 @@ class LambertConic(Projection):
         equator = self.k_0 * radius / n * math.exp(n * isometric)
         return n, equator, equator * math.exp(-n * earth.isometric_at(self.lat_0))
 
-    def _project(self, longitude: str, isometric: str) -> str:
+    def _project(self) -> Steps:
         n, equator, origin = self._cone()
-        angle = f"{n}d * {longitude}"
-        on_map = self._on_map(f"rho * sin({angle})", f"{origin}d - rho * cos({angle})")
-        return let("rho", f"{equator}d * exp({-n}d * {isometric})", on_map)
+        polar = _vertex(f"{n}d * p.x", f"{equator}d * exp({-n}d * p.y)")
+        return [polar, self._on_map("p.y * sin(p.x)", f"{origin}d - p.y * cos(p.x)")]
 
-    def _unproject(self, east: str, north: str) -> str:
+    def _unproject(self, east: str, north: str) -> Steps:
         n, equator, origin = self._cone()
-        conformal = f"atan(sinh(ln(apex.x * apex.x + apex.y * apex.y) / {-2 * n}d))"
         from_apex = _vertex(f"{east} / {equator}d", f"({origin}d - {north}) / {equator}d")
-        return let("apex", from_apex, self._on_globe(f"atan2(apex.x, apex.y) / {n}d", conformal))
+        return [from_apex, _vertex(f"atan2(p.x, p.y) / {n}d", f"atan(sinh(ln(p.x * p.x + p.y * p.y) / {-2 * n}d))")]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -210,26 +209,23 @@ class TransverseMercator(Projection):
     def _origin(self) -> float:
         """The rectifying latitude of the origin."""
         chi = math.atan(math.sinh(self.ellipsoid.isometric_at(self.lat_0)))
-        terms = enumerate(self.ellipsoid.series(_CONFORMAL_TO_RECTIFYING), start=1)
-        return chi + sum(c * math.sin(2 * k * chi) for k, c in terms)
-
-    def _shift(self, eta: str, xi: str, table: Sequence[Sequence[float]]) -> str:
-        terms = [
-            (f"{c}d", f"({2 * k}d * z.x)", f"({2 * k}d * z.y)") for k, c in enumerate(self.ellipsoid.series(table), 1)
-        ]
-        across = " + ".join(f"{c} * sinh{x} * cos{y}" for c, x, y in terms)
-        along = " + ".join(f"{c} * cosh{x} * sin{y}" for c, x, y in terms)
-        return let("z", _vertex(eta, xi), _vertex(f"z.x + ({across})", f"z.y + ({along})"))
-
-    def _project(self, longitude: str, isometric: str) -> str:
-        eta, xi = f"atanh(sin({longitude}) / cosh({isometric}))", f"atan2(sinh({isometric}), cos({longitude}))"
-        on_map = self._on_map(f"{self._scale}d * w.x", f"{self._scale}d * (w.y - {self._origin}d)")
-        return let("w", self._shift(eta, xi, _CONFORMAL_TO_RECTIFYING), on_map)
-
-    def _unproject(self, east: str, north: str) -> str:
-        eta, xi = f"{east} / {self._scale}d", f"{north} / {self._scale}d + {self._origin}d"
-        on_globe = self._on_globe("atan2(sinh(w.x), cos(w.y))", "asin(sin(w.y) / cosh(w.x))")
-        return let("w", self._shift(eta, xi, _RECTIFYING_TO_CONFORMAL), on_globe)
+        return chi + sum(c * math.sin(k * chi) for k, c in self.ellipsoid.series(_CONFORMAL_TO_RECTIFYING))
+
+    def _shift(self, table: Sequence[Sequence[float]]) -> str:
+        terms = self.ellipsoid.series(table)
+        across = " + ".join(f"{c}d * sinh({k}d * p.x) * cos({k}d * p.y)" for k, c in terms)
+        along = " + ".join(f"{c}d * cosh({k}d * p.x) * sin({k}d * p.y)" for k, c in terms)
+        return _vertex(f"p.x + ({across})", f"p.y + ({along})")
+
+    def _project(self) -> Steps:
+        turned = _vertex("atanh(sin(p.x) / cosh(p.y))", "atan2(sinh(p.y), cos(p.x))")
+        on_map = self._on_map(f"{self._scale}d * p.x", f"{self._scale}d * (p.y - {self._origin}d)")
+        return [turned, self._shift(_CONFORMAL_TO_RECTIFYING), on_map]
+
+    def _unproject(self, east: str, north: str) -> Steps:
+        scaled = _vertex(f"{east} / {self._scale}d", f"{north} / {self._scale}d + {self._origin}d")
+        turned_back = _vertex("atan2(sinh(p.x), cos(p.y))", "asin(sin(p.y) / cosh(p.x))")
+        return [scaled, self._shift(_RECTIFYING_TO_CONFORMAL), turned_back]
 
 
 def _vertex(x: str, y: str) -> str:

@@ -2,13 +2,13 @@
 
 import math
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import let
+from lotline.functions.columns import once
 from lotline.functions.coordinate_systems import (
     ELLIPSOIDS,
     CoordinateSystem,
@@ -16,6 +16,7 @@ from lotline.functions.coordinate_systems import (
     Ellipsoid,
     LambertConic,
     Mercator,
+    Steps,
     TransverseMercator,
 )
 
@@ -23,8 +24,6 @@ WGS84 = 4326
 WEB_MERCATOR = 3857
 STATE_PLANE = 2248
 
-VertexFunction = Callable[[str], str]
-
 # Lengths of the PROJ linear units, in metres.
 UNITS = {"m": 1.0, "km": 1000.0, "ft": 0.3048, "us-ft": 1200 / 3937}
 
@@ -156,24 +155,17 @@ def _utm_parameters(zone: int, south: bool) -> dict[str, float]:
     return {"lon_0": zone * 6.0 - 183, "k_0": 0.9996, "x_0": 500_000.0, "y_0": 10_000_000.0 if south else 0.0}
 
 
-def conversion(source: CoordinateSystem, target: CoordinateSystem) -> VertexFunction:
-    """The function that takes a vertex from one system to another."""
-    if source == target:
-        return lambda p: p
-    if isinstance(target, Degrees):
-        return source.to_degrees
-    return lambda p: let("place", source.to_degrees(p), target.from_degrees("place"))
-
-
-def reproject_vertex(column: str, source: int, target: int) -> Column:
-    """The vertex in a named column, taken from one EPSG system to another."""
-    return F.expr(conversion(system_for_epsg(source), system_for_epsg(target))(column))
-
-
 def reproject(column: str, source: int | CoordinateSystem, target: int) -> Column:
     """The geometry in a named column, taken to an EPSG system. Equal vertices stay exactly equal."""
-    system = system_for_epsg(source) if isinstance(source, int) else source
-    return F.expr(_map_vertices(column, conversion(system, system_for_epsg(target)), target))
+    return F.expr(_map_vertices(column, _steps(source, target), target))
+
+
+def reproject_points(points: DataFrame, source: int | CoordinateSystem, target: int | CoordinateSystem) -> DataFrame:
+    """Take the columns ``x`` and ``y`` to another system, in generated code and with the results of ``reproject``."""
+    moving = points.selectExpr("* EXCEPT (x, y)", "struct(x, y) AS p")
+    for step in _steps(source, target):
+        moving = moving.selectExpr("* EXCEPT (p)", once(f"{step} AS p"))
+    return moving.selectExpr("* EXCEPT (p)", "p.x", "p.y")
 
 
 def declared_to_degrees(column: str, systems: Mapping[int, CoordinateSystem] = EPSG_SYSTEMS) -> Column:
@@ -186,15 +178,22 @@ def declared_to_degrees(column: str, systems: Mapping[int, CoordinateSystem] = E
         codes_by_system.setdefault(system, []).append(str(code))
     declared = f"coalesce({column}.srid, {WGS84})"
     cases = [
-        f"WHEN {declared} IN ({', '.join(codes)}) THEN {_map_vertices(column, system.to_degrees, WGS84)}"
+        f"WHEN {declared} IN ({', '.join(codes)}) THEN {_map_vertices(column, system.to_degrees(), WGS84)}"
         for system, codes in codes_by_system.items()
     ]
     return F.expr(f"CASE {' '.join(cases)} ELSE raise_error('EPSG code ' || {declared} || ' is not supported') END")
 
 
-def _map_vertices(geom: str, move: VertexFunction, srid: int) -> str:
-    pieces = f"{geom}.pieces"
-    if move("p") != "p":
-        rings = f"transform(piece.rings, ring -> transform(ring, p -> {move('p')}))"
-        pieces = f"transform({pieces}, piece -> struct(piece.kind AS kind, {rings} AS rings))"
+def _steps(source: int | CoordinateSystem, target: int | CoordinateSystem) -> Steps:
+    source, target = (system_for_epsg(system) if isinstance(system, int) else system for system in (source, target))
+    return [] if source == target else source.to_degrees() + target.from_degrees()
+
+
+def _map_vertices(geom: str, steps: Steps, srid: int) -> str:
+    pieces, ring = f"{geom}.pieces", "ring"
+    for step in steps:
+        ring = f"transform({ring}, p -> {step})"
+    if steps:
+        piece = f"struct(piece.kind AS kind, transform(piece.rings, ring -> {ring}) AS rings)"
+        pieces = f"transform({pieces}, piece -> {piece})"
     return f"IF({geom} IS NULL, NULL, struct({geom}.kind AS kind, {srid} AS srid, {pieces} AS pieces))"

@@ -41,11 +41,11 @@ def join_words(*parts: Column) -> Column:
 
 def capitalize_words(text: Column) -> Column:
     """Collapse white space, and give each word an upper-case first character and a lower-case rest."""
-    words = F.array_remove(F.split(text, f"[{WHITE_SPACE}]+"), "")
-    cased = F.transform(
-        words, lambda word: F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
-    )
-    return F.array_join(cased, " ")
+
+    def capitalize(word: Column) -> Column:
+        return F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2))))
+
+    return F.array_join(F.transform(F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0), capitalize), " ")
 
 
 def replace_substrings(text: Column, replacements: Mapping[str, str]) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.functions.columns import computed_once
-from lotline.functions.projection import STATE_PLANE, WEB_MERCATOR, reproject, reproject_vertex
+from lotline.functions.projection import STATE_PLANE, WEB_MERCATOR, reproject, reproject_points
 from lotline.functions.rules import EXCLUDED_SOURCES
 from lotline.functions.tags import ADDRESS_FIELDS, KEPT, address_verdict
 from lotline.operators.shapes import distinct_shapes, drop_repeats, require_srids, with_shape_facts
@@ -72,8 +72,8 @@ def on_map(shapes: DataFrame, *columns: str) -> DataFrame:
 
 def points_on_map(addresses: DataFrame, columns: Sequence[str] = ("gid",), srid: int = STATE_PLANE) -> DataFrame:
     """Some columns of each address that has a point, with ``x`` and ``y`` in the map's system."""
-    located = addresses.select(*columns, computed_once(_point=G.position(F.col("geom")))).where("_point IS NOT NULL")
-    return located.select(*columns, F.inline(F.array(reproject_vertex("_point", srid, WEB_MERCATOR))))
+    points = addresses.select(*columns, computed_once(**G.coordinates(F.col("geom")))).where("x IS NOT NULL")
+    return reproject_points(points, srid, WEB_MERCATOR)
 
 
 def classify_shapes(shapes: DataFrame, existing: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lotline.functions import geometry as G
-from lotline.functions.projection import STATE_PLANE, WGS84, reproject_vertex
+from lotline.functions.projection import STATE_PLANE, WGS84, reproject_points
 from lotline.functions.rules import TagRules
 from lotline.functions.tags import KEPT, address_parts, address_verdict
 from lotline.operators.conflation import Conflation, kept_addresses, prepare_buildings
@@ -31,11 +31,9 @@ def tag_arriving_addresses(
     """Append kept addresses, tagged and in degrees, to ``<output>/tagged``, and others to ``<output>/quarantine``."""
     judged = addresses.withColumn("verdict", address_verdict())
     parts = address_parts(rules)
-    kept = judged.where(F.col("verdict") == KEPT).withColumns(parts | {"point": G.position(F.col("geom"))})
+    kept = judged.where(F.col("verdict") == KEPT).withColumns(parts | G.coordinates(F.col("geom")))
     tables = {
-        "tagged": kept.select(
-            "gid", *parts, F.inline(F.array(reproject_vertex("point", srid, WGS84))).alias("lon", "lat")
-        ),
+        "tagged": reproject_points(kept, srid, WGS84).selectExpr("gid", *parts, "x AS lon", "y AS lat"),
         "quarantine": judged.where(F.col("verdict") != KEPT),
     }
     return [

@@ -3,7 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.functions.projection import CoordinateSystemError, system_for_epsg, system_for_proj, system_for_wkt
+from lotline.functions.projection import (
+    CoordinateSystemError,
+    reproject_points,
+    system_for_epsg,
+    system_for_proj,
+    system_for_wkt,
+)
 from lotline.operators.features import SourceSystem, to_degrees
 from lotline.sources.files import files_from_table
 from lotline.sources.layers import scan_layers
@@ -29,10 +35,9 @@ EXAMPLES = [
 @pytest.mark.parametrize(("definition", "degrees", "projected"), EXAMPLES)
 def test_there_and_back(spark, definition, degrees, projected):
     system = system_for_epsg(definition) if isinstance(definition, int) else system_for_proj(definition)
-    there = frame(spark, "a struct<x:double,y:double>", [(degrees,)]).selectExpr(f"{system.from_degrees('a')} AS b")
-    result, back = there.selectExpr("b", system.to_degrees("b")).first()
-    assert tuple(result) == pytest.approx(projected, abs=0.1)
-    assert tuple(back) == pytest.approx(degrees, abs=1e-10)
+    there = reproject_points(frame(spark, "x double, y double", [degrees]), 4326, system)
+    assert_same_rows(there, [projected], tolerance=0.1)
+    assert_same_rows(reproject_points(there, system, 4326), [degrees], tolerance=1e-10)
 
 
 @pytest.mark.parametrize(
