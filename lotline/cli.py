@@ -86,7 +86,7 @@ def _conversion(spark: SparkSession, args: argparse.Namespace) -> Conversion:
     else:
         translation = resolve_name(args.translation) if args.translation else Translation()
     conversion = Conversion(
-        translation=translation,
+        translation=translation.only_layers(*args.layer) if args.layer else translation,
         systems=SourceSystem(args.proj, args.epsg) if args.proj or args.epsg else None,
         graph=GraphOptions(args.digits, args.snap_digits, args.start_id, args.count_upward),
         xml=XmlOptions(not args.allow_upload, args.element_version, args.timestamp),
@@ -146,6 +146,7 @@ def _export_options(add) -> None:
 
 def _conversion_options(add) -> None:
     add("--translation", help=f"{', '.join(_TRANSLATIONS)}, or module:name of your own Translation")
+    add("--layer", action="append", help="convert only this layer; may be given several times")
     add("--proj", help="the source's coordinate system as a PROJ string")
     add("--epsg", type=int, help="the source's coordinate system as an EPSG code")
     add("--digits", type=int, default=GraphOptions.digits, help="decimals that positions keep")

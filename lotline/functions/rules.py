@@ -156,12 +156,12 @@ _RULE_KINDS = {
 }
 
 
-def rules_from_table(rules: DataFrame, rule_set: str) -> TagRules:
+def rules_from_table(rules: DataFrame, rule_set: str, max_rules: int = MAX_RULES) -> TagRules:
     """One rule set of a table with columns ``rule_set``, ``rule_kind``, ``source_text`` and ``target_text``."""
     chosen = rules.where(F.col("rule_set") == rule_set).select("rule_kind", "source_text", "target_text")
-    rows = chosen.take(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
+    rows = chosen.take(max_rules + 1)
+    if len(rows) > max_rules:
+        raise ValueError(f"rule set {rule_set!r} has more than {max_rules} rules")
     entries = {name: {} for name in _RULE_KINDS.values()}
     for kind, source, target in rows:
         if kind not in _RULE_KINDS:

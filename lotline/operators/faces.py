@@ -10,7 +10,7 @@ from lotline.functions.columns import computed_once, fingerprint, record
 from lotline.functions.segments import Segment
 from lotline.kernels.batches import as_points, value_function
 from lotline.kernels.planar import simple_loops
-from lotline.operators.noding import edges_as_lines, planar_edges
+from lotline.operators.noding import edges_as_lines, line_segments, planar_edges
 from lotline.operators.paths import PLACE, join_fragments, near_together
 from lotline.operators.slabs import checkpoint_shapes
 from lotline.operators.spatial_join import points_in_shapes
@@ -56,15 +56,10 @@ def face_owners(faces: DataFrame, features: DataFrame, by: Sequence[str] = ()) -
 
 def unite_faces(faces: DataFrame, srid: int | None, by: Sequence[str] = ()) -> DataFrame:
     """Merge faces of one ``polygonize`` result that share an edge. Those that only touch at points stay apart."""
-    rings = faces.select(*by, F.explode(G.rings(F.col("geom"))).alias("ring"))
-    steps = edges_as_lines(rings.select(*by, F.inline(G.segments(F.col("ring")))))
-    points = F.col("points")
-    ordered = F.sort_array(points)
-    ends = [ordered[i][axis].alias(f"{axis}{i + 1}") for i in (0, 1) for axis in "xy"]
+    steps = line_segments(faces.select(*by, F.explode(G.rings(F.col("geom"))).alias("points")), with_direction=True)
     # An edge between two of the faces is walked once in each direction, and cancels out.
-    edges = steps.groupBy(*by, *ends).agg(F.sum(F.when(points[0] < points[1], 1).otherwise(-1)).alias("direction"))
-    outline = edges_as_lines(edges.where(F.col("direction") != 0))
-    outline = outline.select(*by, F.when(F.col("direction") > 0, points).otherwise(F.reverse(points)).alias("points"))
+    edges = steps.groupBy(*G.SEGMENT, *by).agg(F.sum("direction").alias("direction")).where("direction != 0")
+    outline = edges_as_lines(edges).withColumn("points", F.expr("IF(direction > 0, points, reverse(points))"))
     return polygonize(outline, srid, by, left_only=True)
 
 
@@ -85,9 +80,8 @@ def _half_lines(lines: DataFrame, by: Sequence[str], left_only: bool) -> DataFra
     points = F.col("points")
     ahead, back = F.col("ahead"), F.col("back")
     keys = computed_once(
-        ahead=fingerprint(points[0], points[1], *by), back=fingerprint(
-            F.element_at(points, -1), F.element_at(points, -2), *by
-        )
+        ahead=fingerprint(points[0], points[1], *by),
+        back=fingerprint(F.element_at(points, -1), F.element_at(points, -2), *by),
     )
     directions = F.array(
         record(points=points, tail=ahead, twin=back, wanted=F.lit(True)),

@@ -33,12 +33,13 @@ def outline_segments(features: DataFrame, *carried: str) -> DataFrame:
     return line_segments(features.select(*carried, F.explode(G.rings(F.col("geom"))).alias("points")))
 
 
-def line_segments(lines: DataFrame) -> DataFrame:
-    """Each row once per segment of positive length in its ``points``."""
+def line_segments(lines: DataFrame, with_direction: bool = False) -> DataFrame:
+    """Each row once per segment of positive length in its ``points``. ``direction`` is -1 if that was turned."""
+    direction = [f"IF({_in_order('_p', '_q')}, 1, -1) AS direction"] if with_direction else []
     starts = lines.selectExpr("*", "posexplode_outer(points) AS (_index, _p)")
     steps = starts.selectExpr("* EXCEPT (points, _index)", "get(points, _index + 1) AS _q")
     steps = steps.where("_p.x != _q.x OR _p.y != _q.y")
-    return steps.selectExpr("* EXCEPT (_p, _q)", once(*_least_end_first("_p", "_q")))
+    return steps.selectExpr("* EXCEPT (_p, _q)", once(*_least_end_first("_p", "_q"), *direction))
 
 
 def edges_as_lines(edges: DataFrame) -> DataFrame:
@@ -106,11 +107,11 @@ def _split(segments: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFra
     return parts.withColumns({name: F.coalesce(f"_edge.{name}", name) for name in G.SEGMENT}).select(segments.columns)
 
 
+def _in_order(p: str, q: str) -> str:
+    return f"{p}.x < {q}.x OR {p}.x = {q}.x AND {p}.y < {q}.y"
+
+
 def _least_end_first(p: str, q: str) -> list[str]:
     """The four coordinates of the segment between two vertices."""
-    in_order = f"{p}.x < {q}.x OR {p}.x = {q}.x AND {p}.y < {q}.y"
-    return [
-        f"IF({in_order}, {a}.{axis}, {b}.{axis}) AS {axis}{end}"
-        for end, a, b in ((1, p, q), (2, q, p))
-        for axis in "xy"
-    ]
+    ends = (1, p, q), (2, q, p)
+    return [f"IF({_in_order(p, q)}, {a}.{axis}, {b}.{axis}) AS {axis}{end}" for end, a, b in ends for axis in "xy"]

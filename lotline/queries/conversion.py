@@ -15,12 +15,14 @@ from lotline.operators.shapes import explode_vertices
 from lotline.operators.skew import with_group_totals
 from lotline.plans import convert
 from lotline.plans.convert import DOCUMENTS, Conversion
-from lotline.plans.translations import named_features_translation
+from lotline.plans.translations import centerline_translation, named_features_translation
 from lotline.queries.addresses import ADDRESS_TAG_NAMES
 from lotline.queries.files import as_folder, read_deliveries
 from lotline.runtime import checkpoint, scratch_folder
 from lotline.sinks.osm_xml import committed_documents, read_documents, read_graph
 from lotline.sinks.store import Store
+from lotline.sources.files import without_suffix
+from lotline.sources.layers import ARCHIVE_FORMATS, named_shapefiles, of_formats
 from lotline.sources.tables import read_rules, read_table
 
 # Corrections for layers whose declared coordinate system is not to be used.
@@ -32,6 +34,8 @@ LAYER_SYSTEMS = {
     "ponds": SourceSystem(epsg=900913),
 }
 
+STREET_LAYER = "streets"
+
 _FROM_STATE_PLANE = Conversion(systems=SourceSystem(epsg=STATE_PLANE))
 _VERTEX_KEY = ["feature_id", "piece_no", "ring_no", "vertex_no"]
 
@@ -138,6 +142,20 @@ def convert_files_to_osm(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.join(counts, "scope", "left").selectExpr("file_path", "converted", *sizes, "last_id")
 
 
+def convert_street_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each delivered street layer, loose or archived, under the centerline translation, and list the ways."""
+    translation = centerline_translation(read_rules(spark, data_dir, "centerline")).only_layers(STREET_LAYER)
+    deliveries = read_deliveries(spark, data_dir)
+    source = as_folder(named_shapefiles(deliveries, STREET_LAYER).union(of_formats(deliveries, ARCHIVE_FORMATS)))
+    store = convert.convert_each_file(
+        spark, source, scratch_folder(spark, "streets"), Conversion(translation=translation)
+    )
+    ways = of_kind(read_documents(committed_documents(store, DOCUMENTS, without_suffix("file_path"))), WAY)
+    return ways.select(
+        F.col("scope").alias("file_path"), F.col("id").alias("element_id"), *tag_columns(["name", "highway"])
+    )
+
+
 def export_address_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all raw address points as tagged nodes, and list them."""
     addresses, rules = read_table(spark, data_dir, "raw_addresses"), read_rules(spark, data_dir, "standalone")

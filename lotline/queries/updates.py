@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
-from lotline.plans import refresh
+from lotline.plans.edited_table import current_rows, merge_feed, start_edited_table
+from lotline.plans.refresh_cleaning import merge_footprint_edits, start_cleaning
+from lotline.plans.refresh_conflation import merge_address_edits, start_conflation
 from lotline.queries.outlines import face_measures
 from lotline.runtime import scratch_folder
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, conflation_inputs, read_table
@@ -12,20 +14,20 @@ from lotline.sources.tables import ADDRESS_ATTRIBUTES, conflation_inputs, read_t
 
 def upsert_address_edits(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
     """The stored address table after the edits have been merged into it, in batches by time of arrival."""
-    store = refresh.start_edited_table(read_table(spark, data_dir, "raw_addresses"), scratch_folder(spark, "addresses"))
-    refresh.merge_feed(store, read_table(spark, data_dir, "address_edits"), batches)
-    rows = refresh.current_rows(store).withColumns(G.coordinates(F.col("geom")))
+    store = start_edited_table(read_table(spark, data_dir, "raw_addresses"), scratch_folder(spark, "addresses"))
+    merge_feed(store, read_table(spark, data_dir, "address_edits"), batches)
+    rows = current_rows(store).withColumns(G.coordinates(F.col("geom")))
     return rows.select("gid", "last_edit_id", *ADDRESS_ATTRIBUTES, "x", "y")
 
 
 def refresh_conflation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the five datasets, merge the address edits into them, and list the members that differ."""
-    store = refresh.start_conflation(*conflation_inputs(spark, data_dir), scratch_folder(spark, "conflation"))
-    return refresh.refresh_conflation(store, read_table(spark, data_dir, "address_edits"))
+    store = start_conflation(*conflation_inputs(spark, data_dir), scratch_folder(spark, "conflation"))
+    return merge_address_edits(store, read_table(spark, data_dir, "address_edits"))
 
 
 def refresh_cleaned_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the clean buildings, merge the footprint edits into them, and describe each stored face."""
-    store = refresh.start_cleaning(read_table(spark, data_dir, "buildings"), scratch_folder(spark, "clean"))
-    buildings = refresh.refresh_cleaning(store, read_table(spark, data_dir, "building_edits")).read("buildings")
+    store = start_cleaning(read_table(spark, data_dir, "buildings"), scratch_folder(spark, "clean"))
+    buildings = merge_footprint_edits(store, read_table(spark, data_dir, "building_edits")).read("buildings")
     return buildings.withColumns(face_measures()).select("building_id", "holes", "area", *G.BOX)

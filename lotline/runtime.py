@@ -1,7 +1,9 @@
 """Session helpers: shared scratch space, lineage cuts and task parallelism."""
 
 import math
+import queue
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
+OBSERVATION_TIMEOUT_SECONDS = 60
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -76,9 +79,15 @@ def checkpoint_with(df: DataFrame, drop: Iterable[str] = (), **aggregates: Colum
     The columns in ``drop`` serve only the aggregates. Use the values for decisions and not for results,
     as a retried task may be counted twice.
     """
-    observation = Observation()
-    saved = checkpoint(df.observe(observation, *[value.alias(name) for name, value in aggregates.items()]).drop(*drop))
-    return saved, dict.fromkeys(aggregates) | observation.get
+    observation, named = Observation(), [value.alias(name) for name, value in aggregates.items()]
+    saved = checkpoint(df.observe(observation, *named).drop(*drop))
+    # Observed values come over the listener bus, which may drop events when it is overloaded.
+    arrivals = queue.SimpleQueue()
+    threading.Thread(target=lambda: arrivals.put(observation.get), daemon=True).start()
+    try:
+        return saved, dict.fromkeys(aggregates) | arrivals.get(timeout=OBSERVATION_TIMEOUT_SECONDS)
+    except queue.Empty:
+        return saved, df.agg(*named).first().asDict()
 
 
 def checkpoint_counting(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:

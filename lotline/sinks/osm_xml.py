@@ -77,9 +77,8 @@ def write_documents(
     """The table of written documents for the caller to commit as ``name``; committing it writes them.
 
     ``placed`` elements go to the file that their ``document`` number or ``file_path`` names. The
-    ``file_paths`` are written even if no element goes there, and by default that is document 0.
-    The folder depends only on the commit to come, so a repeated attempt replaces the
-    files of an unfinished one.
+    ``file_paths`` are written even if no element goes there, and by default that is document 0. The
+    folder depends only on the commit to come, so a repeated attempt replaces an unfinished one's files.
     """
     if "file_path" not in placed.columns:
         placed = placed.withColumn("file_path", F.format_string(_DOCUMENT_NAME, "document"))

@@ -11,13 +11,18 @@ from tests.support.jts import Jts
 
 pytest.register_assert_rewrite("tests.support.compare")
 
-_CONCURRENT_REPORTS = 3
+_CONCURRENT_REPORTS = 2
 
 
 def pytest_addoption(parser):
     parser.addoption("--scale", default="sf0.01", help="the folder below TEST_DATA_DIR that reports are checked on")
 
 
+def pytest_collection_modifyitems(items):
+    """Examine reports last, which lets them run in the background of the other tests."""
+    items.sort(key=lambda item: "report" in item.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = RECOMMENDED_SETTINGS | {

@@ -184,9 +184,8 @@ def test_assembly(report, raw_map):
     def expected(key, polygons):
         tags, rings = raw_map[key][3], [ring for own in polygons for ring in own]
         counts = len(polygons), len(rings) - len(polygons), sum(map(len, rings)) - len(rings)
-        return *key, tags.get("building"), tags.get("addr:housenumber"), *counts, sum(
-            describe(own)[1] for own in polygons
-        )
+        area = sum(describe(own)[1] for own in polygons)
+        return *key, tags.get("building"), tags.get("addr:housenumber"), *counts, area
 
     assert_same_rows(report, [expected(*item) for item in assemble(raw_map).items()], tolerance=1e-4)
 

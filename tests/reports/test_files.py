@@ -13,7 +13,7 @@ from lotline.sources.tables import ADDRESS_ATTRIBUTES
 from tests.support import file_model
 from tests.support.compare import assert_same_rows, examines, table_rows
 from tests.support.graph_model import GraphModel, tags_text
-from tests.support.import_model import assemble, imported, rule_set
+from tests.support.import_model import assemble, imported, rule_set, street_name
 from tests.support.shapes import bounds, multipolygon, pieces_of, rings_of
 
 IMPORT_COLUMNS = ["dataset", "kind", "building", "housenumber", "street", "postcode", "west", "south"]
@@ -157,6 +157,22 @@ def test_converting_each_file(report, sources):
     )
 
 
+@examines(conversion.convert_street_files)
+def test_converting_street_files(report, sources, data_dir):
+    rules, expected = rule_set(data_dir, "centerline"), []
+
+    def tags(attributes):
+        return {"name": street_name(rules, *map(as_text(attributes).get, ["DIRPRE", "FEANME", "FEATYPE", "DIRSUF"]))}
+
+    for path, layers in sources.items():
+        for member, rows in layers.items() if isinstance(layers, dict) else ():
+            if (member or path).endswith("streets.shp"):
+                elements = GraphModel([(n, geom, tags(attributes)) for n, attributes, geom in rows]).elements
+                expected += [(path, n, e["tags"]["name"]) for n, e in elements.items() if e["kind"] == "way"]
+    assert_same_rows(report.drop_columns("highway"), expected)
+    assert "service" in report["highway"].to_pylist()
+
+
 @examines(streams.stream_ingest_deliveries)
 def test_ingesting_deliveries(report, sources, data_dir):
     needed = {f"{layer}.{suffix}" for layer in ("building", "address") for suffix in ("shp", "shx", "dbf", "prj")}

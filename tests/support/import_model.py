@@ -83,9 +83,8 @@ def imported(jts, footprints: list, addresses: list[dict], mapped: list[dict], r
     conflicting = {i for i, j in near if meet(projected.geoms[i], existing.geoms[existing.keys[j]])}
 
     kept = [row for row in addresses if _is_kept(row) and rings_of(row["geom"])]
-    in_faces, in_mapped = _met(city, [row["geom"] for row in kept]), _met(
-        existing, [on_map(row["geom"]) for row in kept]
-    )
+    in_faces = _met(city, [row["geom"] for row in kept])
+    in_mapped = _met(existing, [on_map(row["geom"]) for row in kept])
     tenants = defaultdict(dict)
     for row, met in zip(kept, in_faces):
         for face in met - conflicting:

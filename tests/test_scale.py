@@ -8,6 +8,7 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from lotline import runtime
 from lotline.functions.geometry import RING_TYPE
 from lotline.functions.rules import TagRules
 from lotline.functions.tags import address_tags
@@ -104,6 +105,11 @@ def test_piles_of_copies_are_not_paired_with_each_other(spark):
     assert rows_of(conflation.buildings(copies).groupBy("addresses").count()) == [(3000, 3000)]
 
 
+def test_a_count_whose_event_is_lost_is_taken_again(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "OBSERVATION_TIMEOUT_SECONDS", 0)
+    assert runtime.checkpoint_counting(spark.range(10), "id < 3")[1] == 3
+
+
 def test_only_counted_tables_are_broadcast(eager_to_split):
     rows, table = eager_to_split.range(100), eager_to_split.range(10)
     assert "BroadcastHashJoin" in final_plan(rows.join(broadcast_if_small(table, max_rows=10), "id"))

@@ -3,8 +3,10 @@
 from datetime import UTC, date, datetime, timedelta
 
 from lotline.functions.rules import TagRules
-from lotline.plans import refresh
 from lotline.plans.conflate import read_members, store_conflation
+from lotline.plans.edited_table import compact_edits, current_rows, merge_batch, merge_feed, start_edited_table
+from lotline.plans.refresh_cleaning import merge_footprint_edits, start_cleaning
+from lotline.plans.refresh_conflation import merge_address_edits, start_conflation
 from lotline.sinks.store import Store
 from lotline.streaming import addresses, deliveries, sinks
 from lotline.streaming.sinks import run_available
@@ -36,33 +38,33 @@ LATE_EDITS = [edit(1, 1, address(1), 100), edit(4, 6, address(2, st_name="ASH"),
 
 
 def test_late_edits_neither_overwrite_newer_ones_nor_revive_deleted_rows(spark, tmp_path):
-    refresh.start_edited_table(frame(spark, "raw_addresses", map(address, (1, 2, 3))), str(tmp_path))
+    start_edited_table(frame(spark, "raw_addresses", map(address, (1, 2, 3))), str(tmp_path))
     feed = frame(spark, "address_edits", FIRST_EDITS + LATE_EDITS)
     for received in (feed.where("edit_id BETWEEN 3 AND 5"), feed, feed):
-        store = refresh.merge_feed(Store(spark, str(tmp_path)), received, batches=2)
+        store = merge_feed(Store(spark, str(tmp_path)), received, batches=2)
     assert len(store.folders("edits")) == 4
-    refresh.merge_batch(store, frame(spark, "address_edits", LATE_EDITS))
+    merge_batch(store, frame(spark, "address_edits", LATE_EDITS))
     expected = [(2, 5, "OAK"), (3, None, "ELM"), (7, 6, "ELM")]
-    assert_same_rows(refresh.current_rows(store).select("gid", "last_edit_id", "st_name"), expected)
-    assert len(refresh.compact_edits(store).folders("edits")) == 1
-    assert_same_rows(refresh.current_rows(store).select("gid", "last_edit_id", "st_name"), expected)
+    assert_same_rows(current_rows(store).select("gid", "last_edit_id", "st_name"), expected)
+    assert len(compact_edits(store).folders("edits")) == 1
+    assert_same_rows(current_rows(store).select("gid", "last_edit_id", "st_name"), expected)
 
 
 def test_a_refreshed_conflation_equals_a_full_run_and_repeating_it_changes_nothing(spark, tmp_path):
     outlines, _, mapped = town(spark)
-    store = refresh.start_conflation(*town(spark), str(tmp_path / "kept"))
+    store = start_conflation(*town(spark), str(tmp_path / "kept"))
     # The first edit affects a building that shares an address with an unaffected neighbour, which took it.
     edits = frame(spark, "address_edits", [edit(1, 0, at(20, 55, 5)), edit(2, 0, at(4, 105, 5)), edit(3, 0, 7)])
     assert_same_rows(
-        refresh.refresh_conflation(store, edits).select("dataset", "gid", "change"),
+        merge_address_edits(store, edits).select("dataset", "gid", "change"),
         [("empty_lot", 4, "removed"), ("for_existing", 7, "removed"), ("new_buildings", 3, "changed")]
         + [("shared_addresses", gid, "added") for gid in (4, 6, 20)],
     )
-    rerun = store_conflation(outlines, refresh.current_rows(store), mapped, str(tmp_path / "rerun"))
+    rerun = store_conflation(outlines, current_rows(store), mapped, str(tmp_path / "rerun"))
     assert rows_of(read_members(store).orderBy("dataset", "gid")) == rows_of(
         read_members(rerun).orderBy("dataset", "gid")
     )
-    assert refresh.refresh_conflation(store, edits).count() == 0
+    assert merge_address_edits(store, edits).count() == 0
     assert store.version == 2
 
 
@@ -71,13 +73,13 @@ def test_refreshed_cleaning_keeps_the_ids_of_unchanged_faces(spark, tmp_path):
         return {describe(pieces_of(geom)[0])[1]: number for number, geom in rows_of(store.read("buildings"))}
 
     row_houses = [polygon(box(west, 0, east, 10)) for west, east in ((0, 1), (1, 3), (3, 6), (5, 13))]
-    store = refresh.start_cleaning(footprints(spark, *row_houses[:3], polygon(box(50, 0, 59, 10))), str(tmp_path))
+    store = start_cleaning(footprints(spark, *row_houses[:3], polygon(box(50, 0, 59, 10))), str(tmp_path))
     before = ids_by_area()
     edits = frame(spark, "building_edits", [edit(1, 0, 3), edit(2, 0, {"gid": 9, "geom": row_houses[3]})])
-    refresh.refresh_cleaning(store, edits)
+    merge_footprint_edits(store, edits)
     assert ids_by_area() == {10: before[10], 20: before[20], 90: before[90], 80: 5}
     assert_same_rows(store.read("footprints").select("gid"), [(1,), (2,), (4,), (9,)])
-    assert refresh.refresh_cleaning(store, edits).version == 2
+    assert merge_footprint_edits(store, edits).version == 2
 
 
 def test_state_and_activity_survive_a_restart_and_a_repeated_batch(spark, tmp_path, monkeypatch):
