@@ -59,11 +59,6 @@ class Segment(NamedTuple):
         """Whether the point lies on the segment, ends included."""
         return f"({self.box_meets(x, y, x, y)} AND {self.cross(x, y)} = 0)"
 
-    def grazed_by(self, x: str, y: str, margin: str) -> str:
-        """Whether a point in the segment's box, but at neither of its ends, is within about ``margin`` of it."""
-        close = f"abs{self.cross(x, y)} <= {margin} * (abs{self.dx} + abs{self.dy})"
-        return f"(NOT {self.ends_at(x, y)} AND {self.box_meets(x, y, x, y)} AND {close})"
-
     def crosses_ray(self, x: str, y: str) -> str:
         """Whether the segment crosses the ray going east from the point. Of its ends, only the lower counts."""
         return f"(({self.y1} > {y}) != ({self.y2} > {y}) AND ({self.cross(x, y)} > 0) = ({self.y2} > {y}))"

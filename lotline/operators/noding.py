@@ -71,19 +71,23 @@ def node_segments(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def _cuts(segments: Boxes, by: Sequence[str]) -> DataFrame:
     """For each segment that is cut, its ``edges`` and whether rounding made them ``fragile``."""
     own, other = Segment.named("a."), Segment.named("b.")
-    margin = f"greatest(abs(a.x1), abs(a.y1), abs(a.x2), abs(a.y2)) * {_ROUNDING}"
-    grazes = [own.grazed_by(x, y, margin) for x, y in other.ends]
-    touches = [f"IF({own.holds(x, y)}, struct({x} AS x, {y} AS y), NULL)" for x, y in other.ends]
-    near_misses = [f"{graze} AND {own.cross(x, y)} != 0" for graze, (x, y) in zip(grazes, other.ends)]
-    contacts = box_join(segments, segments, by).where(" OR ".join([*grazes, own.crosses(other)]))
-    contacts = contacts.selectExpr(
+    scale = f"greatest(abs(a.x1), abs(a.y1), abs(a.x2), abs(a.y2)) * (abs{own.dx} + abs{own.dy})"
+    # For each end of the other segment that is in this one's box but is not one of its ends: how far off it lies.
+    offsets = [
+        f"IF(NOT {own.ends_at(x, y)} AND {own.box_meets(x, y, x, y)}, abs{own.cross(x, y)}, NULL) AS off{end}"
+        for end, (x, y) in enumerate(other.ends, start=1)
+    ]
+    pairs = box_join(segments, segments, by).selectExpr("*", once(*offsets))
+    pairs = pairs.selectExpr("*", once(f"{own.crosses(other)} AS crosses", f"{scale} * {_ROUNDING} AS margin"))
+    contacts = pairs.where("crosses OR least(off1, off2) <= margin").selectExpr(
         *[f"a.`{name}`" for name in (*G.SEGMENT, *by)],
-        f"array({', '.join(touches)}) AS touches",
-        f"{' OR '.join(near_misses)} AS near_miss",
-        f"IF({own.crosses(other)}, array({', '.join([*own, *other])}), NULL) AS crossing",
+        "IF(off1 = 0, struct(b.x1 AS x, b.y1 AS y), NULL) AS touch1",
+        "IF(off2 = 0, struct(b.x2 AS x, b.y2 AS y), NULL) AS touch2",
+        "least(nullif(off1, 0), nullif(off2, 0)) <= margin AS near_miss",
+        f"IF(crosses, array({', '.join([*own, *other])}), NULL) AS crossing",
     )
     contacts = contacts.withColumn("crossing", value_function(crossing_point, G.VERTEX_TYPE)("crossing"))
-    cuts = contacts.selectExpr("*", "explode(array_append(touches, crossing)) AS cut").groupBy(*G.SEGMENT, *by)
+    cuts = contacts.selectExpr("*", "explode(array(touch1, touch2, crossing)) AS cut").groupBy(*G.SEGMENT, *by)
     cuts = cuts.agg(
         F.expr(f"collect_set(cut) FILTER (WHERE NOT {Segment().ends_at('cut.x', 'cut.y')}) AS cuts"),
         F.expr("count(crossing) > 0 AS bent"),

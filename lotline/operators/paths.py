@@ -15,7 +15,7 @@ FRAGMENTS_PER_TASK = 250_000
 # The side of the tiles that keep nearby fragments in one task. It affects speed, never results.
 _TILE_SIZE = 1024.0
 
-PLACE = ["tile", "x", "y"]
+PLACE = ["tile", "spot", "x", "y"]
 
 _UNFINISHED = "head IS NOT NULL OR tail IS NOT NULL"
 
@@ -26,7 +26,8 @@ def near_together(rows: DataFrame) -> DataFrame:
     Partitioning by range splits a crowded tile over as many tasks as it needs.
     """
     tile = f"xxhash64(floor(x / {_TILE_SIZE}d), floor(y / {_TILE_SIZE}d)) AS tile"
-    return rows.selectExpr("*", tile).repartitionByRange(*PLACE)
+    # A window normalises doubles in its keys, and would not recognise a partitioning by x and y themselves.
+    return rows.selectExpr("*", tile, "xxhash64(x, y) AS spot").repartitionByRange("tile", "spot")
 
 
 def join_fragments(fragments: DataFrame, fragments_per_task: int = FRAGMENTS_PER_TASK) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lotline import runtime
@@ -15,7 +16,7 @@ from lotline.functions.tags import address_tags
 from lotline.operators.components import connected_components, spread_labels
 from lotline.operators.conflation import Conflation
 from lotline.operators.numbering import number_rows
-from lotline.operators.paths import join_fragments
+from lotline.operators.paths import PLACE, join_fragments, near_together
 from lotline.operators.skew import agreeing_picks, broadcast_if_small, lookup, pick_per_group, with_group_totals
 from lotline.operators.spatial_join import points_in_shapes, spatial_join
 from lotline.operators.streets import similar_names
@@ -73,6 +74,12 @@ def test_paths_that_span_many_tasks(spark):
     assert sorted(min(path, path[::-1]) for path in paths) == [in_order, [*in_order, 0]]
 
 
+def test_a_window_per_position_keeps_neighbours_in_one_task(spark):
+    points = near_together(spark.range(100).selectExpr("id * 1d AS x", "-id * 1d AS y"))
+    plan = final_plan(points.withColumn("degree", F.count("*").over(Window.partitionBy(PLACE))))
+    assert "rangepartitioning(tile" in plan and "hashpartitioning" not in plan
+
+
 def test_serial_ids_are_dense_across_partitions(eager_to_split):
     rows = eager_to_split.range(20_000).selectExpr("(id * 7919) % 20000 AS value")
     numbered, total = number_rows(rows, ["value"], first=5)
