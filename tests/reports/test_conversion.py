@@ -9,12 +9,13 @@ import pytest
 from lotline.operators.assembly import AREA_KEYS
 from lotline.queries import conversion, map_graph
 from lotline.queries.sql import plain_sql
-from tests.support.compare import assert_same_rows, database, examines, table_rows
+from tests.support.compare import assert_same_rows, examines, table_rows
 from tests.support.graph_model import GraphModel, default_tags, is_usable, rounded, tags_text
 from tests.support.import_model import assemble, rule_set, street_name
 from tests.support.jts import describe
 from tests.support.projection_model import feet_to_degrees, in_degrees, mercator_to_degrees
 from tests.support.shapes import moved, pieces_of
+from tests.support.sql import run_sql
 
 NINE_DECIMALS = 1.1e-9
 
@@ -156,8 +157,8 @@ def test_address_export(report, data_dir):
 
 @examines(conversion.export_centerline_layer)
 def test_centerline_export(report, data_dir):
-    rules, roads = rule_set(data_dir, "centerline"), database(data_dir).sql(plain_sql("classify_roads"))
-    classes = {gid: {key: v for key, v in zip(roads.columns[1:], values) if v} for gid, *values in roads.fetchall()}
+    rules, roads = rule_set(data_dir, "centerline"), run_sql(data_dir, plain_sql("classify_roads"))
+    classes = {gid: {key: v for key, v in zip(roads.columns[1:], values) if v} for gid, *values in roads.rows}
 
     def tags(field):
         name = street_name(rules, field["dirpre"], field["feanme"], field["featype"], field["dirsuf"])

@@ -5,7 +5,8 @@ from collections import Counter, defaultdict
 
 from lotline.queries import addresses, footprints, predictions
 from lotline.queries.sql import plain_sql
-from tests.support.compare import database, examines, rows_of, table_rows
+from tests.support.compare import examines, rows_of, table_rows
+from tests.support.sql import run_sql
 
 
 @examines(addresses.approx_distinct_addresses)
@@ -14,7 +15,7 @@ def test_distinct_addresses_are_within_five_percent(report, data_dir):
         SELECT zip_code, addr_numbe, addr_frac, st_dir, st_name, st_type
         FROM raw_addresses JOIN ({plain_sql("address_filter_report")}) USING (gid) WHERE verdict = 'kept'"""
     groups = defaultdict(list)
-    for code, *fields in database(data_dir).sql(statement).fetchall():
+    for code, *fields in run_sql(data_dir, statement).rows:
         for key in (("all", ""), ("postcode", (code or "").strip())):
             groups[key].append(((code or "").strip(), *fields))
     assert {row[:3] for row in rows_of(report)} == {(*key, len(rows)) for key, rows in groups.items()}
@@ -40,7 +41,7 @@ def test_quantiles_are_within_half_a_percentile(report, data_dir):
         SELECT sum(piece_area) FILTER (ring_no = 0), sum(length), sum(vertices)
         FROM ({plain_sql("ring_measures")}) GROUP BY gid"""
     values = dict(
-        zip(["area", "perimeter", "vertices"], map(sorted, zip(*database(data_dir).sql(statement).fetchall())))
+        zip(["area", "perimeter", "vertices"], map(sorted, zip(*run_sql(data_dir, statement).rows)))
     )
     assert report.num_rows == 21
     for measure, percentile, n, estimate in rows_of(report):

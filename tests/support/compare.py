@@ -4,14 +4,11 @@ import math
 from collections.abc import Iterable
 from datetime import datetime
 
-import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from lotline.sources.tables import SCHEMAS
-
 
 def rows_of(result: DataFrame | pa.Table | Iterable) -> list[tuple]:
     """A result as plain tuples. Timestamps become naive UTC."""
@@ -30,14 +27,6 @@ def table_rows(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
-def database(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """DuckDB with the input tables as views."""
-    connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    return connection
-
-
 def assert_same_rows(actual, expected, tolerance: float = 1e-7) -> None:
     """Both hold the same rows, as often as each other, with floats equal within ``tolerance``."""
 
