@@ -25,7 +25,8 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     for seed in count():
         tasks = tasks_for(links.sparkSession, size, links_per_task)
         ranked = links.withColumns({f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")})
-        labels = ranked.repartitionByRange(tasks, "src", "dst").mapInArrow(
+        shares = ranked.repartitionByRange(tasks, "src", "dst") if tasks > 1 else ranked.coalesce(1)
+        labels = shares.mapInArrow(
             lambda batches: map(local_components, bounded_tables(batches, links_per_task)), "node long, component long"
         )
         if tasks == 1:

@@ -1,6 +1,6 @@
 """Dense serial ids without a single-task window."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,13 +20,19 @@ class Numbered(NamedTuple):
     total: int
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str = "serial_id", first: int = 1) -> Numbered:
+def number_rows(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    name: str = "serial_id",
+    first: int = 1,
+    save: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> Numbered:
     """Number the rows from ``first`` without gaps. ``order`` must tell all rows apart.
 
-    Rows are sorted by range and numbered within their partition, and that result is checkpointed so
+    Rows are sorted by range and numbered within their partition, and ``save`` checkpoints that result so
     that a retry cannot renumber them. Only one count per partition leaves the cluster.
     """
-    placed = checkpoint(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
+    placed = save(rows.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     partition = F.shiftright("_place", _ROW_BITS)
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)

@@ -49,13 +49,18 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, with its declared schema.
+    """The table ``<folder>/<name>.parquet``, with its declared schema."""
+    return read_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name])
 
-    Geometry work is bound by CPU, not by reading. So a lone file that is too small to give every
-    core a row group is dealt out evenly; larger inputs are left as they are.
+
+def read_parquet(spark: SparkSession, location: str, schema: str | None = None) -> DataFrame:
+    """A Parquet file or folder, for work that is bound by CPU and not by reading.
+
+    A lone file that is too small to give every core a row group is dealt out evenly; larger inputs
+    are left as they are.
     """
-    path = SharedPath(spark, f"{folder}/{name}.parquet")
-    table = spark.read.schema(SCHEMAS[name]).parquet(path.uri)
+    path = SharedPath(spark, location)
+    table = (spark.read.schema(schema) if schema else spark.read).parquet(path.uri)
     cores = spark.sparkContext.defaultParallelism
     if path.is_file() and path.size() < cores * _ROW_GROUP_BYTES:
         return table.hint("rebalance")
