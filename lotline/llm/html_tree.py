@@ -80,7 +80,7 @@ def parse(html: str) -> tuple[Element, list[str]]:
             _end(stack, tag)
             continue
         element = _start(stack, tag, source)
-        if tag in RAW_TEXT:
+        if tag in RAW_TEXT and stack[-1] is element:
             content = html[at : (at := _RAW_TEXT_END[tag].search(html, at).start())]
             element.children.append(_decoded(content) if tag == "textarea" else content)
             if tag == "style" and element.attributes().get("media", "all") in ("all", "screen"):
