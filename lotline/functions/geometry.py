@@ -24,6 +24,9 @@ KNOWN_KINDS = ["Point", *LINE_KINDS, *POLYGON_KINDS, *COLLECTION_KINDS]
 BOX = ["xmin", "ymin", "xmax", "ymax"]
 SEGMENT = ["x1", "y1", "x2", "y2"]
 
+# An inner point needs a stretch that stands for at least this share of the polygon's area.
+_LEAST_ROOM = 1e-6
+
 
 def vertex(x: Column, y: Column) -> Column:
     """A vertex; ``x`` is easting or longitude."""
@@ -150,31 +153,42 @@ def start_at_least_vertex(ring: Column) -> Column:
 
 
 def interior_point(piece_rings: Column) -> Column:
-    """A vertex strictly inside a valid polygon.
+    """A vertex well inside a valid polygon.
 
-    It is the middle of the widest inside stretch on the horizontal line that stays farthest from
-    all corners.
+    Its corners cut the polygon into horizontal bands, and the point is the middle of a stretch across
+    one. The tallest band nearly always has room. If it holds only a hairline spike, all bands are
+    searched for the stretch with the greatest width times height.
     """
 
-    def on_line(y: Column) -> Column:
+    def roomiest_stretch(band: Column) -> Column:
+        y = band["middle"]
         edges = F.flatten(F.transform(piece_rings, segments))
         crossed = F.filter(edges, lambda s: (s["y1"] > y) != (s["y2"] > y))
         xs = F.transform(crossed, lambda s: s["x1"] + (y - s["y1"]) / (s["y2"] - s["y1"]) * (s["x2"] - s["x1"]))
-        return vertex(_middle_of_widest_gap(xs, every=2), y)
+        widest = F.array_max(_gaps(xs, every=2))
+        return bind(widest, lambda gap: record(room=gap["width"] * band["width"], point=vertex(gap["middle"], y)))
+
+    def search(bands: Column) -> Column:
+        def settle(first: Column) -> Column:
+            has_room = first["room"] > _LEAST_ROOM * piece_area(piece_rings)
+            return F.when(has_room, first).otherwise(F.array_max(F.transform(bands, roomiest_stretch)))
+
+        return bind(roomiest_stretch(F.array_max(bands)), settle)["point"]
+
+    return bind(_gaps(F.flatten(piece_rings)["y"], every=1), search)
 
-    return bind(_middle_of_widest_gap(F.flatten(piece_rings)["y"], every=1), on_line)
 
+def _gaps(values: Column, every: int) -> Column:
+    """The ``width`` and ``middle`` of each gap, or of every second one, between the sorted values."""
 
-def _middle_of_widest_gap(values: Column, every: int) -> Column:
-    def search(ordered: Column) -> Column:
+    def measure(ordered: Column) -> Column:
         def gap(i: Column) -> Column:
             low, high = F.get(ordered, i), F.get(ordered, i + 1)
             return record(width=high - low, middle=(low + high) / 2)
 
-        starts = F.sequence(F.lit(0), F.greatest(F.size(ordered) - 2, F.lit(0)), F.lit(every))
-        return F.array_max(F.transform(starts, gap))["middle"]
+        return F.transform(F.sequence(F.lit(0), F.greatest(F.size(ordered) - 2, F.lit(0)), F.lit(every)), gap)
 
-    return bind(F.sort_array(values), search)
+    return bind(F.sort_array(values), measure)
 
 
 def line_as_wkt(line: Column) -> Column:

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,27 +41,15 @@ def flat_map_rows(
     return df.mapInArrow(run, spark_schema)
 
 
-def value_function(
-    compute: Callable,
-    result_type: str,
-    wanted: Callable[[pa.Array], np.ndarray] | None = None,
-    keep_others: bool = False,
-) -> Callable[[Column | str], Column]:
-    """An Arrow UDF that calls ``compute`` on each value that is not null and that a vectorised test has ``wanted``.
-
-    The other values never become Python objects. They give null, or themselves with ``keep_others``.
-    """
+def value_function(compute: Callable, result_type: str) -> Callable[[Column | str], Column]:
+    """An Arrow UDF that calls ``compute`` on each value that is not null. Nulls never become Python objects."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def run(values: pa.Array) -> pa.Array:
-        chosen = values.is_valid().to_numpy(zero_copy_only=False) & (wanted(values) if wanted else True)
-        results = pa.array([compute(value) for value in values.filter(chosen).to_pylist()], arrow_type)
-        places = chosen.cumsum() - 1
-        if not keep_others:
-            return results.take(pa.array(places, mask=~chosen))
-        both = pa.concat_arrays([values.cast(arrow_type), results])
-        return both.take(np.where(chosen, len(values) + places, np.arange(len(values))))
+        present = values.is_valid().to_numpy(zero_copy_only=False)
+        results = pa.array([compute(value) for value in values.filter(present).to_pylist()], arrow_type)
+        return results.take(pa.array(present.cumsum() - 1, mask=~present))
 
     run.__name__ = getattr(compute, "__name__", run.__name__)
     return F.arrow_udf(run, spark_type)

@@ -1,18 +1,9 @@
-"""Exact planar topology for the outline of a single feature.
+"""Exact arithmetic on a few points at a time, for the topology operators."""
 
-Whole layers are noded and polygonized by Spark jobs. These helpers serve the few rows whose own
-rings cross or touch, where a shuffle per step would cost far more than the row itself.
-"""
-
-import math
-from collections import defaultdict
-from collections.abc import Hashable, Iterable, Sequence
-from itertools import pairwise
+from collections.abc import Sequence
 
 Point = tuple[float, float]
-Edge = tuple[Point, Point]
 Ring = list[Point]
-Polygon = list[Ring]
 
 # A bound on the relative rounding error of a cross product of coordinate differences.
 _ROUNDING = 2.0**-51
@@ -42,31 +33,6 @@ def crossing_point(coordinates: Sequence[float]) -> Point | None:
     return (ax * whole + part * (bx - ax)) / (whole * scale), (ay * whole + part * (by - ay)) / (whole * scale)
 
 
-def node(lines: Iterable[tuple[Hashable, Ring]]) -> dict[Edge, list]:
-    """Cut labelled lines wherever they meet. Each edge, least end first, lists a label per pass along it."""
-    steps = sorted((min(a, b), max(a, b), label) for label, line in lines for a, b in pairwise(line) if a != b)
-    cuts = [{a, b} for a, b, _ in steps]
-    for i, (a, b, _) in enumerate(steps):
-        bottom, top = sorted((a[1], b[1]))
-        for j in range(i + 1, len(steps)):
-            c, d, _ = steps[j]
-            if c >= b:
-                break
-            if max(c[1], d[1]) >= bottom and min(c[1], d[1]) <= top:
-                _add_cuts((a, b), (c, d), cuts[i], cuts[j])
-    edges = defaultdict(list)
-    for (a, b, label), points in zip(steps, cuts):
-        upward = 1 if b[1] >= a[1] else -1
-        for p, q in pairwise(sorted(points, key=lambda p: (p[0], upward * p[1]))):
-            edges[undirected(p, q)].append(label)
-    return edges
-
-
-def undirected(a: Point, b: Point) -> Edge:
-    """An edge with its least end first."""
-    return (a, b) if a < b else (b, a)
-
-
 def simple_loops(walk: Ring) -> list[Ring]:
     """Split a closed walk at its repeated vertices. Stretches walked there and back give no loop."""
     loops, path, places = [], [], {}
@@ -84,61 +50,6 @@ def simple_loops(walk: Ring) -> list[Ring]:
     return loops
 
 
-def polygons_left_of(half_edges: Iterable[Edge]) -> list[Polygon]:
-    """The bounded faces on the left of noded, directed edges, as valid polygons."""
-    around = defaultdict(list)
-    for a, b in half_edges:
-        around[a].append((math.atan2(b[1] - a[1], b[0] - a[0]), True, (a, b)))
-        around[b].append((math.atan2(a[1] - b[1], a[0] - b[0]), False, (a, b)))
-    following = {}
-    for spokes in around.values():
-        spokes.sort()
-        following.update((edge, spokes[i - 1][2]) for i, (_, leaves, edge) in enumerate(spokes) if not leaves)
-    polygons, islands = [], []
-    for edge in sorted(following):
-        walk = [edge[0]]
-        while edge in following:
-            walk.append(edge[1])
-            edge = following.pop(edge)
-        loops = sorted(simple_loops(walk), key=_area, reverse=True)
-        if loops and _area(loops[0]) > 0:
-            polygons.append(loops)
-        else:
-            islands += loops
-    smallest_first = sorted(polygons, key=lambda polygon: _area(polygon[0]))
-    for island in islands:
-        parent = next((polygon for polygon in smallest_first if _strictly_inside(island[0], polygon[0])), None)
-        if parent:
-            parent.append(island)
-    return polygons
-
-
-def _add_cuts(first: Edge, second: Edge, first_cuts: set[Point], second_cuts: set[Point]) -> None:
-    sides_of_second = [orientation(*first, end) for end in second]
-    if sides_of_second[0] * sides_of_second[1] > 0:
-        return
-    sides_of_first = [orientation(*second, end) for end in first]
-    first_cuts.update(end for end, side in zip(second, sides_of_second) if not side and first[0] < end < first[1])
-    second_cuts.update(end for end, side in zip(first, sides_of_first) if not side and second[0] < end < second[1])
-    if sides_of_second[0] * sides_of_second[1] < 0 and sides_of_first[0] * sides_of_first[1] < 0:
-        crossing = crossing_point([value for end in (*first, *second) for value in end])
-        first_cuts.add(crossing)
-        second_cuts.add(crossing)
-
-
-def _area(ring: Ring) -> float:
-    x0 = ring[0][0]
-    return math.fsum((a[0] - x0 + (b[0] - x0)) * (b[1] - a[1]) for a, b in pairwise(ring)) / 2
-
-
-def _strictly_inside(point: Point, ring: Ring) -> bool:
-    """In noded linework, a vertex that is on a ring is one of its vertices."""
-    if point in ring:
-        return False
-    spanning = [(a, b) for a, b in pairwise(ring) if (a[1] > point[1]) != (b[1] > point[1])]
-    return sum((orientation(a, b, point) > 0) == (b[1] > a[1]) for a, b in spanning) % 2 == 1
-
-
 def _as_integers(*values: float) -> tuple[list[int], int]:
     """The values as exact multiples of one power of two, and its inverse."""
     ratios = [value.as_integer_ratio() for value in values]

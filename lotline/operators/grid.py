@@ -6,7 +6,8 @@ reported only in the cell that holds the south-west corner of the two boxes' ove
 duplicates without a further shuffle (Dittrich and Seeger, ICDE 2000).
 
 The join is a sort-merge join between two fresh shuffles, so it spills and adaptive execution can split
-a crowded cell. Only points that were counted and found few are broadcast instead.
+a cell of many bytes. A cell that is crowded on both sides has few bytes but very many pairs, so such
+cells are found by counting, and salted. Only points that were counted and found few are broadcast.
 """
 
 from collections.abc import Sequence
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.skew import MAX_BROADCAST_ROWS
-from lotline.runtime import checkpoint_with
+from lotline.runtime import checkpoint_counting, checkpoint_with, task_count
 
 # All three are powers of two: the finest cell relative to a small box, the largest box relative to
 # its cell, and the least ratio between the cells of two coarser grids.
@@ -30,6 +31,12 @@ _SMALL_SHARE = 0.3
 # Sizes are told apart within this range of powers of two, which gives each a bit of a long.
 _SIZES = range(-31, 32)
 
+# A cell is split into parts of about this many boxes of the right side, going by a sample of them.
+# A side with few boxes in all is not worth that look.
+_BOXES_PER_SALT = 1_000
+_SAMPLED_SHARE = 1 / 32
+_NEVER_CROWDED = 10_000
+
 _MEET_IN_THIS_CELL = """
     a._key = b._key
     AND a.xmin <= b.xmax AND b.xmin <= a.xmax AND a.ymin <= b.ymax AND b.ymin <= a.ymax
@@ -40,21 +47,23 @@ _MEET_IN_THIS_CELL = """
 
 
 class Sizes(NamedTuple):
-    """How large some boxes are: the size of a ``small`` one, and a bit for each size ``present``.
+    """How large some boxes are: the size of a ``small`` and the ``largest`` one, a bit for each size ``present``.
 
     The size of a box is the power of two that its longer side reaches; points have none. These
-    figures choose the grids, and so affect the speed of a join but never its result.
+    figures and the ``count`` choose the plan, and so affect the speed of a join but never its result.
     """
 
     small: int | None = None
     present: int | None = None
+    count: int | None = None
+    largest: int | None = None
 
     @staticmethod
     def aggregate(width: str = "xmax - xmin", height: str = "ymax - ymin") -> Column:
-        """The aggregate that measures the two figures."""
-        size = f"int(ceil(log2(least(greatest({width}, {height}), {2.0 ** _SIZES[-1]}d))))"
-        bit = f"shiftleft(1L, greatest({size} - {_SIZES[0]}, 0))"
-        return F.expr(f"struct(percentile_approx({size}, {_SMALL_SHARE}, 100), bit_or({bit}))")
+        """The aggregate that measures the figures."""
+        size = f"int(ceil(log2(greatest({width}, {height}))))"
+        bit = f"shiftleft(1L, least(greatest({size} - {_SIZES[0]}, 0), {len(_SIZES) - 1}))"
+        return F.expr(f"struct(percentile_approx({size}, {_SMALL_SHARE}, 100), bit_or({bit}), count(*), max({size}))")
 
 
 class Boxes(NamedTuple):
@@ -87,12 +96,36 @@ def box_join(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> DataFrame:
     small_sizes = [side.sizes.small for side in (left, right) if side.sizes.small is not None]
     finest = max(small_sizes, default=0) + _CELL_OVER_BOX
     left_grids, right_grids = _grids(left.sizes, finest), _grids(right.sizes, finest)
-    left_cells = _in_cells(left.rows, left_grids, right_grids).alias("a")
-    right_cells = _in_cells(right.rows, right_grids, left_grids).alias("b")
-    condition = " AND ".join([_MEET_IN_THIS_CELL, *[f"a.`{name}` = b.`{name}`" for name in on]])
+    left_cells = _in_cells(left.rows, left_grids, right_grids)
+    right_cells = _in_cells(right.rows, right_grids, left_grids)
+
+    def join(a: DataFrame, b: DataFrame, *keys: str) -> DataFrame:
+        condition = " AND ".join([_MEET_IN_THIS_CELL, *[f"a.`{name}` = b.`{name}`" for name in (*keys, *on)]])
+        return a.alias("a").join(b.alias("b"), F.expr(condition))
+
     if left.few:
-        return F.broadcast(left_cells).join(right_cells, F.expr(condition))
-    return left_cells.join(right_cells.hint("merge"), F.expr(condition))
+        return join(F.broadcast(left_cells), right_cells)
+    if (right.sizes.count or 0) <= _NEVER_CROWDED:
+        return join(left_cells, right_cells.hint("merge"))
+
+    place = ["_key", *on]
+    sample = _in_cells(right.rows.sample(_SAMPLED_SHARE, seed=0), right_grids, left_grids)
+    salts = F.ceil(F.count("*") / (_SAMPLED_SHARE * _BOXES_PER_SALT)).alias("_salts")
+    crowded, count = checkpoint_counting(sample.groupBy(place).agg(salts).where("_salts > 1"))
+    if not count:
+        return join(left_cells, right_cells.hint("merge"))
+
+    def split(cells: DataFrame, salt: Column) -> tuple[DataFrame, DataFrame]:
+        table = crowded.hint("broadcast" if count <= MAX_BROADCAST_ROWS else "merge")
+        calm = cells.join(table, place, "left_anti").select(*cells.columns, F.lit(0).cast("long").alias("_salt"))
+        salted = cells.join(table, place).select(*cells.columns, salt.alias("_salt"))
+        # A stated number of partitions keeps adaptive execution from merging them again for their few bytes.
+        return calm.hint("merge"), salted.repartition(4 * task_count(cells.sparkSession), "_key", "_salt", *on)
+
+    hashable = [name for name, kind in right_cells.dtypes if "map<" not in kind]
+    left_calm, left_salted = split(left_cells, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    right_calm, right_salted = split(right_cells, F.pmod(F.xxhash64(*hashable), "_salts"))
+    return join(left_calm, right_calm).union(join(left_salted, right_salted.hint("merge"), "_salt"))
 
 
 def z_order(x: Column, y: Column, cell: float) -> Column:
@@ -109,10 +142,10 @@ def z_order(x: Column, y: Column, cell: float) -> Column:
 def _grids(sizes: Sizes, finest: int) -> list[int]:
     """The grids that boxes of these sizes belong to, named by the power of two of their cell size."""
     grids = [finest]
-    for bit, size in reversed(list(enumerate(_SIZES))):
+    present = [size for bit, size in enumerate(_SIZES) if (sizes.present or 0) >> bit & 1]
+    for size in reversed(present if sizes.largest is None else [*present, sizes.largest]):
         fitting = size - _BOX_OVER_CELL
-        served = fitting <= finest or any(grid < fitting + _GRID_STEP for grid in grids[1:])
-        if (sizes.present or 0) >> bit & 1 and not served:
+        if fitting > finest and not any(grid < fitting + _GRID_STEP for grid in grids[1:]):
             grids.append(fitting)
     return sorted(grids)
 

@@ -32,6 +32,11 @@ def checkpoint_shapes(features: DataFrame, *other_geometries: str) -> DataFrame:
     return saved
 
 
+def shape_count(features: DataFrame) -> int:
+    """The rows that ``checkpoint_shapes`` counted. Use it for decisions, as a retried task may count twice."""
+    return Sizes(*json.loads(features.schema["geom"].metadata[_SIZES_HINT])).count or 0
+
+
 def piece_slabs(shapes: DataFrame) -> Boxes:
     """The slabs of each piece of ``geom``, which say whether it ``is_area``."""
     pieces = shapes.selectExpr("* EXCEPT (geom)", "explode(geom.pieces) AS _piece")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions.geometry import POLYGON_KINDS
 from lotline.functions.projection import STATE_PLANE
-from lotline.operators.cleaning import DEFAULT_TOLERANCE, clean_faces, number_faces
+from lotline.operators.cleaning import DEFAULT_TOLERANCE, clean_layer, number_faces
 from lotline.sinks.store import Store
 from lotline.sources.files import list_files
 from lotline.sources.layers import SHAPEFILE_FORMATS, of_formats, scan_layers
@@ -18,9 +18,9 @@ def store_clean_buildings(
     srid: int = STATE_PLANE,
     force: bool = False,
 ) -> Store:
-    """Clean a table of footprints, and commit the numbered result to ``output`` as ``buildings``."""
+    """Clean a table of footprints, and commit the numbered result to ``output`` as ``buildings``, beside the ``slivers``."""
     store = Store.create(footprints.sparkSession, output, force)
-    return store.commit({"buildings": number_faces(clean_faces(footprints, tolerance, srid))})
+    return store.commit(_cleaned(footprints, tolerance, srid))
 
 
 def clean_shapefiles(
@@ -33,11 +33,14 @@ def clean_shapefiles(
 ) -> Store:
     """Clean the polygons of a shapefile, or of all under a folder, as one region.
 
-    Commits the result as ``buildings``, and the shapefiles that could not be read as ``unreadable``.
+    Commits the result as ``buildings`` and ``slivers``, and the shapefiles that could not be read as ``unreadable``.
     """
     store = Store.create(spark, output, force)
     scan = scan_layers(of_formats(list_files(spark, source), SHAPEFILE_FORMATS))
     footprints = scan.records().where(F.col("geom.kind").isin(POLYGON_KINDS)).select("geom")
-    return store.commit(
-        {"buildings": number_faces(clean_faces(footprints, tolerance, srid)), "unreadable": scan.problems}
-    )
+    return store.commit(_cleaned(footprints, tolerance, srid) | {"unreadable": scan.problems})
+
+
+def _cleaned(footprints: DataFrame, tolerance: float, srid: int) -> dict[str, DataFrame]:
+    faces, slivers = clean_layer(footprints, tolerance, srid)
+    return {"buildings": number_faces(faces), "slivers": slivers}

@@ -44,6 +44,18 @@ def exact_edges(features) -> dict[tuple, set]:
     return edges
 
 
+def even_odd_area(ring) -> float:
+    """The area of a ring's even-odd interior, summed over vertical strips in which no two sides cross."""
+    sides = [sorted(tuple(map(Fraction, p)) for p in side) for side in pairwise(ring)]
+    cuts = sorted({Fraction(x) for edge in exact_edges([(0, [ring])]) for x, _ in edge})
+    area = 0
+    for west, east in pairwise(cuts):
+        x = (west + east) / 2
+        ys = sorted(a[1] + (x - a[0]) * (b[1] - a[1]) / (b[0] - a[0]) for a, b in sides if a[0] < x < b[0])
+        area += (east - west) * (sum(ys[1::2]) - sum(ys[::2]))
+    return float(area)
+
+
 def groups(items, links) -> dict:
     """Each item with the set of all items that links connect it to."""
     group = {item: {item} for item in items}

@@ -1,5 +1,6 @@
 """Small geometry values and tables for tests."""
 
+import math
 import random
 
 import pyarrow as pa
@@ -67,6 +68,16 @@ def moved(geom: dict | None, move, srid: int | None) -> dict | None:
     return geometry(geom["kind"], list(zip(kinds, pieces)), srid)
 
 
+def turned(geom: dict, east: float = 0, angle: float = 0.5, digits: int = 20) -> dict:
+    """The geometry rotated and moved far from the origin, so that rounding leaves nothing exactly collinear."""
+    cos, sin = math.cos(angle), math.sin(angle)
+
+    def place(x: float, y: float) -> tuple:
+        return round(1422717 + east + x * cos - y * sin, digits), round(591442 + x * sin + y * cos, digits)
+
+    return moved(geom, place, 2248)
+
+
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """Tuples or dictionaries as a DataFrame. ``schema`` is DDL or the name of an input table."""
     fields = DataType.fromDDL(SCHEMAS.get(schema, schema))

@@ -1,107 +1,188 @@
-"""Validity and repair of single geometries."""
+"""Validity and repair. Each operator runs once, on one table of all cases."""
 
-import pyarrow as pa
-import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
+import math
+import random
+from functools import partial
 
-from lotline.kernels.repair import even_odd_if_invalid, find_defect, repaired, split_at_crossings
-from lotline.kernels.screen import may_be_invalid
-from lotline.operators.repair import flag_invalid, register_sql, repair_polygons, unrepairable_kinds
+import pytest
+from pyspark.errors import PySparkException
+
+from lotline.functions.validity import doubtful_line, doubtful_polygon
+from lotline.operators.repair import (
+    flag_invalid,
+    make_valid,
+    register_sql,
+    repair_lines,
+    repair_polygons,
+    unrepairable_kinds,
+)
+from lotline.runtime import run_together
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import describe
-from tests.support.shapes import box, closed, footprints, line, multiline, multipolygon, pieces_of, point, polygon
+from tests.support.planar_model import even_odd_area
+from tests.support.shapes import (
+    box,
+    closed,
+    footprints,
+    line,
+    multiline,
+    multipolygon,
+    pieces_of,
+    point,
+    polygon,
+    rings_of,
+    turned,
+)
 
 BOW_TIE = closed((0, 0), (10, 10), (10, 0), (0, 10))
 SQUARE = box(0, 0, 10, 10)
-
-# Crossings of lines on this grid are whole numbers, so results can be compared without any rounding.
-_STEP = 144403552893600
-_vertices = st.tuples(*[st.integers(0, 4).map(lambda n: n * _STEP)] * 2)
-_rings = st.lists(_vertices, min_size=3, max_size=6).map(lambda points: closed(*points)) | st.builds(
-    lambda a, b: box(*a, *b), _vertices, _vertices
-)
-_shapes = st.lists(st.lists(_rings, min_size=1, max_size=3), min_size=1, max_size=2).map(lambda p: multipolygon(*p))
+COMB = closed(*[(x, y) for n in range(2000) for x, y in ((n, 50), (n + 0.5, 1))], (2000, 0), (0, 0))
+
+VALID = [
+    polygon(closed((0, 0), (5, 0), (5, 0), (10, 0), (10, 10))),
+    polygon(SQUARE[::-1], closed((0, 5), (5, 3), (5, 7))),
+    multipolygon([SQUARE, box(2, 2, 8, 8)], [box(4, 4, 6, 6)]),
+    multipolygon([SQUARE], [box(10, 10, 20, 20)]),
+    polygon(),
+    polygon(COMB),
+]
+
+# Invalid shapes, with the holes and area of each piece after repair and in the even-odd reading.
+INVALID = [
+    (polygon(BOW_TIE), [(0, 25), (0, 25)], [(0, 25), (0, 25)]),
+    (polygon(closed((0, 0), (10, 0), (15, 0), (10, 0), (10, 10), (0, 10))), [(0, 100)], [(0, 100)]),
+    (polygon(closed((0, 0), (10, 0), (10, 10), (0, 10), (0, 0), (2, 4), (4, 2))), [(1, 94)], [(1, 94)]),
+    (polygon(closed((0, 0), (5, 5), (9, 9))), [], []),
+    (polygon([(1, 1)] * 4), [], []),
+    (polygon(SQUARE[:-1] + SQUARE), [(0, 100)], []),
+    (polygon(SQUARE, box(20, 0, 22, 2)), [(0, 4), (0, 100)], [(0, 4), (0, 100)]),
+    (polygon(SQUARE, box(8, 4, 12, 6)), [(0, 104)], [(0, 4), (0, 96)]),
+    (polygon(SQUARE, closed((0, 5), (5, 4), (10, 5), (5, 6))), [(0, 100)], [(0, 45), (0, 45)]),
+    (multipolygon([SQUARE], [box(5, 5, 15, 15)]), [(0, 175)], [(0, 175)]),
+    (multipolygon([SQUARE], [box(4, 4, 6, 6)]), [(1, 96)], [(0, 100)]),
+    (polygon(SQUARE, SQUARE), [(0, 100)], []),
+]
+
+# Lines, with the number of vertices in each piece after splitting.
+LINES = [
+    (line((0, 0), (1, 1), (1, 1), (2, 2)), [3]),
+    (line((0, 0), (1, 1), (3, 0)), [3]),
+    (line(*BOW_TIE[:-1]), [2, 2, 4]),
+    (multiline([(0, 0), (2, 2)], [(0, 2), (2, 0)]), [2, 2, 2, 2]),
+    (multiline([(0, 0), (1, 0)], [(1, 0), (2, 0)]), [2, 2]),
+    (line((0, 0), (4, 0), (2, 0)), [2, 2]),
+    (line(*SQUARE), [5]),
+    (line((3, 3), (3, 3)), []),
+]
+
+
+def grid_shapes(count: int) -> list[dict]:
+    """Random shapes on a grid where all crossings are whole numbers, so results compare without any rounding."""
+    rng, step = random.Random(1), 144403552893600
+
+    def corner() -> tuple:
+        return rng.randint(0, 4) * step, rng.randint(0, 4) * step
+
+    def ring() -> list:
+        return closed(*[corner() for _ in range(rng.randint(3, 6))]) if rng.random() < 0.5 else box(*corner(), *corner())
+
+    return [
+        multipolygon(*[[ring() for _ in range(rng.choice([1, 1, 2, 3]))] for _ in range(rng.choice([1, 1, 2]))])
+        for _ in range(count)
+    ]
+
+
+def rotated_rings(count: int) -> list[dict]:
+    """Random rings whose spikes, touches and crossings rounding has made inexact."""
+    rng = random.Random(2)
+    rings = [closed((20, 30), (50, 40), (0, 0), (50, 50), (20, 20)), closed((10, 10), (50, 40), (10, 30), (30, 30), (40, 40))]
+    shapes = [turned(polygon(ring)) for ring in rings]
+    while len(shapes) < count:
+        ring = closed(*[(10 * rng.randint(0, 5), 10 * rng.randint(0, 5)) for _ in range(rng.randint(4, 7))])
+        shapes.append(turned(polygon(ring), 200 * len(shapes), digits=rng.choice([3, 20])))
+    return shapes
+
+
+GROUPS = {
+    "valid": VALID,
+    "invalid": [geom for geom, _, _ in INVALID],
+    "grid": grid_shapes(300),
+    "rotated": rotated_rings(3000),
+}
+
+
+def applied(spark, operator, geoms) -> list[dict]:
+    return operator(footprints(spark, *geoms)).toArrow().sort_by("gid").to_pylist()
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark):
+    """For each group of shapes: each shape, whether it is valid, its repaired row and its even-odd form."""
+    geoms = [geom for group in GROUPS.values() for geom in group]
+    jobs = [partial(applied, spark, operator, geoms) for operator in (flag_invalid, repair_polygons, make_valid)]
+    rows = ((geom, flag["valid"], row, even_odd["geom"]) for geom, flag, row, even_odd in zip(geoms, *run_together(spark, jobs), strict=True))
+    return {name: [next(rows) for _ in group] for name, group in GROUPS.items()}
 
 
 def holes_and_areas(geom) -> list[tuple]:
     return sorted(describe(rings)[:2] for rings in pieces_of(geom))
 
 
-@pytest.mark.parametrize(
-    "geom",
-    [
-        polygon(closed((0, 0), (5, 0), (5, 0), (10, 0), (10, 10))),
-        polygon(SQUARE[::-1], closed((0, 5), (5, 3), (5, 7))),
-        multipolygon([SQUARE, box(2, 2, 8, 8)], [box(4, 4, 6, 6)]),
-        multipolygon([SQUARE], [box(10, 10, 20, 20)]),
-        polygon(),
-    ],
-)
-def test_valid_shapes_stay_as_they_are(geom):
-    assert find_defect(geom) is None
-    assert repaired(geom) is geom
-
-
-@pytest.mark.parametrize(
-    ("geom", "rebuilt", "even_odd"),
-    [
-        (polygon(BOW_TIE), [(0, 25), (0, 25)], [(0, 25), (0, 25)]),
-        (polygon(closed((0, 0), (10, 0), (15, 0), (10, 0), (10, 10), (0, 10))), [(0, 100)], [(0, 100)]),
-        (polygon(closed((0, 0), (10, 0), (10, 10), (0, 10), (0, 0), (2, 4), (4, 2))), [(1, 94)], [(1, 94)]),
-        (polygon(closed((0, 0), (5, 5), (9, 9))), [], []),
-        (polygon(SQUARE, box(20, 0, 22, 2)), [(0, 4), (0, 100)], [(0, 4), (0, 100)]),
-        (polygon(SQUARE, box(8, 4, 12, 6)), [(0, 104)], [(0, 4), (0, 96)]),
-        (polygon(SQUARE, closed((0, 5), (5, 4), (10, 5), (5, 6))), [(0, 100)], [(0, 45), (0, 45)]),
-        (multipolygon([SQUARE], [box(5, 5, 15, 15)]), [(0, 175)], [(0, 175)]),
-        (multipolygon([SQUARE], [box(4, 4, 6, 6)]), [(1, 96)], [(0, 100)]),
-        (polygon(SQUARE, SQUARE), [(0, 100)], []),
-    ],
-)
-def test_invalid_shapes(geom, rebuilt, even_odd):
-    assert find_defect(geom)
-    assert holes_and_areas(repaired(geom)) == rebuilt
-    assert holes_and_areas(even_odd_if_invalid(geom)) == even_odd
-
-
-@settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(geom=_shapes)
-def test_random_shapes_agree_with_jts(jts, geom):
-    valid = jts.is_valid(geom)
-    assert (find_defect(geom) is None) == valid
-    if not valid:
-        assert may_be_invalid(pa.array([None, geom, point(0, 0)])).tolist() == [False, True, False]
-        for result, model in (
-            (repaired(geom), jts.even_depth_region),
-            (even_odd_if_invalid(geom), jts.even_odd_region),
-        ):
+def test_valid_shapes_stay_as_they_are(outcomes):
+    for geom, valid, row, even_odd in outcomes["valid"]:
+        assert (valid, row["repaired"], row["geom"], even_odd) == (True, False, geom, geom)
+
+
+@pytest.mark.parametrize("case", range(len(INVALID)))
+def test_invalid_shapes(outcomes, case):
+    _, valid, row, even_odd = outcomes["invalid"][case]
+    assert (valid, row["repaired"]) == (False, True)
+    assert (holes_and_areas(row["geom"]), holes_and_areas(even_odd)) == INVALID[case][1:]
+
+
+def test_random_shapes_agree_with_jts(outcomes, jts):
+    for geom, valid, row, even_odd in outcomes["grid"]:
+        assert valid == jts.is_valid(geom)
+        for result, model in () if valid else ((row["geom"], jts.even_depth_region), (even_odd, jts.even_odd_region)):
             assert jts.is_valid(result)
             assert_same_rows(map(describe, pieces_of(result)), map(describe, model(geom)))
 
 
-@pytest.mark.parametrize(
-    ("geom", "sizes"),
-    [
-        (line((0, 0), (1, 1), (1, 1), (2, 2)), [3]),
-        (line(*BOW_TIE[:-1]), [2, 2, 4]),
-        (multiline([(0, 0), (2, 2)], [(0, 2), (2, 0)]), [2, 2, 2, 2]),
-        (multiline([(0, 0), (1, 0)], [(1, 0), (2, 0)]), [2, 2]),
-        (line((0, 0), (4, 0), (2, 0)), [2, 2]),
-        (line(*SQUARE), [5]),
-        (line((3, 3), (3, 3)), []),
-    ],
-)
-def test_lines_split_at_their_own_crossings(geom, sizes):
-    once = split_at_crossings(geom)
-    for result in (once, split_at_crossings(once)):
-        assert sorted(len(rings[0]) for rings in pieces_of(result)) == sizes
+def test_rotated_rings_keep_their_even_odd_area_and_come_out_valid(outcomes, jts):
+    areas = [sum(area for _, area in holes_and_areas(even_odd)) for *_, even_odd in outcomes["rotated"]]
+    assert areas[:2] == pytest.approx([250, 200])
+    assert areas == pytest.approx([even_odd_area(*rings_of(geom)) for geom in GROUPS["rotated"]], abs=1e-5)
+    for geom, valid, row, even_odd in outcomes["rotated"]:
+        assert (jts.is_valid(geom), jts.is_valid(row["geom"]), jts.is_valid(even_odd)) == (valid, True, True)
+
+
+def test_a_second_repair_changes_nothing(spark, outcomes):
+    results = [geom for group in outcomes.values() for _, _, row, even_odd in group for geom in (row["geom"], even_odd)]
+    assert repair_polygons(footprints(spark, *results)).where("repaired").count() == 0
+
+
+def test_lines_split_at_their_own_crossings_and_then_stay(spark):
+    open_rings = [line(*rings_of(geom)[0][:-1]) for geom in GROUPS["rotated"]]
+    once = [row["geom"] for row in applied(spark, repair_lines, [geom for geom, _ in LINES] + open_rings)]
+    assert [sorted(map(len, rings_of(geom))) for geom in once[: len(LINES)]] == [sizes for _, sizes in LINES]
+    assert [row["geom"] for row in applied(spark, repair_lines, once)] == once
+
+
+def test_plain_shapes_of_any_size_need_no_inspection(spark):
+    circle = closed(*[(math.cos(n * math.tau / 2000), math.sin(n * math.tau / 2000)) for n in range(2000)])
+    plain = [polygon(SQUARE), polygon(circle[::-1]), line((0, 0), (1, 1)), point(1, 1), polygon(), None]
+    pentagram = closed(*[circle[n * 800 % 2000] for n in range(5)])
+    table = footprints(spark, *plain, polygon(pentagram), line((0, 0), (2, 0), (1, 0)))
+    assert_same_rows(table.where(f"{doubtful_polygon('geom')} OR {doubtful_line('geom')}").select("gid"), [(7,), (8,)])
 
 
 def test_tables_and_sql_repair_alike(spark):
-    table = footprints(spark, polygon(BOW_TIE), None, polygon(SQUARE), polygon(), point(1, 1))
-    assert [row.valid for row in flag_invalid(table).collect()] == [False, None, True, True, True]
-    register_sql(spark)
-    from_sql = spark.sql("SELECT gid, repair_geometry(geom) FROM {table}", table=table)
-    assert rows_of(from_sql) == rows_of(repair_polygons(table).drop("repaired"))
-    assert [row.repaired for row in repair_polygons(table).collect()] == [True, False, False, False, False]
+    table = footprints(spark, polygon(BOW_TIE), None, polygon(SQUARE), polygon(), point(1, 1), VALID[1], LINES[2][0])
+    register_sql(spark, table.withColumnRenamed("geom", "outline"))
+    expected = rows_of(repair_lines(repair_polygons(table)).drop("repaired").orderBy("gid"))
+    for call in ("repair_geometry(geom)", "repair_geometry(repair_geometry(geom))"):
+        assert rows_of(spark.sql(f"SELECT gid, {call} FROM {{table}} ORDER BY gid", table=table)) == expected
+    with pytest.raises(PySparkException, match="not registered"):
+        spark.sql("SELECT repair_geometry(geom) FROM {table}", table=footprints(spark, VALID[2])).collect()
     assert rows_of(unrepairable_kinds(table)) == [("Point", 1)]
+    assert [row.valid for row in flag_invalid(footprints(spark, None, point(1, 1))).collect()] == [None, True]

@@ -15,6 +15,7 @@ from lotline.functions.rules import TagRules
 from lotline.functions.tags import address_tags
 from lotline.operators.components import connected_components, spread_labels
 from lotline.operators.conflation import Conflation
+from lotline.operators.grid import Boxes, box_join
 from lotline.operators.numbering import number_rows
 from lotline.operators.paths import PLACE, join_fragments, near_together
 from lotline.operators.skew import agreeing_picks, broadcast_if_small, lookup, pick_per_group, with_group_totals
@@ -159,3 +160,12 @@ def test_tiles_split_until_they_fit_or_are_smallest(spark):
     points = frame(spark, "x double, y double", [(-0.5, -16.0)] * 4 + [(-40.0, -1.0), (0.0, 0.0), (9e5, 5.0)])
     expected = [(-16, -16, 16, 4), (-64, -32, 32, 1), (0, 0, 1 << 20, 2)]
     assert_same_rows(quadtree_tiles(points, capacity=2, largest=1 << 20, smallest=16), expected)
+
+
+def test_a_cell_crowded_with_distinct_boxes_is_spread_over_tasks_at_default_settings(spark):
+    # Thin boxes, each meeting only itself and the next, all in one cell; and a few others far away.
+    stack = spark.range(12_050).selectExpr("id", "IF(id < 12000, 1, id * 999) * 1d AS xmin", "id / 8192 AS ymin")
+    boxes = Boxes.checkpoint(stack.selectExpr("*", "xmin + 10 AS xmax", "ymin + 1 / 8192 AS ymax"))
+    pairs = rows_of(box_join(boxes, boxes).where("a.id <= b.id").selectExpr("a.id", "b.id", "spark_partition_id()"))
+    assert sorted(pair[:2] for pair in pairs) == sorted([(n, n) for n in range(12_050)] + list(pairwise(range(12_000))))
+    assert max(Counter(task for _, _, task in pairs).values()) < len(pairs) / 3

@@ -86,8 +86,7 @@ def test_repeated_rows_and_pieces_do_not_cancel_out(spark):
     assert rows_of(points_in_shapes(frame(spark, "x double, y double", [(1.0, 1.0)]), shapes)) == [(1, 1, False)]
 
 
-@pytest.mark.parametrize("row_limit", [0, 1000])
-def test_groups_unite_alike_in_one_row_and_across_the_cluster(spark, jts, row_limit):
+def test_groups_unite_each_on_its_own(spark, jts):
     squares = [
         (1, box(0, 0, 4, 4)),
         (1, box(0, 0, 4, 4)),
@@ -96,7 +95,7 @@ def test_groups_unite_alike_in_one_row_and_across_the_cluster(spark, jts, row_li
         (2, box(9, 0, 10, 1)),
     ]
     table = frame(spark, "buildings", [(gid, polygon(ring)) for gid, ring in squares] + [(3, None)])
-    united = rows_of(unite_groups(table, "gid", 2248, row_limit))
+    united = rows_of(unite_groups(table, "gid", 2248))
     areas = [sum(jts.shape(pieces_of(geom)).getArea() for own, geom in united if own == gid) for gid in (1, 2)]
     assert areas == [28, 5]
 

@@ -6,15 +6,16 @@ import random
 import pytest
 
 from lotline.functions import geometry as G
-from lotline.operators.chains import distinct_lines, merge_edges, simplify_chains
-from lotline.operators.cleaning import clean_faces, drop_courtyards, number_faces
+from lotline.operators import cleaning
+from lotline.operators.chains import merge_edges, simplify_chains
+from lotline.operators.cleaning import clean_faces, clean_layer, drop_courtyards, number_faces
 from lotline.operators.faces import dissolve, outline_faces
 from lotline.operators.noding import planar_edges
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import describe
 from tests.support.layer_model import LayerModel
 from tests.support.planar_model import chains, exact_edges
-from tests.support.shapes import box, closed, footprints, frame, moved, pieces_of, polygon, scribbles
+from tests.support.shapes import box, closed, footprints, frame, moved, pieces_of, polygon, scribbles, turned
 
 HOUSE, YARD = box(0, 0, 40, 30), box(15, 10, 25, 20)
 AROUND_A_VOID = [polygon(box(*sides)) for sides in ((0, 0, 30, 10), (0, 20, 30, 30), (0, 10, 10, 20), (20, 10, 30, 20))]
@@ -95,11 +96,11 @@ def test_rounded_crossings_leave_no_new_crossings(spark):
 def test_row_houses_with_inexact_party_walls_keep_their_area_and_leave_no_slivers(spark):
     rng = random.Random(8)
     upright = [polygon(box(15 * n, rng.uniform(0, 5), 15 * n + 15, rng.uniform(30, 60))) for n in range(40)]
-    turned = [
+    slanted = [
         moved(geom, lambda x, y: (1.4e6 + 0.6 * x - 0.8 * y, 5.7e5 + 0.8 * x + 0.6 * y), 2248) for geom in upright
     ]
-    faces = polygons_of(clean_faces(footprints(spark, *turned)))
-    assert_same_rows(map(describe, faces), [describe(pieces_of(geom)[0]) for geom in turned], tolerance=1e-6)
+    faces = polygons_of(clean_faces(footprints(spark, *slanted)))
+    assert_same_rows(map(describe, faces), [describe(pieces_of(geom)[0]) for geom in slanted], tolerance=1e-6)
 
 
 def test_simplification_keeps_clear_of_other_chains(spark):
@@ -140,5 +141,30 @@ def test_a_layer_without_shapes_cleans_to_nothing(spark):
     assert number_faces(clean_faces(footprints(spark, None, polygon()))).count() == 0
 
 
-def test_lines_are_distinct_in_either_direction(spark):
-    assert lines_of(distinct_lines(as_lines(spark, HOUSE[:3], HOUSE[:3][::-1], HOUSE[:2]))) == [HOUSE[:2], HOUSE[:3]]
+def test_shared_walls_are_held_once_in_either_direction(spark):
+    assert planar_edges(footprints(spark, polygon(HOUSE), polygon(HOUSE[::-1]))).count() == 4
+
+
+def test_only_faces_narrower_than_the_tolerance_are_set_aside(spark):
+    small, narrow = closed((0, 0), (2.54, 0), (1.27, 2.2)), closed((10, 0), (13, 3), (11, 2))
+    faces, slivers = clean_layer(footprints(spark, polygon(small), polygon(narrow)), tolerance=2.0)
+    assert_same_rows(faces.select("area"), [(2.794,)])
+    assert_same_rows(slivers.select("area"), [(1.5,)])
+
+
+def test_a_house_with_a_hairline_spike_is_no_courtyard(spark):
+    house = turned(polygon(closed((20, 50), (10, 40), (10, 0), (10, 30), (50, 40))), east=19400)
+    assert sum(describe(rings)[1] for rings in polygons_of(dissolve(footprints(spark, house), 2248)[0])) == pytest.approx(400)
+
+
+def test_only_the_cover_around_an_undecided_face_is_united(spark, monkeypatch):
+    def counting(features, srid):
+        sizes.append(features.count())
+        return dissolve(features, srid)
+
+    sizes = []
+    monkeypatch.setattr(cleaning, "dissolve", counting)
+    faces = frame(spark, f"face string, geom {G.GEOMETRY_TYPE}, area double", [("yard", polygon(box(0, 0, 10, 10)), 100.0)])
+    joined_outside = [box(0, 0, 3, 20), box(7, 0, 10, 20), box(0, 20, 10, 30)]
+    cover = footprints(spark, *map(polygon, joined_outside), *[polygon(box(x, 0, x + 9, 9)) for x in range(50, 950, 10)])
+    assert (drop_courtyards(faces, cover).count(), sizes) == (1, [2, 3])
