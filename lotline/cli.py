@@ -8,15 +8,17 @@ from pkgutil import resolve_name
 from pyspark.sql import SparkSession
 
 from lotline.functions.projection import STATE_PLANE
-from lotline.functions.rules import BUILT_IN_RULES, TagRules, rules_from_table
+from lotline.functions.rules import BUILT_IN_RULES, PLACE_KEYS, TagRules, rules_from_table
 from lotline.operators.cleaning import DEFAULT_TOLERANCE
+from lotline.operators.conflation import DATASETS
 from lotline.operators.features import SourceSystem
 from lotline.operators.graph import GraphOptions
 from lotline.plans.clean import clean_shapefiles
 from lotline.plans.convert import Conversion, convert_database, convert_each_file, convert_source
 from lotline.plans.importer import Import, ImportSettings
 from lotline.plans.load import validate_files
-from lotline.plans.translations import Translation, address_translation, centerline_translation
+from lotline.plans.review_packages import TILE_SIDE, export_packages
+from lotline.plans.translations import Translation, address_translation, centerline_translation, import_translation
 from lotline.runtime import get_session
 from lotline.sinks.osm_xml import ELEMENTS_PER_DOCUMENT, XmlOptions
 from lotline.sinks.store import Store
@@ -27,6 +29,7 @@ from lotline.sources.tables import conflation_inputs
 _TRANSLATIONS = {
     "addresses": (address_translation, "standalone"),
     "centerlines": (centerline_translation, "centerline"),
+    "import": (import_translation, "import"),
 }
 
 
@@ -55,9 +58,18 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> Store:
         elements_per_document=args.elements_per_document or None,
     )
     job = Import(spark, args.output, settings, args.force, args.resume)
+    if args.addresses or args.map:
+        if not (args.addresses and args.map):
+            raise ValueError("--addresses and --map go together")
+        return job.from_named_files(args.source, args.addresses, args.map)
     return job.from_tables(*conflation_inputs(spark, args.source)) if args.tables else job.from_files(args.source)
 
 
+def _package(spark: SparkSession, args: argparse.Namespace) -> Store:
+    finished, settings = Store(spark, args.source), ImportSettings(rules=_rules(spark, args, "import"), srid=args.srid)
+    return export_packages({name: finished.read(name) for name in DATASETS}, args.output, args.side, settings, args.force)
+
+
 def _convert(spark: SparkSession, args: argparse.Namespace) -> Store:
     job = convert_each_file if args.each_file else convert_source
     return job(spark, args.source, args.output, _conversion(spark, args), args.encoding, args.force)
@@ -65,7 +77,9 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 def _convert_database(spark: SparkSession, args: argparse.Namespace) -> Store:
     geometry = tuple(args.geometry) if len(args.geometry) > 1 else args.geometry[0]
-    source = DatabaseSource(url=args.source, table=args.table, query=args.query, key=args.key, geometry=geometry)
+    source = DatabaseSource(
+        url=args.source, table=args.table, query=args.query, geometry=geometry, key=args.key, order=args.order
+    )
     return convert_database(spark, source, args.output, _conversion(spark, args), args.force)
 
 
@@ -76,7 +90,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 def _rules(spark: SparkSession, args: argparse.Namespace, rule_set: str) -> TagRules:
     rules = rules_from_table(spark.read.parquet(args.rules), rule_set) if args.rules else BUILT_IN_RULES[rule_set]
-    return rules.with_constants(dict(tag.split("=", 1) for tag in args.tag))
+    place = {key: value for key, value in zip(PLACE_KEYS, (args.city, args.state, args.country)) if value}
+    return rules.with_constants(place | dict(tag.split("=", 1) for tag in args.tag)).require_place()
 
 
 def _conversion(spark: SparkSession, args: argparse.Namespace) -> Conversion:
@@ -114,8 +129,14 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("import", _import, "run the import", "a folder of districts", _cleaning_options, _export_options)
     sub.add_argument("--tables", action="store_true", help="the source holds Parquet input tables instead")
+    sub.add_argument("--addresses", help="an address shapefile; the source is then a building shapefile")
+    sub.add_argument("--map", help="the map extract that goes with those two")
     sub.add_argument("--resume", action="store_true", help="go on from the last finished stage")
 
+    sub = command("package", _package, "cut an import into packages by tile", "an import's output", _tag_options)
+    sub.add_argument("--side", type=int, default=TILE_SIDE, help="the side of a tile, in the units of the data")
+    sub.add_argument("--srid", type=int, default=STATE_PLANE, help="the EPSG code of the city's data")
+
     converter_options = _export_options, _conversion_options
     sub = command("convert", _convert, "convert layers to OSM XML", "a file, archive or folder", *converter_options)
     sub.add_argument("--each-file", action="store_true", help="write one document per source file")
@@ -125,8 +146,9 @@ def _parser() -> argparse.ArgumentParser:
     rows = sub.add_mutually_exclusive_group(required=True)
     rows.add_argument("--table")
     rows.add_argument("--query")
-    sub.add_argument("--key", required=True, help="a unique integer column")
-    sub.add_argument("--geometry", required=True, nargs="+", help="a column of GeoJSON text, or x and y columns")
+    sub.add_argument("--key", help="a unique integer column, to split the read by")
+    sub.add_argument("--order", nargs="+", default=[], help="without a key, the columns that order the features")
+    sub.add_argument("--geometry", required=True, nargs="+", help="a column of WKB or GeoJSON, or x and y columns")
 
     sub = command("report", _report, "store a ready-made report", "a folder of Parquet input tables")
     sub.add_argument("--name", required=True, help="such as streets.audit_unknown_codes")
@@ -138,9 +160,15 @@ def _cleaning_options(add) -> None:
     add("--srid", type=int, default=STATE_PLANE, help="the EPSG code of the city's data")
 
 
-def _export_options(add) -> None:
+def _tag_options(add) -> None:
     add("--rules", help="a Parquet table of tag rules, to use instead of the built-in ones")
-    add("--tag", action="append", default=[], metavar="KEY=VALUE", help="a tag for every street, such as addr:city")
+    add("--tag", action="append", default=[], metavar="KEY=VALUE", help="a further tag for every street")
+    for key in PLACE_KEYS:
+        add(f"--{key.removeprefix('addr:')}", help=f"{key}; needed wherever streets are tagged, unless the rules give it")
+
+
+def _export_options(add) -> None:
+    _tag_options(add)
     add("--elements-per-document", type=int, default=ELEMENTS_PER_DOCUMENT, help="0 writes a single document")
 
 

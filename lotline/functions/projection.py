@@ -4,6 +4,7 @@ import math
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,6 +110,35 @@ def system_for_wkt(text: str) -> CoordinateSystem:
         return _system_from_options(options)
 
 
+def declared_system(code: int | None, text: str | None) -> CoordinateSystem | None:
+    """The system that a layer names. A well-known code outranks the text of its .prj."""
+    if text and code not in EPSG_SYSTEMS:
+        return system_for_wkt(text)
+    return None if code is None else system_for_epsg(code)
+
+
+def system_problem(code: int | None, text: str | None, expected: int | None = None) -> str | None:
+    """Why a ``declared_system`` is unusable or not the ``expected`` one; None if it is fine or there is none."""
+    try:
+        system = declared_system(code, text)
+    except CoordinateSystemError as error:
+        return str(error)
+    if system is None or expected is None or _are_alike(system, system_for_epsg(expected)):
+        return None
+    return f"the layer is in another coordinate system than EPSG {expected}"
+
+
+def _are_alike(one: CoordinateSystem, other: CoordinateSystem) -> bool:
+    """Whether two definitions differ only as writers round them."""
+
+    def numbers(system: CoordinateSystem) -> list[float]:
+        fields = asdict(system)
+        parallels = sorted(value for name in ("lat_1", "lat_2") if (value := fields.pop(name, None)) is not None)
+        return [*fields.pop("ellipsoid", {}).values(), *parallels[:1], *parallels[-1:], *fields.values()]
+
+    return type(one) is type(other) and all(math.isclose(a, b, rel_tol=1e-8) for a, b in zip(numbers(one), numbers(other)))
+
+
 @contextmanager
 def _reading(definition: str) -> Iterator[None]:
     try:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Rules are compiled into the query plan, so their number is checked before they are fetched.
+PLACE_KEYS = ("addr:city", "addr:state", "addr:country")
 MAX_RULES = 10_000
 
 # Values of ``addrpt_src`` that mark points which are not postal addresses.
@@ -100,6 +101,16 @@ class TagRules:
         """These rules with further constant tags."""
         return replace(self, constants={**self.constants, **tags})
 
+    def with_place(self, city: str, state: str, country: str) -> "TagRules":
+        """These rules with the place that every street is in."""
+        return self.with_constants(dict(zip(PLACE_KEYS, (city, state, country))))
+
+    def require_place(self) -> "TagRules":
+        """These rules, if they name a city, state and country. Otherwise it fails."""
+        if missing := [key for key in PLACE_KEYS if not self.constants.get(key)]:
+            raise ValueError(f"every street needs its place, but no value is given for {', '.join(missing)}")
+        return self
+
 
 def _without(entries: Mapping[str, str], *keys: str) -> dict[str, str]:
     return {key: value for key, value in entries.items() if key not in keys}

@@ -21,17 +21,22 @@ CENTERLINE_FIELDS = ["block_num", "dirpre", "feanme", "featype", "dirsuf"]
 KEPT = "kept"
 
 
+def address_requirements(excluded_sources: Iterable[str] = EXCLUDED_SOURCES) -> dict[str, Column]:
+    """What an address row must meet to be fit for import, by the name of the fault. Parquet can test all of it."""
+    source = F.col("addrpt_src")
+    return {
+        "source": source.isNotNull() & ~source.isin(list(excluded_sources)),
+        "full_addr": F.col("full_addr").isNotNull() & (F.col("full_addr") != "0"),
+        "unit": F.col("addr_unit").isNull(),
+        "no_number": F.col("addr_numbe").isNotNull(),
+        "no_street": F.col("st_name").isNotNull(),
+    }
+
+
 def address_verdict(excluded_sources: Iterable[str] = EXCLUDED_SOURCES) -> Column:
     """'kept' for an address row that is fit for import, otherwise the first reason why it is not."""
-    source, line = F.col("addrpt_src"), F.col("full_addr")
-    return first_that_applies(
-        (source.isNull() | source.isin(list(excluded_sources)), "source"),
-        (line.isNull() | (line == "0"), "full_addr"),
-        (F.col("addr_unit").isNotNull(), "unit"),
-        (F.col("addr_numbe").isNull(), "no_number"),
-        (F.col("st_name").isNull(), "no_street"),
-        otherwise=KEPT,
-    )
+    faults = [(~met, fault) for fault, met in address_requirements(excluded_sources).items()]
+    return first_that_applies(*faults, otherwise=KEPT)
 
 
 def expand_code(code: Column, words: Mapping[str, str]) -> Column:

@@ -8,6 +8,7 @@ gid. A new building that holds exactly one distinct address *takes* it.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from lotline.functions import geometry as G
 from lotline.functions.columns import computed_once
 from lotline.functions.projection import STATE_PLANE, WEB_MERCATOR, reproject, reproject_points
 from lotline.functions.rules import EXCLUDED_SOURCES
-from lotline.functions.tags import ADDRESS_FIELDS, KEPT, address_verdict
+from lotline.functions.tags import ADDRESS_FIELDS, address_requirements
 from lotline.operators.shapes import distinct_shapes, drop_repeats, require_srids, with_shape_facts
 from lotline.operators.slabs import checkpoint_shapes
 from lotline.operators.spatial_join import meeting_pairs, points_in_shapes
@@ -44,7 +45,14 @@ def check_inputs(footprints: DataFrame, addresses: DataFrame, mapped: DataFrame,
 
 def kept_addresses(addresses: DataFrame, excluded_sources: Iterable[str] = EXCLUDED_SOURCES) -> DataFrame:
     """The address rows that are fit for import."""
-    return addresses.where(address_verdict(excluded_sources) == KEPT)
+    return addresses.where(reduce(and_, address_requirements(excluded_sources).values()))
+
+
+def as_points(addresses: DataFrame, srid: int = STATE_PLANE) -> DataFrame:
+    """Addresses with flat ``x`` and ``y``. ``geom`` stays only where those cannot restore it, as for an empty point."""
+    located = addresses.select("*", computed_once(**G.coordinates(F.col("geom"))))
+    is_plain = F.expr(f"x IS NOT NULL AND geom.kind = 'Point' AND geom.srid = {srid}")
+    return located.withColumn("geom", F.when(is_plain, None).otherwise(F.col("geom")))
 
 
 def distinct_addresses(addresses: DataFrame) -> DataFrame:
@@ -91,7 +99,7 @@ def prepare_buildings(footprints: DataFrame, mapped: DataFrame, srid: int = STAT
 
 @dataclass(frozen=True)
 class Conflation:
-    """The results of conflating kept addresses with the two tables of ``prepare_buildings``.
+    """The results of conflating kept addresses, ``as_points``, with the two tables of ``prepare_buildings``.
 
     Each result is worked out when first asked for, and the spatial joins behind several of them run once.
     If ``addresses`` are only a part of all, ``takers`` names the shapes whose addresses are all among
@@ -109,14 +117,15 @@ class Conflation:
     def of(
         cls, footprints: DataFrame, addresses: DataFrame, mapped: DataFrame, srid: int = STATE_PLANE
     ) -> "Conflation":
-        """Classify the footprints, then conflate the given kept addresses with them."""
-        shapes, existing = prepare_buildings(footprints, mapped, srid)
-        return cls(shapes, addresses, existing, srid)
+        """Classify the footprints, then conflate the given kept addresses with them. Each input is read once."""
+        steps = [partial(prepare_buildings, footprints, mapped, srid), lambda: checkpoint(as_points(addresses, srid))]
+        (shapes, existing), points = run_together(footprints.sparkSession, steps)
+        return cls(shapes, points, existing, srid)
 
     @cached_property
     def hits(self) -> DataFrame:
         """Each address row with each footprint shape that it meets."""
-        points = self.addresses.select("gid", *ADDRESS_FIELDS, computed_once(**G.coordinates(F.col("geom"))))
+        points = self.addresses.select("gid", *ADDRESS_FIELDS, "x", "y")
         return checkpoint(points_in_shapes(points, self.shapes, count=self.address_count).drop("on_outline"))
 
     @cached_property
@@ -177,7 +186,7 @@ class Conflation:
         return buildings.unionByName(addresses, allowMissingColumns=True)
 
     def _first_finding(self, name: str, ranking: list[str], findings: list[DataFrame]) -> DataFrame:
-        points = points_on_map(self.addresses, srid=self.srid)
+        points = reproject_points(self.addresses.select("gid", "x", "y").dropna(), self.srid, WEB_MERCATOR)
         map_hits = points_in_shapes(points, self.existing, count=self.address_count)
         in_mapped = _finding(map_hits, "gid", F.when(F.col("numbered"), "already_addressed").otherwise("for_existing"))
         labels = F.lit(ranking)
@@ -188,7 +197,8 @@ class Conflation:
             .agg(rank.alias("_rank"), F.min("building_gid").alias("building_gid"))
         )
         label = F.element_at(labels, F.coalesce("_rank", F.lit(len(ranking))).cast("int"))
-        return self.addresses.join(best, "gid", "left").withColumn(name, label).drop("_rank")
+        geom = F.coalesce("geom", G.point(F.col("x"), F.col("y"), self.srid))
+        return self.addresses.join(best, "gid", "left").withColumns({"geom": geom, name: label}).drop("_rank", "x", "y")
 
 
 def split_datasets(members: DataFrame) -> dict[str, DataFrame]:

@@ -65,10 +65,19 @@ def drop_repeated_refs(graph: DataFrame) -> DataFrame:
     return graph.withColumn("members", F.expr(f"IF(kind = '{WAY}', {steady}, members)"))
 
 
-def shift_ids(graph: DataFrame, by: int) -> DataFrame:
-    """Add a number to every id and reference."""
-    members = F.transform("members", lambda member: member.withField("ref", member["ref"] + by))
-    return graph.withColumns({"id": F.col("id") + by, "members": members})
+def is_building_or_address() -> Column:
+    """Whether an element has a building tag or any address tag."""
+    return F.expr("exists(map_keys(tags), key -> key = 'building' OR startswith(key, 'addr:'))")
+
+
+def with_corners(graph: DataFrame) -> DataFrame:
+    """Add the ``west`` and ``south`` of each element's nodes, for a graph whose relations have ways as members."""
+    corners = [of_kind(graph, NODE).selectExpr(*ELEMENT_KEY, "lon AS west", "lat AS south")]
+    for kind in (WAY, RELATION):
+        children = references(of_kind(graph, kind)).join(corners[-1], ELEMENT_KEY)
+        parents = children.groupBy("parent_id", "parent_kind", "scope").agg(F.min("west"), F.min("south"))
+        corners.append(parents.toDF(*corners[0].columns))
+    return graph.join(corners[0].union(corners[1]).union(corners[2]), ELEMENT_KEY)
 
 
 def drop_unreferenced(graph: DataFrame, condition: Column) -> DataFrame:

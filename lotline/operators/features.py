@@ -78,10 +78,11 @@ def _as_declared(features: DataFrame) -> tuple[Column, Column]:
     """The expressions for ``geom`` in degrees and ``chosen_by``, with a branch for each system that occurs."""
     srid = F.col("geom.srid")
     prj = F.col("prj") if "prj" in features.columns else F.lit(None).cast("string")
+    prj = F.when(srid.isin(*EPSG_SYSTEMS), None).otherwise(prj)
     declared = features.select(srid, prj).distinct().limit(_MAX_DECLARED_SYSTEMS + 1).collect()
     if len(declared) > _MAX_DECLARED_SYSTEMS:
         raise CoordinateSystemError(f"the features declare more than {_MAX_DECLARED_SYSTEMS} coordinate systems")
-    spelt_out = {text for code, text in declared if text and code not in EPSG_SYSTEMS}
+    spelt_out = {text for _, text in declared if text}
     codes = {code for code, text in declared if code is not None and text not in spelt_out}
     geom = declared_to_degrees("geom", {code: system_for_epsg(code) for code in sorted(codes)})
     for text in sorted(spelt_out):

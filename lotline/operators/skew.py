@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.runtime import checkpoint_counting
+from lotline.runtime import checkpoint_with
 
 # One bit of a long stands for each salt.
 _SALTS = 64
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_TEXT_BYTES = 32 << 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -24,9 +25,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
 
 
 def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a table of narrow rows, and mark it for broadcast only if it has few. Otherwise joins shuffle it."""
-    table, rows = checkpoint_counting(table)
-    return F.broadcast(table) if rows <= max_rows else table.hint("merge")
+    """Measure a table of flat rows, and mark it for broadcast only if it is small. Otherwise joins shuffle it."""
+    sizes = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    table, measured = checkpoint_with(table, rows=F.count("*"), text=F.sum(sum(sizes, F.lit(0))))
+    is_small = (measured["rows"] or 0) <= max_rows and (measured["text"] or 0) <= MAX_BROADCAST_TEXT_BYTES
+    return F.broadcast(table) if is_small else table.hint("merge")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], row_id: Sequence[str], **totals: Column) -> DataFrame:

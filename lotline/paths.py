@@ -44,6 +44,18 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    @contextmanager
+    def claimed(self) -> Iterator[None]:
+        """Make this folder, which must be new, for the caller to fill. If the caller fails, it is taken back."""
+        if self.exists():
+            raise FileExistsError(self.uri)
+        self.make_folder()
+        try:
+            yield
+        except BaseException:
+            self._fs.delete(self._path, True)
+            raise
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

@@ -8,21 +8,22 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import computed_once
 from lotline.functions.rules import TagRules
 from lotline.functions.tags import ADDRESS_FIELDS, CENTERLINE_FIELDS, KEPT, address_tags, centerline_tags, road_tags
 from lotline.functions.text import pairs_to_tags, present_tags
-from lotline.operators.elements import shift_ids
-from lotline.operators.features import Overrides, feature_verdict, to_degrees
+from lotline.operators.features import Overrides, SourceSystem, feature_verdict, to_degrees
 from lotline.operators.graph import Graph, GraphOptions, build_graph
+from lotline.operators.skew import broadcast_if_small
+from lotline.paths import SharedPath
 from lotline.plans.translations import Translation, layer_names
 from lotline.runtime import checkpoint, checkpoint_counting
 from lotline.sinks.osm_xml import (
+    DOCUMENT_NAME,
     ELEMENTS_PER_DOCUMENT,
     XmlOptions,
     assign_documents,
@@ -32,7 +33,16 @@ from lotline.sinks.osm_xml import (
 from lotline.sinks.store import Store
 from lotline.sources.database import DatabaseSource, read_database
 from lotline.sources.files import OK, Scan, list_files
-from lotline.sources.layers import layer_name, scan_layers
+from lotline.sources.layers import (
+    LAYER_FORMATS,
+    PARQUET_SUFFIX,
+    layer_name,
+    missing_fields,
+    of_formats,
+    read_parquet_layer,
+    scan_layers,
+    unusable_systems,
+)
 from lotline.sources.tables import require_columns
 
 DOCUMENTS = "osm"
@@ -76,9 +86,17 @@ def convert_source(
     encoding: str = "utf-8",
     force: bool = False,
 ) -> Store:
-    """Convert a file, an archive or a folder of layers into one graph. An unreadable layer fails the job."""
+    """Convert a file, an archive, a folder of layers or a Parquet table into one graph.
+
+    A source that is missing, of an unsupported format or in part unreadable fails the job, and nothing is written.
+    """
     store = Store.create(spark, output, force)
-    scan = scan_layers(list_files(spark, source), encoding)
+    if source.rstrip("/").endswith(PARQUET_SUFFIX) and SharedPath(spark, source).exists():
+        return convert_layers(read_parquet_layer(spark, source), output, conversion, force)
+    files = list_files(spark, source)
+    if of_formats(files, LAYER_FORMATS).isEmpty():
+        raise ValueError(f"{source} holds no layer of a supported format: {', '.join(LAYER_FORMATS)} or parquet")
+    scan = _scan_for(conversion, files, encoding)
     if problem := scan.problems.first():
         raise ValueError(f"{problem.file_path} is {problem.status}: {problem.reason}")
     graph, skipped = layers_to_graph(_as_features(scan), conversion, order=["file_path", "member", "feature_id"])
@@ -96,9 +114,11 @@ def convert_each_file(
     """Convert every layer file or archive under a folder into a document of its own, named after it.
 
     All files share one set of Spark stages. The table ``sources`` gives each one's status and last id.
+    One that is unreadable, lacks a required field or is in an unsupported coordinate system is only
+    reported there.
     """
     store = Store.create(spark, output, force)
-    scan = scan_layers(list_files(spark, source), encoding)
+    scan = _scan_for(conversion, list_files(spark, source), encoding)
     features = _as_features(scan).withColumn("scope", F.col("file_path"))
     graph, skipped = layers_to_graph(features, conversion, order=["member", "feature_id"])
 
@@ -113,28 +133,28 @@ def convert_each_file(
 
 def convert_each_layer(
     features: DataFrame, output: str, conversion: Conversion = Conversion(), force: bool = False
-) -> dict[str, Store]:
-    """Export each layer to a sub-folder of its own, with ids that continue from the layer before.
+) -> Store:
+    """Export each layer to a sub-folder of its own, in order of name, with ids that continue from the layer before.
 
-    The graphs are built together with ids counted from 0. Each export then only shifts its ids by the
-    value that the export before it saved.
+    The result is that of one run per layer, each ``continuing`` the last, but any number of layers share
+    one set of Spark stages. The table ``layers`` saves each one's ``start_id``, ``last_id`` and ``folder``.
     """
-    spark = features.sparkSession
-    stores = {
-        name: Store.create(spark, f"{output}/layer={quote(name, safe='')}", force) for name in layer_names(features)
-    }
-    from_zero = replace(conversion, graph=replace(conversion.graph, start_id=0))
-    graph, _ = layers_to_graph(features.withColumn("scope", F.col("layer")), from_zero)
-    placed = in_creation_order(graph, 0, conversion.elements_per_document)
-    placed = Store.scratch(spark, "layers").save("elements", placed.sortWithinPartitions("scope"))
-    issued = dict(graph.last_ids.collect())
-    for name, store in stores.items():
-        start = conversion.graph.start_id
-        shifted = shift_ids(placed.where(F.col("scope") == name), start)
-        notes = {"start_id": start, "last_id": start + issued.get(name, 0)}
-        store.commit({DOCUMENTS: write_documents(store, DOCUMENTS, shifted, conversion.xml)}, notes=notes)
-        conversion = conversion.continuing(Store(spark, store.root.uri))
-    return stores
+    store, start = Store.create(features.sparkSession, output, force), conversion.graph.start_id
+    graph, skipped = layers_to_graph(features.withColumn("scope", F.col("layer")), conversion, restart_ids=False)
+    # One narrow row per layer passes through this window.
+    in_order = Window.orderBy("scope")
+    layers = features.selectExpr("layer AS scope").distinct().join(graph.last_ids, "scope", "left")
+    layers = layers.withColumn("last_id", F.coalesce(F.last("last_id", ignorenulls=True).over(in_order), F.lit(start)))
+    folder = F.concat(F.lit("layer="), F.url_encode("scope")).alias("folder")
+    layers = broadcast_if_small(layers.select("scope", F.lag("last_id", 1, start).over(in_order).alias("start_id"), "last_id", folder))
+
+    graph = replace(graph, elements=graph.elements.join(layers, "scope"))
+    placed = in_creation_order(graph, F.col("start_id"), conversion.elements_per_document)
+    path = F.format_string(f"%s/{DOCUMENT_NAME}", "folder", "document").alias("file_path")
+    firsts = layers.withColumn("document", F.lit(0)).select(path)
+    documents = write_documents(store, DOCUMENTS, placed.select("*", path), conversion.xml, firsts)
+    tables = {DOCUMENTS: documents, "layers": layers.withColumnRenamed("scope", "layer"), "skipped": skipped}
+    return store.commit(tables, notes=_id_range(graph, conversion))
 
 
 def convert_database(
@@ -183,13 +203,17 @@ def export_graph(
 
 
 def layers_to_graph(
-    features: DataFrame, conversion: Conversion = Conversion(), order: Sequence[str] = ("layer", "feature_id")
+    features: DataFrame,
+    conversion: Conversion = Conversion(),
+    order: Sequence[str] = ("layer", "feature_id"),
+    restart_ids: bool = True,
 ) -> tuple[Graph, DataFrame]:
     """Run the translation and build the graph; also give the skipped features with their ``verdict``.
 
-    Features that have a ``scope`` column form one graph per value, each with ids from the start.
+    Features that have a ``scope`` column form one graph per value, each with ids from the start if ``restart_ids``.
     """
     translation = conversion.translation
+    features = features.where(translation.keep_layer(F.col("layer")))
     if translation.on_layer:
         layers = [translation.on_layer(name, features.where(F.col("layer") == name)) for name in layer_names(features)]
         features = union_layers([features.limit(0), *[layer for layer in layers if layer is not None]])
@@ -200,7 +224,7 @@ def layers_to_graph(
 
     scoped = "scope" in features.columns
     built = translation.after_features(tagged if scoped else tagged.withColumn("scope", F.lit("")))
-    graph = build_graph(built, order, conversion.graph, restart_ids=scoped)
+    graph = build_graph(built, order, conversion.graph, restart_ids=scoped and restart_ids)
     edited = translation.before_output(graph.elements)
     if edited is not graph.elements:
         graph = replace(graph, elements=checkpoint(edited))
@@ -212,6 +236,15 @@ def union_layers(layers: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layers)
 
 
+def _scan_for(conversion: Conversion, files: DataFrame, encoding: str) -> Scan:
+    """Read the files, and set aside those with a wanted layer that this conversion could not handle."""
+    scan, systems = scan_layers(files, encoding), conversion.systems
+    wanted = scan.chunks.where(conversion.translation.keep_layer(layer_name()))
+    overridden = F.lit(True) if isinstance(systems, SourceSystem) else layer_name().isin(*(systems or {}))
+    lacking = missing_fields(wanted, conversion.translation.required_fields, any_case=False)
+    return scan.rejecting(lacking.union(unusable_systems(wanted.where(~overridden))))
+
+
 def _as_features(scan: Scan) -> DataFrame:
     return scan.records("prj").withColumn("layer", layer_name()).withColumnRenamed("record_no", "feature_id")
 
@@ -227,8 +260,11 @@ def _export_table(rows: DataFrame, tags: dict[str, Column], output: str, convers
 
 def _export(store: Store, graph: Graph, conversion: Conversion, **reports: DataFrame) -> Store:
     """The last id is saved in the same commit as the documents, so it exists only for a complete export."""
-    start = conversion.graph.start_id
-    placed = in_creation_order(graph, start, conversion.elements_per_document)
+    placed = in_creation_order(graph, conversion.graph.start_id, conversion.elements_per_document)
     documents = write_documents(store, DOCUMENTS, placed, conversion.xml)
-    notes = {"start_id": start, "last_id": start + conversion.graph.step * graph.issued}
-    return store.commit({DOCUMENTS: documents, **reports}, notes=notes)
+    return store.commit({DOCUMENTS: documents, **reports}, notes=_id_range(graph, conversion))
+
+
+def _id_range(graph: Graph, conversion: Conversion) -> dict[str, int]:
+    start = conversion.graph.start_id
+    return {"start_id": start, "last_id": start + conversion.graph.step * graph.issued}

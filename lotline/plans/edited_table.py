@@ -24,12 +24,17 @@ def merge_batch(store: Store, edits: DataFrame, **notes) -> Store:
 
 
 def merge_feed(store: Store, edits: DataFrame, batches: int) -> Store:
-    """Merge a feed in batches by ``received_at``. After a stop, it goes on from the last committed batch."""
+    """Merge a feed in batches by ``received_at``.
+
+    After a stop, the same feed goes on from its last committed batch. Any other feed is merged whole,
+    however early its edits were received.
+    """
     received = F.unix_micros("received_at")
-    if "received_until" in store.notes:
+    feed = list(edits.agg(F.count("*"), F.sum(F.xxhash64("edit_id", received).cast("decimal(38)")).cast("string")).first())
+    if store.notes.get("feed") == feed:
         edits = edits.where(received > store.notes["received_until"])
     for end, batch in split_into_batches(edits, received, batches).items():
-        merge_batch(store, batch, received_until=end)
+        merge_batch(store, batch, feed=feed, received_until=end)
     return store
 
 

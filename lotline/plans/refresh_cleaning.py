@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.functions.projection import STATE_PLANE
-from lotline.operators.cleaning import DEFAULT_TOLERANCE, clean_faces, number_faces
+from lotline.operators.cleaning import DEFAULT_TOLERANCE, clean_layer, number_faces
 from lotline.operators.components import connected_components, relabel
 from lotline.operators.edits import apply_edits, edited_rows
 from lotline.operators.grid import Boxes, box_join
 from lotline.operators.shapes import distinct_shapes, shape_key, with_shape_facts
 from lotline.plans.edited_table import unapplied_edits
 from lotline.runtime import checkpoint, run_together
-from lotline.sinks.store import Store
+from lotline.sinks.store import Revision, Store
 
 
 def start_cleaning(
@@ -26,18 +26,19 @@ def start_cleaning(
 ) -> Store:
     """Store the clean ``buildings`` and the raw ``footprints``, each of those with its independent ``block``."""
     store = Store.create(footprints.sparkSession, output, force)
-    steps = [partial(clean_faces, footprints, tolerance, srid), partial(_in_blocks, footprints, tolerance)]
-    faces, blocks = run_together(store.spark, steps)
+    steps = [partial(clean_layer, footprints, tolerance, srid), partial(_in_blocks, footprints, tolerance)]
+    (faces, slivers), blocks = run_together(store.spark, steps)
     buildings = number_faces(faces)
     notes = {"tolerance": tolerance, "srid": srid, "last_building_id": buildings.count()}
-    return store.commit({"footprints": blocks, "buildings": buildings}, notes=notes)
+    return store.commit({"footprints": blocks.hint("rebalance", "block"), "buildings": buildings, "slivers": slivers}, notes=notes)
 
 
 def merge_footprint_edits(store: Store, edits: DataFrame) -> Store:
     """Merge footprint edits into stored clean buildings, committing both tables together.
 
-    Only the blocks that an edit touches are cleaned again; all other rows are copied. A face that comes
-    out as it was keeps its ``building_id``, and the ids of vanished faces are never used again.
+    Only the blocks that an edit touches are cleaned again, and only the files that hold them are
+    rewritten. A face that comes out as it was keeps its ``building_id``, and the ids of vanished faces
+    are never used again. ``slivers`` is a log of what each cleaning set aside.
     """
     winners, edit_count = unapplied_edits(store, edits)
     if not edit_count:
@@ -49,20 +50,18 @@ def merge_footprint_edits(store: Store, edits: DataFrame) -> Store:
     before = checkpoint(footprints.join(blocks, "block", "left_semi").select("gid", "geom"))
     after = checkpoint(apply_edits(before, winners))
     steps = [
-        partial(clean_faces, after, tolerance, store.notes["srid"]),
+        partial(clean_layer, after, tolerance, store.notes["srid"]),
         partial(_made_from, buildings, before),
         partial(_in_blocks, after, tolerance),
     ]
-    fresh, stale, regrouped = run_together(store.spark, steps)
+    (fresh, slivers), stale, regrouped = run_together(store.spark, steps)
 
     fresh, stale = (rows.withColumn("shape", shape_key(F.col("geom"))) for rows in (fresh, stale))
     added = number_faces(fresh.join(stale, "shape", "left_anti"), last_id + 1)
     vanished = stale.join(fresh, "shape", "left_anti")
-    tables = {
-        "footprints": footprints.join(blocks, "block", "left_anti").unionByName(regrouped),
-        "buildings": buildings.join(vanished, "building_id", "left_anti").unionByName(added),
-    }
-    return store.commit(tables, append={"edits": winners}, notes={"last_building_id": last_id + added.count()})
+    revisions = {"footprints": Revision("block", blocks, regrouped), "buildings": Revision("building_id", vanished, added)}
+    notes = {"last_building_id": last_id + added.count()}
+    return store.commit(revise=revisions, append={"edits": winners, "slivers": slivers}, notes=notes)
 
 
 def _touched_blocks(footprints: DataFrame, winners: DataFrame, tolerance: float) -> DataFrame:

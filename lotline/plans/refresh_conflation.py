@@ -9,13 +9,20 @@ from lotline.functions import geometry as G
 from lotline.functions.columns import computed_once, first_that_applies
 from lotline.functions.projection import STATE_PLANE
 from lotline.functions.tags import ADDRESS_FIELDS
-from lotline.operators.conflation import ADDRESS_DATASETS, Conflation, check_inputs, kept_addresses, split_datasets
+from lotline.operators.conflation import (
+    ADDRESS_DATASETS,
+    Conflation,
+    as_points,
+    check_inputs,
+    kept_addresses,
+    split_datasets,
+)
 from lotline.operators.edits import edited_rows
 from lotline.operators.shapes import with_shape_facts
 from lotline.operators.spatial_join import points_in_shapes
 from lotline.plans.edited_table import current_rows, unapplied_edits
 from lotline.runtime import checkpoint, checkpoint_counting, run_together
-from lotline.sinks.store import Store
+from lotline.sinks.store import Revision, Store
 
 _MEMBER_KEY = ["gid", "dataset"]
 
@@ -40,7 +47,8 @@ def merge_address_edits(store: Store, edits: DataFrame) -> DataFrame:
     """Merge address edits into a stored conflation, and return the members that were added, removed or changed.
 
     Only the new buildings that an edited address leaves or enters are conflated again, with the
-    addresses in them; all other members are copied. The list of ``changes`` is part of the commit.
+    addresses in them, and only the files that hold those are rewritten. The list of ``changes`` is
+    part of the commit.
     """
     winners, edit_count = unapplied_edits(store, edits)
     conflation = _around_edits(store, winners, edit_count)
@@ -60,11 +68,8 @@ def merge_address_edits(store: Store, edits: DataFrame) -> DataFrame:
         return changes
 
     old, new = split_datasets(before), split_datasets(after)
-    tables = {
-        name: store.read(name).join(old[name], "gid", "left_anti").unionByName(new[name]).select(new_buildings.columns)
-        for name in (*ADDRESS_DATASETS, "new_buildings")
-    }
-    return store.commit(tables | {"changes": changes}, append={"edits": winners}).read("changes")
+    revisions = {name: Revision("gid", old[name], new[name]) for name in (*ADDRESS_DATASETS, "new_buildings")}
+    return store.commit({"changes": changes}, append={"edits": winners}, revise=revisions).read("changes")
 
 
 def _around_edits(store: Store, winners: DataFrame, edit_count: int) -> Conflation:
@@ -81,7 +86,7 @@ def _around_edits(store: Store, winners: DataFrame, edit_count: int) -> Conflati
     visited = meeting(arriving.unionByName(leaving), shapes.where("NOT conflicting"), 2 * edit_count)
     affected = checkpoint(shapes.join(visited.select("shape").distinct(), "shape", "left_semi"))
     neighbours = staying.join(meeting(staying, affected), "gid", "left_semi")
-    addresses, count = checkpoint_counting(arriving.unionByName(neighbours))
+    addresses, count = checkpoint_counting(as_points(arriving.unionByName(neighbours), store.notes["srid"]))
     return Conflation(shapes, addresses, store.read("existing"), store.notes["srid"], affected, count)
 
 

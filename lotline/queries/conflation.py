@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.functions.columns import computed_once
+from lotline.functions.projection import WEB_MERCATOR, reproject_points
 from lotline.functions.tags import ADDRESS_FIELDS, KEPT, address_parts, address_verdict, house_number
 from lotline.functions.text import ascii_lower, trimmed
-from lotline.operators.conflation import ADDRESS_DATASETS, Conflation, kept_addresses, mapped_buildings, points_on_map
+from lotline.operators.conflation import ADDRESS_DATASETS, Conflation, kept_addresses, mapped_buildings
 from lotline.operators.shapes import distinct_shapes, with_shape_facts
 from lotline.operators.skew import agreeing_picks, lookup, with_group_totals
 from lotline.operators.slabs import checkpoint_shapes
@@ -89,7 +90,8 @@ def already_addressed_review(spark: SparkSession, data_dir: str) -> DataFrame:
     mapped = read_table(spark, data_dir, "mapped_polygons")
     numbered = mapped_buildings(mapped, "osm_id", "housenumber").where("numbered")
     outside = conflation.addresses.join(conflation.hits.where(~F.col("conflicting")), "gid", "left_anti")
-    points = points_on_map(outside.withColumn("city_number", house_number()), ["gid", "city_number"])
+    points = outside.where("x IS NOT NULL").select("gid", house_number().alias("city_number"), "x", "y")
+    points = reproject_points(points, conflation.srid, WEB_MERCATOR)
     pairs = points_in_shapes(points, numbered).groupBy(F.col("gid").alias("address_gid"), "osm_id", "city_number")
     pairs = pairs.agg(F.min("housenumber").alias("mapped_number"))
     entries = F.transform(F.split(ascii_lower(F.col("mapped_number")), ";"), lambda entry: trimmed(entry))

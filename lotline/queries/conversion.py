@@ -1,27 +1,38 @@
 """Reports on converting vector layers to map elements. Those that export describe what they read back."""
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.projection import STATE_PLANE
-from lotline.functions.tags import KEPT
+from lotline.functions.tags import ADDRESS_FIELDS, KEPT
 from lotline.functions.text import tags_as_text, trimmed
-from lotline.operators.elements import RELATION, WAY, by_kind, kind_counts, of_kind, references, tag_columns
+from lotline.operators.elements import (
+    RELATION,
+    WAY,
+    by_kind,
+    kind_counts,
+    of_kind,
+    references,
+    tag_columns,
+    with_corners,
+)
 from lotline.operators.features import SourceSystem, feature_verdict, to_degrees
 from lotline.operators.graph import GraphOptions, node_position, snap_cell
 from lotline.operators.shapes import explode_vertices
 from lotline.operators.skew import with_group_totals
 from lotline.plans import convert
 from lotline.plans.convert import DOCUMENTS, Conversion
-from lotline.plans.translations import centerline_translation, named_features_translation
+from lotline.plans.load import ADDRESS_LAYER
+from lotline.plans.translations import address_translation, centerline_translation, named_features_translation
 from lotline.queries.addresses import ADDRESS_TAG_NAMES
 from lotline.queries.files import as_folder, read_deliveries
-from lotline.runtime import checkpoint, scratch_folder
+from lotline.runtime import checkpoint, run_together, scratch_folder
 from lotline.sinks.osm_xml import committed_documents, read_documents, read_graph
 from lotline.sinks.store import Store
-from lotline.sources.files import without_suffix
+from lotline.sources.files import folder_name, without_suffix
 from lotline.sources.layers import ARCHIVE_FORMATS, named_shapefiles, of_formats
 from lotline.sources.tables import read_rules, read_table
 
@@ -35,6 +46,7 @@ LAYER_SYSTEMS = {
 }
 
 STREET_LAYER = "streets"
+PARQUET_LAYERS = ["buildings", "centerlines", "mapped_polygons"]
 
 _FROM_STATE_PLANE = Conversion(systems=SourceSystem(epsg=STATE_PLANE))
 _VERTEX_KEY = ["feature_id", "piece_no", "ring_no", "vertex_no"]
@@ -116,15 +128,11 @@ def export_with_translation_hooks(spark: SparkSession, data_dir: str) -> DataFra
 
 def export_with_continued_ids(spark: SparkSession, data_dir: str, options: GraphOptions = GraphOptions()) -> DataFrame:
     """Export each layer on its own within one sequence of ids, and give each one's id range and size."""
-    stores = convert.convert_each_layer(
-        _features(spark, data_dir), scratch_folder(spark, "layers"), Conversion(graph=options)
-    )
-    saved = [(name, store.notes["start_id"], store.notes["last_id"]) for name, store in stores.items()]
-    layers = spark.createDataFrame(saved, "scope string, start_id bigint, last_id bigint")
-    documents = [committed_documents(store, DOCUMENTS, F.lit(name)) for name, store in stores.items()]
-    none = layers.limit(0).selectExpr("scope", "'' AS uri", "0L AS size")
-    counts = read_graph(reduce(DataFrame.union, documents, none)).groupBy("scope").agg(*kind_counts())
-    return layers.join(counts, "scope", "left").fillna(0).withColumnRenamed("scope", "layer")
+    output = scratch_folder(spark, "layers")
+    store = convert.convert_each_layer(_features(spark, data_dir), output, Conversion(graph=options))
+    graph = read_graph(committed_documents(store, DOCUMENTS, folder_name("file_path")))
+    counts = graph.groupBy(F.col("scope").alias("folder")).agg(*kind_counts())
+    return store.read("layers").join(counts, "folder", "left").fillna(0).drop("folder")
 
 
 def convert_files_to_osm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,6 +164,31 @@ def convert_street_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def convert_address_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each delivered address shapefile as a document of its own, unfiltered, and list the nodes."""
+    translation = address_translation(read_rules(spark, data_dir, "standalone"))
+    conversion = Conversion(translation=replace(translation, required_fields=[name.upper() for name in ADDRESS_FIELDS]))
+    source = as_folder(named_shapefiles(read_deliveries(spark, data_dir), ADDRESS_LAYER))
+    store = convert.convert_each_file(spark, source, scratch_folder(spark, "addresses"), conversion)
+    nodes = read_documents(committed_documents(store, DOCUMENTS, without_suffix("file_path")))
+    nodes = nodes.withColumnsRenamed({"scope": "file_path", "id": "element_id"})
+    return nodes.select("file_path", "element_id", "lon", "lat", *tag_columns(ADDRESS_TAG_NAMES, prefix="addr:"))
+
+
+def convert_parquet_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write three stored Parquet tables as a graph each, with their columns as tags, and list the tagged elements."""
+
+    def documents(name: str) -> DataFrame:
+        store = convert.convert_source(spark, f"{data_dir}/{name}.parquet", scratch_folder(spark, name))
+        return committed_documents(store, DOCUMENTS, F.lit(name))
+
+    written = reduce(DataFrame.union, run_together(spark, [partial(documents, name) for name in PARQUET_LAYERS]))
+    tagged = with_corners(checkpoint(read_graph(written))).where(F.size("tags") > 0)
+    return tagged.withColumn("tags", tags_as_text(F.col("tags"))).selectExpr(
+        "scope AS source", "kind", "id AS element_id", "size(members) AS children", "west", "south", "tags"
+    )
+
+
 def export_address_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all raw address points as tagged nodes, and list them."""
     addresses, rules = read_table(spark, data_dir, "raw_addresses"), read_rules(spark, data_dir, "standalone")

@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from lotline.functions import geometry as G
 from lotline.functions.projection import STATE_PLANE, WGS84
 from lotline.functions.text import pairs_to_tags, tags_as_text, trimmed
-from lotline.operators.elements import by_kind, members_as_text
+from lotline.operators.address_nodes import SEARCH_METRES, match_address_nodes
+from lotline.operators.conflation import kept_addresses
+from lotline.operators.elements import NODE, by_kind, members_as_text, of_kind
 from lotline.plans.convert import union_layers
 from lotline.plans.load import ADDRESS_LAYER, check_address_fields, load_addresses, validate_files
-from lotline.runtime import checkpoint, scratch_folder
+from lotline.runtime import checkpoint, run_together, scratch_folder
 from lotline.sinks.files import restore_files
 from lotline.sinks.store import Store
 from lotline.sources.extracts import MAP_FORMATS, first_occurrences, scan_extracts
@@ -22,6 +24,7 @@ from lotline.sources.layers import (
     named_shapefiles,
     of_formats,
     scan_layers,
+    typed_addresses,
 )
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, read_table
 
@@ -111,6 +114,19 @@ def load_map_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("file_path", "kind", F.col("id").alias("element_id"), "lon", "lat", *texts)
 
 
+def audit_mapped_address_nodes(spark: SparkSession, data_dir: str, metres: float = SEARCH_METRES) -> DataFrame:
+    """The delivered addresses that the import would duplicate, as the map has a node with their number nearby."""
+    files = files_from_table(read_deliveries(spark, data_dir))
+    layers, extracts = run_together(
+        spark, [lambda: scan_layers(named_shapefiles(files, ADDRESS_LAYER)), lambda: scan_extracts(files)]
+    )
+    Store.scratch(spark, "address-nodes").commit({"unreadable": layers.problems.union(extracts.problems)})
+    nodes = first_occurrences(of_kind(extracts.records(), NODE))
+    return match_address_nodes(kept_addresses(typed_addresses(layers.records())), nodes, metres).select(
+        "file_path", F.col("record_no").cast("int"), "housenumber", "matches", "node_id", "mapped_number", "distance_m"
+    )
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table in which delivered files are archived."""
     return read_table(spark, data_dir, "source_files")

@@ -25,7 +25,7 @@ GENERATOR = "lotline"
 # About the most that a desktop map editor handles comfortably.
 ELEMENTS_PER_DOCUMENT = 30_000
 
-_DOCUMENT_NAME = "part-%05d.osm"
+DOCUMENT_NAME = "part-%05d.osm"
 
 # Parsers turn raw tabs and line breaks in attributes into spaces, so those are escaped too.
 _ESCAPES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;", "\\t": "&#9;", "\\n": "&#10;", "\\r": "&#13;"}
@@ -81,9 +81,9 @@ def write_documents(
     folder depends only on the commit to come, so a repeated attempt replaces an unfinished one's files.
     """
     if "file_path" not in placed.columns:
-        placed = placed.withColumn("file_path", F.format_string(_DOCUMENT_NAME, "document"))
+        placed = placed.withColumn("file_path", F.format_string(DOCUMENT_NAME, "document"))
     if file_paths is None:
-        file_paths = store.spark.sql("SELECT ? AS file_path", [_DOCUMENT_NAME % 0])
+        file_paths = store.spark.sql("SELECT ? AS file_path", [DOCUMENT_NAME % 0])
     order = {"rank": F.array_position(F.lit(KINDS), F.col("kind")), "age": F.abs("id"), "id": F.col("id")}
     parts = placed.withColumns(order | {"data": _element_xml(options)}).select("file_path", *order, "data")
     parts = parts.unionByName(file_paths.selectExpr("file_path", "'' AS data"), allowMissingColumns=True)

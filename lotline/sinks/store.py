@@ -2,29 +2,41 @@
 
 Every commit writes plain Parquet to a new sub-folder and then adds one small JSON record that lists
 the folders of every table. Readers follow the newest record. So a stopped job leaves nothing that
-looks finished, a forced rerun keeps the old result readable until the new one is whole, and no job
-ever deletes anything. One job writes to a folder at a time.
+looks finished, and a forced rerun keeps the old result readable until the new one is whole. A commit
+that fails or is interrupted takes back the folders that it made; nothing else is ever deleted. One
+job writes to a folder at a time.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.paths import SharedPath
 from lotline.runtime import run_together, scratch_folder
 
 _RECORDS = "_commits"
+_FILE = "_metadata.file_name"
 
 
 class OutputExistsError(FileExistsError):
     """A job was pointed at existing output without being forced to replace it."""
 
 
+class Revision(NamedTuple):
+    """A change to a stored table: rows whose ``key`` is among the ``removed`` go, and the ``added`` come."""
+
+    key: str
+    removed: DataFrame
+    added: DataFrame
+
+
 class Store:
     """The named tables and notes in one output folder, as of its newest commit."""
 
@@ -62,7 +74,7 @@ class Store:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table now."""
+        """The Parquet folders that a table lies in. After a revision, only ``read`` knows which of their files count."""
         if name not in self:
             raise KeyError(f"{self.root.uri} holds no committed table {name!r}")
         return [f"{self.root.uri}/{folder}" for folder in self._tables[name]["folders"]]
@@ -70,7 +82,9 @@ class Store:
     def read(self, name: str, *alike: str) -> DataFrame:
         """A table as it stands now, with any others of the same schema. Later commits do not change the result."""
         folders = [folder for table in (name, *alike) for folder in self.folders(table)]
-        return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
+        rows = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
+        superseded = [file for table in (name, *alike) for file in self._tables[table].get("superseded", [])]
+        return rows.where(~F.col(_FILE).isin(superseded)) if superseded else rows
 
     def commit(
         self,
@@ -78,21 +92,34 @@ class Store:
         append: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
         when_written: Callable[[], None] = lambda: None,
+        revise: Mapping[str, Revision] | None = None,
     ) -> "Store":
-        """Replace some tables, add rows to others and update notes, as one atomic step.
+        """Replace some tables, add rows to others, revise yet others and update notes, as one atomic step.
 
-        ``when_written`` is called before the step is recorded, and calls it off by raising.
+        A revision rewrites only the files that hold a removed row. ``when_written`` is called before the
+        step is recorded, and calls it off by raising.
         """
-        replace, append = replace or {}, append or {}
+        replace, append, superseded = replace or {}, dict(append or {}), {}
+        revisions = run_together(self.spark, [partial(self._revised, *item) for item in (revise or {}).items()])
+        for name, (rows, files) in zip(revise or {}, revisions):
+            append[name], superseded[name] = rows, files
+
         version = self.version + 1
         attempt = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
         tables, writes = dict(self._tables), []
-        for name, rows in {**replace, **append}.items():
-            earlier = tables[name]["folders"] if name in append and name in tables else []
-            tables[name] = {"folders": [*earlier, f"{name}/{attempt}"], "schema": rows.schema.jsonValue()}
-            writes.append(partial(rows.write.parquet, f"{self.root.uri}/{name}/{attempt}"))
-        run_together(self.spark, writes)
-        when_written()
+        with ExitStack() as claims:
+            for name, rows in {**replace, **append}.items():
+                earlier = tables.get(name, {}) if name in append else {}
+                tables[name] = {
+                    "folders": [*earlier.get("folders", []), f"{name}/{attempt}"],
+                    "superseded": earlier.get("superseded", []) + superseded.get(name, []),
+                    "schema": rows.schema.jsonValue(),
+                }
+                folder = self.root / f"{name}/{attempt}"
+                claims.enter_context(folder.claimed())
+                writes.append(partial(rows.write.parquet, folder.uri, mode="append"))
+            run_together(self.spark, writes)
+            when_written()
         record = {"version": version, "notes": self.notes | dict(notes or {}), "tables": tables}
         (self._records / f"{version:09d}.json").create(json.dumps(record))
         self.version, self.notes, self._tables = version, record["notes"], tables
@@ -101,3 +128,11 @@ class Store:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Commit one table and read it back."""
         return self.commit({name: rows}).read(name)
+
+    def _revised(self, name: str, revision: Revision) -> tuple[DataFrame, list[str]]:
+        """The rows to write for a revision, and the names of the files that they supersede."""
+        table, removed = self.read(name), revision.removed.select(revision.key).distinct()
+        touched = table.select(revision.key, _FILE).join(removed, revision.key, "left_semi").select("file_name")
+        files = sorted(row.file_name for row in touched.distinct().collect())
+        staying = table.where(F.col(_FILE).isin(files)).join(removed, revision.key, "left_anti")
+        return staying.unionByName(revision.added).select(table.columns), files

@@ -14,25 +14,30 @@ import tarfile
 import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 from xml.parsers.expat import ExpatError
 
+import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from lotline.functions.columns import text_map
 from lotline.kernels.batches import flat_map_rows
+from lotline.kernels.contraction import bounded_tables
 from lotline.operators.skew import broadcast_if_small
 from lotline.paths import SharedPath, task_file_system
-from lotline.runtime import checkpoint, task_count
+from lotline.runtime import checkpoint, checkpoint_counting, task_count
 from lotline.sources.formats.chunks import BLOB_TYPE, CHUNK_TYPE, Blob, Chunk, Decoded, IncompleteLayerError
 
 CHUNK_BYTES = 8 << 20
 
-OK, CORRUPT, INCOMPLETE, SKIPPED = "ok", "corrupt", "incomplete", "skipped"
+OK, CORRUPT, INCOMPLETE, UNSUPPORTED, SKIPPED = "ok", "corrupt", "incomplete", "unsupported", "skipped"
 
 # File name suffixes and the formats they stand for.
 FORMATS = {
@@ -74,13 +79,15 @@ CONTENT_ERRORS = (
 
 _CHUNK_ID = "file_path string, member string, format string, status string, reason string, chunk_no int"
 _SUMMARY = f"{_CHUNK_ID}, srid int, prj string, fields array<string>, slots bigint, features bigint"
+_ROWS_PER_BATCH = 4096
 
 
 class Reader(NamedTuple):
-    """The two halves of reading one format."""
+    """The two halves of reading one format. If ``split`` can guess a cut wrong, ``split_again`` is a slower, sure way."""
 
     split: Callable[[Blob, Mapping[str, Blob], int], Iterator[Chunk]]
     decode: Callable[[Chunk], Decoded]
+    split_again: Callable[[Blob, Mapping[str, Blob], int], Iterator[Chunk]] | None = None
 
 
 @dataclass(frozen=True)
@@ -111,6 +118,10 @@ class Scan:
         """The chunks of the readable files, with their ``fields`` and number of ``features``."""
         return self._chunks.where(F.col("chunk_no").isNotNull()).join(self.problems, "file_path", "left_anti")
 
+    def rejecting(self, problems: DataFrame) -> "Scan":
+        """This scan with further files set aside, each given by ``file_path``, ``status`` and ``reason``."""
+        return replace(self, _chunks=self._chunks.unionByName(checkpoint(problems), allowMissingColumns=True))
+
     def records(self, *layer_facts: str) -> DataFrame:
         """The records with ``file_path``, ``member`` ('' outside archives), ``record_no`` from 1 and ``srid``.
 
@@ -157,7 +168,12 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
     path = SharedPath(spark, source)
     if not path.exists():
         raise FileNotFoundError(f"the source {path.uri} does not exist")
-    root, only = path.uri.rsplit("/", 1) if path.is_file() else (path.uri, None)
+    schema, root = f"file_path string, content {BLOB_TYPE}", path.uri
+    if path.is_file():
+        root, name = path.uri.rsplit("/", 1)
+        sidecars = [name.removesuffix(".shp") + suffix for suffix, kind in FORMATS.items() if kind == "sidecar"]
+        found = {one: file for one in (name, *sidecars) if (file := SharedPath(spark, f"{root}/{one}")).is_file()}
+        return spark.createDataFrame([(one, (file.uri, 0, file.size(), None)) for one, file in found.items()], schema)
 
     def entries(row: dict, recursive: bool) -> Iterator[dict]:
         if row["content"]:
@@ -172,12 +188,8 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
             elif not recursive:
                 yield {"file_path": name}
 
-    schema = f"file_path string, content {BLOB_TYPE}"
     start = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", f"CAST(NULL AS {BLOB_TYPE}) AS content")
     top = flat_map_rows(start, lambda row: entries(row, recursive=False), schema)
-    if only:
-        sidecars = [only.removesuffix(".shp") + suffix for suffix, kind in FORMATS.items() if kind == "sidecar"]
-        return checkpoint(top.where(F.col("file_path").isin(only, *sidecars)))
     spread = top.repartition(spark.sparkContext.defaultParallelism, "file_path")
     return checkpoint(flat_map_rows(spread, lambda row: entries(row, recursive=True), schema))
 
@@ -188,18 +200,35 @@ def scan_files(
     record_schema: Mapping[str, str],
     encoding: str = "utf-8",
     chunk_bytes: int = CHUNK_BYTES,
+    keep_records: bool = True,
 ) -> Scan:
     """Cut each source into chunks, shuffle the chunks over the cluster, and decode them there.
 
     ``sources`` has ``file_path``, ``member``, ``format``, ``content`` and optionally a map of
     ``sidecars``. A row without content only passes its ``status`` and ``reason`` on to the report.
-    ``encoding`` applies where a layer names none.
+    ``encoding`` applies where a layer names none. Without ``keep_records``, records are only counted.
     """
-    chunks = flat_map_rows(sources, partial(_split, readers, chunk_bytes), f"{_CHUNK_ID}, chunk {CHUNK_TYPE}", _size)
-    chunks = chunks.repartition(task_count(sources.sparkSession), "file_path", "member", "chunk_no")
     record = ", ".join(f"{name} {kind}" for name, kind in record_schema.items())
-    rows = checkpoint(flat_map_rows(chunks, partial(_decode, readers, encoding), f"{_SUMMARY}, slot int, {record}"))
-    return Scan(rows, checkpoint(rows.where("slot IS NULL").drop("slot", *record_schema)), list(record_schema))
+    second_ways = {name: Reader(one.split_again, one.decode) for name, one in readers.items() if one.split_again}
+    badly_cut = f"status IS NOT NULL AND chunk_no IS NOT NULL AND format IN ({', '.join(map(repr, ['', *second_ways]))})"
+
+    def read(some: DataFrame, ways: Mapping[str, Reader]) -> tuple[DataFrame, DataFrame, int]:
+        chunks = flat_map_rows(some, partial(_split, ways, chunk_bytes), f"{_CHUNK_ID}, chunk {CHUNK_TYPE}", _size)
+        chunks = chunks.repartition(task_count(sources.sparkSession), "file_path", "member", "chunk_no")
+        rows = _decode_chunks(chunks, ways, encoding, record, keep_records)
+        rows = checkpoint(rows) if keep_records else rows
+        summaries = rows.where("slot IS NULL").drop("slot", *record_schema)
+        # Only a file that was cut at all can have been cut badly.
+        was_cut = F.max("chunk_no").over(Window.partitionBy("file_path")) > 0 if second_ways else F.lit(False)
+        summaries, retries = checkpoint_counting(summaries.withColumn("retry", was_cut & F.expr(badly_cut)), "retry")
+        return rows if keep_records else rows.limit(0), summaries, retries
+
+    rows, summaries, retries = read(sources, readers)
+    if retries:
+        failed = broadcast_if_small(summaries.where("retry").select("file_path").distinct())
+        again = read(sources.join(failed, "file_path", "left_semi"), second_ways)
+        rows, summaries = (a.join(failed, "file_path", "left_anti").unionByName(b) for a, b in zip((rows, summaries), again))
+    return Scan(rows, summaries.drop("retry"), list(record_schema))
 
 
 def failure(error: Exception, member: str = "") -> dict:
@@ -226,18 +255,37 @@ def _size(row: dict) -> int:
     return sum(len(part.data or b"") for part in row["chunk"].parts) if "chunk" in row else 0
 
 
-def _decode(readers: Mapping[str, Reader], encoding: str, row: dict) -> Iterator[dict]:
-    """The records of a chunk, each with its ``slot``, and then one row without a slot that sums the chunk up."""
-    chunk = row.pop("chunk")
-    if chunk is None:
-        yield row
-        return
-    chunk |= {"parts": [Blob(**part) for part in chunk["parts"]], "encoding": chunk["encoding"] or encoding}
-    try:
-        records, fields = readers[row["format"]].decode(Chunk(**chunk))
-    except CONTENT_ERRORS as error:
-        yield row | failure(error, row["member"])
-        return
-    yield from (row | record | {"slot": slot} for slot, record in enumerate(records) if record)
-    counts = {"slots": len(records), "features": sum(map(bool, records))}
-    yield row | counts | {"srid": chunk["srid"], "prj": chunk["prj"], "fields": fields}
+def _decode_chunks(
+    chunks: DataFrame, readers: Mapping[str, Reader], encoding: str, record: str, keep_records: bool
+) -> DataFrame:
+    """The records of each chunk, each with its ``slot``, and one row without a slot that sums the chunk up."""
+    schema = DataType.fromDDL(f"{_SUMMARY}, slot int, {record}")
+    row_type, summary_type, record_type = (to_arrow_type(one) for one in (schema, *map(DataType.fromDDL, (_SUMMARY, record))))
+
+    def decode(row: dict) -> tuple[dict, pa.RecordBatch | None]:
+        if (chunk := row.pop("chunk")) is None:
+            return row, None
+        chunk |= {"parts": [Blob(**part) for part in chunk["parts"]], "encoding": chunk["encoding"] or encoding}
+        try:
+            decoded = readers[row["format"]].decode(Chunk(**chunk))
+        except CONTENT_ERRORS as error:
+            return row | failure(error, row["member"]), None
+        rows, slots = decoded.rows, decoded.live
+        facts = {"srid": chunk["srid"], "prj": chunk["prj"], "fields": decoded.fields}
+        summary = row | facts | {"slots": len(rows), "features": len(slots)}
+        if not keep_records:
+            return summary, None
+        records = pa.array(rows, record_type) if isinstance(rows, list) else rows.take(slots).cast(record_type)
+        origin = pa.array([row], summary_type).take(np.zeros_like(slots))
+        return summary, pa.record_batch([*origin.flatten(), slots, *records.flatten()], schema=pa.schema(row_type))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            summaries = []
+            for summary, records in map(decode, batch.to_pylist()):
+                summaries.append(summary)
+                if records is not None:
+                    yield records
+            yield pa.RecordBatch.from_struct_array(pa.array(summaries, row_type))
+
+    return chunks.mapInArrow(lambda batches: bounded_tables(run(batches), _ROWS_PER_BATCH), schema)

@@ -10,12 +10,12 @@ from typing import BinaryIO
 from lotline.sources.formats.chunks import Blob
 
 
-def archive_members(file_path: str, archive: Blob) -> Iterator[tuple[str, bytes]]:
-    """The name and content of each file in an archive, one at a time. A repeated name means its last entry."""
+def archive_members(file_path: str, archive: Blob) -> Iterator[tuple[str, BinaryIO]]:
+    """The name of each file in an archive, and a stream to read before the next. A repeated name means its last entry."""
     with archive.open() as stream:
         if file_path.endswith(".zip"):
             with zipfile.ZipFile(stream) as members:
-                yield from ((name, members.read(name)) for name in dict.fromkeys(members.namelist()))
+                yield from ((name, members.open(name)) for name in dict.fromkeys(members.namelist()))
         elif file_path.endswith(".tar"):
             yield from _tar_members(stream, archive.size)
         elif not archive.size:
@@ -23,17 +23,17 @@ def archive_members(file_path: str, archive: Blob) -> Iterator[tuple[str, bytes]
         elif file_path.endswith((".tgz", ".tar.gz")):
             yield from _tar_members(gzip.GzipFile(fileobj=stream, mode="rb"))
         else:
-            yield file_path.rpartition("/")[2].removesuffix(".gz"), gzip.GzipFile(fileobj=stream, mode="rb").read()
+            yield file_path.rpartition("/")[2].removesuffix(".gz"), gzip.GzipFile(fileobj=stream, mode="rb")
 
 
-def _tar_members(stream: BinaryIO, size: float = math.inf) -> Iterator[tuple[str, bytes]]:
+def _tar_members(stream: BinaryIO, size: float = math.inf) -> Iterator[tuple[str, BinaryIO]]:
     with tarfile.open(fileobj=stream, mode="r:") as members:
         entries = {}
         for entry in members:
             if members.offset > size:
                 raise ValueError("the archive is shorter than its headers say")
             entries[entry.name] = entry
-        yield from ((name, members.extractfile(entry).read()) for name, entry in entries.items() if entry.isfile())
+        yield from ((name, members.extractfile(entry)) for name, entry in entries.items() if entry.isfile())
         # The tar module takes a cut between two entries for the end, so look for the end marker.
         stream.seek(members.offset)
         if not stream.read().startswith(bytes(tarfile.BLOCKSIZE)):

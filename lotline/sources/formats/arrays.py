@@ -1,0 +1,29 @@
+"""Building nested Arrow columns from flat NumPy arrays."""
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray, step: int = 1) -> np.ndarray:
+    """For each start, that many numbers from it at the given step, laid end to end."""
+    earlier = np.cumsum(counts) - counts
+    return np.repeat(starts - step * earlier, counts) + step * np.arange(counts.sum())
+
+
+def values_at(data: bytes, places: np.ndarray, kind: str) -> np.ndarray:
+    """The values of one NumPy type that begin at some byte positions, aligned or not."""
+    if len(places) and places.min() < 0:
+        raise ValueError("an offset is negative")
+    return np.ndarray(max(len(data) - np.dtype(kind).itemsize + 1, 0), kind, data, strides=(1,))[places]
+
+
+def lists(sizes: np.ndarray | Sequence[int], items: pa.Array) -> pa.ListArray:
+    """Consecutive items as lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), items)
+
+
+def structs(absent: np.ndarray | None = None, **fields) -> pa.StructArray:
+    """Columns as one struct column, null where ``absent``."""
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=None if absent is None else pa.array(absent))

@@ -3,6 +3,9 @@
 import io
 from typing import BinaryIO, NamedTuple
 
+import numpy as np
+import pyarrow as pa
+
 from lotline.paths import task_file_system
 
 BLOB_TYPE = "struct<uri:string,start:bigint,size:bigint,data:binary>"
@@ -65,7 +68,18 @@ class Chunk(NamedTuple):
 
 
 class Decoded(NamedTuple):
-    """The records of a chunk in file order, with None for deleted ones, and the field names seen."""
+    """The ``rows`` of a chunk in file order, as columns or dictionaries, its field names, and which rows are deleted."""
 
-    records: list[dict | None]
+    rows: pa.StructArray | list[dict]
     fields: tuple[str, ...] = ()
+    deleted: np.ndarray | None = None
+
+    @property
+    def live(self) -> np.ndarray:
+        """The positions of the rows that are not deleted."""
+        return np.arange(len(self.rows)) if self.deleted is None else np.flatnonzero(~self.deleted)
+
+    @property
+    def records(self) -> list[dict]:
+        """The rows that are not deleted, as dictionaries."""
+        return self.rows if isinstance(self.rows, list) else self.rows.take(self.live).to_pylist()

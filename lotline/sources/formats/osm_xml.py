@@ -8,18 +8,23 @@ from lotline.sources.formats.chunks import Blob, Chunk, Decoded
 
 _ELEMENT_START = re.compile(rb"<(?:node|way|relation)\s")
 _SEARCH_BYTES = 1 << 16
-_LONGEST_START = len("<relation ")
+_LONGEST_MATCH = len("<relation ")
 
+# How comments, character data and processing instructions begin and end. Anything may stand in them.
+_OPAQUE_ENDS = {b"<!--": re.compile(rb"-->"), b"<![CDATA[": re.compile(rb"]]>"), b"<?": re.compile(rb"\?>")}
+_OPAQUE_START = re.compile(b"|".join(map(re.escape, _OPAQUE_ENDS)))
 
-def split_osm_xml(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int) -> Iterator[Chunk]:
+
+def split_osm_xml(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int, careful: bool = False) -> Iterator[Chunk]:
     """Cut a document where elements start, and wrap each part as a document of its own.
 
     Attribute values cannot hold a raw '<', so only the bytes near each cut have to be read. A cut
-    that falls inside a comment leaves parts that do not parse, and the file is then reported.
+    that falls inside a comment leaves a part that does not parse. Such a file must be cut again in the
+    ``careful`` way, which looks through all of it for comments.
     """
-    first = _next_element(file, 0) if file.size > chunk_bytes else file.size
+    first = _next_element(file, 0, 0) if file.size > chunk_bytes else file.size
     start = first
-    while (end := _next_element(file, start + chunk_bytes)) < file.size:
+    while (end := _next_element(file, start + chunk_bytes, start if careful else file.size)) < file.size:
         yield Chunk([file.slice(0, first), file.slice(start, end - start), Blob.of(b"</osm>")])
         start = end
     yield Chunk([file.slice(0, first), file.slice(start, file.size - start)])
@@ -65,9 +70,20 @@ def _identifier(text: str) -> int:
     return number
 
 
-def _next_element(file: Blob, offset: int) -> int:
-    """Where the first element at or after ``offset`` starts; the file's size if there is none."""
-    for start in range(offset, file.size, _SEARCH_BYTES):
-        if found := _ELEMENT_START.search(file.peek(start, _SEARCH_BYTES + _LONGEST_START)):
-            return start + found.start()
-    return file.size
+def _next_element(file: Blob, offset: int, clear_until: int) -> int:
+    """Where the first element at or after ``offset`` starts, minding the comments that begin from ``clear_until``."""
+    while True:
+        element, _ = _find(file, _ELEMENT_START, offset, file.size)
+        opening, marker = _find(file, _OPAQUE_START, clear_until, element)
+        if opening >= element:
+            return element
+        clear_until, _ = _find(file, _OPAQUE_ENDS[marker], opening + len(marker), file.size)
+        offset = max(offset, clear_until)
+
+
+def _find(file: Blob, pattern: re.Pattern, start: int, stop: int) -> tuple[int, bytes]:
+    """The place and text of the first match from ``start``. If there is none before ``stop``, the place is not less."""
+    for at in range(start, stop, _SEARCH_BYTES):
+        if found := pattern.search(file.peek(at, _SEARCH_BYTES + _LONGEST_MATCH)):
+            return at + found.start(), found[0]
+    return file.size, b""

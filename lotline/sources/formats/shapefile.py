@@ -1,14 +1,16 @@
 """Shapefiles, after the ESRI Shapefile Technical Description (1998) and the dBASE III table format."""
 
 import codecs
-import math
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
+from lotline.functions.projection import EPSG_SYSTEMS
+from lotline.sources.formats.arrays import lists, ranges, structs, values_at
 from lotline.sources.formats.chunks import Blob, Chunk, Decoded, IncompleteLayerError
 
 _FILE_CODE = 9994
@@ -17,7 +19,9 @@ _INDEX_ENTRY_BYTES = 8
 _NULL, _POINT, _LINE, _POLYGON, _MULTIPOINT = 0, 1, 3, 5, 8
 
 # Shape types with Z are numbered 10 higher and those with M 20 higher. Both begin like the plain ones.
-_PLAIN_TYPES = {plain + extra: plain for plain in (_POINT, _LINE, _POLYGON, _MULTIPOINT) for extra in (0, 10, 20)}
+_KNOWN_TYPES = [_NULL, *[plain + extra for plain in (_POINT, _LINE, _POLYGON, _MULTIPOINT) for extra in (0, 10, 20)]]
+_PIECE_KINDS = {_POINT: "Point", _LINE: "LineString", _POLYGON: "Polygon", _MULTIPOINT: "Point"}
+_VERTEX_BYTES = 16
 
 
 def split_shapefile(shp: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int) -> Iterator[Chunk]:
@@ -30,37 +34,34 @@ def split_shapefile(shp: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int) -
     if shx.size != _HEADER_BYTES + count * _INDEX_ENTRY_BYTES:
         raise ValueError("the .shx and the .dbf disagree on the number of records")
     prj = sidecars["prj"].read().decode(errors="replace").strip() if "prj" in sidecars else ""
-    encoding = _encoding(sidecars["cpg"].read()) if "cpg" in sidecars else None
+    srid = _srid(prj)
+    encoding = code_page(sidecars["cpg"].read()) if "cpg" in sidecars else None
 
     step = max(count * chunk_bytes // (shp.size + dbf.size), 1)
     for first in range(0, max(count, 1), step):
         records = min(step, count - first)
         index = shx.slice(_HEADER_BYTES + first * _INDEX_ENTRY_BYTES, records * _INDEX_ENTRY_BYTES)
         starts, ends = _record_ranges(index)
-        start, end = min(starts, default=0), max(ends, default=0)
+        start, end = (starts.min(), ends.max()) if records else (0, 0)
         rows = dbf.slice(header_bytes + first * row_bytes, records * row_bytes)
         parts = [index, shp.slice(start, end - start), dbf.slice(0, header_bytes), rows]
-        yield Chunk(parts, _srid(prj), encoding, prj or None)
+        yield Chunk(parts, srid, encoding, None if srid in EPSG_SYSTEMS else prj or None)
 
 
 def decode_shapefile(chunk: Chunk) -> Decoded:
-    """The features of one chunk. Values lose their padding of plain spaces; Z and M are dropped."""
+    """The features of one chunk, column by column. Values lose their padding of plain spaces; Z and M are dropped."""
     index, shapes, header, rows = chunk.parts[0], *(part.read() for part in chunk.parts[1:])
-    (row_bytes,) = struct.unpack_from("<H", header, 10)
     fields = _fields(header, chunk.encoding)
     starts, ends = _record_ranges(index)
-    origin, records = min(starts, default=0), []
-    for number, (start, end) in enumerate(zip(starts, ends)):
-        row = rows[number * row_bytes : (number + 1) * row_bytes]
-        if row.startswith(b"*"):
-            records.append(None)
-            continue
-        attrs = [
-            (name, row[span].rstrip(b" \0").lstrip(b" ").decode(chunk.encoding, "replace"))
-            for name, span in fields.items()
-        ]
-        records.append({"attrs": attrs, "geom": _geometry(shapes[start - origin : end - origin], chunk.srid)})
-    return Decoded(records, tuple(fields))
+    table = np.frombuffer(rows, np.uint8).reshape(len(starts), struct.unpack_from("<H", header, 10)[0])
+    deleted = table[:, 0] == ord("*")
+
+    row, field = np.divmod(np.arange(len(table) * len(fields)), max(len(fields), 1))
+    columns = pa.chunked_array([_texts(table[:, span], chunk.encoding) for span in fields.values()], pa.string())
+    pairs = structs(k=pa.array(fields, pa.string()).take(field), v=columns.combine_chunks().take(field * len(table) + row))
+    origin = starts.min(initial=1 << 62)
+    geom = _geometries(shapes, starts - origin, ends - origin, deleted, chunk.srid)
+    return Decoded(structs(attrs=lists(np.full(len(table), len(fields)), pairs), geom=geom), tuple(fields), deleted)
 
 
 def _declared_content(file: Blob) -> Blob:
@@ -70,10 +71,10 @@ def _declared_content(file: Blob) -> Blob:
     return file.slice(0, 2 * words)
 
 
-def _record_ranges(index: Blob) -> tuple[list[int], list[int]]:
+def _record_ranges(index: Blob) -> tuple[np.ndarray, np.ndarray]:
     """Where the content of each record starts and ends. The index counts in 16-bit words."""
     offsets, sizes = np.frombuffer(index.read(), ">i4").astype(np.int64).reshape(-1, 2).T * 2
-    return (offsets + 8).tolist(), (offsets + 8 + sizes).tolist()
+    return offsets + 8, offsets + 8 + sizes
 
 
 def _srid(prj: str) -> int | None:
@@ -81,8 +82,8 @@ def _srid(prj: str) -> int | None:
     return int(codes[-1]) if codes else None
 
 
-def _encoding(cpg: bytes) -> str | None:
-    """A .cpg holds a codec name or a bare code page number."""
+def code_page(cpg: bytes) -> str | None:
+    """The codec that a .cpg names, by name or as a bare number."""
     name = cpg.decode("utf-8-sig").strip().removeprefix("ANSI ")
     if name.isdigit():
         name = f"iso8859-{name[4:]}" if name.startswith("8859") else f"cp{name}"
@@ -101,38 +102,57 @@ def _fields(header: bytes, encoding: str) -> dict[str, slice]:
     return fields
 
 
-def _geometry(record: bytes, srid: int | None) -> tuple | None:
-    (shape_type,) = struct.unpack_from("<i", record)
-    if shape_type == _NULL:
-        return None
-    if shape_type not in _PLAIN_TYPES:
-        raise ValueError(f"shape type {shape_type} is not supported")
-    shape_type = _PLAIN_TYPES[shape_type]
-    if shape_type == _POINT:
-        return "Point", srid, [("Point", [_points(record, 4, 1)])]
-    if shape_type == _MULTIPOINT:
-        (point_count,) = struct.unpack_from("<i", record, 36)
-        return "MultiPoint", srid, [("Point", [[p]]) for p in _points(record, 40, point_count)]
-
-    part_count, point_count = struct.unpack_from("<2i", record, 36)
-    points = _points(record, 44 + 4 * part_count, point_count)
-    bounds = [*struct.unpack_from(f"<{part_count}i", record, 44), point_count]
-    kind, pieces = "LineString" if shape_type == _LINE else "Polygon", []
-    for ring in (points[start:end] for start, end in pairwise(bounds) if start < end):
-        if shape_type == _LINE or not pieces or _is_clockwise(ring):
-            pieces.append((kind, [ring]))
-        else:
-            pieces[-1][1].append(ring)
-    return f"Multi{kind}" if len(pieces) > 1 else kind, srid, pieces
-
-
-def _points(record: bytes, offset: int, count: int) -> list[tuple[float, float]]:
-    values = struct.unpack_from(f"<{2 * count}d", record, offset)
-    if not all(map(math.isfinite, values)):
+def _texts(cells: np.ndarray, encoding: str) -> pa.Array:
+    """One field of all rows. Only the values that are not plain ASCII are decoded one by one."""
+    is_plain = (cells < 0x80).all(axis=1)
+    offsets = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
+    texts = pa.StringArray.from_buffers(len(cells), pa.py_buffer(offsets), pa.py_buffer(cells * is_plain[:, None]))
+    if not is_plain.all():
+        others = pa.array([cell.tobytes().decode(encoding, "replace") for cell in cells[~is_plain]])
+        texts = pc.replace_with_mask(texts, ~is_plain, others)
+    return pc.ascii_ltrim(pc.ascii_rtrim(texts, " \0"), " ")
+
+
+def _geometries(data: bytes, starts: np.ndarray, ends: np.ndarray, deleted: np.ndarray, srid: int | None) -> pa.Array:
+    def integers(wanted: np.ndarray, offset: int) -> np.ndarray:
+        found = np.zeros(len(starts), np.int64)
+        found[wanted] = values_at(data, starts[wanted] + offset, "<u4")
+        return found
+
+    types = integers(~deleted, 0)
+    if unknown := set(types.tolist()) - set(_KNOWN_TYPES):
+        raise ValueError(f"shape type {min(unknown)} is not supported")
+    types %= 10
+    has_parts = (types == _LINE) | (types == _POLYGON)
+    parts, vertices = integers(has_parts, 36), integers(has_parts, 40) + integers(types == _MULTIPOINT, 36) + (types == _POINT)
+    first_vertex = starts + np.select([has_parts, types == _MULTIPOINT], [44 + 4 * parts, 40], 4)
+    if (first_vertex + _VERTEX_BYTES * vertices > ends)[~deleted].any():
+        raise ValueError("a shape is longer than its record")
+
+    # A part is a ring, and so is each vertex of a shape without parts. Parts without vertices are dropped.
+    rings = np.where(has_parts, parts, vertices)
+    record, low = np.repeat(np.arange(len(starts)), rings), ranges(np.zeros_like(starts), rings)
+    low[has_parts[record]] = values_at(data, ranges(starts + 44, parts, 4), "<u4")
+    high = np.minimum(np.where(np.diff(record, append=-1) == 0, np.roll(low, -1), vertices[record]), vertices[record])
+    record, low, sizes = (column[low < high] for column in (record, low, high - low))
+    places = ranges(first_vertex[record] + _VERTEX_BYTES * low, sizes, _VERTEX_BYTES)
+    x, y = values_at(data, places, "<f8"), values_at(data, places + 8, "<f8")
+    if not (np.isfinite(x).all() and np.isfinite(y).all()):
         raise ValueError("a coordinate is not a finite number")
-    return list(zip(values[::2], values[1::2]))
-
 
-def _is_clockwise(ring: list[tuple[float, float]]) -> bool:
-    x0 = ring[0][0]
-    return math.fsum((a[0] - x0 + (b[0] - x0)) * (b[1] - a[1]) for a, b in pairwise(ring)) < 0
+    opens = np.flatnonzero((types[record] != _POLYGON) | (np.diff(record, prepend=-1) != 0) | _are_clockwise(x, y, sizes))
+    counts = np.bincount(record[opens], minlength=len(starts))
+    names = pa.array([prefix + _PIECE_KINDS.get(number, "") for prefix in ("", "Multi") for number in range(10)])
+    piece_rings = lists(np.diff(opens, append=len(record)), lists(sizes, structs(x=x, y=y)))
+    return structs(
+        absent=types == _NULL,
+        kind=names.take(types + 10 * ((counts > 1) | (types == _MULTIPOINT))),
+        srid=pa.repeat(pa.scalar(srid, pa.int32()), len(starts)),
+        pieces=lists(counts, structs(kind=names.take(types[record[opens]]), rings=piece_rings)),
+    )
+
+
+def _are_clockwise(x: np.ndarray, y: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    ring = np.repeat(np.arange(len(sizes)), sizes)
+    x = x - x[np.cumsum(sizes) - sizes][ring]
+    return np.bincount(ring[1:], (x[1:] + x[:-1]) * np.diff(y) * (np.diff(ring) == 0), len(sizes)) < 0

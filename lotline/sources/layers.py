@@ -1,19 +1,27 @@
-"""Vector layers from delivered files: shapefiles, GeoJSON and point CSV, loose or in archives."""
+"""Vector layers from delivered files: shapefiles, GeoJSON and point CSV, loose or in archives, and Parquet tables."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
+from itertools import chain
+from typing import BinaryIO
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.geometry import GEOMETRY_TYPE
-from lotline.functions.text import PAIRS_TYPE
-from lotline.kernels.batches import flat_map_rows
+from lotline.functions.projection import system_problem
+from lotline.functions.text import PAIRS_TYPE, columns_to_pairs
+from lotline.kernels.batches import flat_map_rows, value_function
 from lotline.operators.numbering import number_rows
+from lotline.paths import SharedPath, atomic_output
+from lotline.runtime import scratch_folder
 from lotline.sources.files import (
     CHUNK_BYTES,
     CONTENT_ERRORS,
     FORMATS,
     INCOMPLETE,
+    UNSUPPORTED,
     Reader,
     Scan,
     failure,
@@ -26,11 +34,13 @@ from lotline.sources.formats.archives import archive_members
 from lotline.sources.formats.chunks import BLOB_TYPE, Blob
 from lotline.sources.formats.shapefile import decode_shapefile, split_shapefile
 from lotline.sources.formats.text import decode_csv, decode_geojson, split_csv, split_geojson
-from lotline.sources.tables import ADDRESS_ATTRIBUTES
+from lotline.sources.tables import ADDRESS_ATTRIBUTES, read_parquet
 
 TEXT_FORMATS = ["geojson", "csv"]
 SHAPEFILE_FORMATS = ["shapefile", "sidecar"]
 ARCHIVE_FORMATS = ["zip", "tar", "gzip"]
+LAYER_FORMATS = [*TEXT_FORMATS, "shapefile", *ARCHIVE_FORMATS]
+PARQUET_SUFFIX = ".parquet"
 
 _READERS = {
     "shapefile": Reader(split_shapefile, decode_shapefile),
@@ -40,16 +50,42 @@ _READERS = {
 _LAYER_SUFFIXES = tuple(suffix for suffix, kind in FORMATS.items() if kind in TEXT_FORMATS + SHAPEFILE_FORMATS)
 
 
-def scan_layers(files: DataFrame, encoding: str = "utf-8", chunk_bytes: int = CHUNK_BYTES) -> Scan:
-    """Read every layer in a file table. Records have ``attrs`` and ``geom``; other files are ignored."""
+def scan_layers(
+    files: DataFrame, encoding: str = "utf-8", chunk_bytes: int = CHUNK_BYTES, keep_records: bool = True
+) -> Scan:
+    """Read every layer in a file table. Records have ``attrs`` and ``geom``; other files are ignored.
+
+    An archive member that is larger than a chunk is streamed to shared scratch space, and then read
+    in ranges like a loose file.
+    """
+    spark = files.sparkSession
     files = files.withColumn("format", file_format(F.col("file_path")))
     archives = files.where(F.col("format").isin(ARCHIVE_FORMATS))
     schema = f"file_path string, member string, content {BLOB_TYPE}, status string, reason string"
-    members = flat_map_rows(archives, _unpack, schema, lambda row: row["content"].size if "content" in row else 0)
+    unpack = partial(_unpack, SharedPath(spark, scratch_folder(spark, "unpacked")).uri, chunk_bytes)
+    members = flat_map_rows(archives, unpack, schema, lambda row: row["content"].size if "content" in row else 0)
     members = members.withColumn("format", file_format(F.col("member")))
     loose = files.where(F.col("format").isin(TEXT_FORMATS + SHAPEFILE_FORMATS)).withColumn("member", F.lit(""))
     sources = _with_sidecars(members.unionByName(loose, allowMissingColumns=True))
-    return scan_files(sources, _READERS, {"attrs": PAIRS_TYPE, "geom": GEOMETRY_TYPE}, encoding, chunk_bytes)
+    record = {"attrs": PAIRS_TYPE, "geom": GEOMETRY_TYPE}
+    return scan_files(sources, _READERS, record, encoding, chunk_bytes, keep_records)
+
+
+def read_parquet_layer(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet table with one geometry column as the features of a layer. Every other column is an attribute.
+
+    Rows of a table have no order. Features are numbered by a hash of their content, repeats included.
+    """
+    table = read_parquet(spark, location)
+    shapes = [name for name, kind in table.dtypes if kind == GEOMETRY_TYPE]
+    if len(shapes) != 1:
+        raise ValueError(f"{location} must have one geometry column, but has {len(shapes)}")
+    features = table.select(
+        F.lit(location.rstrip("/").rpartition("/")[2].removesuffix(PARQUET_SUFFIX)).alias("layer"),
+        columns_to_pairs(table.drop(*shapes).columns).alias("attrs"),
+        F.col(f"`{shapes[0]}`").alias("geom"),
+    )
+    return number_rows(features, [F.xxhash64("attrs", "geom")], "feature_id").rows
 
 
 def of_formats(files: DataFrame, formats: list[str]) -> DataFrame:
@@ -67,14 +103,24 @@ def layer_name() -> Column:
     return without_suffix(file_name(F.coalesce(F.nullif("member", F.lit("")), "file_path")))
 
 
-def missing_fields(scan: Scan, name: str, fields: list[str]) -> DataFrame:
-    """A report on the readable files called ``name`` that lack some of the fields, in any letter case."""
-    missing = F.array_except(F.lit(fields), F.transform("fields", lambda field: F.lower(field)))
+def missing_fields(chunks: DataFrame, fields: Sequence[str], any_case: bool = True) -> DataFrame:
+    """A report on the files of some ``Scan.chunks`` that lack some of the fields."""
+    present = F.transform("fields", lambda field: F.lower(field)) if any_case else F.col("fields")
+    missing = F.array_except(F.lit(list(fields)).cast("array<string>"), present)
     reason = F.concat(F.lit("the layer lacks the field(s) "), F.array_join(missing, ", "))
-    faulty = scan.chunks.where((file_name("file_path") == name) & (F.size(missing) > 0))
+    # Only a shapefile declares its fields when it has no feature.
+    faulty = chunks.where("format = 'shapefile' OR features > 0").where(F.size(missing) > 0)
     return faulty.select("file_path", F.lit(INCOMPLETE).alias("status"), reason.alias("reason")).distinct()
 
 
+def unusable_systems(chunks: DataFrame, expected: int | None = None) -> DataFrame:
+    """A report on the files of some ``Scan.chunks`` whose coordinate system is unsupported or not the ``expected``."""
+    judge = value_function(lambda layer: system_problem(layer["srid"], layer["prj"], expected), "string")
+    declared = chunks.select("file_path", "srid", "prj").distinct()
+    report = declared.select("file_path", F.lit(UNSUPPORTED).alias("status"), judge(F.struct("srid", "prj")).alias("reason"))
+    return report.where("reason IS NOT NULL")
+
+
 def with_gid(records: DataFrame) -> DataFrame:
     """Add a row key ``gid`` that follows the order of files and of the records in them."""
     return number_rows(records, ["file_path", "member", "record_no"], "gid").rows
@@ -91,18 +137,31 @@ def typed_addresses(records: DataFrame) -> DataFrame:
     return named.selectExpr("* EXCEPT (attrs, _names, geom)", *columns, "geom")
 
 
-def _unpack(archive: dict) -> Iterator[dict]:
+def _unpack(scratch: str, chunk_bytes: int, archive: dict) -> Iterator[dict]:
     """The layer files of an archive, then one row without content that stands for the archive itself."""
     row = {"file_path": archive["file_path"], "member": ""}
     try:
-        for name, data in archive_members(archive["file_path"], Blob(**archive["content"])):
+        for name, stream in archive_members(archive["file_path"], Blob(**archive["content"])):
             if name.endswith(_LAYER_SUFFIXES):
-                yield row | {"member": name.encode("utf-8", "backslashreplace").decode(), "content": Blob.of(data)}
+                member = name.encode("utf-8", "backslashreplace").decode()
+                yield row | {"member": member, "content": _held_or_stored(stream, scratch, chunk_bytes)}
+            # Reading other members to their end checks that they are whole.
+            while stream.read(chunk_bytes):
+                pass
         yield row
     except CONTENT_ERRORS as error:
         yield row | failure(error)
 
 
+def _held_or_stored(stream: BinaryIO, scratch: str, chunk_bytes: int) -> Blob:
+    beginning = stream.read(chunk_bytes + 1)
+    if len(beginning) <= chunk_bytes:
+        return Blob.of(beginning)
+    uri = f"{scratch}/{uuid.uuid4().hex}"
+    with atomic_output(uri) as file:
+        return Blob(uri, 0, sum(map(file.write, chain([beginning], iter(partial(stream.read, chunk_bytes), b"")))), None)
+
+
 def _with_sidecars(files: DataFrame) -> DataFrame:
     """One row per layer, holding the sidecars of a shapefile by suffix."""
     name = F.when(F.col("member") == "", F.col("file_path")).otherwise(F.col("member"))

@@ -13,7 +13,7 @@ from lotline.functions import geometry as G
 from lotline.functions.projection import STATE_PLANE, WGS84, reproject_points
 from lotline.functions.rules import TagRules
 from lotline.functions.tags import KEPT, address_parts, address_verdict
-from lotline.operators.conflation import Conflation, kept_addresses, prepare_buildings
+from lotline.operators.conflation import Conflation, as_points, kept_addresses, prepare_buildings
 from lotline.operators.edits import DELETE, EDIT_ORDER, edited_rows
 from lotline.runtime import checkpoint_counting
 from lotline.sinks.store import Store
@@ -95,7 +95,7 @@ def locate_edits(
 
     def additions(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
         by_edit, count = checkpoint_counting(batch.withColumns({"address": F.col("gid"), "gid": F.col("edit_id")}))
-        places = Conflation(shapes, by_edit, existing, srid, address_count=count).places()
+        places = Conflation(shapes, as_points(by_edit, srid), existing, srid, address_count=count).places()
         return {"located": places.selectExpr("edit_id", "address AS gid", "place", "building_gid")}
 
     return append_batches(kept_addresses(edited_rows(edits)).dropDuplicates(["edit_id"]), output, additions)

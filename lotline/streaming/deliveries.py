@@ -2,16 +2,23 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lotline.functions.columns import record
 from lotline.functions.tags import expand_code
+from lotline.functions.text import PAIRS_TYPE
+from lotline.kernels.batches import value_function
+from lotline.operators.skew import lookup, pick_per_group
 from lotline.plans.load import ADDRESS_LAYER, BUILDING_LAYER, MAP
 from lotline.runtime import checkpoint, run_together
+from lotline.sinks.files import write_files
 from lotline.sinks.store import Store
 from lotline.sources.extracts import scan_extracts
-from lotline.sources.files import file_name, files_from_table, folder_name
+from lotline.sources.files import file_name, folder_name, without_suffix
+from lotline.sources.formats.chunks import BLOB_TYPE
+from lotline.sources.formats.shapefile import code_page
 from lotline.sources.layers import scan_layers
 from lotline.streaming.sinks import append_batches
 
@@ -20,16 +27,21 @@ _LAYERS = (BUILDING_LAYER, ADDRESS_LAYER)
 # File names and the input that each provides. Either form of the map will do.
 _INPUTS = {f"{layer}.{suffix}": f"{layer}.{suffix}" for layer in _LAYERS for suffix in ("shp", "shx", "dbf", "prj")}
 _INPUTS |= {"map.osm.pbf": MAP, "map.osm": MAP}
-_OPTIONAL_FILES = [f"{layer}.cpg" for layer in _LAYERS]
+_CODE_PAGES = [f"{layer}.cpg" for layer in _LAYERS]
+
+# This encoding has one character for every byte, so decoding with it loses nothing.
+_LOSSLESS = "iso-8859-1"
 
 INPUT_COUNT = len(set(_INPUTS.values()))
 
 
 def ingest_deliveries(deliveries: DataFrame, output: str) -> DataStreamWriter:
-    """Hold arriving files back in ``arrivals``, and load a folder once, in the batch that completes it.
+    """Hold arriving files back, and load a folder once, in the batch that completes it.
 
-    Its records go to ``features`` and ``map_elements``, and the outcome per file to ``loads``. Waiting
-    files lie in a stored table, not in streaming state, so their size and their wait are unlimited.
+    Its records go to ``features`` and ``map_elements``, and the outcome per file to ``loads``. Of two
+    maps that are there by then, the earlier is loaded. Waiting files lie in the output folder and are
+    listed in ``arrivals``. So their size and their wait are unlimited, and a batch opens only the files
+    of the folders that it completes. Use ``read_features`` to get attributes as text.
     """
     name = file_name("file_path")
     arrivals = deliveries.select(
@@ -37,11 +49,26 @@ def ingest_deliveries(deliveries: DataFrame, output: str) -> DataStreamWriter:
         expand_code(name, _INPUTS).alias("input"),
         "file_path",
         "delivered_at",
-        F.when(name.isin(*_INPUTS, *_OPTIONAL_FILES), F.col("file_bytes")).alias("file_bytes"),
+        F.when(name.isin(_CODE_PAGES), F.col("file_bytes")).alias("code_page"),
+        F.when(name.isin(*_INPUTS), F.col("file_bytes")).alias("data"),
     )
     return append_batches(arrivals, output, _load_completed)
 
 
+def read_features(spark: SparkSession, output: str) -> DataFrame:
+    """The loaded features with their ``attrs``.
+
+    A layer's .cpg may come long after its folder was loaded. So attributes are stored as bytes, and
+    decoded here by the code page that has come so far; as UTF-8 if none has, or it names no codec.
+    """
+    store = Store(spark, output)
+    pages = store.read("arrivals").where("code_page IS NOT NULL")
+    pages = pick_per_group(pages, ["file_path"], ["delivered_at", "code_page"])
+    pages = pages.select(F.concat(without_suffix("file_path"), F.lit(".shp")).alias("file_path"), "code_page")
+    attrs = value_function(_decoded, PAIRS_TYPE)(F.struct("raw_attrs", "code_page"))
+    return lookup(store.read("features"), pages, ["file_path"]).withColumn("attrs", attrs).drop("raw_attrs", "code_page")
+
+
 def read_districts(spark: SparkSession, output: str) -> DataFrame:
     """Every folder seen so far, with how complete it is and, once loaded, its numbers of records."""
     store = Store(spark, output)
@@ -63,23 +90,43 @@ def _progress(arrivals: DataFrame) -> DataFrame:
 
 
 def _load_completed(batch: DataFrame, store: Store) -> dict[str, DataFrame]:
-    waiting = batch = checkpoint(batch)
+    waiting = arrivals = _hold(checkpoint(batch), store)
     if "arrivals" in store:
         loaded = store.read("loads").select(folder_name("file_path").alias("folder"))
-        open_folders = batch.select("folder").distinct().join(loaded, "folder", "left_anti")
-        waiting = store.read("arrivals").unionByName(batch).join(open_folders, "folder", "left_semi")
-    completed = waiting.where(F.col("file_bytes").isNotNull()).join(
-        _progress(waiting).where("ready"), "folder", "left_semi"
-    )
-    files = checkpoint(files_from_table(completed))
+        open_folders = arrivals.select("folder").distinct().join(loaded, "folder", "left_anti")
+        waiting = store.read("arrivals").unionByName(arrivals).join(open_folders, "folder", "left_semi")
+    completed = waiting.where("held_as IS NOT NULL").join(_progress(waiting).where("ready"), "folder", "left_semi")
+    content = F.struct(F.concat(F.lit(f"{store.root.uri}/"), "held_as"), F.lit(0), "size", F.lit(None)).cast(BLOB_TYPE)
+    earliest = pick_per_group(completed, ["folder", "input"], ["delivered_at", "file_path"])
+    files = checkpoint(earliest.select("file_path", content.alias("content")))
     if "loads" in store and files.isEmpty():
-        return {"arrivals": batch}
+        return {"arrivals": arrivals}
 
-    def load(scan_kind) -> tuple[DataFrame, DataFrame]:
-        scan = scan_kind(files)
-        return scan.records(), scan.report
+    layers, maps = run_together(store.spark, [partial(scan_layers, files, _LOSSLESS), partial(scan_extracts, files)])
+    return {
+        "arrivals": arrivals,
+        "features": layers.records().withColumn("raw_attrs", F.transform("attrs", _as_bytes)).drop("attrs"),
+        "map_elements": maps.records(),
+        "loads": layers.report.union(maps.report),
+    }
 
-    (features, layer_report), (elements, map_report) = run_together(
-        store.spark, [partial(load, scan_layers), partial(load, scan_extracts)]
-    )
-    return {"arrivals": batch, "features": features, "map_elements": elements, "loads": layer_report.union(map_report)}
+
+def _hold(batch: DataFrame, store: Store) -> DataFrame:
+    """Write the inputs of a batch to the store, and give its rows with ``held_as`` and ``size`` instead of ``data``."""
+    name = F.concat(F.lit("held/"), F.sha2(F.concat_ws(" ", F.unix_micros("delivered_at"), "file_path"), 256))
+    named = batch.withColumn("held_as", F.when(F.col("data").isNotNull(), name))
+    contents = named.selectExpr("held_as AS file_path", "data").dropna().dropDuplicates(["file_path"])
+    written = write_files(contents, store.root.uri, order=[]).withColumnRenamed("file_path", "held_as")
+    return checkpoint(named.drop("data").join(written, "held_as", "left"))
+
+
+def _as_bytes(pair: Column) -> Column:
+    return record(k=F.encode(pair["k"], _LOSSLESS), v=F.encode(pair["v"], _LOSSLESS))
+
+
+def _decoded(row: dict) -> list[tuple[str, str]]:
+    try:
+        encoding = code_page(row["code_page"] or b"") or "utf-8"
+    except (LookupError, ValueError):
+        encoding = "utf-8"
+    return [(pair["k"].decode(encoding, "replace"), pair["v"].decode(encoding, "replace")) for pair in row["raw_attrs"]]

@@ -171,6 +171,17 @@ def test_centerline_export(report, data_dir):
     assert_same_rows(report, [(n, refs[0][1], refs[-1][1], len(refs), text) for n, refs, text in ways])
 
 
+@examines(conversion.convert_parquet_layers)
+def test_parquet_layers(report, data_dir):
+    expected = []
+    for name in conversion.PARQUET_LAYERS:
+        rows = table_rows(data_dir, name)
+        features = [(0, row.pop("geom"), {k: "" if v is None else str(v).strip() for k, v in row.items()}) for row in rows]
+        expected += [(name, tags_text(tags), *element) for *element, tags in GraphModel(features).tagged()]
+    assert_same_rows(report.select(["source", "tags", "kind", "children", "west", "south"]), expected)
+    assert len(set(zip(report["source"], report["element_id"]))) == report.num_rows
+
+
 @examines(map_graph.write_osm_shards)
 def test_shards_read_back_unchanged(report, raw_map):
     expected = [
@@ -181,20 +192,20 @@ def test_shards_read_back_unchanged(report, raw_map):
 
 
 @examines(map_graph.assemble_map_polygons)
-def test_assembly(report, raw_map):
+def test_assembly(report, jts, raw_map):
     def expected(key, polygons):
         tags, rings = raw_map[key][3], [ring for own in polygons for ring in own]
         counts = len(polygons), len(rings) - len(polygons), sum(map(len, rings)) - len(rings)
         area = sum(describe(own)[1] for own in polygons)
         return *key, tags.get("building"), tags.get("addr:housenumber"), *counts, area
 
-    assert_same_rows(report, [expected(*item) for item in assemble(raw_map).items()], tolerance=1e-4)
+    assert_same_rows(report, [expected(*item) for item in assemble(jts, raw_map).items()], tolerance=1e-4)
 
 
 @examines(map_graph.unassembled_map_areas)
-def test_every_area_is_either_assembled_or_reported(report, raw_map):
+def test_every_area_is_either_assembled_or_reported(report, jts, raw_map):
     def is_area(kind, tags):
         return tags.get("type") == "multipolygon" if kind == "relation" else kind == "way" and tags.keys() & AREA_KEYS
 
     areas = {key for key, element in raw_map.items() if is_area(key[0], element[3])}
-    assert_same_rows(report.drop_columns("reason"), areas - assemble(raw_map).keys())
+    assert_same_rows(report.drop_columns("reason"), areas - assemble(jts, raw_map).keys())

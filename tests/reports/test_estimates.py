@@ -3,11 +3,29 @@
 import math
 from collections import Counter, defaultdict
 
+import pytest
+
 from lotline.queries import addresses, footprints, predictions
 from lotline.queries.sql import plain_sql
-from tests.support.compare import examines, rows_of, table_rows
+from tests.support.compare import assert_same_rows, examines, rows_of, table_rows
 from tests.support.sql import run_sql
 
+# The rows that each model must predict, with their labels.
+TARGETS = {
+    predictions.learn_building_type: """
+        SELECT 'mapped_polygons' AS source, osm_id AS id, min(building) AS label FROM mapped_polygons
+        WHERE len(geom.pieces) > 0 AND osm_id % 5 = 0
+            AND building IN ('house', 'terrace', 'garage', 'apartments', 'commercial')
+        GROUP BY osm_id
+        UNION ALL SELECT 'buildings', gid, NULL FROM buildings WHERE len(geom.pieces) > 0""",
+    predictions.learn_road_class: r"""
+        SELECT gid, nullif(regexp_extract(sha_class, '^[\s\pZ]*(INT|FWY|PART|MART|COLL|LOC)[\s\pZ]*$', 1), '') AS label
+        FROM centerlines WHERE subtype ~ '[\s\pZ]*STRPRD[\s\pZ]*' AND (label IS NULL OR gid % 5 = 0)""",
+    predictions.learn_missing_postcodes: r"""
+        SELECT gid, nullif(regexp_extract(zip_code, '^[\s\pZ]*(\d{5})(-\d{4})?[\s\pZ]*$', 1), '') AS label
+        FROM raw_addresses WHERE len(geom.pieces) > 0 AND (label IS NULL OR gid % 5 = 0)""",
+}
+
 
 @examines(addresses.approx_distinct_addresses)
 def test_distinct_addresses_are_within_five_percent(report, data_dir):
@@ -50,6 +68,13 @@ def test_quantiles_are_within_half_a_percentile(report, data_dir):
         assert values[measure][low - 1] - 1e-7 <= estimate <= values[measure][high - 1] + 1e-7
 
 
+@pytest.mark.parametrize(("report", "statement"), TARGETS.items(), indirect=["report"], ids=[q.__name__ for q in TARGETS])
+def test_every_held_out_or_unlabelled_row_is_predicted_once(report, statement, data_dir):
+    expected = run_sql(data_dir, statement)
+    assert expected.rows
+    assert_same_rows(report.select(expected.columns), expected.rows)
+
+
 @examines(predictions.learn_building_type, predictions.learn_road_class)
 def test_model_makes_at_most_half_the_errors_of_guessing(report):
     held_out = [row for row in report.to_pylist() if row["label"] is not None]
@@ -61,6 +86,6 @@ def test_model_makes_at_most_half_the_errors_of_guessing(report):
 @examines(predictions.learn_missing_postcodes)
 def test_nine_in_ten_postcodes_are_right(report):
     held_out = [row for row in report.to_pylist() if row["held_out"]]
-    assert all(row["gid"] % 5 == 0 for row in held_out)
+    assert held_out and all(row["gid"] % 5 == 0 for row in held_out)
     assert report["label"].null_count == report.num_rows - len(held_out)
     assert sum(row["label"] == row["predicted"] for row in held_out) >= 0.9 * len(held_out)

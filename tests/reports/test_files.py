@@ -1,6 +1,7 @@
 """Reports on delivered files, and whole imports, agree with doing the same in memory."""
 
-from collections import defaultdict
+import math
+from collections import Counter, defaultdict
 from pathlib import PurePosixPath
 
 import pytest
@@ -13,7 +14,8 @@ from lotline.sources.tables import ADDRESS_ATTRIBUTES
 from tests.support import file_model
 from tests.support.compare import assert_same_rows, examines, table_rows
 from tests.support.graph_model import GraphModel, tags_text
-from tests.support.import_model import assemble, imported, rule_set, street_name
+from tests.support.import_model import assemble, imported, is_kept, main_tags, rule_set, street_name
+from tests.support.projection_model import degrees_to_mercator, on_map
 from tests.support.shapes import bounds, multipolygon, pieces_of, rings_of
 
 IMPORT_COLUMNS = ["dataset", "kind", "building", "housenumber", "street", "postcode", "west", "south"]
@@ -44,7 +46,8 @@ def extracts(delivered):
 
     def read_pbf(data):
         decoded = [e for chunk in split_osm_pbf(Blob.of(data), {}, 1 << 30) for e in decode_osm_pbf(chunk).records]
-        return [(e["kind"], e["id"], e.get("lon"), e.get("lat"), e["members"], e["tags"]) for e in decoded]
+        members = [[tuple(member.values()) for member in e["members"]] for e in decoded]
+        return [(e["kind"], e["id"], e["lon"], e["lat"], own, dict(e["tags"])) for e, own in zip(decoded, members)]
 
     results = {}
     for path in sorted(path for path in delivered if path.endswith((".osm", ".osm.pbf"))):
@@ -173,6 +176,51 @@ def test_converting_street_files(report, sources, data_dir):
     assert "service" in report["highway"].to_pylist()
 
 
+@examines(conversion.convert_address_files)
+def test_converting_address_files(report, sources, data_dir):
+    rules, expected = rule_set(data_dir, "standalone"), []
+
+    def tags(attributes):
+        field = as_text(attributes)
+        number = None if field["ADDR_NUMBE"] == "0" else f"{field['ADDR_NUMBE']} {field['ADDR_FRAC']}".strip()
+        street = [street_name(rules, field["ST_DIR"], field["ST_NAME"], field["ST_TYPE"])]
+        street += [rules["constant"][f"addr:{name}"] for name in ("city", "state", "country")]
+        street, *place = street if field["ST_NAME"] else [None] * 4
+        return dict(enumerate([number, street, field["ZIP_CODE"] or None, *place]))
+
+    for path, layers in sources.items():
+        if path.endswith("/address.shp") and isinstance(layers, dict):
+            nodes = GraphModel([(n, geom, tags(attributes)) for n, attributes, geom in layers[""]]).elements
+            expected += [(path, n, *node["position"], *node["tags"].values()) for n, node in nodes.items()]
+    assert_same_rows(report, expected, tolerance=1.1e-9)
+
+
+@examines(files.audit_mapped_address_nodes)
+def test_addresses_that_are_mapped_as_nodes(report, records, extracts, data_dir):
+    nodes = {e[1]: e for path in reversed(extracts) for e in reversed(extracts[path]) if e[0] == "node"}
+    rules, by_number, expected = rule_set(data_dir, "import"), defaultdict(list), []
+    for _, node_id, lon, lat, _, tags in (node for node in nodes.values() if "addr:housenumber" in node[5]):
+        for entry in {entry.strip().lower() for entry in tags["addr:housenumber"].split(";")}:
+            by_number[entry].append((node_id, tags["addr:housenumber"], degrees_to_mercator(lon, lat)))
+    for path, _, record_no, attributes, geom in records:
+        if path.endswith("/address.shp") and geom and is_kept(row := typed(attributes)) and row["addr_numbe"]:
+            number, place = main_tags(row, rules)[0], rings_of(on_map(geom))[0][0]
+            near = [(*node, gap) for *node, at in by_number[number.lower()] if (gap := math.dist(at, place)) <= 30]
+            nearest = [node for node in near if node[2] <= min(gap for *_, gap in near) + 1e-6]
+            expected += [(path, record_no, number, len(near), *min(nearest))] if near else []
+    assert expected
+    assert_same_rows(report, expected, tolerance=1e-6)
+
+
+@examines(imports.export_review_packages)
+def test_packages_hold_the_whole_import(report, table_import):
+    totals = Counter()
+    for row in report.to_pylist():
+        totals.update({(row["dataset"], kind): row[f"tagged_{kind}s"] for kind in ("node", "way", "relation")})
+    assert totals == Counter(row[:2] for row in table_import)
+    assert sum(report["numbered"].to_pylist()) == sum(row[3] is not None for row in table_import)
+
+
 @examines(streams.stream_ingest_deliveries)
 def test_ingesting_deliveries(report, sources, data_dir):
     needed = {f"{layer}.{suffix}" for layer in ("building", "address") for suffix in ("shp", "shx", "dbf", "prj")}
@@ -221,7 +269,7 @@ def test_import_from_files(report, jts, sources, records, extracts, data_dir):
             "housenumber": elements[key][3].get("addr:housenumber"),
             "geom": multipolygon(*own),
         }
-        for key, own in assemble(elements).items()
+        for key, own in assemble(jts, elements).items()
     ]
     footprints = [g for path, _, _, _, g in records if path.endswith("/building.shp") and complete(path)]
     addresses = [

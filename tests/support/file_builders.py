@@ -11,6 +11,12 @@ from xml.sax.saxutils import quoteattr
 from lotline.sources.tables import ADDRESS_ATTRIBUTES
 
 PRJ = b'PROJCS["Feet",GEOGCS["NAD83",AUTHORITY["EPSG","4269"]],AUTHORITY["EPSG","2248"]]'
+UNNUMBERED_PRJ = (
+    b'PROJCS["x",GEOGCS["x",DATUM["x",SPHEROID["GRS_1980",6378137.0,298.257222101]],UNIT["Degree",0.0174532925]],'
+    b'PROJECTION["Lambert_Conformal_Conic"],PARAMETER["False_Easting",1312333.333333333],'
+    b'PARAMETER["Central_Meridian",-77.0],PARAMETER["Standard_Parallel_1",39.45],PARAMETER["Standard_Parallel_2",38.3],'
+    b'PARAMETER["Latitude_Of_Origin",37.66666666666666],UNIT["Foot_US",0.3048006096012192]]'
+)
 POINT, LINE, POLYGON, MULTIPOINT, POINT_Z = 1, 3, 5, 8, 11
 
 

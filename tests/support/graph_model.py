@@ -55,6 +55,15 @@ class GraphModel:
             for number, e in self.elements.items()
         ]
 
+    def tagged(self) -> list[tuple]:
+        """Kind, number of members, west, south and tags of each element that has tags."""
+
+        def corner(element: dict) -> tuple:
+            members = (corner(self.elements[ref]) for _, ref, _ in element["members"])
+            return element.get("position") or tuple(map(min, zip(*members)))
+
+        return [(e["kind"], len(e["members"]), *corner(e), e["tags"]) for e in self.elements.values() if e["tags"]]
+
     def counts(self) -> tuple:
         kinds = [element["kind"] for element in self.elements.values()]
         return tuple(map(kinds.count, ("node", "way", "relation")))

@@ -35,7 +35,7 @@ def street_name(rules, direction: str, name: str, street_type: str, trailing: st
     return " ".join(filter(None, words))
 
 
-def assemble(elements: dict) -> dict[tuple, list]:
+def assemble(jts, elements: dict) -> dict[tuple, list]:
     """The polygons of each area, for ``(lon, lat, members, tags)`` by kind and id."""
     places = {
         key[1]: degrees_to_mercator(*e[:2]) for key, e in elements.items() if key[0] == "node" and None not in e[:2]
@@ -58,9 +58,8 @@ def assemble(elements: dict) -> dict[tuple, list]:
                 ring = ring + (part if part[0] == ring[-1] else part[::-1])[1:]
             rings.append([places[ref] for ref in ring])
         if min(map(len, rings)) >= 4:
-            around = [
-                [other for other in rings if other is not ring and covers(polygon(other), ring[0])] for ring in rings
-            ]
+            shapes = [jts.shape([[ring]]) for ring in rings] if len(rings) > 1 else [None]
+            around = [[r for r, other in zip(rings, shapes) if other is not own and other.covers(own)] for own in shapes]
             areas[kind, number] = [
                 [shell] + [ring for ring, outer in zip(rings, around) if shell in outer and len(outer) == len(own) + 1]
                 for shell, own in zip(rings, around)
@@ -82,7 +81,7 @@ def imported(jts, footprints: list, addresses: list[dict], mapped: list[dict], r
     near = box_pairs(projected.boxes, existing.boxes)
     conflicting = {i for i, j in near if meet(projected.geoms[i], existing.geoms[existing.keys[j]])}
 
-    kept = [row for row in addresses if _is_kept(row) and rings_of(row["geom"])]
+    kept = [row for row in addresses if is_kept(row) and rings_of(row["geom"])]
     in_faces = _met(city, [row["geom"] for row in kept])
     in_mapped = _met(existing, [on_map(row["geom"]) for row in kept])
     tenants = defaultdict(dict)
@@ -100,15 +99,15 @@ def imported(jts, footprints: list, addresses: list[dict], mapped: list[dict], r
             dataset = None
         else:
             dataset = "for_existing" if met or buildings else "empty_lot"
-        results[dataset, *rings_of(row["geom"])[0]] = (dataset, "node", None, *_tags(row, rules), *_corner(row["geom"]))
+        results[dataset, *rings_of(row["geom"])[0]] = (dataset, "node", None, *main_tags(row, rules), *_corner(row["geom"]))
     for i, geom in city.geoms.items():
         dataset = "conflicting_buildings" if i in conflicting else "new_buildings"
         kind = "relation" if len(faces[i]) > 1 else "way"
-        results[i] = (dataset, kind, "yes", *_tags(takes.get(i, {}), rules), *_corner(geom))
+        results[i] = (dataset, kind, "yes", *main_tags(takes.get(i, {}), rules), *_corner(geom))
     return [row for row in results.values() if row[0] and any(row[2:6])]
 
 
-def _is_kept(row: dict) -> bool:
+def is_kept(row: dict) -> bool:
     filled = None not in (row["addrpt_src"], row["full_addr"], row["addr_numbe"], row["st_name"])
     return filled and row["addrpt_src"] not in EXCLUDED_SOURCES and row["full_addr"] != "0" and row["addr_unit"] is None
 
@@ -122,7 +121,7 @@ def _met(layer: LayerModel, geoms: list[dict]) -> list[set]:
     return met
 
 
-def _tags(row: dict, rules) -> tuple:
+def main_tags(row: dict, rules) -> tuple:
     number, fraction, direction, name, street_type, code = (
         str(row.get(field) or "").strip() for field in ADDRESS_FIELDS
     )

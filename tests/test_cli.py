@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+
 from lotline.cli import main
 from lotline.sinks.store import Store
 from tests.support import file_builders as build
@@ -9,16 +11,24 @@ from tests.support.compare import assert_same_rows
 from tests.support.file_model import read_xml
 from tests.support.town import at, lot
 
+PLACE = {"addr:city": "Elmwick", "addr:state": "EW", "addr:country": "US"}
+PLACE_OPTIONS = "--city Elmwick --state EW --tag addr:country=US".split()
+SPARSE = {"ADDRPT_SRC": "parcel", "FULL_ADDR": "7 OAK", "ADDR_NUMBE": "7", "ST_NAME": "OAK"}
+
+
+def exported_tags(folder) -> list[dict]:
+    return [tags for path in folder.glob("osm/*/*/*.osm") for *_, tags in read_xml(path.read_bytes()) if tags]
+
 
 def test_convert_with_a_translation_and_an_override(spark, tmp_path, capsys):
     fields = {"BLOCK_NUM": 100, "DIRPRE": "N", "FEANME": "MCKAY", "FEATYPE": "ST", "DIRSUF": None, "SUBTYPE": "STRURB"}
     street = {"properties": fields, "geometry": {"type": "LineString", "coordinates": [[0, 0], [111319.49, 0]]}}
     source = build.write_folder(tmp_path / "in", {"streets.geojson": json.dumps({"features": [street]}).encode()})
-    options = "--translation centerlines --tag addr:city=Elmwick --epsg 3857 --digits 5 --start-id -10".split()
-    main(["convert", f"{source}/streets.geojson", str(tmp_path / "out"), *options])
+    options = "--translation centerlines --epsg 3857 --digits 5 --start-id -10".split()
+    main(["convert", f"{source}/streets.geojson", str(tmp_path / "out"), *options, *PLACE_OPTIONS])
 
     (document,) = tmp_path.glob("out/osm/*/*.osm")
-    tags = {"addr:city": "Elmwick", "note:blocknumber": "100", "name": "North McKay Street", "highway": "track"}
+    tags = PLACE | {"note:blocknumber": "100", "name": "North McKay Street", "highway": "track"}
     assert read_xml(document.read_bytes()) == [
         ("node", -12, 0, 0, [], {}),
         ("node", -13, 1, 0, [], {}),
@@ -27,17 +37,46 @@ def test_convert_with_a_translation_and_an_override(spark, tmp_path, capsys):
     assert "skipped" in capsys.readouterr().out
 
 
-def test_import_leaves_out_districts_that_are_not_whole(spark, tmp_path):
+def test_import_leaves_out_only_districts_that_are_not_whole_or_lie_in_another_system(spark, tmp_path):
     files = {}
-    for n, name in enumerate(["whole", "no map", "cut"]):
+    for n, name in enumerate(["whole", "no map", "cut", "foreign", "sparse"]):
         files |= build.shapefile(f"{name}/building", build.POLYGON, [[lot(99 * n, 0, 99 * n + 40, 30)]])
         files |= build.address_shapefile(f"{name}/address", [at(n + 1, 99 * n + 5, 5)])
-    files |= {"whole/map.osm": build.osm_xml([]), "cut/map.osm": build.osm_xml([])[:-1]}
-    main(["import", build.write_folder(tmp_path / "in", files), str(tmp_path / "out")])
-
-    left_out = Store(spark, str(tmp_path / "out")).read("left_out_folders").select("folder", "input", "status")
-    assert_same_rows(left_out, [("no map", "map", "missing"), ("cut", "map", "corrupt")])
-    elements = [element for path in tmp_path.glob("out/osm/*/*/*.osm") for element in read_xml(path.read_bytes())]
-    assert [tags for *_, tags in elements if tags] == [
-        {"building": "yes", "addr:housenumber": "1", "addr:street": "Elm Street"}
+        files[f"{name}/map.osm"] = build.osm_xml([])
+    del files["no map/map.osm"]
+    files |= build.shapefile("sparse/address", build.POINT, [[lot(400, 5, 400, 5)[:1]]], SPARSE, [list(SPARSE.values())])
+    files |= {
+        "cut/map.osm": build.osm_xml([])[:-1],
+        "whole/building.prj": build.UNNUMBERED_PRJ,
+        "foreign/building.prj": build.UNNUMBERED_PRJ.replace(b"-77.0", b"-79.0"),
+    }
+    main(["import", build.write_folder(tmp_path / "in", files), str(tmp_path / "out"), *PLACE_OPTIONS])
+
+    store = Store(spark, str(tmp_path / "out"))
+    assert_same_rows(
+        store.read("left_out_folders").select("folder", "input", "status"),
+        [("no map", "map", "missing"), ("cut", "map", "corrupt"), ("foreign", "building", "unsupported")],
+    )
+    assert_same_rows(store.read("missing_fields").select("file_path"), [("sparse/address.shp",)])
+    assert sorted(exported_tags(tmp_path / "out"), key=lambda tags: tags["addr:housenumber"]) == [
+        PLACE | {"building": "yes", "addr:housenumber": number, "addr:street": street}
+        for number, street in (("1", "Elm Street"), ("7", "Oak"))
     ]
+
+
+def test_an_import_of_three_named_files_needs_all_of_them_and_the_place(spark, tmp_path):
+    files = build.shapefile("a/outlines", build.POLYGON, [[lot(0, 0, 40, 30)]])
+    files |= build.address_shapefile("b/points", [at(1, 5, 5)]) | {"state.osm.pbf": build.osm_pbf([]), "cut.osm": b"<osm"}
+    source = build.write_folder(tmp_path / "in", files)
+    command = ["import", f"{source}/a/outlines.shp", str(tmp_path / "out"), "--addresses", f"{source}/b/points.shp", "--map"]
+    with pytest.raises(ValueError, match="addr:state, addr:country"):
+        main([*command, f"{source}/state.osm.pbf", "--city", "Elmwick"])
+    for extract, error in (("absent.osm", FileNotFoundError), ("cut.osm", ValueError), ("b/points.shp", ValueError)):
+        with pytest.raises(error):
+            main([*command, f"{source}/{extract}", *PLACE_OPTIONS])
+    assert not (tmp_path / "out").exists()
+
+    main([*command, f"{source}/state.osm.pbf", *PLACE_OPTIONS])
+    assert exported_tags(tmp_path / "out") == [PLACE | {"building": "yes", "addr:housenumber": "1", "addr:street": "Elm Street"}]
+    main(["package", str(tmp_path / "out"), str(tmp_path / "tiles"), "--side", "500", *PLACE_OPTIONS])
+    assert [path.parts[-2:] for path in tmp_path.glob("tiles/osm/*/*/*.osm")] == [("1400000_570000", "new_buildings.osm")]

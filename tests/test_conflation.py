@@ -10,6 +10,7 @@ from lotline.operators.conflation import DATASETS, Conflation, kept_addresses
 from lotline.plans.conflate import store_conflation
 from lotline.plans.importer import Import, ImportSettings, export_stage
 from lotline.sinks.store import OutputExistsError
+from lotline.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.file_model import read_xml
 from tests.support.town import ADDRESSES, town
@@ -34,6 +35,12 @@ def test_fates_and_attachments(spark):
     )
 
 
+def test_the_address_filter_reaches_the_parquet_scan(spark, data_dir):
+    plan = kept_addresses(read_table(spark, data_dir, "raw_addresses"))._jdf.queryExecution().sparkPlan()
+    pushed = plan.collectLeaves().head().metadata().apply("PushedFilters")
+    assert all(test in pushed for test in ("Not(In(addrpt_src", "Not(EqualTo(full_addr,0))", "IsNull(addr_unit)"))
+
+
 def test_inputs_are_checked_before_anything_is_written(spark, tmp_path):
     footprints, addresses, mapped = town(spark)
     with pytest.raises(ValueError, match="addresses lack the column.*zip_code"):
@@ -84,6 +91,7 @@ def test_a_resumed_import_repeats_nothing_and_leaves_no_copies(spark, resumed_im
     job.from_tables(None, None, None)
     assert list(job.finished.values()) == [1, 1, 1, 1, 1, 2, 2, 2]
     assert len(list(resumed_import.glob("osm/for_existing/*/*.osm"))) == 1
+    assert len(list(resumed_import.glob("osm/for_existing/*/_SUCCESS"))) == 1
     assert {path: path.stat().st_mtime_ns for path in resumed_import.rglob("*")} == before
 
 

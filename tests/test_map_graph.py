@@ -99,3 +99,13 @@ def test_incompleteness_passes_up_through_any_depth_but_cycles_are_harmless(spar
     )
     assert_same_rows(result.where("complete").select("kind", "id"), [("way", 1), *[("relation", n) for n in (1, 2, 3)]])
     assert_same_rows(result.where("missing > 0").select("kind", "id", "members", "missing"), [("way", 2, 2, 1)])
+
+
+def test_a_ring_in_a_notch_or_across_it_is_no_hole(spark):
+    nodes = [("node", n, (n // 10 * 1e-4, n % 10 * 1e-4), [], {}) for n in range(100)]
+    u_shape, in_notch = way(1, 0, 60, 66, 46, 42, 22, 26, 6, 0), way(2, 32, 46, 26, 32)
+    across_notch, in_base = way(3, 11, 51, 53, 11), way(4, 20, 41, 21, 20)
+    relations = [relation(other, 1, other, type="multipolygon") for other in (2, 3, 4)]
+    graph = as_graph(*flat_tables(spark, [*nodes, u_shape, in_notch, across_notch, in_base, *relations]))
+    counts = assemble_polygons(graph)[0].select("id", G.piece_count(F.col("geom")), G.hole_count(F.col("geom")))
+    assert_same_rows(counts, [(2, 2, 0), (3, 2, 0), (4, 1, 1)])

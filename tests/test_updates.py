@@ -50,6 +50,13 @@ def test_late_edits_neither_overwrite_newer_ones_nor_revive_deleted_rows(spark,
     assert_same_rows(current_rows(store).select("gid", "last_edit_id", "st_name"), expected)
 
 
+def test_a_later_feed_is_merged_even_if_it_was_received_earlier(spark, tmp_path):
+    store = start_edited_table(frame(spark, "raw_addresses", [address(1), address(2)]), str(tmp_path))
+    for feed in ([edit(2, 9, 2)], [edit(1, 1, 1)]):
+        merge_feed(store, frame(spark, "address_edits", feed), batches=1)
+    assert current_rows(store).count() == 0
+
+
 def test_a_refreshed_conflation_equals_a_full_run_and_repeating_it_changes_nothing(spark, tmp_path):
     outlines, _, mapped = town(spark)
     store = start_conflation(*town(spark), str(tmp_path / "kept"))
@@ -141,3 +148,15 @@ def test_a_district_is_held_back_until_complete_and_then_loaded_once(spark, tmp_
     assert run(9, {"a/map.osm": build.osm_xml([])})[0] == ("a", 9, True, datetime(2024, 3, 1, 9), 2, None)
     assert run(5, {"a/map.osm.pbf": build.osm_pbf([])})[0] == ("a", 9, True, datetime(2024, 3, 1, 5), 2, None)
     assert Store(spark, output).read("features").count() == 2
+
+
+def test_a_late_code_page_still_decides_the_text_and_only_the_earlier_map_is_loaded(spark, tmp_path):
+    files = build.shapefile("a/building", build.POLYGON, []) | {"a/map.osm.pbf": build.osm_pbf([("node", 1, 0, 0, [], {})])}
+    files |= build.address_shapefile("a/address", [address(1, st_name="CAFÉ €")], encoding="cp1252")
+    files["a/map.osm"] = build.osm_xml([("node", 2, 0, 0, [], {})])
+    output = str(tmp_path / "districts")
+    for batch in (files, {"a/address.cpg": b"windows-1252"}):
+        rows = [(path, START + timedelta(hours=n), content) for n, (path, content) in enumerate(batch.items())]
+        run_available(deliveries.ingest_deliveries(deliver(spark, tmp_path / "feed", "source_files", rows), output))
+    assert dict(deliveries.read_features(spark, output).first().attrs)["ST_NAME"] == "CAFÉ €"
+    assert rows_of(Store(spark, output).read("map_elements").select("id")) == [(1,)]
