@@ -41,8 +41,11 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Null and empty pages give an empty text. A null id passes through, and repeated rows are repeated.
     Nothing is shuffled.
     """
-    rows = pages.select(as_id("page_id"), as_text("html"))
-    return stream_rows(rows, lambda some: ((page_id, render(html)) for page_id, html in some), "page_id long, text string")
+
+    def render_all(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((page_id, render(html)) for page_id, html in rows)
+
+    return stream_rows(pages.select(as_id("page_id"), as_text("html")), render_all, "page_id long, text string")
 
 
 def render(html: str) -> str:

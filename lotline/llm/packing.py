@@ -70,10 +70,9 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``length``, padded ``ids``, and its pieces' ``doc_ids`` and ``offsets``."""
-    sequences = pieces.groupBy("sequence_id", "padded_length").agg(
-        F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
-    )
+    """One row per sequence: ``sequence_id``, ``length``, padded ``ids``, ``doc_ids`` and their ``offsets``."""
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+    sequences = pieces.groupBy("sequence_id", "padded_length").agg(F.sum("length").alias("length"), parts)
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     width = (F.col("padded_length") * _ID_BYTES).cast("int")
     padded = F.rpad(joined, width, F.lit(pad_id.to_bytes(_ID_BYTES, "little"))).alias("ids")

@@ -45,7 +45,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """A manifest of each document's size, checksum, shard and slot, and its shard once one more is added."""
     data = as_text("text").cast("binary")
     size = (F.length(data).cast("long") + RECORD_OVERHEAD_BYTES).alias("size")
-    entries = read_corpus_table(spark, folder, "documents").select(as_id("doc_id"), size, F.crc32(data).alias("text_crc32"))
+    checksum = F.crc32(data).alias("text_crc32")
+    entries = read_corpus_table(spark, folder, "documents").select(as_id("doc_id"), size, checksum)
     grown = shard_of("row.doc_id", SHARDS + 1).alias("grown_shard")
     return assign_shards(entries, SHARDS).select("row.*", F.lit("key").alias("law"), "shard", "slot", grown)
 
@@ -60,7 +61,9 @@ def chat_transcripts(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_corpus_table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids"))
-    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "padded_length")
+    return pieces.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "padded_length"
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,8 +79,8 @@ def _starts(points: DataFrame, dimensions: int) -> DataFrame:
     classical = _estimate(points.groupBy("group").agg(medians, *_moment_sums(dimensions)), dimensions, 1.0)
     ball = F.lit([float(i == j) for i, j in product(range(dimensions), repeat=2)]).alias("precision")
     guesses = F.array(F.struct(F.col("medians").alias("center"), ball), F.struct("center", "precision"))
-    starts = classical.select("group", F.posexplode(guesses).alias("start", "guess")).select("group", "start", "guess.*")
-    return starts.withColumns({"log_det": F.lit(math.inf), "gain": F.lit(math.inf)})
+    starts = classical.select("group", F.posexplode(guesses).alias("start", "guess"))
+    return starts.select("group", "start", "guess.*", F.lit(math.inf).alias("log_det"), F.lit(math.inf).alias("gain"))
 
 
 def _concentrate(points: DataFrame, models: DataFrame, dimensions: int) -> DataFrame:

@@ -50,7 +50,7 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
 class Words(NamedTuple):
-    """The words of some texts. Those of text ``i`` have the numbers from ``offsets[i]`` to before ``offsets[i + 1]``."""
+    """The words of some texts. Those of text ``i`` are ``offsets[i]:offsets[i + 1]`` of the other arrays."""
 
     offsets: np.ndarray
     starts: np.ndarray

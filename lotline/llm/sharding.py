@@ -72,4 +72,5 @@ def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id")
     A large shard is written by many tasks. An earlier ``shard`` column is replaced, so that a sharded
     table can be read and sharded anew.
     """
-    rows.withColumn("shard", shard_of(key, shards)).hint("rebalance", "shard").write.parquet(folder, partitionBy="shard")
+    placed = rows.withColumn("shard", shard_of(key, shards))
+    placed.hint("rebalance", "shard").write.parquet(folder, partitionBy="shard")

@@ -43,7 +43,9 @@ def test_rendering_with_odd_rows(spark, checkpointed):
         "<|im_start|>user\nHi 🙂<|im_end|>\n<|im_start|>assistant\nHello< |im_end|><|im_end|>\n"
         "<|im_start|>assistant\n<|im_end|>\n",
     )
-    assert [greeting.text[start:end] for start, end in greeting.trained_spans] == ["Hello< |im_end|><|im_end|>", "<|im_end|>"]
+    assert [greeting.text[start:end] for start, end in greeting.trained_spans] == [
+        "Hello< |im_end|><|im_end|>", "<|im_end|>"
+    ]
     assert tie == (3, 2, 1, f"<|im_start|>unknown\n<|im_end|>\n<|im_start|>user\n{long}<|im_end|>\n", [])
     assert not any(map(runs_python, [chats, *checkpointed]))
 

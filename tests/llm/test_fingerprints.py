@@ -49,7 +49,16 @@ def test_samples_are_independent_and_weights_may_be_fractions():
 def test_odd_rows(spark):
     long = prose(5, 100_000)
     shuffled = " ".join(random.Random(1).sample(long.split(), 100_000))
-    rows = [(1, None), (2, " "), (None, "One word"), (3, "word one"), (3, "word one"), (4, long), (5, shuffled), (6, f"{long} {long}")]
+    rows = [
+        (1, None),
+        (2, " "),
+        (None, "One word"),
+        (3, "word one"),
+        (3, "word one"),
+        (4, long),
+        (5, shuffled),
+        (6, f"{long} {long}"),
+    ]
     prints = fingerprint_documents(with_clashing_columns(documents(spark, rows)).repartition(3))
     found = rows_of(prints)
     by_id = dict(found)

@@ -13,7 +13,9 @@ from tests.support.shapes import frame
 
 PAGES = {
     "inline spacing": ("a <b> b</b><i>c </i>\n\t d&nbsp;&amp;&#x41;&copy 1 < 2", "a bc d &A© 1 < 2"),
-    "block spacing": ("a<div>b<div>c</div></div><h1>d</h1><p></p><p>e<br>f<br><br>g</p>h", "a\nb\nc\n\nd\n\ne\nf\n\ng\n\nh"),
+    "block spacing": (
+        "a<div>b<div>c</div></div><h1>d</h1><p></p><p>e<br>f<br><br>g</p>h", "a\nb\nc\n\nd\n\ne\nf\n\ng\n\nh"
+    ),
     "metadata": ("<!DOCTYPE html><head><title>t</title><style>p{}</style><meta x='>'>a<!-- <p> -->b<?x?>", "ab"),
     "markup in a script": ('a<SCRIPT>var t="</p><b>";</script >b<textarea>&lt;i>\n c</textarea>', "ab\n<i>\n c"),
     "implied end of a hidden paragraph": ("<p hidden><b>a<p>b<div>c</div>d</p>e", "b\n\nc\nd\n\ne"),
@@ -44,7 +46,9 @@ PAGES = {
         "<table><tr><td rowspan=2>a<br>b<td>c<td>d<tr><td colspan=2>a wide cell<td>e<tr><td><td>f</table>",
         "a  c  d\nb\n   a wide cell  e\n   f",
     ),
-    "stray and nested": ("<table><tr><td>a<td><table><td>b<td>c<tr><td>d</table></td>stray</table>", "stray\na  b  c\n   d"),
+    "stray and nested": (
+        "<table><tr><td>a<td><table><td>b<td>c<tr><td>d</table></td>stray</table>", "stray\na  b  c\n   d"
+    ),
     "cut short": ("a<p title='b>c", "a"),
     "stray end tags": ("</div></td>a</b></br>b</html>c", "a\nbc"),
 }
@@ -65,8 +69,9 @@ def test_tag_soup_loses_no_visible_word():
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>", "<ul><li>", "<table><td>", "<td colspan=99 rowspan=999>", "<b></i>", f"&#{'9' * 5000};", "< "]
-    , ids=range(7)
+    "unit",
+    ["<div>", "<ul><li>", "<table><td>", "<td colspan=99 rowspan=999>", "<b></i>", f"&#{'9' * 5000};", "< "],
+    ids=range(7),
 )
 def test_hostile_pages_are_rendered_whole_in_good_time(unit):
     began = time.process_time()

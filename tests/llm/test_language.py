@@ -55,7 +55,9 @@ def test_spans_follow_a_change_of_language_but_not_a_single_borrowed_word(spark,
     parts = [(prose(1, 30, "aa"), "aa"), (prose(2, 60, "bb"), "bb"), (prose(3, 1, "cc"), "cc")]
     mixed = " 🙂 ".join(text for text, _ in parts)
     changing, borrowing = verdicts(spark, model, mixed, f"{prose(4, 9)} schöberung {prose(5, 9)}")
-    assert [(mixed[start:end], lang) for start, end, lang in changing.spans] == [(t.rstrip(".,"), lang) for t, lang in parts]
+    assert [(mixed[start:end], lang) for start, end, lang in changing.spans] == [
+        (t.rstrip(".,"), lang) for t, lang in parts
+    ]
     assert changing.lang_pred == "bb" and 0.6 < changing.score < 0.9
     assert (len(borrowing.spans), borrowing.score) == (1, pytest.approx(1))
 

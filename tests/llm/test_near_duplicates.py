@@ -90,7 +90,9 @@ def test_a_crowd_of_near_copies_costs_about_one_comparison_each(monkeypatch):
 def test_no_link_is_lost_when_groups_span_many_blocks(spark):
     texts = tangle(2)
     found = find_near_duplicates(documents(spark, enumerate(texts)).repartition(3), CLOSE, block_shingles=5000)
-    expected = [(n, len(shingles(texts[n], 3)), least, n == least) for n, least in enumerate(least_reachable(texts, CLOSE))]
+    expected = [
+        (n, len(shingles(texts[n], 3)), least, n == least) for n, least in enumerate(least_reachable(texts, CLOSE))
+    ]
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id", "kept"), expected)
 
 

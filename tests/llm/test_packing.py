@@ -56,7 +56,11 @@ def test_cuts_are_as_cheap_as_the_best_of_all_choices(seed):
 
 @pytest.mark.parametrize(
     ("sizes", "sentence_ends", "expected"),
-    [([60, 30, 40, 50], [20, 100], [0, 90, 180]), ([70, 60, 70], [100], [0, 100, 200]), ([250], [], [0, 100, 200, 250])],
+    [
+        ([60, 30, 40, 50], [20, 100], [0, 90, 180]),
+        ([70, 60, 70], [100], [0, 100, 200]),
+        ([250], [], [0, 100, 200, 250]),
+    ],
     ids=["between documents", "between sentences to save a sequence", "inside an overlong sentence"],
 )
 def test_where_cuts_fall(sizes, sentence_ends, expected):
@@ -89,7 +93,9 @@ def test_sequences_hold_every_id_once_and_in_order_however_the_input_is_partitio
 
 
 def test_odd_rows(spark, tokenizer):
-    rows = [(None, "No id."), (None, None), (1, ""), (2, "Twice."), (2, "Twice."), (3, "z" * 40_000), (4, prose(1, 60_000))]
+    rows = [
+        (None, "No id."), (None, None), (1, ""), (2, "Twice."), (2, "Twice."), (3, "z" * 40_000), (4, prose(1, 60_000))
+    ]
     pieces = pack_documents(with_clashing_columns(documents(spark, rows)), Packing(block_bytes=300)).collect()
     found = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: (piece.sequence_id, piece.offset)):

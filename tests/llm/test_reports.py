@@ -102,7 +102,9 @@ def test_pieces_tile_documents_and_sequences_with_little_padding(report, docs):
 @examines(queries.document_languages)
 def test_languages_of_held_out_documents(report, docs):
     verdicts = by_document(report, docs)
-    assert all(row["held_out"] == (zlib.crc32(b"%d" % n) % 3 == 1) and 0 <= row["score"] <= 1 for n, row in verdicts.items())
+    assert all(
+        row["held_out"] == (zlib.crc32(b"%d" % n) % 3 == 1) and 0 <= row["score"] <= 1 for n, row in verdicts.items()
+    )
     tested = [n for n, doc in docs.items() if verdicts[n]["held_out"] and doc["lang"] and doc["text"]]
     assert sum(verdicts[n]["lang_pred"] == docs[n]["lang"] for n in tested) > 0.97 * len(tested)
 
@@ -127,5 +129,7 @@ def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
     def rows(report) -> list:
         return report(spark, str(tmp_path)).collect()
 
-    assert not any(run_together(spark, [partial(rows, one) for one in (*STATEMENTS.values(), *others, queries.page_texts)]))
+    assert not any(
+        run_together(spark, [partial(rows, one) for one in (*STATEMENTS.values(), *others, queries.page_texts)])
+    )
     assert fingerprint_documents(read_corpus_table(spark, str(tmp_path), "documents")).collect() == []

@@ -37,9 +37,9 @@ def test_slots_are_gapless_and_repeatable_with_odd_rows_and_a_hot_key(spark):
     rows = [(n, "x", None, "hot" if n % 2 else str(n)) for n in range(400)]
     rows += [(None, None, None, None), (None, "", None, None), (7, "x" * 10**6, None, "hot"), rows[7], rows[7]]
     docs = with_clashing_columns(documents(spark, rows))
+    columns = ["shard", "slot", "row.source", "row.doc_id", "md5(row.text)"]
     placed, again = (
-        rows_of(assign_shards(table, 5, key="source").selectExpr("shard", "slot", "row.source", "row.doc_id", "md5(row.text)"))
-        for table in (docs, docs.repartition(7))
+        rows_of(assign_shards(table, 5, key="source").selectExpr(*columns)) for table in (docs, docs.repartition(7))
     )
     assert_same_rows(placed, again)
     sizes = Counter(row[0] for row in placed)
