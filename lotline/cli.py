@@ -67,7 +67,8 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 def _package(spark: SparkSession, args: argparse.Namespace) -> Store:
     finished, settings = Store(spark, args.source), ImportSettings(rules=_rules(spark, args, "import"), srid=args.srid)
-    return export_packages({name: finished.read(name) for name in DATASETS}, args.output, args.side, settings, args.force)
+    datasets = {name: finished.read(name) for name in DATASETS}
+    return export_packages(datasets, args.output, args.side, settings, args.force)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -164,7 +165,7 @@ def _tag_options(add) -> None:
     add("--rules", help="a Parquet table of tag rules, to use instead of the built-in ones")
     add("--tag", action="append", default=[], metavar="KEY=VALUE", help="a further tag for every street")
     for key in PLACE_KEYS:
-        add(f"--{key.removeprefix('addr:')}", help=f"{key}; needed wherever streets are tagged, unless the rules give it")
+        add(f"--{key.removeprefix('addr:')}", help=f"{key}; needed to tag streets, unless the rules give it")
 
 
 def _export_options(add) -> None:

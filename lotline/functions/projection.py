@@ -136,7 +136,8 @@ def _are_alike(one: CoordinateSystem, other: CoordinateSystem) -> bool:
         parallels = sorted(value for name in ("lat_1", "lat_2") if (value := fields.pop(name, None)) is not None)
         return [*fields.pop("ellipsoid", {}).values(), *parallels[:1], *parallels[-1:], *fields.values()]
 
-    return type(one) is type(other) and all(math.isclose(a, b, rel_tol=1e-8) for a, b in zip(numbers(one), numbers(other)))
+    pairs = zip(numbers(one), numbers(other))
+    return type(one) is type(other) and all(math.isclose(a, b, rel_tol=1e-8) for a, b in pairs)
 
 
 @contextmanager

@@ -11,7 +11,7 @@ _MARGIN = 1e-9
 
 
 def doubtful_polygon(geom: str) -> str:
-    """True for a polygonal geometry, unless it is empty or one ring that turns steadily, and once, around its middle."""
+    """True for a polygonal geometry, unless it is empty or one ring that winds steadily once around its middle."""
     mean = "aggregate(slice(ring, 2, size(ring)), 0d, (total, p) -> total + p.{0}) / (size(ring) - 1) AS {0}"
     turns = _steps("(ring[i].x - c.x) * (p.y - c.y) - (ring[i].y - c.y) * (p.x - c.x)")
     once_around = "size(filter(ring, (p, i) -> p.y > c.y AND get(ring, i - 1).y <= c.y)) = 1"

@@ -34,14 +34,17 @@ def match_address_nodes(
 
     tagged = nodes.selectExpr("id", "lon AS x", "lat AS y", "tags").select("*", *tag_columns(["housenumber"], "addr:"))
     entries = F.array_distinct(F.transform(F.split("housenumber", ";"), lambda entry: ascii_lower(trimmed(entry))))
-    offers = reproject_points(tagged.drop("tags").dropna(), WGS84, WEB_MERCATOR).withColumn("number", F.explode(entries))
+    offers = reproject_points(tagged.drop("tags").dropna(), WGS84, WEB_MERCATOR)
+    offers = offers.withColumn("number", F.explode(entries))
     piles = offers.groupBy(_PLACE).agg(F.count("*").alias("nodes"), F.min(F.struct("id", "housenumber")).alias("node"))
     reach = metres + _TIE_METRES
     boxes = {f"{axis}{side}": F.col(axis) + sign * reach for side, sign in (("min", -1), ("max", 1)) for axis in "xy"}
 
-    near = box_join(Boxes.of_points(points.select(_PLACE).distinct()), Boxes.checkpoint(piles.withColumns(boxes)), ["number"])
+    spots = Boxes.of_points(points.select(_PLACE).distinct())
+    near = box_join(spots, Boxes.checkpoint(piles.withColumns(boxes)), ["number"])
     near = near.selectExpr("a.x", "a.y", "a.number", "nodes", "node", "hypot(a.x - b.x, a.y - b.y) AS distance")
-    near = with_group_totals(checkpoint(near.where(F.col("distance") <= metres)), _PLACE, ["node"], least=F.min("distance"))
+    near = checkpoint(near.where(F.col("distance") <= metres))
+    near = with_group_totals(near, _PLACE, ["node"], least=F.min("distance"))
     nearest = F.min(F.when(F.col("distance") <= F.col("least") + _TIE_METRES, F.struct("node.*", "distance")))
     best = near.groupBy(_PLACE).agg(F.sum("nodes").alias("matches"), nearest.alias("best")).selectExpr(
         *_PLACE, "matches", "best.id AS node_id", "best.housenumber AS mapped_number", "best.distance AS distance_m"

@@ -95,8 +95,9 @@ def register_sql(spark: SparkSession, *tables: DataFrame | str, name: str = SQL_
         shapes = checkpoint_shapes(_keyed(geoms.where(is_doubtful("geom"))).dropDuplicates(_SHAPE))
         return shapes.join(repair(shapes), _SHAPE, "left")
 
-    jobs = partial(outcome, doubtful_polygon, partial(_rebuild, _at_even_depth)), partial(outcome, doubtful_line, _split_lines)
-    known = reduce(DataFrame.union, run_together(spark, jobs)).selectExpr(
+    polygons = partial(outcome, doubtful_polygon, partial(_rebuild, _at_even_depth))
+    lines = partial(outcome, doubtful_line, _split_lines)
+    known = reduce(DataFrame.union, run_together(spark, [polygons, lines])).selectExpr(
         f"inline(array(struct({_text_key('geom.pieces')} AS shape, _pieces AS pieces),"
         f" struct({_text_key('_pieces')} AS shape, NULL AS pieces)))"
     )
@@ -163,13 +164,14 @@ def _inspect(shapes: DataFrame) -> _Inspection:
     rings = explode_rings(shapes.withColumn("alone", F.size(G.rings(F.col("geom"))) == 1))
     edges = checkpoint(node_segments(line_segments(rings), _SHAPE))
     ring = F.struct("piece_no", "ring_no")
-    passes = edges.groupBy("_shape", *G.SEGMENT).agg(F.count("*").alias("count"), (F.min(ring) == F.max(ring)).alias("own"))
-    visits = edges_as_lines(edges).select("_shape", ring.alias("ring"), F.inline("points")).groupBy("_shape", "ring", "x", "y")
+    by_one_ring = (F.min(ring) == F.max(ring)).alias("own")
+    passes = edges.groupBy("_shape", *G.SEGMENT).agg(F.count("*").alias("count"), by_one_ring)
+    ends = edges_as_lines(edges).select("_shape", ring.alias("ring"), F.inline("points"))
     faults = [
         (rings.where("array_min(points) <=> array_max(points)"), "a ring encloses no area"),
         (passes.where("count > 1 AND own"), "a ring retraces itself"),
         (passes.where("count > 1 AND NOT own"), "two rings share a stretch"),
-        (visits.count().where("count > 2"), "a ring crosses or touches itself"),
+        (ends.groupBy(ends.columns).count().where("count > 2"), "a ring crosses or touches itself"),
     ]
     tangled = checkpoint(_first_fault(faults))
     traced = edges.join(tangled, _SHAPE, "left").where("reason IS NOT NULL OR NOT alone")
@@ -177,12 +179,10 @@ def _inspect(shapes: DataFrame) -> _Inspection:
 
     outline = F.bit_xor(F.xxhash64(F.col("ring_no") == 0, *G.SEGMENT)).alias("outline")
     pieces = edges.where("NOT alone").groupBy("_shape", "piece_no").agg(outline, F.max("ring_no").alias("holes"))
-    lost = pieces.join(line_segments(explode_rings(faces)).groupBy("_shape", "face").agg(outline), ["_shape", "outline"], "left_anti")
-    faults = [
-        (tangled, F.col("reason")),
-        (lost, F.when(F.col("holes") > 0, "a hole is misplaced or cuts the interior apart").otherwise("pieces overlap")),
-    ]
-    defects, count = checkpoint_counting(_first_fault(faults))
+    found = line_segments(explode_rings(faces)).groupBy("_shape", "face").agg(outline)
+    lost = pieces.join(found, ["_shape", "outline"], "left_anti")
+    why_lost = F.when(F.col("holes") > 0, "a hole is misplaced or cuts the interior apart").otherwise("pieces overlap")
+    defects, count = checkpoint_counting(_first_fault([(tangled, F.col("reason")), (lost, why_lost)]))
     return _Inspection(defects, count, faces.join(defects, _SHAPE, "left_semi"))
 
 
@@ -217,7 +217,8 @@ def _at_even_depth(faces: DataFrame, shapes: DataFrame) -> DataFrame:
 def _split_lines(shapes: DataFrame) -> DataFrame:
     ends = explode_rings(shapes).selectExpr("_shape", "inline(array(get(points, 0), try_element_at(points, -1)))")
     chains = merge_edges(planar_edges(shapes, _SHAPE), _SHAPE, stops=ends)
-    return _collect_pieces(shapes, chains.selectExpr("_shape", "struct('LineString' AS kind, array(points) AS rings) AS piece"))
+    pieces = chains.selectExpr("_shape", "struct('LineString' AS kind, array(points) AS rings) AS piece")
+    return _collect_pieces(shapes, pieces)
 
 
 def _collect_pieces(shapes: DataFrame, pieces: DataFrame) -> DataFrame:

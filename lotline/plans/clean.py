@@ -18,7 +18,7 @@ def store_clean_buildings(
     srid: int = STATE_PLANE,
     force: bool = False,
 ) -> Store:
-    """Clean a table of footprints, and commit the numbered result to ``output`` as ``buildings``, beside the ``slivers``."""
+    """Clean a table of footprints, and commit the numbered ``buildings`` and the ``slivers`` to ``output``."""
     store = Store.create(footprints.sparkSession, output, force)
     return store.commit(_cleaned(footprints, tolerance, srid))
 

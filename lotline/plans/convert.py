@@ -146,7 +146,8 @@ def convert_each_layer(
     layers = features.selectExpr("layer AS scope").distinct().join(graph.last_ids, "scope", "left")
     layers = layers.withColumn("last_id", F.coalesce(F.last("last_id", ignorenulls=True).over(in_order), F.lit(start)))
     folder = F.concat(F.lit("layer="), F.url_encode("scope")).alias("folder")
-    layers = broadcast_if_small(layers.select("scope", F.lag("last_id", 1, start).over(in_order).alias("start_id"), "last_id", folder))
+    start_id = F.lag("last_id", 1, start).over(in_order).alias("start_id")
+    layers = broadcast_if_small(layers.select("scope", start_id, "last_id", folder))
 
     graph = replace(graph, elements=graph.elements.join(layers, "scope"))
     placed = in_creation_order(graph, F.col("start_id"), conversion.elements_per_document)

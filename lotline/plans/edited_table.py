@@ -30,7 +30,8 @@ def merge_feed(store: Store, edits: DataFrame, batches: int) -> Store:
     however early its edits were received.
     """
     received = F.unix_micros("received_at")
-    feed = list(edits.agg(F.count("*"), F.sum(F.xxhash64("edit_id", received).cast("decimal(38)")).cast("string")).first())
+    checksum = F.sum(F.xxhash64("edit_id", received).cast("decimal(38)"))
+    feed = edits.agg(F.concat_ws(" ", F.count("*"), checksum)).first()[0]
     if store.notes.get("feed") == feed:
         edits = edits.where(received > store.notes["received_until"])
     for end, batch in split_into_batches(edits, received, batches).items():

@@ -30,7 +30,8 @@ def start_cleaning(
     (faces, slivers), blocks = run_together(store.spark, steps)
     buildings = number_faces(faces)
     notes = {"tolerance": tolerance, "srid": srid, "last_building_id": buildings.count()}
-    return store.commit({"footprints": blocks.hint("rebalance", "block"), "buildings": buildings, "slivers": slivers}, notes=notes)
+    tables = {"footprints": blocks.hint("rebalance", "block"), "buildings": buildings, "slivers": slivers}
+    return store.commit(tables, notes=notes)
 
 
 def merge_footprint_edits(store: Store, edits: DataFrame) -> Store:
@@ -59,7 +60,9 @@ def merge_footprint_edits(store: Store, edits: DataFrame) -> Store:
     fresh, stale = (rows.withColumn("shape", shape_key(F.col("geom"))) for rows in (fresh, stale))
     added = number_faces(fresh.join(stale, "shape", "left_anti"), last_id + 1)
     vanished = stale.join(fresh, "shape", "left_anti")
-    revisions = {"footprints": Revision("block", blocks, regrouped), "buildings": Revision("building_id", vanished, added)}
+    revisions = {
+        "footprints": Revision("block", blocks, regrouped), "buildings": Revision("building_id", vanished, added)
+    }
     notes = {"last_building_id": last_id + added.count()}
     return store.commit(revise=revisions, append={"edits": winners, "slivers": slivers}, notes=notes)
 

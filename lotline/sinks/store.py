@@ -74,7 +74,7 @@ class Store:
         return sorted(self._tables)
 
     def folders(self, name: str) -> list[str]:
-        """The Parquet folders that a table lies in. After a revision, only ``read`` knows which of their files count."""
+        """The Parquet folders that a table lies in. After a revision, only ``read`` knows which files count."""
         if name not in self:
             raise KeyError(f"{self.root.uri} holds no committed table {name!r}")
         return [f"{self.root.uri}/{folder}" for folder in self._tables[name]["folders"]]

@@ -83,7 +83,7 @@ _ROWS_PER_BATCH = 4096
 
 
 class Reader(NamedTuple):
-    """The two halves of reading one format. If ``split`` can guess a cut wrong, ``split_again`` is a slower, sure way."""
+    """The two halves of reading one format. If ``split`` can guess a cut wrong, ``split_again`` is the sure way."""
 
     split: Callable[[Blob, Mapping[str, Blob], int], Iterator[Chunk]]
     decode: Callable[[Chunk], Decoded]
@@ -210,7 +210,7 @@ def scan_files(
     """
     record = ", ".join(f"{name} {kind}" for name, kind in record_schema.items())
     second_ways = {name: Reader(one.split_again, one.decode) for name, one in readers.items() if one.split_again}
-    badly_cut = f"status IS NOT NULL AND chunk_no IS NOT NULL AND format IN ({', '.join(map(repr, ['', *second_ways]))})"
+    can_retry = F.col("status").isNotNull() & F.col("format").isin(*second_ways)
 
     def read(some: DataFrame, ways: Mapping[str, Reader]) -> tuple[DataFrame, DataFrame, int]:
         chunks = flat_map_rows(some, partial(_split, ways, chunk_bytes), f"{_CHUNK_ID}, chunk {CHUNK_TYPE}", _size)
@@ -220,14 +220,15 @@ def scan_files(
         summaries = rows.where("slot IS NULL").drop("slot", *record_schema)
         # Only a file that was cut at all can have been cut badly.
         was_cut = F.max("chunk_no").over(Window.partitionBy("file_path")) > 0 if second_ways else F.lit(False)
-        summaries, retries = checkpoint_counting(summaries.withColumn("retry", was_cut & F.expr(badly_cut)), "retry")
+        summaries, retries = checkpoint_counting(summaries.withColumn("retry", was_cut & can_retry), "retry")
         return rows if keep_records else rows.limit(0), summaries, retries
 
     rows, summaries, retries = read(sources, readers)
     if retries:
         failed = broadcast_if_small(summaries.where("retry").select("file_path").distinct())
-        again = read(sources.join(failed, "file_path", "left_semi"), second_ways)
-        rows, summaries = (a.join(failed, "file_path", "left_anti").unionByName(b) for a, b in zip((rows, summaries), again))
+        new_rows, new_summaries, _ = read(sources.join(failed, "file_path", "left_semi"), second_ways)
+        rows = rows.join(failed, "file_path", "left_anti").unionByName(new_rows)
+        summaries = summaries.join(failed, "file_path", "left_anti").unionByName(new_summaries)
     return Scan(rows, summaries.drop("retry"), list(record_schema))
 
 
@@ -260,7 +261,8 @@ def _decode_chunks(
 ) -> DataFrame:
     """The records of each chunk, each with its ``slot``, and one row without a slot that sums the chunk up."""
     schema = DataType.fromDDL(f"{_SUMMARY}, slot int, {record}")
-    row_type, summary_type, record_type = (to_arrow_type(one) for one in (schema, *map(DataType.fromDDL, (_SUMMARY, record))))
+    row_type = to_arrow_type(schema)
+    summary_type, record_type = (to_arrow_type(DataType.fromDDL(part)) for part in (_SUMMARY, record))
 
     def decode(row: dict) -> tuple[dict, pa.RecordBatch | None]:
         if (chunk := row.pop("chunk")) is None:

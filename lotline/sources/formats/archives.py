@@ -11,7 +11,7 @@ from lotline.sources.formats.chunks import Blob
 
 
 def archive_members(file_path: str, archive: Blob) -> Iterator[tuple[str, BinaryIO]]:
-    """The name of each file in an archive, and a stream to read before the next. A repeated name means its last entry."""
+    """The name of each file in an archive, and a stream to read at once. A repeated name means its last entry."""
     with archive.open() as stream:
         if file_path.endswith(".zip"):
             with zipfile.ZipFile(stream) as members:

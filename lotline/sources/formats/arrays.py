@@ -26,4 +26,5 @@ def lists(sizes: np.ndarray | Sequence[int], items: pa.Array) -> pa.ListArray:
 
 def structs(absent: np.ndarray | None = None, **fields) -> pa.StructArray:
     """Columns as one struct column, null where ``absent``."""
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=None if absent is None else pa.array(absent))
+    mask = None if absent is None else pa.array(absent)
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields), mask=mask)

@@ -68,7 +68,7 @@ class Chunk(NamedTuple):
 
 
 class Decoded(NamedTuple):
-    """The ``rows`` of a chunk in file order, as columns or dictionaries, its field names, and which rows are deleted."""
+    """The ``rows`` of a chunk in file order, as columns or dictionaries, which are deleted, and the field names."""
 
     rows: pa.StructArray | list[dict]
     fields: tuple[str, ...] = ()

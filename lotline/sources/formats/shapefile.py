@@ -58,7 +58,8 @@ def decode_shapefile(chunk: Chunk) -> Decoded:
 
     row, field = np.divmod(np.arange(len(table) * len(fields)), max(len(fields), 1))
     columns = pa.chunked_array([_texts(table[:, span], chunk.encoding) for span in fields.values()], pa.string())
-    pairs = structs(k=pa.array(fields, pa.string()).take(field), v=columns.combine_chunks().take(field * len(table) + row))
+    values = columns.combine_chunks().take(field * len(table) + row)
+    pairs = structs(k=pa.array(fields, pa.string()).take(field), v=values)
     origin = starts.min(initial=1 << 62)
     geom = _geometries(shapes, starts - origin, ends - origin, deleted, chunk.srid)
     return Decoded(structs(attrs=lists(np.full(len(table), len(fields)), pairs), geom=geom), tuple(fields), deleted)
@@ -124,7 +125,8 @@ def _geometries(data: bytes, starts: np.ndarray, ends: np.ndarray, deleted: np.n
         raise ValueError(f"shape type {min(unknown)} is not supported")
     types %= 10
     has_parts = (types == _LINE) | (types == _POLYGON)
-    parts, vertices = integers(has_parts, 36), integers(has_parts, 40) + integers(types == _MULTIPOINT, 36) + (types == _POINT)
+    parts = integers(has_parts, 36)
+    vertices = integers(has_parts, 40) + integers(types == _MULTIPOINT, 36) + (types == _POINT)
     first_vertex = starts + np.select([has_parts, types == _MULTIPOINT], [44 + 4 * parts, 40], 4)
     if (first_vertex + _VERTEX_BYTES * vertices > ends)[~deleted].any():
         raise ValueError("a shape is longer than its record")
@@ -140,7 +142,8 @@ def _geometries(data: bytes, starts: np.ndarray, ends: np.ndarray, deleted: np.n
     if not (np.isfinite(x).all() and np.isfinite(y).all()):
         raise ValueError("a coordinate is not a finite number")
 
-    opens = np.flatnonzero((types[record] != _POLYGON) | (np.diff(record, prepend=-1) != 0) | _are_clockwise(x, y, sizes))
+    is_first = np.diff(record, prepend=-1) != 0
+    opens = np.flatnonzero((types[record] != _POLYGON) | is_first | _are_clockwise(x, y, sizes))
     counts = np.bincount(record[opens], minlength=len(starts))
     names = pa.array([prefix + _PIECE_KINDS.get(number, "") for prefix in ("", "Multi") for number in range(10)])
     piece_rings = lists(np.diff(opens, append=len(record)), lists(sizes, structs(x=x, y=y)))

@@ -117,8 +117,8 @@ def unusable_systems(chunks: DataFrame, expected: int | None = None) -> DataFram
     """A report on the files of some ``Scan.chunks`` whose coordinate system is unsupported or not the ``expected``."""
     judge = value_function(lambda layer: system_problem(layer["srid"], layer["prj"], expected), "string")
     declared = chunks.select("file_path", "srid", "prj").distinct()
-    report = declared.select("file_path", F.lit(UNSUPPORTED).alias("status"), judge(F.struct("srid", "prj")).alias("reason"))
-    return report.where("reason IS NOT NULL")
+    reason = judge(F.struct("srid", "prj")).alias("reason")
+    return declared.select("file_path", F.lit(UNSUPPORTED).alias("status"), reason).where("reason IS NOT NULL")
 
 
 def with_gid(records: DataFrame) -> DataFrame:
@@ -159,7 +159,8 @@ def _held_or_stored(stream: BinaryIO, scratch: str, chunk_bytes: int) -> Blob:
         return Blob.of(beginning)
     uri = f"{scratch}/{uuid.uuid4().hex}"
     with atomic_output(uri) as file:
-        return Blob(uri, 0, sum(map(file.write, chain([beginning], iter(partial(stream.read, chunk_bytes), b"")))), None)
+        size = sum(map(file.write, chain([beginning], iter(partial(stream.read, chunk_bytes), b""))))
+    return Blob(uri, 0, size, None)
 
 
 def _with_sidecars(files: DataFrame) -> DataFrame:

@@ -66,7 +66,8 @@ def read_features(spark: SparkSession, output: str) -> DataFrame:
     pages = pick_per_group(pages, ["file_path"], ["delivered_at", "code_page"])
     pages = pages.select(F.concat(without_suffix("file_path"), F.lit(".shp")).alias("file_path"), "code_page")
     attrs = value_function(_decoded, PAIRS_TYPE)(F.struct("raw_attrs", "code_page"))
-    return lookup(store.read("features"), pages, ["file_path"]).withColumn("attrs", attrs).drop("raw_attrs", "code_page")
+    features = lookup(store.read("features"), pages, ["file_path"])
+    return features.withColumn("attrs", attrs).drop("raw_attrs", "code_page")
 
 
 def read_districts(spark: SparkSession, output: str) -> DataFrame:

@@ -176,7 +176,9 @@ def test_parquet_layers(report, data_dir):
     expected = []
     for name in conversion.PARQUET_LAYERS:
         rows = table_rows(data_dir, name)
-        features = [(0, row.pop("geom"), {k: "" if v is None else str(v).strip() for k, v in row.items()}) for row in rows]
+        features = [
+            (0, row.pop("geom"), {k: "" if v is None else str(v).strip() for k, v in row.items()}) for row in rows
+        ]
         expected += [(name, tags_text(tags), *element) for *element, tags in GraphModel(features).tagged()]
     assert_same_rows(report.select(["source", "tags", "kind", "children", "west", "south"]), expected)
     assert len(set(zip(report["source"], report["element_id"]))) == report.num_rows

@@ -68,7 +68,9 @@ def test_quantiles_are_within_half_a_percentile(report, data_dir):
         assert values[measure][low - 1] - 1e-7 <= estimate <= values[measure][high - 1] + 1e-7
 
 
-@pytest.mark.parametrize(("report", "statement"), TARGETS.items(), indirect=["report"], ids=[q.__name__ for q in TARGETS])
+@pytest.mark.parametrize(
+    ("report", "statement"), TARGETS.items(), indirect=["report"], ids=[q.__name__ for q in TARGETS]
+)
 def test_every_held_out_or_unlabelled_row_is_predicted_once(report, statement, data_dir):
     expected = run_sql(data_dir, statement)
     assert expected.rows

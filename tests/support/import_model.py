@@ -59,7 +59,9 @@ def assemble(jts, elements: dict) -> dict[tuple, list]:
             rings.append([places[ref] for ref in ring])
         if min(map(len, rings)) >= 4:
             shapes = [jts.shape([[ring]]) for ring in rings] if len(rings) > 1 else [None]
-            around = [[r for r, other in zip(rings, shapes) if other is not own and other.covers(own)] for own in shapes]
+            around = [
+                [r for r, other in zip(rings, shapes) if other is not own and other.covers(own)] for own in shapes
+            ]
             areas[kind, number] = [
                 [shell] + [ring for ring, outer in zip(rings, around) if shell in outer and len(outer) == len(own) + 1]
                 for shell, own in zip(rings, around)
@@ -99,7 +101,9 @@ def imported(jts, footprints: list, addresses: list[dict], mapped: list[dict], r
             dataset = None
         else:
             dataset = "for_existing" if met or buildings else "empty_lot"
-        results[dataset, *rings_of(row["geom"])[0]] = (dataset, "node", None, *main_tags(row, rules), *_corner(row["geom"]))
+        results[dataset, *rings_of(row["geom"])[0]] = (
+            dataset, "node", None, *main_tags(row, rules), *_corner(row["geom"])
+        )
     for i, geom in city.geoms.items():
         dataset = "conflicting_buildings" if i in conflicting else "new_buildings"
         kind = "relation" if len(faces[i]) > 1 else "way"

@@ -44,7 +44,9 @@ def test_import_leaves_out_only_districts_that_are_not_whole_or_lie_in_another_s
         files |= build.address_shapefile(f"{name}/address", [at(n + 1, 99 * n + 5, 5)])
         files[f"{name}/map.osm"] = build.osm_xml([])
     del files["no map/map.osm"]
-    files |= build.shapefile("sparse/address", build.POINT, [[lot(400, 5, 400, 5)[:1]]], SPARSE, [list(SPARSE.values())])
+    files |= build.shapefile(
+        "sparse/address", build.POINT, [[lot(400, 5, 400, 5)[:1]]], SPARSE, [list(SPARSE.values())]
+    )
     files |= {
         "cut/map.osm": build.osm_xml([])[:-1],
         "whole/building.prj": build.UNNUMBERED_PRJ,
@@ -66,9 +68,13 @@ def test_import_leaves_out_only_districts_that_are_not_whole_or_lie_in_another_s
 
 def test_an_import_of_three_named_files_needs_all_of_them_and_the_place(spark, tmp_path):
     files = build.shapefile("a/outlines", build.POLYGON, [[lot(0, 0, 40, 30)]])
-    files |= build.address_shapefile("b/points", [at(1, 5, 5)]) | {"state.osm.pbf": build.osm_pbf([]), "cut.osm": b"<osm"}
+    files |= build.address_shapefile("b/points", [at(1, 5, 5)]) | {
+        "state.osm.pbf": build.osm_pbf([]), "cut.osm": b"<osm"
+    }
     source = build.write_folder(tmp_path / "in", files)
-    command = ["import", f"{source}/a/outlines.shp", str(tmp_path / "out"), "--addresses", f"{source}/b/points.shp", "--map"]
+    command = [
+        "import", f"{source}/a/outlines.shp", str(tmp_path / "out"), "--addresses", f"{source}/b/points.shp", "--map"
+    ]
     with pytest.raises(ValueError, match="addr:state, addr:country"):
         main([*command, f"{source}/state.osm.pbf", "--city", "Elmwick"])
     for extract, error in (("absent.osm", FileNotFoundError), ("cut.osm", ValueError), ("b/points.shp", ValueError)):
@@ -77,6 +83,10 @@ def test_an_import_of_three_named_files_needs_all_of_them_and_the_place(spark, t
     assert not (tmp_path / "out").exists()
 
     main([*command, f"{source}/state.osm.pbf", *PLACE_OPTIONS])
-    assert exported_tags(tmp_path / "out") == [PLACE | {"building": "yes", "addr:housenumber": "1", "addr:street": "Elm Street"}]
+    assert exported_tags(tmp_path / "out") == [
+        PLACE | {"building": "yes", "addr:housenumber": "1", "addr:street": "Elm Street"}
+    ]
     main(["package", str(tmp_path / "out"), str(tmp_path / "tiles"), "--side", "500", *PLACE_OPTIONS])
-    assert [path.parts[-2:] for path in tmp_path.glob("tiles/osm/*/*/*.osm")] == [("1400000_570000", "new_buildings.osm")]
+    assert [path.parts[-2:] for path in tmp_path.glob("tiles/osm/*/*/*.osm")] == [
+        ("1400000_570000", "new_buildings.osm")
+    ]

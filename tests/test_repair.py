@@ -84,7 +84,9 @@ def grid_shapes(count: int) -> list[dict]:
         return rng.randint(0, 4) * step, rng.randint(0, 4) * step
 
     def ring() -> list:
-        return closed(*[corner() for _ in range(rng.randint(3, 6))]) if rng.random() < 0.5 else box(*corner(), *corner())
+        return closed(*[corner() for _ in range(rng.randint(3, 6))]) if rng.random() < 0.5 else box(
+            *corner(), *corner()
+        )
 
     return [
         multipolygon(*[[ring() for _ in range(rng.choice([1, 1, 2, 3]))] for _ in range(rng.choice([1, 1, 2]))])
@@ -95,7 +97,9 @@ def grid_shapes(count: int) -> list[dict]:
 def rotated_rings(count: int) -> list[dict]:
     """Random rings whose spikes, touches and crossings rounding has made inexact."""
     rng = random.Random(2)
-    rings = [closed((20, 30), (50, 40), (0, 0), (50, 50), (20, 20)), closed((10, 10), (50, 40), (10, 30), (30, 30), (40, 40))]
+    rings = [
+        closed((20, 30), (50, 40), (0, 0), (50, 50), (20, 20)), closed((10, 10), (50, 40), (10, 30), (30, 30), (40, 40))
+    ]
     shapes = [turned(polygon(ring)) for ring in rings]
     while len(shapes) < count:
         ring = closed(*[(10 * rng.randint(0, 5), 10 * rng.randint(0, 5)) for _ in range(rng.randint(4, 7))])
@@ -120,7 +124,10 @@ def outcomes(spark):
     """For each group of shapes: each shape, whether it is valid, its repaired row and its even-odd form."""
     geoms = [geom for group in GROUPS.values() for geom in group]
     jobs = [partial(applied, spark, operator, geoms) for operator in (flag_invalid, repair_polygons, make_valid)]
-    rows = ((geom, flag["valid"], row, even_odd["geom"]) for geom, flag, row, even_odd in zip(geoms, *run_together(spark, jobs), strict=True))
+    rows = (
+        (geom, flag["valid"], row, even_odd["geom"])
+        for geom, flag, row, even_odd in zip(geoms, *run_together(spark, jobs), strict=True)
+    )
     return {name: [next(rows) for _ in group] for name, group in GROUPS.items()}
 
 

@@ -79,7 +79,9 @@ def test_the_nearest_node_with_the_number_is_found_and_ties_go_to_the_lowest_id(
     rows = [(n, *feet_to_degrees(EAST + x, NORTH), {"addr:housenumber": tag} if tag else {}) for n, x, tag in offers]
     nodes = frame(spark, "id long, lon double, lat double, tags map<string,string>", rows)
     addresses = frame(spark, "raw_addresses", [at(7, 0, 0, addr_frac="A"), at(8, 0, 0), address(5)])
-    found = match_address_nodes(addresses, nodes).selectExpr("gid", "housenumber", "matches", "node_id", "round(distance_m)")
+    found = match_address_nodes(addresses, nodes).selectExpr(
+        "gid", "housenumber", "matches", "node_id", "round(distance_m)"
+    )
     assert_same_rows(found, [(7, "7 A", 3, 8, 4)])
 
 

@@ -154,7 +154,8 @@ def test_only_faces_narrower_than_the_tolerance_are_set_aside(spark):
 
 def test_a_house_with_a_hairline_spike_is_no_courtyard(spark):
     house = turned(polygon(closed((20, 50), (10, 40), (10, 0), (10, 30), (50, 40))), east=19400)
-    assert sum(describe(rings)[1] for rings in polygons_of(dissolve(footprints(spark, house), 2248)[0])) == pytest.approx(400)
+    united = polygons_of(dissolve(footprints(spark, house), 2248)[0])
+    assert sum(describe(rings)[1] for rings in united) == pytest.approx(400)
 
 
 def test_only_the_cover_around_an_undecided_face_is_united(spark, monkeypatch):
@@ -164,7 +165,11 @@ def test_only_the_cover_around_an_undecided_face_is_united(spark, monkeypatch):
 
     sizes = []
     monkeypatch.setattr(cleaning, "dissolve", counting)
-    faces = frame(spark, f"face string, geom {G.GEOMETRY_TYPE}, area double", [("yard", polygon(box(0, 0, 10, 10)), 100.0)])
+    faces = frame(
+        spark, f"face string, geom {G.GEOMETRY_TYPE}, area double", [("yard", polygon(box(0, 0, 10, 10)), 100.0)]
+    )
     joined_outside = [box(0, 0, 3, 20), box(7, 0, 10, 20), box(0, 20, 10, 30)]
-    cover = footprints(spark, *map(polygon, joined_outside), *[polygon(box(x, 0, x + 9, 9)) for x in range(50, 950, 10)])
+    cover = footprints(
+        spark, *map(polygon, joined_outside), *[polygon(box(x, 0, x + 9, 9)) for x in range(50, 950, 10)]
+    )
     assert (drop_courtyards(faces, cover).count(), sizes) == (1, [2, 3])

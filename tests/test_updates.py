@@ -151,7 +151,9 @@ def test_a_district_is_held_back_until_complete_and_then_loaded_once(spark, tmp_
 
 
 def test_a_late_code_page_still_decides_the_text_and_only_the_earlier_map_is_loaded(spark, tmp_path):
-    files = build.shapefile("a/building", build.POLYGON, []) | {"a/map.osm.pbf": build.osm_pbf([("node", 1, 0, 0, [], {})])}
+    files = build.shapefile("a/building", build.POLYGON, []) | {
+        "a/map.osm.pbf": build.osm_pbf([("node", 1, 0, 0, [], {})])
+    }
     files |= build.address_shapefile("a/address", [address(1, st_name="CAFÉ €")], encoding="cp1252")
     files["a/map.osm"] = build.osm_xml([("node", 2, 0, 0, [], {})])
     output = str(tmp_path / "districts")
