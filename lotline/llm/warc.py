@@ -4,33 +4,28 @@ An archive folder holds ``records/*.warc.gz``, the ``index``, and ``files``, a t
 record files. A task that is retried writes new files; those that no table lists are left-overs.
 """
 
-import hashlib
 import uuid
-import zlib
 from collections.abc import Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import stream_rows
 from lotline.llm.capture_index import LINES_PER_BLOCK, LINES_PER_SHARD, search_index, url_key, write_index
 from lotline.llm.frames import as_id, as_text, attach, materialize, measured
+from lotline.llm.warc_records import Record, info_record, pack, page_record, record_headers
 from lotline.paths import SharedPath, atomic_output, task_file_system
 from lotline.runtime import task_count
 from lotline.sinks.store import OutputExistsError
-
-NO_URL = "about:blank"
+from lotline.sources.files import list_files
 
 _LOCATION = "struct<filename: string, offset: long, length: long>"
-_CAPTURE = f"page_id long, url string, type string, digest string, record {_LOCATION}, response {_LOCATION}"
+_CAPTURE = f"page_id long, url string, date string, type string, digest string, record {_LOCATION}"
 _RECORD = "page_id long, url string, record_type string, refers_to long, payload binary"
-_URI_PUNCTUATION = "!#$%&'()*+,/:;=?@[]"
-_GZIP = 31
 _READ_RUN_BYTES = 4 << 20
 
 
@@ -51,38 +46,48 @@ def write_archive(pages: DataFrame, folder: str, options: ArchiveOptions = Archi
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the least id is stored
     as a response, and the others as revisits of it. Null ids come last, and the URL breaks ties. A null
-    page is empty, a null URL is written as ``NO_URL``, and a repeated row is written again under the
+    page is empty, a null URL is written as about:blank, and a repeated row is written again under the
     same record id.
     """
     root = SharedPath(pages.sparkSession, folder)
     if root.names():
         raise OutputExistsError(f"{folder} is not empty")
-    moment, records = (options.captured_at or datetime.now(UTC)).astimezone(UTC), f"{root.uri}/records"
-    schema = f"page_id long, url string, type string, digest string, record {_LOCATION}"
-    planned = _with_originals(pages, options.min_revisit_bytes)
-    captures = materialize(stream_rows(planned, lambda rows: _write_files(rows, records, moment, options), schema))
+    date = f"{(options.captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
+    planned, records = _with_originals(pages, options.min_revisit_bytes), f"{root.uri}/records"
+    _index(stream_rows(planned, lambda rows: _write_files(rows, records, date, options), _CAPTURE), root.uri, options)
 
-    # The index line of a revisit also locates its response, so that reading it needs no second search.
-    responses, revisits = (captures.where(F.col("type") == kind) for kind in ("response", "revisit"))
-    lines = responses.withColumn("response", F.lit(None).cast(_LOCATION))
-    if not revisits.isEmpty():
-        stored = responses.groupBy("digest").agg(F.min("record").alias("response"))
-        lines = lines.unionByName(attach(revisits, stored.hint("merge"), ["digest"]))
-    value = F.concat(F.lit(f"{moment:%Y%m%d%H%M%S} "), F.to_json(F.struct("*")))
-    entries = materialize(lines.select(url_key("url").alias("key"), value.alias("value")))
-    captures.groupBy("record.filename").count().write.parquet(f"{root.uri}/files")
-    write_index(entries, f"{root.uri}/index", options.lines_per_block, options.lines_per_shard)
+
+def index_archive(spark: SparkSession, folder: str, options: ArchiveOptions = ArchiveOptions()) -> None:
+    """Index the responses and revisits in the ``.warc.gz`` files that any writer has put under ``<folder>/records``.
+
+    Each file is streamed by one task. A damaged one fails the job, as does an index that exists already.
+    """
+    root = SharedPath(spark, folder).uri
+
+    def scan(files: Iterator[tuple]) -> Iterator[tuple]:
+        system, records = task_file_system(f"{root}/records")
+        for (name,) in files:
+            with system.open_input_stream(f"{records}/{name}", compression=None, buffer_size=1 << 20) as file:
+                for record, offset, length in record_headers(file):
+                    url, date, kind, digest = (
+                        record.fields.get(f"warc-{field}") for field in ("target-uri", "date", "type", "payload-digest")
+                    )
+                    if kind in ("response", "revisit"):
+                        yield record.page_id, url and url.strip("<>"), date, kind, digest, (name, offset, length)
+
+    names = list_files(spark, f"{root}/records").where(F.col("file_path").endswith(".warc.gz")).select("file_path")
+    _index(stream_rows(names.repartition(task_count(spark)), scan, _CAPTURE), root, options)
 
 
 def find_captures(urls: DataFrame, folder: str, prefix: bool = False) -> DataFrame:
     """The captures of each different ``url``, or with ``prefix`` of all URLs that begin with it.
 
     URLs are compared by ``url_key``, and null finds the pages that had none. One row per key and
-    capture: ``key``, ``page_id``, ``url``, ``type``, ``digest``, and where the ``record`` and, for a
-    revisit, its ``response`` are stored.
+    capture: ``key``, ``page_id``, ``url``, ``date``, ``type``, ``digest``, and where the ``record``
+    and, for a revisit, its ``response`` are stored.
     """
     found = search_index(urls.select(url_key(as_text("url")).alias("key")), f"{folder}/index", prefix)
-    fields = F.from_json(F.expr("substring(value, instr(value, ' ') + 1)"), _CAPTURE)
+    fields = F.from_json(F.expr("substring(value, instr(value, ' ') + 1)"), f"{_CAPTURE}, response {_LOCATION}")
     return found.select("key", F.inline(F.array(fields)))
 
 
@@ -90,7 +95,8 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     """Read what ``find_captures`` found, by byte range. A damaged record fails the job.
 
     One row per capture, all from the records: ``page_id``, ``url``, ``record_type``, ``refers_to`` (the
-    page whose response a revisit repeats) and the full ``payload``.
+    page whose response a revisit repeats) and the full ``payload``. That is null for a revisit whose
+    response is not in this archive.
     """
     spark = captures.sparkSession
     records = SharedPath(spark, f"{folder}/records").uri
@@ -99,11 +105,27 @@ def read_captures(captures: DataFrame, folder: str) -> DataFrame:
     return stream_rows(runs.sortWithinPartitions("filename", "offset"), lambda rows: _read(rows, records), _RECORD)
 
 
+def _index(captures: DataFrame, folder: str, options: ArchiveOptions) -> None:
+    """The index line of a revisit also locates its response, so that reading it needs no second search."""
+    captures = materialize(captures)
+    responses, revisits = (captures.where(F.col("type") == kind) for kind in ("response", "revisit"))
+    lines = responses.withColumn("response", F.lit(None).cast(_LOCATION))
+    if not revisits.isEmpty():
+        stored = responses.where("digest IS NOT NULL").groupBy("digest").agg(F.min("record").alias("response"))
+        lines = lines.unionByName(attach(revisits, stored.hint("merge"), ["digest"], "left"))
+    value = F.concat_ws(
+        " ", F.left(F.regexp_replace(as_text("date"), "[^0-9]", ""), F.lit(14)), F.to_json(F.struct("*"))
+    )
+    entries = materialize(lines.select(url_key("url").alias("key"), value.alias("value")))
+    captures.groupBy("record.filename").count().write.parquet(f"{folder}/files")
+    write_index(entries, f"{folder}/index", options.lines_per_block, options.lines_per_shard)
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its digest and, if it is a revisit, the id and URL of its ``original``."""
     url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
     rows = pages.select(as_id("page_id"), url, as_text("html").cast("binary").alias("payload"))
-    rows = rows.withColumn("digest", F.sha2("payload", 256))
+    rows = rows.withColumn("digest", F.concat(F.lit("sha256:"), F.sha2("payload", 256)))
     page = F.struct(F.isnull("page_id").alias("is_nameless"), "page_id", "url")
     large = rows.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
     repeated = large.agg(F.min(page).alias("first"), F.count("*").alias("count")).where("count > 1")
@@ -113,80 +135,31 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     return joined.select("page_id", "url", "digest", "payload", is_revisit, "first_id", "first_url")
 
 
-def _write_files(rows: Iterator[tuple], folder: str, moment: datetime, options: ArchiveOptions) -> Iterator[tuple]:
-    date, level = f"{moment:%Y-%m-%dT%H:%M:%SZ}", options.compression_level
+def _write_files(rows: Iterator[tuple], folder: str, date: str, options: ArchiveOptions) -> Iterator[tuple]:
     for first in rows:
         name = f"{uuid.uuid4().hex}.warc.gz"
         with atomic_output(f"{folder}/{name}") as stream:
-            offset = stream.write(zlib.compress(_info_record(name, date), level, _GZIP))
+            offset = stream.write(pack(info_record(name, date), options.compression_level))
             for page_id, url, digest, payload, is_revisit, *original in chain([first], rows):
-                record = _page_record(page_id, url, digest, payload, original if is_revisit else None, date)
-                length = stream.write(zlib.compress(record, level, _GZIP))
-                yield page_id, url, "revisit" if is_revisit else "response", digest, (name, offset, length)
+                record = page_record(page_id, url, digest, payload, original if is_revisit else None, date)
+                length = stream.write(pack(record, options.compression_level))
+                yield page_id, url, date, "revisit" if is_revisit else "response", digest, (name, offset, length)
                 offset += length
                 if offset >= options.file_bytes:
                     break
 
 
-def _info_record(name: str, date: str) -> bytes:
-    fields = {"WARC-Type": "warcinfo", "WARC-Record-ID": _record_id(name), "WARC-Date": date, "WARC-Filename": name}
-    block = b"software: lotline\r\nformat: WARC File Format 1.1\r\n"
-    return _record(fields | {"Content-Type": "application/warc-fields"}, block)
-
-
-def _page_record(
-    page_id: int | None, url: str | None, digest: str, payload: bytes, original: list | None, date: str
-) -> bytes:
-    fields = {
-        "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(page_id, url, digest, date),
-        "WARC-Date": date,
-        "WARC-Target-URI": _target(url),
-        "WARC-Payload-Digest": f"sha256:{digest}",
-        "Page-ID": page_id,
-        "Content-Type": "application/http; msgtype=response",
-    }
-    if original:
-        fields |= {
-            "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest",
-            "WARC-Refers-To": _record_id(*original, digest, date),
-            "WARC-Refers-To-Target-URI": _target(original[1]),
-            "WARC-Refers-To-Date": date,
-        }
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
-    return _record(fields, head if original else head + payload)
-
-
-def _record(fields: dict, block: bytes) -> bytes:
-    header = "".join(f"{name}: {value}\r\n" for name, value in fields.items() if value is not None)
-    return b"WARC/1.1\r\n%bContent-Length: %d\r\n\r\n%b\r\n\r\n" % (header.encode(), len(block), block)
-
-
-def _record_id(*identity) -> str:
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, ascii(identity))}>"
-
-
-def _target(url: str | None) -> str:
-    return quote(url, _URI_PUNCTUATION) if url else NO_URL
-
-
 def _read(places: Iterator[tuple], folder: str) -> Iterator[tuple]:
     with _RangeReader(folder) as own, _RangeReader(folder) as others:
         for place in places:
-            fields, payload = own.record(*place[:3])
-            refers_to = None
-            if fields["WARC-Type"] == "revisit":
-                response, payload = others.record(*place[3:])
-                if response["WARC-Record-ID"] != fields["WARC-Refers-To"]:
-                    raise ValueError(f"the index does not lead to the response of {fields['WARC-Record-ID']}")
-                refers_to = _page_id(response)
-            if fields["WARC-Payload-Digest"] != f"sha256:{hashlib.sha256(payload).hexdigest()}":
-                raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
-            yield _page_id(fields), fields["WARC-Target-URI"], fields["WARC-Type"], refers_to, payload
-
-
-def _page_id(fields: dict[str, str]) -> int | None:
-    return int(fields["Page-ID"]) if "Page-ID" in fields else None
+            record = own.record(*place[:3])
+            kind, payload, refers_to = record.fields["warc-type"], record.payload, None
+            if kind == "revisit":
+                response = others.record(*place[3:]) if place[3] else None
+                payload, refers_to = (response.payload, response.page_id) if response else (None, None)
+            if payload is not None and not record.describes(payload):
+                raise ValueError(f"the payload of {record.fields['warc-record-id']} does not match its digest")
+            yield record.page_id, record.fields["warc-target-uri"].strip("<>"), kind, refers_to, payload
 
 
 class _RangeReader(ExitStack):
@@ -197,11 +170,8 @@ class _RangeReader(ExitStack):
         self._system, self._folder = task_file_system(folder)
         self._name = self._file = None
 
-    def record(self, name: str, offset: int, length: int) -> tuple[dict[str, str], bytes]:
-        """The header fields of a record, and the body of its HTTP message."""
+    def record(self, name: str, offset: int, length: int) -> Record:
         if name != self._name:
             self.close()
             self._name, self._file = name, self.enter_context(self._system.open_input_file(f"{self._folder}/{name}"))
-        header, _, rest = zlib.decompress(self._file.read_at(length, offset), _GZIP).partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
-        return fields, rest[rest.index(b"\r\n\r\n") + 4 : int(fields["Content-Length"])]
+        return Record.unpack(self._file.read_at(length, offset))
