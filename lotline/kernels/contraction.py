@@ -1,9 +1,11 @@
 """The task-local half of the iterative graph operators: shrink whatever part of a graph one task sees."""
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def bounded_tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
@@ -67,18 +69,26 @@ def local_paths(fragments: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def local_reach(seeds: pa.Table, links: pa.Table) -> pa.Table:
-    """Every ``(node, label)`` that some links carry the given ones to."""
-    targets: dict = {}
-    for source, target in zip(links["src"].to_pylist(), links["dst"].to_pylist()):
-        targets.setdefault(source, []).append(target)
-    reached, waiting = set(), list(zip(seeds["node"].to_pylist(), seeds["label"].to_pylist()))
-    while waiting:
-        node, label = waiting.pop()
-        found = {(target, label) for target in targets.get(node, ())} - reached
-        reached |= found
-        waiting += found
-    schema = seeds.select(["node", "label"]).schema
-    return pa.Table.from_pylist([{"node": node, "label": label} for node, label in reached], schema)
+    """Every ``(node, label)`` that some links carry the given ones to. One label is followed at a time."""
+    nodes = pc.unique(pa.chunked_array([*links["src"].chunks, *links["dst"].chunks], links["src"].type))
+    sources, targets = (pc.index_in(links[end], nodes).to_numpy() for end in ("src", "dst"))
+    order = np.argsort(sources, kind="stable")
+    bounds, targets = np.searchsorted(sources[order], np.arange(len(nodes) + 1)).tolist(), targets[order].tolist()
+    starts = pa.table({"label": seeds["label"], "start": pc.index_in(seeds["node"], nodes)})
+    starts = starts.filter(pc.field("start").is_valid()).group_by("label").aggregate([("start", "list")])
+
+    found, counts = array("q"), []
+    for own in starts["start_list"]:
+        reached, waiting = set(), own.as_py()
+        while waiting:
+            node = waiting.pop()
+            new = set(targets[bounds[node] : bounds[node + 1]]) - reached
+            reached |= new
+            waiting += new
+        found.extend(reached)
+        counts.append(len(reached))
+    labels = starts["label"].take(np.repeat(np.arange(len(counts)), counts))
+    return pa.table({"node": nodes.take(np.frombuffer(found, np.int64)), "label": labels})
 
 
 def _matching_ends(keys: pa.Array) -> np.ndarray:

@@ -12,6 +12,8 @@ from lotline.runtime import checkpoint, checkpoint_counting, tasks_for
 
 LINKS_PER_TASK = 1_000_000
 
+_STEPS_PER_CHECKPOINT = 4
+
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For each ``node`` of the undirected links ``(src, dst)``, one node that stands for its ``component``.
@@ -57,13 +59,15 @@ def spread_labels(seeds: DataFrame, links: DataFrame, links_per_task: int = LINK
     shares = links.withColumn("share", F.pmod(F.xxhash64("src", "dst"), tasks))
     entrances = shares.select(F.col("src").alias("node"), F.col("share").alias("entrance")).distinct()
     known = frontier = seeds = checkpoint(seeds.select("node", "label"))
-    while True:
+    for step in count(1):
         entering = frontier.join(entrances, "node").groupBy("entrance")
         reached = entering.cogroup(shares.groupBy("share")).applyInArrow(local_reach, seeds.schema)
         frontier, found = checkpoint_counting(reached.distinct().join(known, ["node", "label"], "left_anti"))
         known = known.union(frontier)
         if tasks == 1 or not found:
             return known
+        if step % _STEPS_PER_CHECKPOINT == 0:
+            known = checkpoint(known.hint("rebalance"))
 
 
 def _undirected(links: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from lotline.kernels.batches import as_points, value_function
 from lotline.kernels.planar import simple_loops
 from lotline.operators.noding import edges_as_lines, line_segments, planar_edges
 from lotline.operators.paths import PLACE, join_fragments, near_together
-from lotline.operators.slabs import checkpoint_shapes
+from lotline.operators.slabs import checkpoint_shapes, shape_count
 from lotline.operators.spatial_join import points_in_shapes
 from lotline.runtime import checkpoint
 
@@ -30,7 +30,7 @@ def polygonize(lines: DataFrame, srid: int | None, by: Sequence[str] = (), left_
     box = G.bounding_box(G.vertices(F.col("geom")))
     outlines = shells.select(*by, "face", (box["xmax"] - box["xmin"]).alias("width"), "geom")
     corners = islands.select(*by, F.col("face").alias("island"), F.inline(F.slice(F.get("holes", 0), 1, 1)))
-    enclosed = points_in_shapes(corners, outlines, by).where(~F.col("on_outline"))
+    enclosed = points_in_shapes(corners, outlines, by, shape_count(boundaries)).where(~F.col("on_outline"))
     parents = enclosed.groupBy("island").agg(F.min_by("face", "width").alias("face"))
     adopted = parents.join(islands.select(F.col("face").alias("island"), "holes"), "island")
     adopted = adopted.groupBy("face").agg(F.flatten(F.collect_list("holes")).alias("adopted"))
@@ -42,7 +42,7 @@ def polygonize(lines: DataFrame, srid: int | None, by: Sequence[str] = (), left_
 
 def outline_faces(features: DataFrame, srid: int | None, by: Sequence[str] = ()) -> DataFrame:
     """The bounded faces that the rings of all features cut the plane into."""
-    return checkpoint(polygonize(edges_as_lines(planar_edges(features, by)), srid, by))
+    return checkpoint_shapes(polygonize(edges_as_lines(planar_edges(features, by)), srid, by))
 
 
 def face_owners(faces: DataFrame, features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +51,8 @@ def face_owners(faces: DataFrame, features: DataFrame, by: Sequence[str] = ()) -
     No outline passes through a face, so one point decides for all of it.
     """
     inside = G.interior_point(G.rings(F.col("geom")))
-    return points_in_shapes(faces.select(*by, "face", F.inline(F.array(inside))), features, by).drop("on_outline")
+    points = faces.select(*by, "face", F.inline(F.array(inside)))
+    return points_in_shapes(points, features, by, shape_count(faces)).drop("on_outline")
 
 
 def unite_faces(faces: DataFrame, srid: int | None, by: Sequence[str] = ()) -> DataFrame:

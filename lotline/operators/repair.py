@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lotline.functions import geometry as G
 from lotline.functions.validity import doubtful_line, doubtful_polygon
 from lotline.operators.chains import merge_edges
-from lotline.operators.faces import face_owners, polygonize, unite_faces
+from lotline.operators.faces import face_owners, outline_faces, polygonize, unite_faces
 from lotline.operators.noding import edges_as_lines, line_segments, node_segments, planar_edges
 from lotline.operators.shapes import explode_pieces, explode_rings, shape_key
 from lotline.operators.skew import lookup
@@ -68,8 +68,7 @@ def valid_parts(features: DataFrame, srid: int | None) -> DataFrame:
     doubtful = checkpoint_shapes(shapes.where(doubtful_polygon("geom")).dropDuplicates(_SHAPE))
     if not shape_count(doubtful):
         return plain
-    faces = checkpoint(polygonize(edges_as_lines(planar_edges(doubtful, _SHAPE)), srid, _SHAPE))
-    return plain.union(_covered(faces, doubtful).select("face", "geom"))
+    return plain.union(_covered(outline_faces(doubtful, srid, _SHAPE), doubtful).select("face", "geom"))
 
 
 def repair_lines(features: DataFrame) -> DataFrame:

@@ -32,9 +32,10 @@ def checkpoint_shapes(features: DataFrame, *other_geometries: str) -> DataFrame:
     return saved
 
 
-def shape_count(features: DataFrame) -> int:
-    """The rows that ``checkpoint_shapes`` counted. Use it for decisions, as a retried task may count twice."""
-    return Sizes(*json.loads(features.schema["geom"].metadata[_SIZES_HINT])).count or 0
+def shape_count(features: DataFrame) -> int | None:
+    """The rows that ``checkpoint_shapes`` counted, if it did. Use it for decisions: a retried task may count twice."""
+    hint = features.schema["geom"].metadata.get(_SIZES_HINT)
+    return hint and (Sizes(*json.loads(hint)).count or 0)
 
 
 def piece_slabs(shapes: DataFrame) -> Boxes:

@@ -18,14 +18,22 @@ T = TypeVar("T")
 MAX_CONCURRENT_ACTIONS = 8
 OBSERVATION_TIMEOUT_SECONDS = 60
 
+_SPLIT_HOT_KEYS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs the next stage an extra shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_HOT_KEYS: "true",
     # Geometry costs far more CPU per shuffled byte than Spark assumes when it merges small partitions.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs run the same operators again and again, in far more stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # With isolation, compiling a stage on an executor asks the application for every class that it mentions.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan anew after every stage.
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
@@ -36,6 +44,12 @@ def get_session(app_name: str = "lotline") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def prefer_splitting_hot_keys(spark: SparkSession) -> None:
+    """Give a session that was built without ``RECOMMENDED_SETTINGS`` the one that skewed joins rely on."""
+    if spark.conf.get(_SPLIT_HOT_KEYS, None) is None:
+        spark.conf.set(_SPLIT_HOT_KEYS, "true")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

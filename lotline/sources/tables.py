@@ -8,6 +8,7 @@ from lotline.functions.geometry import GEOMETRY_TYPE
 from lotline.functions.rules import TagRules, rules_from_table
 from lotline.functions.text import PAIRS_TYPE
 from lotline.paths import SharedPath
+from lotline.runtime import prefer_splitting_hot_keys
 
 ADDRESS_ATTRIBUTES = {
     "addrpt_src": "string",
@@ -50,6 +51,7 @@ _ROW_GROUP_BYTES = 128 << 20
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``, with its declared schema."""
+    prefer_splitting_hot_keys(spark)
     return read_parquet(spark, f"{folder}/{name}.parquet", SCHEMAS[name])
 
 
