@@ -40,9 +40,10 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Conversations are compared by the roles and texts of their turns; turn numbers only give the order.
     Of ``n_copies`` equal conversations, the one with the least id stays.
 
-    Turns without ``conv_id`` belong to no conversation and are left out. Repeated rows count once. A
-    null text is empty and a null role is ``UNKNOWN_ROLE``. Turns without a number come last, and turns
-    with equal numbers are ordered by role and then by the MD5 digest of their text.
+    Turns without ``conv_id`` belong to no conversation and are left out. Repeated rows count once. A null
+    text is empty and a null role is ``UNKNOWN_ROLE``. Turns without a number come last, and turns with
+    equal numbers are ordered by role and then by the MD5 digest of their text. Long texts are used whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     placed = _clean(turns).drop("text").distinct().withColumn("n_turns", F.row_number().over(_in_order()))
     # Each turn is hashed with its position, so the running XOR depends on the order. Two lanes give 128 bits.

@@ -39,7 +39,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """One row per input row: ``page_id`` and the ``text`` that ``render`` gives for its ``html``.
 
     Null and empty pages give an empty text. A null id passes through, and repeated rows are repeated.
-    Nothing is shuffled.
+    Nothing is shuffled. Long pages are rendered whole, other columns are ignored, and an empty table gives
+    no rows.
     """
 
     def render_all(rows: Iterator[tuple]) -> Iterator[tuple]:

@@ -77,11 +77,12 @@ def train_language_model(
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
     """One row per input row, from its ``text`` alone: ``doc_id``, ``lang_pred``, ``score`` and ``spans``.
 
-    A span gives the code points from ``start`` to before ``end`` that are in one ``lang``. ``lang_pred``
-    is the language with the most letters; a tie goes to the one that was commoner in training. ``score``
-    is its share of all letters times its probability on them. Letters of a script that no language uses
-    count for none. A null text or one without letters is ``UNDETERMINED`` with score 0, as are all
-    texts if the model knows no language. Repeated rows get equal answers. Nothing is shuffled.
+    A span gives the code points from ``start`` to before ``end`` that are in one ``lang``. ``lang_pred`` is
+    the language with the most letters; a tie goes to the one that was commoner in training. ``score`` is
+    its share of all letters times its probability on them. Letters of a script that no language uses count
+    for none. A null text or one without letters is ``UNDETERMINED`` with score 0, as are all texts if the
+    model knows no language. Repeated rows get equal answers. Nothing is shuffled. Long texts are used
+    whole, other columns are ignored, and an empty table gives no rows.
     """
     return docs.select(as_id("doc_id"), _verdict(docs, model, switch_penalty)).select("doc_id", "verdict.*")
 

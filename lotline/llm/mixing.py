@@ -66,9 +66,9 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     source's ``target``, ``copies`` and ``taken`` words. A source misses its target by at most half a
     document, as its last open fraction goes to the nearer whole number.
 
-    Null is a source, and an id, like any other. Documents without words get no copy. Repeated rows
-    count as one larger document, and each gets its number of copies. A weight that is null or not
-    positive leaves the source out.
+    Null is a source, and an id, like any other. Documents without words get no copy. Repeated rows count as
+    one larger document, and each gets its number of copies. A weight that is null or not positive leaves
+    the source out. Long texts are used whole, other columns are ignored, and an empty table gives no rows.
     """
     source, size = F.col("source").cast("string"), F.size(words(as_text("text"))).cast("long")
     sized = materialize(docs.select(as_id("doc_id"), source, row_key(*_IDENTITY), size.alias("size")))

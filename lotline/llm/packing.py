@@ -54,10 +54,11 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
     the sequence's ``padded_length``, and the ``ids`` as little-endian 32-bit integers. A sequence is
     padded to the full length unless its own is a power of two.
 
-    Every document ends with ``end_id``, which is all that a null or empty text has. Rows that share an
-    id are all packed: they are ordered by text and numbered by ``copy``, and repeats wait until the end
-    of their block, so that a sequence seldom holds a text twice. Rows without an id are spread over the
-    ranges and come first there. The tokenizer file is read where the job is submitted.
+    Every document ends with ``end_id``, which is all that a null or empty text has. Rows that share an id
+    are all packed: they are ordered by text and numbered by ``copy``, and repeats wait until the end of
+    their block, so that a sequence seldom holds a text twice. Rows without an id are spread over the ranges
+    and come first there. The tokenizer file is read where the job is submitted. A long text fills as many
+    sequences as it needs, other columns are ignored, and an empty table gives no rows.
     """
     definition = Path(tokenizer_path or default_tokenizer_path()).read_text(encoding="utf-8")
     shared, marks = docs.sparkSession.sparkContext.broadcast(definition), SentenceMarks(definition)

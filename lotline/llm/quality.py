@@ -74,8 +74,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     The others get their Mahalanobis ``distance`` from the minimum-covariance-determinant estimate of
     their peers, and are ``kept`` unless it is too large.
 
-    Null is a language, a source and an id like any other. Documents with equal statistics count once
-    in an estimate, so a pile of copies cannot become the norm. Repeated rows get the same verdict.
+    Null is a language, a source and an id like any other. Documents with equal statistics count once in an
+    estimate, so a pile of copies cannot become the norm. Repeated rows get the same verdict. Long texts are
+    used whole, other columns are ignored, and an empty table gives no rows.
     """
     scopes = F.array(_scope("lang", "source"), _scope("lang"), _scope()).alias("scopes")
     rows = materialize(text_statistics(docs, as_id("doc_id"), row_key(*_IDENTITY), scopes))

@@ -45,8 +45,9 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", row_id: str
     """Each input ``row`` as a struct, with its ``shard`` and its ``slot`` there, gapless from 0.
 
     Slots follow a hash of ``row_id``, which shuffles each shard repeatably. Rows are numbered within
-    buckets of that hash, so neither a shard nor a hot key has to pass through one task. Rows that tie
-    in ``row_id``, null included, are ordered by content, and repeated rows get neighbouring slots.
+    buckets of that hash, so neither a shard nor a hot key has to pass through one task. Rows that tie in
+    ``row_id``, null included, are ordered by content, and repeated rows get neighbouring slots. Texts of
+    any length and columns of any name pass through unchanged, and an empty table gives no rows.
     """
     buckets = max(rows.count() // ROWS_PER_BUCKET, _MIN_BUCKETS)
     order = F.xxhash64(F.lit("slot"), row_id)

@@ -44,10 +44,11 @@ class ArchiveOptions:
 def write_archive(pages: DataFrame, folder: str, options: ArchiveOptions = ArchiveOptions()) -> None:
     """Write one record per row of ``page_id``, ``url`` and ``html``, and index them. The folder must be unused.
 
-    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the least id is stored
-    as a response, and the others as revisits of it. Null ids come last, and the URL breaks ties. A null
-    page is empty, a null URL is written as about:blank, and a repeated row is written again under the
-    same record id.
+    Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the least id is stored as a
+    response, and the others as revisits of it. Null ids come last, and the URL breaks ties. A null page is
+    empty, a null URL is written as about:blank, and a repeated row is written again under the same record
+    id. Long pages are stored whole, other columns are ignored, and an empty table gives an archive in which
+    nothing is found.
     """
     root = SharedPath(pages.sparkSession, folder)
     if root.names():
