@@ -5,7 +5,6 @@ others are noded and polygonized like a whole layer, but each in a plane of its
 shape grows with its vertices and crossings, and is spread over tasks like any other.
 """
 
-import uuid
 from collections.abc import Callable
 from functools import partial, reduce
 from typing import NamedTuple
@@ -100,8 +99,8 @@ def register_sql(spark: SparkSession, *tables: DataFrame | str, name: str = SQL_
         f"inline(array(struct({_text_key('geom.pieces')} AS shape, _pieces AS pieces),"
         f" struct({_text_key('_pieces')} AS shape, NULL AS pieces)))"
     )
-    view = f"repaired_shapes_{uuid.uuid4().hex}"
-    checkpoint(known).createTempView(view)
+    view = f"{name}_outcomes"
+    checkpoint(known).createOrReplaceTempView(view)
     found = f"(SELECT max(struct(pieces)) FROM {view} WHERE shape = {_text_key('g.pieces')})"
     unknown = f"raise_error('{name} was not registered for the table that holds this geometry')"
     for statement in (

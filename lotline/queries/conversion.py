@@ -26,7 +26,12 @@ from lotline.operators.skew import with_group_totals
 from lotline.plans import convert
 from lotline.plans.convert import DOCUMENTS, Conversion
 from lotline.plans.load import ADDRESS_LAYER
-from lotline.plans.translations import address_translation, centerline_translation, named_features_translation
+from lotline.plans.translations import (
+    Translation,
+    address_translation,
+    centerline_translation,
+    named_features_translation,
+)
 from lotline.queries.addresses import ADDRESS_TAG_NAMES
 from lotline.queries.files import as_folder, read_deliveries
 from lotline.runtime import checkpoint, run_together, scratch_folder
@@ -164,9 +169,12 @@ def convert_street_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def convert_address_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each delivered address shapefile as a document of its own, unfiltered, and list the nodes."""
-    translation = address_translation(read_rules(spark, data_dir, "standalone"))
+def convert_address_files(spark: SparkSession, data_dir: str, translation: Translation | None = None) -> DataFrame:
+    """Write each delivered address shapefile as a document of its own, unfiltered, and list the nodes.
+
+    The default translation follows the stand-alone rules. ``python_tags`` makes one of any plain function.
+    """
+    translation = translation or address_translation(read_rules(spark, data_dir, "standalone"))
     conversion = Conversion(translation=replace(translation, required_fields=[name.upper() for name in ADDRESS_FIELDS]))
     source = as_folder(named_shapefiles(read_deliveries(spark, data_dir), ADDRESS_LAYER))
     store = convert.convert_each_file(spark, source, scratch_folder(spark, "addresses"), conversion)
