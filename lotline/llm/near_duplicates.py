@@ -8,18 +8,19 @@
 3. Each follows the most typical document in its lists. A leader's followers are cut into blocks of
    bounded size, in which collisions are counted and links confirmed. This settles a group of copies
    in linear time.
-4. Lists that still span several blocks and components are finished exactly, by joining the pairs of
-   blocks that they span. Blocks of one component are never paired.
+4. Lists that still span several blocks and components are finished exactly. Most of their members
+   only share a long passage, which an exact bound on their full sets shows. For the rest, pairs of
+   blocks are joined. Blocks of one component are never paired.
 
 Tasks return only the links that merge components, never all pairs.
 """
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import map_batches
+from lotline.llm.arrays import Ragged, map_batches
 from lotline.llm.frames import as_id, as_text, attach, boxed, materialize, measured, unboxed, uniform
 from lotline.llm.minhash import Similarity, merge_linked, set_digests, shingle_sets, signatures
 from lotline.operators.components import connected_components, relabel
@@ -29,9 +30,12 @@ BLOCK_SHINGLES = 500_000
 
 # What a document weighs in a block beside its shingles. It limits the number of short documents there.
 _DOCUMENT_WEIGHT = 400
+# As shares of a block: the followers that visit all blocks of their group, and a clump that counts as large.
 _ANCHOR_SHARE = 1 / 16
+_LARGE_SHARE = 1 / 16
 _BATCH_BYTES = 1 << 19
 _VERSION = ["doc_id", "text_hash"]
+_CLUMP = ["block", "component"]
 
 
 def find_near_duplicates(
@@ -127,22 +131,26 @@ def _connect(members: DataFrame, texts: DataFrame, similarity: Similarity, block
     """The ``component`` of each ``node`` among the members that has a link."""
     wanted = texts.join(measured(members.select(_VERSION)), _VERSION, "left_semi")
     texts = materialize(wanted.select("doc_id", "text").distinct())
-    members = materialize(_into_blocks(members, ["leader"], block_shingles))
+    members = materialize(_into_blocks(members, block_shingles))
     first = connected_components(_links(_leader_tiles(members, block_shingles), texts, similarity))
 
     members = relabel(members.withColumn("component", F.col("doc_id")), "component", first)
-    unsettled = materialize(_unsettled(members))
-    if unsettled.isEmpty():
+    waiting = materialize(_unsettled(members).drop("prefix"))
+    if waiting.isEmpty():
         return first
-    second = connected_components(_links(_block_pair_tiles(unsettled, block_shingles), texts, similarity))
+    clumps = materialize(_unsettled(_with_exact_prefixes(_clumps(waiting, texts, similarity), similarity)))
+    if clumps.isEmpty():
+        return first
+    tiles = waiting.join(_block_pair_tiles(clumps, block_shingles).hint("merge"), _CLUMP)
+    second = connected_components(_links(tiles, texts, similarity))
     return materialize(relabel(first, "component", second).union(second).distinct())
 
 
-def _into_blocks(members: DataFrame, keys: list[str], block_shingles: int) -> DataFrame:
-    """Deal the members of each group out by hash to as many ``parts`` as its ``total`` weight needs."""
-    totalled = with_group_totals(members, keys, ["doc_id"], total=F.sum("weight"))
+def _into_blocks(members: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each leader's followers out by hash to as many ``parts`` as their ``total`` weight needs."""
+    totalled = with_group_totals(members, ["leader"], ["doc_id"], total=F.sum("weight"))
     sized = totalled.withColumn("parts", F.ceil(F.col("total") / block_shingles))
-    return sized.withColumn("block", F.xxhash64(*keys, F.pmod(F.xxhash64("doc_id"), "parts")))
+    return sized.withColumn("block", F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), "parts")))
 
 
 def _leader_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
@@ -155,36 +163,74 @@ def _leader_tiles(members: DataFrame, block_shingles: int) -> DataFrame:
 
 
 def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of the ``lists`` that span several components and several blocks."""
-    posted = members.select("doc_id", "weight", "leader", "block", "component", F.explode("prefix").alias("list"))
-    spans = (F.min("component") != F.max("component")) & (F.min("block") != F.max("block"))
-    lists = posted.groupBy("list").agg(spans.alias("spans")).where("spans")
+    """The members of the lists that span several components and several blocks, with only those as ``prefix``."""
+    posted = members.select("doc_id", "weight", *_CLUMP, F.explode("prefix").alias("list"))
+    lists = posted.groupBy("list").agg((_varies("component") & _varies("block")).alias("spans")).where("spans")
     waiting = attach(posted, lists.hint("merge"), ["list"], "left_semi")
-    return waiting.groupBy("doc_id", "weight", "leader", "component").agg(F.collect_list("list").alias("lists"))
+    return waiting.groupBy("doc_id", "weight", *_CLUMP).agg(F.collect_list("list").alias("prefix"))
+
+
+def _varies(name: str) -> Column:
+    return F.min(name) != F.max(name)
+
 
+def _clumps(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of one block and component as one row: the union of their ``shingles``, and the ``least`` size."""
 
-def _block_pair_tiles(unsettled: DataFrame, block_shingles: int) -> DataFrame:
-    """One ``tile`` for each two blocks that share a list, unless they lie wholly in one component.
+    def unite(block: pa.Table) -> pa.Table:
+        block = block.sort_by([("component", "ascending"), ("doc_id", "ascending")])
+        sets = shingle_sets(block["text"].combine_chunks(), similarity.shingle_words)
+        firsts = np.unique(block["component"], return_index=True)[1]
+        unions, _ = Ragged(sets.values.view(np.int64), sets.offsets[[*firsts, -1]]).tally()
+        return pa.table(
+            {name: block[name].take(firsts) for name in ("doc_id", *_CLUMP)}
+            | {"weight": np.add.reduceat(block["weight"], firsts), "least": np.minimum.reduceat(sets.sizes, firsts)}
+            | {"shingles": pa.ListArray.from_arrays(unions.offsets, unions.values)}
+        )
 
-    Large components get blocks of their own, so that a few strays do not make every pair necessary.
+    schema = "doc_id long, block long, component long, weight long, least long, shingles array<long>"
+    return materialize(members.join(texts.hint("merge"), "doc_id").groupBy("block").applyInArrow(unite, schema))
+
+
+def _with_exact_prefixes(clumps: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each clump as ``prefix`` the shingles that could be the rarest one of a link to another component.
+
+    Such a shingle and the commoner ones must make up the whole overlap, even with the smallest document
+    that has it (Xiao, Wang, Lin and Yu, 2008).
+    """
+    clump, percent = ["doc_id", "weight", "least", *_CLUMP], similarity.percent
+    posted = clumps.select("doc_id", "least", "component", F.explode("shingles").alias("list"))
+    facts = F.count("*").alias("count"), F.min("least").alias("partner"), _varies("component").alias("spans")
+    shared = materialize(posted.groupBy("list").agg(*facts).where("spans"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("count", "list", "partner"))).alias("lists")
+    ranked = posted.join(shared.hint("merge"), "list").groupBy("doc_id").agg(by_rarity)
+    enough = f"100L * (size(lists) - at) >= {percent} * (least + greatest(one.partner - (size(lists) - at), 0))"
+    ranked = ranked.join(clumps.select(clump).hint("merge"), "doc_id")
+    return materialize(ranked.selectExpr(*clump, f"filter(lists, (one, at) -> {enough}).list AS prefix"))
+
+
+def _block_pair_tiles(clumps: DataFrame, block_shingles: int) -> DataFrame:
+    """Pack the clumps into new blocks, and give each two that share a list a ``tile``.
+
+    A large clump is a block of its own, and is not paired with others of its component. Small ones
+    are packed with those that follow the same leader.
     """
-    weighed = with_group_totals(unsettled, ["leader", "component"], ["doc_id"], own=F.sum("weight"))
-    core = F.when(F.col("own") >= _ANCHOR_SHARE * block_shingles, F.col("component"))
-    grouped = weighed.withColumns({"core": core, "group": F.xxhash64("leader", core)})
-    members = materialize(_into_blocks(grouped, ["group"], block_shingles))
-
-    # Blocks that share many lists would be paired in each. So groups are paired first, and their blocks after.
-    touched = members.select("group", "core", F.explode("lists").alias("list")).distinct()
-    others = touched.selectExpr("list", "group AS other", "core AS other_core").hint("merge")
-    apart = "group <= other AND (core IS NULL OR other_core IS NULL OR core != other_core)"
-    pairs = touched.join(others, "list").where(apart).select("group", "other").distinct()
-    blocks = members.select("group", "block").distinct().hint("merge")
-    halves = pairs.join(blocks, "group").hint("rebalance")
-    tiles = halves.join(blocks.selectExpr("group AS other", "block AS other_block"), "other")
-    sides = tiles.where("group != other OR block <= other_block").selectExpr(
-        "xxhash64(block, other_block) AS tile", "explode(array_distinct(array(block, other_block))) AS block"
+    is_large = F.col("weight") >= _LARGE_SHARE * block_shingles
+    led = _follow_leaders(clumps.withColumn("typical", F.col("weight")))
+    large = led.where(is_large).selectExpr(*_CLUMP, "prefix", "component AS core", "xxhash64(doc_id, -1) AS pack")
+    small = _into_blocks(led.where(~is_large).withColumnRenamed("block", "home"), block_shingles)
+    packed = materialize(large.union(small.selectExpr("home", "component", "prefix", "NULL", "block")))
+
+    # Pairing the kinds in a list before their packs keeps a huge component from meeting itself.
+    touched = materialize(packed.select("core", "pack", F.explode("prefix").alias("list")).distinct()).hint("merge")
+    others = touched.selectExpr("list", "core AS other_core", "pack AS other")
+    kinds = others.drop("other").distinct().hint("merge")
+    halves = attach(touched, kinds, ["list"]).where("core IS NULL OR core < other_core")
+    pairs = attach(halves, others, ["list", "other_core"]).where("other_core IS NOT NULL OR pack <= other")
+    sides = pairs.select("pack", "other").distinct().selectExpr(
+        "xxhash64(pack, other) AS tile", "explode(array_distinct(array(pack, other))) AS pack"
     )
-    return members.select("doc_id", "component", "block").join(sides.hint("merge"), "block").drop("block")
+    return packed.join(sides.hint("merge"), "pack").select(*_CLUMP, "tile")
 
 
 def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotline.llm import minhash
+from lotline.llm import minhash, near_duplicates
 from lotline.llm.minhash import Similarity, merge_linked, shingle_sets, signatures
 from lotline.llm.near_duplicates import find_near_duplicates
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
@@ -87,13 +88,23 @@ def test_a_crowd_of_near_copies_costs_about_one_comparison_each(monkeypatch):
     assert sum(compared) < 1000
 
 
-def test_no_link_is_lost_when_groups_span_many_blocks(spark):
+def test_no_link_is_lost_when_groups_span_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_block_pair_tiles", pairing := Mock(wraps=near_duplicates._block_pair_tiles))
     texts = tangle(2)
     found = find_near_duplicates(documents(spark, enumerate(texts)).repartition(3), CLOSE, block_shingles=5000)
     expected = [
         (n, len(shingles(texts[n], 3)), least, n == least) for n, least in enumerate(least_reachable(texts, CLOSE))
     ]
     assert_same_rows(found.select("doc_id", "n_shingles", "component_id", "kept"), expected)
+    assert pairing.called
+
+
+def test_documents_that_only_share_a_long_passage_and_crowds_of_copies_need_no_pairs_of_blocks(spark, monkeypatch):
+    monkeypatch.delattr(near_duplicates, "_block_pair_tiles")
+    sharing = [f"{prose(1, 60)} {' '.join(f'w{n}.{k}' for k in range(8))}" for n in range(600)]
+    crowds = [f"{prose(2, 100)} {prose(3 + n % 2, 20)} copy{n}" for n in range(600)]
+    found = find_near_duplicates(documents(spark, enumerate(sharing + crowds)), CLOSE, block_shingles=60_000)
+    assert_same_rows(found.where("kept").select("doc_id"), zip(range(602)))
 
 
 def test_odd_rows(spark):
