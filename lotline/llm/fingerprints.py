@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import bind
-from lotline.llm.arrays import GOLDEN, Ragged, map_batches, odd_multipliers, scramble, word_hashes
-from lotline.llm.frames import as_text
+from lotline.llm.arrays import GOLDEN, Ragged, odd_multipliers, scramble, sized_batches, word_hashes
+from lotline.llm.frames import as_id, as_text
 
 SAMPLES = 128
 
@@ -23,22 +23,26 @@ _BATCH_BYTES = 4 << 20
 _UNIFORMS_PER_SAMPLE = 5
 
 
-def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """One row per input row: its ``keys``, and the binary ``fingerprint`` of its ``text``. Nothing is shuffled.
+def fingerprint(text: str, samples: int = SAMPLES) -> Column:
+    """The binary fingerprint of a named column of text.
 
-    The fingerprint depends on the words alone, with A-Z taken as a-z, so equal texts and repeated rows
-    get equal ones. Null and blank texts get all zeros. Keys pass through as they are, null or not.
+    It depends on the words alone, with A-Z taken as a-z, so equal texts get equal ones. Null and blank
+    texts get all zeros.
     """
     if samples < 1:
         raise ValueError("a fingerprint needs at least one sample")
-    texts = docs.select(*keys, as_text("text"))
-    schema = ", ".join([*(f"`{name}` {kind}" for name, kind in texts.dtypes[:-1]), "fingerprint binary"])
 
-    def compute(batch: pa.RecordBatch) -> list:
-        drawn = weighted_samples(*word_hashes(batch["text"]).tally(), samples).astype(f"<u{_SAMPLE_BYTES}")
-        return [*batch.columns[:-1], [row.tobytes() for row in drawn]]
+    def draw(texts: pa.Array) -> pa.Array:
+        batches = sized_batches([pa.record_batch({"text": texts})], _BATCH_BYTES)
+        drawn = (weighted_samples(*word_hashes(batch["text"]).tally(), samples) for batch in batches)
+        return pa.array([row.tobytes() for rows in drawn for row in rows.astype(f"<u{_SAMPLE_BYTES}")], pa.binary())
 
-    return map_batches(texts, compute, schema, _BATCH_BYTES)
+    return F.arrow_udf(draw, "binary")(as_text(text))
+
+
+def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
+    """The ``doc_id`` and ``fingerprint`` of every row, even a repeated one or one without id. Nothing is shuffled."""
+    return docs.select(as_id("doc_id"), fingerprint("text", samples).alias("fingerprint"))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
