@@ -3,10 +3,11 @@
 import json
 import os
 import re
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from lotline.llm.arrays import Ragged, offsets_of, utf8_bytes
@@ -15,8 +16,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_WORDS = 600_000
 _REMEMBERED_TOKENS = 8_000_000
-_WORDS_PER_STRING = 64
-_STRINGS_PER_CALL = 256
+_WORDS_PER_INPUT = 16
+_INPUTS_PER_CALL = 64
+
+# Byte-level BPE spells each visible Latin-1 byte as itself, and the others in turn as the characters from U+0100.
+_INVISIBLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+# Its splitter leaves whole a run of Latin, Greek or Cyrillic letters, and a space before it.
+_NEVER_SPLIT = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-џ]+$"
 
 _ENDS_SENTENCE = re.compile(r"""[.!?…]["'”’)\]]*$""")
 _ENDS_SENTENCE_WITHOUT_SPACE = re.compile(r"[\n。！？]$")
@@ -61,6 +67,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _is_plain_byte_level(json.loads(definition))
+        self._merges_only = Tokenizer(self._tokenizer.model)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -69,7 +76,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text. There must be no null."""
         if not self._by_word:
-            return self._encode_whole(texts.to_pylist())
+            return _encode(self._tokenizer, texts.to_pylist())
         if len(self._numbers) > _REMEMBERED_WORDS or len(self._known.values) > _REMEMBERED_TOKENS:
             self._forget()
         data, offsets = utf8_bytes(texts)
@@ -86,25 +93,46 @@ class Encoder:
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The row of ``_known`` for each of some different words. Those that are new are encoded."""
-        known, first_new = self._numbers, len(self._numbers)
         spellings = words.to_numpy(zero_copy_only=False)
-        numbers = np.array([known.setdefault(word, len(known)) for word in spellings], np.int64)
-        is_new = numbers >= first_new
-        new = spellings[is_new].tolist()
-        groups = [new[at : at + _WORDS_PER_STRING] for at in range(0, len(new), _WORDS_PER_STRING)]
-        ids = self._encode_whole(groups, is_pretokenized=True).values
+        numbers = np.fromiter(map(self._numbers.get, spellings, repeat(-1)), np.int64, len(spellings))
+        new = np.flatnonzero(numbers < 0)
+        is_simple = pc.match_substring_regex(words.take(new), _NEVER_SPLIT).to_numpy(zero_copy_only=False)
+        simple, others = new[is_simple], new[~is_simple]
+        ids = np.concatenate(
+            [
+                _encode_words(self._merges_only, _in_byte_alphabet(spellings[simple].tolist())),
+                _encode_words(self._tokenizer, spellings[others].tolist()),
+            ]
+        )
+        new = np.concatenate([simple, others])
+        numbers[new] = len(self._numbers) + np.arange(len(new))
+        self._numbers.update(zip(spellings[new], numbers[new].tolist()))
         # Each character of a token stands for one byte, which shows where one word's ids end.
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(utf8_bytes(words).sizes[is_new]))
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), np.cumsum(utf8_bytes(words).sizes[new]))
         values, offsets = self._known
         self._known = Ragged(np.concatenate([values, ids]), np.concatenate([offsets, len(values) + ends]))
         return numbers
 
-    def _encode_whole(self, inputs: list, is_pretokenized: bool = False) -> Ragged:
-        ids = []
-        for at in range(0, len(inputs), _STRINGS_PER_CALL):
-            some = inputs[at : at + _STRINGS_PER_CALL]
-            ids += [one.ids for one in self._tokenizer.encode_batch_fast(some, is_pretokenized, False)]
-        return Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.array(list(map(len, ids)))))
+
+def _encode(tokenizer: Tokenizer, inputs: list, is_pretokenized: bool = False) -> Ragged:
+    ids = []
+    for at in range(0, len(inputs), _INPUTS_PER_CALL):
+        some = inputs[at : at + _INPUTS_PER_CALL]
+        ids += [one.ids for one in tokenizer.encode_batch_fast(some, is_pretokenized, add_special_tokens=False)]
+    return Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.array(list(map(len, ids)))))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
+    groups = [words[at : at + _WORDS_PER_INPUT] for at in range(0, len(words), _WORDS_PER_INPUT)]
+    return _encode(tokenizer, groups, is_pretokenized=True).values
+
+
+def _in_byte_alphabet(words: list[str]) -> list[str]:
+    """Words without a comma, spelt as the merges expect them."""
+    alphabet = np.arange(256, dtype="<u2")
+    alphabet[_INVISIBLE_BYTES] = 256 + np.arange(len(_INVISIBLE_BYTES))
+    data = np.frombuffer(",".join([*words, ""]).encode(), np.uint8)
+    return alphabet[data].tobytes().decode("utf-16-le").split(",")[:-1]
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -117,7 +145,7 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            re.fullmatch(r"[\w<>|/\[\]]+", token["content"], re.ASCII)
+            re.fullmatch(r"[<\[][\w<>|/\[\]]+", token["content"], re.ASCII)
             and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
             for token in definition.get("added_tokens", [])
         )
