@@ -1,22 +1,30 @@
-"""Quick proofs, as SQL text, that a geometry needs no repair. They take one pass over its vertices.
+"""Quick proofs, as SQL text, that a geometry needs no repair.
 
-Most footprints and streets pass. Those that do not are merely *doubtful*, and get a full inspection.
+Nearly all valid footprints and most streets pass. The others are merely *doubtful*, and get a full inspection.
 """
 
 from lotline.functions.columns import let
 from lotline.functions.geometry import LINE_KINDS, POLYGON_KINDS
+from lotline.functions.segments import Segment
 
 # A product counts only if it is not negligible beside the largest, and so is far above its rounding error.
 _MARGIN = 1e-9
 
+# Up to this size, comparing all segments within the row is cheaper than an inspection. It never affects a result.
+_MAX_COMPARED_VERTICES = 64
+
 
 def doubtful_polygon(geom: str) -> str:
-    """True for a polygonal geometry, unless it is empty or one ring that winds steadily once around its middle."""
+    """True for a polygonal geometry, unless it is empty or one of two proofs shows that it is valid.
+
+    The first takes one pass, and is for one ring that winds steadily once around its middle. The second
+    is for small shapes whose rings stay clear of themselves and of each other, such as a house with a yard.
+    """
     mean = "aggregate(slice(ring, 2, size(ring)), 0d, (total, p) -> total + p.{0}) / (size(ring) - 1) AS {0}"
     turns = _steps("(ring[i].x - c.x) * (p.y - c.y) - (ring[i].y - c.y) * (p.x - c.x)")
     once_around = "size(filter(ring, (p, i) -> p.y > c.y AND get(ring, i - 1).y <= c.y)) = 1"
     proof = let("c", f"struct({mean.format('x')}, {mean.format('y')})", f"{_of_one_sign(turns)} AND {once_around}")
-    return _doubtful(geom, POLYGON_KINDS, proof)
+    return f"IF({_doubtful(geom, POLYGON_KINDS, proof)}, NOT {_clear_rings(geom)}, false)"
 
 
 def doubtful_line(geom: str) -> str:
@@ -34,6 +42,35 @@ def _doubtful(geom: str, kinds: list[str], proof: str) -> str:
     END"""
 
 
+def _clear_rings(geom: str) -> str:
+    """Whether a geometry is small, no ring touches itself or another, and each lies where its role demands."""
+    rings = f"flatten({geom}.pieces.rings)"
+    edge = """struct(
+        ring[i].x AS x1, ring[i].y AS y1, p.x AS x2, p.y AS y2, abs(p.x - ring[i].x) + abs(p.y - ring[i].y) AS span,
+        shiftleft(1L, n) AS piece, k AS ring_no, i AS place, size(ring) - 2 AS last_place)"""
+    of_ring = let("ring", "filter(stored, (p, i) -> NOT p <=> get(stored, i - 1))", _steps(edge))
+    of_pieces = f"transform({geom}.pieces, (piece, n) -> flatten(transform(piece.rings, (stored, k) -> {of_ring})))"
+
+    s, t = Segment.named("s."), Segment.named("t.")
+    same_ring, margin = "(s.piece = t.piece AND s.ring_no = t.ring_no)", f"{_MARGIN} * pow(s.span + t.span, 2)"
+
+    def to_one_side(line: Segment, other: Segment) -> str:
+        offsets = ", ".join(line.cross(x, y) for x, y in other.ends)
+        return f"least({offsets}) > {margin} OR greatest({offsets}) < -{margin}"
+
+    goes_on = f"{s.dx} * {t.dx} + {s.dy} * {t.dy} > 0 OR abs({s.dx} * {t.dy} - {s.dy} * {t.dx}) > {margin}"
+    apart = f"NOT {s.box_meets(*t.box)} OR {to_one_side(s, t)} OR {to_one_side(t, s)}"
+    pair_is_clear = f"IF({same_ring} AND t.place - s.place IN (1, s.last_place), {goes_on}, {apart})"
+    all_clear = f"array_min(transform(edges, (s, i) -> forall(slice(edges, i + 2, size(edges)), t -> {pair_is_clear})))"
+
+    # With one bit per piece, a ray tells which pieces are around a ring: its own for a hole, and none for a shell.
+    crossed = f"filter(edges, t -> NOT {same_ring} AND {t.crosses_ray(s.x1, s.y1)})"
+    in_place = f"aggregate({crossed}, 0L, (bits, t) -> bits ^ t.piece) = IF(s.ring_no > 0, s.piece, 0L)"
+    all_in_place = f"size(filter(edges, s -> s.place = 0 AND {in_place})) = size({rings})"
+    proof = let("edges", f"flatten({of_pieces})", f"{all_in_place} AND {all_clear}")
+    return f"IF(size(flatten({rings})) <= {_MAX_COMPARED_VERTICES}, coalesce({proof}, false), false)"
+
+
 def _steps(measure: str) -> str:
     """``measure`` for each step from ``ring[i]`` to ``p``."""
     return f"transform(slice(ring, 2, size(ring)), (p, i) -> {measure})"

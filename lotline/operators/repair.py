@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
+from lotline.functions.columns import fingerprint
 from lotline.functions.validity import doubtful_line, doubtful_polygon
 from lotline.operators.chains import merge_edges
 from lotline.operators.faces import face_owners, outline_faces, polygonize, unite_faces
@@ -63,7 +64,7 @@ def valid_parts(features: DataFrame, srid: int | None) -> DataFrame:
     """
     shapes = features.select(shape_key(F.col("geom")).alias("_shape"), "geom")
     plain = explode_pieces(shapes.where(f"NOT {doubtful_polygon('geom')}").dropDuplicates(_SHAPE))
-    plain = plain.selectExpr("_shape AS part", "geom")
+    plain = plain.select(fingerprint("_shape", "piece_no").alias("part"), "geom")
     doubtful = checkpoint_shapes(shapes.where(doubtful_polygon("geom")).dropDuplicates(_SHAPE))
     if not shape_count(doubtful):
         return plain

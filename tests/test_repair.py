@@ -15,6 +15,7 @@ from lotline.operators.repair import (
     repair_lines,
     repair_polygons,
     unrepairable_kinds,
+    valid_parts,
 )
 from lotline.runtime import run_together
 from tests.support.compare import assert_same_rows, rows_of
@@ -183,6 +184,31 @@ def test_plain_shapes_of_any_size_need_no_inspection(spark):
     assert_same_rows(table.where(f"{doubtful_polygon('geom')} OR {doubtful_line('geom')}").select("gid"), [(7,), (8,)])
 
 
+def test_small_shapes_with_clear_rings_need_no_inspection(spark):
+    horseshoe = closed((0, 0), (30, 0), (30, 0), (30, 30), (20, 30), (20, 10), (10, 10), (10, 30), (0, 30), (0, 9))
+    clear = [polygon(horseshoe), polygon(SQUARE, box(1, 1, 2, 2), box(3, 1, 4, 2)), VALID[2]]
+    others = [VALID[1], VALID[3], *GROUPS["invalid"], polygon(SQUARE, [(1, 1)] * 4)]
+    table = footprints(spark, *clear, *map(turned, clear), *others, *map(turned, others))
+    assert_same_rows(table.where(f"NOT {doubtful_polygon('geom')}").select("gid"), [(n,) for n in range(1, 7)])
+
+
+def test_rings_that_never_touch_are_doubted_exactly_if_they_are_misplaced(spark, jts):
+    rng = random.Random(3)
+    frames = [box(x - half, -half, x + half, half) for x in (0, 20) for half in (1, 2, 3)] + [box(-9, -9, 29, 9)]
+    shapes = []
+    for _ in range(300):
+        unused = iter(rng.sample(frames, len(frames)))
+        pieces = [[next(unused) for _ in range(rng.choice([1, 1, 2, 3]))] for _ in range(rng.randint(1, 2))]
+        shapes.append(turned(multipolygon(*pieces)))
+    proven = footprints(spark, *shapes).orderBy("gid").selectExpr(f"NOT {doubtful_polygon('geom')}")
+    assert rows_of(proven) == [(jts.is_valid(geom),) for geom in shapes]
+
+
+def test_each_piece_of_a_sound_shape_is_a_part_of_its_own(spark):
+    parts = valid_parts(footprints(spark, VALID[2], VALID[2]), None).collect()
+    assert len(parts) == len({bytes(row.part) for row in parts}) == 2
+
+
 def test_tables_and_sql_repair_alike(spark):
     table = footprints(spark, polygon(BOW_TIE), None, polygon(SQUARE), polygon(), point(1, 1), VALID[1], LINES[2][0])
     register_sql(spark, table.withColumnRenamed("geom", "outline"))
@@ -190,6 +216,6 @@ def test_tables_and_sql_repair_alike(spark):
     for call in ("repair_geometry(geom)", "repair_geometry(repair_geometry(geom))"):
         assert rows_of(spark.sql(f"SELECT gid, {call} FROM {{table}} ORDER BY gid", table=table)) == expected
     with pytest.raises(PySparkException, match="not registered"):
-        spark.sql("SELECT repair_geometry(geom) FROM {table}", table=footprints(spark, VALID[2])).collect()
+        spark.sql("SELECT repair_geometry(geom) FROM {table}", table=footprints(spark, VALID[3])).collect()
     assert rows_of(unrepairable_kinds(table)) == [("Point", 1)]
     assert [row.valid for row in flag_invalid(footprints(spark, None, point(1, 1))).collect()] == [None, True]
