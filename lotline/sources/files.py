@@ -226,7 +226,7 @@ def scan_files(
     rows, summaries, retries = read(sources, readers)
     if retries:
         failed = broadcast_if_small(summaries.where("retry").select("file_path").distinct())
-        new_rows, new_summaries, _ = read(sources.join(failed, "file_path", "left_semi"), second_ways)
+        new_rows, new_summaries, _ = read(sources.join(failed, "file_path", "left_semi"), {**readers, **second_ways})
         rows = rows.join(failed, "file_path", "left_anti").unionByName(new_rows)
         summaries = summaries.join(failed, "file_path", "left_anti").unionByName(new_summaries)
     return Scan(rows, summaries.drop("retry"), list(record_schema))

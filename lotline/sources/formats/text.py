@@ -1,9 +1,11 @@
 """GeoJSON feature collections (RFC 7946) and CSV files of points (RFC 4180), both in degrees.
 
-Neither format has an index, so a large file is first scanned in blocks for the separators that lie
-outside quotes. That scan is vectorised and holds one block at a time; parsing is then spread out.
+Neither format has an index, so a large file is cut where the bytes near each cut suggest that a record
+ends. The first wrong cut always leaves a chunk that does not parse. Such a file must be cut again in
+the ``careful`` way, which follows its quotes from the start.
 """
 
+import codecs
 import csv
 import io
 import json
@@ -19,18 +21,26 @@ from lotline.sources.formats.chunks import Blob, Chunk, Decoded
 _NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
 _FEATURES_KEY = re.compile(rb'"features"\s*:\s*\Z')
 _KEY_WINDOW = 256
+_SEARCH_BYTES = 1 << 16
 
+_FIELD = rb'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
+_RECORD = rb"%s(?:,%s)*+[\r\n]" % (_FIELD, _FIELD)
+_HEADER = re.compile(rb"(?:%s)?+[\r\n]*+%s" % (codecs.BOM_UTF8, _RECORD))
+_RECORDS = re.compile(rb"(?:%s)++" % _RECORD)
+_CLOSING_QUOTE = re.compile(rb'[^,\r\n"]"(?:"")*+(?=[,\r\n])')
+_REST_OF_RECORD = re.compile(rb'(?:[^"\r\n]++|"[^"]*+")*+[\r\n]')
+_BEFORE_FEATURE = re.compile(rb'\}\s*+(,)\s*+\{[^{}]*?"(?:Feature"|(?:geometry|properties)"\s*:)')
 
-def split_csv(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int) -> Iterator[Chunk]:
-    """Cut a CSV file after about every ``chunk_bytes``, giving each later chunk a copy of the header."""
-    header, start = [], 0
-    if file.size > chunk_bytes:
-        for offset, block in _unquoted_blocks(file, chunk_bytes, backslash_escapes=False):
-            line_ends = offset + 1 + np.flatnonzero(block == ord("\n"))
-            if len(line_ends):
-                yield Chunk([*header, file.slice(start, line_ends[-1] - start)], WGS84)
-                header, start = header or [file.slice(0, line_ends[0])], line_ends[-1]
-    yield Chunk([*header, file.slice(start, file.size - start)], WGS84)
+
+def split_csv(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int, careful: bool = False) -> Iterator[Chunk]:
+    """Cut a CSV file after about every ``chunk_bytes``, giving each chunk a copy of the header."""
+    start = _end_of(_HEADER, file, 0, _SEARCH_BYTES) if file.size > chunk_bytes else 0
+    header = file.slice(0, start)
+    while start + chunk_bytes < file.size:
+        end = _end_of(_RECORDS, file, start, chunk_bytes) if careful else _likely_record_end(file, start + chunk_bytes)
+        yield Chunk([header, file.slice(start, end - start)], WGS84)
+        start = end
+    yield Chunk([header, file.slice(start, file.size - start)], WGS84)
 
 
 def decode_csv(chunk: Chunk) -> Decoded:
@@ -54,40 +64,28 @@ def decode_csv(chunk: Chunk) -> Decoded:
     return Decoded(records, tuple(name for name in dict.fromkeys(header) if name not in ("lon", "lat")))
 
 
-def split_geojson(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int) -> Iterator[Chunk]:
-    """Cut a feature collection into smaller ones at the commas between its features."""
+def split_geojson(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int, careful: bool = False) -> Iterator[Chunk]:
+    """Cut a feature collection at the commas between its features.
+
+    The last chunk is the document with only its last features. Each other one has three parts, and is
+    a bare list, which cannot parse if it reaches beyond the features.
+    """
     if file.size <= chunk_bytes:
         yield Chunk([file], WGS84)
         return
-
-    def features(first: int, last: int) -> Chunk:
-        return Chunk([Blob.of(b'{"features":['), file.slice(first, last - first), Blob.of(b"]}")], WGS84)
-
-    def opens_features(at: int) -> bool:
-        return bool(_FEATURES_KEY.search(file.peek(max(at - _KEY_WINDOW, 0), min(at, _KEY_WINDOW))))
-
-    level, begin, start, end = 0, None, None, None
-    for offset, block in _unquoted_blocks(file, chunk_bytes, backslash_escapes=True):
-        steps = np.isin(block, list(b"[{")).astype(np.int32) - np.isin(block, list(b"]}"))
-        levels, places = level + np.cumsum(steps), offset + np.arange(len(block))
-        level = levels[-1]
-        if begin is None:
-            begin = start = next((at + 1 for at in places[(steps > 0) & (levels == 2)] if opens_features(at)), None)
-        if begin is not None and end is None:
-            end = min(places[(levels < 2) & (places >= begin)][:1], default=None)
-            commas = places[(block == ord(",")) & (levels == 2) & (places >= begin) & (places < (end or file.size))]
-            for cut in [*commas[-1:], *([end] if end else [])]:
-                yield features(start, cut)
-                start = cut + 1
-    if end is None:
-        raise ValueError("the file has no complete list of features")
-    yield Chunk([file.slice(0, begin), file.slice(end, file.size - end)], WGS84)
+    separators = _feature_separators(file, chunk_bytes if careful else _SEARCH_BYTES)
+    begin = start = next(separators) + 1
+    for cut in separators if careful else _likely_feature_commas(file, begin, chunk_bytes):
+        yield Chunk([Blob.of(b"["), file.slice(start, cut - start), Blob.of(b"]")], WGS84)
+        start = cut + 1
+    yield Chunk([file.slice(0, begin), file.slice(start, file.size - start)], WGS84)
 
 
 def decode_geojson(chunk: Chunk) -> Decoded:
     """One feature per entry. Properties that are not text keep their JSON spelling."""
     records, fields = [], {}
-    for feature in json.loads(chunk.joined().decode("utf-8-sig"))["features"]:
+    parsed = json.loads(chunk.joined().decode("utf-8-sig"))
+    for feature in parsed if len(chunk.parts) == 3 else parsed["features"]:
         properties = feature.get("properties") or {}
         fields.update(properties)
         attrs = [(_encodable(name), _property_text(value)) for name, value in properties.items()]
@@ -128,14 +126,63 @@ def _encodable(text: str) -> str:
     return text.encode("utf-8", "replace").decode()
 
 
-def _unquoted_blocks(file: Blob, block_bytes: int, backslash_escapes: bool) -> Iterator[tuple[int, np.ndarray]]:
-    """The offset and bytes of each block, with everything between double quotes set to zero."""
+def _end_of(pattern: re.Pattern, file: Blob, start: int, size: int) -> int:
+    """Where a match from ``start`` ends, within ``size`` bytes or as many more as it needs; else the file's end."""
+    while not (match := pattern.match(file.peek(start, size))) and start + size < file.size:
+        size *= 2
+    return start + match.end() if match else file.size
+
+
+def _likely_record_end(file: Blob, start: int) -> int:
+    """The next end of a record. Counting back from a quote that closes a field tells whether ``start`` is in one."""
+    for offset in range(start, file.size, _SEARCH_BYTES):
+        window = file.peek(offset, _SEARCH_BYTES)
+        closing = _CLOSING_QUOTE.search(window)
+        is_quoted = closing and window.count(b'"', 0, closing.end()) % 2
+        if match := _REST_OF_RECORD.match(window, window.index(b'"') + 1 if is_quoted else 0):
+            return offset + match.end()
+    return file.size
+
+
+def _likely_feature_commas(file: Blob, start: int, chunk_bytes: int) -> Iterator[int]:
+    """After about every ``chunk_bytes``, a comma between two objects of which the second begins like a feature."""
+    offset = start + chunk_bytes
+    while offset < file.size:
+        if match := _BEFORE_FEATURE.search(file.peek(offset, _SEARCH_BYTES)):
+            yield offset + match.start(1)
+        offset += match.start(1) + chunk_bytes if match else _SEARCH_BYTES - _KEY_WINDOW
+
+
+def _feature_separators(file: Blob, block_bytes: int) -> Iterator[int]:
+    """The bracket that opens the list of features, and then the last comma between two of them in each block."""
+
+    def opens_features(at: int) -> bool:
+        return bool(_FEATURES_KEY.search(file.peek(max(at - _KEY_WINDOW, 0), min(at, _KEY_WINDOW))))
+
+    level, begin = 0, None
+    for offset, block in _unquoted_blocks(file, block_bytes):
+        steps = np.isin(block, list(b"[{")).astype(np.int32) - np.isin(block, list(b"]}"))
+        levels, places = level + np.cumsum(steps), offset + np.arange(len(block))
+        level = levels[-1]
+        if begin is None:
+            begin = next(filter(opens_features, places[(block == ord("[")) & (levels == 2)].tolist()), None)
+            if begin is None:
+                continue
+            yield begin
+        end = min(places[(levels < 2) & (places > begin)][:1], default=file.size)
+        yield from places[(block == ord(",")) & (levels == 2) & (places > begin) & (places < end)][-1:].tolist()
+        if end < file.size:
+            return
+    raise ValueError("the file has no complete list of features")
+
+
+def _unquoted_blocks(file: Blob, block_bytes: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The offset and bytes of each block of JSON, with all strings set to zero."""
     quoted = escaped = False
     for offset in range(0, file.size, block_bytes):
         data = file.peek(offset, block_bytes)
-        if backslash_escapes:
-            data = re.sub(rb"\\.", b"__", b"_" + data[1:] if escaped else data, flags=re.DOTALL)
-            escaped = data.endswith(b"\\")
+        data = re.sub(rb"\\.", b"__", b"_" + data[1:] if escaped else data, flags=re.DOTALL)
+        escaped = data.endswith(b"\\")
         block = np.frombuffer(data, np.uint8)
         in_quotes = np.logical_xor.accumulate(block == ord('"')) ^ quoted
         quoted = in_quotes[-1]

@@ -44,8 +44,8 @@ PARQUET_SUFFIX = ".parquet"
 
 _READERS = {
     "shapefile": Reader(split_shapefile, decode_shapefile),
-    "geojson": Reader(split_geojson, decode_geojson),
-    "csv": Reader(split_csv, decode_csv),
+    "geojson": Reader(split_geojson, decode_geojson, partial(split_geojson, careful=True)),
+    "csv": Reader(split_csv, decode_csv, partial(split_csv, careful=True)),
 }
 _LAYER_SUFFIXES = tuple(suffix for suffix, kind in FORMATS.items() if kind in TEXT_FORMATS + SHAPEFILE_FORMATS)
 
