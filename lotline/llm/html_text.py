@@ -4,11 +4,13 @@ import re
 import unicodedata
 from collections.abc import Iterator
 from itertools import accumulate
+from string import ascii_lowercase
 
 from pyspark.sql import DataFrame
 
 from lotline.llm.arrays import stream_rows
 from lotline.llm.frames import as_id, as_text
+from lotline.llm.html_style import apply_styles
 from lotline.llm.html_tree import BLOCKS, CELLS, HEADINGS, TABLE_PARTS, Element, parse
 
 # How browsers show elements unless a page says otherwise.
@@ -29,10 +31,14 @@ MAX_ALIGNED_ROW = 400
 _LINES = BLOCKS | TABLE_PARTS | {"option", "textarea"}
 _MAX_COLUMN_SPAN = 100
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
-_MAY_BE_STYLED = re.compile(r"style|hidden", re.IGNORECASE)
-_DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
-_SIMPLE_SELECTOR = re.compile(r"[.#]?[\w-]+")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+
+# The Roman numerals of each decimal place, thousands first.
+_ROMAN_PLACES = [
+    " m mm mmm".split(" "),
+    " c cc ccc cd d dc dcc dccc cm".split(" "),
+    " x xx xxx xl l lx lxx lxxx xc".split(" "),
+    " i ii iii iv v vi vii viii ix".split(" "),
+]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -54,19 +60,20 @@ def render(html: str) -> str:
 
     Blocks start a line, and paragraphs are set off by an empty one. List items get a bullet or number
     and a hanging indent, and table cells are aligned in columns. Left out are scripts and metadata,
-    closed dialogs and details, and what is hidden by attribute, inline style, or a style rule for one
-    tag, class or id.
+    closed dialogs and details, and what is hidden by attribute, inline style, or the page's own style sheets.
     """
     root, sheets = parse(html)
-    return "\n".join(_Box(_style_rules(sheets)).filled(root.children))
+    apply_styles(root, sheets)
+    return "\n".join(_Box().filled(root.children[0].children))
 
 
 class _Box:
     """The lines of one block, to which its content is added in order. Holds the inherited state."""
 
-    def __init__(self, rules: dict[str, dict], visible: bool = True, verbatim: bool = False, in_list: bool = False):
-        self.rules, self.visible, self.verbatim, self.in_list = rules, visible, verbatim, in_list
-        self.lines, self.pieces, self.wants_gap, self.number, self.step = [], [], False, None, 1
+    def __init__(self, visible: bool = True, verbatim: bool = False, in_list: bool = False):
+        self.visible, self.verbatim, self.in_list = visible, verbatim, in_list
+        self.lines, self.pieces, self.wants_gap = [], [], False
+        self.number, self.step, self.numerals = None, 1, None
 
     def filled(self, nodes: list) -> list[str]:
         self.add(nodes)
@@ -76,29 +83,20 @@ class _Box:
         return self.lines
 
     def inner(self, in_list: bool = False) -> "_Box":
-        return _Box(self.rules, self.visible, self.verbatim, in_list)
+        return _Box(self.visible, self.verbatim, in_list)
 
     def add(self, nodes: list) -> None:
         for node in nodes:
             if isinstance(node, str):
                 self.write(node)
-            elif node.tag not in UNSEEN and (style := self.style(node)).get("display") != "none":
+            elif node.tag not in UNSEEN and (display := node.style.get("display")) != "none":
                 inherited = self.visible, self.verbatim
-                self.inherit(node, style)
-                self.lay_out(node, style.get("display"))
+                self.inherit(node)
+                self.lay_out(node, display)
                 self.visible, self.verbatim = inherited
 
-    def style(self, node: Element) -> dict[str, str]:
-        if not self.rules and node.tag != "dialog" and not _MAY_BE_STYLED.search(node.source):
-            return {}
-        attributes = node.attributes()
-        is_hidden = "hidden" in attributes or node.tag == "dialog" and "open" not in attributes
-        style = self.rules.get(node.tag, {}) | ({"display": "none"} if is_hidden else {})
-        for selector in (*(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id', '')}"):
-            style |= self.rules.get(selector, {})
-        return style | dict(_DECLARATION.findall(attributes.get("style", "").lower()))
-
-    def inherit(self, node: Element, style: dict[str, str]) -> None:
+    def inherit(self, node: Element) -> None:
+        style = node.style
         self.verbatim |= node.tag in PREFORMATTED
         if "white-space" in style:
             self.verbatim = style["white-space"].startswith("pre")
@@ -110,7 +108,9 @@ class _Box:
         if tag == "br":
             self.end_line(even_empty=True)
         elif not (tag in _LINES if display is None else not display.startswith("inline")):
-            self.add(node.children)
+            # Blocks that a style puts side by side stand apart by their margins, so their words must not fuse.
+            margin = [" "] if tag in _LINES else []
+            self.add([*margin, *node.children, *margin])
         else:
             is_set_off = tag in PARAGRAPHS and not (tag in LISTS and self.in_list)
             self.end_block(is_set_off)
@@ -135,18 +135,19 @@ class _Box:
             self.add(node.children)
 
     def whole_list(self, node: Element) -> None:
-        outer, self.number = (self.number, self.step), None
+        outer, self.number = (self.number, self.step, self.numerals), None
         if node.tag == "ol":
-            self.step = -1 if "reversed" in node.attributes() else 1
+            attributes = node.attributes()
+            self.step, self.numerals = -1 if "reversed" in attributes else 1, attributes.get("type")
             self.number = _integer(node, "start", 1 if self.step > 0 else len(_children(node, "li")))
         self.add(node.children)
-        self.number, self.step = outer
+        self.number, self.step, self.numerals = outer
 
     def list_item(self, node: Element) -> None:
         marker = "- "
         if self.number is not None:
             number = _integer(node, "value", self.number)
-            marker, self.number = f"{number}. ", number + self.step
+            marker, self.number = f"{_numeral(number, self.numerals)}. ", number + self.step
         if lines := self.inner(in_list=True).filled(node.children):
             self.put([marker + lines[0], *(line and " " * len(marker) + line for line in lines[1:])])
 
@@ -155,9 +156,9 @@ class _Box:
         for node in parent.children:
             if isinstance(node, str) or node.tag == "caption" or node.tag not in TABLE_PARTS and node.tag != "form":
                 self.add([node])
-            elif (style := self.style(node)).get("display") != "none":
+            elif node.style.get("display") != "none":
                 inherited = self.visible, self.verbatim
-                self.inherit(node, style)
+                self.inherit(node)
                 cells = [] if row is None or node.tag == "tr" else row
                 if node.tag in CELLS:
                     cells.append((node, self.inner().filled(node.children)))
@@ -254,16 +255,13 @@ def _integer(node: Element, name: str, default: int) -> int:
     return int(digits[1]) if digits else default
 
 
-def _style_rules(sheets: list[str]) -> dict[str, dict[str, str]]:
-    """The layout properties of the rules for one tag, class or id. Conditional rules, such as @media, are skipped."""
-    rules: dict[str, dict[str, str]] = {}
-    for sheet in sheets:
-        parts, selectors = re.split(r"([{}])", _CSS_COMMENT.sub("", sheet)), []
-        for text, brace in zip(parts[::2], parts[1::2]):
-            if brace == "{":
-                selectors.append(text.rpartition(";")[2])
-            elif selectors and (names := selectors.pop()) and not selectors:
-                declared = dict(_DECLARATION.findall(text.lower()))
-                for name in filter(_SIMPLE_SELECTOR.fullmatch, map(str.strip, names.split(",") if declared else [])):
-                    rules[name] = rules.get(name, {}) | declared
-    return rules
+def _numeral(number: int, kind: str | None) -> str:
+    """A number in the letters or Roman numerals that a list's ``type`` names, or in digits where those have none."""
+    if kind in ("i", "I") and 0 < number < 4000:
+        text = "".join(place[int(digit)] for place, digit in zip(_ROMAN_PLACES, f"{number:04}"))
+    elif kind in ("a", "A") and number > 0:
+        rest, letter = divmod(number - 1, len(ascii_lowercase))
+        text = (_numeral(rest, kind) if rest else "") + ascii_lowercase[letter]
+    else:
+        return str(number)
+    return text.upper() if kind.isupper() else text

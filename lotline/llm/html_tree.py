@@ -3,6 +3,7 @@
 import re
 from collections.abc import Container
 from html import unescape
+from itertools import pairwise
 
 # Classes of elements, after the parsing and rendering sections of the HTML standard.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,6 +21,7 @@ TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption", "colgroup"}
 MAX_DEPTH = 160
 
 _DOCUMENT_TAGS = frozenset(("html", "head", "body"))
+_FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _FOREIGN = frozenset(("svg", "math"))
 _TABLE_SCOPE = frozenset(("table", "template"))
 _SCOPE = _TABLE_SCOPE | CELLS | {"caption", "object", "button"}
@@ -53,28 +55,33 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element:
-    """A tag, the source text of its attributes, and its children: elements and strings."""
+    """A tag, the source text of its attributes, its children (elements and strings), and its CSS properties."""
 
-    __slots__ = ("tag", "source", "children")
+    __slots__ = ("tag", "source", "children", "style")
 
     def __init__(self, tag: str, source: str = ""):
-        self.tag, self.source, self.children = tag, source, []
+        self.tag, self.source, self.children, self.style = tag, source, [], {}
 
     def attributes(self) -> dict[str, str]:
         """The attributes by lower-case name. The first of several with one name counts."""
         return {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(self.source))}
 
 
-def parse(html: str) -> tuple[Element, list[str]]:
-    """The tree of a page, and the text of its style sheets."""
-    stack, sheets, at = [Element("body")], [], 0
+def parse(html: str) -> tuple[Element, list[Element]]:
+    """The root of a page, whose only child is the body, and its style sheets."""
+    document = {tag: Element(tag) for tag in _DOCUMENT_TAGS}
+    document["html"].children.append(document["body"])
+    stack, sheets, at = [document["body"]], [], 0
     html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while match := _MARKUP.search(html, at):
         if match.start() > at:
             stack[-1].children.append(_decoded(html[at : match.start()]))
         at = match.end()
         is_end, tag, source = match.groups()
-        if not tag or (tag := tag.lower()) in _DOCUMENT_TAGS:
+        if not tag:
+            continue
+        if (tag := tag.lower()) in document:
+            document[tag].source = document[tag].source or source
             continue
         if is_end:
             _end(stack, tag)
@@ -83,10 +90,10 @@ def parse(html: str) -> tuple[Element, list[str]]:
         if tag in RAW_TEXT and stack[-1] is element:
             content = html[at : (at := _RAW_TEXT_END[tag].search(html, at).start())]
             element.children.append(_decoded(content) if tag == "textarea" else content)
-            if tag == "style" and element.attributes().get("media", "all") in ("all", "screen"):
-                sheets.append(content)
+            if tag == "style" and not any(parent.tag == "template" for parent in stack):
+                sheets.append(element)
     stack[-1].children.append(_decoded(html[at:]))
-    return stack[0], sheets
+    return document["html"], sheets
 
 
 def _decoded(text: str) -> str:
@@ -129,8 +136,20 @@ def _close(stack: list[Element], tags: Container[str], scope: Container[str]) ->
     for depth in range(len(stack) - 1, 0, -1):
         tag = stack[depth].tag
         if tag in tags:
-            del stack[depth:]
+            ended, stack[depth:] = stack[depth:], []
+            if tag in _FORMATTING:
+                _reopen_blocks(stack, ended)
             return True
         if tag in scope:
             break
     return False
+
+
+def _reopen_blocks(stack: list[Element], ended: list[Element]) -> None:
+    """Let blocks outlive a formatting element that ends in them: ``<b><p>x</b>y`` becomes ``<p><b>x</b>y``."""
+    formatting = ended[0]
+    for siblings, block in [(parent.children, child) for parent, child in pairwise(ended) if child.tag in BLOCKS]:
+        stack[-1].children.append(siblings.pop())
+        stack.append(block)
+        copy = Element(formatting.tag, formatting.source)
+        copy.children, block.children = block.children, [copy]

@@ -26,6 +26,43 @@ PAGES = {
         "<p class='x a'>a<p id=b>b<p class=c>c<i>d</i><p class=a style=display:inline>e",
         "c\nd\n\ne",
     ),
+    "the open one of some tabs": (
+        "<style>DIV.tab.open{display:block} .tab{display:none}</style>"
+        "<div class=tab>a</div><div class='open tab'>b</div><p class='open tab'>c",
+        "b",
+    ),
+    "later rule": ("<style>.a{display:none}</style><style>.b{display:block}</style><p class='b a'>a", "a"),
+    "important rule": (
+        "<style>i{display:none !important} #a{display:inline}</style>"
+        "<i id=a style=display:inline>a</i><i style='display:inline!important'>b</i>",
+        "b",
+    ),
+    "parents and ancestors": (
+        "<style>.plain nav > * b, :is(p, i, u) {display:none}</style><html class=plain>"
+        "<nav><b>a</b><div><i>b<b>c</b></i></div></nav><b>d</b>",
+        "a\nb\nd",
+    ),
+    "attributes and positions": (
+        "<style><!-- [ROLE='note'], li:not(:first-child), a:hover {display:none} --></style>"
+        "<p role=note>a</p><ul> <li>b<li>c</ul><b>d</b><a>e</a>",
+        "- b\n\nde",
+    ),
+    "wide screen": (
+        "<style>i{display:none} @media screen and (min-width: 40em){i{display:inline}}"
+        "@media (max-width: 40em){b{display:none}}</style><style media=print>b{display:none}</style>"
+        "<style media='print, screen'>u{display:none}</style><i>a</i><b>b</b><u>c</u>",
+        "ab",
+    ),
+    "body hidden until loaded": ("<style>body, i{display:none}</style><body hidden>a<i>b</i>", "a"),
+    "style of a template": ("<template><style>p{display:none}</style></template><p>a", "a"),
+    "menu in a row": ("<style>nav li{display:inline}</style><nav><ul><li>a<li>b</ul></nav>", "a b"),
+    "formatting that ends in a block": (
+        "<font><ol><li>a</font>b<li>c</ol><b hidden>d<p>e</b>f", "1. ab\n2. c\n\nf"
+    ),
+    "lettered lists": (
+        "<ol type=a start=26><li>a<ol type=I start=1994><li>b<li value=0>c</ol><li>d</ol>",
+        "z. a\n   MCMXCIV. b\n   0. c\naa. d",
+    ),
     "closed widgets": (
         "<details><summary>a</summary>b</details><details open><summary>c</summary>d</details>"
         "<dialog>e</dialog><template><p>f</template><svg><title/><desc>g</desc></svg>h",
@@ -79,6 +116,15 @@ def test_hostile_pages_are_rendered_whole_in_good_time(unit):
     assert time.process_time() - began < 10
 
 
+@pytest.mark.parametrize(
+    "sheet", ["p " + "div " * 30, "div" + " " * 50_000 + "!", "a," * 50_000 + "!", "@media all{" * 50_000], ids=range(4)
+)
+def test_hostile_style_sheets_take_little_time(sheet):
+    began = time.process_time()
+    assert render(f"<style>{sheet}{{display:none}}</style>" + "<b><div>x " * 300 + "</b>" * 300).count("x") == 300
+    assert time.process_time() - began < 10
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, None, ""), (None, None, "<p>a"), (None, None, "<p>a"), (3, None, "<p>word" * 100_000)]
     texts = extract_text(with_clashing_columns(frame(spark, "page_id long, url string, html string", rows)))
