@@ -1,10 +1,12 @@
 """Operators that prepare text corpora for language-model training. Nothing else in the library needs them.
 
-They work on three kinds of table:
+They work on five kinds of table:
 
 - documents: ``doc_id``, ``text``, ``lang``, ``source``
 - pages: ``page_id``, ``url``, ``html``
 - conversations: ``conv_id``, ``turn``, ``role``, ``text``
+- embeddings: ``vec_id``, ``embedding``, ``label``
+- labels: ``doc_id``, ``quality``
 
 Some rules hold for all operators. Each reads only the columns that it names, so others may have any
 name, and one that returns rows of its input returns them with all their columns unchanged. Texts are

@@ -21,6 +21,7 @@ SYLLABLES = {
 CLASHING_NAMES = (
     "row row_key size copies copy kept verdict shard slot bucket order range text_hash digest words lines point"
     " own group count key value fingerprint payload n_turns weight _hash _other_source"
+    " vector cluster distance score rank is_anchor probe_id fold cell total predicted"
 ).split()
 
 
