@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.chat import format_chats
-from lotline.llm.frames import as_id, as_text, read_corpus_table
+from lotline.llm.classifier import score_profiles, train_quality_model
+from lotline.llm.clustering import KMeans, cluster_vectors
+from lotline.llm.frames import as_id, as_text, materialize, read_corpus_table
 from lotline.llm.html_text import extract_text
 from lotline.llm.language import identify_languages, train_language_model
 from lotline.llm.minhash import Similarity
 from lotline.llm.mixing import Mix, plan_mix, weights_in_turn
 from lotline.llm.near_duplicates import find_near_duplicates
+from lotline.llm.negatives import mine_hard_negatives
 from lotline.llm.packing import pack_documents
 from lotline.llm.quality import judge_quality
 from lotline.llm.sharding import assign_shards, shard_of
+from lotline.llm.text_profile import profile_documents
 from lotline.llm.warc import find_captures, read_captures, write_archive
 from lotline.runtime import scratch_folder
 
@@ -20,6 +24,9 @@ CLOSE_COPIES = Similarity(shingle_words=3, percent=85)
 TRAINING_MIX = Mix(weights_in_turn(3, 1, 2), volume=1.5, max_copies=2)
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+TOPICS = KMeans(clusters=8, dimensions=64, iterations=10, scale=1024, seed=3)
+GOOD_SCORE = 0.7
+ANCHOR_STRIDE = 100
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +97,35 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         "refers_to",
     )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster, with how tight that cluster and the whole clustering are, and a digest of its centroid."""
+    members, clusters = cluster_vectors(read_corpus_table(spark, folder, "embeddings"), TOPICS)
+    clusters = materialize(clusters)
+    described = clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(clusters.agg(F.sum("inertia")).first()[0]).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return members.join(F.broadcast(described), "cluster").select(*members.columns, *described.columns[1:])
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of every document, by a model that has not seen the quarter of them that is ``held_out``."""
+    profiles = materialize(profile_documents(read_corpus_table(spark, folder, "documents")))
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    model = train_quality_model(profiles, read_corpus_table(spark, folder, "labels").where(~held_out))
+    scores = score_profiles(profiles, model, GOOD_SCORE)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``training_triples`` of the embeddings."""
+    return training_triples(read_corpus_table(spark, folder, "embeddings"))
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """Positives and hard negatives for every hundredth embedding, mined from all of them."""
+    return mine_hard_negatives(embeddings, F.col("vec_id") % ANCHOR_STRIDE == 0)

@@ -25,6 +25,8 @@ STATEMENTS = {
     "base_quality_rules": queries.quality_verdicts,
     "chat_transcripts": queries.chat_transcripts,
     "archived_pages": queries.archived_pages,
+    "embedding_clusters": queries.embedding_clusters,
+    "hard_negatives": queries.hard_negatives,
 }
 
 
@@ -44,6 +46,17 @@ def test_report_equals_its_sql(name, report, data_dir):
     assert_same_rows(report.select(expected.columns), expected.rows)
 
 
+@examines(queries.quality_scores)
+def test_scores_predict_held_out_labels(report, docs, data_dir):
+    scores = by_document(report, docs)
+    for doc_id, row in scores.items():
+        assert row["held_out"] == (zlib.crc32(str(doc_id).encode()) % 4 == 2)
+        assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
+    judged = [(label["quality"], scores[label["doc_id"]]) for label in table_rows(data_dir, "labels")]
+    for quality in (0, 1):
+        assert np.mean([row["predicted"] == quality for label, row in judged if row["held_out"] and label == quality]) > 0.9
+
+
 @examines(queries.quality_verdicts)
 def test_verdicts_agree_with_labels_that_the_filter_never_saw(report, docs, data_dir):
     verdicts = by_document(report, docs)
@@ -122,9 +135,10 @@ def test_page_texts_hold_the_words_of_the_body_in_order(report, data_dir):
 
 
 def test_empty_tables_give_empty_results(spark, data_dir, tmp_path):
-    for name in ("documents", "pages", "conversations"):
+    for name in ("documents", "pages", "conversations", "embeddings", "labels"):
         read_corpus_table(spark, data_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     others = [queries.source_mix, queries.document_shards, queries.packed_pieces, queries.document_languages]
+    others += [queries.quality_scores]
 
     def rows(report) -> list:
         return report(spark, str(tmp_path)).collect()
