@@ -5,15 +5,18 @@ Karney, "Transverse Mercator with an accuracy of a few nanometers" (2011). No da
 
 A conversion is a list of steps. Each is the SQL for a vertex in terms of the vertex ``p`` before it,
 so intermediate values are computed once, both in lambdas over rings and in generated code over points.
+A projection's formulas name its constants as ``Terms``: literals for one known system, or the fields
+of a column when every row may have a system of its own.
 """
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 Steps = list[str]
+Terms = Mapping[str, str]
 
 # Series coefficients. Row k multiplies sin(2k * angle); its entries multiply n**k, n**(k+1) and so on.
 _CONFORMAL_TO_GEODETIC = (
@@ -36,10 +39,22 @@ _RECTIFYING_TO_CONFORMAL = (
     (-17 / 480, 37 / 840),
     (-4397 / 161280,),
 )
+_SERIES = {"geodetic": _CONFORMAL_TO_GEODETIC, "rectifying": _CONFORMAL_TO_RECTIFYING, "conformal": _RECTIFYING_TO_CONFORMAL}
+
+# All the numbers that the formulas of any projection use.
+CONSTANTS = [
+    *"lon_0 x_0 y_0 to_meter eccentricity scale origin cone".split(),
+    *[f"{name}_{k}" for name, table in _SERIES.items() for k in range(1, len(table) + 1)],
+]
+_ZERO, _ONE = "0.0d", "1.0d"
 
 
 class CoordinateSystem(Protocol):
-    """Converts vertices to and from longitude and latitude."""
+    """Converts vertices to and from longitude and latitude, by a ``method`` that has its PROJ name."""
+
+    method: ClassVar[str]
+
+    def constants(self) -> dict[str, float]: ...
 
     def to_degrees(self) -> Steps: ...
 
@@ -71,20 +86,10 @@ class Ellipsoid:
         e, sine = self.eccentricity, math.sin(math.radians(latitude))
         return math.atanh(sine) - e * math.atanh(e * sine)
 
-    def isometric(self, latitude: str) -> str:
-        """The isometric latitude for a latitude in degrees."""
-        e, sine = self.eccentricity, f"sin(radians({latitude}))"
-        return f"atanh({sine}) - {e}d * atanh({e}d * {sine})" if e else f"atanh({sine})"
-
-    def latitude(self, conformal: str) -> str:
-        """The latitude in degrees for a conformal latitude in radians."""
-        terms = [f"{c}d * sin({k}d * {conformal})" for k, c in self.series(_CONFORMAL_TO_GEODETIC) if c]
-        return f"degrees({' + '.join([*reversed(terms), conformal])})"
-
-    def series(self, table: Sequence[Sequence[float]]) -> list[tuple[int, float]]:
-        """The multiples of the angle, and their coefficients, in one of the series above."""
-        n, rows = self.third_flattening, enumerate(table, start=1)
-        return [(2 * k, sum(c * n**power for power, c in enumerate(row, start=k))) for k, row in rows]
+    def series(self, name: str) -> dict[int, float]:
+        """The coefficient of each row of one of the series above."""
+        n, rows = self.third_flattening, enumerate(_SERIES[name], start=1)
+        return {k: sum(c * n**power for power, c in enumerate(row, start=k)) for k, row in rows}
 
 
 # The PROJ names of ellipsoids, and of datums that imply one.
@@ -100,6 +105,11 @@ ELLIPSOIDS = {
 class Degrees:
     """Longitude and latitude."""
 
+    method = "longlat"
+
+    def constants(self) -> dict[str, float]:
+        return {}
+
     def to_degrees(self) -> Steps:
         return []
 
@@ -123,24 +133,49 @@ class Projection(ABC):
         if min(self.ellipsoid.radius, self.k_0, self.to_meter) <= 0 or abs(self.lat_0) >= 90:
             raise ValueError("radius, scale and unit must be positive, and the origin must not be a pole")
 
+    def constants(self) -> dict[str, float]:
+        """The values of those ``CONSTANTS`` that this projection uses."""
+        earth = self.ellipsoid
+        series = {f"{name}_{k}": value for name in _SERIES for k, value in earth.series(name).items()}
+        stated = {"lon_0": self.lon_0, "x_0": self.x_0, "y_0": self.y_0, "to_meter": self.to_meter}
+        return stated | series | {"eccentricity": earth.eccentricity} | self._derived()
+
     def to_degrees(self) -> Steps:
-        east, north = f"(p.x * {self.to_meter}d - {self.x_0}d)", f"(p.y * {self.to_meter}d - {self.y_0}d)"
-        return [*self._unproject(east, north), _vertex(f"degrees(p.x) + {self.lon_0}d", self.ellipsoid.latitude("p.y"))]
+        return self.inverse(self._literals())
 
     def from_degrees(self) -> Steps:
-        return [_vertex(f"radians(p.x - {self.lon_0}d)", self.ellipsoid.isometric("p.y")), *self._project()]
+        return self.forward(self._literals())
+
+    @classmethod
+    def inverse(cls, c: Terms) -> Steps:
+        """From the map to degrees."""
+        east, north = (f"(p.{axis} * {c['to_meter']} - {c[f'{axis}_0']})" for axis in "xy")
+        terms = [f"{factor} * sin({k}d * p.y)" for k, factor in _series(c, "geodetic") if factor != _ZERO]
+        latitude = f"degrees({' + '.join([*reversed(terms), 'p.y'])})"
+        return [*cls._unproject(c, east, north), _vertex(f"degrees(p.x) + {c['lon_0']}", latitude)]
+
+    @classmethod
+    def forward(cls, c: Terms) -> Steps:
+        """From degrees to the map."""
+        e, sine = c["eccentricity"], "sin(radians(p.y))"
+        isometric = f"atanh({sine})" if e == _ZERO else f"atanh({sine}) - {e} * atanh({e} * {sine})"
+        return [_vertex(f"radians(p.x - {c['lon_0']})", isometric), *cls._project(c)]
+
+    def _literals(self) -> Terms:
+        return {name: f"{float(value)}d" for name, value in self.constants().items()}
 
-    def _on_map(self, east: str, north: str) -> str:
-        if (self.x_0, self.y_0, self.to_meter) == (0, 0, 1):
-            return _vertex(east, north)
-        return _vertex(f"({east} + {self.x_0}d) / {self.to_meter}d", f"({north} + {self.y_0}d) / {self.to_meter}d")
+    @abstractmethod
+    def _derived(self) -> dict[str, float]:
+        """The ``scale`` of the map in metres, and whichever of ``origin`` and ``cone`` it has."""
 
+    @classmethod
     @abstractmethod
-    def _project(self) -> Steps:
+    def _project(cls, c: Terms) -> Steps:
         """From radians east of the central meridian and isometric latitude to the map."""
 
+    @classmethod
     @abstractmethod
-    def _unproject(self, east: str, north: str) -> Steps:
+    def _unproject(cls, c: Terms, east: str, north: str) -> Steps:
         """From metres off the origin to radians east of the central meridian and conformal latitude."""
 
 
@@ -148,23 +183,26 @@ class Projection(ABC):
 class Mercator(Projection):
     """The Mercator projection, true to scale at latitude ``lat_ts``."""
 
+    method = "merc"
     lat_ts: float = 0.0
 
-    @property
-    def _scale(self) -> float:
-        return self.k_0 * self.ellipsoid.parallel_radius(self.lat_ts)
+    def _derived(self) -> dict[str, float]:
+        return {"scale": self.k_0 * self.ellipsoid.parallel_radius(self.lat_ts)}
 
-    def _project(self) -> Steps:
-        return [self._on_map(f"{self._scale}d * p.x", f"{self._scale}d * p.y")]
+    @classmethod
+    def _project(cls, c: Terms) -> Steps:
+        return [_on_map(c, f"{c['scale']} * p.x", f"{c['scale']} * p.y")]
 
-    def _unproject(self, east: str, north: str) -> Steps:
-        return [_vertex(f"{east} / {self._scale}d", f"atan(sinh({north} / {self._scale}d))")]
+    @classmethod
+    def _unproject(cls, c: Terms, east: str, north: str) -> Steps:
+        return [_vertex(f"{east} / {c['scale']}", f"atan(sinh({north} / {c['scale']}))")]
 
 
 @dataclass(frozen=True, kw_only=True)
 class LambertConic(Projection):
     """The Lambert conformal conic projection with one or two standard parallels."""
 
+    method = "lcc"
     lat_1: float
     lat_2: float | None = None
 
@@ -174,8 +212,8 @@ class LambertConic(Projection):
         if max(abs(self.lat_1), abs(second)) >= 90 or self.lat_1 + second == 0:
             raise ValueError("the standard parallels define no cone")
 
-    def _cone(self) -> tuple[float, float, float]:
-        """The cone constant, and the distances on the map from the apex to the equator and to the origin."""
+    def _derived(self) -> dict[str, float]:
+        """The ``scale`` and ``origin`` are the distances on the map from the apex to the equator and to the origin."""
         earth = self.ellipsoid
         radius, isometric = earth.parallel_radius(self.lat_1), earth.isometric_at(self.lat_1)
         if self.lat_2 in (None, self.lat_1):
@@ -183,49 +221,61 @@ class LambertConic(Projection):
         else:
             n = math.log(radius / earth.parallel_radius(self.lat_2)) / (earth.isometric_at(self.lat_2) - isometric)
         equator = self.k_0 * radius / n * math.exp(n * isometric)
-        return n, equator, equator * math.exp(-n * earth.isometric_at(self.lat_0))
+        return {"cone": n, "scale": equator, "origin": equator * math.exp(-n * earth.isometric_at(self.lat_0))}
 
-    def _project(self) -> Steps:
-        n, equator, origin = self._cone()
-        polar = _vertex(f"{n}d * p.x", f"{equator}d * exp({-n}d * p.y)")
-        return [polar, self._on_map("p.y * sin(p.x)", f"{origin}d - p.y * cos(p.x)")]
+    @classmethod
+    def _project(cls, c: Terms) -> Steps:
+        polar = _vertex(f"{c['cone']} * p.x", f"{c['scale']} * exp(-({c['cone']}) * p.y)")
+        return [polar, _on_map(c, "p.y * sin(p.x)", f"{c['origin']} - p.y * cos(p.x)")]
 
-    def _unproject(self, east: str, north: str) -> Steps:
-        n, equator, origin = self._cone()
-        from_apex = _vertex(f"{east} / {equator}d", f"({origin}d - {north}) / {equator}d")
-        return [from_apex, _vertex(f"atan2(p.x, p.y) / {n}d", f"atan(sinh(ln(p.x * p.x + p.y * p.y) / {-2 * n}d))")]
+    @classmethod
+    def _unproject(cls, c: Terms, east: str, north: str) -> Steps:
+        from_apex = _vertex(f"{east} / {c['scale']}", f"({c['origin']} - {north}) / {c['scale']}")
+        conformal = f"atan(sinh(ln(p.x * p.x + p.y * p.y) / (-2 * {c['cone']})))"
+        return [from_apex, _vertex(f"atan2(p.x, p.y) / {c['cone']}", conformal)]
 
 
 @dataclass(frozen=True, kw_only=True)
 class TransverseMercator(Projection):
     """The transverse Mercator projection, as used by UTM and many state plane zones."""
 
-    @property
-    def _scale(self) -> float:
-        n = self.ellipsoid.third_flattening
-        return self.k_0 * self.ellipsoid.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64)
+    method = "tmerc"
 
-    @property
-    def _origin(self) -> float:
-        """The rectifying latitude of the origin."""
-        chi = math.atan(math.sinh(self.ellipsoid.isometric_at(self.lat_0)))
-        return chi + sum(c * math.sin(k * chi) for k, c in self.ellipsoid.series(_CONFORMAL_TO_RECTIFYING))
-
-    def _shift(self, table: Sequence[Sequence[float]]) -> str:
-        terms = self.ellipsoid.series(table)
-        across = " + ".join(f"{c}d * sinh({k}d * p.x) * cos({k}d * p.y)" for k, c in terms)
-        along = " + ".join(f"{c}d * cosh({k}d * p.x) * sin({k}d * p.y)" for k, c in terms)
-        return _vertex(f"p.x + ({across})", f"p.y + ({along})")
-
-    def _project(self) -> Steps:
+    def _derived(self) -> dict[str, float]:
+        """The ``origin`` is a rectifying latitude."""
+        earth = self.ellipsoid
+        n, chi = earth.third_flattening, math.atan(math.sinh(earth.isometric_at(self.lat_0)))
+        origin = chi + sum(factor * math.sin(2 * k * chi) for k, factor in earth.series("rectifying").items())
+        return {"scale": self.k_0 * earth.radius / (1 + n) * (1 + n**2 / 4 + n**4 / 64), "origin": origin}
+
+    @classmethod
+    def _project(cls, c: Terms) -> Steps:
         turned = _vertex("atanh(sin(p.x) / cosh(p.y))", "atan2(sinh(p.y), cos(p.x))")
-        on_map = self._on_map(f"{self._scale}d * p.x", f"{self._scale}d * (p.y - {self._origin}d)")
-        return [turned, self._shift(_CONFORMAL_TO_RECTIFYING), on_map]
+        on_map = _on_map(c, f"{c['scale']} * p.x", f"{c['scale']} * (p.y - {c['origin']})")
+        return [turned, _shifted(c, "rectifying"), on_map]
 
-    def _unproject(self, east: str, north: str) -> Steps:
-        scaled = _vertex(f"{east} / {self._scale}d", f"{north} / {self._scale}d + {self._origin}d")
+    @classmethod
+    def _unproject(cls, c: Terms, east: str, north: str) -> Steps:
+        scaled = _vertex(f"{east} / {c['scale']}", f"{north} / {c['scale']} + {c['origin']}")
         turned_back = _vertex("atan2(sinh(p.x), cos(p.y))", "asin(sin(p.y) / cosh(p.x))")
-        return [scaled, self._shift(_RECTIFYING_TO_CONFORMAL), turned_back]
+        return [scaled, _shifted(c, "conformal"), turned_back]
+
+
+def _series(c: Terms, name: str) -> list[tuple[int, str]]:
+    """The multiples of the angle in a series, each with its coefficient."""
+    return [(2 * k, c[f"{name}_{k}"]) for k in range(1, len(_SERIES[name]) + 1)]
+
+
+def _shifted(c: Terms, series: str) -> str:
+    across = " + ".join(f"{factor} * sinh({k}d * p.x) * cos({k}d * p.y)" for k, factor in _series(c, series))
+    along = " + ".join(f"{factor} * cosh({k}d * p.x) * sin({k}d * p.y)" for k, factor in _series(c, series))
+    return _vertex(f"p.x + ({across})", f"p.y + ({along})")
+
+
+def _on_map(c: Terms, east: str, north: str) -> str:
+    if (c["x_0"], c["y_0"], c["to_meter"]) == (_ZERO, _ZERO, _ONE):
+        return _vertex(east, north)
+    return _vertex(f"({east} + {c['x_0']}) / {c['to_meter']}", f"({north} + {c['y_0']}) / {c['to_meter']}")
 
 
 def _vertex(x: str, y: str) -> str:

@@ -1,16 +1,18 @@
 """Reprojection as column expressions, between systems named by EPSG code, PROJ string or well-known text."""
 
+import json
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.functions.columns import once
+from lotline.functions.columns import let, once
 from lotline.functions.coordinate_systems import (
+    CONSTANTS,
     ELLIPSOIDS,
     CoordinateSystem,
     Degrees,
@@ -64,7 +66,13 @@ EPSG_SYSTEMS: dict[int, CoordinateSystem] = {
     ),
 }
 
-_PROJECTIONS = {"merc": Mercator, "lcc": LambertConic, "tmerc": TransverseMercator}
+_PROJECTIONS = {kind.method: kind for kind in (Mercator, LambertConic, TransverseMercator)}
+
+# The hundreds of the EPSG codes of UTM zones, with their datum and number of zones.
+_UTM_SERIES = {326: ("WGS84", 60), 327: ("WGS84", 60), 269: ("NAD83", 23)}
+
+# A coordinate system as the value of a column.
+SYSTEM_TYPE = f"struct<method: string, {', '.join(f'{name}: double' for name in CONSTANTS)}>"
 
 
 def system_for_epsg(code: int) -> CoordinateSystem:
@@ -72,10 +80,9 @@ def system_for_epsg(code: int) -> CoordinateSystem:
     if code in EPSG_SYSTEMS:
         return EPSG_SYSTEMS[code]
     series, zone = divmod(code, 100)
-    if series in (326, 327) and 1 <= zone <= 60:
-        return TransverseMercator(ellipsoid=ELLIPSOIDS["WGS84"], **_utm_parameters(zone, south=series == 327))
-    if series == 269 and 1 <= zone <= 23:
-        return TransverseMercator(ellipsoid=ELLIPSOIDS["NAD83"], **_utm_parameters(zone, south=False))
+    datum, zones = _UTM_SERIES.get(series, (None, 0))
+    if 1 <= zone <= zones:
+        return TransverseMercator(ellipsoid=ELLIPSOIDS[datum], **_utm_parameters(zone, south=series == 327))
     raise CoordinateSystemError(f"EPSG code {code} is not supported; describe the system with a PROJ string")
 
 
@@ -165,7 +172,10 @@ def _system_from_options(options: dict) -> CoordinateSystem:
     parameters |= {"k_0" if key == "k" else key: float(value) for key, value in options.items()}
     if not all(map(math.isfinite, parameters.values())):
         raise ValueError("parameters must be finite numbers")
-    return _PROJECTIONS[name](ellipsoid=ellipsoid, **parameters)
+    system = _PROJECTIONS[name](ellipsoid=ellipsoid, **parameters)
+    if not all(map(math.isfinite, system.constants().values())):
+        raise ValueError("the parameters define no map")
+    return system
 
 
 def _take_ellipsoid(options: dict) -> Ellipsoid:
@@ -199,20 +209,38 @@ def reproject_points(points: DataFrame, source: int | CoordinateSystem, target:
     return moving.selectExpr("* EXCEPT (p)", "p.x", "p.y")
 
 
-def declared_to_degrees(column: str, systems: Mapping[int, CoordinateSystem] = EPSG_SYSTEMS) -> Column:
-    """The geometry in a named column, taken to degrees from the system that it declares, if any.
+def system_value(system: CoordinateSystem) -> dict:
+    """A coordinate system as a value of ``SYSTEM_TYPE``."""
+    return {"method": system.method} | {name: float(value) for name, value in system.constants().items()}
+
+
+def coded_system(code: str) -> str:
+    """SQL for the ``SYSTEM_TYPE`` value of an EPSG code. A code that is not supported fails the job."""
+    zones = [100 * series + zone for series, (_, count) in _UTM_SERIES.items() for zone in range(1, count + 1)]
+    known = json.dumps({one: system_value(system_for_epsg(one)) for one in (*EPSG_SYSTEMS, *zones)})
+    found = f"try_element_at(CAST(from_json('{known}', 'map<string, {SYSTEM_TYPE}>') AS map<int, {SYSTEM_TYPE}>), {code})"
+    return f"coalesce({found}, raise_error('EPSG code ' || {code} || ' is not supported'))"
+
 
-    An srid that is not among ``systems`` fails the job.
+def unprojected(geom: str, system: str) -> str:
+    """SQL for a geometry in degrees, given a ``SYSTEM_TYPE`` value for its row. The results are those of ``reproject``.
+
+    The plan has one branch for each method of projection, however many systems the rows have.
     """
-    codes_by_system: dict[CoordinateSystem, list[str]] = {}
-    for code, system in {WGS84: Degrees(), **systems}.items():
-        codes_by_system.setdefault(system, []).append(str(code))
-    declared = f"coalesce({column}.srid, {WGS84})"
-    cases = [
-        f"WHEN {declared} IN ({', '.join(codes)}) THEN {_map_vertices(column, system.to_degrees(), WGS84)}"
-        for system, codes in codes_by_system.items()
-    ]
-    return F.expr(f"CASE {' '.join(cases)} ELSE raise_error('EPSG code ' || {declared} || ' is not supported') END")
+    terms = {name: f"{system}.{name}" for name in CONSTANTS}
+    return _by_method(geom, system, {method: kind.inverse(terms) for method, kind in _PROJECTIONS.items()}, WGS84)
+
+
+def projected(geom: str, system: str, srid: str) -> str:
+    """The reverse of ``unprojected``, with the given code as the result's ``srid``."""
+    terms = {name: f"{system}.{name}" for name in CONSTANTS}
+    steps = {method: kind.forward(terms) for method, kind in _PROJECTIONS.items()}
+    return let("in_degrees", geom, _by_method("in_degrees", system, steps, srid))
+
+
+def _by_method(geom: str, system: str, steps: dict[str, Steps], srid: int | str) -> str:
+    cases = " ".join(f"WHEN '{method}' THEN {_map_vertices(geom, own, srid)}" for method, own in steps.items())
+    return f"CASE {system}.method {cases} ELSE {_map_vertices(geom, [], srid)} END"
 
 
 def _steps(source: int | CoordinateSystem, target: int | CoordinateSystem) -> Steps:
@@ -220,7 +248,7 @@ def _steps(source: int | CoordinateSystem, target: int | CoordinateSystem) -> St
     return [] if source == target else source.to_degrees() + target.from_degrees()
 
 
-def _map_vertices(geom: str, steps: Steps, srid: int) -> str:
+def _map_vertices(geom: str, steps: Steps, srid: int | str) -> str:
     pieces, ring = f"{geom}.pieces", "ring"
     for step in steps:
         ring = f"transform({ring}, p -> {step})"

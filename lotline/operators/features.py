@@ -1,5 +1,6 @@
 """Preparing the features of vector layers for conversion: screening and reprojection."""
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -7,21 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
-from lotline.functions.columns import first_that_applies
-from lotline.functions.coordinate_systems import CoordinateSystem
+from lotline.functions.columns import fingerprint, first_that_applies, record
+from lotline.functions.coordinate_systems import CoordinateSystem, Degrees
 from lotline.functions.projection import (
     EPSG_SYSTEMS,
+    SYSTEM_TYPE,
     WGS84,
     CoordinateSystemError,
-    declared_to_degrees,
+    declared_system,
     reproject,
     system_for_epsg,
     system_for_proj,
-    system_for_wkt,
+    system_value,
+    unprojected,
 )
 from lotline.functions.tags import KEPT
+from lotline.kernels.batches import value_function
+from lotline.runtime import checkpoint_with
 
-_MAX_DECLARED_SYSTEMS = 200
+# A system takes about 250 bytes in a broadcast table.
+_MAX_BROADCAST_SYSTEMS = 100_000
 
 
 @dataclass(frozen=True)
@@ -61,30 +67,44 @@ def to_degrees(features: DataFrame, overrides: Overrides = None) -> DataFrame:
     An override comes first, then the geometry's srid, then any well-known text in a ``prj`` column.
     Without these, coordinates are taken to be degrees already. An unsupported system fails here,
     before anything is converted.
+
+    Each different declaration is parsed once, by a task, and its constants are joined to the features. So
+    there may be as many systems as layers.
     """
     if isinstance(overrides, SourceSystem):
         label, system = overrides.resolve()
         return features.withColumns({"geom": reproject("geom", system, WGS84), "chosen_by": F.lit(label)})
 
-    resolved = {layer: override.resolve() for layer, override in (overrides or {}).items()}
-    geom, chosen_by = _as_declared(features.where(~F.col("layer").isin(*resolved)) if resolved else features)
-    for layer, (label, system) in resolved.items():
-        geom = F.when(F.col("layer") == layer, reproject("geom", system, WGS84)).otherwise(geom)
-        chosen_by = F.when(F.col("layer") == layer, label).otherwise(chosen_by)
-    return features.withColumns({"geom": geom, "chosen_by": chosen_by})
-
-
-def _as_declared(features: DataFrame) -> tuple[Column, Column]:
-    """The expressions for ``geom`` in degrees and ``chosen_by``, with a branch for each system that occurs."""
     srid = F.col("geom.srid")
     prj = F.col("prj") if "prj" in features.columns else F.lit(None).cast("string")
     prj = F.when(srid.isin(*EPSG_SYSTEMS), None).otherwise(prj)
-    declared = features.select(srid, prj).distinct().limit(_MAX_DECLARED_SYSTEMS + 1).collect()
-    if len(declared) > _MAX_DECLARED_SYSTEMS:
-        raise CoordinateSystemError(f"the features declare more than {_MAX_DECLARED_SYSTEMS} coordinate systems")
-    spelt_out = {text for _, text in declared if text}
-    codes = {code for code, text in declared if code is not None and text not in spelt_out}
-    geom = declared_to_degrees("geom", {code: system_for_epsg(code) for code in sorted(codes)})
-    for text in sorted(spelt_out):
-        geom = F.when(prj == text, reproject("geom", system_for_wkt(text), WGS84)).otherwise(geom)
-    return geom, F.when(srid.isNull() & prj.isNull(), "default").otherwise("layer")
+    system, chosen_by = F.col("_system"), F.when(srid.isNull() & prj.isNull(), "default").otherwise("layer")
+    for layer, override in (overrides or {}).items():
+        label, stated = override.resolve()
+        value = F.from_json(F.lit(json.dumps(system_value(stated))), SYSTEM_TYPE)
+        system = F.when(F.col("layer") == layer, value).otherwise(system)
+        chosen_by = F.when(F.col("layer") == layer, label).otherwise(chosen_by)
+
+    declaring = features.withColumns({"_declared": record(srid=srid, prj=prj), "chosen_by": chosen_by})
+    systems = _declared_systems(declaring.where(F.col("chosen_by").isin("default", "layer")))
+    joined = declaring.withColumn("_key", fingerprint("_declared")).join(systems, "_key", "left")
+    moved = joined.withColumn("_system", system).withColumn("geom", F.expr(unprojected("geom", "_system")))
+    return moved.drop("_key", "_declared", "_system")
+
+
+def _declared_systems(features: DataFrame) -> DataFrame:
+    """The ``_system`` of each different ``_declared`` code and text, under a ``_key``."""
+
+    def parse(declared: dict) -> dict:
+        try:
+            return {"_system": system_value(declared_system(declared["srid"], declared["prj"]) or Degrees())}
+        except CoordinateSystemError as error:
+            return {"problem": str(error)}
+
+    parsed = value_function(parse, f"struct<_system: {SYSTEM_TYPE}, problem: string>")("_declared").alias("parsed")
+    systems = features.select("_declared").distinct().select(fingerprint("_declared").alias("_key"), parsed)
+    measures = {"count": F.count("*"), "first_problem": F.min("problem")}
+    systems, found = checkpoint_with(systems.select("_key", "parsed.*"), drop=["problem"], **measures)
+    if found["first_problem"]:
+        raise CoordinateSystemError(found["first_problem"])
+    return systems.hint("broadcast" if (found["count"] or 0) <= _MAX_BROADCAST_SYSTEMS else "merge")

@@ -1,10 +1,13 @@
 """Coordinate systems, against the worked examples in Snyder's manual."""
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotline.functions.geometry import GEOMETRY_TYPE
 from lotline.functions.projection import (
     CoordinateSystemError,
+    reproject,
     reproject_points,
     system_for_epsg,
     system_for_proj,
@@ -13,9 +16,9 @@ from lotline.functions.projection import (
 from lotline.operators.features import SourceSystem, to_degrees
 from lotline.sources.files import files_from_table
 from lotline.sources.layers import scan_layers
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.file_builders import POINT, shapefile
-from tests.support.shapes import frame, point
+from tests.support.shapes import frame, pieces_of, point
 
 EXAMPLES = [
     ("+proj=lcc +ellps=clrk66 +lat_1=33 +lat_2=45 +lat_0=23 +lon_0=-96", (-75, 35), (1894410.9, 1564649.5)),
@@ -87,3 +90,26 @@ def test_a_proj_string_outranks_a_code_which_outranks_the_layer(spark):
     assert_same_rows(result, [("proj", 1, 2), ("epsg", 0, 0), ("layer", -75, 0), ("default", 3, 4)])
     with pytest.raises(CoordinateSystemError, match="999"):
         to_degrees(features)
+
+
+def test_a_thousand_systems_are_converted_by_one_plan(spark):
+    def prj(n: int) -> str:
+        name, extra = [("Lambert_Conformal_Conic", "Standard_Parallel_1"), ("Transverse_Mercator", "Latitude_Of_Origin"), ("Mercator", "Standard_Parallel_1")][n % 3]
+        return (
+            f'PROJCS["local",GEOGCS["x",DATUM["x",SPHEROID["GRS_1980",6378137.0,298.257222101]]],PROJECTION["{name}"],'
+            f'PARAMETER["Central_Meridian",{n / 10}],PARAMETER["{extra}",{20 + n % 40}],UNIT["Meter",1]]'
+        )
+
+    def converted(numbers) -> DataFrame:
+        rows = [(n, prj(n), point(0, 5000, None)) for n in numbers]
+        return to_degrees(frame(spark, f"n int, prj string, geom {GEOMETRY_TYPE}", rows)).orderBy("n")
+
+    def branches(table: DataFrame) -> int:
+        return table._jdf.queryExecution().analyzed().toString().count("DEGREES(")
+
+    many, few = converted(range(1000)), converted(range(3))
+    geoms = [geom for (geom,) in rows_of(many.select("geom"))]
+    assert [pieces_of(geom)[0][0][0][0] for geom in geoms] == pytest.approx([n / 10 for n in range(1000)])
+    assert branches(many) == branches(few) > 0
+    literal = [reproject("geom", system_for_wkt(prj(n)), 4326) for n in (500, 501, 502)]
+    assert rows_of(frame(spark, "buildings", [(1, point(0, 5000))]).select(F.array(*literal))) == [(geoms[500:503],)]
