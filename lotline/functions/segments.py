@@ -6,6 +6,8 @@ distance allowance anywhere: a point is on a segment only if the cross product v
 
 from typing import NamedTuple
 
+from lotline.kernels.planar import CROSS_ERROR
+
 
 class Segment(NamedTuple):
     """The SQL expressions for the ends of a segment. Every method takes and returns SQL text."""
@@ -41,6 +43,11 @@ class Segment(NamedTuple):
         """Positive for a point left of the directed line, negative for one right of it, 0 for one on it."""
         return f"({self.dx} * ({y} - {self.y1}) - {self.dy} * ({x} - {self.x1}))"
 
+    def sure_side(self, x: str, y: str) -> str:
+        """The sign of ``cross``, or 0 wherever rounding could have changed it."""
+        error = f"(abs({self.dx} * ({y} - {self.y1})) + abs({self.dy} * ({x} - {self.x1}))) * {CROSS_ERROR}"
+        return f"IF(abs{self.cross(x, y)} > {error}, signum{self.cross(x, y)}, 0d)"
+
     def box_meets(self, xmin: str, ymin: str, xmax: str, ymax: str) -> str:
         """Whether the segment's box meets the given one."""
         west, _, east, _ = self.box
@@ -71,6 +78,12 @@ class Segment(NamedTuple):
         """Whether the two segments pass through each other at a point that is an end of neither."""
         return f"({self._sides_of(other)} < 0 AND {other._sides_of(self)} < 0)"
 
+    def may_cross(self, other: "Segment") -> str:
+        """False only if it is certain that the two do not pass through each other at an end of neither."""
+        shared = [self.ends_at(x, y) for x, y in other.ends]
+        beside = [" * ".join(a.sure_side(x, y) for x, y in b.ends) + " > 0" for a, b in ((self, other), (other, self))]
+        return f"(NOT ({' OR '.join(shared + beside)}))"
+
     def distance_to(self, x: str, y: str) -> str:
         """The planar distance from the point to the nearest point of the segment."""
         px, py, dx, dy = f"({x} - {self.x1})", f"({y} - {self.y1})", self.dx, self.dy

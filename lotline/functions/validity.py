@@ -10,7 +10,7 @@ from lotline.functions.segments import Segment
 # A product counts only if it is not negligible beside the largest, and so is far above its rounding error.
 _MARGIN = 1e-9
 
-# Up to this size, comparing all segments within the row is cheaper than an inspection. It never affects a result.
+# Up to this size, comparing all segments within the row is cheaper than handing it to a kernel.
 _MAX_COMPARED_VERTICES = 64
 
 

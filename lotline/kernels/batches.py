@@ -41,20 +41,35 @@ def flat_map_rows(
     return df.mapInArrow(run, spark_schema)
 
 
-def value_function(compute: Callable, result_type: str) -> Callable[[Column | str], Column]:
-    """An Arrow UDF that calls ``compute`` on each value that is not null. Nulls never become Python objects."""
+def applied_where(
+    wanted: pa.Array, compute: Callable[[pa.Array], pa.Array], values: pa.Array, result_type: pa.DataType
+) -> pa.Array:
+    """What ``compute`` gives for the wanted values, each in its place, and null for the others."""
+    wanted = wanted.to_numpy(zero_copy_only=False)
+    if not wanted.any():
+        return pa.nulls(len(values), result_type)
+    return compute(values.filter(wanted)).cast(result_type).take(pa.array(wanted.cumsum() - 1, mask=~wanted))
+
+
+def batch_function(
+    compute: Callable[[pa.Array], pa.Array], result_type: str, name: str | None = None
+) -> Callable[[Column | str], Column]:
+    """An Arrow UDF that calls ``compute`` on all values of a batch that are not null. Nulls give null."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def run(values: pa.Array) -> pa.Array:
-        present = values.is_valid().to_numpy(zero_copy_only=False)
-        results = pa.array([compute(value) for value in values.filter(present).to_pylist()], arrow_type)
-        return results.take(pa.array(present.cumsum() - 1, mask=~present))
+        return applied_where(values.is_valid(), compute, values, arrow_type)
 
-    run.__name__ = getattr(compute, "__name__", run.__name__)
+    run.__name__ = name or getattr(compute, "__name__", run.__name__)
     return F.arrow_udf(run, spark_type)
 
 
-def as_points(ring: Iterable[dict]) -> list[tuple[float, float]]:
-    """Vertex structs as ``(x, y)`` tuples."""
-    return [(p["x"], p["y"]) for p in ring]
+def value_function(compute: Callable, result_type: str) -> Callable[[Column | str], Column]:
+    """An Arrow UDF that calls ``compute`` on each value that is not null. Nulls never become Python objects."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    def each(values: pa.Array) -> pa.Array:
+        return pa.array([compute(value) for value in values.to_pylist()], arrow_type)
+
+    return batch_function(each, result_type, getattr(compute, "__name__", None))

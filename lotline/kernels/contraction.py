@@ -21,6 +21,19 @@ def bounded_tables(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.
         yield pa.concat_batches(held)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Cut a task's batches anew, so that no run of rows with the same ``key`` is divided."""
+    held = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if len(others := np.flatnonzero(keys != keys[-1])):
+            yield pa.concat_batches([*held, batch[: others[-1] + 1]])
+            held, batch = [], batch[others[-1] + 1 :]
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def local_components(links: pa.RecordBatch) -> pa.RecordBatch:
     """Label each ``node`` of some links with the node of least rank that they connect it to."""
     ids = np.concatenate([links["src"], links["dst"]])
@@ -45,8 +58,8 @@ def local_paths(fragments: pa.RecordBatch) -> pa.RecordBatch:
     """
     count = fragments.num_rows
     keys = pa.concat_arrays([fragments["head"], fragments["tail"]]).take(np.arange(2 * count).reshape(2, -1).T.ravel())
-    mates = _matching_ends(keys)
-    entries, bounds = _walk(mates)
+    mates = matching_ends(keys)
+    entries, bounds = walk(mates)
     first, last = entries[bounds[:-1]], entries[bounds[1:] - 1] ^ 1
 
     offsets = fragments["points"].offsets.to_numpy()
@@ -91,7 +104,7 @@ def local_reach(seeds: pa.Table, links: pa.Table) -> pa.Table:
     return pa.table({"node": nodes.take(np.frombuffer(found, np.int64)), "label": labels})
 
 
-def _matching_ends(keys: pa.Array) -> np.ndarray:
+def matching_ends(keys: pa.Array) -> np.ndarray:
     """For each end, the other end with the same key, or -1."""
     codes = keys.dictionary_encode().indices.fill_null(-1).to_numpy()
     order = np.argsort(codes, kind="stable")
@@ -101,7 +114,7 @@ def _matching_ends(keys: pa.Array) -> np.ndarray:
     return mates
 
 
-def _walk(mates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def walk(mates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The entry ends of all walks in order, and where each walk begins. Loose heads go first, to keep direction."""
     loose = np.flatnonzero(mates < 0)
     starts = np.concatenate([loose[loose % 2 == 0], loose[loose % 2 == 1], np.arange(0, len(mates), 2)])
@@ -114,4 +127,4 @@ def _walk(mates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
                 entries.append(end)
                 end = following[end ^ 1]
             bounds.append(len(entries))
-    return np.array(entries), np.array(bounds)
+    return np.array(entries, np.int64), np.array(bounds)

@@ -1,57 +1,66 @@
-"""Exact arithmetic on a few points at a time, for the topology operators."""
+"""Exact predicates and constructions on arrays of points. Every topological decision comes down to these."""
 
-from collections.abc import Sequence
+import numpy as np
 
-Point = tuple[float, float]
-Ring = list[Point]
+from lotline.kernels.arrays import paired
 
-# A bound on the relative rounding error of a cross product of coordinate differences.
-_ROUNDING = 2.0**-51
+# A bound on the relative rounding error of a cross product of coordinate differences, and on its underflow.
+CROSS_ERROR = 2.0**-51
+_UNDERFLOW = 2.0**-1000
+_MANTISSA_BITS = 53
 
 
-def orientation(a: Point, b: Point, c: Point) -> int:
-    """1 if ``c`` lies left of the line from ``a`` to ``b``, -1 if right, 0 if exactly on it."""
-    if c == a or c == b:
-        return 0
-    left, right = (b[0] - a[0]) * (c[1] - a[1]), (b[1] - a[1]) * (c[0] - a[0])
-    if abs(left - right) <= _ROUNDING * (abs(left) + abs(right)):
-        (ax, ay, bx, by, cx, cy), _ = _as_integers(*a, *b, *c)
-        left, right = (bx - ax) * (cy - ay), (by - ay) * (cx - ax)
-    return (left > right) - (left < right)
+def orientation(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """1 where ``c`` lies left of the line from ``a`` to ``b``, -1 where right, and 0 where exactly on it.
 
+    Doubles decide wherever their error bound allows (Shewchuk, 1997), and whole numbers decide the rest.
+    """
+    with np.errstate(all="ignore"):
+        u, v = b - a, c - a
+        left, right = u.real * v.imag, u.imag * v.real
+        is_clear = np.abs(left - right) > CROSS_ERROR * (np.abs(left) + np.abs(right)) + _UNDERFLOW
+    sides = np.where(is_clear, np.where(left > right, 1, -1), 0)
+    is_zero = (b == c) | ((u.real == 0) | (v.imag == 0)) & ((u.imag == 0) | (v.real == 0))
+    if len(close := np.flatnonzero(~is_clear & ~is_zero)):
+        sides[close] = np.sign(exact_cross(a[close], b[close], c[close]))
+    return sides
+
+
+def exact_cross(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """The signed areas of triangles, as whole multiples of one unit."""
+    (ax, ay, bx, by, cx, cy), _ = _as_integers(a, b, c)
+    return (bx - ax) * (cy - ay) - (by - ay) * (cx - ax)
 
-def crossing_point(coordinates: Sequence[float]) -> Point | None:
-    """Where the lines through two segments, given as eight numbers, cross; None if they are parallel.
+
+def crossings(a: np.ndarray, b: np.ndarray, c: np.ndarray, d: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in which segments ``ab`` and ``cd`` pass through each other at an end of neither, and where.
 
     The exact point is rounded once, so every pair of segments through it gives the same vertex.
     """
-    (ax, ay, bx, by, cx, cy, dx, dy), scale = _as_integers(*coordinates)
+    rows = np.flatnonzero(orientation(a, b, c) * orientation(a, b, d) < 0)
+    rows = rows[orientation(c[rows], d[rows], a[rows]) * orientation(c[rows], d[rows], b[rows]) < 0]
+    (ax, ay, bx, by, cx, cy, dx, dy), scale = _as_integers(a[rows], b[rows], c[rows], d[rows])
     whole = (bx - ax) * (dy - cy) - (by - ay) * (dx - cx)
     part = (cx - ax) * (dy - cy) - (cy - ay) * (dx - cx)
-    if not whole:
-        return None
-    return (ax * whole + part * (bx - ax)) / (whole * scale), (ay * whole + part * (by - ay)) / (whole * scale)
-
-
-def simple_loops(walk: Ring) -> list[Ring]:
-    """Split a closed walk at its repeated vertices. Stretches walked there and back give no loop."""
-    loops, path, places = [], [], {}
-    for point in walk:
-        if point in places:
-            detour = path[places[point] + 1 :]
-            del path[places[point] + 1 :]
-            for passed in detour:
-                del places[passed]
-            if len(detour) > 1:
-                loops.append([point, *detour, point])
-        else:
-            places[point] = len(path)
-            path.append(point)
-    return loops
-
-
-def _as_integers(*values: float) -> tuple[list[int], int]:
-    """The values as exact multiples of one power of two, and its inverse."""
-    ratios = [value.as_integer_ratio() for value in values]
-    scale = max(denominator for _, denominator in ratios)
-    return [numerator * (scale // denominator) for numerator, denominator in ratios], scale
+    x, y = ((start * whole + part * (end - start)) / (whole * scale) + 0.0 for start, end in ((ax, bx), (ay, by)))
+    return rows, paired(x, y)
+
+
+def rounds_onto(a: np.ndarray, b: np.ndarray, points: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Whether some place on an eastward segment rounds to a point that lies in its box, on the given side of it.
+
+    The places that round to a point form its pixel, which reaches half-way to the neighbouring doubles.
+    """
+    towards = [sides * np.where(b.imag > a.imag, np.inf, -np.inf), sides * -np.inf]
+    beyond = paired(*np.nextafter([points.real, points.imag], towards))
+    corner = np.sign(exact_cross(np.tile(a, 2), np.tile(b, 2), np.append(points, beyond)).reshape(2, -1).sum(axis=0))
+    wins_ties = (points.real.view(np.int64) | points.imag.view(np.int64)) & 1 == 0
+    return (corner == -sides) | (corner == 0) & wins_ties
+
+
+def _as_integers(*points: np.ndarray) -> tuple[np.ndarray, int]:
+    """The ``x`` and ``y`` of each array as exact multiples of one power of two, and the inverse of that power."""
+    fractions, exponents = np.frexp([axis for one in points for axis in (one.real, one.imag)])
+    least = int(exponents.min(initial=_MANTISSA_BITS))
+    mantissas = np.ldexp(fractions, _MANTISSA_BITS).astype(np.int64).astype(object)
+    return mantissas << (exponents - least).astype(object), 1 << (_MANTISSA_BITS - least)

@@ -1,21 +1,28 @@
 """Faces: rebuilding polygons from planar linework, and uniting polygons."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.functions.columns import computed_once, fingerprint, record
 from lotline.functions.segments import Segment
-from lotline.kernels.batches import as_points, value_function
-from lotline.kernels.planar import simple_loops
+from lotline.kernels.arrays import groups_of, nest, offsets_of, owners_of, points_of, unnest
+from lotline.kernels.batches import batch_function
+from lotline.kernels.contraction import whole_groups
+from lotline.kernels.loops import fan_neighbours, simple_loops
 from lotline.operators.noding import edges_as_lines, line_segments, planar_edges
-from lotline.operators.paths import PLACE, join_fragments, near_together
+from lotline.operators.paths import join_fragments, near_together
 from lotline.operators.slabs import checkpoint_shapes, shape_count
 from lotline.operators.spatial_join import points_in_shapes
 from lotline.runtime import checkpoint
 
+_LOOPS_TYPE = f"array<struct<ring: {G.RING_TYPE}, is_shell: boolean>>"
+
 
 def polygonize(lines: DataFrame, srid: int | None, by: Sequence[str] = (), left_only: bool = False) -> DataFrame:
     """Every bounded face of distinct, noded lines, as a valid Polygon ``geom`` with a ``face`` key.
@@ -91,26 +98,50 @@ def _half_lines(lines: DataFrame, by: Sequence[str], left_only: bool) -> DataFra
     halves = lines.select(*by, "points", keys).select(*by, F.inline(directions))
     halves = near_together(halves.selectExpr("*", "points[0].x AS x", "points[0].y AS y"))
 
-    fan = Window.partitionBy(*PLACE, *by).orderBy("angle")
-    halves = halves.selectExpr("*", "atan2(points[1].y - y, points[1].x - x) AS angle")
-    halves = halves.withColumn("head", F.coalesce(F.lead("twin").over(fan), F.first("twin").over(fan)))
-    return halves.where("wanted").select(*by, "head", "tail", F.slice(points, 1, F.size(points) - 1).alias("points"))
+    fragments = halves.sortWithinPartitions("tile", "spot").select(
+        *by,
+        F.col("twin").alias("head"),
+        "tail",
+        F.slice(points, 1, F.size(points) - 1).alias("points"),
+        points[1].alias("target"),
+        F.xxhash64(F.lit(0), *by).alias("plane"),
+        "spot",
+        "wanted",
+    )
+    working = ["target", "plane", "spot", "wanted"]
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in whole_groups(batches, "spot"):
+            origins = points_of(pc.list_element(batch["points"], 0))
+            hubs, _ = groups_of(batch["plane"].to_numpy(), origins)
+            heads = batch["head"].take(fan_neighbours(hubs, origins, points_of(batch["target"])))
+            yield batch.set_column(len(by), "head", heads).filter(batch["wanted"]).drop_columns(working)
+
+    return fragments.mapInArrow(link, fragments.drop(*working).schema.toNullable())
+
+
+def _split_walks(walks: pa.Array) -> pa.Array:
+    vertices, sizes = unnest(walks)
+    places, lengths, is_shell = simple_loops(points_of(vertices), sizes)
+    bounds = offsets_of(lengths)
+    rings = nest(vertices.take(np.insert(places, bounds[1:], places[bounds[:-1]])), lengths + 1)
+    counts = np.bincount(owners_of(sizes)[places[bounds[:-1]]], minlength=len(sizes))
+    return nest(pa.StructArray.from_arrays([rings, is_shell], ["ring", "is_shell"]), counts)
 
 
 def _boundaries(walks: DataFrame, by: Sequence[str]) -> DataFrame:
     """Split closed walks into simple rings: at most one shell, as ``geom``, and any number of ``holes``."""
+    # A simple ring turns the way it winds at its least vertex, which is where walks start.
+    first_step = Segment("points[0].x", "points[0].y", "points[1].x", "points[1].y")
+    turn = first_step.sure_side("element_at(points, -2).x", "element_at(points, -2).y")
     revisits = "size(array_distinct(transform(points, p -> xxhash64(p)))) < size(points) - 1"
-    walks = walks.select("*", computed_once(tangled=F.expr(f"IF({revisits}, points, NULL)")))
-    split = value_function(lambda walk: simple_loops(as_points(walk)), G.RINGS_TYPE)
-    walks = walks.withColumn("split", split("tangled"))
-    walks = walks.select(
-        *by, computed_once(loops=F.coalesce(F.transform("split", G.start_at_least_vertex), F.array("points")))
-    )
+    unclear = F.expr(f"IF(turn = 0 OR {revisits}, slice(points, 2, size(points)), NULL)")
+    walks = walks.withColumn("turn", F.expr(turn)).select("*", computed_once(unclear=unclear))
+    plain = F.array(record(ring=F.col("points"), is_shell=F.col("turn") > 0))
+    walks = walks.select(*by, computed_once(loops=F.coalesce(batch_function(_split_walks, _LOOPS_TYPE)("unclear"), plain)))
 
-    # A simple ring turns the way it winds at its least vertex, which is where these rings start.
-    first_step = Segment("ring[0].x", "ring[0].y", "ring[1].x", "ring[1].y")
-    turn = first_step.cross("element_at(ring, -2).x", "element_at(ring, -2).y")
-    shell, holes = F.expr(f"get(filter(loops, ring -> {turn} > 0), 0)"), F.expr(f"filter(loops, ring -> {turn} < 0)")
+    shell = F.expr("get(filter(loops, loop -> loop.is_shell).ring, 0)")
+    holes = F.expr("filter(loops, loop -> NOT loop.is_shell).ring")
     first_edge = F.slice(F.coalesce("shell", F.get("holes", 0)), 1, 2)
     rings = walks.select(*by, computed_once(shell=shell, holes=holes)).where(first_edge.isNotNull())
     outline = F.when(F.col("shell").isNotNull(), G.single_piece("Polygon", F.array("shell"), None))

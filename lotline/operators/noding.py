@@ -2,29 +2,30 @@
 
 Linework is a table of segments ``(x1, y1, x2, y2)`` with the least end first. Where a function takes
 ``by``, rows that differ in those columns lie in separate planes and never affect each other.
+
+Joins only gather what is close to each segment, with tests that allow for their own rounding. What touches,
+crosses or merely comes near is then decided exactly, by the snap rounding in ``kernels.snapping``.
 """
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
 from lotline.functions.columns import once
 from lotline.functions.segments import Segment
-from lotline.kernels.batches import value_function
-from lotline.kernels.planar import crossing_point
+from lotline.kernels.arrays import nest, owners_of, points_of, unnest, vertices_of
+from lotline.kernels.batches import batch_function
+from lotline.kernels.planar import crossings
+from lotline.kernels.snapping import REACH, route
 from lotline.operators.grid import Boxes, box_join
 from lotline.operators.skew import lookup
-from lotline.runtime import checkpoint_counting
-
-_MAX_PASSES = 20
-
-# Distances relative to the coordinates' magnitude: a few times the most that rounding moves a crossing
-# point, and the spacing below which crossings on one segment may have been put out of order by it.
-_ROUNDING = 2.0**-50
-_CROWDED = 2.0**-40
+from lotline.runtime import checkpoint, checkpoint_counting
 
+_EDGES_TYPE = f"array<struct<{', '.join(f'{name}: double' for name in G.SEGMENT)}>>"
 _ENDS = "array(struct(x1 AS x, y1 AS y), struct(x2 AS x, y2 AS y))"
 
 
@@ -55,55 +56,53 @@ def planar_edges(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def node_segments(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Split each segment wherever another crosses it, touches it or ends on it. Other columns are kept.
 
-    Rounding a crossing point bends its segments very slightly. If anything lies close enough for that
-    to matter, the result is noded again.
+    It takes two joins, however tangled the lines are. The first pairs the segments, which finds the crossings
+    and the ends near each segment. The second hands each crossing to all segments that pass near it.
     """
-    keys = [*G.SEGMENT, *by]
-    for _ in range(_MAX_PASSES):
-        distinct = Boxes.checkpoint(segments.select(keys).distinct().withColumns(G.segment_box()))
-        cuts, fragile = checkpoint_counting(_cuts(distinct, by), "fragile")
-        segments = _split(distinct.rows.select(keys) if len(segments.columns) == len(keys) else segments, cuts, keys)
-        if not fragile:
-            return segments
-    raise RuntimeError(f"the outlines still cross after {_MAX_PASSES} passes of noding")
-
-
-def _cuts(segments: Boxes, by: Sequence[str]) -> DataFrame:
-    """For each segment that is cut, its ``edges`` and whether rounding made them ``fragile``."""
-    own, other = Segment.named("a."), Segment.named("b.")
-    scale = f"greatest(abs(a.x1), abs(a.y1), abs(a.x2), abs(a.y2)) * (abs{own.dx} + abs{own.dy})"
-    # For each end of the other segment that is in this one's box but is not one of its ends: how far off it lies.
-    offsets = [
-        f"IF(NOT {own.ends_at(x, y)} AND {own.box_meets(x, y, x, y)}, abs{own.cross(x, y)}, NULL) AS off{end}"
-        for end, (x, y) in enumerate(other.ends, start=1)
-    ]
-    pairs = box_join(segments, segments, by).selectExpr("*", once(*offsets))
-    pairs = pairs.selectExpr("*", once(f"{own.crosses(other)} AS crosses", f"{scale} * {_ROUNDING} AS margin"))
-    contacts = pairs.where("crosses OR least(off1, off2) <= margin").selectExpr(
-        *[f"a.`{name}`" for name in (*G.SEGMENT, *by)],
-        "IF(off1 = 0, struct(b.x1 AS x, b.y1 AS y), NULL) AS touch1",
-        "IF(off2 = 0, struct(b.x2 AS x, b.y2 AS y), NULL) AS touch2",
-        "least(nullif(off1, 0), nullif(off2, 0)) <= margin AS near_miss",
-        f"IF(crosses, array({', '.join([*own, *other])}), NULL) AS crossing",
-    )
-    contacts = contacts.withColumn("crossing", value_function(crossing_point, G.VERTEX_TYPE)("crossing"))
-    cuts = contacts.selectExpr("*", "explode(array(touch1, touch2, crossing)) AS cut").groupBy(*G.SEGMENT, *by)
-    cuts = cuts.agg(
-        F.expr(f"collect_set(cut) FILTER (WHERE NOT {Segment().ends_at('cut.x', 'cut.y')}) AS cuts"),
-        F.expr("count(crossing) > 0 AS bent"),
-        F.expr("bool_or(near_miss) AS near_miss"),
-    )
-
-    # Segments run eastwards, so their points sort by x, and by y once falling segments are mirrored.
-    mirror = "p -> struct(p.x AS x, IF(y2 < y1, -p.y, p.y) AS y)"
-    ordered = cuts.selectExpr(
-        "*", f"transform(sort_array(transform(concat({_ENDS}, cuts), {mirror})), {mirror}) AS points"
-    )
-    spacing = "transform(slice(points, 2, size(points)), (p, i) -> abs(p.x - points[i].x) + abs(p.y - points[i].y))"
-    crowded = f"array_min({spacing}) < greatest(abs(x1), abs(y1), abs(x2), abs(y2)) * {_CROWDED}"
-    edge = f"struct({', '.join(_least_end_first('points[i]', 'p'))})"
-    edges = F.expr(f"transform(slice(points, 2, size(points)), (p, i) -> {edge}) AS edges")
-    return ordered.select(*G.SEGMENT, *by, edges, F.expr(f"bent AND (near_miss OR {crowded}) AS fragile"))
+    keys, own, other = [*G.SEGMENT, *by], Segment.named("a."), Segment.named("b.")
+    distinct = Boxes.checkpoint(segments.select(keys).distinct().withColumns(G.segment_box()))
+    ends = [f"IF({_is_near(own, x, y)}, struct({x} AS x, {y} AS y), NULL) AS end{n}" for n, (x, y) in enumerate(other.ends)]
+    comes_first = "(a.x1 < b.x1 OR a.x1 = b.x1 AND a.y1 < b.y1)"
+    pair = f"IF({comes_first} AND {own.may_cross(other)}, array({', '.join([*own, *other])}), NULL) AS pair"
+    pairs = box_join(distinct, distinct, by).selectExpr(*[f"a.`{name}`" for name in keys], once(*ends, pair))
+    pairs = pairs.where("end0 IS NOT NULL OR end1 IS NOT NULL OR pair IS NOT NULL")
+    found = F.array("end0", "end1", batch_function(_crossing_points, G.VERTEX_TYPE)("pair"))
+    near = pairs.select(*keys, F.posexplode_outer(found).alias("origin", "point")).where("point IS NOT NULL")
+    near, crossed = checkpoint_counting(near.select(*keys, "point.*", F.expr("origin = 2 AS is_hot")), "is_hot")
+    if crossed:
+        hot = Boxes.of_points(near.where("is_hot").select(*by, "x", "y").distinct(), crossed)
+        passing = box_join(hot, distinct, by).where(_is_near(other, "x", "y"))
+        near = near.where("NOT is_hot").union(passing.selectExpr(*[f"b.`{name}`" for name in keys], "x", "y", "true"))
+
+    gathered = near.groupBy(keys).agg(F.collect_set(F.struct("x", "y", "is_hot")).alias("near"))
+    edges = batch_function(_routed_edges, _EDGES_TYPE)(F.struct(F.array(*G.SEGMENT).alias("ends"), "near"))
+    cuts = checkpoint(gathered.select(*keys, edges.alias("edges")))
+    return _split(distinct.rows.select(keys) if len(segments.columns) == len(keys) else segments, cuts, keys)
+
+
+def _is_near(segment: Segment, x: str, y: str) -> str:
+    """Whether a point other than its ends is close enough to a segment to matter to its route."""
+    margin = f"greatest({', '.join(f'abs({value})' for value in segment)}) * (abs{segment.dx} + abs{segment.dy}) * {REACH}"
+    return f"({segment.box_meets(x, y, x, y)} AND NOT {segment.ends_at(x, y)} AND abs{segment.cross(x, y)} <= {margin})"
+
+
+def _as_points(coordinates: pa.Array) -> np.ndarray:
+    """Lists of ``x, y, x, y, ...`` as one array for each of their points."""
+    return coordinates.flatten().to_numpy().view(complex).reshape(len(coordinates), -1).T
+
+
+def _crossing_points(pairs: pa.Array) -> pa.Array:
+    rows, found = crossings(*_as_points(pairs))
+    points = np.full(len(pairs), np.nan, complex)
+    points[rows] = found
+    return vertices_of(points, np.isnan(points))
+
+
+def _routed_edges(segments: pa.StructArray) -> pa.Array:
+    near, counts = unnest(segments.field("near"))
+    is_hot = near.field("is_hot").to_numpy(zero_copy_only=False)
+    source, a, b = route(*_as_points(segments.field("ends")), owners_of(counts), points_of(near), is_hot)
+    return nest(pa.StructArray.from_arrays([a.real, a.imag, b.real, b.imag], G.SEGMENT), np.bincount(source))
 
 
 def _split(segments: DataFrame, cuts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,45 +1,42 @@
 """Validity checks and repair for tables of geometry.
 
-A column expression proves most rows sound, and those are never shuffled. The distinct shapes of the
-others are noded and polygonized like a whole layer, but each in a plane of its own. So the work on a
-shape grows with its vertices and crossings, and is spread over tasks like any other.
+Repair is the topology of a layer, keyed by shape: node the rings, trace the faces, keep some and unite them.
+A shape's rings already lie together in its row, so every step keeps the partitioning of the scan. Nothing is
+shuffled, sampled or checkpointed, and each operator is a column expression that also works on streams and in SQL.
+
+Built-in functions prove most rows sound. Only the others reach the kernels, which are the ones that node and trace
+whole layers, and which take all doubtful shapes of a batch as one table of edges.
 """
 
 from collections.abc import Callable
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from lotline.functions import geometry as G
-from lotline.functions.columns import fingerprint
+from lotline.functions.columns import computed_once, fingerprint
 from lotline.functions.validity import doubtful_line, doubtful_polygon
-from lotline.operators.chains import merge_edges
-from lotline.operators.faces import face_owners, outline_faces, polygonize, unite_faces
-from lotline.operators.noding import edges_as_lines, line_segments, node_segments, planar_edges
-from lotline.operators.shapes import explode_pieces, explode_rings, shape_key
-from lotline.operators.skew import lookup
-from lotline.operators.slabs import checkpoint_shapes, shape_count
-from lotline.runtime import checkpoint, checkpoint_counting, run_together
-
-SQL_FUNCTION = "repair_geometry"
-
-_SHAPE = ["_shape"]
+from lotline.kernels.arrays import bounded_runs, nest, offsets_of, structs, unnest
+from lotline.kernels.batches import applied_where, batch_function
+from lotline.kernels.outlines import Outlines
+from lotline.operators.shapes import explode_pieces, shape_key
 
+_VERTICES_PER_STEP = 100_000
 
-class _Inspection(NamedTuple):
-    """The ``reason`` why each invalid shape is so, their number, and the faces that their rings enclose."""
-
-    defects: DataFrame
-    count: int
-    faces: DataFrame
+_Step = Callable[[Outlines], pa.Array]
 
 
 def flag_invalid(features: DataFrame) -> DataFrame:
     """Add ``valid`` and, where it is false, a ``reason``. Only polygonal geometry can be invalid."""
-    flagged = _with_findings(features, doubtful_polygon, lambda shapes: _inspect(shapes).defects, "reason", "string")
-    return flagged.withColumn("valid", F.when(F.col("geom").isNotNull(), F.col("reason").isNull()))
+    rows = _with_found(features, doubtful_polygon, partial(_keyed, Outlines.defects), "string")
+    valid = F.when(F.col("geom").isNotNull(), F.col("_found").isNull())
+    return rows.withColumns({"reason": F.col("_found"), "valid": valid}).drop("_found")
 
 
 def repair_polygons(features: DataFrame) -> DataFrame:
@@ -48,70 +45,24 @@ def repair_polygons(features: DataFrame) -> DataFrame:
     Faces nested in an even number of other faces are kept and united. So a bow tie becomes two
     triangles, spikes vanish, and overlapping pieces become one.
     """
-    rows = _with_new_pieces(features, doubtful_polygon, partial(_rebuild, _at_even_depth))
-    return rows.withColumn("repaired", F.col("_pieces").isNotNull()).drop("_pieces")
+    rows = _mended(features, doubtful_polygon, Outlines.even_depth_polygons, "Polygon")
+    return rows.withColumn("repaired", F.col("_found").isNotNull()).drop("_found")
 
 
 def make_valid(features: DataFrame) -> DataFrame:
     """Replace each polygonal geometry by a valid one that covers exactly its even-odd interior."""
-    return _with_new_pieces(features, doubtful_polygon, partial(_rebuild, _covered)).drop("_pieces")
-
+    return _mended(features, doubtful_polygon, Outlines.even_odd_polygons, "Polygon").drop("_found")
 
-def valid_parts(features: DataFrame, srid: int | None) -> DataFrame:
-    """Valid single polygons, each with a ``part`` key, that together cover what polygonal features do.
 
-    It is cheaper than ``make_valid``, as nothing is judged or united. Copies count once.
-    """
-    shapes = features.select(shape_key(F.col("geom")).alias("_shape"), "geom")
-    plain = explode_pieces(shapes.where(f"NOT {doubtful_polygon('geom')}").dropDuplicates(_SHAPE))
-    plain = plain.select(fingerprint("_shape", "piece_no").alias("part"), "geom")
-    doubtful = checkpoint_shapes(shapes.where(doubtful_polygon("geom")).dropDuplicates(_SHAPE))
-    if not shape_count(doubtful):
-        return plain
-    return plain.union(_covered(outline_faces(doubtful, srid, _SHAPE), doubtful).select("face", "geom"))
+def valid_parts(features: DataFrame) -> DataFrame:
+    """Valid single polygons, each with a ``part`` key, that cover what polygonal features do. Copies count once."""
+    shapes = features.select(shape_key(F.col("geom")).alias("shape"), "geom").dropDuplicates(["shape"])
+    return explode_pieces(make_valid(shapes)).select(fingerprint("shape", "piece_no").alias("part"), "geom")
 
 
 def repair_lines(features: DataFrame) -> DataFrame:
-    """Split each linear geometry at its own crossings, and keep retraced stretches once."""
-    return _with_new_pieces(features, doubtful_line, _split_lines).drop("_pieces")
-
-
-def register_sql(spark: SparkSession, *tables: DataFrame | str, name: str = SQL_FUNCTION) -> None:
-    """Make repair callable from SQL on the geometry columns of some tables; by default, of all temporary views.
-
-    Polygons are treated as by ``repair_polygons`` and lines as by ``repair_lines``. Repair is a job of
-    several shuffles, which no scalar function can run. So it runs now, and the function is a join with
-    its outcome. It fails on a doubtful shape that is neither from these tables nor one of its own results.
-    """
-    tables = tables or [table.name for table in spark.catalog.listTables() if table.isTemporary]
-    frames = [spark.table(table) if isinstance(table, str) else table for table in tables]
-    columns = [rows.select(f"`{name}`") for rows in frames for name, kind in rows.dtypes if kind == G.GEOMETRY_TYPE]
-    if not columns:
-        raise ValueError("none of the tables has a geometry column")
-    geoms = reduce(DataFrame.union, columns).toDF("geom")
-
-    def outcome(is_doubtful: Callable[[str], str], repair: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        shapes = checkpoint_shapes(_keyed(geoms.where(is_doubtful("geom"))).dropDuplicates(_SHAPE))
-        return shapes.join(repair(shapes), _SHAPE, "left")
-
-    polygons = partial(outcome, doubtful_polygon, partial(_rebuild, _at_even_depth))
-    lines = partial(outcome, doubtful_line, _split_lines)
-    known = reduce(DataFrame.union, run_together(spark, [polygons, lines])).selectExpr(
-        f"inline(array(struct({_text_key('geom.pieces')} AS shape, _pieces AS pieces),"
-        f" struct({_text_key('_pieces')} AS shape, NULL AS pieces)))"
-    )
-    view = f"{name}_outcomes"
-    checkpoint(known).createOrReplaceTempView(view)
-    found = f"(SELECT max(struct(pieces)) FROM {view} WHERE shape = {_text_key('g.pieces')})"
-    unknown = f"raise_error('{name} was not registered for the table that holds this geometry')"
-    for statement in (
-        f"""{name}_from(g {G.GEOMETRY_TYPE}, found struct<pieces: {G.PIECES_TYPE}>) RETURNS {G.GEOMETRY_TYPE}
-            RETURN IF(found IS NULL AND ({doubtful_polygon("g")} OR {doubtful_line("g")}),
-                      {unknown}, {_with_pieces("g", "found.pieces")})""",
-        f"{name}_find(g {G.GEOMETRY_TYPE}) RETURNS struct<pieces: {G.PIECES_TYPE}> RETURN {found}",
-        f"{name}(g {G.GEOMETRY_TYPE}) RETURNS {G.GEOMETRY_TYPE} RETURN {name}_from(g, {name}_find(g))",
-    ):
-        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {statement}")
+    """Split each linear geometry at its own crossings, and keep retraced stretches once. A simple line stays as it is."""
+    return _mended(features, doubtful_line, Outlines.split_lines, "LineString").drop("_found")
 
 
 def unrepairable_kinds(features: DataFrame, *by: str) -> DataFrame:
@@ -120,106 +71,62 @@ def unrepairable_kinds(features: DataFrame, *by: str) -> DataFrame:
     return others.groupBy(*by, F.col("geom.kind").alias("kind")).agg(F.count("*").alias("features"))
 
 
-def _keyed(features: DataFrame) -> DataFrame:
-    return features.withColumn("_shape", shape_key(F.col("geom")))
-
-
-def _text_key(pieces: str) -> str:
-    layout = f"transform({pieces}, piece -> transform(piece.rings, ring -> size(ring)))"
-    return f"concat_ws(' ', xxhash64(1, {pieces}), xxhash64(2, {pieces}, {layout}))"
-
-
-def _with_findings(
-    features: DataFrame, is_doubtful: Callable[[str], str], find: Callable[[DataFrame], DataFrame], name: str, kind: str
-) -> DataFrame:
-    """Add the column that ``find`` gives for some of the distinct doubtful shapes. It is null for all other rows."""
-    nothing = F.lit(None).cast(kind)
-    doubtful = checkpoint_shapes(_keyed(features.where(is_doubtful("geom"))))
-    if not shape_count(doubtful):
-        return features.withColumn(name, nothing)
-    found = lookup(doubtful, find(doubtful.select("_shape", "geom").dropDuplicates(_SHAPE)), _SHAPE).drop("_shape")
-    return features.where(f"NOT {is_doubtful('geom')}").withColumn(name, nothing).unionByName(found)
+def repair_functions() -> dict[str, Callable[[Column | str], Column]]:
+    """The operators as functions of a geometry, by their SQL names. They skip the proofs, and give the same results."""
+    geometry_type = to_arrow_type(DataType.fromDDL(G.GEOMETRY_TYPE))
+
+    def of_kind(geoms: pa.StructArray, kind: str) -> pa.Array:
+        return pc.is_in(geoms.field("kind"), pa.array([kind, f"Multi{kind}"]))
+
+    def mend(steps: dict[str, _Step], geoms: pa.StructArray) -> pa.Array:
+        found = [applied_where(of_kind(geoms, kind), partial(_rebuilt, step, kind), geoms, geometry_type) for kind, step in steps.items()]
+        return pc.coalesce(*found, geoms.cast(geometry_type))
+
+    def judge(geoms: pa.StructArray) -> pa.Array:
+        return applied_where(of_kind(geoms, "Polygon"), partial(_keyed, Outlines.defects), geoms, pa.string())
+
+    repair = {"Polygon": Outlines.even_depth_polygons, "LineString": Outlines.split_lines}
+    functions = {
+        "repair_geometry": (partial(mend, repair), G.GEOMETRY_TYPE),
+        "make_valid": (partial(mend, {"Polygon": Outlines.even_odd_polygons}), G.GEOMETRY_TYPE),
+        "invalid_reason": (judge, "string"),
+    }
+    return {name: batch_function(*definition, name) for name, definition in functions.items()}
+
+
+def _keyed(step: _Step, geoms: pa.StructArray) -> pa.Array:
+    """Run a step on the outlines of some geometries, a bounded number of vertices at a time."""
+    pieces, counts = unnest(geoms.field("pieces"))
+    items, bounds = pieces.field("rings"), offsets_of(counts)
+    shapes = nest(items, counts)
+    while not pa.types.is_struct(items.type):
+        items, sizes = unnest(items)
+        bounds = offsets_of(sizes)[bounds]
+    runs = bounded_runs(np.diff(bounds), _VERTICES_PER_STEP)
+    return pa.concat_arrays([step(Outlines(shapes.take(rows))) for rows in runs])
+
+
+def _rebuilt(step: _Step, kind: str, geoms: pa.StructArray) -> pa.Array:
+    """Each geometry with the pieces that a step gives it, or null if it needs none. Several make it a Multi form."""
+    found = _keyed(step, geoms)
+    rings, counts = unnest(found)
+    return structs(
+        absent=found.is_null(),
+        kind=pc.if_else(counts > 1, f"Multi{kind}", geoms.field("kind")),
+        srid=geoms.field("srid"),
+        pieces=nest(structs(kind=pa.repeat(kind, len(rings)), rings=rings), counts),
+    )
 
 
-def _with_new_pieces(
-    features: DataFrame, is_doubtful: Callable[[str], str], repair: Callable[[DataFrame], DataFrame]
+def _with_found(
+    features: DataFrame, is_doubtful: Callable[[str], str], find: Callable[[pa.Array], pa.Array], result_type: str
 ) -> DataFrame:
-    rows = _with_findings(features, is_doubtful, repair, "_pieces", G.PIECES_TYPE)
-    return rows.withColumn("geom", F.expr(_with_pieces("geom", "_pieces")))
-
-
-def _with_pieces(geom: str, pieces: str) -> str:
-    """The geometry with other pieces, unless those are null. Several pieces make it a Multi form."""
-    kind = f"IF(size({pieces}) > 1 AND NOT startswith({geom}.kind, 'Multi'), 'Multi', '') || {geom}.kind"
-    return f"IF({pieces} IS NULL, {geom}, named_struct('kind', {kind}, 'srid', {geom}.srid, 'pieces', {pieces}))"
+    """Add what is ``_found`` for each doubtful geometry. It is null for all others."""
+    # Spark cannot plan a Python function whose argument holds nested lambdas, so the proof gets a column of its own.
+    doubtful = features.select("*", computed_once(_found=F.expr(f"IF({is_doubtful('geom')}, geom, NULL)")))
+    return doubtful.withColumn("_found", batch_function(find, result_type, "inspect_outlines")("_found"))
 
 
-def _inspect(shapes: DataFrame) -> _Inspection:
-    """Test the simple features rules.
-
-    Noding shows whether each ring is simple and shares no stretch. Such rings are valid together exactly
-    if each piece comes back as one of the faces that they enclose.
-    """
-    rings = explode_rings(shapes.withColumn("alone", F.size(G.rings(F.col("geom"))) == 1))
-    edges = checkpoint(node_segments(line_segments(rings), _SHAPE))
-    ring = F.struct("piece_no", "ring_no")
-    by_one_ring = (F.min(ring) == F.max(ring)).alias("own")
-    passes = edges.groupBy("_shape", *G.SEGMENT).agg(F.count("*").alias("count"), by_one_ring)
-    ends = edges_as_lines(edges).select("_shape", ring.alias("ring"), F.inline("points"))
-    faults = [
-        (rings.where("array_min(points) <=> array_max(points)"), "a ring encloses no area"),
-        (passes.where("count > 1 AND own"), "a ring retraces itself"),
-        (passes.where("count > 1 AND NOT own"), "two rings share a stretch"),
-        (ends.groupBy(ends.columns).count().where("count > 2"), "a ring crosses or touches itself"),
-    ]
-    tangled = checkpoint(_first_fault(faults))
-    traced = edges.join(tangled, _SHAPE, "left").where("reason IS NOT NULL OR NOT alone")
-    faces = checkpoint_shapes(polygonize(edges_as_lines(traced.select("_shape", *G.SEGMENT).distinct()), None, _SHAPE))
-
-    outline = F.bit_xor(F.xxhash64(F.col("ring_no") == 0, *G.SEGMENT)).alias("outline")
-    pieces = edges.where("NOT alone").groupBy("_shape", "piece_no").agg(outline, F.max("ring_no").alias("holes"))
-    found = line_segments(explode_rings(faces)).groupBy("_shape", "face").agg(outline)
-    lost = pieces.join(found, ["_shape", "outline"], "left_anti")
-    why_lost = F.when(F.col("holes") > 0, "a hole is misplaced or cuts the interior apart").otherwise("pieces overlap")
-    defects, count = checkpoint_counting(_first_fault([(tangled, F.col("reason")), (lost, why_lost)]))
-    return _Inspection(defects, count, faces.join(defects, _SHAPE, "left_semi"))
-
-
-def _first_fault(faults: list[tuple]) -> DataFrame:
-    """For each shape in one of some tables, the ``reason`` that comes with the first of those."""
-    ranked = [
-        rows.select("_shape", F.struct(F.lit(rank).alias("rank"), F.lit(reason).alias("reason")).alias("fault"))
-        for rank, (rows, reason) in enumerate(faults)
-    ]
-    return reduce(DataFrame.union, ranked).groupBy(_SHAPE).agg(F.min("fault")["reason"].alias("reason"))
-
-
-def _rebuild(choose: Callable[[DataFrame, DataFrame], DataFrame], shapes: DataFrame) -> DataFrame:
-    """The ``_pieces`` of each invalid shape: the union of those of its faces that ``choose`` keeps."""
-    defects, count, faces = _inspect(shapes)
-    united = unite_faces(choose(faces, shapes), None, _SHAPE) if count else faces
-    return _collect_pieces(defects, united.selectExpr("_shape", "geom.pieces[0] AS piece"))
-
-
-def _covered(faces: DataFrame, shapes: DataFrame) -> DataFrame:
-    return faces.join(face_owners(faces, shapes, _SHAPE), "face", "left_semi")
-
-
-def _at_even_depth(faces: DataFrame, shapes: DataFrame) -> DataFrame:
-    """A face is nested in another if it lies in one of its holes."""
-    holes = explode_rings(faces).where("ring_no > 0")
-    hole = G.single_piece("Polygon", F.array("points"), None).alias("geom", metadata=faces.schema["geom"].metadata)
-    around = face_owners(faces, holes.select("_shape", F.col("face").alias("outer"), hole), _SHAPE)
-    return faces.join(around.where("face != outer").groupBy("face").count().where("count % 2 = 1"), "face", "left_anti")
-
-
-def _split_lines(shapes: DataFrame) -> DataFrame:
-    ends = explode_rings(shapes).selectExpr("_shape", "inline(array(get(points, 0), try_element_at(points, -1)))")
-    chains = merge_edges(planar_edges(shapes, _SHAPE), _SHAPE, stops=ends)
-    pieces = chains.selectExpr("_shape", "struct('LineString' AS kind, array(points) AS rings) AS piece")
-    return _collect_pieces(shapes, pieces)
-
-
-def _collect_pieces(shapes: DataFrame, pieces: DataFrame) -> DataFrame:
-    joined = shapes.select(_SHAPE).join(pieces, _SHAPE, "left")
-    return joined.groupBy(_SHAPE).agg(F.sort_array(F.collect_list("piece")).cast(G.PIECES_TYPE).alias("_pieces"))
+def _mended(features: DataFrame, is_doubtful: Callable[[str], str], step: _Step, kind: str) -> DataFrame:
+    rows = _with_found(features, is_doubtful, partial(_rebuilt, step, kind), G.GEOMETRY_TYPE)
+    return rows.withColumn("geom", F.coalesce("_found", "geom"))

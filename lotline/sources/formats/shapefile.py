@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from lotline.functions.projection import EPSG_SYSTEMS
-from lotline.sources.formats.arrays import lists, ranges, structs, values_at
+from lotline.kernels.arrays import nest, ranges, structs, values_at
 from lotline.sources.formats.chunks import Blob, Chunk, Decoded, IncompleteLayerError
 
 _FILE_CODE = 9994
@@ -62,7 +62,7 @@ def decode_shapefile(chunk: Chunk) -> Decoded:
     pairs = structs(k=pa.array(fields, pa.string()).take(field), v=values)
     origin = starts.min(initial=1 << 62)
     geom = _geometries(shapes, starts - origin, ends - origin, deleted, chunk.srid)
-    return Decoded(structs(attrs=lists(np.full(len(table), len(fields)), pairs), geom=geom), tuple(fields), deleted)
+    return Decoded(structs(attrs=nest(pairs, np.full(len(table), len(fields))), geom=geom), tuple(fields), deleted)
 
 
 def _declared_content(file: Blob) -> Blob:
@@ -146,12 +146,12 @@ def _geometries(data: bytes, starts: np.ndarray, ends: np.ndarray, deleted: np.n
     opens = np.flatnonzero((types[record] != _POLYGON) | is_first | _are_clockwise(x, y, sizes))
     counts = np.bincount(record[opens], minlength=len(starts))
     names = pa.array([prefix + _PIECE_KINDS.get(number, "") for prefix in ("", "Multi") for number in range(10)])
-    piece_rings = lists(np.diff(opens, append=len(record)), lists(sizes, structs(x=x, y=y)))
+    piece_rings = nest(nest(structs(x=x, y=y), sizes), np.diff(opens, append=len(record)))
     return structs(
         absent=types == _NULL,
         kind=names.take(types + 10 * ((counts > 1) | (types == _MULTIPOINT))),
         srid=pa.repeat(pa.scalar(srid, pa.int32()), len(starts)),
-        pieces=lists(counts, structs(kind=names.take(types[record[opens]]), rings=piece_rings)),
+        pieces=nest(structs(kind=names.take(types[record[opens]]), rings=piece_rings), counts),
     )
 
 

@@ -44,16 +44,23 @@ def exact_edges(features) -> dict[tuple, set]:
     return edges
 
 
-def even_odd_area(ring) -> float:
-    """The area of a ring's even-odd interior, summed over vertical strips in which no two sides cross."""
-    sides = [sorted(tuple(map(Fraction, p)) for p in side) for side in pairwise(ring)]
-    cuts = sorted({Fraction(x) for edge in exact_edges([(0, [ring])]) for x, _ in edge})
+def even_odd_area(*pieces) -> float:
+    """The area in the even-odd interior of any of some lists of rings, summed over strips in which no sides cross."""
+    sides = [
+        (number, *sorted(tuple(map(Fraction, p)) for p in side))
+        for number, rings in enumerate(pieces)
+        for ring in rings
+        for side in pairwise(ring)
+    ]
+    cuts = sorted({Fraction(x) for edge in exact_edges(enumerate(pieces)) for x, _ in edge})
     area = 0
     for west, east in pairwise(cuts):
-        x = (west + east) / 2
-        ys = sorted(a[1] + (x - a[0]) * (b[1] - a[1]) / (b[0] - a[0]) for a, b in sides if a[0] < x < b[0])
-        area += (east - west) * (sum(ys[1::2]) - sum(ys[::2]))
-    return float(area)
+        x, inside = (west + east) / 2, set()
+        met = sorted((a[1] + (x - a[0]) * (b[1] - a[1]) / (b[0] - a[0]), n) for n, a, b in sides if a[0] < x < b[0])
+        for (low, number), (high, _) in pairwise(met):
+            inside ^= {number}
+            area += float((east - west) * (high - low)) if inside else 0
+    return area
 
 
 def groups(items, links) -> dict:

@@ -78,6 +78,12 @@ def turned(geom: dict, east: float = 0, angle: float = 0.5, digits: int = 20) ->
     return moved(geom, place, 2248)
 
 
+def knotted_polygon() -> dict:
+    """A polygon whose spikes and crossings all lie within rounding error of one line. Its even-odd area is 4280 / 11."""
+    rings = closed((20, 20), (10, 50), (10, 50), (20, 10), (20, 50)), closed((20, 0), (0, 50), (50, 10), (20, 40))
+    return turned(polygon(*rings), angle=0.3)
+
+
 def frame(spark: SparkSession, schema: str, rows) -> DataFrame:
     """Tuples or dictionaries as a DataFrame. ``schema`` is DDL or the name of an input table."""
     fields = DataType.fromDDL(SCHEMAS.get(schema, schema))

@@ -5,13 +5,11 @@ import random
 from functools import partial
 
 import pytest
-from pyspark.errors import PySparkException
 
 from lotline.functions.validity import doubtful_line, doubtful_polygon
 from lotline.operators.repair import (
     flag_invalid,
     make_valid,
-    register_sql,
     repair_lines,
     repair_polygons,
     unrepairable_kinds,
@@ -25,6 +23,7 @@ from tests.support.shapes import (
     box,
     closed,
     footprints,
+    knotted_polygon,
     line,
     multiline,
     multipolygon,
@@ -159,11 +158,35 @@ def test_random_shapes_agree_with_jts(outcomes, jts):
 def test_rotated_rings_keep_their_even_odd_area_and_come_out_valid(outcomes, jts):
     areas = [sum(area for _, area in holes_and_areas(even_odd)) for *_, even_odd in outcomes["rotated"]]
     assert areas[:2] == pytest.approx([250, 200])
-    assert areas == pytest.approx([even_odd_area(*rings_of(geom)) for geom in GROUPS["rotated"]], abs=1e-5)
+    assert areas == pytest.approx([even_odd_area(*pieces_of(geom)) for geom in GROUPS["rotated"]], abs=1e-5)
     for geom, valid, row, even_odd in outcomes["rotated"]:
         assert (jts.is_valid(geom), jts.is_valid(row["geom"]), jts.is_valid(even_odd)) == (valid, True, True)
 
 
+def test_ten_thousand_rotated_shapes_of_several_rings_keep_their_even_odd_area(spark):
+    rng = random.Random(4)
+
+    def ring() -> list:
+        return closed(*[(10 * rng.randint(0, 5), 10 * rng.randint(0, 5)) for _ in range(rng.randint(3, 5))])
+
+    upright = [multipolygon(*[[ring() for _ in range(count)] for count in rng.choice([[2], [2], [1, 1], [2, 1]])]) for _ in range(500)]
+    shapes = [turned(geom, rng.uniform(0, 1e6), angle / 10) for geom in upright for angle in range(20)]
+    results = [row["geom"] for row in applied(spark, make_valid, [knotted_polygon(), *shapes])]
+    expected = [area for geom in upright for area in [even_odd_area(*pieces_of(geom))] * 20]
+    areas = [sum(area for _, area in holes_and_areas(geom)) for geom in results]
+    assert areas == pytest.approx([4280 / 11, *expected], abs=1e-5)
+    assert flag_invalid(footprints(spark, *results)).where("NOT valid").count() == 0
+
+
+def test_repair_keeps_the_partitioning_of_its_input_and_runs_no_job_of_its_own(spark, tmp_path):
+    footprints(spark, polygon(BOW_TIE)).write.parquet(str(tmp_path / "shapes"))
+    table = spark.read.parquet(str(tmp_path / "shapes"))
+    for operator in (flag_invalid, repair_polygons, make_valid, repair_lines):
+        plan = operator(table)._jdf.queryExecution().executedPlan().toString()
+        assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("ExistingRDD")) == (1, 0, 0)
+        assert operator(spark.readStream.schema(table.schema).parquet(str(tmp_path / "shapes"))).isStreaming
+
+
 def test_a_second_repair_changes_nothing(spark, outcomes):
     results = [geom for group in outcomes.values() for _, _, row, even_odd in group for geom in (row["geom"], even_odd)]
     assert repair_polygons(footprints(spark, *results)).where("repaired").count() == 0
@@ -205,17 +228,12 @@ def test_rings_that_never_touch_are_doubted_exactly_if_they_are_misplaced(spark,
 
 
 def test_each_piece_of_a_sound_shape_is_a_part_of_its_own(spark):
-    parts = valid_parts(footprints(spark, VALID[2], VALID[2]), None).collect()
+    parts = valid_parts(footprints(spark, VALID[2], VALID[2])).collect()
     assert len(parts) == len({bytes(row.part) for row in parts}) == 2
 
 
-def test_tables_and_sql_repair_alike(spark):
-    table = footprints(spark, polygon(BOW_TIE), None, polygon(SQUARE), polygon(), point(1, 1), VALID[1], LINES[2][0])
-    register_sql(spark, table.withColumnRenamed("geom", "outline"))
-    expected = rows_of(repair_lines(repair_polygons(table)).drop("repaired").orderBy("gid"))
-    for call in ("repair_geometry(geom)", "repair_geometry(repair_geometry(geom))"):
-        assert rows_of(spark.sql(f"SELECT gid, {call} FROM {{table}} ORDER BY gid", table=table)) == expected
-    with pytest.raises(PySparkException, match="not registered"):
-        spark.sql("SELECT repair_geometry(geom) FROM {table}", table=footprints(spark, VALID[3])).collect()
+def test_other_kinds_pass_through(spark):
+    table = footprints(spark, None, point(1, 1))
+    assert rows_of(repair_lines(make_valid(table))) == rows_of(table)
     assert rows_of(unrepairable_kinds(table)) == [("Point", 1)]
-    assert [row.valid for row in flag_invalid(footprints(spark, None, point(1, 1))).collect()] == [None, True]
+    assert [row.valid for row in flag_invalid(table).collect()] == [None, True]

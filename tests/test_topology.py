@@ -11,11 +11,23 @@ from lotline.operators.chains import merge_edges, simplify_chains
 from lotline.operators.cleaning import clean_faces, clean_layer, drop_courtyards, number_faces
 from lotline.operators.faces import dissolve, outline_faces
 from lotline.operators.noding import planar_edges
+from lotline.operators.repair import make_valid
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import describe
 from tests.support.layer_model import LayerModel
 from tests.support.planar_model import chains, exact_edges
-from tests.support.shapes import box, closed, footprints, frame, moved, pieces_of, polygon, scribbles, turned
+from tests.support.shapes import (
+    box,
+    closed,
+    footprints,
+    frame,
+    knotted_polygon,
+    moved,
+    pieces_of,
+    polygon,
+    scribbles,
+    turned,
+)
 
 HOUSE, YARD = box(0, 0, 40, 30), box(15, 10, 25, 20)
 AROUND_A_VOID = [polygon(box(*sides)) for sides in ((0, 0, 30, 10), (0, 20, 30, 30), (0, 10, 10, 20), (20, 10, 30, 20))]
@@ -93,6 +105,30 @@ def test_rounded_crossings_leave_no_new_crossings(spark):
     assert set(exact_edges([(0, edges)])) == edges
 
 
+def test_a_knot_within_rounding_error_is_noded_united_and_cleaned(spark):
+    table = footprints(spark, knotted_polygon())
+    edges = {(row[:2], row[2:]) for row in rows_of(planar_edges(table))}
+    assert set(exact_edges([(0, edges)])) == edges
+    for result in (dissolve(table, 2248)[0], clean_faces(table)):
+        assert sum(describe(rings)[1] for rings in polygons_of(result)) == pytest.approx(4280 / 11)
+
+
+def test_a_layer_keyed_by_shape_gives_the_faces_that_repair_unites(spark, jts):
+    rng = random.Random(9)
+    geoms = [turned(geom, angle=rng.random()) for geom in scribbles(seed=9, count=150, spread=0)]
+    geoms += [moved(geom, lambda x, y: (0.1 * x - 0.7, 0.3 * y - 0.1 * x), None) for geom in scribbles(10, 150, 0)]
+    table = footprints(spark, *geoms)
+    faces = rows_of(outline_faces(table, None, ["gid"]).select("gid", "geom"))
+    assert all(jts.is_valid(geom) for _, geom in faces)
+
+    def sides(rows) -> set:
+        rings = [(gid, ring) for gid, geom in rows for piece in pieces_of(geom) for ring in piece]
+        return {(gid, *side) for gid, ring in rings for side in zip(ring, ring[1:])}
+
+    repaired = [(gid, geom) for gid, geom in rows_of(make_valid(table)) if geom != geoms[gid - 1]]
+    assert len(repaired) > 200 and sides(repaired) <= sides(faces)
+
+
 def test_row_houses_with_inexact_party_walls_keep_their_area_and_leave_no_slivers(spark):
     rng = random.Random(8)
     upright = [polygon(box(15 * n, rng.uniform(0, 5), 15 * n + 15, rng.uniform(30, 60))) for n in range(40)]
