@@ -4,12 +4,15 @@ The base table is written once, and each batch appends only the edits that won i
 So a batch costs a write of its own size, and a late or repeated edit changes nothing.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.edits import apply_edits, latest_edits, newer_edits
 from lotline.runtime import checkpoint_counting
-from lotline.sinks.store import Store
+from lotline.sinks.layouts import ByKey
+from lotline.sinks.store import Revision, Store
 from lotline.streaming.replay import split_into_batches
 
 
@@ -44,14 +47,23 @@ def compact_edits(store: Store) -> Store:
     return store.commit({"edits": latest_edits(store.read("edits"))}) if "edits" in store else store
 
 
-def current_rows(store: Store) -> DataFrame:
-    """The stored table with all committed edits applied, and each row's ``last_edit_id``."""
-    rows = store.read("base").withColumn("last_edit_id", F.lit(None).cast("long"))
+def current_rows(store: Store, partitions: Collection[int] | None = None) -> DataFrame:
+    """The stored table, or some ``partitions`` of it, with all committed edits applied and each row's ``last_edit_id``."""
+    rows = store.read("base", partitions=partitions).withColumn("last_edit_id", F.lit(None).cast("long"))
     if "edits" not in store:
         return rows
-    return apply_edits(rows, latest_edits(store.read("edits")).withColumnRenamed("edit_id", "last_edit_id"))
+    edits = latest_edits(store.read("edits", partitions=partitions))
+    return apply_edits(rows, edits.withColumnRenamed("edit_id", "last_edit_id"))
+
+
+def unapplied_edits(store: Store, edits: DataFrame, partitions: Collection[int]) -> tuple[DataFrame, int]:
+    """The winning edits that beat everything in the ``partitions`` of the store's ``edits``, and their number."""
+    applied = store.read("edits", partitions=partitions) if "edits" in store else None
+    return checkpoint_counting(newer_edits(edits, applied))
 
 
-def unapplied_edits(store: Store, edits: DataFrame) -> tuple[DataFrame, int]:
-    """The winning edits that beat everything in the store's ``edits``, and their number."""
-    return checkpoint_counting(newer_edits(edits, store.read("edits") if "edits" in store else None))
+def commit_refresh(store: Store, winners: DataFrame, keys: ByKey, revise: dict[str, Revision], **changes) -> Store:
+    """Commit the outcome of some edits, and with it those edits as the latest of their gids."""
+    if "edits" in store:
+        return store.commit(revise=revise | {"edits": Revision("gid", winners, winners)}, **changes)
+    return store.commit(changes.pop("replace", {}) | {"edits": keys.of(winners)}, revise=revise, **changes)

@@ -1,4 +1,8 @@
-"""Keeping stored clean buildings current under footprint edits, without cleaning everything again."""
+"""Keeping stored clean buildings current under footprint edits, without cleaning everything again.
+
+Footprints and buildings are stored by cell, and the block of each footprint by gid. So a merge finds what an edit
+touches, and rewrites it, without opening a distant file.
+"""
 
 from functools import partial
 
@@ -12,10 +16,14 @@ from lotline.operators.components import connected_components, relabel
 from lotline.operators.edits import apply_edits, edited_rows
 from lotline.operators.grid import Boxes, box_join
 from lotline.operators.shapes import distinct_shapes, shape_key, with_shape_facts
-from lotline.plans.edited_table import unapplied_edits
+from lotline.operators.skew import with_group_totals
+from lotline.plans.edited_table import commit_refresh, unapplied_edits
 from lotline.runtime import checkpoint, run_together
+from lotline.sinks.layouts import ByCell, ByKey
 from lotline.sinks.store import Revision, Store
 
+_BLOCK = ["block", "extent"]
+
 
 def start_cleaning(
     footprints: DataFrame,
@@ -23,6 +31,8 @@ def start_cleaning(
     tolerance: float = DEFAULT_TOLERANCE,
     srid: int = STATE_PLANE,
     force: bool = False,
+    cells: ByCell = ByCell(),
+    keys: ByKey = ByKey(),
 ) -> Store:
     """Store the clean ``buildings`` and the raw ``footprints``, each of those with its independent ``block``."""
     store = Store.create(footprints.sparkSession, output, force)
@@ -30,24 +40,32 @@ def start_cleaning(
     (faces, slivers), blocks = run_together(store.spark, steps)
     buildings = number_faces(faces)
     notes = {"tolerance": tolerance, "srid": srid, "last_building_id": buildings.count()}
-    tables = {"footprints": blocks.hint("rebalance", "block"), "buildings": buildings, "slivers": slivers}
-    return store.commit(tables, notes=notes)
+    tables = {"footprints": cells.of(blocks), "blocks": keys.of(blocks.drop("geom")), "buildings": cells.of(buildings)}
+    return store.commit(tables | {"slivers": slivers}, notes=notes | {"cell_side": cells.side, "key_run": keys.run})
 
 
 def merge_footprint_edits(store: Store, edits: DataFrame) -> Store:
     """Merge footprint edits into stored clean buildings, committing both tables together.
 
-    Only the blocks that an edit touches are cleaned again, and only the files that hold them are
+    Only the blocks that an edit touches are cleaned again, and only the cells that hold them are
     rewritten. A face that comes out as it was keeps its ``building_id``, and the ids of vanished faces
     are never used again. ``slivers`` is a log of what each cleaning set aside.
     """
-    winners, edit_count = unapplied_edits(store, edits)
+    cells, keys = ByCell(store.notes["cell_side"]), ByKey(store.notes["key_run"])
+    runs = keys.holding(edits)
+    winners, edit_count = unapplied_edits(store, edits, runs)
     if not edit_count:
         return store
     tolerance, last_id = store.notes["tolerance"], store.notes["last_building_id"]
-    footprints, buildings = store.read("footprints"), store.read("buildings")
 
-    blocks = _touched_blocks(footprints, winners, tolerance)
+    # A block is touched if it loses a footprint, or if a new shape would join it.
+    around = store.read("footprints", partitions=cells.near(edited_rows(winners), 2 * tolerance))
+    reached = box_join(_boxes(around, tolerance, *_BLOCK), _boxes(edited_rows(winners), tolerance))
+    losing = store.read("blocks", partitions=runs).join(winners, "gid", "left_semi")
+    blocks = checkpoint(losing.select(_BLOCK).union(reached.select(_BLOCK)).distinct())
+    near = cells.near(blocks.select("extent.*"))
+    footprints, buildings = (store.read(name, partitions=near) for name in ("footprints", "buildings"))
+
     before = checkpoint(footprints.join(blocks, "block", "left_semi").select("gid", "geom"))
     after = checkpoint(apply_edits(before, winners))
     steps = [
@@ -61,17 +79,12 @@ def merge_footprint_edits(store: Store, edits: DataFrame) -> Store:
     added = number_faces(fresh.join(stale, "shape", "left_anti"), last_id + 1)
     vanished = stale.join(fresh, "shape", "left_anti")
     revisions = {
-        "footprints": Revision("block", blocks, regrouped), "buildings": Revision("building_id", vanished, added)
+        "footprints": Revision("gid", before, regrouped),
+        "blocks": Revision("gid", before, regrouped.drop("geom")),
+        "buildings": Revision("building_id", vanished, added),
     }
     notes = {"last_building_id": last_id + added.count()}
-    return store.commit(revise=revisions, append={"edits": winners, "slivers": slivers}, notes=notes)
-
-
-def _touched_blocks(footprints: DataFrame, winners: DataFrame, tolerance: float) -> DataFrame:
-    """The blocks that lose a footprint, or that a new shape would join."""
-    reached = box_join(_boxes(footprints, tolerance, "block"), _boxes(edited_rows(winners), tolerance))
-    losing = footprints.join(winners, "gid", "left_semi")
-    return checkpoint(losing.select("block").union(reached.select("block")).distinct())
+    return commit_refresh(store, winners, keys, revisions, append={"slivers": slivers}, notes=notes)
 
 
 def _made_from(buildings: DataFrame, blocks: DataFrame) -> DataFrame:
@@ -91,8 +104,12 @@ def _in_blocks(footprints: DataFrame, tolerance: float) -> DataFrame:
     """Add a ``block`` shared by footprints whose boxes come within the tolerance, directly or through others.
 
     Cleaning one block cannot affect another. Boxes, unlike outlines, also tie a kiosk to the courtyard around it.
+    ``extent`` is the box around the block.
     """
     boxes = _boxes(distinct_shapes(footprints), tolerance, "shape", "first_gid")
     links = box_join(boxes, boxes).selectExpr("a.first_gid AS src", "b.first_gid AS dst").where("src < dst")
-    blocks = relabel(boxes.rows.selectExpr("shape", "first_gid AS block"), "block", connected_components(links))
-    return with_shape_facts(footprints, blocks).select("gid", "geom", F.coalesce("block", "gid").alias("block"))
+    blocks = relabel(boxes.rows.withColumnRenamed("first_gid", "block"), "block", connected_components(links))
+    extent = F.expr(f"struct({', '.join(f'{side[1:]}({side}) AS {side}' for side in G.BOX)})")
+    facts = with_group_totals(blocks, ["block"], ["shape"], extent=extent).select("shape", *_BLOCK)
+    grouped = with_shape_facts(footprints, facts).withColumn("block", F.coalesce("block", "gid"))
+    return checkpoint(grouped.select("gid", "geom", *_BLOCK))

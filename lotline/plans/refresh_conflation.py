@@ -1,4 +1,8 @@
-"""Keeping the five stored datasets current under address edits, without conflating everything again."""
+"""Keeping the five stored datasets current under address edits, without conflating everything again.
+
+The datasets and what they are made from are stored by cell, and the raw addresses by gid. So a merge finds what an
+edit touches, and rewrites it, without opening a distant file.
+"""
 
 from functools import partial
 
@@ -15,16 +19,19 @@ from lotline.operators.conflation import (
     as_points,
     check_inputs,
     kept_addresses,
+    points_on_map,
     split_datasets,
 )
 from lotline.operators.edits import edited_rows
 from lotline.operators.shapes import with_shape_facts
 from lotline.operators.spatial_join import points_in_shapes
-from lotline.plans.edited_table import current_rows, unapplied_edits
+from lotline.plans.edited_table import commit_refresh, current_rows, unapplied_edits
 from lotline.runtime import checkpoint, checkpoint_counting, run_together
+from lotline.sinks.layouts import ByCell, ByKey
 from lotline.sinks.store import Revision, Store
 
 _MEMBER_KEY = ["gid", "dataset"]
+_ADDRESS = ["gid", *ADDRESS_FIELDS, "geom"]
 
 
 def start_conflation(
@@ -34,34 +41,49 @@ def start_conflation(
     output: str,
     srid: int = STATE_PLANE,
     force: bool = False,
+    cells: ByCell = ByCell(),
+    keys: ByKey = ByKey(),
 ) -> Store:
     """Store the five datasets together with what ``merge_address_edits`` needs to update them."""
     store = Store.create(footprints.sparkSession, output, force)
     check_inputs(footprints, addresses, mapped, srid)
-    conflation = Conflation.of(footprints, kept_addresses(addresses), mapped, srid)
-    inputs = {"base": addresses, "shapes": conflation.shapes, "existing": conflation.existing}
-    return store.commit(inputs | split_datasets(checkpoint(conflation.members(footprints))), notes={"srid": srid})
+    kept = kept_addresses(addresses).select(_ADDRESS)
+    conflation = Conflation.of(footprints, kept, mapped, srid)
+    inputs = {"kept": kept, "shapes": conflation.shapes, "existing": conflation.existing}
+    placed = inputs | split_datasets(checkpoint(conflation.members(footprints)))
+    tables = {name: cells.of(table) for name, table in placed.items()} | {"base": keys.of(addresses)}
+    return store.commit(tables, notes={"srid": srid, "cell_side": cells.side, "key_run": keys.run})
 
 
 def merge_address_edits(store: Store, edits: DataFrame) -> DataFrame:
     """Merge address edits into a stored conflation, and return the members that were added, removed or changed.
 
     Only the new buildings that an edited address leaves or enters are conflated again, with the
-    addresses in them, and only the files that hold those are rewritten. The list of ``changes`` is
+    addresses in them, and only the cells that hold those are rewritten. The list of ``changes`` is
     part of the commit.
     """
-    winners, edit_count = unapplied_edits(store, edits)
-    conflation = _around_edits(store, winners, edit_count)
-    new_buildings = store.read("new_buildings")
-    buildings = checkpoint(with_shape_facts(new_buildings, conflation.takers, "left_semi").drop("shape"))
+    cells, keys, srid = ByCell(store.notes["cell_side"]), ByKey(store.notes["key_run"]), store.notes["srid"]
+    runs = keys.holding(edits)
+    winners, edit_count = unapplied_edits(store, edits, runs)
+    arriving = kept_addresses(edited_rows(winners)).select(_ADDRESS)
+    leaving = checkpoint(kept_addresses(current_rows(store, runs)).join(winners, "gid", "left_semi").select(_ADDRESS))
+    affected, neighbours = _around(store, cells, arriving.union(leaving), 2 * edit_count)
+
+    addresses, count = checkpoint_counting(arriving.union(neighbours.join(winners, "gid", "left_anti")))
+    near = cells.near(addresses.union(leaving).select("geom").union(affected.select("geom")))
+    on_map = points_on_map(addresses, srid=srid).select("x", "y", "x", "y").toDF(*G.BOX)
+    shapes, existing = store.read("shapes", partitions=near), store.read("existing", partitions=cells.near(on_map))
+    conflation = Conflation(shapes, as_points(addresses, srid), existing, srid, affected, count)
+    new_buildings = store.read("new_buildings", partitions=near)
+    buildings = checkpoint(with_shape_facts(new_buildings, affected, "left_semi").drop("shape"))
 
     # An address on a party wall may also be taken by an unaffected neighbour, whose stored choice stands.
     taken = new_buildings.join(buildings, "gid", "left_anti").selectExpr("address_gid AS gid").dropna().distinct()
     not_shared = taken.withColumn("dataset", F.lit("shared_addresses"))
     after = conflation.members(buildings).join(not_shared, _MEMBER_KEY, "left_anti")
 
-    gids = conflation.addresses.select("gid").union(winners.select("gid"))
-    before = store.read(*ADDRESS_DATASETS).join(gids, "gid", "left_semi").unionByName(buildings)
+    gids = addresses.select("gid").union(winners.select("gid"))
+    before = store.read(*ADDRESS_DATASETS, partitions=near).join(gids, "gid", "left_semi").unionByName(buildings)
     before, after = run_together(store.spark, [partial(checkpoint, before), partial(checkpoint, after)])
     changes = _differences(before, after)
     if not edit_count:
@@ -69,25 +91,21 @@ def merge_address_edits(store: Store, edits: DataFrame) -> DataFrame:
 
     old, new = split_datasets(before), split_datasets(after)
     revisions = {name: Revision("gid", old[name], new[name]) for name in (*ADDRESS_DATASETS, "new_buildings")}
-    return store.commit({"changes": changes}, append={"edits": winners}, revise=revisions).read("changes")
+    revisions["kept"] = Revision("gid", leaving, arriving)
+    return commit_refresh(store, winners, keys, revisions, replace={"changes": changes}).read("changes")
 
 
-def _around_edits(store: Store, winners: DataFrame, edit_count: int) -> Conflation:
-    """The conflation of the edited addresses, and of all others in the new buildings that these leave or enter."""
+def _around(store: Store, cells: ByCell, moving: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """The new buildings that at ``most`` so many addresses leave or enter, and the stored addresses in those."""
 
     def meeting(addresses: DataFrame, candidates: DataFrame, count: int | None = None) -> DataFrame:
         points = addresses.select("gid", computed_once(**G.coordinates(F.col("geom"))))
         return points_in_shapes(points, candidates.select("shape", "geom"), count=count)
 
-    shapes, earlier = store.read("shapes"), kept_addresses(current_rows(store).drop("last_edit_id"))
-    arriving = kept_addresses(edited_rows(winners).select(earlier.columns))
-    leaving, staying = earlier.join(winners, "gid", "left_semi"), earlier.join(winners, "gid", "left_anti")
-
-    visited = meeting(arriving.unionByName(leaving), shapes.where("NOT conflicting"), 2 * edit_count)
-    affected = checkpoint(shapes.join(visited.select("shape").distinct(), "shape", "left_semi"))
-    neighbours = staying.join(meeting(staying, affected), "gid", "left_semi")
-    addresses, count = checkpoint_counting(as_points(arriving.unionByName(neighbours), store.notes["srid"]))
-    return Conflation(shapes, addresses, store.read("existing"), store.notes["srid"], affected, count)
+    shapes = store.read("shapes", partitions=cells.near(moving)).where("NOT conflicting")
+    affected = checkpoint(shapes.join(meeting(moving, shapes, most).select("shape").distinct(), "shape", "left_semi"))
+    stored = store.read("kept", partitions=cells.near(affected))
+    return affected, stored.join(meeting(stored, affected), "gid", "left_semi")
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:

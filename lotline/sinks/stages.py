@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from lotline.functions import geometry as G
 from lotline.functions.columns import computed_once
 from lotline.operators.grid import z_order
+from lotline.sinks.layouts import CELL_SIDE, ByCell
 from lotline.sinks.store import OutputExistsError, Store
 
+_CURVE_STEPS = 512
 
-def save_stage(store: Store, name: str, features: DataFrame, cell: float = 64.0, force: bool = False) -> None:
-    """Store features with their bounding boxes, sorted along a Z-curve over squares of side ``cell``.
 
-    Each Parquet file, row group and page then covers a compact area, and its statistics say which.
+def save_stage(store: Store, name: str, features: DataFrame, side: float = CELL_SIDE, force: bool = False) -> None:
+    """Store features with their bounding boxes, in one folder per cell of the given ``side``.
+
+    Within a cell they follow a Z-curve, so each Parquet row group and page covers a compact area too.
     """
     if name in store and not force:
         raise OutputExistsError(f"{store.root.uri} already holds the stage {name!r}; use force to replace it")
     boxed = features.select("*", computed_once(**G.bounding_box(G.vertices(F.col("geom")))))
-    placed = boxed.withColumn("_place", z_order(F.col("xmin"), F.col("ymin"), cell))
-    store.commit({name: placed.orderBy("_place").drop("_place")})
+    placed = ByCell(side).of(boxed, z_order(F.col("xmin"), F.col("ymin"), side / _CURVE_STEPS))
+    store.commit({name: placed}, notes={f"cell_side/{name}": side})
 
 
 def stage_extent(store: Store, name: str) -> tuple[float, float, float, float] | None:
@@ -28,6 +31,7 @@ def stage_extent(store: Store, name: str) -> tuple[float, float, float, float] |
 
 
 def read_window(store: Store, name: str, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
-    """The features of a stage whose box meets the window. The filter reaches the Parquet scan."""
-    across = (F.col("xmin") <= xmax) & (F.col("xmax") >= xmin)
-    return store.read(name).where(across & (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin))
+    """The features of a stage whose box meets the window. Distant folders are not even listed."""
+    window = store.spark.range(1).withColumns({side: F.lit(float(at)) for side, at in zip(G.BOX, (xmin, ymin, xmax, ymax))})
+    near = store.read(name, partitions=ByCell(store.notes[f"cell_side/{name}"]).near(window))
+    return near.where((F.col("xmin") <= xmax) & (F.col("xmax") >= xmin) & (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin))

@@ -5,16 +5,19 @@ the folders of every table. Readers follow the newest record. So a stopped job l
 looks finished, and a forced rerun keeps the old result readable until the new one is whole. A commit
 that fails or is interrupted takes back the folders that it made; nothing else is ever deleted. One
 job writes to a folder at a time.
+
+A partitioned table has one folder per partition. A read can name the partitions that it wants, and a revision
+gives new folders only to those that it touches, so the record does not grow with a table's history.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from contextlib import ExitStack
 from functools import partial
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,15 +25,26 @@ from lotline.paths import SharedPath
 from lotline.runtime import run_together, scratch_folder
 
 _RECORDS = "_commits"
-_FILE = "_metadata.file_name"
+_PARTITION = "_partition"
 
 
 class OutputExistsError(FileExistsError):
     """A job was pointed at existing output without being forced to replace it."""
 
 
+class Partitioned(NamedTuple):
+    """Rows to store in one folder for each whole number that the SQL ``by`` gives, and in ``order`` within it."""
+
+    rows: DataFrame
+    by: str
+    order: Sequence[Column] = ()
+
+
 class Revision(NamedTuple):
-    """A change to a stored table: rows whose ``key`` is among the ``removed`` go, and the ``added`` come."""
+    """A change to a partitioned table: rows whose ``key`` is among the ``removed`` go, and the ``added`` come.
+
+    The removed rows must be as they are stored in the columns that decide their partition.
+    """
 
     key: str
     removed: DataFrame
@@ -73,52 +87,49 @@ class Store:
     def names(self) -> list[str]:
         return sorted(self._tables)
 
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders that a table lies in. After a revision, only ``read`` knows which files count."""
+    def folders(self, name: str, partitions: Collection[int] | None = None) -> list[str]:
+        """The Parquet folders of a table, or of some of its ``partitions``."""
         if name not in self:
             raise KeyError(f"{self.root.uri} holds no committed table {name!r}")
-        return [f"{self.root.uri}/{folder}" for folder in self._tables[name]["folders"]]
+        folders = self._tables[name]["folders"]
+        if partitions is not None and self._tables[name].get("by"):
+            wanted = {f"{_PARTITION}={number}" for number in partitions}
+            folders = [folder for folder in folders if folder.rpartition("/")[2] in wanted]
+        return [f"{self.root.uri}/{folder}" for folder in folders]
+
+    def read(self, name: str, *alike: str, partitions: Collection[int] | None = None) -> DataFrame:
+        """A table as it stands now, with any others of the same schema. Later commits do not change the result.
 
-    def read(self, name: str, *alike: str) -> DataFrame:
-        """A table as it stands now, with any others of the same schema. Later commits do not change the result."""
-        folders = [folder for table in (name, *alike) for folder in self.folders(table)]
-        rows = self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
-        superseded = [file for table in (name, *alike) for file in self._tables[table].get("superseded", [])]
-        return rows.where(~F.col(_FILE).isin(superseded)) if superseded else rows
+        With ``partitions``, the other folders of a partitioned table are neither listed nor opened.
+        """
+        folders = [folder for table in (name, *alike) for folder in self.folders(table, partitions)]
+        return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
 
     def commit(
         self,
-        replace: Mapping[str, DataFrame] | None = None,
+        replace: Mapping[str, DataFrame | Partitioned] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         notes: Mapping[str, Any] | None = None,
         when_written: Callable[[], None] = lambda: None,
         revise: Mapping[str, Revision] | None = None,
     ) -> "Store":
-        """Replace some tables, add rows to others, revise yet others and update notes, as one atomic step.
+        """Replace some tables, add rows to unpartitioned ones, revise partitioned ones and update notes, all at once.
 
-        A revision rewrites only the files that hold a removed row. ``when_written`` is called before the
-        step is recorded, and calls it off by raising.
+        ``when_written`` is called before the step is recorded, and calls it off by raising.
         """
-        replace, append, superseded = replace or {}, dict(append or {}), {}
+        written = {**(replace or {}), **(append or {})}
+        staying = {name: self._tables[name]["folders"] for name in append or () if name in self}
         revisions = run_together(self.spark, [partial(self._revised, *item) for item in (revise or {}).items()])
-        for name, (rows, files) in zip(revise or {}, revisions):
-            append[name], superseded[name] = rows, files
+        for name, (rows, folders) in zip(revise or {}, revisions):
+            written[name], staying[name] = rows, folders
 
         version = self.version + 1
         attempt = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
-        tables, writes = dict(self._tables), []
         with ExitStack() as claims:
-            for name, rows in {**replace, **append}.items():
-                earlier = tables.get(name, {}) if name in append else {}
-                tables[name] = {
-                    "folders": [*earlier.get("folders", []), f"{name}/{attempt}"],
-                    "superseded": earlier.get("superseded", []) + superseded.get(name, []),
-                    "schema": rows.schema.jsonValue(),
-                }
-                folder = self.root / f"{name}/{attempt}"
-                claims.enter_context(folder.claimed())
-                writes.append(partial(rows.write.parquet, folder.uri, mode="append"))
-            run_together(self.spark, writes)
+            for name in written:
+                claims.enter_context((self.root / f"{name}/{attempt}").claimed())
+            writes = [partial(self._write, rows, f"{name}/{attempt}", staying.get(name, [])) for name, rows in written.items()]
+            tables = self._tables | dict(zip(written, run_together(self.spark, writes)))
             when_written()
         record = {"version": version, "notes": self.notes | dict(notes or {}), "tables": tables}
         (self._records / f"{version:09d}.json").create(json.dumps(record))
@@ -129,10 +140,24 @@ class Store:
         """Commit one table and read it back."""
         return self.commit({name: rows}).read(name)
 
-    def _revised(self, name: str, revision: Revision) -> tuple[DataFrame, list[str]]:
-        """The rows to write for a revision, and the names of the files that they supersede."""
-        table, removed = self.read(name), revision.removed.select(revision.key).distinct()
-        touched = table.select(revision.key, _FILE).join(removed, revision.key, "left_semi").select("file_name")
-        files = sorted(row.file_name for row in touched.distinct().collect())
-        staying = table.where(F.col(_FILE).isin(files)).join(removed, revision.key, "left_anti")
-        return staying.unionByName(revision.added).select(table.columns), files
+    def _write(self, table: DataFrame | Partitioned, folder: str, staying: list[str]) -> dict:
+        """Fill a new folder, and give the table's entry in the record."""
+        path = self.root / folder
+        if isinstance(table, DataFrame):
+            table.write.parquet(path.uri, mode="append")
+            return {"folders": [*staying, folder], "schema": table.schema.jsonValue()}
+        # Rebalancing gives a small partition one file, and lets several tasks share a crowded one.
+        numbered = table.rows.withColumn(_PARTITION, F.expr(table.by)).hint("rebalance", _PARTITION)
+        numbered.sortWithinPartitions(_PARTITION, *table.order).write.parquet(path.uri, "append", _PARTITION)
+        made = [f"{folder}/{name}" for name in path.names() if name.startswith(f"{_PARTITION}=")]
+        return {"folders": staying + made, "schema": table.rows.schema.jsonValue(), "by": table.by}
+
+    def _revised(self, name: str, revision: Revision) -> tuple[Partitioned, list[str]]:
+        """The new content of the partitions that a revision touches, and the folders of the others."""
+        key, removed, added = revision
+        by = self._tables[name]["by"]
+        touched = [number for (number,) in removed.selectExpr(by).union(added.selectExpr(by)).distinct().collect()]
+        rows, replaced = self.read(name, partitions=touched), set(self.folders(name, touched))
+        revised = rows.join(removed.select(key).distinct(), key, "left_anti").unionByName(added).select(rows.columns)
+        others = [folder for folder in self._tables[name]["folders"] if f"{self.root.uri}/{folder}" not in replaced]
+        return Partitioned(revised, by), others

@@ -2,19 +2,23 @@
 
 from datetime import UTC, date, datetime, timedelta
 
+import pytest
+
 from lotline.functions.rules import TagRules
 from lotline.plans.conflate import read_members, store_conflation
 from lotline.plans.edited_table import compact_edits, current_rows, merge_batch, merge_feed, start_edited_table
 from lotline.plans.refresh_cleaning import merge_footprint_edits, start_cleaning
 from lotline.plans.refresh_conflation import merge_address_edits, start_conflation
+from lotline.sinks.layouts import ByCell, ByKey
 from lotline.sinks.store import Store
 from lotline.streaming import addresses, deliveries, sinks
 from lotline.streaming.sinks import run_available
 from tests.support import file_builders as build
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import describe
+from tests.support.projection_model import on_map
 from tests.support.shapes import address, box, footprints, frame, pieces_of, polygon
-from tests.support.town import at, town
+from tests.support.town import at, lot, town
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -33,6 +37,27 @@ def deliver(spark, folder, table: str, rows):
     return spark.readStream.schema(batch.schema).parquet(str(folder))
 
 
+@pytest.fixture
+def opened_files(monkeypatch):
+    """Given a store, starts to note the files behind every table that is read from it."""
+
+    def watch(store: Store) -> set[str]:
+        def noting(*names, **options):
+            table = read(*names, **options)
+            files.update(table.inputFiles())
+            return table
+
+        files, read = set(), store.read
+        monkeypatch.setattr(store, "read", noting)
+        return files
+
+    return watch
+
+
+# Thirty lots that each have a cell and a run of gids to themselves.
+APART = {"cells": ByCell(1000.0), "keys": ByKey(1)}
+DISTANT_LOTS = [polygon(lot(5000 * n + 500, 500, 5000 * n + 540, 530)) for n in range(30)]
+
 FIRST_EDITS = [edit(3, 5, 1), edit(5, 6, address(2, st_name="OAK")), edit(6, 23.9, address(7, 1, 2))]
 LATE_EDITS = [edit(1, 1, address(1), 100), edit(4, 6, address(2, st_name="ASH"), 1), FIRST_EDITS[2], edit(7, 24, 8)]
 
@@ -59,7 +84,7 @@ def test_a_later_feed_is_merged_even_if_it_was_received_earlier(spark, tmp_path)
 
 def test_a_refreshed_conflation_equals_a_full_run_and_repeating_it_changes_nothing(spark, tmp_path):
     outlines, _, mapped = town(spark)
-    store = start_conflation(*town(spark), str(tmp_path / "kept"))
+    store = start_conflation(*town(spark), str(tmp_path / "kept"), cells=ByCell(350.01), keys=ByKey(2))
     # The first edit affects a building that shares an address with an unaffected neighbour, which took it.
     edits = frame(spark, "address_edits", [edit(1, 0, at(20, 55, 5)), edit(2, 0, at(4, 105, 5)), edit(3, 0, 7)])
     assert_same_rows(
@@ -89,6 +114,34 @@ def test_refreshed_cleaning_keeps_the_ids_of_unchanged_faces(spark, tmp_path):
     assert merge_footprint_edits(store, edits).version == 2
 
 
+def test_one_footprint_edit_opens_only_nearby_files(spark, tmp_path, opened_files):
+    store = start_cleaning(footprints(spark, *DISTANT_LOTS), str(tmp_path), **APART)
+    stored, opened = len(list(tmp_path.rglob("*.parquet"))), opened_files(store)
+    # The first footprint becomes an annex of the third.
+    annex = {"gid": 1, "geom": polygon(lot(10_540, 500, 10_550, 530))}
+    merge_footprint_edits(store, frame(spark, "building_edits", [edit(1, 0, annex)]))
+    assert stored >= 90 and len(opened) == 6
+    areas = [describe(pieces_of(geom)[0])[1] for _, geom in rows_of(store.read("buildings"))]
+    assert sorted(areas) == [300] + [1200] * 29
+    assert store.read("blocks").select("block").distinct().count() == 29
+
+
+def test_one_address_edit_opens_only_nearby_files(spark, tmp_path, opened_files):
+    mapped = [(n, "yes", None, on_map(polygon(lot(5000 * n + 600, 500, 5000 * n + 640, 530)))) for n in range(30)]
+    inputs = footprints(spark, *DISTANT_LOTS), frame(spark, "raw_addresses", [at(n + 1, 5000 * n + 510, 510) for n in range(30)])
+    store = start_conflation(*inputs, frame(spark, "mapped_polygons", mapped), str(tmp_path), **APART)
+    stored, opened = len(list(tmp_path.rglob("*.parquet"))), opened_files(store)
+
+    def moved_to(hour: int, x: float):
+        edits = frame(spark, "address_edits", [edit(hour, hour, at(1, x, 510))])
+        return merge_address_edits(store, edits).select("dataset", "gid", "change")
+
+    assert_same_rows(moved_to(1, 10_610), [("new_buildings", 1, "changed"), ("for_existing", 1, "added")])
+    assert stored >= 150 and len(opened) <= 10
+    assert_same_rows(moved_to(2, 20_900), [("for_existing", 1, "removed"), ("empty_lot", 1, "added")])
+    assert store.read("edits").count() == 1
+
+
 def test_state_and_activity_survive_a_restart_and_a_repeated_batch(spark, tmp_path, monkeypatch):
     def run(rows) -> None:
         stream = deliver(spark, tmp_path / "feed", "address_edits", rows)
