@@ -128,7 +128,7 @@ def box_join(left: Boxes, right: Boxes, on: Sequence[str] = ()) -> DataFrame:
     return join(left_calm, right_calm).union(join(left_salted, right_salted.hint("merge"), "_salt"))
 
 
-def z_order(x: Column, y: Column, cell: float) -> Column:
+def z_order(x: Column, y: Column, cell: float | Column) -> Column:
     """A sort key that keeps nearby cells together, by interleaving the bits of their indexes."""
 
     def spread(coordinate: Column) -> Column:

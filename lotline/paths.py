@@ -1,5 +1,7 @@
 """Paths on the cluster's file systems, for the job itself and for its tasks."""
 
+import os
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -75,6 +77,11 @@ class SharedPath:
             raise FileExistsError(self.uri)
 
 
+def as_uri(path: str) -> str:
+    """A path as a URI, where no session is at hand to resolve it. One without a scheme is on a mounted file system."""
+    return path.rstrip("/") if re.match(r"[a-z][a-z0-9+.-]*:/", path) else f"file:{os.path.abspath(path)}"
+
+
 def task_file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path with which a task reaches the ``uri`` of a ``SharedPath``."""
     scheme, _, rest = uri.partition(":")

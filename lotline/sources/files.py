@@ -5,7 +5,6 @@ them. Files in a folder are only referred to, so tasks read just the ranges they
 ``binaryFile`` source would load each file whole, and hides empty files and some names.
 """
 
-import csv
 import gzip
 import lzma
 import re
@@ -68,7 +67,6 @@ CONTENT_ERRORS = (
     RuntimeError,
     TypeError,
     ValueError,
-    csv.Error,
     gzip.BadGzipFile,
     lzma.LZMAError,
     struct.error,
@@ -252,6 +250,10 @@ def _split(readers: Mapping[str, Reader], chunk_bytes: int, source: dict) -> Ite
         yield source | failure(error, source["member"])
 
 
+def _with_columns(rows: pa.StructArray, wanted: pa.StructType) -> pa.StructArray:
+    return pa.StructArray.from_arrays([rows.field(field.name).cast(field.type) for field in wanted], fields=list(wanted))
+
+
 def _size(row: dict) -> int:
     return sum(len(part.data or b"") for part in row["chunk"].parts) if "chunk" in row else 0
 
@@ -277,7 +279,7 @@ def _decode_chunks(
         summary = row | facts | {"slots": len(rows), "features": len(slots)}
         if not keep_records:
             return summary, None
-        records = pa.array(rows, record_type) if isinstance(rows, list) else rows.take(slots).cast(record_type)
+        records = pa.array(rows, record_type) if isinstance(rows, list) else _with_columns(rows, record_type).take(slots)
         origin = pa.array([row], summary_type).take(np.zeros_like(slots))
         return summary, pa.record_batch([*origin.flatten(), slots, *records.flatten()], schema=pa.schema(row_type))
 

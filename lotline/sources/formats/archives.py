@@ -2,12 +2,54 @@
 
 import gzip
 import math
+import struct
 import tarfile
 import zipfile
 from collections.abc import Iterator
-from typing import BinaryIO
+from contextlib import contextmanager
+from itertools import pairwise
+from typing import BinaryIO, NamedTuple
 
-from lotline.sources.formats.chunks import Blob
+from lotline.sources.formats.chunks import BLOB_TYPE, Blob
+
+ZIP_ENTRY_TYPE = f"struct<name: string, method: int, checksum: bigint, size: bigint, packed_size: bigint, content: {BLOB_TYPE}>"
+
+# The header before a zip member: its signature, and the lengths of the name and the extra field that follow.
+_LOCAL_HEADER, _LOCAL_SIGNATURE = "<4s22xHH", b"PK\3\4"
+
+
+class ZipEntry(NamedTuple):
+    """What a zip's central directory says of one member, with the part of the archive that holds it."""
+
+    name: str
+    method: int
+    checksum: int
+    size: int
+    packed_size: int
+    content: Blob
+
+    @contextmanager
+    def open(self) -> Iterator[BinaryIO]:
+        """A stream of the member's bytes, which checks them once it is read to its end."""
+        header = self.content.slice(0, struct.calcsize(_LOCAL_HEADER))
+        signature, *lengths = struct.unpack(_LOCAL_HEADER, header.read())
+        if signature != _LOCAL_SIGNATURE:
+            raise ValueError(f"the directory does not point at the member {self.name}")
+        entry = zipfile.ZipInfo(self.name)
+        entry.compress_type, entry.CRC, entry.file_size, entry.compress_size = self[1:5]
+        with self.content.open() as stream:
+            stream.seek(self.content.start + header.size + sum(lengths))
+            yield zipfile.ZipExtFile(stream, "r", entry)
+
+
+def zip_entries(archive: Blob) -> Iterator[ZipEntry]:
+    """The members of a zip, from its central directory alone. A repeated name means its last entry."""
+    with archive.open() as stream, zipfile.ZipFile(stream) as directory:
+        entries = directory.infolist()
+    ends = dict(pairwise([*sorted({entry.header_offset for entry in entries}), archive.size]))
+    for name, entry in {entry.filename: entry for entry in entries}.items():
+        content = archive.slice(entry.header_offset, ends[entry.header_offset] - entry.header_offset)
+        yield ZipEntry(name, entry.compress_type, entry.CRC, entry.file_size, entry.compress_size, content)
 
 
 def archive_members(file_path: str, archive: Blob) -> Iterator[tuple[str, BinaryIO]]:

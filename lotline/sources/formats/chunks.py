@@ -1,11 +1,13 @@
 """What the format readers exchange with the Spark jobs that run them."""
 
 import io
+from collections.abc import Collection, Mapping
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from lotline.kernels.arrays import nest, structs
 from lotline.paths import task_file_system
 
 BLOB_TYPE = "struct<uri:string,start:bigint,size:bigint,data:binary>"
@@ -83,3 +85,15 @@ class Decoded(NamedTuple):
     def records(self) -> list[dict]:
         """The rows that are not deleted, as dictionaries."""
         return self.rows if isinstance(self.rows, list) else self.rows.take(self.live).to_pylist()
+
+
+def is_wanted(name: str, wanted: Collection[str] | None) -> bool:
+    """Whether a field or column is among some lower-case names. None stands for all."""
+    return wanted is None or name.lower() in wanted
+
+
+def attribute_lists(columns: Mapping[str, pa.Array], rows: int) -> pa.Array:
+    """Text columns as one list of field name and value pairs per row."""
+    row, field = np.divmod(np.arange(rows * len(columns)), max(len(columns), 1))
+    values = pa.chunked_array(list(columns.values()), pa.string()).combine_chunks().take(field * rows + row)
+    return nest(structs(k=pa.array(list(columns), pa.string()).take(field), v=values), np.full(rows, len(columns)))

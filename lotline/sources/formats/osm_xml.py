@@ -1,11 +1,12 @@
 """OSM 0.6 XML."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from xml.parsers import expat
 
-from lotline.sources.formats.chunks import Blob, Chunk, Decoded
+from lotline.sources.formats.chunks import Blob, Chunk, Decoded, is_wanted
 
+_KINDS = ("node", "way", "relation")
 _ELEMENT_START = re.compile(rb"<(?:node|way|relation)\s")
 _SEARCH_BYTES = 1 << 16
 _LONGEST_MATCH = len("<relation ")
@@ -30,10 +31,10 @@ def split_osm_xml(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int, ca
     yield Chunk([file.slice(0, first), file.slice(start, file.size - start)])
 
 
-def decode_osm_xml(chunk: Chunk) -> Decoded:
-    """The nodes, ways and relations of a well-formed document."""
-    elements = []
-    current = {"members": [], "tags": {}}
+def decode_osm_xml(chunk: Chunk, kinds: Collection[str] = _KINDS, columns: Collection[str] | None = None) -> Decoded:
+    """The elements of some ``kinds`` in a well-formed document. Tags and members are left empty unless ``columns`` has them."""
+    elements, current = [], None
+    wants_members, wants_tags = is_wanted("members", columns), is_wanted("tags", columns)
 
     def start_root(name: str, attributes: dict) -> None:
         if name != "osm":
@@ -42,20 +43,21 @@ def decode_osm_xml(chunk: Chunk) -> Decoded:
 
     def start(name: str, attributes: dict) -> None:
         nonlocal current
-        if name == "nd":
+        if name == "nd" and current and wants_members:
             current["members"].append(("node", _identifier(attributes["ref"]), ""))
-        elif name == "tag":
+        elif name == "tag" and current and wants_tags:
             current["tags"][attributes["k"]] = attributes["v"]
-        elif name == "member":
+        elif name == "member" and current and wants_members:
             current["members"].append((attributes["type"], _identifier(attributes["ref"]), attributes.get("role", "")))
-        elif name in ("node", "way", "relation"):
+        elif name in kinds:
             current = {"kind": name, "id": _identifier(attributes["id"]), "members": [], "tags": {}}
             if name == "node":
                 current.update((axis, float(attributes[axis])) for axis in ("lon", "lat") if axis in attributes)
             current["version"], current["timestamp"] = attributes.get("version"), attributes.get("timestamp")
+            current["action"] = attributes.get("action")
             elements.append(current)
-        elif name == "changeset":
-            current = {"members": [], "tags": {}}
+        elif name in _KINDS or name == "changeset":
+            current = None
 
     parser = expat.ParserCreate()
     parser.StartElementHandler = start_root

@@ -3,7 +3,7 @@
 import codecs
 import re
 import struct
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,9 @@ import pyarrow.compute as pc
 
 from lotline.functions.projection import EPSG_SYSTEMS
 from lotline.kernels.arrays import nest, ranges, structs, values_at
-from lotline.sources.formats.chunks import Blob, Chunk, Decoded, IncompleteLayerError
+from lotline.sources.formats.chunks import Blob, Chunk, Decoded, IncompleteLayerError, attribute_lists, is_wanted
+
+SIDECARS = ["shx", "dbf", "prj", "cpg"]
 
 _FILE_CODE = 9994
 _HEADER_BYTES = 100
@@ -48,21 +50,36 @@ def split_shapefile(shp: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int) -
         yield Chunk(parts, srid, encoding, None if srid in EPSG_SYSTEMS else prj or None)
 
 
-def decode_shapefile(chunk: Chunk) -> Decoded:
-    """The features of one chunk, column by column. Values lose their padding of plain spaces; Z and M are dropped."""
-    index, shapes, header, rows = chunk.parts[0], *(part.read() for part in chunk.parts[1:])
-    fields = _fields(header, chunk.encoding)
-    starts, ends = _record_ranges(index)
-    table = np.frombuffer(rows, np.uint8).reshape(len(starts), struct.unpack_from("<H", header, 10)[0])
-    deleted = table[:, 0] == ord("*")
-
-    row, field = np.divmod(np.arange(len(table) * len(fields)), max(len(fields), 1))
-    columns = pa.chunked_array([_texts(table[:, span], chunk.encoding) for span in fields.values()], pa.string())
-    values = columns.combine_chunks().take(field * len(table) + row)
-    pairs = structs(k=pa.array(fields, pa.string()).take(field), v=values)
-    origin = starts.min(initial=1 << 62)
-    geom = _geometries(shapes, starts - origin, ends - origin, deleted, chunk.srid)
-    return Decoded(structs(attrs=nest(pairs, np.full(len(table), len(fields))), geom=geom), tuple(fields), deleted)
+class Records:
+    """The records of one chunk. Each column is decoded only when it is asked for, and the .shp read only for shapes."""
+
+    def __init__(self, chunk: Chunk):
+        self._index, self._shapes, header, rows = *chunk.parts[:2], *(part.read() for part in chunk.parts[2:])
+        self._encoding, self._srid, self.fields = chunk.encoding, chunk.srid, _fields(header, chunk.encoding)
+        shape = self._index.size // _INDEX_ENTRY_BYTES, struct.unpack_from("<H", header, 10)[0]
+        self._table = np.frombuffer(rows, np.uint8).reshape(shape)
+        self.deleted = self._table[:, 0] == ord("*")
+
+    def __len__(self) -> int:
+        return len(self._table)
+
+    def texts(self, field: str) -> pa.Array:
+        """The values of one field, without their padding of plain spaces."""
+        return _texts(self._table[:, self.fields[field]], self._encoding)
+
+    def geometries(self, skipped: np.ndarray) -> pa.Array:
+        """The shapes without Z and M; null for the ``skipped`` records."""
+        starts, ends = _record_ranges(self._index)
+        origin = starts.min(initial=1 << 62)
+        return _geometries(self._shapes.read(), starts - origin, ends - origin, skipped, self._srid)
+
+
+def decode_shapefile(chunk: Chunk, fields: Collection[str] | None = None) -> Decoded:
+    """The features of one chunk, column by column, with the wanted ``fields`` as attributes."""
+    records = Records(chunk)
+    names = [name for name in records.fields if is_wanted(name, fields)]
+    attrs = attribute_lists({name: records.texts(name) for name in names}, len(records))
+    return Decoded(structs(attrs=attrs, geom=records.geometries(records.deleted)), tuple(records.fields), records.deleted)
 
 
 def _declared_content(file: Blob) -> Blob:

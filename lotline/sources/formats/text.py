@@ -6,19 +6,21 @@ the ``careful`` way, which follows its quotes from the start.
 """
 
 import codecs
-import csv
-import io
 import json
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv
 
 from lotline.functions.projection import WGS84
-from lotline.sources.formats.chunks import Blob, Chunk, Decoded
+from lotline.kernels.arrays import nest, structs
+from lotline.sources.formats.chunks import Blob, Chunk, Decoded, attribute_lists, is_wanted
 
-_NUMBER = re.compile(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", re.ASCII)
+_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _FEATURES_KEY = re.compile(rb'"features"\s*:\s*\Z')
 _KEY_WINDOW = 256
 _SEARCH_BYTES = 1 << 16
@@ -27,6 +29,7 @@ _FIELD = rb'(?:"[^"]*+")*+(?!")[^,\r\n]*+'
 _RECORD = rb"%s(?:,%s)*+[\r\n]" % (_FIELD, _FIELD)
 _HEADER = re.compile(rb"(?:%s)?+[\r\n]*+%s" % (codecs.BOM_UTF8, _RECORD))
 _RECORDS = re.compile(rb"(?:%s)++" % _RECORD)
+_WELL_QUOTED = re.compile(rb'(?:[^"]++|(?<=[^,\r\n])"|(?:"[^"]*+")++(?![^,\r\n]))*+')
 _CLOSING_QUOTE = re.compile(rb'[^,\r\n"]"(?:"")*+(?=[,\r\n])')
 _REST_OF_RECORD = re.compile(rb'(?:[^"\r\n]++|"[^"]*+")*+[\r\n]')
 _BEFORE_FEATURE = re.compile(rb'\}\s*+(,)\s*+\{[^{}]*?"(?:Feature"|(?:geometry|properties)"\s*:)')
@@ -43,25 +46,38 @@ def split_csv(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int, carefu
     yield Chunk([header, file.slice(start, file.size - start)], WGS84)
 
 
-def decode_csv(chunk: Chunk) -> Decoded:
-    """One feature per record. A ``lon`` or ``lat`` that is no finite number gives no geometry."""
-    text = chunk.joined().decode(chunk.encoding).removeprefix("\N{BYTE ORDER MARK}")
-    csv.field_size_limit(max(len(text), csv.field_size_limit()))
-    rows = filter(None, csv.reader(io.StringIO(text, newline=""), strict=True))
-    header = next(rows, [])
+def decode_csv(chunk: Chunk, fields: Collection[str] | None = None) -> Decoded:
+    """One feature per record, column by column. A ``lon`` or ``lat`` that is no finite number gives no geometry."""
+    data = chunk.joined().decode(chunk.encoding).encode().removeprefix(codecs.BOM_UTF8) + b"\n"
+    if not _WELL_QUOTED.fullmatch(data):
+        raise ValueError("a quoted field is not closed, or text follows its closing quote")
+
+    def parse(text: bytes, **conversion) -> pa.Table:
+        reading = csv.ReadOptions(use_threads=False, block_size=len(text))
+        parsing = csv.ParseOptions(newlines_in_values=True)
+        return csv.read_csv(pa.py_buffer(text), reading, parsing, csv.ConvertOptions(**conversion))
+
+    header = parse(data[: _HEADER.match(data).end()]).column_names
     if not {"lon", "lat"} <= set(header):
         raise ValueError("the header does not name lon and lat")
-    records = []
-    for row in rows:
-        if len(row) != len(header):
-            raise ValueError(f"a record has {len(row)} fields, but the header has {len(header)}")
-        values = dict(zip(header, row))
-        position = [
-            float(value) if _NUMBER.fullmatch(value) else math.nan for value in (values.pop("lon"), values.pop("lat"))
-        ]
-        point = {"type": "Point", "coordinates": position} if all(map(math.isfinite, position)) else None
-        records.append({"attrs": list(values.items()), "geom": geometry_from_geojson(point)})
-    return Decoded(records, tuple(name for name in dict.fromkeys(header) if name not in ("lon", "lat")))
+    names = [name for name in dict.fromkeys(header) if name not in ("lon", "lat")]
+    wanted = [name for name in names if is_wanted(name, fields)]
+    # Of several columns with one name the last counts, so all must be read then.
+    chosen = ["lon", "lat", *wanted] if len(set(header)) == len(header) else []
+    table = parse(data, column_types=dict.fromkeys(header, pa.string()), include_columns=chosen)
+    columns = {name: column.combine_chunks() for name, column in zip(table.column_names, table.columns)}
+
+    x, y = _as_numbers(columns["lon"]), _as_numbers(columns["lat"])
+    ones, kinds = np.ones(len(table), np.int64), pa.repeat("Point", len(table))
+    pieces = nest(structs(kind=kinds, rings=nest(nest(structs(x=x, y=y), ones), ones)), ones)
+    geom = structs(~(np.isfinite(x) & np.isfinite(y)), kind=kinds, srid=np.int32(WGS84 * ones), pieces=pieces)
+    attrs = attribute_lists({name: columns[name] for name in wanted}, len(table))
+    return Decoded(structs(attrs=attrs, geom=geom), tuple(names))
+
+
+def _as_numbers(texts: pa.Array) -> np.ndarray:
+    texts = pc.ascii_trim_whitespace(texts)
+    return pc.if_else(pc.match_substring_regex(texts, _NUMBER), texts, "nan").cast(pa.float64()).to_numpy()
 
 
 def split_geojson(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int, careful: bool = False) -> Iterator[Chunk]:
@@ -81,16 +97,16 @@ def split_geojson(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int, ca
     yield Chunk([file.slice(0, begin), file.slice(start, file.size - start)], WGS84)
 
 
-def decode_geojson(chunk: Chunk) -> Decoded:
-    """One feature per entry. Properties that are not text keep their JSON spelling."""
-    records, fields = [], {}
+def decode_geojson(chunk: Chunk, fields: Collection[str] | None = None) -> Decoded:
+    """One feature per entry, with the wanted ``fields``. Properties that are not text keep their JSON spelling."""
+    records, names = [], {}
     parsed = json.loads(chunk.joined().decode("utf-8-sig"))
     for feature in parsed if len(chunk.parts) == 3 else parsed["features"]:
         properties = feature.get("properties") or {}
-        fields.update(properties)
-        attrs = [(_encodable(name), _property_text(value)) for name, value in properties.items()]
+        names.update(properties)
+        attrs = [(_encodable(name), _property_text(value)) for name, value in properties.items() if is_wanted(name, fields)]
         records.append({"attrs": attrs, "geom": geometry_from_geojson(feature.get("geometry"))})
-    return Decoded(records, tuple(fields))
+    return Decoded(records, tuple(names))
 
 
 def geometry_from_geojson(geometry: dict | None, srid: int | None = WGS84) -> tuple | None:

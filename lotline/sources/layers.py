@@ -1,7 +1,7 @@
 """Vector layers from delivered files: shapefiles, GeoJSON and point CSV, loose or in archives, and Parquet tables."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
 from itertools import chain
 from typing import BinaryIO
@@ -15,7 +15,7 @@ from lotline.functions.text import PAIRS_TYPE, columns_to_pairs
 from lotline.kernels.batches import flat_map_rows, value_function
 from lotline.operators.numbering import number_rows
 from lotline.paths import SharedPath, atomic_output
-from lotline.runtime import scratch_folder
+from lotline.runtime import scratch_folder, task_count
 from lotline.sources.files import (
     CHUNK_BYTES,
     CONTENT_ERRORS,
@@ -30,10 +30,11 @@ from lotline.sources.files import (
     scan_files,
     without_suffix,
 )
-from lotline.sources.formats.archives import archive_members
+from lotline.sources.formats.archives import ZIP_ENTRY_TYPE, ZipEntry, archive_members, zip_entries
 from lotline.sources.formats.chunks import BLOB_TYPE, Blob
 from lotline.sources.formats.shapefile import decode_shapefile, split_shapefile
 from lotline.sources.formats.text import decode_csv, decode_geojson, split_csv, split_geojson
+from lotline.sources.geoparquet import read_geoparquet
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, read_parquet
 
 TEXT_FORMATS = ["geojson", "csv"]
@@ -51,40 +52,47 @@ _LAYER_SUFFIXES = tuple(suffix for suffix, kind in FORMATS.items() if kind in TE
 
 
 def scan_layers(
-    files: DataFrame, encoding: str = "utf-8", chunk_bytes: int = CHUNK_BYTES, keep_records: bool = True
+    files: DataFrame,
+    encoding: str = "utf-8",
+    chunk_bytes: int = CHUNK_BYTES,
+    keep_records: bool = True,
+    fields: Collection[str] | None = None,
 ) -> Scan:
     """Read every layer in a file table. Records have ``attrs`` and ``geom``; other files are ignored.
 
-    An archive member that is larger than a chunk is streamed to shared scratch space, and then read
-    in ranges like a loose file.
+    If ``fields`` are named, in any letter case, no other attribute is decoded or kept.
+
+    The members of a zip that is larger than a chunk are inflated by different tasks. An archive member that is
+    larger than a chunk is streamed to shared scratch space, and then read in ranges like a loose file.
     """
-    spark = files.sparkSession
     files = files.withColumn("format", file_format(F.col("file_path")))
-    archives = files.where(F.col("format").isin(ARCHIVE_FORMATS))
-    schema = f"file_path string, member string, content {BLOB_TYPE}, status string, reason string"
-    unpack = partial(_unpack, SharedPath(spark, scratch_folder(spark, "unpacked")).uri, chunk_bytes)
-    members = flat_map_rows(archives, unpack, schema, lambda row: row["content"].size if "content" in row else 0)
+    members = _archive_members(files.where(F.col("format").isin(ARCHIVE_FORMATS)), chunk_bytes)
     members = members.withColumn("format", file_format(F.col("member")))
     loose = files.where(F.col("format").isin(TEXT_FORMATS + SHAPEFILE_FORMATS)).withColumn("member", F.lit(""))
     sources = _with_sidecars(members.unionByName(loose, allowMissingColumns=True))
-    record = {"attrs": PAIRS_TYPE, "geom": GEOMETRY_TYPE}
-    return scan_files(sources, _READERS, record, encoding, chunk_bytes, keep_records)
+    wanted = None if fields is None else {name.lower() for name in fields}
+    readers = {name: one._replace(decode=partial(one.decode, fields=wanted)) for name, one in _READERS.items()}
+    return scan_files(sources, readers, {"attrs": PAIRS_TYPE, "geom": GEOMETRY_TYPE}, encoding, chunk_bytes, keep_records)
 
 
 def read_parquet_layer(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet table with one geometry column as the features of a layer. Every other column is an attribute.
 
-    Rows of a table have no order. Features are numbered by a hash of their content, repeats included.
+    Geometry is this library's struct, or well-known binary as ``read_geoparquet`` finds it. Bytes that cannot be
+    decoded give no geometry and a ``problem``. Rows of a table have no order, so features are numbered by a hash
+    of their content, repeats included.
     """
     table = read_parquet(spark, location)
+    layer = F.lit(location.rstrip("/").rpartition("/")[2].removesuffix(PARQUET_SUFFIX))
     shapes = [name for name, kind in table.dtypes if kind == GEOMETRY_TYPE]
-    if len(shapes) != 1:
+    if len(shapes) == 1:
+        attrs = columns_to_pairs(table.drop(*shapes).columns)
+        features = table.select(layer.alias("layer"), attrs.alias("attrs"), F.col(f"`{shapes[0]}`").alias("geom"))
+    elif not shapes and "binary" in dict(table.dtypes).values():
+        features = read_geoparquet(spark, location)
+        features = features.select(F.coalesce("layer", layer).alias("layer"), "attrs", "geom", "problem")
+    else:
         raise ValueError(f"{location} must have one geometry column, but has {len(shapes)}")
-    features = table.select(
-        F.lit(location.rstrip("/").rpartition("/")[2].removesuffix(PARQUET_SUFFIX)).alias("layer"),
-        columns_to_pairs(table.drop(*shapes).columns).alias("attrs"),
-        F.col(f"`{shapes[0]}`").alias("geom"),
-    )
     return number_rows(features, [F.xxhash64("attrs", "geom")], "feature_id").rows
 
 
@@ -137,18 +145,52 @@ def typed_addresses(records: DataFrame) -> DataFrame:
     return named.selectExpr("* EXCEPT (attrs, _names, geom)", *columns, "geom")
 
 
+def _archive_members(archives: DataFrame, chunk_bytes: int) -> DataFrame:
+    """What ``_unpack`` gives for each archive. A large zip is first dealt out by the entries of its directory."""
+    spark, outcome = archives.sparkSession, "status string, reason string"
+    is_split = F.expr(f"format = 'zip' AND content.size > {chunk_bytes:d}")
+    listed = f"file_path string, entry {ZIP_ENTRY_TYPE}, {outcome}"
+    entries = flat_map_rows(archives.where(is_split), _list_zip, listed, lambda row: row["entry"].packed_size if "entry" in row else 0)
+    dealt = entries.repartition(task_count(spark), "file_path", "entry.name")
+    unpack = partial(_unpack, SharedPath(spark, scratch_folder(spark, "unpacked")).uri, chunk_bytes)
+    return flat_map_rows(
+        archives.where(~is_split).select("file_path", "content").unionByName(dealt, allowMissingColumns=True),
+        unpack,
+        f"file_path string, member string, content {BLOB_TYPE}, {outcome}",
+        lambda row: row["content"].size if "content" in row else 0,
+    )
+
+
+def _list_zip(archive: dict) -> Iterator[dict]:
+    """The entries of a zip, then one row without an entry that stands for the archive itself."""
+    row = {"file_path": archive["file_path"]}
+    try:
+        yield from (row | {"entry": entry} for entry in zip_entries(Blob(**archive["content"])))
+        yield row
+    except CONTENT_ERRORS as error:
+        yield row | failure(error)
+
+
+def _opened(archive: dict) -> Iterator[tuple[str, BinaryIO]]:
+    if entry := archive.get("entry"):
+        with ZipEntry(**entry | {"content": Blob(**entry["content"])}).open() as stream:
+            yield entry["name"], stream
+    elif archive["content"]:
+        yield from archive_members(archive["file_path"], Blob(**archive["content"]))
+
+
 def _unpack(scratch: str, chunk_bytes: int, archive: dict) -> Iterator[dict]:
-    """The layer files of an archive, then one row without content that stands for the archive itself."""
+    """The layer files of an archive or of one zip entry, then one row without content that stands for the archive."""
     row = {"file_path": archive["file_path"], "member": ""}
     try:
-        for name, stream in archive_members(archive["file_path"], Blob(**archive["content"])):
+        for name, stream in _opened(archive):
             if name.endswith(_LAYER_SUFFIXES):
                 member = name.encode("utf-8", "backslashreplace").decode()
                 yield row | {"member": member, "content": _held_or_stored(stream, scratch, chunk_bytes)}
             # Reading other members to their end checks that they are whole.
             while stream.read(chunk_bytes):
                 pass
-        yield row
+        yield row | {"status": archive.get("status"), "reason": archive.get("reason")}
     except CONTENT_ERRORS as error:
         yield row | failure(error)
 

@@ -153,3 +153,22 @@ def _packed(number: int, values) -> bytes:
 
 def _deltas(number: int, values) -> bytes:
     return _packed(number, [_zigzag(b - a) for a, b in pairwise([0, *values])])
+
+
+def well_known_binary(geom: dict, order: str = "<", extra_axes: int = 0) -> bytes:
+    """A geometry in the ISO form, with zeros for Z, or for Z and M."""
+    kinds = ["Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon", "GeometryCollection"]
+
+    def header(kind: str) -> bytes:
+        return struct.pack(f"{order}BI", order == "<", kinds.index(kind) + 1 + (0, 1000, 3000)[extra_axes])
+
+    def counted(parts: list[bytes]) -> bytes:
+        return struct.pack(f"{order}I", len(parts)) + b"".join(parts)
+
+    def single(kind: str, rings: list) -> bytes:
+        rings = [[struct.pack(f"{order}2d", p["x"], p["y"]) + bytes(8 * extra_axes) for p in ring] for ring in rings]
+        lines = list(map(counted, rings))
+        return header(kind) + (rings[0][0] if kind == "Point" else counted(lines) if kind == "Polygon" else lines[0])
+
+    pieces = [single(**piece) for piece in geom["pieces"]]
+    return pieces[0] if geom["kind"] in kinds[:3] else header(geom["kind"]) + counted(pieces)
