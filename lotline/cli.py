@@ -3,28 +3,34 @@
 import argparse
 from collections.abc import Sequence
 from datetime import datetime
+from pathlib import PurePosixPath
 from pkgutil import resolve_name
 
 from pyspark.sql import SparkSession
 
-from lotline.functions.projection import STATE_PLANE
+from lotline.functions.projection import STATE_PLANE, WGS84
 from lotline.functions.rules import BUILT_IN_RULES, PLACE_KEYS, TagRules, rules_from_table
 from lotline.operators.cleaning import DEFAULT_TOLERANCE
 from lotline.operators.conflation import DATASETS
 from lotline.operators.features import SourceSystem
-from lotline.operators.graph import GraphOptions
+from lotline.operators.graph import CONFLICT_RULES, GraphOptions
+from lotline.paths import SharedPath
+from lotline.plans.building_edits import export_building_edits
 from lotline.plans.clean import clean_shapefiles
 from lotline.plans.convert import Conversion, convert_database, convert_each_file, convert_source
 from lotline.plans.importer import Import, ImportSettings
-from lotline.plans.load import validate_files
+from lotline.plans.load import load_map, unite_layers, validate_files
+from lotline.plans.local_extracts import TILE_DEGREES, cut_extracts
 from lotline.plans.review_packages import TILE_SIDE, export_packages
+from lotline.plans.script import run_script
 from lotline.plans.translations import Translation, address_translation, centerline_translation, import_translation
 from lotline.runtime import get_session
+from lotline.sinks.geoparquet import export_table
 from lotline.sinks.osm_xml import ELEMENTS_PER_DOCUMENT, XmlOptions
 from lotline.sinks.store import Store
 from lotline.sources.database import DatabaseSource
 from lotline.sources.files import list_files
-from lotline.sources.tables import conflation_inputs
+from lotline.sources.tables import conflation_inputs, read_parquet
 
 _TRANSLATIONS = {
     "addresses": (address_translation, "standalone"),
@@ -51,13 +57,7 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> Store:
-    settings = ImportSettings(
-        rules=_rules(spark, args, "import"),
-        tolerance=args.tolerance,
-        srid=args.srid,
-        elements_per_document=args.elements_per_document or None,
-    )
-    job = Import(spark, args.output, settings, args.force, args.resume)
+    job = Import(spark, args.output, _import_settings(spark, args), args.force, args.resume)
     if args.addresses or args.map:
         if not (args.addresses and args.map):
             raise ValueError("--addresses and --map go together")
@@ -84,11 +84,47 @@ def _convert_database(spark: SparkSession, args: argparse.Namespace) -> Store:
     return convert_database(spark, source, args.output, _conversion(spark, args), args.force)
 
 
+def _edit_buildings(spark: SparkSession, args: argparse.Namespace) -> Store:
+    return export_building_edits(spark, args.source, args.output, _import_settings(spark, args), args.force)
+
+
+def _cut(spark: SparkSession, args: argparse.Namespace) -> Store:
+    return cut_extracts(load_map(spark, args.source), args.output, args.side, args.force)
+
+
+def _unite(spark: SparkSession, args: argparse.Namespace) -> Store:
+    return unite_layers(spark, args.source, args.output, args.encoding, args.force)
+
+
+def _geoparquet(spark: SparkSession, args: argparse.Namespace) -> Store:
+    name = PurePosixPath(args.source).stem
+    return export_table(read_parquet(spark, args.source), name, args.output, args.srid, args.force)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> Store:
+    script, tables = SharedPath(spark, args.source).read_text(), dict(table.split("=", 1) for table in args.table)
+    store = Store.create(spark, args.output, args.force)
+    folder = f"{store.root.uri}/v{store.version + 1:06d}"
+    store.commit()
+    for name in run_script(spark, script, tables, folder):
+        print(name, f"{folder}/{name}")
+    return store
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> Store:
     store = Store.create(spark, args.output, args.force)
     return store.commit({"report": resolve_name(f"lotline.queries.{args.name}")(spark, args.source)})
 
 
+def _import_settings(spark: SparkSession, args: argparse.Namespace) -> ImportSettings:
+    return ImportSettings(
+        rules=_rules(spark, args, "import"),
+        tolerance=args.tolerance,
+        srid=args.srid,
+        elements_per_document=args.elements_per_document or None,
+    )
+
+
 def _rules(spark: SparkSession, args: argparse.Namespace, rule_set: str) -> TagRules:
     rules = rules_from_table(spark.read.parquet(args.rules), rule_set) if args.rules else BUILT_IN_RULES[rule_set]
     place = {key: value for key, value in zip(PLACE_KEYS, (args.city, args.state, args.country)) if value}
@@ -104,9 +140,10 @@ def _conversion(spark: SparkSession, args: argparse.Namespace) -> Conversion:
     conversion = Conversion(
         translation=translation.only_layers(*args.layer) if args.layer else translation,
         systems=SourceSystem(args.proj, args.epsg) if args.proj or args.epsg else None,
-        graph=GraphOptions(args.digits, args.snap_digits, args.start_id, args.count_upward),
+        graph=GraphOptions(args.digits, args.snap_digits, args.start_id, args.count_upward, args.on_conflict),
         xml=XmlOptions(not args.allow_upload, args.element_version, args.timestamp),
         elements_per_document=args.elements_per_document or None,
+        trace=args.trace,
     )
     return conversion.continuing(Store(spark, args.continue_from)) if args.continue_from else conversion
 
@@ -151,6 +188,21 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--order", nargs="+", default=[], help="without a key, the columns that order the features")
     sub.add_argument("--geometry", required=True, nargs="+", help="a column of WKB or GeoJSON, or x and y columns")
 
+    purpose = "write addresses as tag edits on mapped buildings"
+    command("edit-buildings", _edit_buildings, purpose, "a folder of districts", _cleaning_options, _export_options)
+
+    sub = command("cut", _cut, "cut a map into local extracts by tile", "an OSM PBF or XML file")
+    sub.add_argument("--side", type=float, default=TILE_DEGREES, help="the side of a tile, in degrees")
+
+    sub = command("unite", _unite, "load layers of any systems into one table in degrees", "a folder of layers")
+    sub.add_argument("--encoding", default="utf-8", help="for layers that name none")
+
+    sub = command("geoparquet", _geoparquet, "write a table as GeoParquet", "a Parquet table with a geom column")
+    sub.add_argument("--srid", type=int, default=WGS84, help="the EPSG code of the table, if no row declares one")
+
+    sub = command("sql", _sql, "run a script of spatial SQL statements", "a file of statements")
+    sub.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a Parquet table to read")
+
     sub = command("report", _report, "store a ready-made report", "a folder of Parquet input tables")
     sub.add_argument("--name", required=True, help="such as streets.audit_unknown_codes")
     return parser
@@ -183,6 +235,8 @@ def _conversion_options(add) -> None:
     add("--start-id", type=int, default=0)
     add("--continue-from", metavar="FOLDER", help="an earlier export whose ids to continue")
     add("--count-upward", action="store_true", help="issue rising ids")
+    add("--on-conflict", choices=CONFLICT_RULES, default="last", help="which point feature tags a shared node")
+    add("--trace", action="store_true", help="also store which element each feature became")
     add("--allow-upload", action="store_true", help="leave out upload=false")
     add("--element-version", type=int)
     add("--timestamp", type=datetime.fromisoformat)

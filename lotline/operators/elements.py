@@ -70,14 +70,19 @@ def is_building_or_address() -> Column:
     return F.expr("exists(map_keys(tags), key -> key = 'building' OR startswith(key, 'addr:'))")
 
 
-def with_corners(graph: DataFrame) -> DataFrame:
-    """Add the ``west`` and ``south`` of each element's nodes, for a graph whose relations have ways as members."""
-    corners = [of_kind(graph, NODE).selectExpr(*ELEMENT_KEY, "lon AS west", "lat AS south")]
-    for kind in (WAY, RELATION):
-        children = references(of_kind(graph, kind)).join(corners[-1], ELEMENT_KEY)
-        parents = children.groupBy("parent_id", "parent_kind", "scope").agg(F.min("west"), F.min("south"))
-        corners.append(parents.toDF(*corners[0].columns))
-    return graph.join(corners[0].union(corners[1]).union(corners[2]), ELEMENT_KEY)
+def with_bounds(graph: DataFrame, nesting: int = 1) -> DataFrame:
+    """Add the ``west``, ``south``, ``east`` and ``north`` of each element's nodes, through so many levels of relations."""
+    sides = {"west": F.min, "south": F.min, "east": F.max, "north": F.max}
+
+    def of_parents(kind: str, children: DataFrame) -> DataFrame:
+        parents = references(of_kind(graph, kind)).join(children, ELEMENT_KEY).groupBy("parent_id", "parent_kind", "scope")
+        return parents.agg(*[extreme(side) for side, extreme in sides.items()]).toDF(*ELEMENT_KEY, *sides)
+
+    nodes = of_kind(graph, NODE).select(*ELEMENT_KEY, "lon", "lat", "lon", "lat").toDF(*ELEMENT_KEY, *sides)
+    known = below = nodes.union(of_parents(WAY, nodes))
+    for _ in range(nesting):
+        known = below.union(of_parents(RELATION, known))
+    return graph.join(known, ELEMENT_KEY)
 
 
 def drop_unreferenced(graph: DataFrame, condition: Column) -> DataFrame:

@@ -25,9 +25,11 @@ from lotline.operators.elements import (
 )
 from lotline.operators.numbering import number_rows
 from lotline.operators.shapes import explode_pieces
-from lotline.operators.skew import broadcast_if_small
+from lotline.operators.skew import broadcast_if_small, lookup
 from lotline.runtime import checkpoint, checkpoint_with
 
+CONFLICT_RULES = {"last": F.max_by, "first": F.min_by}
+
 _CELL = ["cell_x", "cell_y"]
 _PLACE = ["feature", "piece_no", "ring_no", "step"]
 
@@ -50,13 +52,19 @@ class GraphOptions:
     """How positions are rounded and ids are issued.
 
     Positions keep ``digits`` decimals, and way vertices that are equal at ``snap_digits`` share a node.
-    The first id is one below ``start_id``, or one above it if counting ``upward``.
+    The first id is one below ``start_id``, or one above it if counting ``upward``. Where point features share
+    a position, ``on_conflict`` says whose tags their node gets: those of the 'last' or the 'first'.
     """
 
     digits: int = 9
     snap_digits: int = 7
     start_id: int = 0
     upward: bool = False
+    on_conflict: str = "last"
+
+    def __post_init__(self):
+        if self.on_conflict not in CONFLICT_RULES:
+            raise ValueError(f"the conflict rule must be one of {', '.join(CONFLICT_RULES)}")
 
     @property
     def step(self) -> int:
@@ -74,6 +82,31 @@ class Graph:
     elements: DataFrame
     last_ids: DataFrame
     issued: int
+    _created: DataFrame
+    _nodes: DataFrame
+
+    def origins(self) -> DataFrame:
+        """What became of each ``feature``: its number of top-level ``elements``, and the ``kind`` and ``id`` of the first."""
+        tops = self._created.where("step < 0 AND parent_no IS NULL")
+        points = self._at_nodes(self._nodes).selectExpr("scope", "feature", "1 AS elements", "kind", "id")
+        firsts = [F.min_by(name, "seq_no").alias(name) for name in ("kind", "id")]
+        others = tops.where(F.col("kind") != NODE).groupBy("scope", "feature")
+        return points.union(others.agg(F.count("*").cast("int"), *firsts))
+
+    def overwritten(self) -> DataFrame:
+        """Each point ``feature`` whose node took the tags of another, the ``winner``.
+
+        It has the node's ``id``, its own ``tags``, and as ``lost_tags`` those that the node lacks or holds with another value.
+        """
+        losers = self._at_nodes(self._nodes.where("contenders > 1")).where("feature != winner")
+        lost = "map_filter(tags, (key, value) -> NOT value <=> try_element_at(node_tags, key)) AS lost_tags"
+        return losers.selectExpr("scope", "feature", "winner", "id", "tags", lost)
+
+    def _at_nodes(self, nodes: DataFrame) -> DataFrame:
+        """The point features that became one of some merged nodes."""
+        points = of_kind(self._created, NODE).where("tags IS NOT NULL").drop("id")
+        nodes = nodes.selectExpr("x", "y", "scope", "id", "winner", "tags AS node_tags")
+        return lookup(points, nodes, ["x", "y", "scope"], "inner")
 
 
 def build_graph(
@@ -83,7 +116,7 @@ def build_graph(
 
     A point gives a node, and a line or lone ring a way. A polygon with several rings gives a
     multipolygon relation, and a multipoint or collection a relation of its pieces. Nodes at one
-    position then merge into the first, with the tags of the last point feature there.
+    position then merge into the first, with the tags of one point feature there.
 
     ``order`` names the columns that order the features of a scope. Scopes never share nodes; they
     continue one sequence of ids unless ``restart_ids`` is set.
@@ -100,14 +133,15 @@ def build_graph(
         created = _numbered_per_scope(created)
     created = created.withColumn("id", options.start_id + options.step * F.col("seq_no"))
 
-    nodes = checkpoint(_merged_nodes(of_kind(created, NODE)))
-    ways = _ways(created.where(has_ways), nodes, options)
-    parents = ways.unionByName(_relations(created.where(has_relations), nodes))
+    merged = checkpoint(_merged_nodes(of_kind(created, NODE), options))
+    ways = _ways(created.where(has_ways), merged, options)
+    parents = ways.unionByName(_relations(created.where(has_relations), merged))
     position = [f"{axis} / 1e{options.digits}d AS {name}" for axis, name in (("x", "lon"), ("y", "lat"))]
-    nodes = nodes.selectExpr("*", f"'{NODE}' AS kind", *position).withColumn("members", no_members())
+    nodes = merged.selectExpr("*", f"'{NODE}' AS kind", *position).withColumn("members", no_members())
     elements = nodes.unionByName(checkpoint(parents), allowMissingColumns=True)
     elements = elements.withColumn("tags", F.coalesce("tags", no_tags())).select("scope", *ELEMENT_SCHEMA, "feature")
-    return Graph(elements, created.groupBy("scope").agg(F.max_by("id", "seq_no").alias("last_id")), issued)
+    last_ids = created.groupBy("scope").agg(F.max_by("id", "seq_no").alias("last_id"))
+    return Graph(elements, last_ids, issued, created, merged)
 
 
 def snap_cell(vertex: str, options: GraphOptions) -> dict[str, Column]:
@@ -160,11 +194,14 @@ def _numbered_per_scope(created: DataFrame) -> DataFrame:
     return checkpoint(created.join(earlier, "scope").withColumn("seq_no", F.col("seq_no") - F.col("earlier")))
 
 
-def _merged_nodes(nodes: DataFrame) -> DataFrame:
+def _merged_nodes(nodes: DataFrame, options: GraphOptions) -> DataFrame:
     """One node per position, with the few snap ``cells`` that lead to it. Only point features have tags to offer."""
+    pick, turn = CONFLICT_RULES[options.on_conflict], F.expr("IF(tags IS NULL, NULL, seq_no)")
     return nodes.groupBy("x", "y", "scope").agg(
         F.min_by("id", "seq_no").alias("id"),
-        F.expr("max_by(tags, IF(tags IS NULL, NULL, seq_no)) AS tags"),
+        pick("tags", turn).alias("tags"),
+        pick("feature", turn).alias("winner"),
+        F.count("tags").alias("contenders"),
         F.collect_list("cell").alias("cells"),
     )
 

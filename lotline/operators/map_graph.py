@@ -1,6 +1,6 @@
 """Work on an existing map graph: loading it from flat tables, merging nodes and checking references."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.operators.components import spread_labels
@@ -14,12 +14,16 @@ from lotline.operators.elements import (
     fixed_point,
     no_members,
     of_kind,
+    references,
 )
 from lotline.operators.skew import lookup, with_group_totals
 from lotline.runtime import checkpoint
 
 _KEY = ["id", "kind"]
 
+# The decimals of a degree that the map stores.
+_MAP_DIGITS = 7
+
 
 def distinct_elements(elements: DataFrame) -> DataFrame:
     """A flat ``map_elements`` table without its repeated rows, as ``kind``, ``id``, ``lon``, ``lat`` and ``tags``."""
@@ -89,6 +93,56 @@ def check_references(elements: DataFrame, refs: DataFrame) -> DataFrame:
     )
 
 
+def with_dependencies(graph: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The elements whose ``kind`` and ``id`` are wanted, and every present one that those refer to at any depth."""
+
+    def members(kind: str, keys: DataFrame) -> DataFrame:
+        return references(of_kind(graph, kind).join(keys, _KEY, "left_semi")).select(_KEY)
+
+    downwards = of_kind(references(of_kind(graph, RELATION)), RELATION).selectExpr("parent_id AS src", "id AS dst")
+    reached = spread_labels(of_kind(wanted, RELATION).selectExpr("id AS node", "kind AS label"), downwards)
+    keys = wanted.select(_KEY).union(reached)
+    for kind in (RELATION, WAY):
+        keys = checkpoint(keys.union(members(kind, keys)).distinct())
+    return graph.join(keys, _KEY, "left_semi")
+
+
+def tile_contents(graph: DataFrame, side: float) -> DataFrame:
+    """Which elements a local extract of each square ``tile_x``, ``tile_y`` with a node must hold. ``side`` is in degrees.
+
+    A tile has ``selected`` its nodes, the ways through those, and the relations with a selected member at any depth.
+    To keep shapes whole, it also takes the ways of selected multipolygons, and the nodes of all its ways.
+    """
+    units = round(side * 10**_MAP_DIGITS)
+    if units < 1:
+        raise ValueError(f"the side of a tile must be at least 1e-{_MAP_DIGITS} degrees")
+
+    def index(axis: str) -> Column:
+        return F.floor(fixed_point(axis, _MAP_DIGITS) / units)
+
+    def parents(kind: str, placed: DataFrame) -> DataFrame:
+        found = references(of_kind(graph, kind)).join(placed, _KEY)
+        return checkpoint(found.selectExpr("parent_id AS id", "parent_kind AS kind", "tile").distinct())
+
+    def members(kind: str, of: DataFrame, placed: DataFrame) -> DataFrame:
+        return of_kind(references(of.join(placed, _KEY), "tile"), kind).select(*_KEY, "tile").distinct()
+
+    tile = F.concat_ws(" ", index("lon"), index("lat")).alias("tile")
+    nodes = of_kind(graph, NODE).dropna(subset=["lon", "lat"]).select(*_KEY, tile)
+    ways = parents(WAY, nodes)
+    upwards = of_kind(references(of_kind(graph, RELATION)), RELATION).selectExpr("id AS src", "parent_id AS dst")
+    reached = spread_labels(parents(RELATION, nodes.union(ways)).selectExpr("id AS node", "tile AS label"), upwards)
+    relations = reached.selectExpr("node AS id", f"'{RELATION}' AS kind", "label AS tile")
+
+    multipolygons = of_kind(graph, RELATION).where(F.try_element_at("tags", F.lit("type")) == "multipolygon")
+    outlines = members(WAY, multipolygons, relations)
+    added = outlines.union(members(NODE, of_kind(graph, WAY), ways.union(outlines).distinct()))
+    placed = nodes.union(ways).union(relations).withColumn("selected", F.lit(True)).union(added.select("*", F.lit(False)))
+    contents = placed.groupBy(*_KEY, "tile").agg(F.bool_or("selected").alias("selected"))
+    indexes = {name: F.split("tile", " ")[place].cast("long") for place, name in enumerate(("tile_x", "tile_y"))}
+    return lookup(contents.withColumns(indexes).drop("tile"), graph, _KEY, "inner")
+
+
 def _per_parent(refs: DataFrame, *aggregates) -> DataFrame:
     return (
         refs.groupBy("parent_id", "parent_kind")

@@ -1,7 +1,8 @@
 """The converter: vector layers from tables, files or a database to OSM XML.
 
 Features are rows of ``feature_id``, ``layer``, ``attrs`` and ``geom``. Every job commits its
-documents to the output folder as ``osm``, and refuses a folder that is in use unless forced.
+documents to the output folder as ``osm``, and refuses a folder that is in use unless forced. Point
+features that lose their node to another's tags are committed beside them as ``overwritten``.
 """
 
 import math
@@ -18,9 +19,10 @@ from lotline.functions.tags import ADDRESS_FIELDS, CENTERLINE_FIELDS, KEPT, addr
 from lotline.functions.text import pairs_to_tags, present_tags
 from lotline.operators.features import Overrides, SourceSystem, feature_verdict, to_degrees
 from lotline.operators.graph import Graph, GraphOptions, build_graph
+from lotline.operators.numbering import number_rows
 from lotline.operators.skew import broadcast_if_small
 from lotline.paths import SharedPath
-from lotline.plans.translations import Translation, layer_names
+from lotline.plans.translations import Translation
 from lotline.runtime import checkpoint, checkpoint_counting
 from lotline.sinks.osm_xml import (
     DOCUMENT_NAME,
@@ -54,6 +56,7 @@ class Conversion:
 
     ``systems`` overrides the coordinate systems that layers declare. Output is cut into self-contained
     documents of about ``elements_per_document``; None asks for a single file, which one task must write.
+    With ``trace``, the table ``origins`` tells which element each feature became.
     """
 
     translation: Translation = Translation()
@@ -61,6 +64,7 @@ class Conversion:
     graph: GraphOptions = GraphOptions()
     xml: XmlOptions = XmlOptions()
     elements_per_document: int | None = ELEMENTS_PER_DOCUMENT
+    trace: bool = False
 
     def continuing(self, earlier: Store) -> "Conversion":
         """This conversion with its ids following the last one that an earlier export saved."""
@@ -128,7 +132,7 @@ def convert_each_file(
     placed = graph.elements.selectExpr("*", "scope || '.osm' AS file_path")
     names = scan.report.where(readable).selectExpr("file_path || '.osm' AS file_path")
     documents = write_documents(store, DOCUMENTS, placed, conversion.xml, names)
-    return store.commit({DOCUMENTS: documents, "sources": sources, "skipped": skipped})
+    return store.commit({DOCUMENTS: documents, "sources": sources, "skipped": skipped} | _accounts(graph, conversion))
 
 
 def convert_each_layer(
@@ -155,7 +159,26 @@ def convert_each_layer(
     firsts = layers.withColumn("document", F.lit(0)).select(path)
     documents = write_documents(store, DOCUMENTS, placed.select("*", path), conversion.xml, firsts)
     tables = {DOCUMENTS: documents, "layers": layers.withColumnRenamed("scope", "layer"), "skipped": skipped}
-    return store.commit(tables, notes=_id_range(graph, conversion))
+    return store.commit(tables | _accounts(graph, conversion), notes=_id_range(graph, conversion))
+
+
+def convert_in_runs(
+    features: DataFrame, output: str, runs: int, conversion: Conversion = Conversion(), force: bool = False
+) -> list[Store]:
+    """Export the layers as ``convert_each_layer`` does, in separate runs that take even shares of them in order of name.
+
+    Run n commits to ``<output>/run-<n>``, and starts from the last id that it reads from the record of the run
+    before. There are never more runs than layers.
+    """
+    spark = features.sparkSession
+    layers, count = number_rows(features.select("layer").distinct(), ["layer"], "place", first=0)
+    shares = layers.groupBy(F.floor(F.col("place") * runs / max(count, 1))).agg(F.min("layer"), F.max("layer"))
+    stores = []
+    for number, (_, first, last) in enumerate(sorted(shares.collect()) or [(0, "", "")], start=1):
+        own = conversion.continuing(Store(spark, f"{output}/run-{number - 1}")) if stores else conversion
+        share = features.where(F.col("layer").between(first, last))
+        stores.append(convert_each_layer(share, f"{output}/run-{number}", own, force))
+    return stores
 
 
 def convert_database(
@@ -215,9 +238,10 @@ def layers_to_graph(
     """
     translation = conversion.translation
     features = features.where(translation.keep_layer(F.col("layer")))
-    if translation.on_layer:
-        layers = [translation.on_layer(name, features.where(F.col("layer") == name)) for name in layer_names(features)]
-        features = union_layers([features.limit(0), *[layer for layer in layers if layer is not None]])
+    if hooks := translation.layer_hooks(features):
+        layers = [hook(name, features.where(F.col("layer") == name)) for name, hook in hooks.items()]
+        others = features.where(~F.col("layer").isin(*hooks))
+        features = union_layers([others, *[layer for layer in layers if layer is not None]])
     judged = translation.on_features(features).withColumn("verdict", feature_verdict())
     usable = to_degrees(judged.where(F.col("verdict") == KEPT), conversion.systems)
     tagged = usable.select("*", computed_once(tags=pairs_to_tags(F.col("attrs"))))
@@ -263,7 +287,11 @@ def _export(store: Store, graph: Graph, conversion: Conversion, **reports: DataF
     """The last id is saved in the same commit as the documents, so it exists only for a complete export."""
     placed = in_creation_order(graph, conversion.graph.start_id, conversion.elements_per_document)
     documents = write_documents(store, DOCUMENTS, placed, conversion.xml)
-    return store.commit({DOCUMENTS: documents, **reports}, notes=_id_range(graph, conversion))
+    return store.commit({DOCUMENTS: documents, **reports} | _accounts(graph, conversion), notes=_id_range(graph, conversion))
+
+
+def _accounts(graph: Graph, conversion: Conversion) -> dict[str, DataFrame]:
+    return {"overwritten": graph.overwritten()} | ({"origins": graph.origins()} if conversion.trace else {})
 
 
 def _id_range(graph: Graph, conversion: Conversion) -> dict[str, int]:

@@ -17,7 +17,7 @@ from lotline.operators.elements import (
     of_kind,
     references,
     tag_columns,
-    with_corners,
+    with_bounds,
 )
 from lotline.operators.features import SourceSystem, feature_verdict, to_degrees
 from lotline.operators.graph import GraphOptions, node_position, snap_cell
@@ -30,6 +30,7 @@ from lotline.plans.translations import (
     Translation,
     address_translation,
     centerline_translation,
+    dissolving_translation,
     named_features_translation,
 )
 from lotline.queries.addresses import ADDRESS_TAG_NAMES
@@ -50,6 +51,7 @@ LAYER_SYSTEMS = {
     "ponds": SourceSystem(epsg=900913),
 }
 
+PARCELS_AS_ZONES = dissolving_translation("parcels", "ZONING", "PARCELS")
 STREET_LAYER = "streets"
 PARQUET_LAYERS = ["buildings", "centerlines", "mapped_polygons"]
 
@@ -131,13 +133,48 @@ def export_with_translation_hooks(spark: SparkSession, data_dir: str) -> DataFra
     return convert_layers_to_osm(spark, data_dir, Conversion(translation=translation))
 
 
-def export_with_continued_ids(spark: SparkSession, data_dir: str, options: GraphOptions = GraphOptions()) -> DataFrame:
-    """Export each layer on its own within one sequence of ids, and give each one's id range and size."""
+def export_dissolved_zones(spark: SparkSession, data_dir: str, translation: Translation = PARCELS_AS_ZONES) -> DataFrame:
+    """Write all layers with the parcels replaced by zones of equal zoning, and list the tagged elements."""
+    output = scratch_folder(spark, "zones")
+    store = convert.convert_layers(_features(spark, data_dir), output, Conversion(translation=translation))
+    tagged = with_bounds(checkpoint(read_graph(committed_documents(store, DOCUMENTS))), nesting=2).where("size(tags) > 0")
+    described = tagged.withColumn("tags", tags_as_text(F.col("tags")))
+    return described.selectExpr("kind", "id AS element_id", "west", "south", "east", "north", "tags")
+
+
+def trace_converted_features(spark: SparkSession, data_dir: str, options: GraphOptions = GraphOptions()) -> DataFrame:
+    """Write all layers, and account for each feature: the element that it became, or the tags that it lost to another."""
+    conversion = Conversion(graph=options, trace=True)
+    store = convert.convert_layers(_features(spark, data_dir), scratch_folder(spark, "layers"), conversion)
+    lost = tags_as_text(F.col("lost_tags")).alias("lost_tags")
+    losses = store.read("overwritten").select("feature", F.col("winner.feature_id").alias("winner_id"), lost)
+    converted = store.read("origins").join(losses, "feature", "left").selectExpr(
+        "feature.feature_id",
+        "feature.layer",
+        "IF(winner_id IS NULL, 'written', 'overwritten') AS fate",
+        "elements",
+        "kind",
+        "id AS element_id",
+        "winner_id",
+        "lost_tags",
+    )
+    skipped = store.read("skipped").selectExpr("feature_id", "layer", "'skipped' AS fate", "0 AS elements")
+    return converted.unionByName(skipped, allowMissingColumns=True)
+
+
+def export_with_continued_ids(
+    spark: SparkSession, data_dir: str, options: GraphOptions = GraphOptions(), runs: int = 3
+) -> DataFrame:
+    """Export each layer on its own, in runs that each go on from the id that the last saved; give each one's id range and size."""
+
+    def described(store: Store) -> DataFrame:
+        graph = read_graph(committed_documents(store, DOCUMENTS, folder_name("file_path")))
+        counts = graph.groupBy(F.col("scope").alias("folder")).agg(*kind_counts())
+        return store.read("layers").join(counts, "folder", "left").fillna(0).drop("folder")
+
     output = scratch_folder(spark, "layers")
-    store = convert.convert_each_layer(_features(spark, data_dir), output, Conversion(graph=options))
-    graph = read_graph(committed_documents(store, DOCUMENTS, folder_name("file_path")))
-    counts = graph.groupBy(F.col("scope").alias("folder")).agg(*kind_counts())
-    return store.read("layers").join(counts, "folder", "left").fillna(0).drop("folder")
+    stores = convert.convert_in_runs(_features(spark, data_dir), output, runs, Conversion(graph=options))
+    return reduce(DataFrame.union, map(described, stores))
 
 
 def convert_files_to_osm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +228,7 @@ def convert_parquet_layers(spark: SparkSession, data_dir: str) -> DataFrame:
         return committed_documents(store, DOCUMENTS, F.lit(name))
 
     written = reduce(DataFrame.union, run_together(spark, [partial(documents, name) for name in PARQUET_LAYERS]))
-    tagged = with_corners(checkpoint(read_graph(written))).where(F.size("tags") > 0)
+    tagged = with_bounds(checkpoint(read_graph(written))).where(F.size("tags") > 0)
     return tagged.withColumn("tags", tags_as_text(F.col("tags"))).selectExpr(
         "scope AS source", "kind", "id AS element_id", "size(members) AS children", "west", "south", "tags"
     )

@@ -1,5 +1,7 @@
 """Reports on delivered files: checking, loading and profiling them."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,14 +10,17 @@ from lotline.functions.projection import STATE_PLANE, WGS84
 from lotline.functions.text import pairs_to_tags, tags_as_text, trimmed
 from lotline.operators.address_nodes import SEARCH_METRES, match_address_nodes
 from lotline.operators.conflation import kept_addresses
-from lotline.operators.elements import NODE, by_kind, members_as_text, of_kind
+from lotline.operators.elements import NODE, by_kind, members_as_text
 from lotline.plans.convert import union_layers
-from lotline.plans.load import ADDRESS_LAYER, check_address_fields, load_addresses, validate_files
+from lotline.plans.load import ADDRESS_LAYER, check_address_fields, load_addresses, unite_layers, validate_files
 from lotline.runtime import checkpoint, run_together, scratch_folder
 from lotline.sinks.files import restore_files
+from lotline.sinks.geoparquet import dataset_pattern, export_layers, export_table
 from lotline.sinks.store import Store
+from lotline.sources.data_sources import register_sources
 from lotline.sources.extracts import MAP_FORMATS, first_occurrences, scan_extracts
 from lotline.sources.files import CORRUPT, INCOMPLETE, files_from_table, list_files
+from lotline.sources.geoparquet import read_geoparquet
 from lotline.sources.layers import (
     ARCHIVE_FORMATS,
     SHAPEFILE_FORMATS,
@@ -28,6 +33,8 @@ from lotline.sources.layers import (
 )
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, read_table
 
+EXCHANGED_TABLES = ["buildings", "centerlines", "raw_addresses", "layer_features"]
+
 
 def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file, and quarantine those that cannot be read together with the reason."""
@@ -40,7 +47,8 @@ def validate_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_address_shapefiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the records of all readable address shapefiles as one typed table, and list them."""
-    scan = scan_layers(list_files(spark, as_folder(named_shapefiles(read_deliveries(spark, data_dir), ADDRESS_LAYER))))
+    source = as_folder(named_shapefiles(read_deliveries(spark, data_dir), ADDRESS_LAYER))
+    scan = scan_layers(list_files(spark, source), fields=ADDRESS_ATTRIBUTES)
     reports = {"unreadable": scan.problems, "missing_fields": check_address_fields(scan)}
     tables = {"addresses": load_addresses(scan.records(), STATE_PLANE), **reports}
     stored = (
@@ -117,16 +125,62 @@ def load_map_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_mapped_address_nodes(spark: SparkSession, data_dir: str, metres: float = SEARCH_METRES) -> DataFrame:
     """The delivered addresses that the import would duplicate, as the map has a node with their number nearby."""
     files = files_from_table(read_deliveries(spark, data_dir))
-    layers, extracts = run_together(
-        spark, [lambda: scan_layers(named_shapefiles(files, ADDRESS_LAYER)), lambda: scan_extracts(files)]
-    )
+    scans = [
+        partial(scan_layers, named_shapefiles(files, ADDRESS_LAYER), fields=ADDRESS_ATTRIBUTES),
+        partial(scan_extracts, files, kinds=[NODE], columns=["kind", "id", "lon", "lat", "tags"]),
+    ]
+    layers, extracts = run_together(spark, scans)
     Store.scratch(spark, "address-nodes").commit({"unreadable": layers.problems.union(extracts.problems)})
-    nodes = first_occurrences(of_kind(extracts.records(), NODE))
+    nodes = first_occurrences(extracts.records())
     return match_address_nodes(kept_addresses(typed_addresses(layers.records())), nodes, metres).select(
         "file_path", F.col("record_no").cast("int"), "housenumber", "matches", "node_id", "mapped_number", "distance_m"
     )
 
 
+def mapped_node_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tag keys the nodes of the delivered maps use, and how often: the points that an import could duplicate."""
+    source = as_folder(of_formats(read_deliveries(spark, data_dir), MAP_FORMATS))
+    nodes = _load_once(spark, "osm", source, columns="kind, id, tags").where(F.col("kind") == NODE)
+    keys = nodes.select("id", F.explode("tags").alias("tag_key", "value")).groupBy("tag_key")
+    return checkpoint(keys.agg(F.count_distinct("id").alias("nodes"), F.count_distinct("value").alias("different_values")))
+
+
+def delivered_street_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered addresses each street name has in each postcode, to spot stray ones before an import."""
+    source = as_folder(named_shapefiles(read_deliveries(spark, data_dir), ADDRESS_LAYER))
+    addresses = _load_once(spark, "shapefile", source, columns="st_name, zip_code").where("st_name != ''")
+    return checkpoint(addresses.groupBy("st_name", "zip_code").agg(F.count("*").alias("addresses")))
+
+
+def exchange_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write three tables and every layer as GeoParquet, load the datasets from their files, and describe each feature."""
+
+    def round_trip(name: str) -> DataFrame | None:
+        table, output = read_table(spark, data_dir, name), scratch_folder(spark, "geoparquet")
+        has_layers = "layer" in table.columns
+        store = export_layers(table, output) if has_layers else export_table(table, name, output, STATE_PLANE)
+        if store.read("files").isEmpty():
+            return None
+        identity = {"feature_id": F.col("row")[table.columns[0]], "layer": F.when(F.lit(has_layers), F.col("layer"))}
+        loaded = read_geoparquet(spark, dataset_pattern(store)).withColumns(identity)
+        return loaded.select(F.lit(name).alias("source"), *identity, "wkb", "geom")
+
+    tables = run_together(spark, [partial(round_trip, name) for name in EXCHANGED_TABLES])
+    features, geom = reduce(DataFrame.union, [table for table in tables if table is not None]), F.col("geom")
+    counts = {"pieces": F.zeroifnull(G.piece_count(geom)), "vertices": F.zeroifnull(G.vertex_count(geom))}
+    described = features.withColumns({"wkb": F.hex("wkb")} | counts | G.bounding_box(G.vertices(geom)))
+    return described.select("source", "feature_id", "layer", "wkb", "geom.srid", "geom.kind", *counts, *G.BOX)
+
+
+def united_layer_bounds(deliveries: DataFrame) -> DataFrame:
+    """Unite delivered layers into one stored table in degrees, and give the vertices and bounds of each feature."""
+    spark, geom = deliveries.sparkSession, F.col("geom")
+    features = unite_layers(spark, as_folder(deliveries), scratch_folder(spark, "united")).read("features")
+    bounds = dict(zip(("west", "south", "east", "north"), G.bounding_box(G.vertices(geom)).values()))
+    described = features.withColumns({"vertices": F.zeroifnull(G.vertex_count(geom))} | bounds)
+    return described.select("file_path", F.col("record_no").cast("int"), "vertices", *bounds)
+
+
 def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table in which delivered files are archived."""
     return read_table(spark, data_dir, "source_files")
@@ -137,6 +191,11 @@ def as_folder(deliveries: DataFrame) -> str:
     return restore_files(deliveries, scratch_folder(deliveries.sparkSession, "deliveries"))
 
 
+def _load_once(spark: SparkSession, source_format: str, folder: str, columns: str) -> DataFrame:
+    register_sources(spark)
+    return spark.read.format(source_format).load(folder, columns=columns, pushFilters=True, ignoreCorruptFiles=True)
+
+
 def _feature_no() -> Column:
     return F.col("record_no").cast("int").alias("feature_no")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions import geometry as G
-from lotline.functions.projection import WEB_MERCATOR
+from lotline.functions.projection import STATE_PLANE, WEB_MERCATOR, reproject
 from lotline.operators.conflation import (
     classify_shapes,
     footprint_shapes,
@@ -13,14 +13,14 @@ from lotline.operators.conflation import (
     on_map,
     points_on_map,
 )
-from lotline.operators.overlay import unite_groups
+from lotline.operators.overlay import areas_by_cell, overlay_covers, unite_groups
 from lotline.operators.repair import make_valid
 from lotline.operators.shapes import drop_repeats, with_shape_facts
 from lotline.operators.skew import lookup, with_group_totals
 from lotline.operators.slabs import checkpoint_shapes
 from lotline.operators.spatial_join import meeting_pairs, overlap_areas, points_in_shapes
 from lotline.runtime import checkpoint, run_together
-from lotline.sources.tables import conflation_inputs
+from lotline.sources.tables import conflation_inputs, read_table
 
 # Match scores that differ by no more than this count as equal.
 _SCORE_TIE = 1e-9
@@ -108,6 +108,18 @@ def coverage_by_map_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("new_share", F.try_divide(F.col("footprints") - F.col("conflicting"), F.col("footprints")))
 
 
+def overlay_built_ground(spark: SparkSession, data_dir: str, side: float = 250.0) -> DataFrame:
+    """For each square cell of the map, the ground under the city's footprints, under mapped buildings, and under both."""
+    covers = {
+        "city": read_table(spark, data_dir, "buildings").withColumn("geom", reproject("geom", STATE_PLANE, WEB_MERCATOR)),
+        "mapped": read_table(spark, data_dir, "mapped_polygons").where("building != ''"),
+    }
+    under = {name: F.array_contains("covers", name) for name in covers} | {"shared": F.size("covers") == len(covers)}
+    areas = [F.sum(F.when(is_under, F.col("area")).otherwise(0.0)).alias(f"{name}_area") for name, is_under in under.items()]
+    parts = areas_by_cell(overlay_covers(covers, WEB_MERCATOR), side)
+    return parts.groupBy("cell_x", "cell_y").agg(*areas)
+
+
 def _overlaps(footprints: DataFrame, mapped: DataFrame) -> DataFrame:
     """The four areas of each footprint shape and mapped building that meet. Rows of one ``osm_id`` are one building."""
     shapes, buildings = footprint_shapes(footprints), mapped_buildings(mapped, "osm_id").select("osm_id", "geom")

@@ -10,11 +10,12 @@ from lotline.functions.text import tags_as_text
 from lotline.operators.assembly import assemble_polygons
 from lotline.operators.elements import members_as_text
 from lotline.operators.map_graph import as_graph, check_references, distinct_elements, distinct_references, merge_nodes
-from lotline.plans.convert import export_graph
+from lotline.plans.convert import DOCUMENTS, export_graph
+from lotline.plans.local_extracts import TILE_DEGREES, cut_extracts
 from lotline.queries.conversion import read_export
 from lotline.queries.outlines import face_measures
 from lotline.runtime import scratch_folder
-from lotline.sinks.osm_xml import XmlOptions
+from lotline.sinks.osm_xml import XmlOptions, committed_documents, read_documents
 from lotline.sinks.store import Store
 from lotline.sources.tables import read_table
 
@@ -62,6 +63,15 @@ def write_osm_shards(
     return elements.select("kind", "element_id", "lon", "lat", "members", "tags", "version", "stamp", "copies")
 
 
+def cut_map_extracts(spark: SparkSession, data_dir: str, side: float = TILE_DEGREES) -> DataFrame:
+    """Cut the map into one extract per tile that keeps ways and multipolygons whole, and list what each one holds."""
+    store = cut_extracts(as_graph(*_flat_graph(spark, data_dir)), scratch_folder(spark, "extracts"), side)
+    elements = read_documents(committed_documents(store, DOCUMENTS, F.col("file_path")))
+    placed = elements.withColumnRenamed("scope", "file_path").join(store.read("contents"), ["file_path", "kind", "id"])
+    described = placed.withColumns({"children": F.size("members"), "tags": tags_as_text(F.col("tags"))})
+    return described.selectExpr("tile_x", "tile_y", "kind", "id AS element_id", "selected", "lon", "lat", "children", "tags")
+
+
 def _flat_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     elements, members = (read_table(spark, data_dir, name) for name in ("map_elements", "map_members"))
     return distinct_elements(elements), distinct_references(members)

@@ -21,6 +21,7 @@ from lotline.sources.formats.chunks import Blob
 from lotline.sources.formats.osm_xml import decode_osm_xml, split_osm_xml
 
 GENERATOR = "lotline"
+MODIFY = "modify"
 
 # About the most that a desktop map editor handles comfortably.
 ELEMENTS_PER_DOCUMENT = 30_000
@@ -79,13 +80,15 @@ def write_documents(
     ``placed`` elements go to the file that their ``document`` number or ``file_path`` names. The
     ``file_paths`` are written even if no element goes there, and by default that is document 0. The
     folder depends only on the commit to come, so a repeated attempt replaces an unfinished one's files.
+    Elements with a true ``modified`` column are marked as edited.
     """
     if "file_path" not in placed.columns:
         placed = placed.withColumn("file_path", F.format_string(DOCUMENT_NAME, "document"))
     if file_paths is None:
         file_paths = store.spark.sql("SELECT ? AS file_path", [DOCUMENT_NAME % 0])
+    modified = F.col("modified") if "modified" in placed.columns else F.lit(False)
     order = {"rank": F.array_position(F.lit(KINDS), F.col("kind")), "age": F.abs("id"), "id": F.col("id")}
-    parts = placed.withColumns(order | {"data": _element_xml(options)}).select("file_path", *order, "data")
+    parts = placed.withColumns(order | {"data": _element_xml(options, modified)}).select("file_path", *order, "data")
     parts = parts.unionByName(file_paths.selectExpr("file_path", "'' AS data"), allowMissingColumns=True)
 
     upload = ' upload="false"' if options.forbid_upload else ""
@@ -102,7 +105,7 @@ def committed_documents(store: Store, name: str, scope: Column | None = None) ->
 
 
 def read_documents(documents: DataFrame) -> DataFrame:
-    """Parse ``committed_documents`` back: one row per element and document, with ``version`` and ``timestamp`` text."""
+    """Parse ``committed_documents`` back: one row per element and document, with ``version``, ``timestamp`` and ``action`` text."""
 
     def elements(document: dict):
         for chunk in split_osm_xml(Blob(document["uri"], 0, document["size"], None), {}, CHUNK_BYTES):
@@ -112,7 +115,7 @@ def read_documents(documents: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"{name} {kind}" for name, kind in ELEMENT_SCHEMA.items())
     spread = documents.repartition(task_count(documents.sparkSession))
-    return of_unknown_size(flat_map_rows(spread, elements, f"scope string, {schema}, version string, timestamp string"))
+    return of_unknown_size(flat_map_rows(spread, elements, f"scope string, {schema}, version string, timestamp string, action string"))
 
 
 def read_graph(documents: DataFrame) -> DataFrame:
@@ -129,7 +132,7 @@ def _escaped(text: str) -> str:
     return f"""IF({text} RLIKE r'[&<>"{_NOT_IN_XML}]', {cleaned}, coalesce({text}, ''))"""
 
 
-def _element_xml(options: XmlOptions) -> Column:
+def _element_xml(options: XmlOptions, modified: Column) -> Column:
     stamp = ' visible="true"'
     if options.version is not None:
         stamp += f' version="{options.version:d}"'
@@ -145,6 +148,7 @@ def _element_xml(options: XmlOptions) -> Column:
     return F.concat_ws(
         "",
         F.expr(f"""concat('<', kind, ' id="', id, '"{stamp}')"""),
+        F.when(modified, f' action="{MODIFY}"'),
         *position,
         F.lit(">"),
         F.expr(f"transform(members, m -> IF(kind = '{WAY}', {node_ref}, {member}))"),

@@ -13,8 +13,9 @@ from tests.support.compare import assert_same_rows, examines, table_rows
 from tests.support.graph_model import GraphModel, default_tags, is_usable, rounded, tags_text
 from tests.support.import_model import assemble, rule_set, street_name
 from tests.support.jts import describe
+from tests.support.layer_model import LayerModel
 from tests.support.projection_model import feet_to_degrees, in_degrees, mercator_to_degrees
-from tests.support.shapes import moved, pieces_of
+from tests.support.shapes import bounds, moved, pieces_of, polygon
 from tests.support.sql import run_sql
 
 NINE_DECIMALS = 1.1e-9
@@ -211,3 +212,53 @@ def test_every_area_is_either_assembled_or_reported(report, jts, raw_map):
 
     areas = {key for key, element in raw_map.items() if is_area(key[0], element[3])}
     assert_same_rows(report.drop_columns("reason"), areas - assemble(jts, raw_map).keys())
+
+
+@examines(conversion.trace_converted_features)
+def test_every_feature_is_accounted_for(report, features):
+    model, expected = model_of(features), []
+    winners = {model.top_level[row["feature_id"]][0]: row["feature_id"] for row in features if is_usable(row["geom"])}
+    for row in features:
+        first = next(iter(made := model.top_level[row["feature_id"]]), None)
+        element, fate, loss = model.elements.get(first, {}), "written" if made else "skipped", (None, None)
+        if made and winners[first] != row["feature_id"]:
+            fate, loss = "overwritten", (winners[first], tags_text(default_tags(row["attrs"]).items() - element["tags"].items()))
+        expected.append((row["feature_id"], row["layer"], fate, len(made), element.get("kind"), first, *loss))
+    assert_same_rows(report, expected)
+    assert set(report["fate"].to_pylist()) == {"written", "overwritten", "skipped"}
+
+
+@examines(conversion.export_dissolved_zones)
+def test_parcels_become_the_zones_that_jts_unites(report, jts, features):
+    by_zoning, converted = defaultdict(dict), [row for row in features if row["layer"] != "parcels"]
+    for row in features:
+        if row["layer"] == "parcels" and is_usable(row["geom"]):
+            areas = row["geom"] | {"pieces": [piece for piece in row["geom"]["pieces"] if piece["kind"] == "Polygon"]}
+            by_zoning[default_tags(row["attrs"]).get("ZONING", ""), row["geom"]["srid"]][row["feature_id"]] = areas
+    for (zoning, srid), parcels in by_zoning.items():
+        for rings, owners in LayerModel(jts, parcels).union():
+            attrs = [{"k": "ZONING", "v": zoning}, {"k": "PARCELS", "v": str(len(owners))}]
+            converted.append({"feature_id": 0, "layer": "parcels", "attrs": attrs, "geom": polygon(*rings, srid=srid)})
+    model = model_of(sorted(converted, key=lambda row: row["layer"]))
+    expected = [(e["kind"], *bounds(model.positions(n)), tags_text(e["tags"])) for n, e in model.elements.items() if e["tags"]]
+    assert_same_rows(report.drop_columns("element_id"), expected, tolerance=2e-7)
+
+
+@examines(map_graph.cut_map_extracts)
+def test_local_extracts_hold_what_a_search_from_each_tile_finds(report, raw_map):
+    def members(key: tuple) -> set[tuple]:
+        return {member[:2] for member in raw_map[key][2]} & raw_map.keys()
+
+    tiles, expected = defaultdict(set), []
+    for key, (lon, lat, *_) in raw_map.items():
+        if key[0] == "node" and None not in (lon, lat):
+            tiles[tuple(units // 100_000 for units in rounded((lon, lat), 7))].add(key)
+    for tile, selected in tiles.items():
+        while more := {key for key in raw_map.keys() - selected if members(key) & selected}:
+            selected |= more
+        areas = [key for key in selected if key[0] == "relation" and raw_map[key][3].get("type") == "multipolygon"]
+        ways = {key for key in selected.union(*map(members, areas)) if key[0] == "way"}
+        for key in selected.union(ways, *map(members, ways)):
+            lon, lat, children, tags = raw_map[key]
+            expected.append((*tile, *key, key in selected, lon, lat, len(children), tags_text(tags)))
+    assert_same_rows(report, expected, tolerance=0)

@@ -6,14 +6,16 @@ from pathlib import PurePosixPath
 
 import pytest
 
+from lotline.functions.tags import ADDRESS_FIELDS
 from lotline.operators.conflation import DATASETS
 from lotline.queries import conversion, files, imports, streams
 from lotline.sources.formats.chunks import Blob
 from lotline.sources.formats.osm_pbf import decode_osm_pbf, split_osm_pbf
 from lotline.sources.tables import ADDRESS_ATTRIBUTES
 from tests.support import file_model
-from tests.support.compare import assert_same_rows, examines, table_rows
-from tests.support.graph_model import GraphModel, tags_text
+from tests.support.compare import assert_same_rows, examines, rows_of, table_rows
+from tests.support.file_builders import well_known_binary
+from tests.support.graph_model import GraphModel, is_usable, tags_text
 from tests.support.import_model import assemble, imported, is_kept, main_tags, rule_set, street_name
 from tests.support.projection_model import degrees_to_mercator, on_map
 from tests.support.shapes import bounds, multipolygon, pieces_of, rings_of
@@ -254,8 +256,10 @@ def test_restarted_import_equals_an_uninterrupted_one(report, table_import):
     assert_same_rows(report, [(name, run, *sizes[name], 0, 0) for name, run in zip(DATASETS, [2, 2, 3, 3, 3])])
 
 
-@examines(imports.import_from_files)
-def test_import_from_files(report, jts, sources, records, extracts, data_dir):
+@pytest.fixture(scope="module")
+def file_import(jts, sources, records, extracts, data_dir):
+    """What importing the whole districts exports, with their map elements, the keys of their areas, and their addresses."""
+
     def complete(path):
         folder = path.rpartition("/")[0]
         layers = [sources.get(f"{folder}/{name}.shp") for name in ("building", "address")]
@@ -263,18 +267,77 @@ def test_import_from_files(report, jts, sources, records, extracts, data_dir):
         return has_map and all(isinstance(read, dict) for read in layers)
 
     elements = {e[:2]: e[2:] for path in reversed(extracts) if complete(path) for e in reversed(extracts[path])}
+    areas = assemble(jts, elements)
     mapped = [
         {
             "building": elements[key][3].get("building"),
             "housenumber": elements[key][3].get("addr:housenumber"),
             "geom": multipolygon(*own),
         }
-        for key, own in assemble(jts, elements).items()
+        for key, own in areas.items()
     ]
     footprints = [g for path, _, _, _, g in records if path.endswith("/building.shp") and complete(path)]
     addresses = [
         typed(a) | {"geom": g} for path, _, _, a, g in records if path.endswith("/address.shp") and complete(path)
     ]
-    assert_same_rows(
-        report.select(IMPORT_COLUMNS), imported(jts, footprints, addresses, mapped, rule_set(data_dir, "import"))
-    )
+    return imported(jts, footprints, addresses, mapped, rule_set(data_dir, "import")), elements, list(areas), addresses
+
+
+@examines(imports.import_from_files)
+def test_import_from_files(report, file_import):
+    assert_same_rows(report.select(IMPORT_COLUMNS), file_import[0])
+
+
+@examines(imports.export_mapped_building_edits)
+def test_edits_of_mapped_buildings(report, file_import, data_dir):
+    (_, elements, areas, addresses), rules = file_import, rule_set(data_dir, "import")
+    met, gains = defaultdict(dict), {}
+    for row in addresses:
+        for place in row["mapped"] if row.get("dataset") == "for_existing" else ():
+            met[areas[place]][str(row["geom"]), *map(row.get, ADDRESS_FIELDS)] = row
+    for key, (row, *others) in ((key, own.values()) for key, own in met.items()):
+        offered = dict(zip(("addr:housenumber", "addr:street", "addr:postcode"), main_tags(row, rules)))
+        offered |= rules["constant"] if offered["addr:street"] else {}
+        if not others and (gained := {name: text for name, text in offered.items() if text and not elements[key][3].get(name)}):
+            gains[key] = gained
+    needed = set(gains)
+    while more := {member[:2] for key in needed for member in elements[key][2]} & elements.keys() - needed:
+        needed |= more
+    expected = [
+        (*key, key in gains, lon, lat, len(members), tags_text(tags | gains.get(key, {})))
+        for key, (lon, lat, members, tags) in elements.items()
+        if key in needed
+    ]
+    assert gains
+    assert_same_rows(report, expected, tolerance=0)
+
+
+@examines(files.mapped_node_tags)
+def test_tags_of_mapped_nodes(report, extracts):
+    uses = defaultdict(list)
+    for kind, number, *_, tags in (element for elements in extracts.values() for element in elements):
+        for key, value in tags.items() if kind == "node" else ():
+            uses[key].append((number, value))
+    assert_same_rows(report, [(key, *[len(set(column)) for column in zip(*own)]) for key, own in uses.items()])
+
+
+@examines(files.delivered_street_postcodes)
+def test_postcodes_of_delivered_streets(report, records):
+    pairs = Counter((own["ST_NAME"], own["ZIP_CODE"]) for path, _, _, own, _ in records if path.endswith("/address.shp"))
+    assert_same_rows(report, [(*pair, count) for pair, count in pairs.items() if pair[0]])
+
+
+@examines(files.exchange_geoparquet)
+def test_exchanged_features_come_back_bit_for_bit(report, data_dir):
+    def described(geom: dict | None, srid: int) -> tuple:
+        if not is_usable(geom):
+            return None, None, None, 0, 0, *[None] * 4
+        points = [point for ring in rings_of(geom) for point in ring]
+        return well_known_binary(geom).hex().upper(), geom["srid"] or srid, geom["kind"], len(geom["pieces"]), len(points), *bounds(points)
+
+    expected = [
+        (name, row.get("gid", row.get("feature_id")), row.get("layer"), *described(row["geom"], 4326 if "layer" in row else 2248))
+        for name in files.EXCHANGED_TABLES
+        for row in table_rows(data_dir, name)
+    ]
+    assert set(rows_of(report)) == set(expected) and report.num_rows == len(expected)

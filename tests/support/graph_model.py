@@ -1,6 +1,7 @@
 """The conversion rules applied to one feature after another, in memory."""
 
 import math
+from collections import defaultdict
 
 from lotline.functions.geometry import KNOWN_KINDS
 from tests.support.projection_model import in_degrees
@@ -39,14 +40,15 @@ def element_trees(geom: dict) -> list[tuple]:
 
 
 class GraphModel:
-    """``elements`` by id and the ``last_id``, for ``(key, geom, tags)`` features in order."""
+    """``elements`` by id, the ``last_id`` and the ``top_level`` ids by key, for ``(key, geom, tags)`` features in order."""
 
     def __init__(self, features, start_id: int = 0):
-        self.elements, self.last_id = {}, start_id
+        self.elements, self.last_id, self.top_level = {}, start_id, defaultdict(list)
         self._by_cell, self._by_position = {}, {}
         for key, geom, tags in features:
             for tree in element_trees(in_degrees(geom)) if is_usable(geom) else ():
-                self.elements[self._add(tree, key)]["tags"] = tags | tree[2]
+                self.top_level[key].append(self._add(tree, key))
+                self.elements[self.top_level[key][-1]]["tags"] = tags | tree[2]
 
     def rows(self) -> list[tuple]:
         """Id, kind, longitude, latitude, number of members and tags of each element."""
@@ -64,6 +66,11 @@ class GraphModel:
 
         return [(e["kind"], len(e["members"]), *corner(e), e["tags"]) for e in self.elements.values() if e["tags"]]
 
+    def positions(self, number: int) -> list[tuple]:
+        """Those of an element's nodes, at any depth."""
+        element = self.elements[number]
+        return [element["position"]] if "position" in element else [p for _, ref, _ in element["members"] for p in self.positions(ref)]
+
     def counts(self) -> tuple:
         kinds = [element["kind"] for element in self.elements.values()]
         return tuple(map(kinds.count, ("node", "way", "relation")))

@@ -71,7 +71,10 @@ def assemble(jts, elements: dict) -> dict[tuple, list]:
 
 
 def imported(jts, footprints: list, addresses: list[dict], mapped: list[dict], rules) -> list[tuple]:
-    """Dataset, kind, building, house number, street, postcode, west and south of what an import exports."""
+    """Dataset, kind, building, house number, street, postcode, west and south of what an import exports.
+
+    Each kept address with a point is also given its ``dataset``, and the places of the ``mapped`` buildings that it meets.
+    """
     raw = LayerModel(jts, dict(enumerate(footprints)))
     lines = {tuple(chain): douglas_peucker(chain, 0.001) for chain in chains(raw.edges)}
     rivals = Counter(frozenset(line) for line in lines.values())
@@ -101,6 +104,7 @@ def imported(jts, footprints: list, addresses: list[dict], mapped: list[dict], r
             dataset = None
         else:
             dataset = "for_existing" if met or buildings else "empty_lot"
+        row.update(dataset=dataset, mapped=buildings)
         results[dataset, *rings_of(row["geom"])[0]] = (
             dataset, "node", None, *main_tags(row, rules), *_corner(row["geom"])
         )

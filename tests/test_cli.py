@@ -5,10 +5,14 @@ import json
 import pytest
 
 from lotline.cli import main
+from lotline.functions.geometry import area
+from lotline.sinks.geoparquet import dataset_pattern
 from lotline.sinks.store import Store
+from lotline.sources.geoparquet import read_geoparquet
 from tests.support import file_builders as build
 from tests.support.compare import assert_same_rows
 from tests.support.file_model import read_xml
+from tests.support.shapes import frame, knotted_polygon
 from tests.support.town import at, lot
 
 PLACE = {"addr:city": "Elmwick", "addr:state": "EW", "addr:country": "US"}
@@ -90,3 +94,25 @@ def test_an_import_of_three_named_files_needs_all_of_them_and_the_place(spark, t
     assert [path.parts[-2:] for path in tmp_path.glob("tiles/osm/*/*/*.osm")] == [
         ("1400000_570000", "new_buildings.osm")
     ]
+
+
+def test_layers_are_united_then_queried_by_a_script_and_exchanged_as_geoparquet(spark, tmp_path, capsys):
+    files = build.shapefile("a", build.POLYGON, [[lot(0, 0, 40, 30)]]) | build.shapefile("b", build.POINT, [[[(1, 2)]]])
+    main(["unite", build.write_folder(tmp_path / "in", files | {"b.prj": b"LOCAL_CS[]"}), str(tmp_path / "united")])
+    united = Store(spark, str(tmp_path / "united"))
+    assert_same_rows(united.read("left_out").select("file_path", "status"), [("b.shp", "unsupported")])
+
+    (tmp_path / "script.sql").write_text("CREATE TABLE lots AS SELECT layer, reproject(geom, 2248) AS geom FROM united;")
+    main(["sql", str(tmp_path / "script.sql"), str(tmp_path / "made"), "--table", f"united={united.folders('features')[0]}"])
+    main(["geoparquet", capsys.readouterr().out.split()[-1], str(tmp_path / "exchanged")])
+    loaded = read_geoparquet(spark, dataset_pattern(Store(spark, str(tmp_path / "exchanged"))))
+    assert_same_rows(loaded.select("row.layer", "geom.srid", area(loaded.geom)), [("a", 2248, 1200.0)], tolerance=1e-4)
+
+
+def test_a_knotted_outline_passes_through_an_import(spark, tmp_path):
+    for name, rows in (("buildings", [(1, knotted_polygon())]), ("raw_addresses", []), ("mapped_polygons", [])):
+        frame(spark, name, rows).write.parquet(str(tmp_path / "in" / f"{name}.parquet"))
+    main(["import", str(tmp_path / "in"), str(tmp_path / "out"), "--tables", *PLACE_OPTIONS])
+    buildings = Store(spark, str(tmp_path / "out")).read("new_buildings")
+    areas = [row[0] for row in buildings.select(area(buildings.geom)).collect()]
+    assert sum(areas) == pytest.approx(4280 / 11) and exported_tags(tmp_path / "out") == [{"building": "yes"}] * len(areas)
