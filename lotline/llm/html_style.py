@@ -1,140 +1,144 @@
 """The part of the CSS cascade that decides what text is seen: ``display``, ``visibility`` and ``white-space``.
 
-A page is styled as on a wide screen that nobody touches. Selectors may use tags, classes, ids,
-attributes, ``:first-child``, ``:last-child`` and ``:not``, and may name parents and ancestors. Rules with
-other selectors are skipped.
+A page is styled as on a screen that nobody touches. Where a selector asks something that cannot be judged,
+its rule applies if it shows elements and not if it hides them, so doubt never costs text.
 """
 
 import re
 from collections.abc import Iterator
-from typing import NamedTuple
 
+from lotline.llm.html_media import Viewport, is_supported
+from lotline.llm.html_selectors import CHILD, DESCENDANT, LATER, NEXT, START, Selectors, Siblings, Subject
 from lotline.llm.html_tree import Element
 
-_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*:\s*([\w-]+)[^;!]*+(!\s*important)?")
+# The values of each property, by what they mean for text. Browsers ignore any other value.
+_MEANINGS = {
+    "display": {
+        "none": "none, table-column, table-column-group",
+        "contents": "contents",
+        "inline": "inline, inline flow, initial, unset, ruby, ruby-text",
+        "inline-block": "inline-block, inline-flex, inline-grid, inline flex, inline grid, inline flow-root",
+        "block": "block, block flow, flow-root, block flow-root, table-caption",
+        "container": "flex, grid, block flex, block grid, -webkit-box, -webkit-flex",
+        "list-item": "list-item",
+        "table": "table, inline-table",
+        "rows": "table-row-group, table-header-group, table-footer-group",
+        "row": "table-row",
+        "cell": "table-cell",
+        "inherit": "inherit",
+        None: "revert, revert-layer",
+    },
+    "visibility": {"visible": "visible, initial", "hidden": "hidden, collapse", None: "inherit, unset, revert"},
+    "white-space": {
+        "pre": "pre, pre-wrap, pre-line, break-spaces",
+        "normal": "normal, nowrap, initial",
+        None: "inherit, unset, revert",
+    },
+}
+_VALUES = {
+    (name, value): meaning
+    for name, meanings in _MEANINGS.items()
+    for meaning, values in meanings.items()
+    for value in values.split(", ")
+}
+
+_STRING = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'"""
+_COMMENT = re.compile(rf"({_STRING})|/\*.*?(?:\*/|\Z)|<!--|-->", re.DOTALL)
+_UP_TO_BRACE = re.compile(rf"""((?:[^{{}}"']++|{_STRING}|["'])*+)([{{}}]|\Z)""")
+_DECLARATION = re.compile(rf"(?:^|;)\s*+({'|'.join(_MEANINGS)})\s*+:([^;!]*+)(!\s*+important)?")
+_AT_RULE = re.compile(r"@([\w-]*+)(.*)", re.DOTALL)
 _MAY_BE_STYLED = re.compile(r"style|hidden|open", re.IGNORECASE)
 
-_MEDIUM = r"(?:(?:only\s+)?(?:all|screen)|\(\s*min-width\s*:[^()]*\))"
-_WIDE_SCREEN = re.compile(rf"(?:{_MEDIUM}(?:\s+and\s*{_MEDIUM})*)?", re.IGNORECASE)
+# For each property, the rank of its strongest declaration so far and that declaration's meaning.
+_Cascade = dict[str, tuple[tuple, str | None]]
 
-# A trait is one thing that a selector can ask of an element, such as "p", ".menu" or "[role=note]".
-_TRAIT = r"""[.#]?[\w-]++|\[[\w-]++(?:=["']?[\w-]*+["']?)?\]|:(?:first|last)-child"""
-_CONDITION = re.compile(rf"(:not\()?({_TRAIT})")
-_COMPOUND = rf"(?:\*|{_TRAIT}|:not\((?:{_TRAIT})\))++"
-_SELECTOR = re.compile(rf"{_COMPOUND}(?:\s*+>?\s*+{_COMPOUND})*+")
-_STEP = re.compile(rf"({_COMPOUND})\s*(>?)")
-_LISTED = re.compile(r"(?:[^,(]++|\([^)]*+\)?)++")
-_ANY = "*"
 
-
-class _Step(NamedTuple):
-    """The traits that one element must have and lack. Unless it ``is_adjacent``, it may be any ancestor."""
-
-    wanted: frozenset[str]
-    unwanted: frozenset[str]
-    is_adjacent: bool
-
-
-class _Rule(NamedTuple):
-    """A selector's steps from the styled element outwards, its specificity and position, and what it declares."""
-
-    rank: tuple[int, ...]
-    steps: list[_Step]
-    normal: dict[str, str]
-    important: dict[str, str]
-
-    def selects(self, path: list[set[str]]) -> bool:
-        """Whether it fits the last of some nested elements. All ways to fit advance together, so none is retried."""
-        depths = [len(path)]
-        for wanted, unwanted, is_adjacent in self.steps:
-            reach = [depth - 1 for depth in depths if depth] if is_adjacent else range(depths[-1])
-            if not (depths := [depth for depth in reach if wanted <= path[depth] and unwanted.isdisjoint(path[depth])]):
-                return False
-        return True
-
-
-def apply_styles(root: Element, sheets: list[Element]) -> None:
+def apply_styles(root: Element, sheets: list[Element], viewport: Viewport = Viewport()) -> None:
     """Set the ``style`` of every element that is not inside a hidden one.
 
-    From weak to strong: the ``hidden`` attribute, rules by specificity and then by position, the ``style``
-    attribute, and the important declarations of the last two.
+    From weak to strong: the ``hidden`` attribute, rules in layers, other rules by specificity and then by position,
+    the ``style`` attribute, and important declarations.
     """
-    by_trait: dict[str, list[_Rule]] = {}
-    for rule in _rules(sheets):
-        by_trait.setdefault(min(rule.steps[0].wanted, default=_ANY), []).append(rule)
-
-    def visit(siblings: list[Element], ancestors: list[set[str]]) -> None:
-        for node in siblings:
-            attributes = node.attributes() if node.source and (by_trait or _MAY_BE_STYLED.search(node.source)) else {}
-            path, layers = ancestors, []
-            if by_trait:
-                path = [*ancestors, _traits(node, attributes, siblings)]
-                fitting = [rule for trait in path[-1] for rule in by_trait.get(trait, ()) if rule.selects(path)]
-                layers = [(rule.normal, rule.important) for rule in sorted(fitting, key=lambda rule: rule.rank)]
-            if "style" in attributes:
-                layers.append(_declarations(attributes["style"]))
+    selectors, rules = _compile(sheets, viewport)
+    above = {START}
+
+    def level(elements: list[Element], states: set[int]) -> tuple:
+        opened = states - above
+        above.update(opened)
+        return (
+            Siblings(elements), enumerate(elements), {DESCENDANT: above, CHILD: states, NEXT: (), LATER: set()}, opened
+        )
+
+    stack = [level([root], set())]
+    while stack:
+        siblings, waiting, reached, opened = stack[-1]
+        for index, node in waiting:
+            attributes = node.attributes() if node.source and (rules or _MAY_BE_STYLED.search(node.source)) else {}
+            states, cascade = set(), {}
             if "hidden" in attributes or node.tag == "dialog" and "open" not in attributes:
-                node.style["display"] = "none"
-            for declared in (layer[strength] for strength in (0, 1) for layer in layers):
-                node.style |= declared
+                cascade["display"] = (), "none"
+            if rules:
+                states = reached[NEXT] = selectors.advance(Subject(siblings, index, attributes), reached)
+                reached[LATER] |= states
+                for name, ranked in (item for state in states for item in rules.get(state, {}).items()):
+                    _offer(cascade, name, *ranked)
+            if "style" in attributes:
+                for place, (name, meaning, is_important) in enumerate(_declarations(attributes["style"])):
+                    _offer(cascade, name, (is_important, True, place), meaning)
+            if cascade:
+                node.style = {name: meaning for name, (_, meaning) in cascade.items() if meaning}
             # A document that hides as a whole is waiting for a script to show it.
-            if node.style.get("display") != "none" or node.tag in ("html", "body"):
-                visit([child for child in node.children if not isinstance(child, str)], path)
-
-    visit([root], [])
-
-
-def _traits(node: Element, attributes: dict[str, str], siblings: list[Element]) -> set[str]:
-    traits = {_ANY, node.tag, f"#{attributes.get('id', '')}"}
-    traits.update(f".{name}" for name in attributes.get("class", "").split())
-    traits.update(trait for name, value in attributes.items() for trait in (f"[{name}]", f"[{name}={value}]"))
-    traits.update(trait for trait, place in ((":first-child", 0), (":last-child", -1)) if siblings[place] is node)
-    return traits
-
-
-def _rules(sheets: list[Element]) -> Iterator[_Rule]:
-    for position, (selectors, normal, important) in enumerate(_blocks(sheets)):
-        for selector in filter(_SELECTOR.fullmatch, map(str.strip, _LISTED.findall(selectors))):
-            steps = [_step(compound, bool(child)) for compound, child in reversed(_STEP.findall(f"{selector}>"))]
-            marks = [trait[0] for step in steps for trait in (*step.wanted, *step.unwanted)]
-            specificity = marks.count("#"), sum(map(marks.count, ".[:")), len(marks)
-            yield _Rule((*specificity, position), steps, normal, important)
-
-
-def _blocks(sheets: list[Element]) -> Iterator[tuple[str, dict[str, str], dict[str, str]]]:
-    """The selectors and declarations of the blocks that hold on a wide screen and say something about layout."""
+            is_shown = node.style.get("display") != "none" or node.tag in ("html", "body")
+            if is_shown and (children := [child for child in node.children if not isinstance(child, str)]):
+                stack.append(level(children, states))
+                break
+        else:
+            above -= opened
+            stack.pop()
+
+
+def _offer(cascade: _Cascade, name: str, rank: tuple, meaning: str | None) -> None:
+    if name not in cascade or cascade[name][0] <= rank:
+        cascade[name] = rank, meaning
+
+
+def _compile(sheets: list[Element], viewport: Viewport) -> tuple[Selectors, dict[int, _Cascade]]:
+    """The automaton of the sheets' selectors, and what is declared for the elements that reach each state."""
+    selectors, rules = Selectors(), {}
+    for position, (head, body, is_layered) in enumerate(_blocks(sheets, viewport)):
+        if declared := _declarations(body):
+            hides = any(meaning in ("none", "hidden") for _, meaning, _ in declared)
+            for state, specificity in selectors.add(head, in_doubt=not hides):
+                for name, meaning, is_important in declared:
+                    rank = is_important, False, is_layered == is_important, specificity, position
+                    _offer(rules.setdefault(state, {}), name, rank, meaning)
+    return selectors, rules
+
+
+def _blocks(sheets: list[Element], viewport: Viewport) -> Iterator[tuple[str, str, bool]]:
+    """The selectors and declarations of each block whose conditions hold, and whether it is in a layer."""
+    conditions = {
+        "media": viewport.matches, "container": viewport.matches, "supports": is_supported, "layer": lambda _: True
+    }
     for sheet in sheets:
-        parts = re.split(r"([{}])", _COMMENT.sub("", sheet.children[0]))
-        heads, holding = [], [_holds(f"@media {sheet.attributes().get('media', '')}")]
-        for text, brace in zip(parts[::2], parts[1::2]):
+        around = [("", viewport.matches(sheet.attributes().get("media", "")), False)]
+        for text, brace in _UP_TO_BRACE.findall(_COMMENT.sub(r"\1", sheet.children[0])):
+            head, holds, is_layered = around[-1]
             if brace == "{":
-                heads.append(text.rpartition(";")[2].strip())
-                holding.append(holding[-1] and _holds(heads[-1]))
-            elif heads:
-                selectors, _ = heads.pop(), holding.pop()
-                if holding[-1] and any(declared := _declarations(text)):
-                    yield selectors, *declared
-
-
-def _holds(head: str) -> bool:
-    """Whether the rules inside a block with this head apply."""
-    if head.startswith("@media"):
-        return any(_WIDE_SCREEN.fullmatch(query.strip()) for query in head.removeprefix("@media").split(","))
-    return head.startswith("@layer")
-
-
-def _step(compound: str, is_adjacent: bool) -> _Step:
-    wanted, unwanted = set(), set()
-    for is_negated, trait in _CONDITION.findall(compound):
-        name, equals, value = re.sub("[\"']", "", trait).partition("=")
-        (unwanted if is_negated else wanted).add(trait if trait[0] in ".#" else name.lower() + equals + value)
-    return _Step(frozenset(wanted), frozenset(unwanted), is_adjacent)
-
-
-def _declarations(text: str) -> tuple[dict[str, str], dict[str, str]]:
-    """The normal and the important ones."""
-    normal, important = {}, {}
-    for name, value, is_important in _DECLARATION.findall(text.lower()):
-        (important if is_important else normal)[name] = value
-    return normal, important
+                head = text.rpartition(";")[2].strip()
+                kind, condition = rule.groups() if (rule := _AT_RULE.match(head.lower())) else ("", "")
+                holds = holds and kind in conditions and conditions[kind](condition)
+                around.append((head, holds, is_layered or kind == "layer"))
+            elif len(around) > 1:
+                around.pop()
+                if around[-1][1]:
+                    yield head, text, is_layered
+
+
+def _declarations(text: str) -> list[tuple[str, str | None, bool]]:
+    """The name, meaning and importance of each property's last valid normal declaration and last important one."""
+    found = [(name, " ".join(value.split()), bool(mark)) for name, value, mark in _DECLARATION.findall(text.lower())]
+    last = {
+        (name, is_important): _VALUES[name, value] for name, value, is_important in found if (name, value) in _VALUES
+    }
+    return [(name, meaning, is_important) for (name, is_important), meaning in last.items()]

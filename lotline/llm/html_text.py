@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import accumulate
 from string import ascii_lowercase
 
@@ -10,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from lotline.llm.arrays import stream_rows
 from lotline.llm.frames import as_id, as_text
+from lotline.llm.html_media import Viewport
 from lotline.llm.html_style import apply_styles
-from lotline.llm.html_tree import BLOCKS, CELLS, HEADINGS, TABLE_PARTS, Element, parse
+from lotline.llm.html_tree import BLOCKS, CELLS, HEADINGS, ROW_GROUPS, TABLE_PARTS, Element, parse
 
 # How browsers show elements unless a page says otherwise.
 UNSEEN = frozenset(
@@ -24,12 +26,17 @@ LISTS = frozenset(("menu", "ol", "ul"))
 INDENTED = frozenset(("blockquote", "dd"))
 
 CELL_GAP = "  "
-# Wider cells and rows are written whole, but others are not padded to match them.
-MAX_ALIGNED_CELL = 60
-MAX_ALIGNED_ROW = 400
 
 _LINES = BLOCKS | TABLE_PARTS | {"option", "textarea"}
-_MAX_COLUMN_SPAN = 100
+_DISPLAYS = {
+    **dict.fromkeys(_LINES, "block"),
+    **dict.fromkeys(ROW_GROUPS | {"colgroup"}, "rows"),
+    **dict.fromkeys(CELLS, "cell"),
+    "li": "list-item",
+    "table": "table",
+    "tr": "row",
+}
+_IN_TABLES = ("rows", "row", "cell")
 _SPACES = re.compile(r"[\t\n\f][ \t\n\f]*| [ \t\n\f]+")
 
 # The Roman numerals of each decimal place, thousands first.
@@ -40,8 +47,27 @@ _ROMAN_PLACES = [
     " i ii iii iv v vi vii viii ix".split(" "),
 ]
 
+# Laying out an element is a generator, which yields the layouts that must be done before it can go on.
+_Work = Iterator["_Work"]
 
-def extract_text(pages: DataFrame) -> DataFrame:
+
+@dataclass(frozen=True)
+class Layout:
+    """The ``viewport`` at which style sheets are judged, and how far alignment goes. No limit ever drops text.
+
+    Cells and rows that are wider than ``aligned_cell`` and ``aligned_row`` characters are written whole, but
+    others are not padded to match them, and indentation stops growing at the width of a row. A cell covers at most
+    ``column_span`` columns. Inside more than ``aligned_nesting`` other tables, each cell starts a line instead.
+    """
+
+    viewport: Viewport = Viewport()
+    aligned_cell: int = 60
+    aligned_row: int = 400
+    column_span: int = 100
+    aligned_nesting: int = 32
+
+
+def extract_text(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """One row per input row: ``page_id`` and the ``text`` that ``render`` gives for its ``html``.
 
     Null and empty pages give an empty text. A null id passes through, and repeated rows are repeated.
@@ -50,123 +76,172 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     def render_all(rows: Iterator[tuple]) -> Iterator[tuple]:
-        return ((page_id, render(html)) for page_id, html in rows)
+        return ((page_id, render(html, layout)) for page_id, html in rows)
 
     return stream_rows(pages.select(as_id("page_id"), as_text("html")), render_all, "page_id long, text string")
 
 
-def render(html: str) -> str:
+def render(html: str, layout: Layout = Layout()) -> str:
     """All visible text of a page, menus and footers included.
 
     Blocks start a line, and paragraphs are set off by an empty one. List items get a bullet or number
     and a hanging indent, and table cells are aligned in columns. Left out are scripts and metadata,
     closed dialogs and details, and what is hidden by attribute, inline style, or the page's own style sheets.
+    Elements may be nested to any depth.
     """
     root, sheets = parse(html)
-    apply_styles(root, sheets)
-    return "\n".join(_Box().filled(root.children[0].children))
+    apply_styles(root, sheets, layout.viewport)
+    page = _Box(layout)
+    stack = [page.add(root.children[0].children)]
+    while stack:
+        if (nested := next(stack[-1], None)) is None:
+            stack.pop()
+        else:
+            stack.append(nested)
+    return "\n".join(page.text_lines())
 
 
 class _Box:
-    """The lines of one block, to which its content is added in order. Holds the inherited state."""
+    """The lines of one block, to which its content is added in order. Holds the inherited state.
+
+    An entry of ``lines`` is a text, or a marker with the lines that hang beside it.
+    """
 
-    def __init__(self, visible: bool = True, verbatim: bool = False, in_list: bool = False):
-        self.visible, self.verbatim, self.in_list = visible, verbatim, in_list
-        self.lines, self.pieces, self.wants_gap = [], [], False
+    def __init__(self, layout: Layout, visible: bool = True, verbatim: bool = False, tables: int = 0):
+        self.layout, self.visible, self.verbatim, self.tables = layout, visible, verbatim, tables
+        self.lines, self.pieces, self.wants_gap, self.in_list = [], [], False, False
         self.number, self.step, self.numerals = None, 1, None
 
-    def filled(self, nodes: list) -> list[str]:
-        self.add(nodes)
+    def inner(self) -> "_Box":
+        return _Box(self.layout, self.visible, self.verbatim, self.tables)
+
+    def finished(self) -> list:
         self.end_line()
         while self.lines and not self.lines[-1]:
             self.lines.pop()
         return self.lines
 
-    def inner(self, in_list: bool = False) -> "_Box":
-        return _Box(self.visible, self.verbatim, in_list)
-
-    def add(self, nodes: list) -> None:
+    def text_lines(self) -> list[str]:
+        """The finished lines with their markers and indentation."""
+        texts, stack, prefix = [], [(iter(self.finished()), 0)], ""
+        while stack:
+            entries, indent = stack[-1]
+            prefix = prefix or " " * indent
+            for entry in entries:
+                if not isinstance(entry, str):
+                    prefix += entry[0]
+                    stack.append((iter(entry[1]), min(indent + len(entry[0]), self.layout.aligned_row)))
+                    break
+                texts.append(entry and prefix + entry)
+                prefix = " " * indent
+            else:
+                prefix = ""
+                stack.pop()
+        return texts
+
+    def add(self, nodes: list, parent_display: str = "block") -> _Work:
+        """Lay out some siblings. Table parts that follow each other make a table, even without one around them."""
+        parts = []
         for node in nodes:
-            if isinstance(node, str):
-                self.write(node)
-            elif node.tag not in UNSEEN and (display := node.style.get("display")) != "none":
-                inherited = self.visible, self.verbatim
-                self.inherit(node)
-                self.lay_out(node, display)
-                self.visible, self.verbatim = inherited
-
-    def inherit(self, node: Element) -> None:
-        style = node.style
+            display = None if isinstance(node, str) else _display(node, parent_display)
+            if display in _IN_TABLES and self.tables <= self.layout.aligned_nesting:
+                parts.append(node)
+            elif display != "none" and not (parts and display is None and not node.strip(" \t\n\f")):
+                if parts:
+                    yield self.table(parts)
+                    parts = []
+                if display is None:
+                    self.write(node)
+                else:
+                    yield self.element(node, display)
+        if parts:
+            yield self.table(parts)
+
+    def inherit(self, node: Element) -> tuple[bool, bool]:
+        """Take on an element's inherited properties, and give the earlier ones."""
+        earlier, style = (self.visible, self.verbatim), node.style
         self.verbatim |= node.tag in PREFORMATTED
         if "white-space" in style:
-            self.verbatim = style["white-space"].startswith("pre")
-        if style.get("visibility") in ("visible", "hidden", "collapse"):
+            self.verbatim = style["white-space"] == "pre"
+        if "visibility" in style:
             self.visible = style["visibility"] == "visible"
+        return earlier
 
-    def lay_out(self, node: Element, display: str | None) -> None:
-        tag = node.tag
+    def element(self, node: Element, display: str) -> _Work:
+        tag, earlier, children = node.tag, self.inherit(node), node.children
+        if tag == "details" and "open" not in node.attributes():
+            children = _children(node, "summary")[:1]
         if tag == "br":
             self.end_line(even_empty=True)
-        elif not (tag in _LINES if display is None else not display.startswith("inline")):
+        elif display in ("inline", "inline-block", "contents"):
             # Blocks that a style puts side by side stand apart by their margins, so their words must not fuse.
-            margin = [" "] if tag in _LINES else []
-            self.add([*margin, *node.children, *margin])
+            yield self.add([" ", *children, " "] if tag in _LINES and display != "contents" else children, display)
         else:
             is_set_off = tag in PARAGRAPHS and not (tag in LISTS and self.in_list)
             self.end_block(is_set_off)
-            self.fill_block(node)
+            if display == "list-item":
+                yield self.hanging(self.next_marker(node), children, in_list=True)
+            elif tag in LISTS:
+                yield self.whole_list(node, display)
+            elif tag == display == "table" and self.tables <= self.layout.aligned_nesting:
+                yield self.table(children)
+            elif tag in INDENTED:
+                yield self.hanging("  ", children)
+            else:
+                yield self.add(children, display)
             self.end_block(is_set_off)
+        self.visible, self.verbatim = earlier
 
-    def fill_block(self, node: Element) -> None:
-        tag = node.tag
-        if tag == "li":
-            self.list_item(node)
-        elif tag in LISTS:
-            self.whole_list(node)
-        elif tag == "table":
-            rows = list(self.rows(node))
-            self.end_line()
-            self.put(_aligned(rows))
-        elif tag in INDENTED:
-            self.put([line and f"  {line}" for line in self.inner().filled(node.children)])
-        elif tag == "details" and "open" not in node.attributes():
-            self.add(_children(node, "summary")[:1])
-        else:
-            self.add(node.children)
-
-    def whole_list(self, node: Element) -> None:
+    def whole_list(self, node: Element, display: str) -> _Work:
         outer, self.number = (self.number, self.step, self.numerals), None
         if node.tag == "ol":
             attributes = node.attributes()
             self.step, self.numerals = -1 if "reversed" in attributes else 1, attributes.get("type")
             self.number = _integer(node, "start", 1 if self.step > 0 else len(_children(node, "li")))
-        self.add(node.children)
+        yield self.add(node.children, display)
         self.number, self.step, self.numerals = outer
 
-    def list_item(self, node: Element) -> None:
-        marker = "- "
-        if self.number is not None:
-            number = _integer(node, "value", self.number)
-            marker, self.number = f"{_numeral(number, self.numerals)}. ", number + self.step
-        if lines := self.inner(in_list=True).filled(node.children):
-            self.put([marker + lines[0], *(line and " " * len(marker) + line for line in lines[1:])])
-
-    def rows(self, parent: Element, row: list | None = None) -> Iterator[list]:
-        """The rows below a table, as lists of cells and their lines. What lies in no cell is written before it."""
-        for node in parent.children:
-            if isinstance(node, str) or node.tag == "caption" or node.tag not in TABLE_PARTS and node.tag != "form":
-                self.add([node])
-            elif node.style.get("display") != "none":
-                inherited = self.visible, self.verbatim
-                self.inherit(node)
-                cells = [] if row is None or node.tag == "tr" else row
-                if node.tag in CELLS:
-                    cells.append((node, self.inner().filled(node.children)))
+    def next_marker(self, item: Element) -> str:
+        if self.number is None:
+            return "- "
+        number = _integer(item, "value", self.number)
+        self.number = number + self.step
+        return f"{_numeral(number, self.numerals)}. "
+
+    def hanging(self, marker: str, nodes: list, in_list: bool = False) -> _Work:
+        box = self.inner()
+        box.in_list = in_list
+        yield box.add(nodes)
+        if box.finished():
+            self.put([(marker, box.lines)])
+
+    def table(self, parts: list) -> _Work:
+        rows = [[]]
+        yield self.gather_rows(parts, rows)
+        self.end_line()
+        self.put(_aligned(list(filter(None, rows)), self.layout))
+
+    def gather_rows(self, nodes: list, rows: list[list]) -> _Work:
+        """Add each cell with its lines to the last of the ``rows``. What lies in no cell is written first."""
+        for node in nodes:
+            if isinstance(node, str):
+                self.write(node)
+            elif (
+                display := _display(node, "block")
+            ) in (*_IN_TABLES, "contents") or node.tag == "form" and display != "none":
+                earlier = self.inherit(node)
+                if display == "cell":
+                    box = self.inner()
+                    box.tables += 1
+                    yield box.add(node.children)
+                    rows[-1].append((node, box.text_lines()))
                 else:
-                    yield from self.rows(node, cells)
-                if cells and cells is not row:
-                    yield cells
-                self.visible, self.verbatim = inherited
+                    rows += [[]] if display in _IN_TABLES else []
+                    yield self.gather_rows(node.children, rows)
+                    rows += [[]] if display in _IN_TABLES else []
+                self.visible, self.verbatim = earlier
+            elif display != "none":
+                yield self.element(node, display)
 
     def write(self, text: str) -> None:
         if not self.visible:
@@ -204,18 +279,26 @@ class _Box:
             self.wants_gap = False
 
 
-def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
+def _display(node: Element, parent_display: str) -> str:
+    """How an element is laid out. The items of a flex or grid container are blocks."""
+    display = "none" if node.tag in UNSEEN else node.style.get("display") or _DISPLAYS.get(node.tag, "inline")
+    if display == "inherit":
+        return parent_display
+    return "block" if parent_display == "container" and display in ("inline", "inline-block", *_IN_TABLES) else display
+
+
+def _aligned(rows: list[list[tuple[Element, list[str]]]], layout: Layout) -> list[str]:
     """The lines of a table. Cells skip the columns that a cell above still spans."""
     placed, busy_until, widths = [], {}, {}
     for number, row in enumerate(rows):
         column, lines = 0, []
         for cell, content in row:
-            while column < MAX_ALIGNED_ROW and busy_until.get(column, 0) > number:
+            while column < layout.aligned_row and busy_until.get(column, 0) > number:
                 column += 1
-            span = min(max(_integer(cell, "colspan", 1), 1), _MAX_COLUMN_SPAN)
+            span = min(max(_integer(cell, "colspan", 1), 1), layout.column_span)
             busy_until |= dict.fromkeys(range(column, column + span), number + _integer(cell, "rowspan", 1))
             if content:
-                width = min(max(map(_width, content)), MAX_ALIGNED_CELL) + len(CELL_GAP)
+                width = min(max(map(_width, content)), layout.aligned_cell) + len(CELL_GAP)
                 widths[span, column] = max(widths.get((span, column), 0), width)
             lines += [[] for _ in range(len(content) - len(lines))]
             for line, text in zip(lines, content):
@@ -226,7 +309,7 @@ def _aligned(rows: list[list[tuple[Element, list[str]]]]) -> list[str]:
     columns = [0] * max((span + column for span, column in widths), default=0)
     for (span, column), width in sorted(widths.items()):
         columns[column + span - 1] += max(width - sum(columns[column : column + span]), 0)
-    starts = [min(start, MAX_ALIGNED_ROW) for start in accumulate(columns, initial=0)]
+    starts = [min(start, layout.aligned_row) for start in accumulate(columns, initial=0)]
     return [_padded(line, starts) for line in placed]
 
 

@@ -1,7 +1,7 @@
 """A forgiving HTML tree builder: it supplies the tags that authors may leave out, and never fails."""
 
 import re
-from collections.abc import Container
+from collections.abc import Collection
 from html import unescape
 from itertools import pairwise
 
@@ -17,10 +17,11 @@ CELLS = frozenset(("td", "th"))
 ROW_GROUPS = frozenset(("thead", "tbody", "tfoot"))
 TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption", "colgroup"}
 
-# Deeper elements become siblings, as in browsers. No text is lost by that.
-MAX_DEPTH = 160
+# As in the standard, a formatting element stays open if more blocks than this are open in it at its end tag.
+_ADOPTED_BLOCKS = 8
 
 _DOCUMENT_TAGS = frozenset(("html", "head", "body"))
+_HEAD_CONTENT = frozenset("base link meta noscript script style template title".split())
 _FORMATTING = frozenset("a b big code em font i nobr s small span strike strong tt u".split())
 _FOREIGN = frozenset(("svg", "math"))
 _TABLE_SCOPE = frozenset(("table", "template"))
@@ -71,28 +72,29 @@ def parse(html: str) -> tuple[Element, list[Element]]:
     """The root of a page, whose only child is the body, and its style sheets."""
     document = {tag: Element(tag) for tag in _DOCUMENT_TAGS}
     document["html"].children.append(document["body"])
-    stack, sheets, at = [document["body"]], [], 0
+    stack, sheets, at = _OpenElements(document["body"]), [], 0
     html = html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
     while match := _MARKUP.search(html, at):
         if match.start() > at:
-            stack[-1].children.append(_decoded(html[at : match.start()]))
+            stack.top.children.append(_decoded(html[at : match.start()]))
         at = match.end()
         is_end, tag, source = match.groups()
         if not tag:
             continue
         if (tag := tag.lower()) in document:
             document[tag].source = document[tag].source or source
+            stack.in_head &= tag != "body"
             continue
         if is_end:
-            _end(stack, tag)
+            stack.end(tag)
             continue
-        element = _start(stack, tag, source)
-        if tag in RAW_TEXT and stack[-1] is element:
+        element = stack.start(tag, source)
+        if tag in RAW_TEXT and stack.top is element:
             content = html[at : (at := _RAW_TEXT_END[tag].search(html, at).start())]
             element.children.append(_decoded(content) if tag == "textarea" else content)
-            if tag == "style" and not any(parent.tag == "template" for parent in stack):
+            if tag == "style" and not stack.innermost(("template",)):
                 sheets.append(element)
-    stack[-1].children.append(_decoded(html[at:]))
+    stack.top.children.append(_decoded(html[at:]))
     return document["html"], sheets
 
 
@@ -100,56 +102,88 @@ def _decoded(text: str) -> str:
     return unescape(_HUGE_REFERENCE.sub("�", text)) if "&" in text else text
 
 
-def _start(stack: list[Element], tag: str, source: str) -> Element:
-    if tag in BLOCKS:
-        _close(stack, ("p",), _SCOPE)
-    if tag in _IMPLIED_ENDS:
-        while _close(stack, *_IMPLIED_ENDS[tag]):
-            pass
-        if tag in CELLS and (stack[-1].tag == "table" or stack[-1].tag in ROW_GROUPS):
-            _start(stack, "tr", "")
-    element = Element(tag, source)
-    if len(stack) > MAX_DEPTH:
-        stack.pop()
-    stack[-1].children.append(element)
-    closes_itself = source.endswith("/") and any(one.tag in _FOREIGN for one in (element, *stack))
-    if tag not in VOID and not closes_itself:
-        stack.append(element)
-    return element
-
-
-def _end(stack: list[Element], tag: str) -> None:
-    if stack[-1].tag == tag:
-        stack.pop()
-    elif tag in TABLE_PARTS or tag == "table":
-        _close(stack, (tag,), _TABLE_SCOPE)
-    elif tag == "template":
-        _close(stack, (tag,), ())
-    else:
-        was_open = _close(stack, HEADINGS if tag in HEADINGS else (tag,), _LIST_SCOPE if tag == "li" else _SCOPE)
-        if not was_open and tag in ("p", "br"):
-            stack[-1].children.append(Element(tag))
-
-
-def _close(stack: list[Element], tags: Container[str], scope: Container[str]) -> bool:
-    """End the innermost open element with one of the ``tags``, and all within it, unless ``scope`` shields it."""
-    for depth in range(len(stack) - 1, 0, -1):
-        tag = stack[depth].tag
-        if tag in tags:
-            ended, stack[depth:] = stack[depth:], []
-            if tag in _FORMATTING:
-                _reopen_blocks(stack, ended)
-            return True
-        if tag in scope:
-            break
-    return False
-
-
-def _reopen_blocks(stack: list[Element], ended: list[Element]) -> None:
-    """Let blocks outlive a formatting element that ends in them: ``<b><p>x</b>y`` becomes ``<p><b>x</b>y``."""
-    formatting = ended[0]
-    for siblings, block in [(parent.children, child) for parent, child in pairwise(ended) if child.tag in BLOCKS]:
-        stack[-1].children.append(siblings.pop())
-        stack.append(block)
-        copy = Element(formatting.tag, formatting.source)
-        copy.children, block.children = block.children, [copy]
+class _OpenElements:
+    """The stack of open elements. It knows the depths of each tag, so no search has to walk it."""
+
+    def __init__(self, body: Element):
+        self.top, self._stack, self._block_depths = body, [body], []
+        self._depths: dict[str, list[int]] = {}
+        self.in_head = True
+
+    def innermost(self, tags: Collection[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0."""
+        depth = 0
+        for tag in tags:
+            if (depths := self._depths.get(tag)) and depths[-1] > depth:
+                depth = depths[-1]
+        return depth
+
+    def start(self, tag: str, source: str) -> Element:
+        if tag in BLOCKS:
+            self._close(("p",), _SCOPE)
+        if tag in _IMPLIED_ENDS:
+            while self._close(*_IMPLIED_ENDS[tag]):
+                pass
+            if tag in CELLS and (self.top.tag == "table" or self.top.tag in ROW_GROUPS):
+                self.start("tr", "")
+        element = Element(tag, source)
+        # What belongs to the head is left out of the tree, so that it is no sibling of the body's content.
+        if self.in_head and self.top.tag == "body":
+            self.in_head = tag in _HEAD_CONTENT and not "".join(self.top.children).strip(" \t\n\f")
+            self.top.children = [] if self.in_head else [*self.top.children, element]
+        else:
+            self.top.children.append(element)
+        closes_itself = source.endswith("/") and (tag in _FOREIGN or self.innermost(_FOREIGN))
+        if tag not in VOID and not closes_itself:
+            self._push(element)
+        return element
+
+    def end(self, tag: str) -> None:
+        if self.top.tag == tag:
+            self._pop()
+        elif tag in TABLE_PARTS or tag == "table":
+            self._close((tag,), _TABLE_SCOPE)
+        elif tag == "template":
+            self._close((tag,), ())
+        else:
+            was_open = self._close(HEADINGS if tag in HEADINGS else (tag,), _LIST_SCOPE if tag == "li" else _SCOPE)
+            if not was_open and tag in ("p", "br"):
+                self.in_head = False
+                self.top.children.append(Element(tag))
+
+    def _push(self, element: Element) -> None:
+        self._depths.setdefault(element.tag, []).append(len(self._stack))
+        if element.tag in BLOCKS:
+            self._block_depths.append(len(self._stack))
+        self._stack.append(element)
+        self.top = element
+
+    def _pop(self) -> None:
+        self._depths[self.top.tag].pop()
+        if self._stack.pop().tag in BLOCKS:
+            self._block_depths.pop()
+        self.top = self._stack[-1]
+
+    def _close(self, tags: Collection[str], scope: Collection[str]) -> bool:
+        """End the innermost open element with one of the ``tags``, and all within it, unless ``scope`` shields it."""
+        depth = self.innermost(tags)
+        if not depth or depth < len(self._stack) - 1 and depth < self.innermost(scope):
+            return False
+        is_formatting, blocks = self._stack[depth].tag in _FORMATTING, self._block_depths
+        if is_formatting and len(blocks) > _ADOPTED_BLOCKS and blocks[-_ADOPTED_BLOCKS - 1] > depth:
+            return False
+        ended = self._stack[depth:]
+        for _ in ended:
+            self._pop()
+        if is_formatting:
+            self._reopen_blocks(ended)
+        return True
+
+    def _reopen_blocks(self, ended: list[Element]) -> None:
+        """Let blocks outlive a formatting element that ends in them: ``<b><p>x</b>y`` becomes ``<p><b>x</b>y``."""
+        formatting = ended[0]
+        for siblings, block in [(parent.children, child) for parent, child in pairwise(ended) if child.tag in BLOCKS]:
+            self.top.children.append(siblings.pop())
+            self._push(block)
+            copy = Element(formatting.tag, formatting.source)
+            copy.children, block.children = block.children, [copy]

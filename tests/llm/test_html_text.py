@@ -38,8 +38,8 @@ PAGES = {
         "b",
     ),
     "parents and ancestors": (
-        "<style>.plain nav > * b, :is(p, i, u) {display:none}</style><html class=plain>"
-        "<nav><b>a</b><div><i>b<b>c</b></i></div></nav><b>d</b>",
+        "<style>.plain nav > * b, :is(p, s, u) {display:none}</style><html class=plain>"
+        "<nav><b>a</b><div><i>b<b>c</b></i></div></nav><b>d</b><u>e</u>",
         "a\nb\nd",
     ),
     "attributes and positions": (
@@ -86,6 +86,32 @@ PAGES = {
     "stray and nested": (
         "<table><tr><td>a<td><table><td>b<td>c<tr><td>d</table></td>stray</table>", "stray\na  b  c\n   d"
     ),
+    "shown again if supported": (
+        "<style>.m{display:none} @supports (display:grid){.m{display:grid}}</style><p class=m>a", "a"
+    ),
+    "shown again by position": (
+        "<title>t</title><style>.t{display:none} .t:nth-child(1){display:block}</style><p class=t>a<p class=t>b", "a"
+    ),
+    "shown again after a sibling": (
+        "<style>.a{display:none} .a+.a{display:block}</style><p class=a>a<p class=a>b", "b"
+    ),
+    "shown again in doubt": ("<style>p, i:has(b){display:none} p:has(i){display:block}</style><p><i>a</i>", "a"),
+    "too wide a screen": ("<style>@media (min-width:99999px){p{display:none}}</style><p>a", "a"),
+    "escapes, strings and layers": (
+        r"<style>a::after{content:'}/*';display:none} .md\:hide{display:none} @layer x{#i{display:inline}}</style>"
+        "<a>a</a><i id=i class=md:hide>b</i><b style='display:none;display:nonsense'>c</b>",
+        "a",
+    ),
+    "contents": ('wo<span style="display:contents">r</span>d', "word"),
+    "cells without a table": (
+        "<style>span{display:table-cell}</style><div><span>a</span> <span>b</span></div>c", "a  b\nc"
+    ),
+    "a table made by styles": (
+        "<style>p{display:table-row} b{display:table-cell}</style>"
+        "<div style=display:table><p><b>abc</b><b>d</b><p><b>e</b><b>f</b></div>",
+        "abc  d\ne    f",
+    ),
+    "flex items": ("<div style=display:flex><a>a</a><a>b</a></div>", "a\nb"),
     "cut short": ("a<p title='b>c", "a"),
     "stray end tags": ("</div></td>a</b></br>b</html>c", "a\nbc"),
 }
@@ -97,6 +123,13 @@ def test_rendering(name):
     assert render(html) == text
 
 
+@pytest.mark.parametrize("depth", [159, 20_000])
+@pytest.mark.parametrize("name", ["closed widgets", "implied end of a hidden paragraph", "nested lists", "table"])
+def test_depth_changes_nothing(name, depth):
+    html, text = PAGES[name]
+    assert render("<font>" * depth + html) == text
+
+
 def test_tag_soup_loses_no_visible_word():
     rng = random.Random(1)
     tags = "p div b a li ul ol table tr td th tbody caption colgroup dl dd pre h1 h2 br select option form".split()
@@ -107,8 +140,17 @@ def test_tag_soup_loses_no_visible_word():
 
 @pytest.mark.parametrize(
     "unit",
-    ["<div>", "<ul><li>", "<table><td>", "<td colspan=99 rowspan=999>", "<b></i>", f"&#{'9' * 5000};", "< "],
-    ids=range(7),
+    [
+        "<div>",
+        "<ul><li>",
+        "<table><td>",
+        "<td colspan=99 rowspan=999>",
+        "<b></i>",
+        f"&#{'9' * 5000};",
+        "< ",
+        "<blockquote>",
+    ],
+    ids=range(8),
 )
 def test_hostile_pages_are_rendered_whole_in_good_time(unit):
     began = time.process_time()
@@ -125,6 +167,12 @@ def test_hostile_style_sheets_take_little_time(sheet):
     assert time.process_time() - began < 10
 
 
+def test_misnested_formatting_takes_little_time_at_any_depth():
+    began = time.thread_time()
+    assert render("<b><div>x " * 20_000 + "</b>" * 20_000).count("x") == 20_000
+    assert time.thread_time() - began < 10
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None), (2, None, ""), (None, None, "<p>a"), (None, None, "<p>a"), (3, None, "<p>word" * 100_000)]
     texts = extract_text(with_clashing_columns(frame(spark, "page_id long, url string, html string", rows)))
