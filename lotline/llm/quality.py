@@ -33,15 +33,17 @@ _IDENTITY = ("doc_id", "lang", "source", "text")
 class QualityRules:
     """The limits of the filter.
 
-    ``false_alarm_rate`` is the share of a normal population that would be rejected as outliers. A
-    language and source with fewer than ``min_peers`` different documents is too small to say what is
-    normal. Its documents are compared with their whole language or, if that is small too, with all.
+    ``false_alarm_rate`` is the share of a normal population that would be rejected as outliers.
+
+    A few documents cannot say what is normal. So the estimate of each language and source is shrunk towards
+    that of its language, and that towards the one of all documents. An estimate from n different documents
+    has the weight ``n**2 / (n**2 + half_trust**2)``.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     false_alarm_rate: float = 1e-5
-    min_peers: int = 50
+    half_trust: float = 20
 
 
 def text_statistics(rows: DataFrame, *carried: Column) -> DataFrame:
@@ -72,7 +74,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
     A text has ``base_failed`` if it is too short or too repetitive; null and blank texts always have.
     The others get their Mahalanobis ``distance`` from the minimum-covariance-determinant estimate of
-    their peers, and are ``kept`` unless it is too large.
+    their language and source, and are ``kept`` unless it is too large.
 
     Null is a language, a source and an id like any other. Documents with equal statistics count once in an
     estimate, so a pile of copies cannot become the norm. Repeated rows get the same verdict. Long texts are
@@ -85,7 +87,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     point = as_point(*[F.expr(formula) / spread for formula, spread in COORDINATES.items()])
     rows = rows.withColumns({"base_failed": failed, "point": F.when(~failed, point), "own": F.col("scopes")[0]})
 
-    models = _peer_models(rows.where(~F.col("base_failed")), rules.min_peers)
+    models = _peer_models(rows.where(~F.col("base_failed")), rules.half_trust)
     distance = squared_distance(len(COORDINATES))
     is_outlier = distance > chi_square_quantile(1 - rules.false_alarm_rate, len(COORDINATES))
     kept = ~F.col("base_failed") & ~F.coalesce(is_outlier, F.lit(False))
@@ -105,17 +107,20 @@ def _scope(*names: str) -> Column:
     return F.xxhash64(F.lit(len(names)), *[part for name in names for part in (F.isnull(name), F.col(name))])
 
 
-def _peer_models(rows: DataFrame, min_peers: int) -> DataFrame:
-    """For each document's ``own`` scope, the estimate of the narrowest of its ``scopes`` that is large enough."""
+def _peer_models(rows: DataFrame, half_trust: float) -> DataFrame:
+    """For each document's ``own`` scope, the estimates of all its ``scopes`` blended from the broadest inwards."""
     different = materialize(rows.select("own", "scopes", "n_words", "word_chars", "point").distinct())
     members = different.select("own", "point", F.posexplode("scopes").alias("breadth", "group"))
-    parts = members.groupBy("own", "breadth", "group").count()
-    sizes = parts.groupBy("group").agg(F.sum("count").alias("peers"))
-    choices = attach(parts, sizes.hint("merge"), ["group"]).groupBy("own")
-    narrowest = F.min_by("group", F.when(F.col("peers") >= min_peers, F.col("breadth")))
-    chosen = measured(choices.agg(F.coalesce(narrowest, F.max_by("group", "breadth")).alias("group")))
-    models = fit_mcd(attach(members, chosen.select("group"), ["group"], "left_semi"), len(COORDINATES))
-    return attach(models, chosen, ["group"]).drop("group")
+    parts = materialize(members.groupBy("own", "breadth", "group").count())
+    weights = parts.groupBy("group").agg((1 / (1 + F.pow(half_trust / F.sum("count"), 2))).alias("weight"))
+    models = measured(attach(fit_mcd(members, len(COORDINATES)), weights.hint("merge"), ["group"]))
+    levels = F.sort_array(
+        F.collect_list(F.struct("breadth", "weight", "center", "precision")), asc=False
+    ).alias("levels")
+    blend = """aggregate(levels, levels[0].{0}, (wider, level) ->
+        zip_with(wider, level.{0}, (prior, own) -> prior + level.weight * (own - prior))) AS {0}"""
+    nested = attach(parts, models, ["group"]).groupBy("own").agg(levels)
+    return nested.selectExpr("own", blend.format("center"), blend.format("precision"))
 
 
 def _with_repeats(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.llm.quality import judge_quality, text_statistics
+from lotline.llm.quality import COORDINATES, QualityRules, judge_quality, text_statistics
 from lotline.llm.robust import chi_square_cdf, chi_square_quantile, fit_mcd
 from tests.llm.corpus import documents, prose, runs_python, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -27,16 +27,17 @@ def statistics(text: str | None) -> tuple:
 
 
 def reweighted_mcd(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The estimate for two dimensions, by trying every half of the points."""
+    """The estimate, by trying every half of the points."""
+    width = points.shape[1]
 
     def estimate(some: np.ndarray, share: float) -> tuple:
-        widening = share / chi_square_cdf(chi_square_quantile(share, 2), 4)
-        return some.mean(axis=0), np.linalg.inv(widening * np.cov(some.T, bias=True) + np.eye(2))
+        widening = share / chi_square_cdf(chi_square_quantile(share, width), width + 2)
+        return some.mean(axis=0), np.linalg.inv(widening * np.cov(some.T, bias=True) + np.eye(width))
 
     halves = (estimate(np.array(half), 0.5) for half in combinations(points, len(points) // 2 + 1))
     center, precision = max(halves, key=lambda model: np.linalg.det(model[1]))
     distances = np.einsum("ni,ij,nj->n", points - center, precision, points - center)
-    return estimate(points[distances <= chi_square_quantile(0.975, 2)], 0.975)
+    return estimate(points[distances <= chi_square_quantile(0.975, width)], 0.975)
 
 
 def test_statistics_equal_counting_by_hand(spark):
@@ -88,3 +89,26 @@ def test_each_document_is_judged_among_its_peers(spark, checkpointed):
     found = Counter(rows_of(verdicts.selectExpr("doc_id", "kept", "base_failed = isnull(distance)")))
     assert found == {(number or None, kept, True): len(some) for number, (some, kept) in enumerate(cases.values())}
     assert not any(map(runs_python, [verdicts, *checkpointed]))
+
+
+def test_distances_equal_those_from_exhaustive_estimates_of_each_source_and_its_language(spark):
+    def as_point(text: str) -> np.ndarray:
+        words, chars, symbols, non_letters, lines, repeated_lines, repeats = statistics(text)
+        shares = np.sqrt([symbols / words, non_letters / chars, repeated_lines / lines, repeats / words])
+        return np.rint(np.array([np.log(chars / words), *shares]) / list(COORDINATES.values()) * 64) / 64
+
+    # Two of the texts are corrupted for the test.
+    texts = [prose(n, 300) for n in range(9)] + [joint.join(prose(9, 300).split()) for joint in ("### ", " | ")]
+    sources, points = np.array(list("aaaaaabbbab")), np.array(list(map(as_point, texts)))
+    of_language, expected = reweighted_mcd(points), []
+    for source, point in zip(sources, points):
+        peers = points[sources == source]
+        weight = len(peers) ** 2 / (len(peers) ** 2 + 5**2)
+        center, precision = (
+            weight * own + (1 - weight) * prior for own, prior in zip(reweighted_mcd(peers), of_language)
+        )
+        square = (point - center) @ precision @ (point - center)
+        expected.append((square**0.5, bool(square <= chi_square_quantile(1 - 1e-5, 5))))
+    docs = documents(spark, [(n, text, "aa", str(source)) for n, (text, source) in enumerate(zip(texts, sources))])
+    assert_same_rows(judge_quality(docs, QualityRules(half_trust=5)).select("distance", "kept"), expected)
+    assert [kept for _, kept in expected] == [True] * 9 + [False] * 2
