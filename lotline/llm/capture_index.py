@@ -1,7 +1,7 @@
 """A two-level index of web captures.
 
 Index lines are sorted by a URL key with the host reversed, so that a site's pages lie together. They
-are stored in gzip blocks, and a directory holds only the first key and the byte range of each block.
+are stored in gzip blocks, and a directory holds only a short separator and the byte range of each block.
 A search bisects the directory and reads just the blocks that can match. A large index has many
 shards, each with its own blocks and directory.
 """
@@ -12,6 +12,7 @@ from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import groupby, islice
 from operator import itemgetter
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +25,20 @@ from lotline.runtime import tasks_for
 
 LINES_PER_BLOCK = 1000
 LINES_PER_SHARD = 100_000
-# Together these limit the list of shards that a search broadcasts.
+# Together these limit the list of shards that a search broadcasts. They affect which shards it asks, not what it finds.
 MAX_SHARDS = 20_000
-MAX_KEY_CHARS = 256
+SHARD_BOUND_CHARS = 256
 
 NO_URL_KEY = "-"
 
 # Scheme, host, port, path and query. Anything matches; user names and fragments are passed over.
 _URL = r"(?s)^(?:([a-z][a-z0-9+.-]*)://)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^:/?#]*)(?::([0-9]*))?([^?#]*)(?:\?([^#]*))?"
-_DIGEST_CHARS = 32
 
 
 def url_key(url: Column | str) -> Column:
     """The sort key of a URL: ``http://www.Example.org:80/A?y=2&x=1#top`` gives ``org,example)/a?x=1&y=2``.
 
-    A key holds no space or control character. The end of a very long one is replaced by a digest of
-    the whole. Null and blank URLs get ``NO_URL_KEY``.
+    A key holds no space or control character, and is never shortened. Null and blank URLs get ``NO_URL_KEY``.
     """
 
     def build(text: Column) -> Column:
@@ -50,11 +49,7 @@ def url_key(url: Column | str) -> Column:
         place = F.concat(F.array_join(labels, ","), port, F.lit(")"), F.regexp_replace(path, "^$", "/"))
         return F.when(text != "", F.concat_ws("?", place, arguments)).otherwise(NO_URL_KEY)
 
-    def shorten(key: Column) -> Column:
-        short = F.concat(F.left(key, F.lit(MAX_KEY_CHARS - _DIGEST_CHARS)), F.md5(key))
-        return F.when(F.length(key) > MAX_KEY_CHARS, short).otherwise(key)
-
-    return bind(bind(F.regexp_replace(F.lower(F.trim(url)), r"[\x00-\x20]", "%20"), build), shorten)
+    return bind(F.regexp_replace(F.lower(F.trim(url)), r"[\x00-\x20]", "%20"), build)
 
 
 def write_index(
@@ -72,15 +67,17 @@ def write_index(
         name, directory, offset = uuid.uuid4().hex, [], 0
         if not (block := list(islice(lines, lines_per_block))):
             return
-        first_key = block[0][0]
+        first_key, last_key = block[0][0], ""
         with atomic_output(f"{root}/{name}.cdxj.gz") as stream:
             while block:
                 length = stream.write(gzip.compress("".join(f"{k} {v}\n" for k, v in block).encode(), 4, mtime=0))
-                directory.append(f"{block[0][0]} {offset} {length}\n")
+                # The shortest beginning of the block's first key that is not before the key ahead of it.
+                separator = block[0][0][: len(commonprefix([last_key, block[0][0]])) + 1]
+                directory.append(f"{separator} {offset} {length}\n")
                 offset, last_key, block = offset + length, block[-1][0], list(islice(lines, lines_per_block))
         with atomic_output(f"{root}/{name}.idx") as stream:
             stream.write("".join(directory).encode())
-        yield name, first_key, last_key
+        yield name, first_key[:SHARD_BOUND_CHARS], last_key[:SHARD_BOUND_CHARS]
 
     shards = min(tasks_for(spark, entries.count(), lines_per_shard), MAX_SHARDS)
     ordered = entries.select("key", "value").repartitionByRange(shards, "key", "value")
@@ -100,8 +97,10 @@ def search_index(keys: DataFrame, folder: str, prefix: bool = False) -> DataFram
     def route(wanted: Iterator[tuple]) -> Iterator[tuple]:
         firsts, lasts = ([shard[end] for shard in shards.value] for end in (0, 1))
         for (key,) in wanted:
-            low = key.encode()
-            yield from ((shard, key) for shard in range(bisect_left(lasts, low), bisect_left(firsts, low + beyond)))
+            first, stop = (
+                bisect_left(lasts, key[:SHARD_BOUND_CHARS].encode()), bisect_left(firsts, key.encode() + beyond)
+            )
+            yield from ((shard, key) for shard in range(first, stop))
 
     def search(requests: Iterator[tuple]) -> Iterator[tuple]:
         for shard, wanted in groupby(requests, itemgetter(0)):
