@@ -41,7 +41,11 @@ def fingerprint(text: str, samples: int = SAMPLES) -> Column:
 
 
 def fingerprint_documents(docs: DataFrame, samples: int = SAMPLES) -> DataFrame:
-    """The ``doc_id`` and ``fingerprint`` of every row, even a repeated one or one without id. Nothing is shuffled."""
+    """The ``doc_id`` and ``fingerprint`` of every row, even a repeated one or one without id. Nothing is shuffled.
+
+    A null or blank text gets all zeros. Long texts are used whole, other columns are ignored, and an empty table
+    gives no rows.
+    """
     return docs.select(as_id("doc_id"), fingerprint("text", samples).alias("fingerprint"))
 
 

@@ -1,5 +1,7 @@
 """Fingerprints agree as often as the generalised Jaccard similarity says."""
 
+import hashlib
+import math
 import random
 from collections import Counter
 
@@ -8,10 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import Ragged, scramble, word_hashes
+from lotline.llm.arrays import GOLDEN, Ragged, odd_multipliers, scramble, word_hashes
+from lotline.llm.fingerprint_contrast import contrast_fingerprints
 from lotline.llm.fingerprints import fingerprint_documents, likeness, weighted_samples
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
-from tests.support.compare import rows_of
+from tests.support.compare import assert_same_rows, rows_of
 
 
 def jaccard(one: str, other: str) -> float:
@@ -67,3 +70,44 @@ def test_odd_rows(spark):
     near = dict(rows_of(prints.select("doc_id", likeness("fingerprint", F.lit(by_id[4])))))
     assert near == pytest.approx({1: 0, 2: 0, None: 0, 3: 0, 4: 1, 5: 1, 6: 0.5}, abs=0.13)
     assert prints.select(likeness("fingerprint", F.lit(None))).first()[0] is None
+
+
+def test_samples_equal_those_of_a_scalar_sampler():
+    def draw(term: int, weight: int, sample: int) -> tuple[float, int]:
+        """The cost of a term and the name of its sample."""
+        seeds = scramble(np.uint64(term) + odd_multipliers(5)).tolist()
+        bits = [seed * factor % 2**32 >> 9 for seed, factor in zip(seeds, factors[5 * sample :])]
+        u = [(value + 0.5) / 2**23 for value in bits]
+        r, c, beta = -math.log(u[0] * u[1]), -math.log(u[2] * u[3]), u[4]
+        level = math.floor(math.log(weight) / r + beta)
+        return c / (math.exp(r * (level - beta)) * math.exp(r)), (term + level * int(GOLDEN)) % 2**64
+
+    factors = odd_multipliers(5 * 16).tolist()
+    terms, weights = word_hashes(pa.array([prose(n, 30) + " again" * n for n in range(12)])).tally()
+    bags = [list(zip(terms.values[a:b].tolist(), weights[a:b])) for a, b in zip(terms.offsets, terms.offsets[1:])]
+    expected = [[min(draw(*entry, sample) for entry in bag)[1] for sample in range(16)] for bag in bags]
+    assert weighted_samples(terms, weights, 16).tolist() == scramble(np.array(expected, np.uint64)).tolist()
+
+
+@pytest.mark.parametrize(
+    "rows",
+    [
+        [],
+        [(5, "alone")],
+        [(None, "b"), (None, None), (-(2**63), ""), *[(3, "x y")] * 2, (3, "a"), (2**63 - 1, prose(0, 50_000))],
+        [(n // 2, prose(n, 20)) for n in range(60)],
+    ],
+    ids=["empty", "one row", "odd rows", "many ranges"],
+)
+def test_each_document_is_contrasted_with_its_edit_and_with_the_next(spark, rows):
+    def fingerprint_of(text: str) -> np.ndarray:
+        return weighted_samples(*word_hashes(pa.array([text])).tally(), 128)[0].astype("<u2")
+
+    ordered, expected = sorted((doc_id is not None, doc_id, text or "") for doc_id, text in rows), []
+    for (_, doc_id, text), (*_, following) in zip(ordered, ordered[1:] + ordered[:1]):
+        own, edited, other = map(fingerprint_of, (text, text + following, following))
+        digest, shares = (
+            hashlib.sha256((text + following).encode()).hexdigest(), [np.mean(own == one) for one in (edited, other)]
+        )
+        expected.append((doc_id, len(text), digest, own.tobytes().hex(), edited.tobytes().hex(), *shares))
+    assert_same_rows(contrast_fingerprints(with_clashing_columns(documents(spark, rows)), F.concat, 2), expected)
