@@ -109,7 +109,7 @@ def quality_score(profile: Column | str, model: QualityModel) -> Column:
 
 
 def score_profiles(profiles: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """One row per ``profile_documents`` row: ``doc_id``, ``score``, and ``predicted``, which is 1 from the threshold on.
+    """For each ``profile_documents`` row: ``doc_id``, ``score``, and ``predicted``, which is 1 from the threshold on.
 
     Only the text decides a score, and all of it does, however long. So equal texts tie and repeated rows
     agree. A null text scores as an empty one, a null id is kept, and an empty table gives no rows.
@@ -125,7 +125,7 @@ def filter_by_score(docs: DataFrame, model: QualityModel, threshold: float = 0.5
 
 
 def isotonic_curve(places: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pool neighbours among ascending places until ``totals / weights`` rises. Gives each pool's mean place and rate."""
+    """Pool neighbouring places until ``totals / weights`` rises with them. Gives each pool's mean place and rate."""
     pools = []
     for pool in np.stack([weights, totals, places * weights], axis=1):
         while pools and pools[-1][1] * pool[0] >= pool[1] * pools[-1][0]:

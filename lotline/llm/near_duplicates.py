@@ -50,6 +50,7 @@ def find_near_duplicates(
     The ``n_rows`` rows that share an id are one document, with the text that has the most shingles; the
     greater ``text_hash`` breaks a tie. Rows without an id cannot be named in a link: each is returned
     as kept, without a component. ``block_shingles`` limits the work of a task, and not the result.
+    Long texts are used whole, other columns are ignored, and an empty table gives no rows.
     """
     texts = docs.select(as_id("doc_id"), as_text("text")).withColumn("text_hash", F.xxhash64("text"))
     sketches = materialize(_sketch(texts, similarity))

@@ -71,7 +71,12 @@ def pack_documents(docs: DataFrame, packing: Packing = Packing(), tokenizer_path
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: ``sequence_id``, ``length``, padded ``ids``, ``doc_ids`` and their ``offsets``."""
+    """One row per sequence: ``sequence_id``, ``length``, padded ``ids``, ``doc_ids`` and their ``offsets``.
+
+    Every piece of ``pack_documents`` is used once. So a null id stays null in ``doc_ids``, a repeated document is
+    listed each time, an empty text is its end marker alone, and a long one continues in other sequences. Other
+    columns are ignored, and an empty table gives no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = pieces.groupBy("sequence_id", "padded_length").agg(F.sum("length").alias("length"), parts)
     joined = F.aggregate("parts.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

@@ -100,7 +100,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each embedding's cluster, with how tight that cluster and the whole clustering are, and a digest of its centroid."""
+    """Each embedding's cluster, with how tight that and the whole clustering are, and a digest of its centroid."""
     members, clusters = cluster_vectors(read_corpus_table(spark, folder, "embeddings"), TOPICS)
     clusters = materialize(clusters)
     described = clusters.select(

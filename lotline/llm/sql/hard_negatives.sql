@@ -22,7 +22,9 @@ positives AS (
 SELECT
     anchor_id,
     positive.vec_id AS positive_id,
-    (row_number() OVER (PARTITION BY anchor_id, positive.vec_id ORDER BY negative.score DESC, negative.vec_id))::INT AS rank,
+    row_number() OVER (
+        PARTITION BY anchor_id, positive.vec_id ORDER BY negative.score DESC, negative.vec_id
+    )::INT AS rank,
     negative.vec_id AS negative_id,
     positive.score AS positive_score,
     negative.score AS negative_score

@@ -41,7 +41,9 @@ def text_profile(column: str) -> Column:
     """The ``PROFILE`` of a whole text, as an array of floats. All are 0 for a null or empty text."""
 
     def profile(texts: pa.Array) -> pa.Array:
-        parts = [profile_matrix(part["text"]) for part in sized_batches([pa.record_batch({"text": texts})], _BATCH_BYTES)]
+        parts = [
+            profile_matrix(part["text"]) for part in sized_batches([pa.record_batch({"text": texts})], _BATCH_BYTES)
+        ]
         values = np.concatenate(parts or [np.zeros(0)], axis=None).astype(np.float32)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(PROFILE), values)
 

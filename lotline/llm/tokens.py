@@ -4,14 +4,17 @@ import json
 import os
 import re
 from itertools import chain, repeat
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
 
 from lotline.llm.arrays import Ragged, offsets_of, utf8_bytes
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_WORDS = 600_000
@@ -37,7 +40,7 @@ class SentenceMarks:
     """Finds the ends of sentences and lines in token ids, from how each token of a vocabulary is spelt."""
 
     def __init__(self, definition: str):
-        tokenizer = Tokenizer.from_str(definition)
+        tokenizer = _load(definition)
         spellings = tokenizer.decode_batch([[token] for token in range(tokenizer.get_vocab_size())])
         self._stops = np.array([bool(_ENDS_SENTENCE.search(text.rstrip(" "))) for text in spellings])
         self._breaks = np.array([bool(_ENDS_SENTENCE_WITHOUT_SPACE.search(text)) for text in spellings])
@@ -63,11 +66,11 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer = _load(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _is_plain_byte_level(json.loads(definition))
-        self._merges_only = Tokenizer(self._tokenizer.model)
+        self._merges_only = type(self._tokenizer)(self._tokenizer.model)
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
@@ -114,7 +117,14 @@ class Encoder:
         return numbers
 
 
-def _encode(tokenizer: Tokenizer, inputs: list, is_pretokenized: bool = False) -> Ragged:
+def _load(definition: str) -> "Tokenizer":
+    """Only packing needs the ``tokenizers`` package, so the other operators work where it is not installed."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(definition)
+
+
+def _encode(tokenizer: "Tokenizer", inputs: list, is_pretokenized: bool = False) -> Ragged:
     ids = []
     for at in range(0, len(inputs), _INPUTS_PER_CALL):
         some = inputs[at : at + _INPUTS_PER_CALL]
@@ -122,7 +132,7 @@ def _encode(tokenizer: Tokenizer, inputs: list, is_pretokenized: bool = False) -
     return Ragged(np.fromiter(chain.from_iterable(ids), "<u4"), offsets_of(np.array(list(map(len, ids)))))
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
+def _encode_words(tokenizer: "Tokenizer", words: list[str]) -> np.ndarray:
     groups = [words[at : at + _WORDS_PER_INPUT] for at in range(0, len(words), _WORDS_PER_INPUT)]
     return _encode(tokenizer, groups, is_pretokenized=True).values
 

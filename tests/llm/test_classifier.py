@@ -73,7 +73,9 @@ def plain_profile(text: str) -> dict[str, float]:
 
 
 def test_profiles_match_plain_counting():
-    texts = ["", " \n ", "a", "A a", "x y z x y z\n\nx y z x y z ", "Ünï 🙂 42?", *[text for _, text, _ in EXAMPLES[:40]]]
+    texts = [
+        "", " \n ", "a", "A a", "x y z x y z\n\nx y z x y z ", "Ünï 🙂 42?", *[text for _, text, _ in EXAMPLES[:40]]
+    ]
     for text, row in zip(texts, profile_matrix(pa.array(texts)), strict=True):
         expected = plain_profile(text)
         assert {name: row[PROFILE.index(name)] for name in expected} == pytest.approx(expected)
@@ -131,7 +133,9 @@ def test_partitioning_and_unusable_labels_leave_the_model_as_it_is(spark, profil
 
 def test_odd_documents_all_get_a_score(spark, model):
     long_text = prose(1, 200_000)
-    rows = [(1, None, None, None), (2, ""), (None, "word"), (4, long_text), (4, long_text), (5, "\x00�"), EXAMPLES[0][:2]]
+    rows = [
+        (1, None, None, None), (2, ""), (None, "word"), (4, long_text), (4, long_text), (5, "\x00�"), EXAMPLES[0][:2]
+    ]
     docs = with_clashing_columns(documents(spark, [*rows, EXAMPLES[6][:2]]))
     scored = rows_of(score_profiles(profile_documents(docs), model))
     assert [row[0] for row in scored] == [1, 2, None, 4, 4, 5, 0, 6] and all(0 <= row[1] <= 1 for row in scored)
@@ -139,7 +143,9 @@ def test_odd_documents_all_get_a_score(spark, model):
     assert_same_rows(filter_by_score(docs, model), [row for row, (*_, kept) in zip(rows_of(docs), scored) if kept])
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 1.0), ([(1, 0)], 0.0), ([(1, 0), (1, 1)], 0.5)])
+@pytest.mark.parametrize(
+    ("labels", "score"), [([], 0.5), ([(1, 1), (2, 1)], 1.0), ([(1, 0)], 0.0), ([(1, 0), (1, 1)], 0.5)]
+)
 def test_labels_that_teach_nothing_give_one_score_to_all(spark, profiles, matrix, labels, score):
     assert train_quality_model(profiles, frame(spark, LABELS, labels)).score(matrix) == pytest.approx(score, abs=0.001)
 

@@ -1,5 +1,8 @@
 """Training, decoding and filtering by language."""
 
+import math
+import re
+from collections import Counter, defaultdict
 from itertools import pairwise, product
 
 import numpy as np
@@ -7,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from lotline.llm.language import best_paths, filter_languages, identify_languages, train_language_model
-from lotline.llm.scripts import script_table, split_words
+from lotline.llm.scripts import FEATURE_BITS, hashed_features, script_table, split_words
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
 
@@ -78,3 +81,37 @@ def test_without_labels_nothing_is_determined_and_only_texts_without_letters_go(
     blank = train_language_model(docs)
     assert_same_rows(identify_languages(docs, blank), [(1, "und", 0, []), (2, "und", 0, [])])
     assert rows_of(filter_languages(docs, blank).select("doc_id")) == [(1,)]
+
+
+def test_training_and_scoring_equal_counting_word_by_word_and_trying_every_labelling(spark):
+    def words(text: str) -> list[str]:
+        return re.findall(r"[^\W\d_]+", text.lower())
+
+    def features(word: str) -> list[int]:
+        grams, whole = hashed_features(np.array(list(map(ord, word)), np.uint32), np.array([len(word)]))
+        return np.concatenate([*grams, whole]).tolist()
+
+    def scores(word: str) -> np.ndarray:
+        rates = np.array([[own[bucket] / own.total() for own in counts.values()] for bucket in features(word)])
+        common = rates.mean(axis=1, keepdims=True) + 0.01 / 2**FEATURE_BITS
+        evidence = np.log(rates + 0.01 * common).sum(axis=0) / 3
+        return np.maximum(evidence - evidence.max(), -8)
+
+    rows = [(n, prose(n, 50, lang), lang) for n, lang in enumerate(["aa"] * 5 + ["bb"] * 4)]
+    counts, expected = defaultdict(Counter), []
+    for _, text, lang in rows:
+        counts[lang].update(bucket for word in words(text) for bucket in features(word))
+    texts = [f"{prose(n, 1 + n % 4, 'aa')} {prose(n, n % 5, 'bb')} {prose(-n, n % 3, 'aa')}" for n in range(100, 130)]
+    for number, text in enumerate(texts):
+        table, lengths = np.array(list(map(scores, words(text)))), np.array(list(map(len, words(text))))
+        paths = np.array(list(product(range(2), repeat=len(table))))
+        path = paths[
+            np.argmax(table[np.arange(len(table)), paths].sum(axis=1) - 7.3 * np.abs(np.diff(paths)).sum(axis=1))
+        ]
+        main = np.bincount(path, lengths, 2).argmax()
+        odds = np.exp(table[path == main].sum(axis=0))
+        expected.append(
+            (number, list(counts)[main], lengths[path == main].sum() / lengths.sum() * odds[main] / math.fsum(odds))
+        )
+    found = identify_languages(documents(spark, enumerate(texts)), train_language_model(documents(spark, rows)), 7.3)
+    assert_same_rows(found.drop("spans"), expected, tolerance=1e-5)

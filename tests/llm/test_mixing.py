@@ -1,10 +1,12 @@
 """Targets, and the rounding that meets them."""
 
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
 
+from lotline.llm.frames import uniform
 from lotline.llm.mixing import Mix, mix_sources, named_weights, plan_mix, weights_in_turn
 from tests.llm.corpus import documents, runs_python, with_clashing_columns
 from tests.support.compare import assert_same_rows, rows_of
@@ -59,3 +61,32 @@ def test_impossible_settings_are_refused():
     for settings in ({"volume": -1}, {"max_copies": 1.5}, {"fan_in": 1}):
         with pytest.raises(ValueError):
             Mix(named_weights({}), **settings)
+
+
+def test_the_tree_of_duels_equals_playing_them_one_by_one(spark):
+    mix = Mix(weights_in_turn(1), volume=1.375, fan_in=3)
+    plan = plan_mix(documents(spark, [(n, "w " * (1 + n * 7 % 23)) for n in range(40)]), mix).cache()
+    keys = plan.select("row_key")
+    pairs = keys.crossJoin(keys.toDF("other")).withColumn("draw", uniform(F.lit(mix.seed), "row_key", "other"))
+    draws = {(one, other): draw for one, other, draw in rows_of(pairs)}
+    entrants = rows_of(plan.select(F.pmod(F.xxhash64(F.lit(mix.seed), "row_key"), 14), "size", "row_key"))
+    sizes = {key: size for _, size, key in entrants}
+    mass = {key: 0.375 * size for key, size in sizes.items()}
+
+    def duel(one: bytes, other: bytes) -> bytes:
+        """Move mass to one end of its range, keeping its expectation, and give the document that is still open."""
+        pool = mass[one] + mass[other]
+        least, most = max(pool - sizes[other], 0), min(pool, sizes[one])
+        taker, giver = (one, other) if draws[one, other] * (most - least) < mass[one] - least else (other, one)
+        mass[taker] = min(pool, sizes[taker])
+        mass[giver] = pool - mass[taker]
+        return giver if mass[taker] == sizes[taker] else taker
+
+    while len(entrants) > 1:
+        fields = defaultdict(list)
+        for node, _, key in sorted(entrants, reverse=True):
+            fields[node].append(key)
+        entrants = [(node // 3, sizes[key], key) for node, field in fields.items() for key in [reduce(duel, field)]]
+    assert dict(rows_of(plan.select("row_key", "copies"))) == {
+        key: 1 + (2 * mass[key] >= size) for key, size in sizes.items()
+    }

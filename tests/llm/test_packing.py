@@ -16,6 +16,7 @@ from lotline.llm.arrays import Ragged
 from lotline.llm.packing import Packing, assemble_sequences, cheapest_cuts, cut_candidates, pack_documents
 from lotline.llm.tokens import Encoder, SentenceMarks, default_tokenizer_path
 from tests.llm.corpus import documents, prose, with_clashing_columns
+from tests.support.compare import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +104,14 @@ def test_odd_rows(spark, tokenizer):
         found[piece.doc_id, piece["copy"]] += ids_of(piece.ids)
     copies = [1, 0, 0, 0, 1, 0, 0]
     assert found == {(doc_id, n): [*tokenizer.encode(text or "").ids, 1] for (doc_id, text), n in zip(rows, copies)}
+
+
+def test_sequences_of_odd_rows_list_every_piece(spark):
+    rows = [(None, "no id"), (1, None), (2, ""), (3, "twice"), (3, "twice"), (4, prose(0, 3000))]
+    pieces = with_clashing_columns(pack_documents(documents(spark, rows))).cache()
+    sequences = assemble_sequences(pieces).collect()
+    listed = [
+        (doc_id, row.sequence_id, offset) for row in sequences for doc_id, offset in zip(row.doc_ids, row.offsets)
+    ]
+    assert_same_rows(pieces.select("doc_id", "sequence_id", "offset"), listed)
+    assert len(sequences) > 1 and assemble_sequences(pieces.limit(0)).count() == 0

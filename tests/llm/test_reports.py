@@ -54,7 +54,9 @@ def test_scores_predict_held_out_labels(report, docs, data_dir):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7)
     judged = [(label["quality"], scores[label["doc_id"]]) for label in table_rows(data_dir, "labels")]
     for quality in (0, 1):
-        assert np.mean([row["predicted"] == quality for label, row in judged if row["held_out"] and label == quality]) > 0.9
+        assert np.mean(
+            [row["predicted"] == quality for label, row in judged if row["held_out"] and label == quality]
+        ) > 0.9
 
 
 @examines(queries.quality_verdicts)
