@@ -11,7 +11,7 @@ of a column when every row may have a system of its own.
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
@@ -39,7 +39,9 @@ _RECTIFYING_TO_CONFORMAL = (
     (-17 / 480, 37 / 840),
     (-4397 / 161280,),
 )
-_SERIES = {"geodetic": _CONFORMAL_TO_GEODETIC, "rectifying": _CONFORMAL_TO_RECTIFYING, "conformal": _RECTIFYING_TO_CONFORMAL}
+_SERIES = {
+    "geodetic": _CONFORMAL_TO_GEODETIC, "rectifying": _CONFORMAL_TO_RECTIFYING, "conformal": _RECTIFYING_TO_CONFORMAL
+}
 
 # All the numbers that the formulas of any projection use.
 CONSTANTS = [

@@ -218,7 +218,8 @@ def coded_system(code: str) -> str:
     """SQL for the ``SYSTEM_TYPE`` value of an EPSG code. A code that is not supported fails the job."""
     zones = [100 * series + zone for series, (_, count) in _UTM_SERIES.items() for zone in range(1, count + 1)]
     known = json.dumps({one: system_value(system_for_epsg(one)) for one in (*EPSG_SYSTEMS, *zones)})
-    found = f"try_element_at(CAST(from_json('{known}', 'map<string, {SYSTEM_TYPE}>') AS map<int, {SYSTEM_TYPE}>), {code})"
+    by_code = f"CAST(from_json('{known}', 'map<string, {SYSTEM_TYPE}>') AS map<int, {SYSTEM_TYPE}>)"
+    found = f"try_element_at({by_code}, {code})"
     return f"coalesce({found}, raise_error('EPSG code ' || {code} || ' is not supported'))"
 
 

@@ -42,7 +42,7 @@ def order_by(*keys: np.ndarray) -> np.ndarray:
 
 
 def groups_of(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct combinations of keys in ascending order. Gives each row's number, and each one's first row."""
+    """Number the distinct combinations of keys in ascending order. Gives each row's group, and each group's first."""
     order = order_by(*keys)
     opens, numbers = opens_run(*[key[order] for key in keys]), np.empty(len(order), np.int64)
     numbers[order] = opens.cumsum() - 1

@@ -61,7 +61,9 @@ class Outlines:
             "a ring encloses no area": self._ring_shape[np.bincount(ring, minlength=len(self._ring_shape)) == 0],
             "a ring retraces itself": shape[_counts(self._pass_edge, ring) > 1],
             "two rings share a stretch": shape[_counts(self._pass_edge) > 1],
-            "a ring crosses or touches itself": np.tile(shape, 2)[_counts(self._pass_ends.ravel(), np.tile(ring, 2)) > 2],
+            "a ring crosses or touches itself": np.tile(shape, 2)[
+                _counts(self._pass_ends.ravel(), np.tile(ring, 2)) > 2
+            ],
             "a hole is misplaced or cuts the interior apart": self._piece_shape[lost & has_holes],
             "pieces overlap": self._piece_shape[lost],
             "two rings cross": self._crossed,
@@ -97,7 +99,9 @@ class Outlines:
         rank, is_turned = (np.repeat(values, np.diff(bounds)) for values in (ranks.min(axis=0), ranks.argmin(axis=0)))
         order = order_by(rank, np.arange(len(halves)) * (1 - 2 * is_turned))
         lines = self._lines((halves ^ is_turned)[order], np.diff(bounds)[np.argsort(ranks.min(axis=0))])
-        counts, stored = self._per_shape(halves[bounds[:-1]]), np.bincount(self._ring_shape, self._ring_sizes, self._count)
+        counts, stored = (
+            self._per_shape(halves[bounds[:-1]]), np.bincount(self._ring_shape, self._ring_sizes, self._count)
+        )
         is_plain = (counts == 1) & (self._per_shape(halves) == stored - 1)
         return nest(nest(lines, np.ones(len(lines), int)), counts, is_plain)
 
@@ -114,7 +118,9 @@ class Outlines:
         piece, fits = self._ring_piece[ring], (face >= 0) & (self._is_shell[ring] == (face == loop))
         edges = np.bincount(self._ring_piece[self._pass_ring], minlength=len(self._piece_shape))
         shared = _counts(face, piece, fits)
-        return np.bincount(piece[fits & (shared == edges[piece]) & (shared == _counts(face))], minlength=len(edges)) == 0
+        return np.bincount(
+            piece[fits & (shared == edges[piece]) & (shared == _counts(face))], minlength=len(edges)
+        ) == 0
 
     def _united(self, is_kept: np.ndarray) -> pa.Array:
         """The polygons of the kept faces, once the edges between two of them are gone."""

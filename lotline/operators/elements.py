@@ -71,11 +71,13 @@ def is_building_or_address() -> Column:
 
 
 def with_bounds(graph: DataFrame, nesting: int = 1) -> DataFrame:
-    """Add the ``west``, ``south``, ``east`` and ``north`` of each element's nodes, through so many levels of relations."""
+    """Add ``west``, ``south``, ``east`` and ``north`` of each element's nodes, through so many levels of relations."""
     sides = {"west": F.min, "south": F.min, "east": F.max, "north": F.max}
 
     def of_parents(kind: str, children: DataFrame) -> DataFrame:
-        parents = references(of_kind(graph, kind)).join(children, ELEMENT_KEY).groupBy("parent_id", "parent_kind", "scope")
+        parents = (
+            references(of_kind(graph, kind)).join(children, ELEMENT_KEY).groupBy("parent_id", "parent_kind", "scope")
+        )
         return parents.agg(*[extreme(side) for side, extreme in sides.items()]).toDF(*ELEMENT_KEY, *sides)
 
     nodes = of_kind(graph, NODE).select(*ELEMENT_KEY, "lon", "lat", "lon", "lat").toDF(*ELEMENT_KEY, *sides)

@@ -138,7 +138,9 @@ def _boundaries(walks: DataFrame, by: Sequence[str]) -> DataFrame:
     unclear = F.expr(f"IF(turn = 0 OR {revisits}, slice(points, 2, size(points)), NULL)")
     walks = walks.withColumn("turn", F.expr(turn)).select("*", computed_once(unclear=unclear))
     plain = F.array(record(ring=F.col("points"), is_shell=F.col("turn") > 0))
-    walks = walks.select(*by, computed_once(loops=F.coalesce(batch_function(_split_walks, _LOOPS_TYPE)("unclear"), plain)))
+    walks = walks.select(
+        *by, computed_once(loops=F.coalesce(batch_function(_split_walks, _LOOPS_TYPE)("unclear"), plain))
+    )
 
     shell = F.expr("get(filter(loops, loop -> loop.is_shell).ring, 0)")
     holes = F.expr("filter(loops, loop -> NOT loop.is_shell).ring")

@@ -86,7 +86,7 @@ class Graph:
     _nodes: DataFrame
 
     def origins(self) -> DataFrame:
-        """What became of each ``feature``: its number of top-level ``elements``, and the ``kind`` and ``id`` of the first."""
+        """What each ``feature`` became: its number of top-level ``elements``, and the first's ``kind`` and ``id``."""
         tops = self._created.where("step < 0 AND parent_no IS NULL")
         points = self._at_nodes(self._nodes).selectExpr("scope", "feature", "1 AS elements", "kind", "id")
         firsts = [F.min_by(name, "seq_no").alias(name) for name in ("kind", "id")]
@@ -96,7 +96,8 @@ class Graph:
     def overwritten(self) -> DataFrame:
         """Each point ``feature`` whose node took the tags of another, the ``winner``.
 
-        It has the node's ``id``, its own ``tags``, and as ``lost_tags`` those that the node lacks or holds with another value.
+        It has the node's ``id``, its own ``tags``, and as ``lost_tags`` those that the node lacks or holds with
+        another value.
         """
         losers = self._at_nodes(self._nodes.where("contenders > 1")).where("feature != winner")
         lost = "map_filter(tags, (key, value) -> NOT value <=> try_element_at(node_tags, key)) AS lost_tags"

@@ -108,7 +108,7 @@ def with_dependencies(graph: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def tile_contents(graph: DataFrame, side: float) -> DataFrame:
-    """Which elements a local extract of each square ``tile_x``, ``tile_y`` with a node must hold. ``side`` is in degrees.
+    """The elements of a local extract for each square ``tile_x``, ``tile_y`` with a node. ``side`` is in degrees.
 
     A tile has ``selected`` its nodes, the ways through those, and the relations with a selected member at any depth.
     To keep shapes whole, it also takes the ways of selected multipolygons, and the nodes of all its ways.
@@ -137,7 +137,9 @@ def tile_contents(graph: DataFrame, side: float) -> DataFrame:
     multipolygons = of_kind(graph, RELATION).where(F.try_element_at("tags", F.lit("type")) == "multipolygon")
     outlines = members(WAY, multipolygons, relations)
     added = outlines.union(members(NODE, of_kind(graph, WAY), ways.union(outlines).distinct()))
-    placed = nodes.union(ways).union(relations).withColumn("selected", F.lit(True)).union(added.select("*", F.lit(False)))
+    placed = (
+        nodes.union(ways).union(relations).withColumn("selected", F.lit(True)).union(added.select("*", F.lit(False)))
+    )
     contents = placed.groupBy(*_KEY, "tile").agg(F.bool_or("selected").alias("selected"))
     indexes = {name: F.split("tile", " ")[place].cast("long") for place, name in enumerate(("tile_x", "tile_y"))}
     return lookup(contents.withColumns(indexes).drop("tile"), graph, _KEY, "inner")

@@ -61,7 +61,9 @@ def node_segments(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     keys, own, other = [*G.SEGMENT, *by], Segment.named("a."), Segment.named("b.")
     distinct = Boxes.checkpoint(segments.select(keys).distinct().withColumns(G.segment_box()))
-    ends = [f"IF({_is_near(own, x, y)}, struct({x} AS x, {y} AS y), NULL) AS end{n}" for n, (x, y) in enumerate(other.ends)]
+    ends = [
+        f"IF({_is_near(own, x, y)}, struct({x} AS x, {y} AS y), NULL) AS end{n}" for n, (x, y) in enumerate(other.ends)
+    ]
     comes_first = "(a.x1 < b.x1 OR a.x1 = b.x1 AND a.y1 < b.y1)"
     pair = f"IF({comes_first} AND {own.may_cross(other)}, array({', '.join([*own, *other])}), NULL) AS pair"
     pairs = box_join(distinct, distinct, by).selectExpr(*[f"a.`{name}`" for name in keys], once(*ends, pair))
@@ -82,7 +84,8 @@ def node_segments(segments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def _is_near(segment: Segment, x: str, y: str) -> str:
     """Whether a point other than its ends is close enough to a segment to matter to its route."""
-    margin = f"greatest({', '.join(f'abs({value})' for value in segment)}) * (abs{segment.dx} + abs{segment.dy}) * {REACH}"
+    magnitude = f"greatest({', '.join(f'abs({value})' for value in segment)})"
+    margin = f"{magnitude} * (abs{segment.dx} + abs{segment.dy}) * {REACH}"
     return f"({segment.box_meets(x, y, x, y)} AND NOT {segment.ends_at(x, y)} AND abs{segment.cross(x, y)} <= {margin})"
 
 

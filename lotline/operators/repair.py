@@ -61,7 +61,7 @@ def valid_parts(features: DataFrame) -> DataFrame:
 
 
 def repair_lines(features: DataFrame) -> DataFrame:
-    """Split each linear geometry at its own crossings, and keep retraced stretches once. A simple line stays as it is."""
+    """Split each linear geometry at its own crossings, and keep retraced stretches once. A simple line stays."""
     return _mended(features, doubtful_line, Outlines.split_lines, "LineString").drop("_found")
 
 
@@ -79,7 +79,10 @@ def repair_functions() -> dict[str, Callable[[Column | str], Column]]:
         return pc.is_in(geoms.field("kind"), pa.array([kind, f"Multi{kind}"]))
 
     def mend(steps: dict[str, _Step], geoms: pa.StructArray) -> pa.Array:
-        found = [applied_where(of_kind(geoms, kind), partial(_rebuilt, step, kind), geoms, geometry_type) for kind, step in steps.items()]
+        found = [
+            applied_where(of_kind(geoms, kind), partial(_rebuilt, step, kind), geoms, geometry_type)
+            for kind, step in steps.items()
+        ]
         return pc.coalesce(*found, geoms.cast(geometry_type))
 
     def judge(geoms: pa.StructArray) -> pa.Array:

@@ -42,7 +42,9 @@ def export_building_edits(
     needed = with_dependencies(graph, edits).join(edits.drop("gid"), ["kind", "id"], "left")
     merged = "map_concat(map_filter(tags, (key, _) -> NOT map_contains_key(gained, key)), gained)"
     edited, size = checkpoint_counting(
-        needed.selectExpr("* EXCEPT (tags, gained)", f"coalesce({merged}, tags) AS tags", "gained IS NOT NULL AS modified")
+        needed.selectExpr(
+            "* EXCEPT (tags, gained)", f"coalesce({merged}, tags) AS tags", "gained IS NOT NULL AS modified"
+        )
     )
     shares = max(math.ceil(size / (settings.elements_per_document or math.inf)), 1)
     documents = write_documents(store, DOCUMENTS, assign_documents(edited, F.pmod(F.xxhash64("kind", "id"), shares)))
@@ -61,6 +63,7 @@ def address_edits(addresses: DataFrame, mapped: DataFrame, graph: DataFrame, set
     met = points_in_shapes(points, mapped_buildings(named, "kind", "id")).groupBy("kind", "id")
     singles = met.agg(F.min("gid").alias("gid"), F.max("gid").alias("last")).where("gid = last")
     offers = addresses.select("gid", present_tags(address_tags(settings.rules)).alias("offered"))
-    gained = "map_filter(offered, (key, value) -> value != '' AND coalesce(try_element_at(tags, key), '') = '') AS gained"
+    is_lacking = "coalesce(try_element_at(tags, key), '') = ''"
+    gained = f"map_filter(offered, (key, value) -> value != '' AND {is_lacking}) AS gained"
     offered = singles.join(offers, "gid").join(graph, ["kind", "id"])
     return offered.selectExpr("kind", "id", "gid", gained).where("size(gained) > 0")

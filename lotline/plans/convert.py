@@ -165,7 +165,7 @@ def convert_each_layer(
 def convert_in_runs(
     features: DataFrame, output: str, runs: int, conversion: Conversion = Conversion(), force: bool = False
 ) -> list[Store]:
-    """Export the layers as ``convert_each_layer`` does, in separate runs that take even shares of them in order of name.
+    """Export as ``convert_each_layer`` does, in separate runs that take even shares of the layers in order of name.
 
     Run n commits to ``<output>/run-<n>``, and starts from the last id that it reads from the record of the run
     before. There are never more runs than layers.
@@ -287,7 +287,9 @@ def _export(store: Store, graph: Graph, conversion: Conversion, **reports: DataF
     """The last id is saved in the same commit as the documents, so it exists only for a complete export."""
     placed = in_creation_order(graph, conversion.graph.start_id, conversion.elements_per_document)
     documents = write_documents(store, DOCUMENTS, placed, conversion.xml)
-    return store.commit({DOCUMENTS: documents, **reports} | _accounts(graph, conversion), notes=_id_range(graph, conversion))
+    return store.commit(
+        {DOCUMENTS: documents, **reports} | _accounts(graph, conversion), notes=_id_range(graph, conversion)
+    )
 
 
 def _accounts(graph: Graph, conversion: Conversion) -> dict[str, DataFrame]:

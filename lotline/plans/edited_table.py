@@ -48,7 +48,7 @@ def compact_edits(store: Store) -> Store:
 
 
 def current_rows(store: Store, partitions: Collection[int] | None = None) -> DataFrame:
-    """The stored table, or some ``partitions`` of it, with all committed edits applied and each row's ``last_edit_id``."""
+    """The stored table, or some ``partitions`` of it, with all edits applied and each row's ``last_edit_id``."""
     rows = store.read("base", partitions=partitions).withColumn("last_edit_id", F.lit(None).cast("long"))
     if "edits" not in store:
         return rows

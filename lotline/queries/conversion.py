@@ -133,17 +133,21 @@ def export_with_translation_hooks(spark: SparkSession, data_dir: str) -> DataFra
     return convert_layers_to_osm(spark, data_dir, Conversion(translation=translation))
 
 
-def export_dissolved_zones(spark: SparkSession, data_dir: str, translation: Translation = PARCELS_AS_ZONES) -> DataFrame:
+def export_dissolved_zones(
+    spark: SparkSession, data_dir: str, translation: Translation = PARCELS_AS_ZONES
+) -> DataFrame:
     """Write all layers with the parcels replaced by zones of equal zoning, and list the tagged elements."""
     output = scratch_folder(spark, "zones")
     store = convert.convert_layers(_features(spark, data_dir), output, Conversion(translation=translation))
-    tagged = with_bounds(checkpoint(read_graph(committed_documents(store, DOCUMENTS))), nesting=2).where("size(tags) > 0")
+    tagged = with_bounds(
+        checkpoint(read_graph(committed_documents(store, DOCUMENTS))), nesting=2
+    ).where("size(tags) > 0")
     described = tagged.withColumn("tags", tags_as_text(F.col("tags")))
     return described.selectExpr("kind", "id AS element_id", "west", "south", "east", "north", "tags")
 
 
 def trace_converted_features(spark: SparkSession, data_dir: str, options: GraphOptions = GraphOptions()) -> DataFrame:
-    """Write all layers, and account for each feature: the element that it became, or the tags that it lost to another."""
+    """Write all layers, and account for each feature: the element that it became, or the tags that it lost."""
     conversion = Conversion(graph=options, trace=True)
     store = convert.convert_layers(_features(spark, data_dir), scratch_folder(spark, "layers"), conversion)
     lost = tags_as_text(F.col("lost_tags")).alias("lost_tags")
@@ -165,7 +169,7 @@ def trace_converted_features(spark: SparkSession, data_dir: str, options: GraphO
 def export_with_continued_ids(
     spark: SparkSession, data_dir: str, options: GraphOptions = GraphOptions(), runs: int = 3
 ) -> DataFrame:
-    """Export each layer on its own, in runs that each go on from the id that the last saved; give each one's id range and size."""
+    """Export each layer on its own, in runs that go on from the saved id, and give its id range and size."""
 
     def described(store: Store) -> DataFrame:
         graph = read_graph(committed_documents(store, DOCUMENTS, folder_name("file_path")))

@@ -142,7 +142,9 @@ def mapped_node_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     source = as_folder(of_formats(read_deliveries(spark, data_dir), MAP_FORMATS))
     nodes = _load_once(spark, "osm", source, columns="kind, id, tags").where(F.col("kind") == NODE)
     keys = nodes.select("id", F.explode("tags").alias("tag_key", "value")).groupBy("tag_key")
-    return checkpoint(keys.agg(F.count_distinct("id").alias("nodes"), F.count_distinct("value").alias("different_values")))
+    return checkpoint(
+        keys.agg(F.count_distinct("id").alias("nodes"), F.count_distinct("value").alias("different_values"))
+    )
 
 
 def delivered_street_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +155,7 @@ def delivered_street_postcodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exchange_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write three tables and every layer as GeoParquet, load the datasets from their files, and describe each feature."""
+    """Write three tables and every layer as GeoParquet, load them from their files, and describe each feature."""
 
     def round_trip(name: str) -> DataFrame | None:
         table, output = read_table(spark, data_dir, name), scratch_folder(spark, "geoparquet")

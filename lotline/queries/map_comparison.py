@@ -109,13 +109,17 @@ def coverage_by_map_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def overlay_built_ground(spark: SparkSession, data_dir: str, side: float = 250.0) -> DataFrame:
-    """For each square cell of the map, the ground under the city's footprints, under mapped buildings, and under both."""
+    """For each square cell of the map, the ground under the city's footprints, under mapped buildings, and both."""
     covers = {
-        "city": read_table(spark, data_dir, "buildings").withColumn("geom", reproject("geom", STATE_PLANE, WEB_MERCATOR)),
+        "city": (
+            read_table(spark, data_dir, "buildings").withColumn("geom", reproject("geom", STATE_PLANE, WEB_MERCATOR))
+        ),
         "mapped": read_table(spark, data_dir, "mapped_polygons").where("building != ''"),
     }
     under = {name: F.array_contains("covers", name) for name in covers} | {"shared": F.size("covers") == len(covers)}
-    areas = [F.sum(F.when(is_under, F.col("area")).otherwise(0.0)).alias(f"{name}_area") for name, is_under in under.items()]
+    areas = [
+        F.sum(F.when(is_under, F.col("area")).otherwise(0.0)).alias(f"{name}_area") for name, is_under in under.items()
+    ]
     parts = areas_by_cell(overlay_covers(covers, WEB_MERCATOR), side)
     return parts.groupBy("cell_x", "cell_y").agg(*areas)
 

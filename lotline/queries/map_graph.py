@@ -69,7 +69,9 @@ def cut_map_extracts(spark: SparkSession, data_dir: str, side: float = TILE_DEGR
     elements = read_documents(committed_documents(store, DOCUMENTS, F.col("file_path")))
     placed = elements.withColumnRenamed("scope", "file_path").join(store.read("contents"), ["file_path", "kind", "id"])
     described = placed.withColumns({"children": F.size("members"), "tags": tags_as_text(F.col("tags"))})
-    return described.selectExpr("tile_x", "tile_y", "kind", "id AS element_id", "selected", "lon", "lat", "children", "tags")
+    return described.selectExpr(
+        "tile_x", "tile_y", "kind", "id AS element_id", "selected", "lon", "lat", "children", "tags"
+    )
 
 
 def _flat_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

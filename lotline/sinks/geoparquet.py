@@ -2,7 +2,7 @@
 
 Geometry is written unprojected and unrepaired. Rows are sorted along a Z-curve and carry their bounding box, so
 readers can skip distant files and row groups. A geometry that is null, empty, of an unknown kind or at odds with
-its kind is stored as null, and its row is listed in the table ``unwritable``. The table ``files`` lists what was written.
+its kind is stored as null, and its row is listed in the table ``unwritable``. The table ``files`` lists the output.
 """
 
 import json
@@ -96,7 +96,8 @@ def _verdict() -> Column:
     """``feature_verdict``, or 'malformed' where the pieces do not fit the kind."""
     single = "CASE piece.kind WHEN 'Point' THEN size(flatten(piece.rings)) = 1 ELSE piece.kind = 'LineString' END"
     fits = f"""(piece.kind = 'Polygon' OR size(piece.rings) = 1 AND {single})
-        AND (geom.kind IN ('Multi' || piece.kind, 'GeometryCollection') OR geom.kind = piece.kind AND size(geom.pieces) = 1)"""
+        AND (geom.kind IN ('Multi' || piece.kind, 'GeometryCollection')
+             OR geom.kind = piece.kind AND size(geom.pieces) = 1)"""
     is_sound = F.expr(f"forall(geom.pieces, piece -> {fits})")
     return F.when((feature_verdict() != KEPT) | is_sound, feature_verdict()).otherwise("malformed")
 
@@ -142,7 +143,9 @@ def _as_stored(rows: pa.RecordBatch, fields: list[str]) -> pa.RecordBatch:
     """The typed columns, one column for each field, the geometry and its box."""
     pairs, sizes = unnest(rows["attrs"])
     places = np.full((len(fields), len(rows)), -1)
-    places[pc.index_in(pairs.field("k"), pa.array(fields, pa.string())).to_numpy(), owners_of(sizes)] = np.arange(len(pairs))
+    places[
+        pc.index_in(pairs.field("k"), pa.array(fields, pa.string())).to_numpy(), owners_of(sizes)
+    ] = np.arange(len(pairs))
     texts = [pairs.field("v").take(pa.array(own, mask=own < 0)) for own in places]
     wkb = applied_where(rows["geom"].is_valid(), encode_wkb, rows["geom"], pa.binary())
     names = {}

@@ -42,7 +42,7 @@ class ByCell:
         return Partitioned(features, let("points", "flatten(flatten(geom.pieces.rings))", cell), order)
 
     def near(self, places: DataFrame, margin: float = 0.0) -> list[int]:
-        """The partitions that can hold a shape within ``margin`` of some places, each a ``geom`` or the sides of a box."""
+        """The partitions that can hold a shape within ``margin`` of some places, each a ``geom`` or a box."""
         if "geom" in places.columns:
             places = places.select(computed_once(**G.bounding_box(G.vertices(F.col("geom")))))
 

@@ -105,7 +105,7 @@ def committed_documents(store: Store, name: str, scope: Column | None = None) ->
 
 
 def read_documents(documents: DataFrame) -> DataFrame:
-    """Parse ``committed_documents`` back: one row per element and document, with ``version``, ``timestamp`` and ``action`` text."""
+    """Parse ``committed_documents`` back: each one's elements, with ``version``, ``timestamp`` and ``action`` text."""
 
     def elements(document: dict):
         for chunk in split_osm_xml(Blob(document["uri"], 0, document["size"], None), {}, CHUNK_BYTES):
@@ -115,7 +115,9 @@ def read_documents(documents: DataFrame) -> DataFrame:
 
     schema = ", ".join(f"{name} {kind}" for name, kind in ELEMENT_SCHEMA.items())
     spread = documents.repartition(task_count(documents.sparkSession))
-    return of_unknown_size(flat_map_rows(spread, elements, f"scope string, {schema}, version string, timestamp string, action string"))
+    return of_unknown_size(
+        flat_map_rows(spread, elements, f"scope string, {schema}, version string, timestamp string, action string")
+    )
 
 
 def read_graph(documents: DataFrame) -> DataFrame:

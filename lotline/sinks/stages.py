@@ -32,6 +32,10 @@ def stage_extent(store: Store, name: str) -> tuple[float, float, float, float] |
 
 def read_window(store: Store, name: str, xmin: float, ymin: float, xmax: float, ymax: float) -> DataFrame:
     """The features of a stage whose box meets the window. Distant folders are not even listed."""
-    window = store.spark.range(1).withColumns({side: F.lit(float(at)) for side, at in zip(G.BOX, (xmin, ymin, xmax, ymax))})
+    window = store.spark.range(1).withColumns(
+        {side: F.lit(float(at)) for side, at in zip(G.BOX, (xmin, ymin, xmax, ymax))}
+    )
     near = store.read(name, partitions=ByCell(store.notes[f"cell_side/{name}"]).near(window))
-    return near.where((F.col("xmin") <= xmax) & (F.col("xmax") >= xmin) & (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin))
+    return near.where(
+        (F.col("xmin") <= xmax) & (F.col("xmax") >= xmin) & (F.col("ymin") <= ymax) & (F.col("ymax") >= ymin)
+    )

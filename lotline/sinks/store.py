@@ -128,7 +128,9 @@ class Store:
         with ExitStack() as claims:
             for name in written:
                 claims.enter_context((self.root / f"{name}/{attempt}").claimed())
-            writes = [partial(self._write, rows, f"{name}/{attempt}", staying.get(name, [])) for name, rows in written.items()]
+            writes = [
+                partial(self._write, rows, f"{name}/{attempt}", staying.get(name, [])) for name, rows in written.items()
+            ]
             tables = self._tables | dict(zip(written, run_together(self.spark, writes)))
             when_written()
         record = {"version": version, "notes": self.notes | dict(notes or {}), "tables": tables}

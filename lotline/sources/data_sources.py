@@ -10,7 +10,8 @@ The options are:
 - ``kinds``: the wanted kinds of map element.
 - ``pushFilters``: also skip the files, blocks and shapes that a query's filters rule out. Spark 4.1 remembers pushed
   filters for every later use of the same loaded DataFrame, so ask for this only on one that is scanned once.
-- ``pathGlobFilter`` on file names, ``ignoreCorruptFiles``, ``chunkBytes``, and ``encoding`` for shapefiles that name none.
+- ``encoding``: that of the shapefiles which name none.
+- ``pathGlobFilter`` on file names, ``ignoreCorruptFiles`` and ``chunkBytes``.
 
 Unlike ``scan_layers`` and ``scan_extracts``, these sources shuffle and store nothing. They give no report, and cannot
 take back the earlier chunks of a large file that proves corrupt.
@@ -82,14 +83,18 @@ class _FileReader(DataSourceReader):
     def __init__(self, options: Mapping[str, str], schema: StructType | None = None):
         self._uri, self._pattern = as_uri(options["path"]), options.get("pathGlobFilter", "*")
         self._ignores_corrupt = options.get("ignoreCorruptFiles", "false").lower() == "true"
-        self._encoding, self._chunk_bytes = options.get("encoding", "utf-8"), int(options.get("chunkBytes", CHUNK_BYTES))
+        self._encoding, self._chunk_bytes = (
+            options.get("encoding", "utf-8"), int(options.get("chunkBytes", CHUNK_BYTES))
+        )
         self._takes_filters = options.get("pushFilters", "false").lower() == "true"
         self._schema, self._kinds, self._filters = schema and to_arrow_schema(schema), _listed(options, "kinds"), []
 
     def pushFilters(self, filters: list[Filter]) -> Iterable[Filter]:
         """Use the filters that compare one column. Spark still applies them all."""
         if self._takes_filters:
-            self._filters = [(name, condition) for name, condition in map(_as_condition, filters) if condition is not None]
+            self._filters = [
+                (name, condition) for name, condition in map(_as_condition, filters) if condition is not None
+            ]
         return filters
 
     def partitions(self) -> list[InputPartition]:
@@ -114,7 +119,11 @@ class _FileReader(DataSourceReader):
     def files(self) -> list[_Split]:
         """The files that the pattern and the filters on ``file_path`` leave."""
         found = _list(self._uri)
-        names = [name for name in found if name.endswith(self.suffixes) and fnmatchcase(name.rpartition("/")[2], self._pattern)]
+        names = [
+            name
+            for name in found
+            if name.endswith(self.suffixes) and fnmatchcase(name.rpartition("/")[2], self._pattern)
+        ]
         splits = []
         for name in self.passing("file_path", sorted(names)):
             beside = {suffix: found.get(f"{name.removesuffix('.shp')}.{suffix}") for suffix in SIDECARS}
@@ -184,7 +193,9 @@ class _ExtractReader(_FileReader):
         decode = decode_osm_xml if file_path.endswith(".osm") else decode_osm_pbf
         rows = decode(chunk, self.passing("kind", self._kinds or KINDS), self._schema.names).rows
         if isinstance(rows, list):
-            fields = {"id": pa.int64()} | {field.name: field.type for field in self._schema if field.name != "file_path"}
+            fields = {"id": pa.int64()} | {
+                field.name: field.type for field in self._schema if field.name != "file_path"
+            }
             rows = pa.array(rows, pa.struct(fields))
         return self.filtered(pa.Table.from_struct_array(rows))
 
@@ -250,7 +261,7 @@ def _as_condition(pushed: Filter) -> tuple[str, pc.Expression | None]:
 
 
 def _list(uri: str) -> dict[str, Blob]:
-    """Everything under a folder by relative path, with its sub-folders listed side by side; or one file and its sidecars."""
+    """All files under a folder by relative path, its sub-folders listed side by side; or one file and its sidecars."""
     system, path = task_file_system(uri)
     top = system.get_file_info(path)
     if top.is_file:

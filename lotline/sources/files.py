@@ -251,7 +251,9 @@ def _split(readers: Mapping[str, Reader], chunk_bytes: int, source: dict) -> Ite
 
 
 def _with_columns(rows: pa.StructArray, wanted: pa.StructType) -> pa.StructArray:
-    return pa.StructArray.from_arrays([rows.field(field.name).cast(field.type) for field in wanted], fields=list(wanted))
+    return pa.StructArray.from_arrays(
+        [rows.field(field.name).cast(field.type) for field in wanted], fields=list(wanted)
+    )
 
 
 def _size(row: dict) -> int:
@@ -279,7 +281,9 @@ def _decode_chunks(
         summary = row | facts | {"slots": len(rows), "features": len(slots)}
         if not keep_records:
             return summary, None
-        records = pa.array(rows, record_type) if isinstance(rows, list) else _with_columns(rows, record_type).take(slots)
+        records = (
+            pa.array(rows, record_type) if isinstance(rows, list) else _with_columns(rows, record_type).take(slots)
+        )
         origin = pa.array([row], summary_type).take(np.zeros_like(slots))
         return summary, pa.record_batch([*origin.flatten(), slots, *records.flatten()], schema=pa.schema(row_type))
 

@@ -12,7 +12,7 @@ from typing import BinaryIO, NamedTuple
 
 from lotline.sources.formats.chunks import BLOB_TYPE, Blob
 
-ZIP_ENTRY_TYPE = f"struct<name: string, method: int, checksum: bigint, size: bigint, packed_size: bigint, content: {BLOB_TYPE}>"
+ZIP_ENTRY_TYPE = f"struct<name:string,method:int,checksum:bigint,size:bigint,packed_size:bigint,content:{BLOB_TYPE}>"
 
 # The header before a zip member: its signature, and the lengths of the name and the extra field that follow.
 _LOCAL_HEADER, _LOCAL_SIGNATURE = "<4s22xHH", b"PK\3\4"

@@ -32,7 +32,7 @@ def split_osm_xml(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int, ca
 
 
 def decode_osm_xml(chunk: Chunk, kinds: Collection[str] = _KINDS, columns: Collection[str] | None = None) -> Decoded:
-    """The elements of some ``kinds`` in a well-formed document. Tags and members are left empty unless ``columns`` has them."""
+    """The elements of some ``kinds`` in a document. Tags and members are left empty unless ``columns`` has them."""
     elements, current = [], None
     wants_members, wants_tags = is_wanted("members", columns), is_wanted("tags", columns)
 

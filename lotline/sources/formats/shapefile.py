@@ -79,7 +79,9 @@ def decode_shapefile(chunk: Chunk, fields: Collection[str] | None = None) -> Dec
     records = Records(chunk)
     names = [name for name in records.fields if is_wanted(name, fields)]
     attrs = attribute_lists({name: records.texts(name) for name in names}, len(records))
-    return Decoded(structs(attrs=attrs, geom=records.geometries(records.deleted)), tuple(records.fields), records.deleted)
+    return Decoded(
+        structs(attrs=attrs, geom=records.geometries(records.deleted)), tuple(records.fields), records.deleted
+    )
 
 
 def _declared_content(file: Blob) -> Blob:

@@ -104,7 +104,9 @@ def decode_geojson(chunk: Chunk, fields: Collection[str] | None = None) -> Decod
     for feature in parsed if len(chunk.parts) == 3 else parsed["features"]:
         properties = feature.get("properties") or {}
         names.update(properties)
-        attrs = [(_encodable(name), _property_text(value)) for name, value in properties.items() if is_wanted(name, fields)]
+        attrs = [
+            (_encodable(name), _property_text(value)) for name, value in properties.items() if is_wanted(name, fields)
+        ]
         records.append({"attrs": attrs, "geom": geometry_from_geojson(feature.get("geometry"))})
     return Decoded(records, tuple(names))
 

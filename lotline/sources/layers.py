@@ -72,7 +72,9 @@ def scan_layers(
     sources = _with_sidecars(members.unionByName(loose, allowMissingColumns=True))
     wanted = None if fields is None else {name.lower() for name in fields}
     readers = {name: one._replace(decode=partial(one.decode, fields=wanted)) for name, one in _READERS.items()}
-    return scan_files(sources, readers, {"attrs": PAIRS_TYPE, "geom": GEOMETRY_TYPE}, encoding, chunk_bytes, keep_records)
+    return scan_files(
+        sources, readers, {"attrs": PAIRS_TYPE, "geom": GEOMETRY_TYPE}, encoding, chunk_bytes, keep_records
+    )
 
 
 def read_parquet_layer(spark: SparkSession, location: str) -> DataFrame:
@@ -150,7 +152,9 @@ def _archive_members(archives: DataFrame, chunk_bytes: int) -> DataFrame:
     spark, outcome = archives.sparkSession, "status string, reason string"
     is_split = F.expr(f"format = 'zip' AND content.size > {chunk_bytes:d}")
     listed = f"file_path string, entry {ZIP_ENTRY_TYPE}, {outcome}"
-    entries = flat_map_rows(archives.where(is_split), _list_zip, listed, lambda row: row["entry"].packed_size if "entry" in row else 0)
+    entries = flat_map_rows(
+        archives.where(is_split), _list_zip, listed, lambda row: row["entry"].packed_size if "entry" in row else 0
+    )
     dealt = entries.repartition(task_count(spark), "file_path", "entry.name")
     unpack = partial(_unpack, SharedPath(spark, scratch_folder(spark, "unpacked")).uri, chunk_bytes)
     return flat_map_rows(

@@ -222,7 +222,9 @@ def test_every_feature_is_accounted_for(report, features):
         first = next(iter(made := model.top_level[row["feature_id"]]), None)
         element, fate, loss = model.elements.get(first, {}), "written" if made else "skipped", (None, None)
         if made and winners[first] != row["feature_id"]:
-            fate, loss = "overwritten", (winners[first], tags_text(default_tags(row["attrs"]).items() - element["tags"].items()))
+            fate, loss = "overwritten", (
+                winners[first], tags_text(default_tags(row["attrs"]).items() - element["tags"].items())
+            )
         expected.append((row["feature_id"], row["layer"], fate, len(made), element.get("kind"), first, *loss))
     assert_same_rows(report, expected)
     assert set(report["fate"].to_pylist()) == {"written", "overwritten", "skipped"}
@@ -240,7 +242,9 @@ def test_parcels_become_the_zones_that_jts_unites(report, jts, features):
             attrs = [{"k": "ZONING", "v": zoning}, {"k": "PARCELS", "v": str(len(owners))}]
             converted.append({"feature_id": 0, "layer": "parcels", "attrs": attrs, "geom": polygon(*rings, srid=srid)})
     model = model_of(sorted(converted, key=lambda row: row["layer"]))
-    expected = [(e["kind"], *bounds(model.positions(n)), tags_text(e["tags"])) for n, e in model.elements.items() if e["tags"]]
+    expected = [
+        (e["kind"], *bounds(model.positions(n)), tags_text(e["tags"])) for n, e in model.elements.items() if e["tags"]
+    ]
     assert_same_rows(report.drop_columns("element_id"), expected, tolerance=2e-7)
 
 

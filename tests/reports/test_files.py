@@ -258,7 +258,7 @@ def test_restarted_import_equals_an_uninterrupted_one(report, table_import):
 
 @pytest.fixture(scope="module")
 def file_import(jts, sources, records, extracts, data_dir):
-    """What importing the whole districts exports, with their map elements, the keys of their areas, and their addresses."""
+    """What importing the whole districts exports, then their map elements, their areas' keys and their addresses."""
 
     def complete(path):
         folder = path.rpartition("/")[0]
@@ -298,7 +298,9 @@ def test_edits_of_mapped_buildings(report, file_import, data_dir):
     for key, (row, *others) in ((key, own.values()) for key, own in met.items()):
         offered = dict(zip(("addr:housenumber", "addr:street", "addr:postcode"), main_tags(row, rules)))
         offered |= rules["constant"] if offered["addr:street"] else {}
-        if not others and (gained := {name: text for name, text in offered.items() if text and not elements[key][3].get(name)}):
+        if not others and (
+            gained := {name: text for name, text in offered.items() if text and not elements[key][3].get(name)}
+        ):
             gains[key] = gained
     needed = set(gains)
     while more := {member[:2] for key in needed for member in elements[key][2]} & elements.keys() - needed:
@@ -323,7 +325,9 @@ def test_tags_of_mapped_nodes(report, extracts):
 
 @examines(files.delivered_street_postcodes)
 def test_postcodes_of_delivered_streets(report, records):
-    pairs = Counter((own["ST_NAME"], own["ZIP_CODE"]) for path, _, _, own, _ in records if path.endswith("/address.shp"))
+    pairs = Counter(
+        (own["ST_NAME"], own["ZIP_CODE"]) for path, _, _, own, _ in records if path.endswith("/address.shp")
+    )
     assert_same_rows(report, [(*pair, count) for pair, count in pairs.items() if pair[0]])
 
 
@@ -333,10 +337,17 @@ def test_exchanged_features_come_back_bit_for_bit(report, data_dir):
         if not is_usable(geom):
             return None, None, None, 0, 0, *[None] * 4
         points = [point for ring in rings_of(geom) for point in ring]
-        return well_known_binary(geom).hex().upper(), geom["srid"] or srid, geom["kind"], len(geom["pieces"]), len(points), *bounds(points)
+        return well_known_binary(geom).hex().upper(), geom["srid"] or srid, geom["kind"], len(
+            geom["pieces"]
+        ), len(points), *bounds(points)
 
     expected = [
-        (name, row.get("gid", row.get("feature_id")), row.get("layer"), *described(row["geom"], 4326 if "layer" in row else 2248))
+        (
+            name,
+            row.get("gid", row.get("feature_id")),
+            row.get("layer"),
+            *described(row["geom"], 4326 if "layer" in row else 2248),
+        )
         for name in files.EXCHANGED_TABLES
         for row in table_rows(data_dir, name)
     ]

@@ -40,7 +40,7 @@ def element_trees(geom: dict) -> list[tuple]:
 
 
 class GraphModel:
-    """``elements`` by id, the ``last_id`` and the ``top_level`` ids by key, for ``(key, geom, tags)`` features in order."""
+    """``elements`` by id, the ``last_id`` and ``top_level`` ids by key, for ordered ``(key, geom, tags)`` features."""
 
     def __init__(self, features, start_id: int = 0):
         self.elements, self.last_id, self.top_level = {}, start_id, defaultdict(list)
@@ -69,7 +69,9 @@ class GraphModel:
     def positions(self, number: int) -> list[tuple]:
         """Those of an element's nodes, at any depth."""
         element = self.elements[number]
-        return [element["position"]] if "position" in element else [p for _, ref, _ in element["members"] for p in self.positions(ref)]
+        return [element["position"]] if "position" in element else [
+            p for _, ref, _ in element["members"] for p in self.positions(ref)
+        ]
 
     def counts(self) -> tuple:
         kinds = [element["kind"] for element in self.elements.values()]

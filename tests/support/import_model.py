@@ -73,7 +73,7 @@ def assemble(jts, elements: dict) -> dict[tuple, list]:
 def imported(jts, footprints: list, addresses: list[dict], mapped: list[dict], rules) -> list[tuple]:
     """Dataset, kind, building, house number, street, postcode, west and south of what an import exports.
 
-    Each kept address with a point is also given its ``dataset``, and the places of the ``mapped`` buildings that it meets.
+    Each kept address with a point is also given its ``dataset``, and the places of the ``mapped`` buildings it meets.
     """
     raw = LayerModel(jts, dict(enumerate(footprints)))
     lines = {tuple(chain): douglas_peucker(chain, 0.001) for chain in chains(raw.edges)}

@@ -57,10 +57,12 @@ class LayerModel:
 
 
 def meet(one: dict, other: dict) -> bool:
-    """Whether two shapes share a point: their noded outlines share a vertex, or a ring starts inside or on the other."""
+    """Whether two shapes share a point: their noded outlines share a vertex, or a ring starts in or on the other."""
     owners = defaultdict(set)
     for edge, sides in exact_edges([(0, rings_of(one)), (1, rings_of(other))]).items():
         owners[edge[0]] |= sides
         owners[edge[1]] |= sides
-    inside = (covers(a, ring[0]) or touches(a, ring[0]) for a, b in ((one, other), (other, one)) for ring in rings_of(b))
+    inside = (
+        covers(a, ring[0]) or touches(a, ring[0]) for a, b in ((one, other), (other, one)) for ring in rings_of(b)
+    )
     return {0, 1} in owners.values() or any(inside)

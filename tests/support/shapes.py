@@ -79,7 +79,7 @@ def turned(geom: dict, east: float = 0, angle: float = 0.5, digits: int = 20) ->
 
 
 def knotted_polygon() -> dict:
-    """A polygon whose spikes and crossings all lie within rounding error of one line. Its even-odd area is 4280 / 11."""
+    """A polygon with spikes and crossings within rounding error of one line. Its even-odd area is 4280 / 11."""
     rings = closed((20, 20), (10, 50), (10, 50), (20, 10), (20, 50)), closed((20, 0), (0, 50), (50, 10), (20, 40))
     return turned(polygon(*rings), angle=0.3)
 

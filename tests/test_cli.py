@@ -102,8 +102,11 @@ def test_layers_are_united_then_queried_by_a_script_and_exchanged_as_geoparquet(
     united = Store(spark, str(tmp_path / "united"))
     assert_same_rows(united.read("left_out").select("file_path", "status"), [("b.shp", "unsupported")])
 
-    (tmp_path / "script.sql").write_text("CREATE TABLE lots AS SELECT layer, reproject(geom, 2248) AS geom FROM united;")
-    main(["sql", str(tmp_path / "script.sql"), str(tmp_path / "made"), "--table", f"united={united.folders('features')[0]}"])
+    (tmp_path / "script.sql").write_text(
+        "CREATE TABLE lots AS SELECT layer, reproject(geom, 2248) AS geom FROM united;"
+    )
+    table = f"united={united.folders('features')[0]}"
+    main(["sql", str(tmp_path / "script.sql"), str(tmp_path / "made"), "--table", table])
     main(["geoparquet", capsys.readouterr().out.split()[-1], str(tmp_path / "exchanged")])
     loaded = read_geoparquet(spark, dataset_pattern(Store(spark, str(tmp_path / "exchanged"))))
     assert_same_rows(loaded.select("row.layer", "geom.srid", area(loaded.geom)), [("a", 2248, 1200.0)], tolerance=1e-4)
@@ -115,4 +118,6 @@ def test_a_knotted_outline_passes_through_an_import(spark, tmp_path):
     main(["import", str(tmp_path / "in"), str(tmp_path / "out"), "--tables", *PLACE_OPTIONS])
     buildings = Store(spark, str(tmp_path / "out")).read("new_buildings")
     areas = [row[0] for row in buildings.select(area(buildings.geom)).collect()]
-    assert sum(areas) == pytest.approx(4280 / 11) and exported_tags(tmp_path / "out") == [{"building": "yes"}] * len(areas)
+    assert sum(areas) == pytest.approx(4280 / 11) and exported_tags(tmp_path / "out") == [
+        {"building": "yes"}
+    ] * len(areas)

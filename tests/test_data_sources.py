@@ -20,7 +20,9 @@ LOTS = [[str(n), "ELM" if n % 3 else "OAK", "x"] for n in range(30)]
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     register_sources(spark)
-    files = build.shapefile("north/lots", build.POINT, [[[(n, 2)]] for n in range(30)], ["N", "STREET", "NOTE"], LOTS, [2])
+    files = build.shapefile(
+        "north/lots", build.POINT, [[[(n, 2)]] for n in range(30)], ["N", "STREET", "NOTE"], LOTS, [2]
+    )
     files |= build.shapefile("south/deep/lots", build.POINT, [[[(5, 6)]]], ["N"], [["99"]])
     files |= {"north/map.osm": build.osm_xml(ELEMENTS), "south/map.osm.pbf": build.osm_pbf(ELEMENTS)}
     return build.write_folder(tmp_path_factory.mktemp("deliveries"), files)
@@ -31,7 +33,9 @@ def handed_over(source_type, filters: list, **options) -> list[tuple]:
     source = source_type(options | {"pushFilters": "true"})
     reader = source.reader(DataType.fromDDL(source.schema()))
     assert list(reader.pushFilters(filters)) == filters
-    return [tuple(row.values()) for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()]
+    return [
+        tuple(row.values()) for part in reader.partitions() for batch in reader.read(part) for row in batch.to_pylist()
+    ]
 
 
 def test_shapefiles_load_in_chunks_with_the_fields_of_the_first(spark, folder):
@@ -53,7 +57,9 @@ def test_maps_load_alike_from_both_formats_and_a_loaded_table_can_be_filtered_tw
 
 def test_filters_spare_files_kinds_and_rows(spark, folder):
     in_the_south = StringStartsWith(("file_path",), "south")
-    assert handed_over(ExtractSource, [in_the_south, Not(EqualTo(("kind",), "node"))], path=folder, columns="kind, id") == [
+    assert handed_over(
+        ExtractSource, [in_the_south, Not(EqualTo(("kind",), "node"))], path=folder, columns="kind, id"
+    ) == [
         ("way", 1),
         ("relation", 1),
     ]
@@ -65,7 +71,9 @@ def test_shapes_are_decoded_only_for_the_rows_and_queries_that_need_them(spark,
     files["lots.shp"] = files["lots.shp"][:-8] + struct.pack("<d", float("nan"))
     path = build.write_folder(tmp_path, files)
     assert handed_over(ShapefileSource, [], path=path, columns="n") == [("good",), ("bad",)]
-    assert handed_over(ShapefileSource, [EqualTo(("n",), "good")], path=path, columns="n, geom") == [("good", point(1, 2))]
+    assert handed_over(
+        ShapefileSource, [EqualTo(("n",), "good")], path=path, columns="n, geom"
+    ) == [("good", point(1, 2))]
     with pytest.raises(ValueError, match="lots.shp cannot be read"):
         handed_over(ShapefileSource, [], path=path)
 

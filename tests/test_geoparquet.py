@@ -52,7 +52,9 @@ def test_well_known_binary_in_either_byte_order_and_with_extra_axes():
     forms = list(product(SHAPES, "<>", range(3)))
     assert decoded([well_known_binary(*form) for form in forms]) == [(geom, None) for geom, *_ in forms]
     mixed = struct.pack("<BII", 1, 6, 1) + well_known_binary(polygon(*YARD), ">")
-    extended, empty = struct.pack("<BII3d", 1, 0xA0000001, 3857, 1, 2, 3), struct.pack("<BI2d", 1, 1, *[float("nan")] * 2)
+    extended, empty = (
+        struct.pack("<BII3d", 1, 0xA0000001, 3857, 1, 2, 3), struct.pack("<BI2d", 1, 1, *[float("nan")] * 2)
+    )
     nested = struct.pack("<BII", 1, 7, 3) + empty + well_known_binary(SHAPES[3]) + struct.pack("<BII", 1, 3, 0)
     assert [geom for geom, _ in decoded([mixed, extended, empty, nested], None)] == [
         multipolygon(YARD, srid=None),
@@ -90,7 +92,9 @@ def test_a_table_survives_bit_for_bit_and_every_file_describes_itself(spark, tmp
         assert (geo["version"], geo["primary_column"], column["crs"]["id"]["code"]) == ("1.1.0", "geometry_", 2248)
         assert column["geometry_types"] and column["covering"]["bbox"]["xmin"] == ["bbox", "xmin"]
     loaded = read_geoparquet(spark, dataset_pattern(store)).orderBy("row.gid").select("row.Geometry", "wkb", "geom")
-    assert rows_of(loaded) == [(n / 2, geom and well_known_binary(geom), geom) for n, geom in enumerate(SHAPES + [None] * 4, 1)]
+    assert rows_of(loaded) == [
+        (n / 2, geom and well_known_binary(geom), geom) for n, geom in enumerate(SHAPES + [None] * 4, 1)
+    ]
     with pytest.raises(OutputExistsError):
         export_table(table, "lots", str(tmp_path))
     emptied = export_table(table.limit(0), "lots", str(tmp_path), force=True)
@@ -116,7 +120,9 @@ def test_each_layer_has_its_own_fields_and_system(spark, tmp_path):
 
 def test_files_of_other_tools(spark, tmp_path):
     columns = {"n": [1, 2], "shape": [well_known_binary(point(1, 2), ">", 1), b"not a shape"]}
-    systems = [(None, None), ({}, 4326), ({"crs": None}, None), ({"crs": {"id": {"authority": "EPSG", "code": "3857"}}}, 3857)]
+    systems = [
+        (None, None), ({}, 4326), ({"crs": None}, None), ({"crs": {"id": {"authority": "EPSG", "code": "3857"}}}, 3857)
+    ]
     for n, (described, _) in enumerate(systems):
         foreign_file(tmp_path / "all" / f"kind={n}" / "part.parquet", columns, described)
     loaded = read_geoparquet(spark, str(tmp_path / "all"))
@@ -138,5 +144,7 @@ def test_the_converter_makes_the_same_documents_of_both_forms_of_a_table(spark,
     (dataset,) = tmp_path.glob("exchanged/datasets/*/buildings.parquet")
     for name, path in (("struct", source), ("binary", dataset)):
         convert_source(spark, str(path), str(tmp_path / name))
-    first, second = ({path.name: path.read_bytes() for path in tmp_path.glob(f"{name}/osm/*/*.osm")} for name in ("struct", "binary"))
+    first, second = (
+        {path.name: path.read_bytes() for path in tmp_path.glob(f"{name}/osm/*/*.osm")} for name in ("struct", "binary")
+    )
     assert first == second != {}

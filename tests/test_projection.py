@@ -94,7 +94,11 @@ def test_a_proj_string_outranks_a_code_which_outranks_the_layer(spark):
 
 def test_a_thousand_systems_are_converted_by_one_plan(spark):
     def prj(n: int) -> str:
-        name, extra = [("Lambert_Conformal_Conic", "Standard_Parallel_1"), ("Transverse_Mercator", "Latitude_Of_Origin"), ("Mercator", "Standard_Parallel_1")][n % 3]
+        name, extra = [
+            ("Lambert_Conformal_Conic", "Standard_Parallel_1"),
+            ("Transverse_Mercator", "Latitude_Of_Origin"),
+            ("Mercator", "Standard_Parallel_1"),
+        ][n % 3]
         return (
             f'PROJCS["local",GEOGCS["x",DATUM["x",SPHEROID["GRS_1980",6378137.0,298.257222101]]],PROJECTION["{name}"],'
             f'PARAMETER["Central_Meridian",{n / 10}],PARAMETER["{extra}",{20 + n % 40}],UNIT["Meter",1]]'

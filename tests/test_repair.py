@@ -169,7 +169,10 @@ def test_ten_thousand_rotated_shapes_of_several_rings_keep_their_even_odd_area(s
     def ring() -> list:
         return closed(*[(10 * rng.randint(0, 5), 10 * rng.randint(0, 5)) for _ in range(rng.randint(3, 5))])
 
-    upright = [multipolygon(*[[ring() for _ in range(count)] for count in rng.choice([[2], [2], [1, 1], [2, 1]])]) for _ in range(500)]
+    upright = [
+        multipolygon(*[[ring() for _ in range(count)] for count in rng.choice([[2], [2], [1, 1], [2, 1]])])
+        for _ in range(500)
+    ]
     shapes = [turned(geom, rng.uniform(0, 1e6), angle / 10) for geom in upright for angle in range(20)]
     results = [row["geom"] for row in applied(spark, make_valid, [knotted_polygon(), *shapes])]
     expected = [area for geom in upright for area in [even_odd_area(*pieces_of(geom))] * 20]

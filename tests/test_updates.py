@@ -128,7 +128,9 @@ def test_one_footprint_edit_opens_only_nearby_files(spark, tmp_path, opened_file
 
 def test_one_address_edit_opens_only_nearby_files(spark, tmp_path, opened_files):
     mapped = [(n, "yes", None, on_map(polygon(lot(5000 * n + 600, 500, 5000 * n + 640, 530)))) for n in range(30)]
-    inputs = footprints(spark, *DISTANT_LOTS), frame(spark, "raw_addresses", [at(n + 1, 5000 * n + 510, 510) for n in range(30)])
+    inputs = footprints(spark, *DISTANT_LOTS), frame(
+        spark, "raw_addresses", [at(n + 1, 5000 * n + 510, 510) for n in range(30)]
+    )
     store = start_conflation(*inputs, frame(spark, "mapped_polygons", mapped), str(tmp_path), **APART)
     stored, opened = len(list(tmp_path.rglob("*.parquet"))), opened_files(store)
 
