@@ -4,9 +4,11 @@ import math
 import random
 from functools import partial
 
+import pyarrow as pa
 import pytest
 
 from lotline.functions.validity import doubtful_line, doubtful_polygon
+from lotline.kernels.outlines import Outlines
 from lotline.operators.repair import (
     flag_invalid,
     make_valid,
@@ -235,6 +237,16 @@ def test_each_piece_of_a_sound_shape_is_a_part_of_its_own(spark):
     assert len(parts) == len({bytes(row.part) for row in parts}) == 2
 
 
+@pytest.mark.parametrize(
+    "step", [Outlines.defects, Outlines.even_depth_polygons, Outlines.even_odd_polygons, Outlines.split_lines]
+)
+def test_a_shape_gets_the_same_answer_alone_as_in_a_batch(step):
+    geoms = [*GROUPS["invalid"], *VALID[:-1], multipolygon([], [[]]), *GROUPS["grid"][:30]]
+    shapes = pa.array([[piece["rings"] for piece in geom["pieces"]] for geom in geoms])
+    alone = [step(Outlines(shapes[n : n + 1]))[0].as_py() for n in range(len(shapes))]
+    assert step(Outlines(shapes)).to_pylist() == alone
+
+
 def test_other_kinds_pass_through(spark):
     table = footprints(spark, None, point(1, 1))
     assert rows_of(repair_lines(make_valid(table))) == rows_of(table)
