@@ -62,13 +62,13 @@ class Segment(NamedTuple):
         """Whether the point is one of the segment's ends."""
         return f"({x} = {self.x1} AND {y} = {self.y1} OR {x} = {self.x2} AND {y} = {self.y2})"
 
-    def holds(self, x: str, y: str) -> str:
-        """Whether the point lies on the segment, ends included."""
-        return f"({self.box_meets(x, y, x, y)} AND {self.cross(x, y)} = 0)"
+    def holds(self, x: str, y: str, side: str | None = None) -> str:
+        """Whether the point lies on the segment, ends included. ``side`` may stand in for ``cross``."""
+        return f"({self.box_meets(x, y, x, y)} AND {side or self.cross(x, y)} = 0)"
 
-    def crosses_ray(self, x: str, y: str) -> str:
+    def crosses_ray(self, x: str, y: str, side: str | None = None) -> str:
         """Whether the segment crosses the ray going east from the point. Of its ends, only the lower counts."""
-        return f"(({self.y1} > {y}) != ({self.y2} > {y}) AND ({self.cross(x, y)} > 0) = ({self.y2} > {y}))"
+        return f"(({self.y1} > {y}) != ({self.y2} > {y}) AND ({side or self.cross(x, y)} > 0) = ({self.y2} > {y}))"
 
     def meets(self, other: "Segment") -> str:
         """Whether the two segments share a point."""

@@ -101,6 +101,11 @@ def points_of(vertices: pa.StructArray) -> np.ndarray:
     return paired(*[axis.to_numpy(zero_copy_only=False) for axis in vertices.flatten()[:2]])
 
 
+def point_columns(coordinates: pa.Array) -> np.ndarray:
+    """Equally long lists of ``x, y, x, y, ...`` as one array for each of their points."""
+    return coordinates.flatten().to_numpy().view(complex).reshape(len(coordinates), -1).T
+
+
 def vertices_of(points: np.ndarray, is_null: np.ndarray | None = None) -> pa.StructArray:
     """The reverse of ``points_of``."""
     return structs(is_null, x=points.real, y=points.imag)

@@ -37,7 +37,7 @@ def polygonize(lines: DataFrame, srid: int | None, by: Sequence[str] = (), left_
     box = G.bounding_box(G.vertices(F.col("geom")))
     outlines = shells.select(*by, "face", (box["xmax"] - box["xmin"]).alias("width"), "geom")
     corners = islands.select(*by, F.col("face").alias("island"), F.inline(F.slice(F.get("holes", 0), 1, 1)))
-    enclosed = points_in_shapes(corners, outlines, by, shape_count(boundaries)).where(~F.col("on_outline"))
+    enclosed = points_in_shapes(corners, outlines, by, shape_count(boundaries), exact=True).where("NOT on_outline")
     parents = enclosed.groupBy("island").agg(F.min_by("face", "width").alias("face"))
     adopted = parents.join(islands.select(F.col("face").alias("island"), "holes"), "island")
     adopted = adopted.groupBy("face").agg(F.flatten(F.collect_list("holes")).alias("adopted"))

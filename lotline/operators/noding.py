@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lotline.functions import geometry as G
 from lotline.functions.columns import once
 from lotline.functions.segments import Segment
-from lotline.kernels.arrays import nest, owners_of, points_of, unnest, vertices_of
+from lotline.kernels.arrays import nest, owners_of, point_columns, points_of, unnest, vertices_of
 from lotline.kernels.batches import batch_function
 from lotline.kernels.planar import crossings
 from lotline.kernels.snapping import REACH, route
@@ -89,13 +89,8 @@ def _is_near(segment: Segment, x: str, y: str) -> str:
     return f"({segment.box_meets(x, y, x, y)} AND NOT {segment.ends_at(x, y)} AND abs{segment.cross(x, y)} <= {margin})"
 
 
-def _as_points(coordinates: pa.Array) -> np.ndarray:
-    """Lists of ``x, y, x, y, ...`` as one array for each of their points."""
-    return coordinates.flatten().to_numpy().view(complex).reshape(len(coordinates), -1).T
-
-
 def _crossing_points(pairs: pa.Array) -> pa.Array:
-    rows, found = crossings(*_as_points(pairs))
+    rows, found = crossings(*point_columns(pairs))
     points = np.full(len(pairs), np.nan, complex)
     points[rows] = found
     return vertices_of(points, np.isnan(points))
@@ -104,7 +99,7 @@ def _crossing_points(pairs: pa.Array) -> pa.Array:
 def _routed_edges(segments: pa.StructArray) -> pa.Array:
     near, counts = unnest(segments.field("near"))
     is_hot = near.field("is_hot").to_numpy(zero_copy_only=False)
-    source, a, b = route(*_as_points(segments.field("ends")), owners_of(counts), points_of(near), is_hot)
+    source, a, b = route(*point_columns(segments.field("ends")), owners_of(counts), points_of(near), is_hot)
     return nest(pa.StructArray.from_arrays([a.real, a.imag, b.real, b.imag], G.SEGMENT), np.bincount(source))
 
 

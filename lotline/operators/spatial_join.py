@@ -9,11 +9,15 @@ are generated code. Both sides carry their other columns along, so those must ha
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import once
 from lotline.functions.segments import Segment
+from lotline.kernels.arrays import point_columns
+from lotline.kernels.batches import batch_function
+from lotline.kernels.planar import orientation
 from lotline.operators.grid import Boxes, box_join
 from lotline.operators.slabs import piece_slabs, ring_slabs
 
@@ -53,16 +57,18 @@ def meeting_pairs(left: DataFrame, right: DataFrame, where: Column | None = None
 
 
 def points_in_shapes(
-    points: DataFrame, shapes: DataFrame, on: Sequence[str] = (), count: int | None = None
+    points: DataFrame, shapes: DataFrame, on: Sequence[str] = (), count: int | None = None, exact: bool = False
 ) -> DataFrame:
     """The distinct combinations of a row with ``x`` and ``y`` and the other columns of a shape that it meets.
 
     Only rows that agree in ``on`` are compared. ``on_outline`` tells whether the point is exactly on a ring.
-    If the ``count`` of points is given and small, the shapes are not shuffled.
+    If the ``count`` of points is given and small, the shapes are not shuffled. With ``exact``, a point that
+    is within rounding error of a segment has its side decided in exact arithmetic.
     """
     steps = _with_segments(_candidates(box_join(Boxes.of_points(points, count), piece_slabs(shapes), on)), "b")
-    ray = f"IF(b.is_area AND {_B.crosses_ray('a.x', 'a.y')}, xxhash64(_pair), 0)"
-    return _touching_or_inside(steps, _carried(points, shapes, on), _B.holds("a.x", "a.y"), ray)
+    steps, side = (_with_exact_side(steps, "a.x", "a.y"), "_side") if exact else (steps, None)
+    ray = f"IF(b.is_area AND {_B.crosses_ray('a.x', 'a.y', side)}, xxhash64(_pair), 0)"
+    return _touching_or_inside(steps, _carried(points, shapes, on), _B.holds("a.x", "a.y", side), ray)
 
 
 def overlap_areas(left: DataFrame, right: DataFrame, where: Column | None = None) -> DataFrame:
@@ -115,6 +121,14 @@ def _with_segments(slab_pairs: DataFrame, side: str) -> DataFrame:
     return vertices.selectExpr("*", once(*fields))
 
 
+def _with_exact_side(steps: DataFrame, x: str, y: str) -> DataFrame:
+    """The right segments that reach a point's height, with the ``_side`` of them that it lies on."""
+    steps = steps.where(_B.reaches(y, y)).selectExpr("*", once(f"int({_B.sure_side(x, y)}) AS _side"))
+    close = F.expr(f"IF(_side = 0 AND NOT {_B.ends_at(x, y)}, array({', '.join([*_B, x, y])}), NULL)")
+    decide = batch_function(lambda rows: pa.array(orientation(*point_columns(rows))), "int", orientation.__name__)
+    return steps.withColumn("_side", F.coalesce(decide(close), "_side"))
+
+
 def _segment_pairs(slab_pairs: DataFrame) -> DataFrame:
     """Each left segment with each right one that reaches the left slab's heights. Larger shapes belong on the right."""
     return _with_segments(_with_segments(slab_pairs, "b").where(_B.reaches("a.ymin", "a.ymax")), "a")

@@ -113,6 +113,14 @@ def test_a_knot_within_rounding_error_is_noded_united_and_cleaned(spark):
         assert sum(describe(rings)[1] for rings in polygons_of(result)) == pytest.approx(4280 / 11)
 
 
+def test_a_corner_that_misses_a_wall_by_less_than_rounding_is_on_its_true_side(spark):
+    corner, wall = (3.075137867982538, -9.51543625342001), [
+        (-15.955734638857482, -15.665711989385086), (8.784399620034543, -7.670353532630487)
+    ]
+    table = footprints(spark, polygon(closed(*wall, (-18, 25))), polygon(closed(corner, (15, -16), (15, -12))))
+    assert [len(rings) for rings in polygons_of(outline_faces(table, None))] == [1, 1]
+
+
 def test_a_layer_keyed_by_shape_gives_the_faces_that_repair_unites(spark, jts):
     rng = random.Random(9)
     geoms = [turned(geom, angle=rng.random()) for geom in scribbles(seed=9, count=150, spread=0)]
