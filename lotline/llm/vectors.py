@@ -1,6 +1,5 @@
 """Embeddings as integer vectors, whose sums and products are exact in any order."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,12 +8,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Between vectors with a smaller squared length than this, squared distances and inner products fit in a long.
+_MAX_SQUARED_LENGTH = 2.0**60
+
 
 def quantize(embeddings: DataFrame, scale: float, *carried: Column, dimensions: int | None = None) -> DataFrame:
     """The ``carried`` columns and a ``vector`` of ``floor(scale * x)`` for each component of ``embedding``.
 
     A row is left out if its embedding is null, has a null or non-finite component, or has another length
-    than the given ``dimensions``. A component so large that squared distances would not fit in a long is
+    than the given ``dimensions``. An embedding so large that squared distances would not fit in a long is
     an error, which a smaller scale avoids.
     """
     rows = embeddings.select(*carried, F.col("embedding").cast("array<double>").alias("vector"))
@@ -27,8 +29,8 @@ def quantize(embeddings: DataFrame, scale: float, *carried: Column, dimensions:
             owners = np.repeat(np.arange(len(sizes)), sizes)
             usable = np.bincount(owners[~np.isfinite(values)], minlength=len(sizes)) == 0
             values, sizes = np.floor(scale * values[usable[owners]]), sizes[usable]
-            if np.any(2 * np.abs(values) * np.sqrt(np.repeat(sizes, sizes)) >= math.isqrt(1 << 62)):
-                raise ValueError(f"a component is too large for exact arithmetic at scale {scale}")
+            if np.any(np.bincount(owners[usable[owners]], values**2) >= _MAX_SQUARED_LENGTH):
+                raise ValueError(f"an embedding is too large for exact arithmetic at scale {scale}")
             vectors = pa.ListArray.from_arrays(np.append(0, sizes.cumsum()), values.astype(np.int32))
             yield batch.drop_columns("vector").filter(usable).append_column("vector", vectors)
 

@@ -58,7 +58,7 @@ class ColumnBlock:
     ) -> tuple[np.ndarray, np.ndarray]:
         """Some of the ``eligible`` rows with their exact scores, among them the best ``count`` of every window."""
         order = np.argsort(-np.abs(probe), kind="stable")
-        reach = np.sort(probe[order, None] * self._extremes[order], axis=1)
+        reach = np.sort(probe[order, None] * self._extremes[order], axis=1).astype(object)
         unread = (reach.sum(axis=0) - reach.cumsum(axis=0)).tolist()
         columns = self._exact_for(int(np.abs(reach).sum()))
         weights, rows = probe.astype(columns.dtype), np.flatnonzero(eligible)
