@@ -104,11 +104,10 @@ def _geoparquet(spark: SparkSession, args: argparse.Namespace) -> Store:
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Store:
     script, tables = SharedPath(spark, args.source).read_text(), dict(table.split("=", 1) for table in args.table)
     store = Store.create(spark, args.output, args.force)
-    folder = f"{store.root.uri}/v{store.version + 1:06d}"
-    store.commit()
-    for name in run_script(spark, script, tables, folder):
-        print(name, f"{folder}/{name}")
-    return store
+    folder = store.attempt()
+    for name in run_script(spark, script, tables, f"{store.root.uri}/{folder}"):
+        print(name, f"{store.root.uri}/{folder}/{name}")
+    return store.commit(notes={"script_tables": folder})
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> Store:

@@ -6,7 +6,6 @@ its kind is stored as null, and its row is listed in the table ``unwritable``. T
 """
 
 import json
-import uuid
 from collections.abc import Iterable, Iterator
 from itertools import chain, groupby
 
@@ -77,7 +76,7 @@ def _export(store: Store, rows: DataFrame, default_srid: int) -> Store:
     boxed = judged.join(layers, "layer").withColumn("geom", geom).withColumn("bbox", box)
     ordered = boxed.orderBy("layer", z_order(F.col("bbox.xmin"), F.col("bbox.ymin"), cell))
 
-    folder = f"datasets/v{store.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+    folder = f"datasets/{store.attempt()}"
     root = f"{store.root.uri}/{folder}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

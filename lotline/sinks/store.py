@@ -105,6 +105,10 @@ class Store:
         folders = [folder for table in (name, *alike) for folder in self.folders(table, partitions)]
         return self.spark.read.schema(StructType.fromJson(self._tables[name]["schema"])).parquet(*folders)
 
+    def attempt(self) -> str:
+        """A name for a folder of the next commit, which no other attempt at that commit has."""
+        return f"v{self.version + 1:06d}-{uuid.uuid4().hex[:8]}"
+
     def commit(
         self,
         replace: Mapping[str, DataFrame | Partitioned] | None = None,
@@ -123,8 +127,7 @@ class Store:
         for name, (rows, folders) in zip(revise or {}, revisions):
             written[name], staying[name] = rows, folders
 
-        version = self.version + 1
-        attempt = f"v{version:06d}-{uuid.uuid4().hex[:8]}"
+        version, attempt = self.version + 1, self.attempt()
         with ExitStack() as claims:
             for name in written:
                 claims.enter_context((self.root / f"{name}/{attempt}").claimed())
