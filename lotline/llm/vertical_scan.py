@@ -1,10 +1,11 @@
 """Exact search for the highest inner products within windows of scores, by branch and bound on columns.
 
 A block of vectors is held as one column per dimension. A probe reads the columns in the order of its own
-components' magnitude. Each column's least and greatest value bound what the unread ones can still add, and
-rows that can no longer be among the best of any window leave the candidate bitmap. The few that remain have
-exact scores at the end (de Vries, Mamoulis, Nes and Kersten, "Efficient k-NN search on vertically decomposed
-data", 2002).
+components' magnitude. Each column's least and greatest value bound what the unread ones can still add, as does
+the length of the longest row, and rows that can no longer be among the best of any window leave the candidate
+bitmap. The few that remain have exact scores at the end (de Vries, Mamoulis, Nes and Kersten, "Efficient k-NN
+search on vertically decomposed data", 2002). Some promising rows are read to the end first, which tells early
+what score the others have to reach.
 
 No pair of probe and row is ever a Spark row unless it leads its block. Probes are stored in the shared folder
 and streamed past each block, so neither side is copied by a shuffle, broadcast or held whole. Rows are scanned
@@ -12,6 +13,7 @@ in waves of growing size, and each window is narrowed to what would beat its fin
 few rows per window, however many blocks it has.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -36,17 +38,24 @@ _PROBES_PER_BATCH = 1024
 _LEAST_STEP = 8
 # While more than this share of a block is in play, reading whole columns is cheaper than picking from them.
 _DENSE_SHARE = 1 / 8
+# Whole columns are read in stretches that stay in the processor's cache.
+_STRETCH_ROWS = 6144
+# For each row that a window wants, about this many are read to the end before the others.
+_PILOTS = 6
 _FINDS = {"probe_id": "bigint", "window_id": "bigint", "vec_id": "bigint", "score": "bigint"}
 _WINDOW_KEY = ["probe_id", "window_id"]
 
+Spans = list[tuple[int, int]]
+
 
 class ColumnBlock:
-    """Some rows in ascending order of ``ids``, with their ``labels`` and one array of values per dimension."""
+    """The ``ids`` and ``labels`` of some rows, and one array of values per dimension. A label's rows lie together."""
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
-        order = np.argsort(ids)
+        order = np.lexsort((ids, labels))
         self.ids, self.labels, self.width = ids[order], labels[order], vectors.shape[1]
         self._extremes = np.stack([vectors.min(axis=0), vectors.max(axis=0)], axis=1)
+        self._longest_squared = int(np.vecdot(vectors, vectors).max())
         self._columns = {np.int32: np.ascontiguousarray(vectors.astype(np.int32)[order].T)}
         # Bounds tighten only once the large components are read, so each step takes half of what is left.
         self._steps = [0]
@@ -54,26 +63,31 @@ class ColumnBlock:
             self._steps.append(min(read + max((self.width - read) // 2, _LEAST_STEP), self.width))
 
     def candidates(
-        self, probe: np.ndarray, eligible: np.ndarray, windows: list[tuple[int, int]], count: int
+        self, probe: np.ndarray, eligible: np.ndarray, windows: Spans, count: int
     ) -> tuple[np.ndarray, np.ndarray]:
         """Some of the ``eligible`` rows with their exact scores, among them the best ``count`` of every window."""
         order = np.argsort(-np.abs(probe), kind="stable")
-        reach = np.sort(probe[order, None] * self._extremes[order], axis=1).astype(object)
-        unread = (reach.sum(axis=0) - reach.cumsum(axis=0)).tolist()
-        columns = self._exact_for(int(np.abs(reach).sum()))
-        weights, rows = probe.astype(columns.dtype), np.flatnonzero(eligible)
+        reach = np.sort(probe[order, None] * self._extremes[order], axis=1).T.tolist()
+        columns, rows = self._exact_for(self._greatest_product(probe)), np.flatnonzero(eligible)
         scores = np.zeros(len(rows), np.int64)
         for start, stop in pairwise(self._steps):
-            read = order[start:stop]
-            if len(rows) > _DENSE_SHARE * len(self.ids):
-                scores += np.einsum("i,ij->j", weights[read], columns[read])[rows].astype(np.int64)
-            else:
-                picked = columns.take(read[:, None] * len(self.ids) + rows)
-                scores += np.einsum("i,ij->j", weights[read], picked).astype(np.int64)
-            alive = _in_play(scores, *unread[stop - 1], windows, count)
+            unread = order[stop:]
+            scores += _products(columns, probe, order[start:stop], rows)
+            if not start and len(unread):
+                pilots = _promising(scores, windows, _PILOTS * count)
+                windows = _raised(windows, scores[pilots] + _products(columns, probe, unread, rows[pilots]), count)
+            limit = self._greatest_product(probe[unread])
+            least, most = max(sum(reach[0][stop:]), -limit), min(sum(reach[1][stop:]), limit)
+            if start or not len(unread):
+                windows = _raised(windows, scores, count, least, most)
+            alive = _within(scores, [(low - most, high - least) for low, high in windows])
             rows, scores = rows[alive], scores[alive]
         return rows, scores
 
+    def _greatest_product(self, components: np.ndarray) -> int:
+        """What some components of a probe can add to or take from a score, by the Cauchy-Schwarz inequality."""
+        return math.isqrt(int(components @ components) * self._longest_squared)
+
     def _exact_for(self, bound: int) -> np.ndarray:
         """The columns in the fastest type that holds every whole number up to ``bound``."""
         kind = np.float32 if bound < 1 << 24 else np.int64
@@ -110,15 +124,40 @@ def best_in_windows(
     return best
 
 
-def _in_play(scores: np.ndarray, least: int, most: int, windows: list[tuple[int, int]], count: int) -> np.ndarray:
-    """The bitmap of the partial scores that may yet lead a window, if each will gain from ``least`` to ``most``."""
-    alive = np.zeros(len(scores), bool)
-    for low, high in windows:
-        inside = scores[(scores >= low - least) & (scores <= high - most)]
-        if len(inside) >= count:
-            low = int(np.partition(inside, -count)[-count]) + least
-        alive |= (scores >= low - most) & (scores <= high - least)
-    return alive
+def _products(columns: np.ndarray, probe: np.ndarray, dimensions: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """What some dimensions add to the scores of ascending rows."""
+    weights = probe[dimensions].astype(columns.dtype)
+    if not len(rows) or len(rows) <= _DENSE_SHARE * (rows[-1] - rows[0]):
+        picked = columns.take(dimensions[:, None] * columns.shape[1] + rows)
+        return np.einsum("i,ij->j", weights, picked).astype(np.int64)
+    stretches = pairwise([*range(rows[0], rows[-1] + 1, _STRETCH_ROWS), rows[-1] + 1])
+    sums = [np.einsum("i,ij->j", weights, columns[dimensions, start:stop]) for start, stop in stretches]
+    return np.concatenate(sums)[rows - rows[0]].astype(np.int64)
+
+
+def _within(scores: np.ndarray, spans: Spans) -> np.ndarray:
+    """The places of the scores that lie in some span."""
+    bitmap = np.zeros(len(scores), bool)
+    for low, high in spans:
+        bitmap |= (scores >= low) & (scores <= high)
+    return np.flatnonzero(bitmap)
+
+
+def _promising(scores: np.ndarray, windows: Spans, count: int) -> np.ndarray:
+    """The places of the ``count`` partial scores that come closest below the top of each window, and of their ties."""
+    ranked = np.sort(scores)
+    ends = ranked.searchsorted([high for _, high in windows], "right")
+    return _within(scores, [(ranked[max(end - count, 0)], ranked[end - 1]) for end in ends if end])
+
+
+def _raised(windows: Spans, scores: np.ndarray, count: int, least: int = 0, most: int = 0) -> Spans:
+    """Each window from the score that ``count`` rows are sure of in it, if all will gain from ``least`` to ``most``."""
+    ranked = np.sort(scores)
+    ends = ranked.searchsorted([high - most for _, high in windows], "right")
+    return [
+        (max(low, int(ranked[end - count]) + least) if end >= count else low, high)
+        for (low, high), end in zip(windows, ends)
+    ]
 
 
 def _narrowed(windows: DataFrame, best: DataFrame | None, count: int) -> DataFrame:
@@ -155,7 +194,7 @@ def _scan(rows: DataFrame, folder: str, count: int, same_label: bool, block_rows
             eligible = ((block.labels == probe["label"]) == same_label) & (block.ids != probe["probe_id"])
             spans = [(window["low"], window["high"]) for window in probe["windows"]]
             places, scores = block.candidates(vector, eligible, spans, count)
-            order = np.argsort(-scores, kind="stable")
+            order = np.lexsort((block.ids[places], -scores))
             ids, scores = block.ids[places[order]], scores[order]
             for window in probe["windows"]:
                 inside = (scores >= window["low"]) & (scores <= window["high"])

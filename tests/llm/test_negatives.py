@@ -66,6 +66,28 @@ def test_bounds_rule_out_most_rows_before_the_small_components_are_read(monkeypa
     assert sizes[0] == 5000 and max(sizes[1:]) < 50
 
 
+@pytest.mark.parametrize(("same_label", "share"), [(True, 0.08), (False, 0.8)])
+def test_vectors_of_one_length_are_not_read_to_the_end(monkeypatch, same_label, share):
+    rng, cells, einsum = np.random.default_rng(0), [], np.einsum
+    directions = rng.normal(size=(20_000, 64))
+    vectors = np.floor(256 * directions / np.linalg.norm(directions, axis=1, keepdims=True)).astype(int)
+    block = ColumnBlock(np.arange(20_000), np.arange(20_000) % 10, vectors)
+    monkeypatch.setattr(np, "einsum", lambda *terms: cells.append(terms[-1].size) or einsum(*terms))
+    for probe in vectors[:10]:
+        eligible, exact = (block.labels == 3) == same_label, vectors[block.ids] @ probe
+        rows, scores = block.candidates(probe, eligible, [window := (7500, 22_500)], 5)
+        assert leading(rows, scores, window, 5) == leading(np.flatnonzero(eligible), exact[eligible], window, 5)
+    assert sum(cells) < share * 10 * vectors.size
+
+
+def test_rows_that_reach_the_length_bound_exactly_are_kept():
+    probe = np.arange(1, 41)
+    vectors = np.array([probe, -probe, probe, probe[::-1], 0 * probe])
+    block, square = ColumnBlock(np.arange(5), np.zeros(5), vectors), int(probe @ probe)
+    rows, _ = block.candidates(probe, np.ones(5, bool), [(square, square), (-square, -square)], 2)
+    assert rows.tolist() == [0, 1, 2]
+
+
 @pytest.mark.parametrize("block_rows", [12, 100_000])
 def test_odd_rows_give_the_triples_of_an_all_pairs_search(spark, block_rows):
     rng = np.random.default_rng(2)
