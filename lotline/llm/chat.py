@@ -1,7 +1,8 @@
 """Chat formatting for logs that hold a conversation once per exchange. Built-in functions only.
 
 Such snapshots are prefixes of the finished conversation. Rolling hashes of each conversation's first
-turns find them by an anti-join, and only the maximal conversations are rendered.
+turns find them by an anti-join, and only the maximal conversations are rendered. Where their ids are
+measured to be few enough for a broadcast, the texts of the snapshots are never shuffled.
 """
 
 import re
@@ -11,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotline.functions.columns import record
-from lotline.llm.frames import as_id, as_text, materialize
+from lotline.llm.frames import as_id, as_text, materialize, measured
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
     One conversation becomes one row, and has to fit in it.
     """
     repeats = F.struct("turn", "role", "digest").eqNullSafe(F.lag(F.struct("turn", "role", "digest")).over(_in_order()))
-    kept = _clean(turns).join(maximal_conversations(turns).hint("merge"), "conv_id")
+    kept = _clean(turns).join(measured(maximal_conversations(turns)), "conv_id")
     kept = kept.withColumn("repeats", repeats).where("NOT repeats")
 
     head = F.concat(F.lit(template.before_role), _disarmed("role", template), F.lit(template.before_text))

@@ -2,6 +2,7 @@
 
 import random
 
+from lotline.llm import frames
 from lotline.llm.chat import ChatTemplate, format_chats, maximal_conversations
 from tests.llm.corpus import runs_python, with_clashing_columns
 from tests.support.compare import assert_same_rows
@@ -50,6 +51,19 @@ def test_rendering_with_odd_rows(spark, checkpointed):
     assert not any(map(runs_python, [chats, *checkpointed]))
 
 
+def test_snapshots_go_before_the_shuffle_only_if_the_kept_ids_are_few(spark, monkeypatch):
+    def broadcasts(table) -> bool:
+        return "BroadcastHashJoin" in table._jdf.queryExecution().executedPlan().toString()
+
+    turns = frame(spark, TURNS, [(n, turn, "user", f"{n // 5} {turn}") for n in range(40) for turn in range(n % 5 + 1)])
+    early = format_chats(turns)
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", 0)
+    late = format_chats(turns)
+    assert (broadcasts(early), broadcasts(late)) == (True, False)
+    assert sorted(early.collect()) == sorted(late.collect())
+    assert_same_rows(early.select("conv_id"), zip(range(4, 40, 5)))
+
+
 def test_another_template(spark):
     template = ChatTemplate("### ", ": ", "", "\n\n", reserved=("###",), trained_roles=("user",))
     chat = format_chats(frame(spark, TURNS, [(1, 0, "user", "a ### b")]), template).first()
