@@ -24,7 +24,9 @@ from lotline.llm.arrays import Ragged, map_batches
 from lotline.llm.frames import as_id, as_text, attach, boxed, materialize, measured, unboxed, uniform
 from lotline.llm.minhash import Similarity, merge_linked, set_digests, shingle_sets, signatures
 from lotline.operators.components import connected_components, relabel
+from lotline.operators.numbering import number_rows
 from lotline.operators.skew import with_group_totals
+from lotline.runtime import task_count
 
 BLOCK_SHINGLES = 500_000
 
@@ -244,5 +246,14 @@ def _links(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFr
         merged = src != after[firsts]
         return pa.table({"src": src[merged], "dst": after[firsts][merged]})
 
-    filled = tiles.join(texts.hint("merge"), "doc_id").select("tile", "component", "text")
-    return filled.groupBy("tile").applyInArrow(join, "src long, dst long")
+    return _dealt(tiles, texts).groupBy("task", "tile").applyInArrow(join, "src long, dst long")
+
+
+def _dealt(tiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """The tiles with their texts, dealt to each ``task`` in turn from the largest down, so that full ones lie apart."""
+    tiles = materialize(tiles.select("tile", "component", "doc_id"))
+    ranked, total = number_rows(tiles.groupBy("tile").count(), [F.desc("count"), "tile"], "rank", 0, materialize)
+    tasks = max(min(total, task_count(tiles.sparkSession)), 1)
+    turns = ranked.select("tile", (F.col("rank") % tasks).cast("int").alias("task"))
+    filled = tiles.join(turns.hint("merge"), "tile").join(texts.hint("merge"), "doc_id")
+    return filled.select("task", "tile", "component", "text").repartitionById(tasks, "task")
