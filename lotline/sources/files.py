@@ -20,7 +20,6 @@ from xml.parsers.expat import ExpatError
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -30,9 +29,10 @@ from lotline.functions.columns import text_map
 from lotline.kernels.batches import flat_map_rows
 from lotline.kernels.contraction import bounded_tables
 from lotline.operators.skew import broadcast_if_small
-from lotline.paths import SharedPath, task_file_system
+from lotline.paths import SharedPath
 from lotline.runtime import checkpoint, checkpoint_counting, task_count
 from lotline.sources.formats.chunks import BLOB_TYPE, CHUNK_TYPE, Blob, Chunk, Decoded, IncompleteLayerError
+from lotline.sources.listing import list_tree
 
 CHUNK_BYTES = 8 << 20
 
@@ -172,24 +172,8 @@ def list_files(spark: SparkSession, source: str) -> DataFrame:
         sidecars = [name.removesuffix(".shp") + suffix for suffix, kind in FORMATS.items() if kind == "sidecar"]
         found = {one: file for one in (name, *sidecars) if (file := SharedPath(spark, f"{root}/{one}")).is_file()}
         return spark.createDataFrame([(one, (file.uri, 0, file.size(), None)) for one, file in found.items()], schema)
-
-    def entries(row: dict, recursive: bool) -> Iterator[dict]:
-        if row["content"]:
-            yield row
-            return
-        system, base = task_file_system(root)
-        folder = f"{base}/{row['file_path']}".rstrip("/")
-        for entry in system.get_file_info(fs.FileSelector(folder, recursive=recursive)):
-            name = entry.path.removeprefix(base).lstrip("/")
-            if entry.is_file:
-                yield {"file_path": name, "content": Blob(f"{root}/{name}", 0, entry.size, None)._asdict()}
-            elif not recursive:
-                yield {"file_path": name}
-
-    start = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", f"CAST(NULL AS {BLOB_TYPE}) AS content")
-    top = flat_map_rows(start, lambda row: entries(row, recursive=False), schema)
-    spread = top.repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return checkpoint(flat_map_rows(spread, lambda row: entries(row, recursive=True), schema))
+    content = F.struct(F.concat(F.lit(f"{root}/"), "path"), F.lit(0), "size", F.lit(None)).cast(BLOB_TYPE)
+    return list_tree(spark, root).select(F.col("path").alias("file_path"), content.alias("content"))
 
 
 def scan_files(
