@@ -7,9 +7,11 @@ the ``careful`` way, which follows its quotes from the start.
 
 import codecs
 import json
-import math
 import re
+from array import array
 from collections.abc import Collection, Iterator, Mapping
+from itertools import chain, compress
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ import pyarrow.compute as pc
 from pyarrow import csv
 
 from lotline.functions.projection import WGS84
-from lotline.kernels.arrays import nest, structs
+from lotline.kernels.arrays import nest, owners_of, structs
 from lotline.sources.formats.chunks import Blob, Chunk, Decoded, attribute_lists, is_wanted
 
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
@@ -98,50 +100,65 @@ def split_geojson(file: Blob, sidecars: Mapping[str, Blob], chunk_bytes: int, ca
 
 
 def decode_geojson(chunk: Chunk, fields: Collection[str] | None = None) -> Decoded:
-    """One feature per entry, with the wanted ``fields``. Properties that are not text keep their JSON spelling."""
-    records, names = [], {}
+    """One feature per entry, column by column. Of the wanted ``fields``, those that are not text keep their JSON."""
     parsed = json.loads(chunk.joined().decode("utf-8-sig"))
-    for feature in parsed if len(chunk.parts) == 3 else parsed["features"]:
-        properties = feature.get("properties") or {}
-        names.update(properties)
-        attrs = [
-            (_encodable(name), _property_text(value)) for name, value in properties.items() if is_wanted(name, fields)
-        ]
-        records.append({"attrs": attrs, "geom": geometry_from_geojson(feature.get("geometry"))})
-    return Decoded(records, tuple(names))
-
-
-def geometry_from_geojson(geometry: dict | None, srid: int | None = WGS84) -> tuple | None:
-    """A parsed GeoJSON geometry as a geometry value. Z is dropped and nested collections are flattened."""
-    return None if geometry is None else (_encodable(geometry["type"]), srid, list(_pieces(geometry)))
+    features = parsed if len(chunk.parts) == 3 else parsed["features"]
+    properties = [feature.get("properties") or {} for feature in features]
+    keys, sizes = _unnested(properties)
+    names = {name: is_wanted(name, fields) for name in dict.fromkeys(keys)}
+    wanted = np.fromiter(map(names.get, keys), bool, len(keys))
+    values = compress(chain.from_iterable(map(dict.values, properties)), wanted.tolist())
+    pairs = structs(k=_as_texts(keys).filter(wanted), v=_as_texts(list(map(_property_text, values))))
+    attrs = nest(pairs, np.bincount(owners_of(sizes)[wanted], minlength=len(sizes)))
+    geom = geometries_from_geojson([feature.get("geometry") for feature in features])
+    return Decoded(structs(attrs=attrs, geom=geom), tuple(_as_texts(list(names)).to_pylist()))
+
+
+def geometries_from_geojson(geometries: list[dict | None], srid: int | None = WGS84) -> pa.StructArray:
+    """Parsed GeoJSON geometries as a geometry column. Z is dropped and nested collections are flattened."""
+    kinds = _as_texts(["" if geometry is None else geometry["type"] for geometry in geometries])
+    pieces, piece_counts = _unnested([() if geometry is None else list(_pieces(geometry)) for geometry in geometries])
+    rings, ring_counts = _unnested([rings for _, rings in pieces])
+    positions, vertex_counts = _unnested(rings)
+    x, y = (np.asarray(array("d", map(itemgetter(axis), positions))) for axis in (0, 1))
+    if not (np.isfinite(x) & np.isfinite(y)).all():
+        raise ValueError("a coordinate is not a finite number")
+    outlines = nest(nest(structs(x=x, y=y), vertex_counts), ring_counts)
+    return structs(
+        np.array([geometry is None for geometry in geometries], bool),
+        kind=kinds,
+        srid=pa.repeat(pa.scalar(srid, pa.int32()), len(geometries)),
+        pieces=nest(structs(kind=_as_texts([kind for kind, _ in pieces]), rings=outlines), piece_counts),
+    )
 
 
-def _pieces(geometry: dict) -> Iterator[tuple]:
+def _pieces(geometry: dict) -> Iterator[tuple[str, list]]:
     kind, coordinates = geometry["type"], geometry.get("coordinates")
     for member in geometry["geometries"] if kind == "GeometryCollection" else ():
         yield from _pieces(member)
     single = kind.removeprefix("Multi")
     if single in ("Point", "LineString", "Polygon") and coordinates:
         for part in [coordinates] if single == kind else filter(None, coordinates):
-            rings = {"Point": [[part]], "LineString": [part], "Polygon": part}[single]
-            yield single, [[_position(*position[:2]) for position in ring] for ring in rings]
+            yield single, part if single == "Polygon" else [part] if single == "LineString" else [[part]]
 
 
-def _position(x: float, y: float) -> tuple[float, float]:
-    if not (math.isfinite(x) and math.isfinite(y)):
-        raise ValueError("a coordinate is not a finite number")
-    return float(x), float(y)
+def _unnested(lists: list[Collection]) -> tuple[list, np.ndarray]:
+    """The items of all lists, and the size of each list."""
+    return list(chain.from_iterable(lists)), np.fromiter(map(len, lists), np.int64, len(lists))
 
 
 def _property_text(value) -> str | None:
-    if value is None:
-        return None
-    return _encodable(value if isinstance(value, str) else json.dumps(value, ensure_ascii=False))
+    if value is None or isinstance(value, str):
+        return value
+    return str(value) if type(value) is int else json.dumps(value, ensure_ascii=False)
 
 
-def _encodable(text: str) -> str:
-    """JSON can spell half a surrogate pair, which UTF-8 cannot hold."""
-    return text.encode("utf-8", "replace").decode()
+def _as_texts(texts: list[str | None]) -> pa.Array:
+    """JSON can spell half a surrogate pair, which UTF-8 cannot hold. It becomes a question mark."""
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeEncodeError:
+        return pa.array([text and text.encode("utf-8", "replace").decode() for text in texts], pa.string())
 
 
 def _end_of(pattern: re.Pattern, file: Blob, start: int, size: int) -> int:
