@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from lotline.llm import stored_models
 from lotline.llm.classifier import Training, filter_by_score, isotonic_curve, score_profiles, train_quality_model
+from lotline.llm.stored_models import load_quality_model, save_quality_model
 from lotline.llm.text_profile import PROFILE, profile_documents, profile_matrix
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows, rows_of
@@ -153,3 +155,11 @@ def test_labels_that_teach_nothing_give_one_score_to_all(spark, profiles, matrix
 def test_an_empty_table_gives_no_rows(spark):
     profiles = profile_documents(documents(spark, []))
     assert score_profiles(profiles, train_quality_model(profiles, frame(spark, LABELS, TAUGHT))).count() == 0
+
+
+def test_a_stored_model_scores_alike_but_only_on_its_own_statistics(spark, model, matrix, tmp_path, monkeypatch):
+    save_quality_model(spark, model, folder := str(tmp_path / "model"))
+    assert load_quality_model(spark, folder).score(matrix).tolist() == model.score(matrix).tolist()
+    monkeypatch.setattr(stored_models, "PROFILE", PROFILE[::-1])
+    with pytest.raises(ValueError, match="other statistics"):
+        load_quality_model(spark, folder)
