@@ -217,3 +217,19 @@ def test_only_the_cover_around_an_undecided_face_is_united(spark, monkeypatch):
         spark, *map(polygon, joined_outside), *[polygon(box(x, 0, x + 9, 9)) for x in range(50, 950, 10)]
     )
     assert (drop_courtyards(faces, cover).count(), sizes) == (1, [2, 3])
+
+
+def test_blocks_are_followed_outward_as_far_as_they_go_and_no_further(spark, monkeypatch):
+    def counting(polygons):
+        sizes.append(polygons.count())
+        return in_blocks(polygons)
+
+    sizes, in_blocks = [], cleaning._in_blocks
+    monkeypatch.setattr(cleaning, "_in_blocks", counting)
+    yards = [("joined", polygon(box(0, 0, 10, 10)), 100.0), ("apart", polygon(box(-9000, 0, -8990, 10)), 100.0)]
+    terraces = [box(x, y, x + 3, y + 10) for x in (0, 7) for y in range(0, 250, 10)] + [box(0, 250, 10, 260)]
+    walls, town = [box(x, 0, x + 3, 10) for x in (-9000, -8993)], [box(x, 0, x + 9, 9) for x in range(9000, 9900, 9)]
+    faces = frame(spark, f"face string, geom {G.GEOMETRY_TYPE}, area double", yards)
+    kept = drop_courtyards(faces, footprints(spark, *map(polygon, terraces + walls + town)))
+    assert rows_of(kept.select("face")) == [("joined",)]
+    assert len(sizes) == 2 and sizes[0] < sizes[1] == len(terraces)
