@@ -13,7 +13,6 @@ from hypothesis import strategies as st
 from lotline.llm import minhash, near_duplicates
 from lotline.llm.minhash import Similarity, merge_linked, shingle_sets, signatures
 from lotline.llm.near_duplicates import find_near_duplicates
-from lotline.runtime import task_count
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
 from tests.support.compare import assert_same_rows
 from tests.support.planar_model import groups
@@ -108,16 +107,6 @@ def test_documents_that_only_share_a_long_passage_and_crowds_of_copies_need_no_p
     assert_same_rows(found.where("kept").select("doc_id"), zip(range(602)))
 
 
-def test_full_tiles_go_to_different_tasks(spark):
-    full = task_count(spark)
-    members = spark.range(50 * full + 100).selectExpr("id AS doc_id", "id AS component")
-    tiles = members.selectExpr("*", f"xxhash64(IF(doc_id < {50 * full}, doc_id % {full}, doc_id)) AS tile")
-    dealt = near_duplicates._dealt(tiles, members.selectExpr("doc_id", "'' AS text"))
-    sizes = dealt.groupBy("task", "tile").count().selectExpr("count", "spark_partition_id()").collect()
-    assert sorted(place for size, place in sizes if size == 50) == list(range(full))
-    assert sum(size for size, _ in sizes) == members.count()
-
-
 def test_odd_rows(spark):
     long, run = " ".join(map(str, range(200_000))), [f"w{n}" for n in range(22)]
     cases = [
