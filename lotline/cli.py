@@ -28,6 +28,7 @@ from lotline.runtime import get_session
 from lotline.sinks.geoparquet import export_table
 from lotline.sinks.osm_xml import ELEMENTS_PER_DOCUMENT, XmlOptions
 from lotline.sinks.store import Store
+from lotline.sinks.wkt_tables import write_wkt_csv
 from lotline.sources.database import DatabaseSource
 from lotline.sources.files import list_files
 from lotline.sources.tables import conflation_inputs, read_parquet
@@ -101,6 +102,14 @@ def _geoparquet(spark: SparkSession, args: argparse.Namespace) -> Store:
     return export_table(read_parquet(spark, args.source), name, args.output, args.srid, args.force)
 
 
+def _csv(spark: SparkSession, args: argparse.Namespace) -> Store:
+    store = Store.create(spark, args.output, args.force)
+    folder = f"{store.attempt()}/{PurePosixPath(args.source).stem}.csv"
+    write_wkt_csv(read_parquet(spark, args.source), f"{store.root.uri}/{folder}", args.with_srid)
+    print("csv", f"{store.root.uri}/{folder}")
+    return store.commit(notes={"csv": folder})
+
+
 def _sql(spark: SparkSession, args: argparse.Namespace) -> Store:
     script, tables = SharedPath(spark, args.source).read_text(), dict(table.split("=", 1) for table in args.table)
     store = Store.create(spark, args.output, args.force)
@@ -185,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     rows.add_argument("--query")
     sub.add_argument("--key", help="a unique integer column, to split the read by")
     sub.add_argument("--order", nargs="+", default=[], help="without a key, the columns that order the features")
-    sub.add_argument("--geometry", required=True, nargs="+", help="a column of WKB or GeoJSON, or x and y columns")
+    sub.add_argument("--geometry", required=True, nargs="+", help="a column of WKB, WKT or GeoJSON, or x and y columns")
 
     purpose = "write addresses as tag edits on mapped buildings"
     command("edit-buildings", _edit_buildings, purpose, "a folder of districts", _cleaning_options, _export_options)
@@ -199,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = command("geoparquet", _geoparquet, "write a table as GeoParquet", "a Parquet table with a geom column")
     sub.add_argument("--srid", type=int, default=WGS84, help="the EPSG code of the table, if no row declares one")
 
+    sub = command("csv", _csv, "write a table as CSV with well-known text", "a Parquet table with a geom column")
+    sub.add_argument("--with-srid", action="store_true", help="begin each text with its EPSG code")
+
     sub = command("sql", _sql, "run a script of spatial SQL statements", "a file of statements")
     sub.add_argument("--table", action="append", default=[], metavar="NAME=PATH", help="a Parquet table to read")
 

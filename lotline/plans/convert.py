@@ -36,16 +36,19 @@ from lotline.sinks.store import Store
 from lotline.sources.database import DatabaseSource, read_database
 from lotline.sources.files import OK, Scan, list_files
 from lotline.sources.layers import (
+    CSV_SUFFIX,
     LAYER_FORMATS,
     PARQUET_SUFFIX,
     layer_name,
     missing_fields,
     of_formats,
     read_parquet_layer,
+    read_wkt_layer,
     scan_layers,
     unusable_systems,
 )
 from lotline.sources.tables import require_columns
+from lotline.sources.wkt_tables import has_wkt_header
 
 DOCUMENTS = "osm"
 
@@ -90,13 +93,15 @@ def convert_source(
     encoding: str = "utf-8",
     force: bool = False,
 ) -> Store:
-    """Convert a file, an archive, a folder of layers or a Parquet table into one graph.
+    """Convert a file, an archive, a folder of layers, or a table in Parquet or CSV into one graph.
 
     A source that is missing, of an unsupported format or in part unreadable fails the job, and nothing is written.
     """
     store = Store.create(spark, output, force)
     if source.rstrip("/").endswith(PARQUET_SUFFIX) and SharedPath(spark, source).exists():
         return convert_layers(read_parquet_layer(spark, source), output, conversion, force)
+    if source.rstrip("/").endswith(CSV_SUFFIX) and SharedPath(spark, source).exists() and has_wkt_header(spark, source):
+        return convert_layers(read_wkt_layer(spark, source), output, conversion, force)
     files = list_files(spark, source)
     if of_formats(files, LAYER_FORMATS).isEmpty():
         raise ValueError(f"{source} holds no layer of a supported format: {', '.join(LAYER_FORMATS)} or parquet")

@@ -17,6 +17,7 @@ from lotline.runtime import checkpoint, run_together, scratch_folder
 from lotline.sinks.files import restore_files
 from lotline.sinks.geoparquet import dataset_pattern, export_layers, export_table
 from lotline.sinks.store import Store
+from lotline.sinks.wkt_tables import write_wkt_csv
 from lotline.sources.data_sources import register_sources
 from lotline.sources.extracts import MAP_FORMATS, first_occurrences, scan_extracts
 from lotline.sources.files import CORRUPT, INCOMPLETE, files_from_table, list_files
@@ -32,6 +33,7 @@ from lotline.sources.layers import (
     typed_addresses,
 )
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, read_table
+from lotline.sources.wkt_tables import decode_wkt_table, read_csv_table
 
 EXCHANGED_TABLES = ["buildings", "centerlines", "raw_addresses", "layer_features"]
 
@@ -174,6 +176,22 @@ def exchange_geoparquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("source", "feature_id", "layer", "wkb", "geom.srid", "geom.kind", *counts, *G.BOX)
 
 
+def exchange_wkt_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write three tables and all layers as CSV with well-known text, load those files, and describe each feature."""
+
+    def round_trip(name: str) -> DataFrame:
+        table, folder = read_table(spark, data_dir, name), scratch_folder(spark, "wkt")
+        write_wkt_csv(table, folder, with_srid=True)
+        feature_id = F.col("row")[table.columns[0]].cast("long").alias("feature_id")
+        return decode_wkt_table(read_csv_table(spark, folder)).select(F.lit(name).alias("source"), feature_id, "geom")
+
+    tables = run_together(spark, [partial(round_trip, name) for name in EXCHANGED_TABLES])
+    features, geom = reduce(DataFrame.union, tables), F.col("geom")
+    counts = {"pieces": F.zeroifnull(G.piece_count(geom)), "vertices": F.zeroifnull(G.vertex_count(geom))}
+    described = features.withColumns(counts | G.bounding_box(G.vertices(geom)))
+    return described.select("source", "feature_id", "geom.srid", "geom.kind", *counts, *G.BOX)
+
+
 def united_layer_bounds(deliveries: DataFrame) -> DataFrame:
     """Unite delivered layers into one stored table in degrees, and give the vertices and bounds of each feature."""
     spark, geom = deliveries.sparkSession, F.col("geom")

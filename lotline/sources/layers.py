@@ -36,11 +36,13 @@ from lotline.sources.formats.shapefile import decode_shapefile, split_shapefile
 from lotline.sources.formats.text import decode_csv, decode_geojson, split_csv, split_geojson
 from lotline.sources.geoparquet import read_geoparquet
 from lotline.sources.tables import ADDRESS_ATTRIBUTES, read_parquet
+from lotline.sources.wkt_tables import decode_wkt_table, read_csv_table, wkt_column
 
 TEXT_FORMATS = ["geojson", "csv"]
 SHAPEFILE_FORMATS = ["shapefile", "sidecar"]
 ARCHIVE_FORMATS = ["zip", "tar", "gzip"]
 LAYER_FORMATS = [*TEXT_FORMATS, "shapefile", *ARCHIVE_FORMATS]
+CSV_SUFFIX = ".csv"
 PARQUET_SUFFIX = ".parquet"
 
 _READERS = {
@@ -80,9 +82,9 @@ def scan_layers(
 def read_parquet_layer(spark: SparkSession, location: str) -> DataFrame:
     """A Parquet table with one geometry column as the features of a layer. Every other column is an attribute.
 
-    Geometry is this library's struct, or well-known binary as ``read_geoparquet`` finds it. Bytes that cannot be
-    decoded give no geometry and a ``problem``. Rows of a table have no order, so features are numbered by a hash
-    of their content, repeats included.
+    Geometry is this library's struct, well-known binary as ``read_geoparquet`` finds it, or else a ``wkt_column``.
+    A value that cannot be decoded gives no geometry and a ``problem``. Rows of a table have no order, so features
+    are numbered by a hash of their content, repeats included.
     """
     table = read_parquet(spark, location)
     layer = F.lit(location.rstrip("/").rpartition("/")[2].removesuffix(PARQUET_SUFFIX))
@@ -93,11 +95,26 @@ def read_parquet_layer(spark: SparkSession, location: str) -> DataFrame:
     elif not shapes and "binary" in dict(table.dtypes).values():
         features = read_geoparquet(spark, location)
         features = features.select(F.coalesce("layer", layer).alias("layer"), "attrs", "geom", "problem")
+    elif not shapes and wkt_column(table):
+        features = _wkt_features(table, layer)
     else:
         raise ValueError(f"{location} must have one geometry column, but has {len(shapes)}")
     return number_rows(features, [F.xxhash64("attrs", "geom")], "feature_id").rows
 
 
+def read_wkt_layer(spark: SparkSession, location: str) -> DataFrame:
+    """A CSV file or folder with a ``wkt_column`` as the features of a layer, numbered as those of a Parquet table."""
+    layer = F.lit(location.rstrip("/").rpartition("/")[2].removesuffix(CSV_SUFFIX))
+    features = _wkt_features(read_csv_table(spark, location), layer)
+    return number_rows(features, [F.xxhash64("attrs", "geom")], "feature_id").rows
+
+
+def _wkt_features(table: DataFrame, layer: Column) -> DataFrame:
+    column = wkt_column(table)
+    texts = table.select(columns_to_pairs(table.drop(column).columns).alias("attrs"), column)
+    return decode_wkt_table(texts).select(layer.alias("layer"), "row.attrs", "geom", "problem")
+
+
 def of_formats(files: DataFrame, formats: list[str]) -> DataFrame:
     """The rows whose ``file_path`` has one of the given formats."""
     return files.where(file_format(F.col("file_path")).isin(formats))

@@ -6,6 +6,7 @@ from pathlib import PurePosixPath
 
 import pytest
 
+from lotline.functions.geometry import KNOWN_KINDS
 from lotline.functions.tags import ADDRESS_FIELDS
 from lotline.operators.conflation import DATASETS
 from lotline.queries import conversion, files, imports, streams
@@ -352,3 +353,19 @@ def test_exchanged_features_come_back_bit_for_bit(report, data_dir):
         for row in table_rows(data_dir, name)
     ]
     assert set(rows_of(report)) == set(expected) and report.num_rows == len(expected)
+
+
+@examines(files.exchange_wkt_tables)
+def test_features_exchanged_as_text_come_back_bit_for_bit(report, data_dir):
+    def described(geom: dict | None) -> tuple:
+        if geom is None or geom["kind"] not in KNOWN_KINDS:
+            return None, None, 0, 0, *[None] * 4
+        points = [point for ring in rings_of(geom) for point in ring]
+        return geom["srid"], geom["kind"], len(geom["pieces"]), len(points), *(bounds(points) if points else [None] * 4)
+
+    expected = [
+        (name, row.get("gid", row.get("feature_id")), *described(row["geom"]))
+        for name in files.EXCHANGED_TABLES
+        for row in table_rows(data_dir, name)
+    ]
+    assert set(rows_of(report)) == set(expected) and report.num_rows == len(expected)
