@@ -23,8 +23,8 @@ from lotline.llm.vectors import as_matrix, quantize
 from lotline.runtime import tasks_for
 
 _VECTORS_PER_TASK = 250_000
-# The most cells that one working array of a search holds.
-_CELLS = 1 << 16
+# The most cells that a search has in an array that each step reads whole, and in one that steps only pick from.
+_CELLS, _TABLE_CELLS = 1 << 16, 1 << 21
 _FAR = np.int64(1 << 62)
 
 
@@ -76,13 +76,16 @@ class CentroidLists:
 
     def nearest(self, vectors: np.ndarray) -> Nearest:
         """The nearest centroid of each row; of several equally near, the one with the least number."""
-        step = max(_CELLS // max(self.centroids.shape), 1)
+        count, width = self.centroids.shape
+        step = max(min(_CELLS // width, _TABLE_CELLS // max(count, 1)), 1)
         parts = [self._walk(vectors[start : start + step]) for start in range(0, max(len(vectors), 1), step)]
         return Nearest(*map(np.concatenate, zip(*parts)))
 
     def _walk(self, vectors: np.ndarray) -> Nearest:
+        """A step costs a vector one visit per dimension, however many centroids there are."""
         count, values = len(self.centroids), self._values.ravel()
-        distances = np.full((len(vectors), count), _FAR)
+        cluster, best, measured = (np.full(len(vectors), start, np.int64) for start in (count, _FAR, 0))
+        visits = np.zeros(len(vectors) * count, np.int32)
         above = np.stack([np.searchsorted(*pair) for pair in zip(self._values, vectors.T)], axis=1)
         above += np.arange(len(self._values)) * (count + 2)
         below, rows = above - 1, np.arange(len(vectors))
@@ -91,18 +94,21 @@ class CentroidLists:
             down, up = own - values[below], values[above] - own
             gaps = np.minimum(down, up)
             # An unseen centroid exactly at the threshold could still win a tie, so only a greater one ends a walk.
-            goes_on = np.einsum("ij,ij->i", gaps, gaps) <= distances[rows].min(axis=1)
+            goes_on = np.einsum("ij,ij->i", gaps, gaps) <= best[rows]
             rows, below, above, descends = rows[goes_on], below[goes_on], above[goes_on], (down <= up)[goes_on]
 
-            met = np.zeros((len(rows), count), bool)
-            np.put_along_axis(met, self._numbers[np.where(descends, below, above)], True, axis=1)
-            unseen = distances[rows] == _FAR
-            places, numbers = np.nonzero(met & unseen)
-            distances[rows[places], numbers] = self._measure(vectors, rows[places], numbers)
-            has_more = (unseen & ~met).any(axis=1)
+            met = rows[:, None] * count + self._numbers[np.where(descends, below, above)]
+            places, numbers = np.divmod(_first_visits(met.ravel(), visits), count)
+            distances, before = self._measure(vectors, places, numbers), best[rows]
+            np.minimum.at(best, places, distances)
+            cluster[rows[best[rows] < before]] = count
+            np.minimum.at(cluster, places, np.where(distances == best[places], numbers, count))
+            measured += np.bincount(places, minlength=len(vectors))
+
+            has_more = measured[rows] < count
             rows, descends = rows[has_more], descends[has_more]
             below, above = below[has_more] - descends, above[has_more] + ~descends
-        return Nearest(distances.argmin(axis=1), distances.min(axis=1), (distances < _FAR).sum(axis=1))
+        return Nearest(cluster, best, measured)
 
     def _measure(self, vectors: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         distances, step = np.empty(len(rows), np.int64), max(_CELLS // vectors.shape[1], 1)
@@ -113,21 +119,24 @@ class CentroidLists:
         return distances
 
 
-def cluster_vectors(embeddings: DataFrame, settings: KMeans) -> Clustering:
+def cluster_vectors(embeddings: DataFrame, settings: KMeans, start: np.ndarray | None = None) -> Clustering:
     """Cluster a table of ``vec_id`` and ``embedding``. All arithmetic is exact, so reruns agree to the last digit.
 
     Each iteration moves every centroid to the floor of its members' mean; one without members stays. Ties
-    go to the cluster with the smaller number.
+    go to the cluster with the smaller number. To go on from an earlier clustering at the same scale, as when the
+    table has grown, give its centroids as ``start``; clusters then keep their numbers.
 
     An embedding that is null, is of another length, or has a null or non-finite component gives no row. Every
     other row gives one and has the same weight, repeated rows too. A row without an id is the last choice for
     a first centroid. Fewer vectors than clusters give one cluster per vector, and an empty table gives two
     empty tables. Other columns are ignored.
     """
+    if start is not None and start.shape != (settings.clusters, settings.dimensions):
+        raise ValueError(f"{settings.clusters} centroids of {settings.dimensions} dimensions are needed to start from")
     spark = embeddings.sparkSession
     vectors = materialize(quantize(embeddings, settings.scale, as_id("vec_id"), dimensions=settings.dimensions))
     vectors = vectors.coalesce(tasks_for(spark, vectors.count(), _VECTORS_PER_TASK))
-    centroids = _first_centroids(vectors, settings)
+    centroids = _first_centroids(vectors, settings) if start is None else start.astype(np.int64)
     for _ in range(settings.iterations if len(centroids) else 0):
         centroids, previous = _means(vectors, centroids), centroids
         if np.array_equal(centroids, previous):
@@ -153,6 +162,13 @@ def assign_clusters(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     return vectors.select("vec_id", "vector").mapInArrow(assign, "vec_id bigint, cluster int, distance bigint")
 
 
+def _first_visits(cells: np.ndarray, visits: np.ndarray) -> np.ndarray:
+    """Mark cells as visited, and give those that were not, each once: of a cell's marks, only one can remain."""
+    cells = cells[visits[cells] == 0]
+    visits[cells] = marks = np.arange(1, len(cells) + 1, dtype=visits.dtype)
+    return cells[visits[cells] == marks]
+
+
 def _first_centroids(vectors: DataFrame, settings: KMeans) -> np.ndarray:
     lot = F.sha2(F.concat(F.lit(f"{settings.seed}:"), F.col("vec_id").cast("string")), 256).alias("lot")
     drawn = vectors.select(lot, "vector").orderBy(F.asc_nulls_last("lot"), "vector").limit(settings.clusters)
