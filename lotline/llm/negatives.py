@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.frames import as_id, materialize
 from lotline.llm.vectors import quantize
-from lotline.llm.vertical_scan import ANY_SCORE, BLOCK_ROWS, best_in_windows
+from lotline.llm.vertical_scan import ANY_SCORE, BLOCK_ROWS, GROUP_PROBES, best_in_windows
 
 
 @dataclass(frozen=True)
@@ -16,7 +16,8 @@ class Mining:
 
     A negative scores from ``low_percent`` to ``high_percent`` of its positive: an easier one teaches
     little, and a harder one is likely to be mislabelled. Each component ``x`` counts as
-    ``floor(scale * x)``. ``block_rows`` bounds the memory of a task, and never affects the result.
+    ``floor(scale * x)``. ``block_rows`` bounds the memory of a task, and with ``group_anchors`` its time.
+    Neither affects the result.
     """
 
     positives: int = 5
@@ -25,10 +26,11 @@ class Mining:
     high_percent: int = 90
     scale: float = 256
     block_rows: int = BLOCK_ROWS
+    group_anchors: int = GROUP_PROBES
 
     def __post_init__(self):
-        if min(self.positives, self.negatives, self.block_rows) < 1:
-            raise ValueError("positives, negatives and block_rows must be at least 1")
+        if min(self.positives, self.negatives, self.block_rows, self.group_anchors) < 1:
+            raise ValueError("positives, negatives, block_rows and group_anchors must be at least 1")
 
 
 def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining = Mining()) -> DataFrame:
@@ -48,9 +50,10 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
     least = F.min(F.struct("label", "vector", "is_anchor")).alias("row")
     rows = materialize(usable.groupBy("vec_id").agg(least).select("vec_id", "row.*"))
     anchors = rows.where("is_anchor").withColumnRenamed("vec_id", "probe_id")
+    tile = mining.block_rows, mining.group_anchors
 
     unbounded = anchors.selectExpr("probe_id", "0L AS window_id", f"{-ANY_SCORE}L AS low", f"{ANY_SCORE}L AS high")
-    positives = best_in_windows(rows, anchors, unbounded, mining.positives, True, mining.block_rows)
+    positives = best_in_windows(rows, anchors, unbounded, mining.positives, True, *tile)
     windows = positives.selectExpr(
         "probe_id",
         "vec_id AS window_id",
@@ -58,7 +61,7 @@ def mine_hard_negatives(embeddings: DataFrame, is_anchor: Column, mining: Mining
         f"bigint(ceil(score * 0.01BD * {mining.low_percent:d})) AS low",
         f"bigint(floor(score * 0.01BD * {mining.high_percent:d})) AS high",
     )
-    negatives = best_in_windows(rows, anchors, windows, mining.negatives, False, mining.block_rows)
+    negatives = best_in_windows(rows, anchors, windows, mining.negatives, False, *tile)
     return negatives.join(windows.hint("merge"), ["probe_id", "window_id"]).selectExpr(
         "probe_id AS anchor_id",
         "window_id AS positive_id",

@@ -7,34 +7,41 @@ bitmap. The few that remain have exact scores at the end (de Vries, Mamoulis, Ne
 search on vertically decomposed data", 2002). Some promising rows are read to the end first, which tells early
 what score the others have to reach.
 
-No pair of probe and row is ever a Spark row unless it leads its block. Probes are stored in the shared folder
-and streamed past each block, so neither side is copied by a shuffle, broadcast or held whole. Rows are scanned
-in waves of growing size, and each window is narrowed to what would beat its finds so far. So a wave yields a
-few rows per window, however many blocks it has.
+No pair of probe and row is ever a Spark row unless it leads its block. Blocks of rows and groups of probes are
+stored in the shared folder, and each task streams one group past one block. So neither side is copied by a
+shuffle, broadcast or held whole, and a lost task has little to repeat. Rows are scanned in waves of growing size,
+and each window is narrowed to what would beat its finds so far. So a wave yields a few rows per window, however
+many blocks it has.
 """
 
 import math
 from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.kernels.contraction import bounded_tables
 from lotline.llm.frames import materialize, uniform
 from lotline.llm.vectors import as_matrix
 from lotline.paths import SharedPath, task_file_system
-from lotline.runtime import scratch_folder, tasks_for
+from lotline.runtime import scratch_folder
 
 BLOCK_ROWS = 100_000
+GROUP_PROBES = 20_000
 ANY_SCORE = 1 << 61
 
 _WAVE_GROWTH = 16
-_PROBES_PER_BATCH = 1024
+_ROWS_PER_BATCH = 4096
+# Loading a block costs about as much as scanning it for this many probes.
+_LEAST_PROBES = 64
+# Beyond this many tiles, a task takes several in turn.
+_MAX_TASKS = 200_000
 _LEAST_STEP = 8
 # While more than this share of a block is in play, reading whole columns is cheaper than picking from them.
 _DENSE_SHARE = 1 / 8
@@ -48,6 +55,15 @@ _WINDOW_KEY = ["probe_id", "window_id"]
 Spans = list[tuple[int, int]]
 
 
+class _Tiling(NamedTuple):
+    """Where the blocks of a wave and the groups of probes are stored. Each block with each group is one tile."""
+
+    row_folder: str
+    blocks: int
+    probe_folder: str
+    groups: int
+
+
 class ColumnBlock:
     """The ``ids`` and ``labels`` of some rows, and one array of values per dimension. A label's rows lie together."""
 
@@ -97,7 +113,13 @@ class ColumnBlock:
 
 
 def best_in_windows(
-    rows: DataFrame, probes: DataFrame, windows: DataFrame, count: int, same_label: bool, block_rows: int = BLOCK_ROWS
+    rows: DataFrame,
+    probes: DataFrame,
+    windows: DataFrame,
+    count: int,
+    same_label: bool,
+    block_rows: int = BLOCK_ROWS,
+    group_probes: int = GROUP_PROBES,
 ) -> DataFrame:
     """For each window, the first ``count`` rows whose inner product with its probe is from ``low`` to ``high``.
 
@@ -108,7 +130,7 @@ def best_in_windows(
     Gives ``probe_id``, ``window_id``, ``vec_id``, ``score`` and ``rank``. All three tables are read once per
     wave, so materialize them.
     """
-    spark, total = rows.sparkSession, rows.count()
+    total, probe_count, cores = rows.count(), probes.count(), rows.sparkSession.sparkContext.defaultParallelism
     shares = [0.0, block_rows / max(total, 1)]
     while shares[-1] < 1:
         shares.append(shares[-1] * _WAVE_GROWTH)
@@ -117,8 +139,11 @@ def best_in_windows(
     best = None
     for start, stop in pairwise(shares):
         wave = rows.where((uniform("vec_id") >= start) & (uniform("vec_id") < stop)).select("vec_id", "label", "vector")
-        wave = wave.repartition(tasks_for(spark, round(total * (min(stop, 1) - start)), block_rows))
-        found = _scan(wave, _stored(probes, _narrowed(windows, best, count)), count, same_label, block_rows)
+        blocks = max(math.ceil(total * (min(stop, 1) - start) / block_rows), 1)
+        groups = max(math.ceil(probe_count / group_probes), min(cores // blocks, probe_count // _LEAST_PROBES), 1)
+        waiting = _with_windows(probes, _narrowed(windows, best, count))
+        tiling = _Tiling(_stored(wave, "vec_id", blocks), blocks, _stored(waiting, "probe_id", groups), groups)
+        found = _scan(rows.sparkSession, tiling, count, same_label, block_rows)
         found = found if best is None else found.union(best.drop("rank"))
         best = materialize(found.withColumn("rank", rank).where(F.col("rank") <= count))
     return best
@@ -168,24 +193,33 @@ def _narrowed(windows: DataFrame, best: DataFrame | None, count: int) -> DataFra
     return windows.join(last.hint("merge"), _WINDOW_KEY, "left").withColumn("low", F.coalesce("score", "low"))
 
 
-def _stored(probes: DataFrame, windows: DataFrame) -> str:
-    """Write the probes that have an open window to a new shared folder."""
+def _with_windows(probes: DataFrame, windows: DataFrame) -> DataFrame:
+    """The probes that have an open window, with the list of those."""
     listed = F.collect_list(F.struct("window_id", "low", "high", "last_id")).alias("windows")
     grouped = windows.where("low <= high").groupBy("probe_id").agg(listed)
-    folder = SharedPath(probes.sparkSession, scratch_folder(probes.sparkSession, "probes")).uri
-    probes.select("probe_id", "label", "vector").join(grouped.hint("merge"), "probe_id").write.parquet(folder)
+    return probes.select("probe_id", "label", "vector").join(grouped.hint("merge"), "probe_id")
+
+
+def _stored(table: DataFrame, key: str, parts: int) -> str:
+    """Write a table to a new shared folder, dealt into numbered parts by a hash of its unique key."""
+    folder = SharedPath(table.sparkSession, scratch_folder(table.sparkSession, "tiles")).uri
+    dealt = table.withColumn("part", F.pmod(F.hash(key), parts)).repartitionById(parts, "part")
+    dealt.write.partitionBy("part").parquet(folder)
     return folder
 
 
-def _read_probes(folder: str) -> Iterator[pa.RecordBatch]:
+def _read_part(folder: str, part: int) -> Iterator[pa.RecordBatch]:
     system, path = task_file_system(folder)
-    for entry in system.get_file_info(fs.FileSelector(path)):
+    if system.get_file_info(path).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"{folder} is not shared with this executor")
+    # A part that was dealt no row has no folder.
+    for entry in system.get_file_info(fs.FileSelector(f"{path}/part={part}", allow_not_found=True)):
         if entry.extension == "parquet":
             with system.open_input_file(entry.path) as file:
-                yield from pq.ParquetFile(file).iter_batches(_PROBES_PER_BATCH, use_threads=False)
+                yield from pq.ParquetFile(file).iter_batches(_ROWS_PER_BATCH, use_threads=False)
 
 
-def _scan(rows: DataFrame, folder: str, count: int, same_label: bool, block_rows: int) -> DataFrame:
+def _scan(spark: SparkSession, tiling: _Tiling, count: int, same_label: bool, block_rows: int) -> DataFrame:
     """The leading rows of each block for every window of the stored probes."""
 
     def finds(block: ColumnBlock, probes: pa.RecordBatch) -> Iterator[tuple]:
@@ -205,10 +239,14 @@ def _scan(rows: DataFrame, folder: str, count: int, same_label: bool, block_rows
                     yield probe["probe_id"], window["window_id"], *find
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_tables(batches, block_rows):
-            block = ColumnBlock(batch["vec_id"].to_numpy(), batch["label"].to_numpy(), as_matrix(batch["vector"]))
-            for probes in _read_probes(folder):
-                table = np.array(list(finds(block, probes)), np.int64).reshape(-1, len(_FINDS))
-                yield pa.record_batch(dict(zip(_FINDS, table.T)))
-
-    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in _FINDS.items()))
+        for tile in (tile for batch in batches for tile in batch["id"].to_pylist()):
+            number, group = divmod(tile, tiling.groups)
+            for rows in bounded_tables(_read_part(tiling.row_folder, number), block_rows):
+                block = ColumnBlock(rows["vec_id"].to_numpy(), rows["label"].to_numpy(), as_matrix(rows["vector"]))
+                for probes in _read_part(tiling.probe_folder, group):
+                    table = np.array(list(finds(block, probes)), np.int64).reshape(-1, len(_FINDS))
+                    yield pa.record_batch(dict(zip(_FINDS, table.T)))
+
+    total = tiling.blocks * tiling.groups
+    tiles = spark.range(0, total, numPartitions=min(total, _MAX_TASKS))
+    return tiles.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in _FINDS.items()))

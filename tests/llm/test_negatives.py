@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lotline.llm import vertical_scan
 from lotline.llm.negatives import Mining, mine_hard_negatives
 from lotline.llm.vertical_scan import ANY_SCORE, ColumnBlock
 from tests.llm.corpus import with_clashing_columns
@@ -113,3 +114,13 @@ def test_both_ends_of_the_window_count(spark):
 @pytest.mark.parametrize("rows", [[], [(1, 0, [1.0]), (2, 0, [1.0])], [(0, 0, [1.0]), (2, 1, [1.0])]])
 def test_no_rows_no_anchors_or_no_positives_give_no_triples(spark, rows):
     assert mine_hard_negatives(frame(spark, EMBEDDINGS, rows), F.col("vec_id") == 0).count() == 0
+
+
+def test_anchors_are_shared_out_in_groups_even_if_a_third_of_the_rows_are_copies(spark, monkeypatch):
+    rng, tilings, scan = np.random.default_rng(9), [], vertical_scan._scan
+    monkeypatch.setattr(vertical_scan, "_scan", lambda *arguments: tilings.append(arguments[1]) or scan(*arguments))
+    rows = [(n, n % 4, [0.5, 0.5, -0.25] if n % 3 == 0 else rng.normal(size=3).tolist()) for n in range(120)]
+    mining = Mining(positives=2, negatives=3, block_rows=70, group_anchors=1)
+    triples = mine_hard_negatives(frame(spark, EMBEDDINGS, rows), F.col("vec_id") % 25 == 0, mining)
+    assert_same_rows(triples, all_pairs_triples(rows, 25, mining))
+    assert [tiling.groups for tiling in tilings] == [5] * 4
