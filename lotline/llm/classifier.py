@@ -9,6 +9,7 @@ calibration (Zadrozny and Elkan, 2002). Texts are read once, for their profiles,
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -38,18 +39,25 @@ class Training:
 
     There is a sine and a cosine for each of the ``frequencies``. ``bandwidth`` is the kernel's standard deviation,
     relative to the typical distance of a profile from the mean one. ``ridge`` penalises the squared weights.
+    Given several penalties, training takes the one with the least squared error on held-out folds. The summed
+    equations tell that error, so the choice costs no further pass.
     """
 
     frequencies: int = 128
     bandwidth: float = 1.0
-    ridge: float = 0.1
+    ridge: float | tuple[float, ...] = 0.1
     folds: int = 5
     seed: int = 0
 
     def __post_init__(self):
-        if self.frequencies < 1 or self.folds < 2 or min(self.bandwidth, self.ridge) <= 0:
+        if self.frequencies < 1 or self.folds < 2 or self.bandwidth <= 0 or min(self.penalties, default=0) <= 0:
             raise ValueError("frequencies, bandwidth and ridge must be positive, and there must be two folds or more")
 
+    @property
+    def penalties(self) -> list[float]:
+        """The values of ``ridge`` from the greatest down, so that the smoother of two equally good fits wins."""
+        return sorted(np.ravel(self.ridge).tolist(), reverse=True)
+
 
 class FourierMap(NamedTuple):
     """Turns profiles into features whose inner products, divided by the number of frequencies, approach the kernel."""
@@ -86,17 +94,16 @@ def train_quality_model(profiles: DataFrame, labels: DataFrame, training: Traini
     counts once, a repeated document every time, and a document with both labels once for each. Equal texts share
     a fold, so copies cannot vouch for each other. Without any example, every document will score 0.5.
     """
-    known = labels.where(F.col("quality").isin(0, 1)).select(as_id("doc_id"), F.col("quality").cast("int")).distinct()
     fold = F.pmod(F.xxhash64("profile"), training.folds).alias("fold")
-    joined = attach(profiles.select("doc_id", "profile"), known.dropna().hint("merge"), ["doc_id"])
+    joined = attach(profiles.select("doc_id", "profile"), _known(labels), ["doc_id"])
     examples = materialize(joined.select("profile", "quality", fold))
     count, fourier = _fourier_map(examples, training)
     examples = examples.coalesce(tasks_for(examples.sparkSession, count, _EXAMPLES_PER_TASK))
 
     equations = _normal_equations(examples, fourier, training)
-    whole = equations.sum(axis=0)
-    without_fold = np.stack([_solve(whole - part, training) for part in equations])
-    return QualityModel(fourier, _solve(whole, training), *_calibration(examples, fourier, without_fold))
+    ridge = min(training.penalties, key=partial(_held_out_error, equations))
+    curve = _calibration(examples, fourier, _without_each_fold(equations, ridge))
+    return QualityModel(fourier, _solve(equations.sum(axis=0), ridge), *curve)
 
 
 def quality_score(profile: Column | str, model: QualityModel) -> Column:
@@ -124,6 +131,30 @@ def filter_by_score(docs: DataFrame, model: QualityModel, threshold: float = 0.5
     return unboxed(scored.where(F.col("score") >= threshold))
 
 
+def compare_thresholds(scores: DataFrame, labels: DataFrame, steps: int = 100) -> DataFrame:
+    """What each ``threshold`` from 0 to 1 would do to the ``score_profiles`` rows, so that one can be chosen.
+
+    Gives how many rows are ``kept``, how many of those are labelled ``good`` and ``bad``, and the ``precision`` and
+    ``recall``, which are null where nothing defines them. Pass labels that training has not seen; they count as
+    they do there. Rows without a score are ignored, and an empty table gives no rows.
+    """
+    if steps < 1:
+        raise ValueError("there must be at least one step")
+    marks = _known(labels).groupBy("doc_id").agg(F.max("quality").alias("good"), (1 - F.min("quality")).alias("bad"))
+    rows = attach(scores.select("doc_id", "score").dropna(subset="score"), marks.hint("merge"), ["doc_id"], "left")
+    # The product may round across a step, so the comparison that a filter would make has the last word.
+    nearest = F.round(F.col("score") * steps).cast("int")
+    reached = (nearest - (F.col("score") < nearest / steps).cast("int")).alias("reached")
+    counted = {"kept": F.lit(1), "good": F.zeroifnull("good"), "bad": F.zeroifnull("bad")}
+    bands = rows.groupBy(reached).agg(*[F.sum(value).alias(name) for name, value in counted.items()])
+
+    passing = [F.sum(F.when(F.col("reached") >= F.col("step"), F.col(n)).otherwise(0)).alias(n) for n in counted]
+    spread = bands.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps))))
+    totals = spread.groupBy("step").agg(*passing, F.sum("good").alias("all_good"))
+    rates = "try_divide(good, good + bad) AS precision", "try_divide(good, all_good) AS recall"
+    return totals.selectExpr(f"step / {steps:d} AS threshold", *counted, *rates)
+
+
 def isotonic_curve(places: np.ndarray, totals: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pool neighbouring places until ``totals / weights`` rises with them. Gives each pool's mean place and rate."""
     pools = []
@@ -135,6 +166,11 @@ def isotonic_curve(places: np.ndarray, totals: np.ndarray, weights: np.ndarray)
     return moments / weights, totals / weights
 
 
+def _known(labels: DataFrame) -> DataFrame:
+    usable = labels.where(F.col("quality").isin(0, 1)).select(as_id("doc_id"), F.col("quality").cast("int"))
+    return usable.distinct().dropna().hint("merge")
+
+
 def _as_matrix(profiles: pa.Array) -> np.ndarray:
     return profiles.flatten().to_numpy().reshape(-1, len(PROFILE)).astype(np.float64)
 
@@ -183,13 +219,23 @@ def _normal_equations(examples: DataFrame, fourier: FourierMap, training: Traini
     return upper + np.triu(upper, 1).transpose(0, 2, 1)
 
 
-def _solve(equations: np.ndarray, training: Training) -> np.ndarray:
+def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:
     """The ridge weights. The constant's is drawn towards one half, and only as much as one example would draw it."""
-    penalty = np.append(np.full(2 * training.frequencies, training.ridge * training.frequencies), 1)
-    prior = np.append(np.zeros(2 * training.frequencies), 0.5)
+    waves = len(equations) - 2
+    penalty, prior = np.append(np.full(waves, ridge * (waves // 2)), 1), np.append(np.zeros(waves), 0.5)
     return np.linalg.solve(equations[:-1, :-1] + np.diag(penalty), equations[:-1, -1] + prior)
 
 
+def _without_each_fold(equations: np.ndarray, ridge: float) -> np.ndarray:
+    return np.stack([_solve(others, ridge) for others in equations.sum(axis=0) - equations])
+
+
+def _held_out_error(equations: np.ndarray, ridge: float) -> float:
+    """The squared errors of all examples. With a weight of -1 for the label, each is the square of a weighted sum."""
+    weights = np.pad(_without_each_fold(equations, ridge), ((0, 0), (0, 1)), constant_values=-1)
+    return float(np.einsum("fi,fij,fj->", weights, equations, weights))
+
+
 def _calibration(examples: DataFrame, fourier: FourierMap, without_fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     def histogram(profiles: np.ndarray, labels: np.ndarray, folds: np.ndarray) -> np.ndarray:
         raw = (fourier.features(profiles) * without_fold[folds]).sum(axis=1)

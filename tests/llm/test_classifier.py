@@ -8,8 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotline.llm import stored_models
-from lotline.llm.classifier import Training, filter_by_score, isotonic_curve, score_profiles, train_quality_model
+from lotline.llm import classifier, stored_models
+from lotline.llm.classifier import (
+    Training,
+    compare_thresholds,
+    filter_by_score,
+    isotonic_curve,
+    score_profiles,
+    train_quality_model,
+)
 from lotline.llm.stored_models import load_quality_model, save_quality_model
 from lotline.llm.text_profile import PROFILE, profile_documents, profile_matrix
 from tests.llm.corpus import documents, prose, with_clashing_columns, words_of
@@ -163,3 +170,44 @@ def test_a_stored_model_scores_alike_but_only_on_its_own_statistics(spark, model
     monkeypatch.setattr(stored_models, "PROFILE", PROFILE[::-1])
     with pytest.raises(ValueError, match="other statistics"):
         load_quality_model(spark, folder)
+
+
+def test_the_penalty_with_the_least_held_out_error_is_chosen(spark, profiles, matrix):
+    noisy = np.array([label ^ (number % 7 == 3) for number, label in TAUGHT])
+    training = Training(frequencies=32, ridge=(1e-6, 1e-3, 1, 1e4))
+    chosen = train_quality_model(profiles, frame(spark, LABELS, enumerate(noisy.tolist())), training)
+    features = chosen.fourier.features(matrix[: len(noisy)])
+    folds = np.array(sorted(rows_of(profiles.selectExpr("doc_id", "pmod(xxhash64(profile), 5)"))))[: len(noisy), 1]
+
+    def fitted(rows: np.ndarray, ridge: float) -> np.ndarray:
+        table = np.column_stack([features, noisy])[rows]
+        return classifier._solve(table.T @ table, ridge)
+
+    def error(ridge: float) -> float:
+        return sum(((features @ fitted(folds != n, ridge) - noisy)[folds == n] ** 2).sum() for n in range(5))
+
+    best = min(training.ridge, key=error)
+    assert best in training.ridge[1:-1]
+    assert chosen.weights == pytest.approx(fitted(folds >= 0, best))
+    with pytest.raises(ValueError, match="must be positive"):
+        Training(ridge=())
+
+
+def test_thresholds_are_compared_as_a_filter_would_apply_them(spark):
+    scores = [(n, n / 100) for n in range(101)] + [(200 + n, math.nextafter(n / 100, 0)) for n in range(101)]
+    scores += [(None, 0.5), (70, 0.7), (500, None)]
+    labels = [(n, int(n % 3 > 0)) for n in range(0, 290, 2)] + [(70, 1), (70, 0), (None, 1), (1, None), (3, 7)]
+    labels = [(doc_id, label) for doc_id, label in labels if doc_id != 100]
+    table, known = frame(spark, "doc_id long, score double", scores), frame(spark, LABELS, labels)
+
+    def counts(threshold: float) -> tuple:
+        kept = [doc_id for doc_id, score in scores if score is not None and score >= threshold]
+        return len(kept), *[sum(one is not None and (one, label) in labels for one in kept) for label in (1, 0)]
+
+    expected = [
+        (step / 100, kept, good, bad, good / (good + bad) if good + bad else None, good / counts(0)[1])
+        for step in range(101)
+        for kept, good, bad in [counts(step / 100)]
+    ]
+    assert_same_rows(compare_thresholds(table.withColumn("good", table.score), known), expected)
+    assert compare_thresholds(table.limit(0), known).count() == 0
