@@ -118,9 +118,9 @@ def system_for_wkt(text: str) -> CoordinateSystem:
 
 
 def declared_system(code: int | None, text: str | None) -> CoordinateSystem | None:
-    """The system that a layer names. A well-known code outranks the text of its .prj."""
+    """The system that a layer names. A well-known code outranks its text, which is a .prj or a PROJ string."""
     if text and code not in EPSG_SYSTEMS:
-        return system_for_wkt(text)
+        return system_for_proj(text) if text.startswith("+") else system_for_wkt(text)
     return None if code is None else system_for_epsg(code)
 
 

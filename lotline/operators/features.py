@@ -64,7 +64,7 @@ def feature_verdict() -> Column:
 def to_degrees(features: DataFrame, overrides: Overrides = None) -> DataFrame:
     """Reproject ``geom`` to longitude and latitude, and say in ``chosen_by`` what named its system.
 
-    An override comes first, then the geometry's srid, then any well-known text in a ``prj`` column.
+    An override comes first, then the geometry's srid, then well-known text or a PROJ string in a ``prj`` column.
     Without these, coordinates are taken to be degrees already. An unsupported system fails here,
     before anything is converted.
 

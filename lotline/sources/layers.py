@@ -94,7 +94,7 @@ def read_parquet_layer(spark: SparkSession, location: str) -> DataFrame:
         features = table.select(layer.alias("layer"), attrs.alias("attrs"), F.col(f"`{shapes[0]}`").alias("geom"))
     elif not shapes and "binary" in dict(table.dtypes).values():
         features = read_geoparquet(spark, location)
-        features = features.select(F.coalesce("layer", layer).alias("layer"), "attrs", "geom", "problem")
+        features = features.select(F.coalesce("layer", layer).alias("layer"), "attrs", "geom", "problem", "prj")
     elif not shapes and wkt_column(table):
         features = _wkt_features(table, layer)
     else:

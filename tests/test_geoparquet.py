@@ -1,6 +1,7 @@
 """Well-known binary by column, and GeoParquet written for and read from other tools."""
 
 import json
+import math
 import struct
 from itertools import product
 
@@ -8,13 +9,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from lotline.functions.projection import CoordinateSystemError
-from lotline.functions.projjson import epsg_for_projjson, projjson_for_epsg
+from lotline.functions.projection import CoordinateSystemError, system_for_epsg, system_for_proj
+from lotline.functions.projjson import epsg_for_projjson, proj_for_projjson, projjson_for_epsg
+from lotline.operators.features import to_degrees
 from lotline.plans.convert import convert_source
 from lotline.sinks.geoparquet import dataset_pattern, export_layers, export_table
 from lotline.sinks.store import OutputExistsError
 from lotline.sources.formats.wkb import decode_wkb, encode_wkb
 from lotline.sources.geoparquet import read_geoparquet
+from lotline.sources.layers import read_parquet_layer
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.file_builders import well_known_binary
 from tests.support.shapes import box, footprints, frame, geometry, line, multiline, multipolygon, point, polygon
@@ -148,3 +151,50 @@ def test_the_converter_makes_the_same_documents_of_both_forms_of_a_table(spark,
         {path.name: path.read_bytes() for path in tmp_path.glob(f"{name}/osm/*/*.osm")} for name in ("struct", "binary")
     )
     assert first == second != {}
+
+
+def spelt_out(method: str, parameters: dict, code: int | None = None) -> dict:
+    """A definition in US survey feet on NAD83. Parameters are given as value and unit by name."""
+    listed = [{"name": name, "value": value, "unit": unit} for name, (value, unit) in parameters.items()]
+    identity = {"authority": "EPSG", "code": code} if code else {}
+    return projjson_for_epsg(2248) | {"id": identity, "conversion": {"method": {"name": method}, "parameters": listed}}
+
+
+@pytest.mark.parametrize("code", [4326, 4269, 3857, 2248, 32618, 32733, 26910])
+def test_a_definition_reads_back_as_the_system_of_its_code(code):
+    definition = projjson_for_epsg(code)
+    for form in (definition, {"type": "CompoundCRS", "components": [definition, {"type": "VerticalCRS"}]}):
+        system, expected = system_for_proj(proj_for_projjson(form)), system_for_epsg(code)
+        assert system.method == expected.method and system.constants() == pytest.approx(expected.constants())
+
+
+def test_definitions_that_would_misplace_features_are_not_read():
+    text = json.dumps(projjson_for_epsg(32618))
+    changes = [
+        ("6378137.0", "6378206.4"),
+        ('"direction": "north"', '"direction": "south"'),
+        ("Transverse Mercator", "Albers Equal Area"),
+        ("False easting", "Azimuth of initial line"),
+        ('"ellipsoid":', '"prime_meridian": {"longitude": 2.337}, "ellipsoid":'),
+    ]
+    for definition in [None, {}, "text", *[json.loads(text.replace(*change)) for change in changes]]:
+        assert proj_for_projjson(definition) is None
+
+
+def test_each_file_may_spell_out_a_system_that_has_no_known_code(spark, tmp_path):
+    foot = {"type": "LinearUnit", "name": "US survey foot", "conversion_factor": 1200 / 3937}
+    grad = {"type": "AngularUnit", "name": "grad", "conversion_factor": math.pi / 200}
+    offsets = {"False easting": (5000, foot), "False northing": (1200, "metre")}
+    origin = offsets | {"Latitude of natural origin": (50, grad), "Longitude of natural origin": (-70, "degree")}
+    parallel = offsets | {"Latitude of 1st standard parallel": (60, "degree")}
+    # On GRS80, a degree of longitude is 55,800.0 m long at 60 degrees of latitude.
+    cases = [
+        (spelt_out("Transverse Mercator", origin, code=99999), (5000, 3937), (-70.0, 45.0)),
+        (spelt_out("Lambert Conic Conformal (1SP)", origin), (5000, 3937), (-70.0, 45.0)),
+        (spelt_out("Mercator (variant B)", parallel), (5000 + 55_800 * 3937 / 1200, 3937), (1.0, 0.0)),
+    ]
+    for n, (crs, place, _) in enumerate(cases):
+        columns = {"shape": [well_known_binary(point(*place))]}
+        foreign_file(tmp_path / "grids.parquet" / f"{n}.parquet", columns, {"crs": crs})
+    moved = to_degrees(read_parquet_layer(spark, str(tmp_path / "grids.parquet")))
+    assert_same_rows(moved.selectExpr("inline(geom.pieces[0].rings[0])"), [case[2] for case in cases], tolerance=1e-6)

@@ -8,6 +8,8 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from lotline.cli import main
+from lotline.functions.geometry import GEOMETRY_TYPE
 from lotline.functions.wkt import as_wkt, from_wkt, try_from_wkt
 from lotline.plans.convert import convert_source
 from lotline.sinks.wkt_tables import write_wkt_csv
@@ -123,7 +125,7 @@ def test_a_very_long_line_needs_no_stack(spark):
 def test_a_table_survives_csv_and_is_decoded_without_python(spark, tmp_path):
     names = [' a, "b" ', "two\nlines", "back\\slash", "é", None]
     shapes = [point(1, 2, 3857), MIXED, None, polygon(srid=None), geometry("Blob", [])]
-    table = frame(spark, f"gid int, name string, geom {footprints(spark).dtypes[1][1]}", zip(range(5), names, shapes))
+    table = frame(spark, f"gid int, name string, geom {GEOMETRY_TYPE}", zip(range(5), names, shapes))
     write_wkt_csv(table.repartition(2), str(tmp_path / "out"), with_srid=True)
     loaded = decode_wkt_table(read_csv_table(spark, str(tmp_path / "out")))
     found = rows_of(loaded.orderBy("row.gid").select("row.name", "geom", "problem"))
@@ -172,3 +174,10 @@ def test_csv_parquet_and_database_layers_may_hold_text(spark, tmp_path):
     table.where("N != 2").write.jdbc(f"{url};create=true", "wells")
     wells = read_database(spark, DatabaseSource(url=url, table="wells", key="N", geometry="WKT", srid=4326))
     assert rows_of(wells.orderBy("feature_id").select("geom")) == [(point(-76.5, 39.25, 4326),), (None,)]
+
+
+def test_the_command_line_writes_csv(spark, tmp_path):
+    footprints(spark, point(1, 2)).write.parquet(str(tmp_path / "wells.parquet"))
+    main(["csv", str(tmp_path / "wells.parquet"), str(tmp_path / "out"), "--with-srid"])
+    texts = [path.read_text() for path in (tmp_path / "out").glob("*/wells.csv/*.csv")]
+    assert "wkt,gid\nSRID=2248;POINT (1.0 2.0),1\n" in texts
