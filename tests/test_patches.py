@@ -10,9 +10,11 @@ from lotline.kernels.linework import Solved, box_groups
 from lotline.kernels.sweep import Segments
 from lotline.operators import chains, faces, noding, patches
 from lotline.operators.cleaning import clean_layer
+from lotline.operators.faces import dissolve
+from lotline.operators.layer_topology import node_lines, polygonize_lines, simplify_lines
 from lotline.operators.patches import solve_patches
 from tests.support.compare import rows_of
-from tests.support.shapes import box, closed, footprints, line, moved, point, polygon, scribbles, turned
+from tests.support.shapes import box, closed, footprints, line, moved, point, polygon, rings_of, scribbles, turned
 
 TERRACE = [polygon(box(0, 0, 40, 30), box(15, 10, 25, 20)), polygon(box(40, 0, 60, 30))]
 AROUND_AN_ISLAND = [
@@ -89,3 +91,22 @@ def test_the_search_for_patches_gives_up_on_too_many_contacts(monkeypatch):
     corners = np.arange(6) + 0j
     group, contacts = box_groups(Segments(np.zeros(6, int), corners, corners + 9 + 9j))
     assert (group.tolist(), contacts.tolist()) == ([0] * 6, [np.inf])
+
+
+def test_small_patches_are_united_without_a_join(spark, without_joins):
+    united, sources = dissolve(footprints(spark, *TERRACE), 2248)
+    ((face, geom),) = rows_of(united)
+    assert list(map(len, rings_of(geom))) == [7, 5] and sorted(rows_of(sources)) == [(1, face), (2, face)]
+
+
+def test_patches_and_joins_unite_alike(town, monkeypatch):
+    found = list(map(listed, dissolve(town, 2248)))
+    monkeypatch.setattr(patches, "MAX_PATCH_VERTICES", 0)
+    assert found == list(map(listed, dissolve(town, 2248)))
+
+
+def test_a_layer_of_small_patches_is_noded_simplified_and_traced_without_a_join(spark, without_joins):
+    bulging = polygon(closed((0, 0), (20, 0.0005), (40, 0), (40, 30), (0, 30)))
+    edges = node_lines(footprints(spark, bulging, *AROUND_AN_ISLAND).select("geom"))
+    found = [list(map(len, rings_of(geom))) for (geom,) in rows_of(polygonize_lines(simplify_lines(edges, 0.001)))]
+    assert sorted(found) == [[5], [5], [5], [5], [5, 5], [7], [7]]
