@@ -7,6 +7,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lotline.kernels.batches import python_values
 from lotline.paths import SharedPath, atomic_output
 from lotline.runtime import task_count
 from lotline.sinks.store import OutputExistsError
@@ -23,7 +24,7 @@ def write_files(
     root = SharedPath(parts.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), batch["data"].to_pylist()))
+        rows = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), python_values(batch["data"])))
         sizes = {}
         for name, content in groupby(rows, itemgetter(0)):
             if name.startswith("/") or ".." in name.split("/"):
