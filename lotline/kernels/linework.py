@@ -313,6 +313,11 @@ def traced_faces(rows: pa.StructArray, patch: np.ndarray) -> Solved:
     return _as_drawn(rows.field("geom"), patch).polygons().with_islands(rows.field("geom"), patch)
 
 
+def enclosed_faces(rows: pa.StructArray, patch: np.ndarray) -> Solved:
+    """The bounded faces of the noded outlines, ``with_islands``."""
+    return Arrangement(rows.field("geom"), patch).linework.polygons().with_islands(rows.field("geom"), patch)
+
+
 def united_polygons(rows: pa.StructArray, patch: np.ndarray) -> Solved:
     """The ``rings`` of each polygon of the union, and the ``source`` of each row that gives it area as ``sources``.
 

@@ -15,9 +15,9 @@ from lotline.functions.segments import Segment
 from lotline.kernels.arrays import groups_of, nest, offsets_of, owners_of, points_of, unnest
 from lotline.kernels.batches import batch_function
 from lotline.kernels.contraction import whole_groups
-from lotline.kernels.linework import united_polygons
+from lotline.kernels.linework import enclosed_faces, united_polygons
 from lotline.kernels.loops import fan_neighbours, simple_loops
-from lotline.operators.noding import edges_as_lines, edges_by_joins, line_segments, planar_edges
+from lotline.operators.noding import edges_as_lines, edges_by_joins, line_segments
 from lotline.operators.patches import solve_patches
 from lotline.operators.paths import join_fragments, near_together
 from lotline.operators.slabs import checkpoint_shapes, shape_count
@@ -68,7 +68,9 @@ def face_columns(srid: int | None, by: Sequence[str] = ()) -> list[Column]:
 
 def outline_faces(features: DataFrame, srid: int | None, by: Sequence[str] = ()) -> DataFrame:
     """The bounded faces that the rings of all features cut the plane into."""
-    return checkpoint_shapes(polygonize(edges_as_lines(planar_edges(features, by)), srid, by))
+    solved, rest = solve_patches(features.select(*by, "geom"), enclosed_faces, PATCH_FACES, by)
+    lines = None if rest is None else edges_as_lines(edges_by_joins(rest, by))
+    return checkpoint_shapes(polygonize_patches(solved, lines, srid, by))
 
 
 def face_owners(faces: DataFrame, features: DataFrame, by: Sequence[str] = ()) -> DataFrame:

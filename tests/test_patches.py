@@ -10,7 +10,7 @@ from lotline.kernels.linework import Solved, box_groups
 from lotline.kernels.sweep import Segments
 from lotline.operators import chains, faces, noding, patches
 from lotline.operators.cleaning import clean_layer
-from lotline.operators.faces import dissolve
+from lotline.operators.faces import dissolve, outline_faces
 from lotline.operators.layer_topology import node_lines, polygonize_lines, simplify_lines
 from lotline.operators.patches import solve_patches
 from tests.support.compare import rows_of
@@ -110,3 +110,14 @@ def test_a_layer_of_small_patches_is_noded_simplified_and_traced_without_a_join(
     edges = node_lines(footprints(spark, bulging, *AROUND_AN_ISLAND).select("geom"))
     found = [list(map(len, rings_of(geom))) for (geom,) in rows_of(polygonize_lines(simplify_lines(edges, 0.001)))]
     assert sorted(found) == [[5], [5], [5], [5], [5, 5], [7], [7]]
+
+
+def test_a_patch_is_a_hole_in_the_void_that_another_encloses(spark, without_joins):
+    found = [rings_of(geom) for _, geom in rows_of(outline_faces(footprints(spark, *AROUND_AN_ISLAND), 2248))]
+    assert len(found) == 6 and [box(10, 510, 20, 520), box(11, 511, 19, 519)[::-1]] in found
+
+
+def test_patches_and_joins_give_the_same_faces(town, monkeypatch):
+    found = listed(outline_faces(town, 2248))
+    monkeypatch.setattr(patches, "MAX_PATCH_VERTICES", 5)
+    assert found == listed(outline_faces(town, 2248))
