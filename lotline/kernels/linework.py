@@ -335,6 +335,17 @@ def united_polygons(rows: pa.StructArray, patch: np.ndarray) -> Solved:
     return Solved(united.plane, {"rings": united.rings(), "sources": sources}, faces.plane[faces.are_thin()])
 
 
+def patch_blocks(rows: pa.StructArray, patch: np.ndarray, margin: float) -> Solved:
+    """Each ``gid`` and ``geom``, with its patch's least gid as ``block`` and its patch's grown box as ``extent``."""
+    gids, geoms = rows.field("gid"), rows.field("geom")
+    rings, shape, _ = rings_of(geoms)
+    vertices, sizes = unnest(rings)
+    _, low, high = _boxes(np.unique(patch), patch[shape[owners_of(sizes)]], points_of(vertices))
+    extents = structs(xmin=low.real - margin, ymin=low.imag - margin, xmax=high.real + margin, ymax=high.imag + margin)
+    firsts = first_by(patch, gids.to_numpy(zero_copy_only=False))
+    return Solved(patch, {"gid": gids, "geom": geoms, "block": gids.take(firsts[patch]), "extent": extents.take(patch)})
+
+
 def _boxes(planes: np.ndarray, owner: np.ndarray, points: np.ndarray) -> Segments:
     """The diagonal of the box around each run of points with one ``owner``."""
     starts = np.flatnonzero(opens_run(owner))

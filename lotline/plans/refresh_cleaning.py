@@ -8,13 +8,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from lotline.functions import geometry as G
 from lotline.functions.projection import STATE_PLANE
+from lotline.kernels.linework import patch_blocks
 from lotline.operators.cleaning import DEFAULT_TOLERANCE, clean_layer, number_faces
 from lotline.operators.components import connected_components, relabel
 from lotline.operators.edits import apply_edits, edited_rows
 from lotline.operators.grid import Boxes, box_join
+from lotline.operators.patches import solve_patches
 from lotline.operators.shapes import distinct_shapes, shape_key, with_shape_facts
 from lotline.operators.skew import with_group_totals
 from lotline.plans.edited_table import commit_refresh, unapplied_edits
@@ -23,6 +26,7 @@ from lotline.sinks.layouts import ByCell, ByKey
 from lotline.sinks.store import Revision, Store
 
 _BLOCK = ["block", "extent"]
+_BLOCK_SCHEMA = f"block bigint, extent struct<{', '.join(f'{side}: double' for side in G.BOX)}>"
 
 
 def start_cleaning(
@@ -104,8 +108,19 @@ def _in_blocks(footprints: DataFrame, tolerance: float) -> DataFrame:
     """Add a ``block`` shared by footprints whose boxes come within the tolerance, directly or through others.
 
     Cleaning one block cannot affect another. Boxes, unlike outlines, also tie a kiosk to the courtyard around it.
-    ``extent`` is the box around the block.
+    ``extent`` is the box around the block. Small blocks are patches, which a single shuffle brings together.
     """
+    footprints, box = footprints.select("gid", "geom"), G.bounding_box(G.vertices(F.col("geom")))
+    has_box = box["xmin"].isNotNull() & box["ymin"].isNotNull()
+    schema = StructType([*footprints.schema, *DataType.fromDDL(_BLOCK_SCHEMA)])
+    solve = partial(patch_blocks, margin=tolerance)
+    patched = solve_patches(footprints.where(has_box), solve, schema, margin=tolerance)
+    placed = patched.completed(partial(_blocks_by_joins, tolerance=tolerance))
+    nowhere = checkpoint(footprints.where(~has_box).withColumn("block", F.col("gid")))
+    return placed.unionByName(nowhere, allowMissingColumns=True)
+
+
+def _blocks_by_joins(footprints: DataFrame, tolerance: float) -> DataFrame:
     boxes = _boxes(distinct_shapes(footprints), tolerance, "shape", "first_gid")
     links = box_join(boxes, boxes).selectExpr("a.first_gid AS src", "b.first_gid AS dst").where("src < dst")
     blocks = relabel(boxes.rows.withColumnRenamed("first_gid", "block"), "block", connected_components(links))
