@@ -46,6 +46,10 @@ _HEADS = """inline(array(
            IF(in_relation, NULL, feature_tags) AS tags)
 ))"""
 
+_NODE_REFS = f"""transform(
+    sort_array(collect_list(struct(seq_no, node_id))).node_id, ref -> struct('{NODE}' AS kind, ref AS ref, '' AS role)
+) AS members"""
+
 
 @dataclass(frozen=True)
 class GraphOptions:
@@ -209,10 +213,11 @@ def _merged_nodes(nodes: DataFrame, options: GraphOptions) -> DataFrame:
 
 def _ways(created: DataFrame, nodes: DataFrame, options: GraphOptions) -> DataFrame:
     ways = of_kind(created, WAY)
-    vertices = ways.selectExpr("scope", "id AS parent_id", "posexplode(points) AS (seq_no, vertex)")
-    cells = nodes.selectExpr("scope", "inline(cells)", f"'{NODE}' AS kind", "id", "'' AS role")
+    vertices = ways.selectExpr("scope", "id", "posexplode(points) AS (seq_no, vertex)")
+    cells = nodes.selectExpr("scope", "inline(cells)", "id AS node_id")
     refs = vertices.withColumns(snap_cell("vertex", options)).join(cells, [*_CELL, "scope"])
-    members = refs.groupBy("parent_id", "scope").agg(collect_members()).withColumnRenamed("parent_id", "id")
+    # The join scatters each way, so collecting before the shuffle would only wrap every vertex in a list of its own.
+    members = refs.repartition("id", "scope").groupBy("id", "scope").agg(F.expr(_NODE_REFS))
     return drop_repeated_refs(ways.select("scope", "kind", "id", "tags", "feature").join(members, ["id", "scope"]))
 
 

@@ -4,10 +4,11 @@ from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from lotline.kernels.batches import python_values
 from lotline.paths import SharedPath, atomic_output
 from lotline.runtime import task_count
 from lotline.sinks.store import OutputExistsError
@@ -24,9 +25,8 @@ def write_files(
     root = SharedPath(parts.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["file_path"].to_pylist(), python_values(batch["data"])))
         sizes = {}
-        for name, content in groupby(rows, itemgetter(0)):
+        for name, content in groupby(chain.from_iterable(map(_stretches, filter(len, batches))), itemgetter(0)):
             if name.startswith("/") or ".." in name.split("/"):
                 raise ValueError(f"the file name {name!r} leads out of the output folder")
             with atomic_output(f"{root}/{name}") as stream:
@@ -45,3 +45,14 @@ def restore_files(deliveries: DataFrame, folder: str) -> str:
     written = write_files(deliveries.selectExpr("file_path", "file_bytes AS data"), folder, order=[])
     written.write.format("noop").mode("append").save()
     return folder
+
+
+def _stretches(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each run of rows with one ``file_path``, and their ``data`` as it lies end to end in the batch's own memory."""
+    names, data = pc.run_end_encode(batch["file_path"]), batch["data"].cast(pa.large_binary())
+    if data.null_count:
+        raise TypeError(f"the content of {batch['file_path'].filter(data.is_null())[0]} is null")
+    _, offsets, content = data.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[data.offset + np.append(0, names.run_ends)].tolist()
+    for name, start, end in zip(names.values.to_pylist(), bounds, bounds[1:]):
+        yield name, content[start:end]
