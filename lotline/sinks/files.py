@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from lotline.paths import SharedPath, atomic_output
-from lotline.runtime import task_count
+from lotline.runtime import prefer_small_batches, task_count
 from lotline.sinks.store import OutputExistsError
 
 
@@ -22,6 +22,7 @@ def write_files(
     Files are written as the result is computed, which lists each ``file_path`` with its ``size``.
     Rows stream from a sort to the file, so a file need not fit in memory.
     """
+    prefer_small_batches(parts.sparkSession)
     root = SharedPath(parts.sparkSession, folder).uri
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
