@@ -30,7 +30,7 @@ from lotline.kernels.loops import Faces, trace_faces
 from lotline.kernels.outlines import chains_between
 from lotline.kernels.simplify import SLACK, TIE, distances_to, simplify_lines
 from lotline.kernels.snapping import REACH, node_planes
-from lotline.kernels.sweep import Segments, box_pairs, enclosures, matching_pairs
+from lotline.kernels.sweep import Segments, enclosures, matching_pairs, own_pairs
 
 # A batch in which more pairs of boxes meet than this is not searched to the end.
 _MAX_CONTACTS = 2_000_000
@@ -51,8 +51,8 @@ def box_groups(boxes: Segments) -> tuple[np.ndarray, np.ndarray]:
     """
     box, firsts = groups_of(*boxes)
     distinct, links, count = Segments(*[column[firsts] for column in boxes]), [], 0
-    for i, j in box_pairs(distinct, distinct):
-        links.append(np.stack([i, j])[:, i < j])
+    for pairs in own_pairs(distinct):
+        links.append(np.stack(pairs))
         if (count := count + links[-1].shape[1]) > _MAX_CONTACTS:
             group, firsts = groups_of(boxes.plane)
             return group, np.full(len(firsts), np.inf)
@@ -87,13 +87,30 @@ class Linework(NamedTuple):
     @classmethod
     def of(cls, segments: Segments) -> tuple["Linework", np.ndarray]:
         """The distinct edges among some segments, and the half-edge that each segment is."""
-        planes, points = np.tile(segments.plane, 2), np.concatenate(segments[1:])
+        planes, points = np.repeat(segments.plane, 2), np.stack(segments[1:], axis=1).ravel()
+        # A segment mostly begins where the one before it ends.
+        is_new = opens_run(planes, points)
+        planes, points = planes[is_new], points[is_new]
+        return cls._between(planes, points, is_new.cumsum().reshape(-1, 2) - 1)
+
+    @classmethod
+    def _between(cls, planes: np.ndarray, points: np.ndarray, pairs: np.ndarray) -> tuple["Linework", np.ndarray]:
+        """``of`` for segments that are given as ``pairs`` of places among some points."""
         vertex, firsts = groups_of(planes, points.real, points.imag)
-        start, end = vertex.reshape(2, -1)
+        start, end = vertex[pairs].T
         ends = np.stack([np.minimum(start, end), np.maximum(start, end)])
         edge, distinct = groups_of(ends[0] * len(firsts) + ends[1])
         return cls(planes[firsts], points[firsts], ends[:, distinct].T.ravel()), 2 * edge + (start > end)
 
+    def noded(self) -> tuple["Linework", np.ndarray, np.ndarray]:
+        """The noded linework, its half-edges that these edges fall into, and how many each of these has."""
+        source, (plane, a, b), _ = node_planes(self.segments(), (self.planes, self.points))
+        counts, pairs = np.bincount(source), self.origins.reshape(-1, 2)[source]
+        parts = np.flatnonzero(counts[source] > 1)
+        pairs[parts] = len(self.points) + np.arange(2 * len(parts)).reshape(2, -1).T
+        planes, points = np.append(self.planes, [plane[parts]] * 2), np.append(self.points, [a[parts], b[parts]])
+        return *self._between(planes, points, pairs), counts
+
     def segments(self, halves: np.ndarray | None = None) -> Segments:
         """Some half-edges, or else every edge with its least end first."""
         halves = np.arange(0, len(self.origins), 2) if halves is None else halves
@@ -237,9 +254,7 @@ class Arrangement:
         self._rings, self._ring_shape, self._ring_piece = rings_of(geoms)
         ring, segments = steps_of(self._rings, planes[self._ring_shape])
         drawn, halves = Linework.of(segments)
-        source, edges, _ = node_planes(drawn.segments())
-        self.linework, parts = Linework.of(edges)
-        counts = np.bincount(source)
+        self.linework, parts, counts = drawn.noded()
         self._passes = parts[ranges(offsets_of(counts)[halves >> 1], counts[halves >> 1])]
         self._pass_ring = np.repeat(ring, counts[halves >> 1])
 
