@@ -19,6 +19,7 @@ from lotline.functions.projection import STATE_PLANE, WEB_MERCATOR, reproject, r
 from lotline.functions.rules import EXCLUDED_SOURCES
 from lotline.functions.tags import ADDRESS_FIELDS, address_requirements
 from lotline.operators.shapes import distinct_shapes, drop_repeats, require_srids, with_shape_facts
+from lotline.operators.skew import sparse_lookup
 from lotline.operators.slabs import checkpoint_shapes
 from lotline.operators.spatial_join import meeting_pairs, points_in_shapes
 from lotline.runtime import checkpoint, run_together
@@ -87,7 +88,7 @@ def points_on_map(addresses: DataFrame, columns: Sequence[str] = ("gid",), srid:
 def classify_shapes(shapes: DataFrame, existing: DataFrame) -> DataFrame:
     """``footprint_shapes`` flagged ``conflicting`` where they meet one of the ``mapped_buildings``."""
     met = meeting_pairs(on_map(shapes, "shape"), existing.select("geom"))
-    return shapes.join(met.withColumn("conflicting", F.lit(True)), "shape", "left").fillna({"conflicting": False})
+    return sparse_lookup(shapes, met.withColumn("conflicting", F.lit(True)), "shape").fillna({"conflicting": False})
 
 
 def prepare_buildings(footprints: DataFrame, mapped: DataFrame, srid: int = STATE_PLANE) -> tuple[DataFrame, DataFrame]:

@@ -24,6 +24,7 @@ from lotline.operators.conflation import (
 )
 from lotline.operators.edits import edited_rows
 from lotline.operators.shapes import with_shape_facts
+from lotline.operators.skew import sparse_lookup
 from lotline.operators.spatial_join import points_in_shapes
 from lotline.plans.edited_table import commit_refresh, current_rows, unapplied_edits
 from lotline.runtime import checkpoint, checkpoint_counting, run_together
@@ -66,7 +67,8 @@ def merge_address_edits(store: Store, edits: DataFrame) -> DataFrame:
     runs = keys.holding(edits)
     winners, edit_count = unapplied_edits(store, edits, runs)
     arriving = kept_addresses(edited_rows(winners)).select(_ADDRESS)
-    leaving = checkpoint(kept_addresses(current_rows(store, runs)).join(winners, "gid", "left_semi").select(_ADDRESS))
+    current = kept_addresses(current_rows(store, runs)).select(_ADDRESS)
+    leaving = checkpoint(sparse_lookup(current, winners, "gid", "left_semi"))
     affected, neighbours = _around(store, cells, arriving.union(leaving), 2 * edit_count)
 
     addresses, count = checkpoint_counting(arriving.union(neighbours.join(winners, "gid", "left_anti")))
@@ -83,7 +85,8 @@ def merge_address_edits(store: Store, edits: DataFrame) -> DataFrame:
     after = conflation.members(buildings).join(not_shared, _MEMBER_KEY, "left_anti")
 
     gids = addresses.select("gid").union(winners.select("gid"))
-    before = store.read(*ADDRESS_DATASETS, partitions=near).join(gids, "gid", "left_semi").unionByName(buildings)
+    stored = store.read(*ADDRESS_DATASETS, partitions=near)
+    before = sparse_lookup(stored, gids, "gid", "left_semi").unionByName(buildings)
     before, after = run_together(store.spark, [partial(checkpoint, before), partial(checkpoint, after)])
     changes = _differences(before, after)
     if not edit_count:
@@ -103,9 +106,10 @@ def _around(store: Store, cells: ByCell, moving: DataFrame, most: int) -> tuple[
         return points_in_shapes(points, candidates.select("shape", "geom"), count=count)
 
     shapes = store.read("shapes", partitions=cells.near(moving)).where("NOT conflicting")
-    affected = checkpoint(shapes.join(meeting(moving, shapes, most).select("shape").distinct(), "shape", "left_semi"))
+    met = meeting(moving, shapes, most).select("shape").distinct()
+    affected = checkpoint(sparse_lookup(shapes, met, "shape", "left_semi"))
     stored = store.read("kept", partitions=cells.near(affected))
-    return affected, stored.join(meeting(stored, affected), "gid", "left_semi")
+    return affected, sparse_lookup(stored, meeting(stored, affected), "gid", "left_semi")
 
 
 def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
