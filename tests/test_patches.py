@@ -121,3 +121,19 @@ def test_patches_and_joins_give_the_same_faces(town, monkeypatch):
     found = listed(outline_faces(town, 2248))
     monkeypatch.setattr(patches, "MAX_PATCH_VERTICES", 5)
     assert found == listed(outline_faces(town, 2248))
+
+
+def test_chains_in_small_patches_are_simplified_without_a_join(spark, without_joins):
+    lines = footprints(spark, line((0, 0), (5, 1), (10, 0)), line((0, 50), (5, 53), (10, 50)))
+    given = lines.selectExpr("gid", "geom.pieces[0].rings[0] AS points", "false AS is_ring")
+    found = chains.simplify_chains(given, 2.0)
+    assert found.columns == given.columns
+    assert sorted(rows_of(found.select("gid", "points.x"))) == [(1, [0, 10]), (2, [0, 5, 10])]
+
+
+def test_patches_and_joins_simplify_chains_alike(town, monkeypatch):
+    merged = chains.merge_edges(noding.planar_edges(town))
+    expected = listed(chains.simplified_by_joins(merged, 2.0))
+    assert listed(chains.simplify_chains(merged, 2.0)) == expected
+    monkeypatch.setattr(patches, "MAX_PATCH_VERTICES", 12)
+    assert listed(chains.simplify_chains(merged, 2.0)) == expected
