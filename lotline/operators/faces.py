@@ -1,6 +1,7 @@
 """Faces: rebuilding polygons from planar linework, and uniting polygons."""
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from lotline.functions.segments import Segment
 from lotline.kernels.arrays import groups_of, nest, offsets_of, owners_of, points_of, unnest
 from lotline.kernels.batches import batch_function
 from lotline.kernels.contraction import whole_groups
+from lotline.kernels.interiors import tallest_band_points
 from lotline.kernels.linework import enclosed_faces, united_polygons
 from lotline.kernels.loops import fan_neighbours, simple_loops
 from lotline.operators.noding import edges_as_lines, edges_by_joins, line_segments
@@ -28,6 +30,9 @@ PATCH_FACES = f"rings {G.RINGS_TYPE}, is_island boolean, is_final boolean"
 
 _LOOPS_TYPE = f"array<struct<ring: {G.RING_TYPE}, is_shell: boolean>>"
 
+# With this share of a face's box, the tallest band has far more room than ``interior_point`` asks of it.
+_AMPLE_ROOM = 1e-5
+
 
 def polygonize(lines: DataFrame, srid: int | None, by: Sequence[str] = (), left_only: bool = False) -> DataFrame:
     """Every bounded face of distinct, noded lines, as a valid Polygon ``geom`` with a ``face`` key.
@@ -78,11 +83,18 @@ def face_owners(faces: DataFrame, features: DataFrame, by: Sequence[str] = ()) -
 
     No outline passes through a face, so one point decides for all of it.
     """
-    inside = G.interior_point(G.rings(F.col("geom")))
-    points = faces.select(*by, "face", F.inline(F.array(inside)))
+    points = inner_points(faces.select(*by, "face", "geom"))
     return points_in_shapes(points, features, by, shape_count(faces)).drop("on_outline")
 
 
+def inner_points(polygons: DataFrame) -> DataFrame:
+    """Replace ``geom`` by ``x`` and ``y`` of its ``interior_point``. Only hairline shapes are searched one by one."""
+    in_batches = batch_function(partial(tallest_band_points, least_room=_AMPLE_ROOM), G.VERTEX_TYPE, "inner_points")
+    rings = G.rings(F.col("geom"))
+    found = polygons.select("*", computed_once(_inner=in_batches(rings)))
+    return found.select("*", F.inline(F.array(F.coalesce("_inner", G.interior_point(rings))))).drop("geom", "_inner")
+
+
 def unite_faces(faces: DataFrame, srid: int | None, by: Sequence[str] = ()) -> DataFrame:
     """Merge faces of one ``polygonize`` result that share an edge. Those that only touch at points stay apart."""
     steps = line_segments(faces.select(*by, F.explode(G.rings(F.col("geom"))).alias("points")), with_direction=True)
