@@ -5,12 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.functions.columns import computed_once, once
 from lotline.functions.projection import WEB_MERCATOR, reproject_points
 from lotline.functions.tags import address_tags
 from lotline.functions.text import present_tags
 from lotline.operators.cleaning import clean_faces, number_faces
 from lotline.operators.conflation import Conflation, distinct_addresses, kept_addresses, mapped_buildings
-from lotline.operators.elements import RELATION
+from lotline.operators.elements import NODE, RELATION
 from lotline.operators.map_graph import with_dependencies
 from lotline.operators.spatial_join import points_in_shapes
 from lotline.plans.convert import DOCUMENTS
@@ -37,9 +38,9 @@ def export_building_edits(
     fates = Conflation.of(faces.withColumnRenamed("building_id", "gid"), kept, mapped, settings.srid).fates()
     addresses = checkpoint(distinct_addresses(fates.where("fate = 'for_existing'")))
 
-    graph = checkpoint(loaded["map_elements"].drop("file_path").withColumn("scope", F.lit("")))
+    graph = loaded["map_elements"].drop("file_path").withColumn("scope", F.lit(""))
     edits = checkpoint(address_edits(addresses, mapped, graph, settings))
-    needed = with_dependencies(graph, edits).join(edits.drop("gid"), ["kind", "id"], "left")
+    needed = with_dependencies(graph, edits).join(edits.drop("gid"), ["id", "kind"], "left")
     merged = "map_concat(map_filter(tags, (key, _) -> NOT map_contains_key(gained, key)), gained)"
     edited, size = checkpoint_counting(
         needed.selectExpr(
@@ -62,8 +63,9 @@ def address_edits(addresses: DataFrame, mapped: DataFrame, graph: DataFrame, set
     points = reproject_points(addresses.select("gid", "x", "y"), settings.srid, WEB_MERCATOR)
     met = points_in_shapes(points, mapped_buildings(named, "kind", "id")).groupBy("kind", "id")
     singles = met.agg(F.min("gid").alias("gid"), F.max("gid").alias("last")).where("gid = last")
-    offers = addresses.select("gid", present_tags(address_tags(settings.rules)).alias("offered"))
+    offers = singles.join(addresses, "gid")
+    offers = offers.select("kind", "id", "gid", computed_once(offered=present_tags(address_tags(settings.rules))))
     is_lacking = "coalesce(try_element_at(tags, key), '') = ''"
     gained = f"map_filter(offered, (key, value) -> value != '' AND {is_lacking}) AS gained"
-    offered = singles.join(offers, "gid").join(graph, ["kind", "id"])
-    return offered.selectExpr("kind", "id", "gid", gained).where("size(gained) > 0")
+    offered = offers.join(graph.where(F.col("kind") != NODE), ["id", "kind"])
+    return offered.selectExpr("kind", "id", "gid", once(gained)).where("size(gained) > 0")
