@@ -104,7 +104,8 @@ class Conflation:
 
     Each result is worked out when first asked for, and the spatial joins behind several of them run once.
     If ``addresses`` are only a part of all, ``takers`` names the shapes whose addresses are all among
-    them; no other shape then takes one. A small ``address_count`` spares the buildings their shuffles.
+    them; no other shape then takes one, and only their footprints may be asked about. A small
+    ``address_count`` spares the buildings their shuffles.
     """
 
     shapes: DataFrame
@@ -151,7 +152,8 @@ class Conflation:
 
     def buildings(self, footprints: DataFrame) -> DataFrame:
         """The footprint rows with ``conflicting``, their address counts and the address that each takes."""
-        conflicting = self.shapes.where("conflicting").select("shape", "conflicting")
+        shapes = self.shapes if self.takers is None else self.takers
+        conflicting = shapes.where("conflicting").select("shape", "conflicting")
         facts = self.occupancy.drop("first_gid").unionByName(conflicting, allowMissingColumns=True)
         rows = (
             with_shape_facts(footprints.select("gid", "geom"), facts)

@@ -48,8 +48,8 @@ def start_conflation(
     """Store the five datasets together with what ``merge_address_edits`` needs to update them."""
     store = Store.create(footprints.sparkSession, output, force)
     check_inputs(footprints, addresses, mapped, srid)
-    kept = kept_addresses(addresses).select(_ADDRESS)
-    conflation = Conflation.of(footprints, kept, mapped, srid)
+    conflation = Conflation.of(footprints, kept_addresses(addresses).select(_ADDRESS), mapped, srid)
+    kept = _as_stored(conflation.addresses, srid)
     inputs = {"kept": kept, "shapes": conflation.shapes, "existing": conflation.existing}
     placed = inputs | split_datasets(checkpoint(conflation.members(footprints)))
     tables = {name: cells.of(table) for name, table in placed.items()} | {"base": keys.of(addresses)}
@@ -94,10 +94,15 @@ def merge_address_edits(store: Store, edits: DataFrame) -> DataFrame:
 
     old, new = split_datasets(before), split_datasets(after)
     revisions = {name: Revision("gid", old[name], new[name]) for name in (*ADDRESS_DATASETS, "new_buildings")}
-    revisions["kept"] = Revision("gid", leaving, arriving)
+    revisions["kept"] = Revision("gid", *[_as_stored(as_points(rows, srid), srid) for rows in (leaving, arriving)])
     return commit_refresh(store, winners, keys, revisions, replace={"changes": changes}).read("changes")
 
 
+def _as_stored(points: DataFrame, srid: int) -> DataFrame:
+    """Rows of the table ``kept`` from addresses ``as_points``, with the ``geom`` that the datasets give them."""
+    return points.withColumn("geom", F.coalesce("geom", G.point(F.col("x"), F.col("y"), srid))).select(_ADDRESS)
+
+
 def _around(store: Store, cells: ByCell, moving: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
     """The new buildings that at ``most`` so many addresses leave or enter, and the stored addresses in those."""
 

@@ -17,8 +17,8 @@ from tests.support import file_builders as build
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.jts import describe
 from tests.support.projection_model import on_map
-from tests.support.shapes import address, box, footprints, frame, pieces_of, polygon
-from tests.support.town import at, lot, town
+from tests.support.shapes import address, box, footprints, frame, geometry, pieces_of, polygon
+from tests.support.town import EAST, NORTH, at, lot, town
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -100,6 +100,30 @@ def test_a_refreshed_conflation_equals_a_full_run_and_repeating_it_changes_nothi
     assert store.version == 2
 
 
+def test_kept_addresses_are_stored_without_reading_the_input_again(spark, tmp_path, monkeypatch):
+    outlines, _, mapped = town(spark)
+    # A malformed point, made up for the test: its second vertex lies in another cell.
+    stretched = address(4) | {"geom": geometry("Point", [("Point", [[(EAST + 900, NORTH), (EAST, NORTH)]])])}
+    rows = [at(1, 5, 5), at(1, 5, 5), address(2), at(3, 900, 5), stretched]
+    frame(spark, "raw_addresses", rows).write.parquet(str(tmp_path / "raw"))
+    write, sources = Store._write, {}
+
+    def noting(store, table, folder, staying):
+        sources[folder.partition("/")[0]] = getattr(table, "rows", table).inputFiles()
+        return write(store, table, folder, staying)
+
+    monkeypatch.setattr(Store, "_write", noting)
+    raw = spark.read.parquet(str(tmp_path / "raw"))
+    store = start_conflation(outlines, raw, mapped, str(tmp_path / "store"), cells=ByCell(350.0))
+    assert [name for name, files in sources.items() if files] == ["base"]
+    kept = store.read("kept").where("gid < 4").orderBy("gid")
+    assert rows_of(kept) == rows_of(raw.where("gid < 4").orderBy("gid").select(kept.columns))
+
+    changes = merge_address_edits(store, frame(spark, "address_edits", [edit(1, 0, 2), edit(2, 0, 4)]))
+    assert_same_rows(changes.select("dataset", "gid", "change"), [("empty_lot", gid, "removed") for gid in (2, 4)])
+    assert_same_rows(store.read("kept").select("gid"), [(1,), (1,), (3,)])
+
+
 def test_refreshed_cleaning_keeps_the_ids_of_unchanged_faces(spark, tmp_path):
     def ids_by_area() -> dict:
         return {describe(pieces_of(geom)[0])[1]: number for number, geom in rows_of(store.read("buildings"))}
