Keep tags and outlines out of graph shuffles that do not use them

Symptom: convert_files_to_osm wrote 197 MB of shuffle for about 15 MB of delivered files.
Evidence: On ten times sf0.1, every point went with its tags into the node merge (23.2 MB) and again into the list of overwritten tags (15.6 MB), though under a tenth share a position; whole outlines rode through the sort that issues ids (40.3 MB).
Fix: Positions are counted by hash first, and a Bloom filter of bounded size sends only nodes that may be concerned to the merge, the overwritten list and the relation join; a way carries the id of its ring through the sort instead of its vertices.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1594 -> 1069 s, shuffle 2.19 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 5774 -> 3916 s, shuffle 17.00 -> 16.55 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.95 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 470 -> 537 MB; with hot keys, at 1 GB of input CPU 1112 -> 1056 s, shuffle 2.19 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.16 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -25,12 +25,13 @@ from lotline.operators.elements import (
 )
 from lotline.operators.numbering import number_rows
 from lotline.operators.shapes import explode_pieces
-from lotline.operators.skew import broadcast_if_small, lookup
-from lotline.runtime import checkpoint, checkpoint_with
+from lotline.operators.skew import broadcast_if_small, lookup, sift
+from lotline.runtime import checkpoint, checkpoint_counting, checkpoint_with
 
 CONFLICT_RULES = {"last": F.max_by, "first": F.min_by}
 
 _CELL = ["cell_x", "cell_y"]
+_POSITION = ["x", "y", "scope"]
 _PLACE = ["feature", "piece_no", "ring_no", "step"]
 
 # A double holds this many decimal digits without error.
@@ -91,11 +92,12 @@ class Graph:
     issued: int
     _created: DataFrame
     _nodes: DataFrame
+    _conflicts: int
 
     def origins(self) -> DataFrame:
         """What each ``feature`` became: its number of top-level ``elements``, and the first's ``kind`` and ``id``."""
         tops = self._created.where("step < 0 AND parent_no IS NULL")
-        points = self._at_nodes(self._nodes).selectExpr("scope", "feature", "1 AS elements", "kind", "id")
+        points = _at_nodes(self._created, self._nodes).selectExpr("scope", "feature", "1 AS elements", "kind", "id")
         firsts = [F.min_by(name, "seq_no").alias(name) for name in ("kind", "id")]
         others = tops.where(F.col("kind") != NODE).groupBy("scope", "feature")
         return points.union(others.agg(F.count("*").cast("int"), *firsts))
@@ -106,16 +108,12 @@ class Graph:
         It has the node's ``id``, its own ``tags``, and as ``lost_tags`` those that the node lacks or holds with
         another value.
         """
-        losers = self._at_nodes(self._nodes.where("contenders > 1")).where("feature != winner")
+        in_conflict = self._nodes.where("contenders > 1")
+        candidates, _ = _sift_by_position(self._created, in_conflict.select(_spot()), self._conflicts)
+        losers = _at_nodes(candidates, in_conflict).where("feature != winner")
         lost = "map_filter(tags, (key, value) -> NOT value <=> try_element_at(node_tags, key)) AS lost_tags"
         return losers.selectExpr("scope", "feature", "winner", "id", "tags", lost)
 
-    def _at_nodes(self, nodes: DataFrame) -> DataFrame:
-        """The point features that became one of some merged nodes."""
-        points = of_kind(self._created, NODE).where("tags IS NOT NULL").drop("id")
-        nodes = nodes.selectExpr("x", "y", "scope", "id", "winner", "tags AS node_tags")
-        return lookup(points, nodes, ["x", "y", "scope"], "inner")
-
 
 def build_graph(
     features: DataFrame, order: Sequence[str], options: GraphOptions = GraphOptions(), restart_ids: bool = False
@@ -130,10 +128,11 @@ def build_graph(
     continue one sequence of ids unless ``restart_ids`` is set.
     """
     rings, has = checkpoint_with(
-        _rings(features, order),
+        _rings(features, order).withColumn("ring_id", F.monotonically_increasing_id()),
         points=F.bool_or("is_point"),
         ways=F.bool_or(~F.col("is_point")),
         relations=F.bool_or("in_relation"),
+        member_points=F.count_if(F.col("is_point") & F.col("in_relation")),
     )
     # Spark drops the branches that a constant filter empties, which spares a layer of points most of the work.
     has_ways, has_relations = F.lit(bool(has["ways"])), F.lit(bool(has["relations"]))
@@ -145,17 +144,17 @@ def build_graph(
     created = created.withColumn("id", options.start_id + options.step * F.col("seq_no"))
 
     contested, lone = _contested_and_lone(of_kind(created, NODE), rings, has["points"], has["ways"], options)
-    merged = checkpoint(_merged_nodes(contested, options))
+    merged, conflicts = checkpoint_counting(_merged_nodes(contested, options), "contenders > 1")
     cells = merged.selectExpr("scope", "inline(cells)", "id AS node_id").union(lone.select("scope", "cell.*", "id"))
-    ways = _ways(created.where(has_ways), cells, options)
-    parents = ways.unionByName(_relations(created.where(has_relations), merged))
+    ways = _ways(created.where(has_ways), rings.where(has_ways), cells, options)
+    parents = ways.unionByName(_relations(created.where(has_relations), merged, has["member_points"] or 0))
     position = [f"{axis} / 1e{options.digits}d AS {name}" for axis, name in (("x", "lon"), ("y", "lat"))]
     nodes = merged.unionByName(lone.select("x", "y", "scope", "id"), allowMissingColumns=True)
     nodes = nodes.selectExpr("*", f"'{NODE}' AS kind", *position).withColumn("members", no_members())
     elements = nodes.unionByName(checkpoint(parents), allowMissingColumns=True)
     elements = elements.withColumn("tags", F.coalesce("tags", no_tags())).select("scope", *ELEMENT_SCHEMA, "feature")
     last_ids = created.groupBy("scope").agg(F.max_by("id", "seq_no").alias("last_id"))
-    return Graph(elements, last_ids, issued, created, merged)
+    return Graph(elements, last_ids, issued, created, merged, conflicts)
 
 
 def snap_cell(vertex: str, options: GraphOptions) -> dict[str, Column]:
@@ -190,9 +189,10 @@ def _rings(features: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _heads(rings: DataFrame, options: GraphOptions) -> DataFrame:
+    """What the rings create before their vertices. A way only names its ring, so sorting it moves no outline."""
     heads = rings.selectExpr("*", _HEADS).where("created").withColumns(node_position("get(points, 0)", options))
-    points = F.when(F.col("kind") == WAY, F.col("points")).alias("points")
-    return heads.select("scope", *_PLACE, "kind", "relation_no", "parent_no", "role", "tags", "x", "y", points)
+    ring_id = F.when(F.col("kind") == WAY, F.col("ring_id")).alias("ring_id")
+    return heads.select("scope", *_PLACE, "kind", "relation_no", "parent_no", "role", "tags", "x", "y", ring_id)
 
 
 def _first_vertices(rings: DataFrame, options: GraphOptions) -> DataFrame:
@@ -228,30 +228,64 @@ def _contested_and_lone(
     return nodes.where(~is_lone), nodes.where(is_lone)
 
 
+def _spot() -> Column:
+    """A hash of a row's position."""
+    return F.xxhash64(*_POSITION).alias("_spot")
+
+
+def _sift_by_position(rows: DataFrame, spots: DataFrame, count: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may stand at one of about ``count`` ``spots``, and those that do not."""
+    possible, others = sift(rows.select("*", _spot()), spots, "_spot", count)
+    return possible.drop("_spot"), others.drop("_spot")
+
+
 def _merged_nodes(nodes: DataFrame, options: GraphOptions) -> DataFrame:
-    """One node per position, with the few snap ``cells`` that lead to it. Only point features have tags to offer."""
+    """One node per position, with the few snap ``cells`` that lead to it. Only point features have tags to offer.
+
+    Positions are counted first, so a node that has its position to itself is not shuffled with its tags.
+    """
+    shared, count = checkpoint_counting(nodes.groupBy(_spot()).count().where("count > 1").select("_spot"))
+    sharing, alone = _sift_by_position(nodes, shared, count)
     pick, turn = CONFLICT_RULES[options.on_conflict], F.expr("IF(tags IS NULL, NULL, seq_no)")
-    return nodes.groupBy("x", "y", "scope").agg(
+    merged = sharing.groupBy(_POSITION).agg(
         F.min_by("id", "seq_no").alias("id"),
         pick("tags", turn).alias("tags"),
         pick("feature", turn).alias("winner"),
         F.count("tags").alias("contenders"),
         F.collect_list("cell").alias("cells"),
     )
+    unmerged = alone.selectExpr(
+        *_POSITION,
+        "id",
+        "tags",
+        "IF(tags IS NULL, NULL, feature) AS winner",
+        "IF(tags IS NULL, 0L, 1L) AS contenders",
+        "IF(cell IS NULL, array(), array(cell)) AS cells",
+    )
+    return merged.unionByName(unmerged)
+
+
+def _at_nodes(created: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The point features that became one of some merged nodes."""
+    points = of_kind(created, NODE).where("tags IS NOT NULL").drop("id")
+    return lookup(points, nodes.selectExpr(*_POSITION, "id", "winner", "tags AS node_tags"), _POSITION, "inner")
 
 
-def _ways(created: DataFrame, cells: DataFrame, options: GraphOptions) -> DataFrame:
-    ways = of_kind(created, WAY)
-    vertices = ways.selectExpr("scope", "id", "posexplode(points) AS (seq_no, vertex)")
+def _ways(created: DataFrame, rings: DataFrame, cells: DataFrame, options: GraphOptions) -> DataFrame:
+    ways = of_kind(created, WAY).select("ring_id", "scope", "kind", "id", "tags", "feature")
+    lines = rings.where("is_point IS NOT TRUE")
+    vertices = lines.selectExpr("scope", "ring_id", "posexplode(points) AS (seq_no, vertex)")
     refs = vertices.withColumns(snap_cell("vertex", options)).join(cells, [*_CELL, "scope"])
     # The join scatters each way, so collecting before the shuffle would only wrap every vertex in a list of its own.
-    members = refs.repartition("id", "scope").groupBy("id", "scope").agg(F.expr(_NODE_REFS))
-    return drop_repeated_refs(ways.select("scope", "kind", "id", "tags", "feature").join(members, ["id", "scope"]))
+    members = refs.repartition("ring_id").groupBy("ring_id").agg(F.expr(_NODE_REFS))
+    return drop_repeated_refs(ways.join(members, "ring_id").drop("ring_id"))
 
 
-def _relations(created: DataFrame, nodes: DataFrame) -> DataFrame:
+def _relations(created: DataFrame, nodes: DataFrame, member_points: int) -> DataFrame:
     keys = ["feature", "relation_no", "scope"]
     refs = created.where(F.col("parent_no").isNotNull()).withColumn("relation_no", F.col("parent_no"))
-    node_refs = of_kind(refs, NODE).drop("id").join(nodes.select("x", "y", "scope", "id"), ["x", "y", "scope"])
+    points = of_kind(refs, NODE).drop("id")
+    candidates, _ = _sift_by_position(nodes.select(*_POSITION, "id"), points.select(_spot()), member_points)
+    node_refs = points.join(candidates, _POSITION)
     members = refs.where(F.col("kind") != NODE).unionByName(node_refs).groupBy(keys).agg(collect_members())
     return of_kind(created, RELATION).select(*keys, "kind", "id", "tags").join(members, keys).drop("relation_no")

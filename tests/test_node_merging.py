@@ -3,7 +3,7 @@
 from lotline.functions.geometry import GEOMETRY_TYPE
 from lotline.operators import graph
 from tests.support.compare import rows_of
-from tests.support.shapes import frame, line, point
+from tests.support.shapes import frame, geometry, line, point
 
 
 def test_only_nodes_beside_points_or_on_the_rim_of_a_cell_are_merged(spark, monkeypatch):
@@ -28,3 +28,46 @@ def test_only_nodes_beside_points_or_on_the_rim_of_a_cell_are_merged(spark, monk
     tagged = {-1: ([-2, -3], 1), -4: ([-5, -6], 1), -6: ([], 1), -8: ([-9, -10], 1), -11: ([-10, -13], 1)}
     assert found == tagged | dict.fromkeys([-2, -3, -5, -9, -10, -13], ([], 0))
     assert sorted(offered) == ["mixed"] * 3 + ["rim"] * 2
+
+
+def built(spark, shapes: list[tuple]) -> graph.Graph:
+    """The graph of some scopes, gids and shapes, each named after its gid."""
+    rows = [(scope, gid, [("name", str(gid))], geom) for scope, gid, geom in shapes]
+    features = frame(spark, f"scope string, gid long, tags map<string,string>, geom {GEOMETRY_TYPE}", rows)
+    return graph.build_graph(features, ["gid"])
+
+
+def test_points_with_a_position_of_their_own_are_not_shuffled_to_find_lost_tags(spark, monkeypatch):
+    join, joined = graph.lookup, []
+
+    def noting(points, *arguments):
+        joined.append(points.count())
+        return join(points, *arguments)
+
+    monkeypatch.setattr(graph, "lookup", noting)
+    found = built(spark, [("", gid, point(gid % 200, 1)) for gid in range(201)])
+    assert rows_of(found.overwritten().select("feature.gid", "winner.gid", "id")) == [(0, 200, -1)]
+    assert 2 <= joined[0] < 20
+    assert found.elements.count() == 200 and found.origins().count() == 201
+
+
+def test_repeated_ids_null_scopes_and_empty_rings_keep_their_elements(spark):
+    nowhere = geometry("Point", [("Point", [[]])])
+    pair = geometry("MultiPoint", [("Point", [[(5, 5)]]), ("Point", [[(6, 6)]])])
+    shapes = [(None, 1, point(5, 5)), (None, 2, point(5, 5)), (None, 3, line((1, 1), (2, 2)))]
+    shapes += [("a", 4, line((1, 1), (2, 2)))] * 2 + [("a", 5, line()), ("a", 6, nowhere), ("a", 7, nowhere)]
+    shapes += [("a", 8, point(5, 5)), ("a", 9, pair)]
+    elements = built(spark, shapes).elements.selectExpr("id", "kind", "lon", "members.ref", "get(map_values(tags), 0)")
+    assert sorted(rows_of(elements), reverse=True) == [
+        (-1, "node", 5, [], "2"),
+        (-4, "node", 1, [], None),
+        (-5, "node", 2, [], None),
+        (-6, "way", None, [-8, -9], "4"),
+        (-7, "way", None, [-8, -9], "4"),
+        (-8, "node", 1, [], None),
+        (-9, "node", 2, [], None),
+        (-11, "node", None, [], "7"),
+        (-13, "node", 5, [], "8"),
+        (-14, "relation", None, [-13, -16], "9"),
+        (-16, "node", 6, [], None),
+    ]
