@@ -13,7 +13,8 @@ from lotline.kernels.batches import flat_map_rows
 from lotline.operators.components import spread_labels
 from lotline.operators.elements import ELEMENT_KEY, ELEMENT_SCHEMA, KINDS, NODE, RELATION, WAY, of_kind, references
 from lotline.operators.graph import Graph
-from lotline.runtime import checkpoint, of_unknown_size, task_count
+from lotline.operators.skew import sift
+from lotline.runtime import checkpoint, checkpoint_counting, of_unknown_size, task_count
 from lotline.sinks.files import write_files
 from lotline.sinks.store import Store
 from lotline.sources.files import CHUNK_BYTES
@@ -42,21 +43,34 @@ class XmlOptions:
     timestamp: datetime | None = None
 
 
-def assign_documents(graph: DataFrame, home: Column) -> DataFrame:
+def assign_documents(graph: DataFrame, home: Column, by_id: bool = False) -> DataFrame:
     """Each element once per ``document`` number that must hold it.
 
     Relations, and elements that nothing refers to, go to their ``home`` document. Everything that an
     element refers to, directly or through others, is copied to each document that holds it.
+
+    ``by_id`` promises that within a scope ``home`` depends on the id alone. A reference then tells whether it
+    leads out of its document, and elements that no such reference names stay at home without a shuffle.
     """
+    carried = [f"`{name}`" for name in graph.columns if by_id and name not in ("scope", *ELEMENT_SCHEMA)]
     graph = graph.withColumn("_home", home.cast("long"))
     if graph.where(F.col("kind") != NODE).isEmpty():
         return graph.withColumnRenamed("_home", "document")
 
-    def place(kind: str, *parents: DataFrame) -> DataFrame:
-        wanted = of_kind(references(reduce(DataFrame.unionByName, parents), "document"), kind)
-        placed = of_kind(graph, kind).join(wanted.select(*ELEMENT_KEY, "document").distinct(), ELEMENT_KEY, "left")
+    def where_wanted(elements: DataFrame, wanted: DataFrame) -> DataFrame:
+        placed = elements.join(wanted.select(*ELEMENT_KEY, "document").distinct(), ELEMENT_KEY, "left")
         return placed.withColumn("document", F.coalesce("document", "_home"))
 
+    def place(kind: str, *parents: DataFrame) -> DataFrame:
+        wanted = of_kind(references(reduce(DataFrame.unionByName, parents), "document", *carried), kind)
+        if not by_id:
+            return where_wanted(of_kind(graph, kind), wanted)
+        abroad, count = checkpoint_counting(wanted.where(~home.eqNullSafe(F.col("document"))).select("id"))
+        # Both sides go through one sieve, so an element that passes by chance meets all references to it.
+        moving, staying = sift(of_kind(graph, kind), abroad, "id", count)
+        wanted, _ = sift(wanted, abroad, "id", count)
+        return where_wanted(moving, wanted).unionByName(staying.withColumn("document", F.col("_home")))
+
     relations = of_kind(graph, RELATION).withColumn("node", fingerprint("scope", "id"))
     nesting = of_kind(references(relations, "node AS src"), RELATION).withColumn("dst", fingerprint("scope", "id"))
     labels = spread_labels(relations.selectExpr("node", "_home AS label"), nesting)
@@ -69,7 +83,8 @@ def in_creation_order(graph: Graph, start_id: int | Column, elements_per_documen
     """``assign_documents`` for a new graph, keeping together what was created together. None means one document."""
     if elements_per_document is None or graph.issued <= elements_per_document:
         return graph.elements.withColumn("document", F.lit(0))
-    return assign_documents(graph.elements, F.floor((F.abs(F.col("id") - start_id) - 1) / elements_per_document))
+    home = F.floor((F.abs(F.col("id") - start_id) - 1) / elements_per_document)
+    return assign_documents(graph.elements, home, by_id=True)
 
 
 def write_documents(
